@@ -1,0 +1,146 @@
+"""Text files as tables of lines, which are sorted and written across the cluster.
+
+Every line carries its place in its file as sort columns. Nulls sort first, which puts a file's
+header before its sections and a section's heading before its rows. A line that starts with '#'
+is a comment. ``n_rows`` is set on the first line and counts the table rows that the file shows.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridprep.functions.sql import array_of, exprs, literal
+from gridprep.operators.joins import look_up
+from gridprep.operators.ordering import in_sorted_ranges, number_rows, with_position
+from gridprep.sources.case_folders import write_case_files
+from gridprep.sources.output import Output
+from gridprep.sources.workspace import materialize
+
+_SECTION = {"part": "int", "rank": "bigint", "name": "string"}
+_ROW = {"key_1": "bigint", "key_2": "bigint", "key_3": "bigint"}
+_ORDER = ("case_id", "file_name", *_SECTION, *_ROW, "step")
+
+
+@dataclass(frozen=True)
+class Sections:
+    """How a file groups its rows.
+
+    Sections are ordered by ``part``, ``rank`` and ``name``. Their ``heading`` lines may use the
+    ``shown`` columns, which are constant within a section, and ``n_printed``.
+    """
+
+    heading: Sequence[str]
+    shown: Sequence[str]
+    part: str = "0"
+    rank: str = "0"
+    name: str = "''"
+
+
+def comment(text: str) -> str:
+    """A comment line. The simulator skips lines by position, so none may be added or left out."""
+    return literal(f"# {text}")
+
+
+def text_file(
+    rows: DataFrame,
+    cases: DataFrame,
+    header: Sequence[str],
+    detail: Sequence[str],
+    order: Sequence[str],
+    sections: Sections | None = None,
+    counts: Mapping[str, str] | None = None,
+    optional: bool = False,
+) -> DataFrame:
+    """The lines of one file for each of the ``cases``, or if ``optional`` for those with rows.
+
+    Each row gives the non-null ones of its ``detail`` lines, in the order of up to three integer
+    keys. The ``header`` lines may use the columns of ``cases``, ``n_sections``, and the sums over
+    the case's rows named in ``counts``, among which ``n_rows`` by default counts the rows.
+    """
+    counts = {"n_rows": "1", **(counts or {})}
+    grouping = sections or Sections(heading=[], shown=[])
+    drafted = materialize(
+        rows.selectExpr(
+            "case_id",
+            *_place(_SECTION, [grouping.part, grouping.rank, grouping.name]),
+            *_place(_ROW, order),
+            *grouping.shown,
+            *(f"{value} AS {name}" for name, value in counts.items()),
+            f"{array_of(detail)} AS texts",
+        )
+    )
+    sums = [f"sum({name}) AS {name}" for name in counts]
+    headings = drafted.groupBy("case_id", *_SECTION, *grouping.shown).agg(
+        *exprs("count(texts[0]) AS n_printed", *sums)
+    )
+    totals = headings.groupBy("case_id").agg(*exprs("count(*) AS n_sections", *sums))
+    heads = cases.join(totals, "case_id", "inner" if optional else "left")
+    frame = lines_of(heads.fillna(0, ["n_sections", *counts]), array_of(header), n_rows="n_rows")
+    if grouping.heading:
+        frame = frame.unionByName(lines_of(headings, array_of(grouping.heading)))
+    return materialize(frame).unionByName(lines_of(drafted, "texts"))
+
+
+def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
+    """Drop the rows of other cases, from a table that does not already follow the calendar."""
+    return look_up(rows, cases, ["case_id"], "left_semi")
+
+
+def lines_of(rows: DataFrame, texts: str, n_rows: str = "NULL") -> DataFrame:
+    """One line per non-null item of the array ``texts``, placed by the sort columns of ``rows``."""
+    place = {**_SECTION, **_ROW}
+    given = rows.columns
+    return (
+        rows.selectExpr("*", f"posexplode({texts}) AS (step, line_text)")
+        .where("line_text IS NOT NULL")
+        .selectExpr(
+            "case_id",
+            *_place(place, [column if column in given else "NULL" for column in place]),
+            "step",
+            "line_text",
+            f"bigint(IF(step = 0, {n_rows}, NULL)) AS n_rows",
+        )
+    )
+
+
+def _place(columns: Mapping[str, str], values: Sequence[str]) -> list[str]:
+    return [
+        f"CAST({value} AS {kind}) AS {column}"
+        for (column, kind), value in zip_longest(columns.items(), values, fillvalue="NULL")
+    ]
+
+
+def write_files(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
+    """Write the named files into the case folders.
+
+    Returns ``case_id``, ``file_name``, ``n_rows`` and the ``error``, if any, of each.
+    """
+    lines = _stacked(files)
+    outcome = write_case_files(in_sorted_ranges(lines, _ORDER), output.folder)
+    sizes = lines.where("n_rows IS NOT NULL").select("case_id", "file_name", "n_rows")
+    return outcome.join(sizes, ["case_id", "file_name"])
+
+
+def write_and_number(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
+    """Write the named files, and return their lines other than comments, numbered from 1."""
+    ordered = with_position(_stacked(files), _ORDER, ["case_id", "file_name", "line_text"])
+    raise_on_error(write_case_files(ordered, output.folder))
+    data = ordered.where("NOT startswith(line_text, '#')")
+    numbered = number_rows(data, ["case_id", "file_name"], "line_no", "position")
+    return numbered.select("case_id", "file_name", "line_no", "line_text")
+
+
+def raise_on_error(outcome: DataFrame) -> None:
+    """Fail the job if any file could not be written."""
+    failure = outcome.where("error IS NOT NULL").first()
+    if failure:
+        raise OSError(f"Cannot write {failure.file_name} of case {failure.case_id}: {failure.error}")
+
+
+def _stacked(files: Mapping[str, DataFrame]) -> DataFrame:
+    named = (lines.withColumn("file_name", F.lit(name)) for name, lines in files.items())
+    return reduce(DataFrame.unionByName, named)
