@@ -35,68 +35,64 @@ def curve_name(reservoir: str) -> str:
     return f"lower(trim({reservoir}))"
 
 
-def segment_field(curve: str, x: str, field: str) -> str:
-    """A field of the segment that applies at ``x``; null if none does."""
-    return _on_segment(curve, x, "s", f"s.{field}")
+def holds(segment: str, x: str) -> str:
+    """Whether ``x`` lies in the segment's range."""
+    return f"""{x} <= {segment}.hi AND {x} >= {segment}.lo
+        AND ({x} < {segment}.hi OR {segment}.hi_closed) AND ({x} > {segment}.lo OR {segment}.lo_closed)"""
 
 
 def curve_value(curve: str, x: str) -> str:
     """The curve's value at ``x``; null without a segment or a finite result."""
-    return _on_segment(curve, x, "s", _value("s", x))
+    return _on_segment(curve, x, "s", segment_value("s", x))
 
 
-def curve_slope(curve: str, x: str) -> str:
-    """The derivative by ``x`` of the segment's polynomial, ignoring ``y_min`` and ``y_max``."""
-    return _on_segment(curve, x, "s", _slope("s", x))
+def segment_value(segment: str, x: str) -> str:
+    """One segment's value at ``x``; null unless it is finite."""
+    limited = finite(f"least(greatest(y, {segment}.y_min), {segment}.y_max)")
+    return _horner(segment, "polynomial", x, f"IF(y <= double('inf'), {limited}, NULL)")
+
 
+def segment_slope(segment: str, x: str) -> str:
+    """The derivative by ``x`` of a segment's polynomial, ignoring ``y_min`` and ``y_max``."""
+    inner = f"{segment}.x_power * pow({_scaled(segment, x)}, {segment}.x_power - 1D)"
+    return _horner(segment, "derivative", x, finite(f"try_divide(y * {inner}, {segment}.x_scale)"))
 
-def level_at_volume(level_curve: str, volume_curve: str, volume: str) -> str:
+
+def level_at_volume(fit: str, volume_curve: str, volume: str) -> str:
     """The level at which a reservoir holds ``volume``.
 
-    The level curve's segment says how: it is a fit of its own ('poly'), a quadratic volume curve
-    to solve ('root'), or the first guess for Newton steps on the volume curve ('newton').
+    ``fit``, the level curve's segment, says how: it is a fit of its own ('poly'), a quadratic
+    volume curve to solve ('root'), or a first guess for Newton steps on the volume curve.
     """
-    a, b, c = (f"get(fit.coef, {index})" for index in range(3))
+    a, b, c = (f"get({fit}.coef, {index})" for index in range(3))
     root = f"try_divide(-{b} + sqrt({b} * {b} - 4D * {c} * ({a} - {volume})), 2D * {c})"
-    level = f"""CASE fit.form
-        WHEN 'poly' THEN {_value("fit", volume)}
-        WHEN 'root' THEN {let("root", root, finite("root"))}
-        WHEN 'newton' THEN {_newton("fit", volume_curve, volume)} END"""
-    return _on_segment(level_curve, volume, "fit", level)
+    return f"""CASE {fit}.form
+        WHEN 'poly' THEN {segment_value(fit, volume)}
+        WHEN 'root' THEN {finite(root)}
+        WHEN 'newton' THEN {_newton(fit, volume_curve, volume)} END"""
 
 
 def _newton(fit: str, curve: str, target: str) -> str:
-    miss = f"{_value('s', 'guess.x')} - {target}"
-    step = _on_segment(curve, "guess.x", "s", f"try_divide({miss}, {_slope('s', 'guess.x')})")
+    miss = f"{segment_value('s', 'guess.x')} - {target}"
+    step = _on_segment(curve, "guess.x", "s", f"try_divide({miss}, {segment_slope('s', 'guess.x')})")
     improved = f"""named_struct(
         'x', {finite("guess.x - step")}, 'done', step IS NULL OR abs(step) < {fit}.tol)"""
     return f"""aggregate(
         array_repeat(0, {fit}.max_steps),
-        named_struct('x', {_value(fit, target)}, 'done', false),
+        named_struct('x', {segment_value(fit, target)}, 'done', false),
         (guess, unused) -> IF(guess.done, guess, {let("step", step, improved)})).x"""
 
 
 def _on_segment(curve: str, x: str, segment: str, body: str) -> str:
-    holds = f"""({x} > g.lo OR g.lo_closed AND {x} = g.lo)
-        AND ({x} < g.hi OR g.hi_closed AND {x} = g.hi)"""
-    return f"get(transform(filter({curve}, g -> {holds}), {segment} -> {body}), 0)"
+    return f"get(transform(filter({curve}, g -> {holds('g', x)}), {segment} -> {body}), 0)"
 
 
 def _scaled(segment: str, x: str) -> str:
     return f"try_divide({x} - {segment}.x_shift, {segment}.x_scale)"
 
 
-def _horner(segment: str, terms: str, x: str) -> str:
+def _horner(segment: str, terms: str, x: str, result: str) -> str:
+    """``result``, an expression of the value ``y`` of one of the segment's polynomials."""
     u = f"pow({_scaled(segment, x)}, {segment}.x_power)"
-    return f"aggregate({segment}.{terms}.rest, {segment}.{terms}.top, (acc, c) -> acc * {u} + c)"
-
-
-def _value(segment: str, x: str) -> str:
-    limited = finite(f"least(greatest(y, {segment}.y_min), {segment}.y_max)")
-    return let("y", _horner(segment, "polynomial", x), f"IF(y <= double('inf'), {limited}, NULL)")
-
-
-def _slope(segment: str, x: str) -> str:
-    inner = f"{segment}.x_power * pow({_scaled(segment, x)}, {segment}.x_power - 1D)"
-    slope = f"try_divide({_horner(segment, 'derivative', x)} * {inner}, {segment}.x_scale)"
-    return let("d", slope, finite("d"))
+    return f"""aggregate({segment}.{terms}.rest, {segment}.{terms}.top,
+        (partial, term) -> partial * {u} + term, y -> {result})"""

@@ -1,5 +1,8 @@
 """Rounding as the planning workbooks do it, and other arithmetic."""
 
+# Beyond this many decimals, the workbooks' nudge of 1e-8 would show in the digits.
+MAX_DECIMALS = 6
+
 # Polynomial approximation of the normal tail (Abramowitz and Stegun 26.2.17), error below 7.5e-8.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)

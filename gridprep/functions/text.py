@@ -1,6 +1,6 @@
 """Fields of fixed-width text. A value wider than its field makes the field grow; none is cut."""
 
-from gridprep.functions.numeric import rounded
+from gridprep.functions.numeric import MAX_DECIMALS, rounded
 from gridprep.functions.sql import literal
 
 MISSING = "nan"
@@ -44,11 +44,18 @@ def whole(n: str, width: int = 1, digits: int = 1) -> str:
 
 def fixed(x: str, width: int, decimals: int, zero_fill: int = 0) -> str:
     """A number rounded to ``decimals``, zero-filled to ``zero_fill`` characters, right-aligned."""
-    value = rounded(x, decimals) if decimals < 7 else x
-    if zero_fill:
-        text = f"format_string('%{width}s', format_string('%0{zero_fill}.{decimals}f', {value}))"
+    room = width - decimals - 2
+    if decimals > MAX_DECIMALS:
+        text = f"format_string('%{width}.{decimals}f', {x})"
+    elif zero_fill or room < 1:
+        digits = f"format_string('%0{max(zero_fill, 1)}.{decimals}f', {rounded(x, decimals)})"
+        text = f"format_string('%{width}s', {digits})"
     else:
-        text = f"format_string('%{width}.{decimals}f', {value})"
+        # A decimal cast is much faster than a format, but padding would cut what does not fit.
+        nudged = f"{x} + signum({x}) * 1e-8"
+        text = f"""IF(abs({x}) < {10**room - 1},
+            lpad(string(CAST({nudged} AS decimal(18, {decimals}))), {width}),
+            format_string('%{width}.{decimals}f', {nudged}))"""
     return f"IF({x} IS NULL, '{MISSING:>{width}}', {text})"
 
 

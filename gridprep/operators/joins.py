@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridprep.functions.sql import translated
+
 # Lanes are smaller than partitions, so that hashing them evens the partitions out.
-LANES_PER_PARTITION = 8
+LANES_PER_PARTITION = 16
+
+# Only this many cases are considered for splitting; any other holds under 0.1% of the rows.
+LARGEST_CASES = 1000
 
 
 def parallelism(df: DataFrame) -> int:
-    """The number of shuffle partitions that the session asks for."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions or, if that was left unset, twice its cores."""
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured) if configured else 2 * spark.sparkContext.defaultParallelism
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -27,44 +34,33 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     """Join many ``rows`` per key to a ``table`` that has few.
 
     Spark broadcasts the table if it measures small. Otherwise it splits the partitions of hot
-    keys, which it can do only if both sides are shuffled for the join itself. The rebalance keeps
-    a table that was just grouped by the same keys from skipping that shuffle.
+    keys, which it can do only if both sides are shuffled for the join itself. Recomputing a key
+    keeps a table that was just grouped by the same keys from skipping that shuffle.
     """
-    return rows.join(table.hint("rebalance"), list(on), how)
+    return rows.join(table.withColumn(on[0], F.greatest(on[0], on[0])), list(on), how)
 
 
 def fan_out(
-    entities: DataFrame,
-    timeline: DataFrame,
-    spread_by: Sequence[str],
-    sized_by: DataFrame | None = None,
+    entities: DataFrame, timeline: DataFrame, spread_by: Sequence[str], sized_by: DataFrame
 ) -> DataFrame:
     """Give each entity (bus, plant, override) the rows of its case's ``timeline``.
 
     The result is far larger than either input, so a large case must be split before the join
-    shows any skew. Its entities are dealt into lanes by ``spread_by``, in proportion to its share
-    of the rows of ``sized_by`` (by default the entities), and its timeline is copied to each
-    lane. Ordinary cases have one lane and are not copied.
+    shows any skew. Its entities are dealt into lanes by ``spread_by``, and its timeline is copied
+    to each lane. Ordinary cases have one lane. ``sized_by`` is a table, cheap to scan, whose rows
+    per case are in proportion to the entities.
     """
-    lanes = F.broadcast(_large_cases(entities if sized_by is None else sized_by))
-    dealt = entities.join(lanes, "case_id", "left").selectExpr(
-        "* EXCEPT (n_lanes)", f"pmod(xxhash64({', '.join(spread_by)}), nvl(n_lanes, 1)) AS lane"
-    )
-    copies = timeline.join(lanes, "case_id", "left").selectExpr(
-        "* EXCEPT (n_lanes)", "explode(sequence(0, nvl(n_lanes, 1) - 1)) AS lane"
-    )
+    lanes = case_lanes(sized_by)
+    n_lanes = f"nvl({translated('case_id', lanes)}, 1)" if lanes else "1"
+    dealt = entities.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {n_lanes})) AS lane")
+    copies = timeline.selectExpr("*", f"explode(sequence(0, {n_lanes} - 1)) AS lane")
     keys = ["case_id", "lane"]
-    return spread(dealt, *keys).join(copies.hint("merge"), keys).drop("lane")
+    return spread(dealt, *keys).join(spread(copies, *keys).hint("merge"), keys).drop("lane")
 
 
-def _large_cases(rows: DataFrame) -> DataFrame:
-    """The cases that need several lanes.
-
-    Their lanes add up to at most ``budget``, so this table is bounded by the session's
-    parallelism, whatever the size of the data.
-    """
-    budget = LANES_PER_PARTITION * parallelism(rows)
-    sizes = rows.groupBy("case_id").count()
-    total = sizes.selectExpr("sum(count)").scalar()
-    n_lanes = F.floor(F.expr(f"count * {budget}D") / total)
-    return sizes.select("case_id", n_lanes.alias("n_lanes")).where("n_lanes > 1")
+def case_lanes(rows: DataFrame) -> dict[int, int]:
+    """The number of lanes, in proportion to its rows, of each case that needs more than one."""
+    largest = dict(rows.groupBy("case_id").count().orderBy(F.desc("count")).take(LARGEST_CASES))
+    budget, total = LANES_PER_PARTITION * parallelism(rows), sum(largest.values())
+    lanes = {case_id: n_rows * budget // total for case_id, n_rows in largest.items()}
+    return {case_id: n_lanes for case_id, n_lanes in lanes.items() if n_lanes > 1}

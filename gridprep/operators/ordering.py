@@ -52,17 +52,21 @@ def number_rows(
     name: str,
     position: str = "seq",
     first_by: Sequence[str] = (),
+    weight: str = "1",
 ) -> DataFrame:
-    """Number each group's rows from 1, by ``first_by`` and then by position, as a bigint."""
+    """Number each group's rows from 1, by ``first_by`` and then by position, as a bigint.
+
+    A row that stands for ``weight`` items gets the number of its last one.
+    """
     rows = _chunked(df, position)
     chunk = [*keys, *first_by, "chunk"]
     carried = (
         rows.groupBy(*chunk)
-        .count()
-        .selectExpr(*chunk, f"sum(count) {_earlier(keys, [*first_by, 'chunk'])} AS carried")
+        .agg(F.expr(f"sum({weight}) AS total"))
+        .selectExpr(*chunk, f"sum(total) {_earlier(keys, [*first_by, 'chunk'])} AS carried")
     )
-    number = f"nvl(carried, 0) + row_number() {_over(chunk, [position])}"
-    return _with_carried(rows, carried, chunk, name, number)
+    so_far = _over(chunk, [position], "ROWS UNBOUNDED PRECEDING")
+    return _with_carried(rows, carried, chunk, name, f"nvl(carried, 0) + sum({weight}) {so_far}")
 
 
 def forward_fill(

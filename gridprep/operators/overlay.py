@@ -60,10 +60,7 @@ def over_nominal(overrides: DataFrame, nominal: DataFrame) -> DataFrame:
 
 
 def days_in_force(
-    ranges: DataFrame,
-    horizon: DataFrame,
-    summaries: Sequence[str] = (),
-    sized_by: DataFrame | None = None,
+    ranges: DataFrame, horizon: DataFrame, sized_by: DataFrame, summaries: Sequence[str] = ()
 ) -> DataFrame:
     """For each day set of the ``horizon``, the days on which each range is in force.
 
@@ -73,7 +70,8 @@ def days_in_force(
 
     Ranges on the very same days collapse to their winner before the shuffle. That bounds the rows
     of an entity by its horizon, however many ranges name it. ``summaries`` are aggregates to take
-    over the ranges so collapsed. The result is partitioned by entity.
+    over the ranges so collapsed. ``sized_by`` is as in ``fan_out``. The result is partitioned by
+    entity.
     """
     values = [column for column in ranges.columns if column not in _RANGE_COLUMNS]
     window = ["entity", *(column for column in horizon.columns if column != "days")]

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from gridprep.functions.sql import exprs
 from gridprep.operators.joins import look_up
 from gridprep.operators.ordering import first_per
-from gridprep.plans.calendars.stages import by_day, on_same_day, periods
+from gridprep.plans.calendars.stages import by_day, periods, within_stages
 from gridprep.plans.catalogs.entities import IS_GENERATOR, complete_buses
-from gridprep.plans.demand.model import LoadModel, bus_profiles
-from gridprep.plans.demand.shapes import SECTORS, demand_buses
+from gridprep.plans.demand.model import LoadModel
+from gridprep.plans.demand.profiles import hourly_statistics
+from gridprep.plans.demand.shapes import SECTORS, demand_buses, shape_rows
 
 _BUS = ["case_id", "bus"]
 _STAGE = ["case_id", "stage"]
@@ -18,8 +19,9 @@ _STAGE = ["case_id", "stage"]
 def bus_mismatch(buses: DataFrame, load_shapes: DataFrame) -> DataFrame:
     """The bus names that are only in the catalog or only in the residential load shapes."""
     catalog = first_per(buses.where("bus IS NOT NULL"), _BUS).withColumnRenamed("seq", "listed_at")
+    shaped = demand_buses(shape_rows(load_shapes.where("sector = 'R'")))
     return (
-        catalog.join(demand_buses(load_shapes), _BUS, "full")
+        catalog.join(shaped, _BUS, "full")
         .where("listed_at IS NULL OR seq IS NULL")
         .selectExpr(*_BUS, "IF(seq IS NULL, 'catalog_only', 'demand_only') AS side", "bus_id")
     )
@@ -29,24 +31,18 @@ def supply_margin(
     model: LoadModel, calendar: DataFrame, buses: DataFrame, plants: DataFrame
 ) -> DataFrame:
     """Per bus and stage, how often and by how much demand exceeds the power installed there."""
-    by_id = (
-        plants.where(IS_GENERATOR).groupBy("case_id", "bus_id").agg(F.sum("p_max").alias("installed_mw"))
-    )
-    installed = look_up(complete_buses(buses, "bus"), by_id, ["case_id", "bus_id"])
-    profiles = bus_profiles(model, on_same_day(by_day(calendar), model.rates), ["stage"])
-    return (
-        profiles.join(installed, _BUS, "left")
-        .fillna({"installed_mw": 0.0})
-        .selectExpr("*", "filter(hourly_mw, mw -> mw > installed_mw) AS short")
-        .selectExpr(
-            *_BUS,
-            "stage",
-            "installed_mw",
-            "size(hourly_mw) AS n_hours",
-            "element_at(hourly_mw, -1) AS peak_mw",
-            "size(short) AS hours_short",
-            "aggregate(short, 0D, (total, mw) -> total + (mw - installed_mw)) AS import_mwh",
-        )
+    bus_id = ["case_id", "bus_id"]
+    by_id = plants.where(IS_GENERATOR).groupBy(*bus_id).agg(F.sum("p_max").alias("threshold_mw"))
+    installed = look_up(complete_buses(buses, "bus"), by_id, bus_id)
+    rates = within_stages(calendar, model.rates)
+    return hourly_statistics(model.shapes, rates, "stage", installed).selectExpr(
+        *_BUS,
+        "span AS stage",
+        "threshold_mw AS installed_mw",
+        "n_hours",
+        "peak_mw",
+        "hours_above AS hours_short",
+        "mwh_above AS import_mwh",
     )
 
 
@@ -55,7 +51,8 @@ def capacity_margin(bus_blocks: DataFrame, daily_limits: DataFrame, calendar: Da
     demand = bus_blocks.groupBy(*_STAGE, "block").agg(F.sum("mw").alias("demand_mw"))
     daily = daily_limits.groupBy("case_id", "cal_date").agg(F.sum("p_max").alias("capacity"))
     capacity = (
-        on_same_day(by_day(calendar), daily, "left")
+        by_day(calendar)
+        .join(daily.hint("merge"), ["case_id", "cal_date"], "left")
         .fillna({"capacity": 0.0})
         .groupBy(*_STAGE)
         .agg(*exprs("avg(capacity) AS mean_capacity_mw", "min(capacity) AS least_capacity_mw"))
@@ -78,7 +75,7 @@ def energy_balance(bus_blocks: DataFrame, energy_targets: DataFrame, calendar: D
         "case_id", "cal_date", f"({gwh}) / n_days AS gwh"
     )
     targets = (
-        on_same_day(by_day(calendar), daily, "left")
+        within_stages(calendar, daily, "left")
         .groupBy(*_STAGE)
         .agg(*exprs("sum(gwh) AS target_gwh", "int(count_if(gwh IS NULL)) AS uncovered_days"))
     )

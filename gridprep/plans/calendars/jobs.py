@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.calendars import stages
 from gridprep.plans.export.calendar_files import HOUR_INDEX, hour_file
-from gridprep.plans.export.lines import raise_on_error, write_files
+from gridprep.plans.export.pages import write_files
 from gridprep.plans.study import Study
+from gridprep.sources.case_folders import raise_on_error
 from gridprep.sources.output import Output
 from gridprep.sources.workspace import materialize
 

@@ -32,7 +32,8 @@ def case_stages(stages: DataFrame, keep_blockless: bool = False) -> DataFrame:
         rows = rows.where("n_blocks IS NOT NULL")
     into_april = "cal_month = 4 AND previous_month <> 4"
     return (
-        rows.selectExpr(
+        spread(rows, "case_id")
+        .selectExpr(
             "case_id",
             f"row_number() {_IN_SHEET_ORDER} AS stage",
             "start_date",
@@ -91,25 +92,25 @@ def stage_calendar(calendar: DataFrame, yearly_rate: float = YEARLY_DISCOUNT_RAT
 
 
 def periods(energy_targets: DataFrame) -> DataFrame:
-    """The runs of days that have an energy target."""
-    return energy_targets.where(f"month_label IS NOT NULL AND {_DATED}").selectExpr(
-        "case_id",
-        "seq AS period_seq",
-        "start_date",
-        f"{dates.last_date('start_date', 'n_days')} AS last_date",
-        "n_days",
-        "gwh_r",
-        "gwh_l",
-        "gwh_ld",
+    """The runs of days that have an energy target, each with the array of its case's holidays."""
+    return (
+        spread(energy_targets, "case_id")
+        .selectExpr("*", "collect_set(holiday) OVER (PARTITION BY case_id) AS holidays")
+        .where(f"month_label IS NOT NULL AND {_DATED}")
+        .selectExpr(
+            "case_id",
+            "seq AS period_seq",
+            "start_date",
+            f"{dates.last_date('start_date', 'n_days')} AS last_date",
+            "n_days",
+            "gwh_r",
+            "gwh_l",
+            "gwh_ld",
+            "holidays",
+        )
     )
 
 
-def with_holidays(rows: DataFrame, energy_targets: DataFrame) -> DataFrame:
-    """Add the array of the case's ``holidays`` to stages or periods."""
-    holidays = energy_targets.groupBy("case_id").agg(F.collect_set("holiday").alias("holidays"))
-    return rows.join(holidays, "case_id", "left")
-
-
 def by_day(rows: DataFrame) -> DataFrame:
     """One row per ``cal_date`` of each stage or period."""
     return rows.selectExpr("*", "explode(sequence(start_date, last_date)) AS cal_date")
@@ -135,19 +136,33 @@ def by_block(stages: DataFrame) -> DataFrame:
     )
 
 
-def on_same_day(days: DataFrame, other_days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join two tables of days, never by broadcast: Spark underestimates exploded tables."""
-    return days.join(other_days.hint("merge"), ["case_id", "cal_date"], how)
+def within_stages(calendar: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each stage the rows of ``days`` whose ``cal_date`` it covers.
+
+    The sides meet by case, never by broadcast: Spark underestimates exploded tables.
+    """
+    covers = F.expr("case_id = day_case AND cal_date BETWEEN start_date AND last_date")
+    days = days.withColumnRenamed("case_id", "day_case").hint("merge")
+    return calendar.join(days, covers, how).drop("day_case")
+
+
+def _touching_periods(rows: DataFrame, first: str, last: str, energy_targets: DataFrame) -> DataFrame:
+    spans = periods(energy_targets).selectExpr(
+        "case_id AS period_case", "start_date AS since", "last_date AS till"
+    )
+    touches = F.expr(f"case_id = period_case AND {first} <= till AND {last} >= since")
+    return rows.join(spans.hint("merge"), touches, "left_semi")
 
 
 def covered_days(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:
     """The stage days that lie in at least one period."""
-    return on_same_day(by_day(calendar), by_day(periods(energy_targets)), "left_semi")
+    return _touching_periods(by_day(calendar), "cal_date", "cal_date", energy_targets)
 
 
 def stage_hours(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:
     """The hourly calendar, with day types, blocks and counters from the case's earliest day."""
-    stages = with_holidays(calendar, energy_targets).selectExpr(
+    holidays = energy_targets.groupBy("case_id").agg(F.collect_set("holiday").alias("holidays"))
+    stages = calendar.join(holidays, "case_id", "left").selectExpr(
         "*", "min(start_date) OVER (PARTITION BY case_id) AS earliest"
     )
     days = by_day(stages).selectExpr(
@@ -186,14 +201,11 @@ def hour_index(days: DataFrame) -> DataFrame:
 
 def block_catalog(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:
     """The blocks of stages that have any demand. Years and months follow the stages' labels."""
-    with_demand = covered_days(calendar, energy_targets).select("case_id", "stage").distinct()
     into_april = "stage > 1 AND label_month = 1 AND previous_label IS DISTINCT FROM 1"
-    stages = (
-        calendar.selectExpr("*", f"lag(label_month) {IN_STAGE_ORDER} AS previous_label")
-        .selectExpr("*", f"int(1 + count_if({into_april}) {IN_STAGE_ORDER}) AS label_year")
-        .join(with_demand, ["case_id", "stage"], "left_semi")
+    stages = calendar.selectExpr("*", f"lag(label_month) {IN_STAGE_ORDER} AS previous_label").selectExpr(
+        "*", f"int(1 + count_if({into_april}) {IN_STAGE_ORDER}) AS label_year"
     )
-    return by_block(stages).selectExpr(
+    return by_block(_touching_periods(stages, "start_date", "last_date", energy_targets)).selectExpr(
         "case_id",
         "block",
         "row_number() OVER (PARTITION BY case_id ORDER BY block) AS block_index",

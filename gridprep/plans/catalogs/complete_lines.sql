@@ -1,2 +1,2 @@
 SELECT * FROM grid_lines
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(limit_ab + limit_ba + kv + r_ohm + x_ohm)
+WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS('limit|kv|ohm'))

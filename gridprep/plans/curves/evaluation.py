@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from gridprep.functions.curves import (
     SEGMENT,
     curve_name,
-    curve_slope,
-    curve_value,
+    holds,
     level_at_volume,
-    segment_field,
+    segment_slope,
+    segment_value,
 )
 from gridprep.functions.numeric import rounded
-from gridprep.functions.sql import exprs, let, one_of
-from gridprep.operators.joins import look_up
+from gridprep.functions.sql import exprs, let
 
 # Curves are broadcast up to this many stored numbers, about 64 MB; beyond it they are joined.
 BROADCAST_NUMBERS = 8_000_000
@@ -23,9 +22,11 @@ BROADCAST_NUMBERS = 8_000_000
 # A level that comes back from its volume further off than this, in metres, counts as off.
 ROUND_TRIP_TOLERANCE = 0.005
 
+_VALUE_AT_LEVEL = segment_value("segment", "level_m")
+
 
 class CurveBook:
-    """The segment table, seen as one array of segments per reservoir and kind of curve."""
+    """The table of curve segments, by reservoir and kind: volume, level, efficiency or seepage."""
 
     def __init__(self, segments: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS):
         self.segments = segments
@@ -37,73 +38,83 @@ class CurveBook:
         numbers = self.segments.selectExpr("nvl(sum(32 + 3 * size(coef)), 0)").first()[0]
         return numbers <= self.broadcast_numbers
 
-    def attach(self, rows: DataFrame, name: str, *kinds: str) -> DataFrame:
-        """Add a ``<kind>_curve`` column per kind, for the reservoir in column ``name``."""
-        packed = (
-            f"sort_array(collect_list(segment) FILTER (WHERE curve = '{kind}')) AS {kind}_curve"
-            for kind in kinds
-        )
-        curves = (
-            self.segments.where(one_of("curve", kinds))
-            .selectExpr("reservoir AS curve_name", "curve", f"{SEGMENT} AS segment")
-            .groupBy("curve_name")
-            .agg(*exprs(*packed))
+    def attach(self, rows: DataFrame, name: str, kind: str) -> DataFrame:
+        """Add ``<kind>_curve``, the whole curve of the reservoir that ``name`` gives."""
+        curves = self._of_kind(kind).groupBy("filed_as").agg(
+            F.expr(f"sort_array(collect_list(segment)) AS {kind}_curve")
         )
-        named = rows.selectExpr("*", f"{curve_name(name)} AS curve_name")
-        if self.is_small:
-            return named.join(F.broadcast(curves), "curve_name", "left").drop("curve_name")
-        return look_up(named, curves, ["curve_name"], "left").drop("curve_name")
+        return self._join(rows, curves, f"filed_as = {curve_name(name)}").drop("filed_as")
+
+    def locate(self, rows: DataFrame, name: str, kind: str, x: str) -> DataFrame:
+        """The distinct rows, each with the one ``segment`` that applies at ``x``, or null.
+
+        For large tables this is far cheaper than carrying whole curves. The aggregation that
+        picks the lowest matching segment also removes repeated rows.
+        """
+        segments = self._of_kind(kind)
+        matched = self._join(rows, segments, f"filed_as = {curve_name(name)} AND {holds('segment', x)}")
+        chosen = matched.groupBy(*rows.columns).agg(F.min("segment.segment_id").alias("chosen_id"))
+        located = self._join(chosen, segments.drop("filed_as"), "chosen_id = segment.segment_id")
+        return located.drop("chosen_id")
+
+    def _of_kind(self, kind: str) -> DataFrame:
+        segments = self.segments.where(f"curve = '{kind}'")
+        return segments.selectExpr("reservoir AS filed_as", f"{SEGMENT} AS segment")
+
+    def _join(self, rows: DataFrame, curves: DataFrame, condition: str) -> DataFrame:
+        side = F.broadcast(curves) if self.is_small else curves.hint("rebalance")
+        return rows.join(side, F.expr(condition), "left")
+
+
+def _at_level(readings: DataFrame, curves: CurveBook, kind: str) -> DataFrame:
+    levels = readings.where("level_m IS NOT NULL").select("reading_id", "reservoir", "level_m")
+    return curves.locate(levels, "reservoir", kind, "level_m")
 
 
-def _measured(readings: DataFrame, value: str) -> DataFrame:
-    return readings.where(f"{value} IS NOT NULL").select("reading_id", "reservoir", value).distinct()
+def _with_fitted_level(volumes: DataFrame, curves: CurveBook) -> DataFrame:
+    located = curves.locate(volumes, "reservoir", "level", "volume_hm3")
+    level = level_at_volume("segment", "volume_curve", "volume_hm3")
+    iterated = "IF(segment.form = 'newton', reservoir, NULL)"
+    return curves.attach(located, iterated, "volume").selectExpr("*", f"{level} AS fitted_m")
 
 
 def level_to_volume(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """The stored volume at each gauge level, and the volume gained per metre."""
-    return curves.attach(_measured(readings, "level_m"), "reservoir", "volume").selectExpr(
+    return _at_level(readings, curves, "volume").selectExpr(
         "reading_id",
-        f"{curve_value('volume_curve', 'level_m')} AS volume_hm3",
-        f"{curve_slope('volume_curve', 'level_m')} AS slope",
+        f"{_VALUE_AT_LEVEL} AS volume_hm3",
+        f"{segment_slope('segment', 'level_m')} AS slope",
     )
 
 
 def volume_to_level(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """The level at each measured volume, and the method that found it."""
-    volumes = _measured(readings, "volume_hm3")
-    return curves.attach(volumes, "reservoir", "level", "volume").selectExpr(
-        "reading_id",
-        f"{segment_field('level_curve', 'volume_hm3', 'form')} AS form",
-        f"{level_at_volume('level_curve', 'volume_curve', 'volume_hm3')} AS level_m",
-    )
+    volumes = readings.where("volume_hm3 IS NOT NULL").select("reading_id", "reservoir", "volume_hm3")
+    fitted = _with_fitted_level(volumes, curves)
+    return fitted.selectExpr("reading_id", "segment.form", "fitted_m AS level_m")
 
 
 def level_to_efficiency(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """MW per m3/s at each gauge level."""
-    return curves.attach(_measured(readings, "level_m"), "reservoir", "efficiency").selectExpr(
-        "reading_id", f"{curve_value('efficiency_curve', 'level_m')} AS efficiency"
-    )
+    located = _at_level(readings, curves, "efficiency")
+    return located.selectExpr("reading_id", f"{_VALUE_AT_LEVEL} AS efficiency")
 
 
 def level_to_seepage(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """Seepage at each gauge level, with the segment used, since these curves may jump."""
-    return curves.attach(_measured(readings, "level_m"), "reservoir", "seepage").selectExpr(
-        "reading_id",
-        f"{segment_field('seepage_curve', 'level_m', 'segment_id')} AS segment_id",
-        f"{curve_value('seepage_curve', 'level_m')} AS seepage",
-    )
+    located = _at_level(readings, curves, "seepage")
+    return located.selectExpr("reading_id", "segment.segment_id", f"{_VALUE_AT_LEVEL} AS seepage")
 
 
 def round_trip_errors(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """Per reservoir, how far its levels move when turned into volumes and back."""
-    level_back = level_at_volume("level_curve", "volume_curve", "volume")
-    miss = let("volume", curve_value("volume_curve", "level_m"), f"abs({level_back} - level_m)")
+    volumes = _at_level(readings, curves, "volume").selectExpr(
+        "* EXCEPT (segment)", f"{_VALUE_AT_LEVEL} AS volume_hm3"
+    )
+    error = let("miss", "abs(fitted_m - level_m)", rounded("miss", 4))
     return (
-        curves.attach(_measured(readings, "level_m"), "reservoir", "level", "volume")
-        .selectExpr(
-            f"{curve_name('reservoir')} AS reservoir",
-            f"{let('miss', miss, rounded('miss', 4))} AS error_m",
-        )
+        _with_fitted_level(volumes, curves)
+        .selectExpr(f"{curve_name('reservoir')} AS reservoir", f"{error} AS error_m")
         .groupBy("reservoir")
         .agg(
             *exprs(

@@ -1,3 +1,3 @@
 SELECT DISTINCT reading_id, lower(trim(reservoir, ' ')) AS reservoir, read_at,
-    nullif(level_m, 'nan'::DOUBLE) AS x, nullif(volume_hm3, 'nan'::DOUBLE) AS measured
+    if(isnan(level_m), NULL, level_m) AS x, if(isnan(volume_hm3), NULL, volume_hm3) AS measured
 FROM reservoir_readings

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.plans.demand import blocks, model, shapes
+from gridprep.plans.demand import blocks, model, profiles, shapes
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 
 
 def long_load_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The three wide load-shape sheets as one long table, sectors side by side."""
-    return shapes.long_load_shapes(shapes.bus_shapes(Study(spark, folder).load_shapes))
+    rows = shapes.shape_rows(Study(spark, folder).load_shapes)
+    return shapes.long_load_shapes(shapes.bus_shapes(rows))
 
 
 def hourly_bus_demand(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,4 +49,4 @@ def shortage_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Peak, mean and the 5%, 50% and 95% points of each bus's hourly demand, per year."""
-    return model.load_duration_quantiles(Study(spark, folder).load_model)
+    return profiles.load_duration_quantiles(Study(spark, folder).load_model)

@@ -3,7 +3,7 @@ WITH latest AS (
     SELECT * FROM named_shapes WHERE bus IS NOT NULL AND hour_no BETWEEN 1 AND 24
     QUALIFY row_number() OVER (PARTITION BY case_id, sector, bus, hour_no ORDER BY seq DESC) = 1
 ), weights AS (
-    SELECT * REPLACE (nullif(weight, 'nan'::DOUBLE) AS weight)
+    SELECT * REPLACE (if(isnan(weight), NULL, weight) AS weight)
     FROM latest UNPIVOT INCLUDE NULLS (weight FOR heading IN (COLUMNS('^(lu|tr|sa|do)_')))
 )
 SELECT case_id, bus, upper(heading[1:2]) AS day_type, heading[4:5]::INT AS cal_month, hour_no,

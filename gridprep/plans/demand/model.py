@@ -5,7 +5,6 @@ the day alone. Sums over days or over buses can therefore be taken on one factor
 meet. Only the hourly table itself ever has a row per bus and hour, and it is never shuffled.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,11 +13,10 @@ from pyspark.sql import functions as F
 from gridprep.functions import dates
 from gridprep.functions.sql import array_of, exprs
 from gridprep.operators.joins import fan_out
-from gridprep.plans.calendars.stages import by_day, on_same_day, periods, with_holidays
+from gridprep.plans.calendars.stages import by_day, periods, within_stages
 from gridprep.plans.demand.shapes import SECTORS, by_slot
 
-_RATES = [f"rate_{sector}" for sector in SECTORS]
-_SUMMED_RATES = [f"sum({rate}) AS {rate}" for rate in _RATES]
+_SUMMED_RATES = [f"sum(rate_{sector}) AS rate_{sector}" for sector in SECTORS]
 _SUMMED_WEIGHTS = [f"nvl(sum(weight_{sector}), 0) AS weight_{sector}" for sector in SECTORS]
 
 
@@ -31,7 +29,7 @@ class LoadModel:
 
     def per_shape(self, timeline: DataFrame) -> DataFrame:
         """Every bus and hour of a case against the rows of its timeline."""
-        return fan_out(self.shapes, timeline, ["bus"])
+        return fan_out(self.shapes, timeline, ["bus"], sized_by=self.shapes)
 
 
 def load_model(shapes: DataFrame, energy_targets: DataFrame) -> LoadModel:
@@ -53,9 +51,7 @@ def load_model(shapes: DataFrame, energy_targets: DataFrame) -> LoadModel:
             OVER (PARTITION BY case_id, period_seq)), 0) AS rate_{sector}"""
         for sector in SECTORS
     )
-    weighed = with_holidays(periods(energy_targets), energy_targets).join(
-        totals.hint("merge"), "case_id", "left"
-    )
+    weighed = periods(energy_targets).join(totals.hint("merge"), "case_id", "left")
     days = by_day(weighed).selectExpr("*", f"{slot} AS slot")
     return LoadModel(shapes, days.selectExpr("case_id", "period_seq", "cal_date", "slot", *rates))
 
@@ -92,7 +88,7 @@ def block_energy(model: LoadModel, calendar: DataFrame) -> DataFrame:
         "*", "row_number() OVER (PARTITION BY case_id, cal_date ORDER BY period_seq) AS copy_no"
     )
     stage_rates = (
-        on_same_day(by_day(calendar), rates)
+        within_stages(calendar, rates)
         .groupBy(*stage, "first_block", "n_blocks", "slot")
         .agg(*exprs(*_SUMMED_RATES, "count(*) AS period_days", "count_if(copy_no = 1) AS days"))
     )
@@ -121,7 +117,7 @@ def system_demand(model: LoadModel, calendar: DataFrame) -> DataFrame:
     mw = " + ".join(f"weight_{sector} * rate_{sector}" for sector in SECTORS)
     hourly = array_of(f"nvl(sum(mw) FILTER (WHERE hour_no = {hour}), 0)" for hour in dates.HOURS)
     return (
-        on_same_day(by_day(calendar), model.rates)
+        within_stages(calendar, model.rates)
         .join(totals.hint("merge"), ["case_id", "slot"], "left")
         .selectExpr("*", f"{mw} AS mw")
         .groupBy("case_id", "stage", "first_block", "n_blocks", "cal_date")
@@ -136,49 +132,3 @@ def system_demand(model: LoadModel, calendar: DataFrame) -> DataFrame:
             "mw",
         )
     )
-
-
-def bus_profiles(model: LoadModel, rates: DataFrame, span: Sequence[str]) -> DataFrame:
-    """Per bus and ``span`` of time, such as a stage or a year, its hourly demands as one array.
-
-    ``rates`` are the model's, labelled with the span. Overlapping periods add up within an hour.
-    ``hourly_mw`` is in ascending order and has at most 24 items for each day of the span.
-    """
-    weights = ", ".join(f"weights_{sector}" for sector in SECTORS)
-    buses = model.shapes.groupBy("case_id", "bus").agg(
-        F.expr(f"collect_list(struct({weights})) AS hours")
-    )
-    spans = (
-        rates.repartition("case_id", *span)
-        .groupBy("case_id", *span, "cal_date", "slot")
-        .agg(*exprs(*_SUMMED_RATES))
-        .groupBy("case_id", *span, "cal_date")
-        .agg(F.expr(f"sort_array(collect_list(struct(slot, {', '.join(_RATES)}))) AS terms"))
-        .groupBy("case_id", *span)
-        .agg(F.collect_list("terms").alias("days"))
-    )
-    mw = f"aggregate(terms, 0D, (mw, term) -> mw + {_total_mw('shape.', 'term.')})"
-    hourly = f"sort_array(flatten(transform(hours, shape -> transform(days, terms -> {mw}))))"
-    return fan_out(buses, spans, ["bus"], sized_by=model.shapes).selectExpr(
-        "case_id", "bus", *span, f"{hourly} AS hourly_mw"
-    )
-
-
-def load_duration_quantiles(model: LoadModel) -> DataFrame:
-    """Exact points of each bus's load-duration curve, per calendar year."""
-
-    def quantile(share: float) -> str:
-        return f"element_at(hourly_mw, int(ceil({share} * size(hourly_mw))))"
-
-    yearly = model.rates.selectExpr("*", "year(cal_date) AS cal_year")
-    return bus_profiles(model, yearly, ["cal_year"]).selectExpr(
-        "case_id",
-        "bus",
-        "cal_year",
-        "bigint(size(hourly_mw)) AS n_hours",
-        "element_at(hourly_mw, -1) AS peak_mw",
-        "aggregate(hourly_mw, 0D, (total, mw) -> total + mw) / size(hourly_mw) AS mean_mw",
-        f"{quantile(0.05)} AS base_mw",
-        f"{quantile(0.5)} AS median_mw",
-        f"{quantile(0.95)} AS high_mw",
-    )

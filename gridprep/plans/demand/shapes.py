@@ -14,51 +14,52 @@ from gridprep.sources.schemas import SHAPE_COLUMNS
 # Residential, free, and free on the distribution grid.
 SECTORS = ("r", "l", "ld")
 
-_VALID_HOUR = "hour_no BETWEEN 1 AND 24"
 
+def shape_rows(load_shapes: DataFrame) -> DataFrame:
+    """One row per bus and hour of the residential sheet, with each sector's last weights.
 
-def named_rows(load_shapes: DataFrame) -> DataFrame:
-    """Sheet rows with the bus name carried down over the blank cells below it."""
+    A bus name holds for the blank cells below it. Rows without a valid hour count only towards
+    ``seq``, the bus's first appearance, and are gathered under a null hour.
+    """
     rows = load_shapes.selectExpr(
         "case_id",
         "sector",
         "seq",
         "IF(trim(bus) = '', NULL, bus) AS bus",
-        "hour_no",
+        "IF(hour_no BETWEEN 1 AND 24, hour_no, NULL) AS hour_no",
         f"{array_of(SHAPE_COLUMNS)} AS weights",
     )
-    return forward_fill(rows, ["case_id", "sector"], "bus").where("bus IS NOT NULL")
-
-
-def bus_shapes(load_shapes: DataFrame) -> DataFrame:
-    """One row per bus and hour of the residential sheet, with each sector's last weights."""
     latest = (
         f"max_by(weights, seq) FILTER (WHERE sector = '{sector.upper()}') AS weights_{sector}"
         for sector in SECTORS
     )
     return (
-        named_rows(load_shapes)
-        .where(_VALID_HOUR)
+        forward_fill(rows, ["case_id", "sector"], "bus")
+        .where("bus IS NOT NULL")
         .groupBy("case_id", "bus", "hour_no")
-        .agg(*exprs(*latest))
-        .where("weights_r IS NOT NULL")
+        .agg(*exprs("min(seq) FILTER (WHERE sector = 'R') AS seq", *latest))
+        .where("seq IS NOT NULL")
     )
 
 
-def demand_buses(load_shapes: DataFrame) -> DataFrame:
-    """The buses that have a residential shape, with the ``seq`` where each name first appears."""
+def bus_shapes(rows: DataFrame) -> DataFrame:
+    """The ``shape_rows`` that carry demand."""
+    return rows.where("hour_no IS NOT NULL").drop("seq")
+
+
+def demand_buses(rows: DataFrame) -> DataFrame:
+    """The buses that have demand, with the ``seq`` where each name first appears."""
     return (
-        named_rows(load_shapes.where("sector = 'R'"))
-        .groupBy("case_id", "bus")
-        .agg(*exprs("min(seq) AS seq", f"bool_or({_VALID_HOUR}) AS shaped"))
-        .where("shaped")
-        .drop("shaped")
+        rows.groupBy("case_id", "bus")
+        .agg(*exprs("min(seq) AS seq", "count(hour_no) AS n_hours"))
+        .where("n_hours > 0")
+        .drop("n_hours")
     )
 
 
-def bus_ranks(load_shapes: DataFrame) -> DataFrame:
+def bus_ranks(rows: DataFrame) -> DataFrame:
     """The buses with demand, numbered from 1 in order of first appearance."""
-    ranked = number_rows(demand_buses(load_shapes), ["case_id"], "bus_rank")
+    ranked = number_rows(demand_buses(rows), ["case_id"], "bus_rank")
     return ranked.selectExpr("case_id", "bus", "int(bus_rank) AS bus_rank")
 
 

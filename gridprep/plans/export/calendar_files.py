@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridprep.functions import dates
 from gridprep.functions.sql import literal
 from gridprep.functions.text import each, fixed, flag, gap, joined, left_aligned, quoted, whole
-from gridprep.plans.export.lines import Sections, comment, text_file
+from gridprep.plans.export.pages import Sections, comment, text_file
 
 HOUR_INDEX = "hour_index.csv"
 HOUR_INDEX_HEADER = "Año,Mes,Dia,Hora,Bloque"
@@ -58,16 +58,19 @@ def block_file(block_catalog: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def hour_file(covered_days: DataFrame, cases: DataFrame) -> DataFrame:
-    """The CSV from hours to blocks. A day's 24 records travel through the sort as one text."""
+    """The CSV from hours to blocks. A day's 24 records travel as one text."""
     days = covered_days.selectExpr(
-        "*", "concat_ws(',', string(year(cal_date)), string(month(cal_date)), string(day(cal_date))) AS ymd"
+        "*", "concat(year(cal_date), ',', month(cal_date), ',', day(cal_date)) AS ymd"
+    )
+    records = (
+        f"concat(ymd, ',{hour},', first_block - 1 + {dates.local_block('n_blocks', str(hour))})"
+        for hour in dates.HOURS
     )
-    record = f"concat(ymd, ',', item, ',', first_block - 1 + {dates.local_block('n_blocks', 'item')})"
     return text_file(
         days,
         cases,
         header=[literal(HOUR_INDEX_HEADER)],
-        detail=[each(literal(dates.HOURS), record, separator="\n")],
+        detail=[rf"concat_ws('\n', {', '.join(records)})"],
         order=["stage", "unix_date(cal_date)"],
         counts={"n_rows": str(len(dates.HOURS))},
     )

@@ -98,7 +98,7 @@ class CaseFiles:
     def block_inflows(self) -> DataFrame:
         study = self.study
         flows = series.stage_flows(study.inflows, study.calendar, self._first_weeks())
-        return series_files.inflow_file(series.stage_vectors(flows), study.settings, study.cases)
+        return series_files.inflow_file(flows, study.settings, study.cases)
 
     def stage_costs(self) -> DataFrame:
         return series_files.cost_file(self.study.stage_costs, self.study.plants, self.study.cases)

@@ -6,7 +6,7 @@ from gridprep.functions.sql import literal
 from gridprep.functions.text import fixed, flag, gap, joined, left_aligned, quoted, whole
 from gridprep.plans.catalogs.config import VOLUME_KINDS
 from gridprep.plans.catalogs.entities import CLASS_RANKS
-from gridprep.plans.export.lines import Sections, comment, lines_of, of_cases, text_file
+from gridprep.plans.export.pages import Sections, comment, of_cases, pages_of, text_file
 
 # Settings that no workbook holds: line losses are modelled and split between both ends, with a
 # fixed slack angle, and the unit-commitment features are all off.
@@ -115,18 +115,18 @@ def plant_file(
         ),
     ]
     volumes = reservoir_config.drop("plant_id", "plant")
-    lines = text_file(
+    pages = text_file(
         of_cases(plant_config.join(volumes, ["case_id", "seq"], "left"), cases),
         cases,
         header,
         detail,
         order=["plant_no"],
-        sections=Sections(heading=[], shown=[], part=f"{literal(CLASS_RANKS)}[plant_class]"),
+        sections=Sections(part=f"{literal(CLASS_RANKS)}[plant_class]"),
         counts={f"n_{name}": f"int(plant_class = '{name}')" for name in _CLASS_COUNT_WIDTHS},
     )
     titles = {CLASS_RANKS[name]: f"# {title}" for name, title in _CLASS_HEADINGS.items()}
     every_class = cases.selectExpr("case_id", f"explode({literal(titles)}) AS (part, title)")
-    return lines.unionByName(lines_of(every_class, "array(title)"))
+    return pages.union(pages_of(every_class, "array(title)"))
 
 
 def battery_file(battery_config: DataFrame, cases: DataFrame) -> DataFrame:

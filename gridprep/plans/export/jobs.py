@@ -13,7 +13,7 @@ from gridprep.plans.catalogs import config
 from gridprep.plans.export import calendar_files, catalog_files, water_files
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES, WATER_RULE_FILES, CaseFiles
-from gridprep.plans.export.lines import write_and_number, write_files
+from gridprep.plans.export.pages import write_and_number, write_files
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.study import Study

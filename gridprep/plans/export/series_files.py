@@ -19,7 +19,7 @@ from gridprep.functions.text import (
 )
 from gridprep.operators.joins import look_up
 from gridprep.plans.catalogs.entities import IS_RESERVOIR, complete_lines, plants_by_name
-from gridprep.plans.export.lines import Sections, comment, of_cases, text_file
+from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
 from gridprep.sources.workspace import materialize
 
 _ROW_COUNT = whole("n_printed", 6, 2)
@@ -66,9 +66,9 @@ def demand_file(block_demand: DataFrame, buses: DataFrame, cases: DataFrame) ->
     )
 
 
-def inflow_file(stage_vectors: DataFrame, settings: DataFrame, cases: DataFrame) -> DataFrame:
+def inflow_file(stage_flows: DataFrame, settings: DataFrame, cases: DataFrame) -> DataFrame:
     """Flows by plant and block, all scenarios on a line. A stage's flows are formatted once."""
-    blocks = stage_vectors.selectExpr(
+    blocks = stage_flows.selectExpr(
         "* EXCEPT (flows)", f"{each('flows', fixed('item', 8, 2))} AS flows"
     ).selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
     header = [
@@ -179,5 +179,6 @@ def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame, cases: Data
         name=f"IF(is_unit, '', {spreadsheet_sort_key('plant')})",
     )
     header = _header("Plant outages", "Plants")
-    order = ["pass_no", "block", "seq"]
+    # Pass and block form one key, so that a page never holds more than one pass.
+    order = ["shiftleft(bigint(pass_no), 33) + block", "seq"]
     return text_file(plants.unionByName(units), cases, header, ["text"], order, sections)

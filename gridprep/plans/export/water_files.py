@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridprep.functions.sql import literal, one_of, translated
 from gridprep.functions.text import each, fixed, gap, joined, left_aligned, quoted, shortest, whole
-from gridprep.plans.export.lines import Sections, comment, of_cases, text_file
+from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
 
 _SEGMENT = joined(
     left_aligned(fixed("volume", 1, 1), 9), fixed("slope", 15, 9), fixed("intercept", 15, 9)
@@ -120,7 +120,7 @@ def _curve_file(
         _header(title),
         detail,
         order=["position"],
-        sections=Sections(heading=[], shown=[], name="plant"),
+        sections=Sections(name="plant"),
         counts={"n_rows": "int(position = 0)"},
         optional=True,
     )

@@ -8,8 +8,8 @@ from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import exprs, let, literal
 from gridprep.operators.joins import look_up
 from gridprep.plans.catalogs.entities import plants_by_name
-from gridprep.plans.forecast.log_model import PLANT, SPLICED_FLOW
-from gridprep.plans.inflows.series import HM3_PER_FLOW_DAY, SERIES, flow_days
+from gridprep.plans.forecast.log_model import SPLICED_FLOW
+from gridprep.plans.inflows.series import HM3_PER_FLOW_DAY, PLANT, SERIES, flow_days
 from gridprep.sources.workspace import materialize
 
 KINDS = ("melt", "week2")

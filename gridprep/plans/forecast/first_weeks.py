@@ -6,8 +6,7 @@ from gridprep.functions.sql import array_of, exprs
 from gridprep.operators.joins import look_up
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.forecast.bands import KINDS
-from gridprep.plans.forecast.log_model import PLANT
-from gridprep.plans.inflows.series import EARLY_STAGES, SERIES
+from gridprep.plans.inflows.series import EARLY_STAGES, PLANT, SERIES
 
 _STARTS_BEFORE_MELT = "start_month BETWEEN 4 AND 8"
 _MELT_DRIVEN = f"NOT {_STARTS_BEFORE_MELT} AND cal_month NOT IN (4, 9)"

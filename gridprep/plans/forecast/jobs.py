@@ -74,5 +74,4 @@ def block_inflows_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _block_inflows(study: Study, first_weeks: DataFrame) -> DataFrame:
-    flows = series.stage_flows(study.inflows, study.calendar, first_weeks)
-    return series.block_inflows(series.stage_vectors(flows))
+    return series.block_inflows(series.stage_flows(study.inflows, study.calendar, first_weeks))

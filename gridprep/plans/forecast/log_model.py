@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.dates import WEEKS_PER_MONTH, hydro_month
 from gridprep.functions.numeric import normal_cdf
-from gridprep.functions.sql import exprs
-from gridprep.operators.joins import look_up
+from gridprep.functions.sql import exprs, let
+from gridprep.operators.joins import look_up, spread
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.inflows.series import (
     EARLY_STAGES,
     FIRST_YEAR,
+    PLANT,
     SECOND_YEAR,
     SERIES,
-    mean_flow,
+    flow_days,
     stage_weeks,
 )
 
@@ -29,8 +30,6 @@ LEAST_DEVIATION = 1e-9
 SPLICED_FLOW = f"""sources[IF(week.week_no <= {WEEKS_PER_MONTH} * ({hydro_month("case_start")} - 1),
     {SECOND_YEAR}, {FIRST_YEAR})][week.week_no - 1]"""
 
-PLANT = ["case_id", "plant"]
-
 _MOMENTS = {
     "n_scenarios": "count(q)",
     "q_min": "min(q)",
@@ -51,12 +50,15 @@ _RHO = f"""CASE WHEN stage = 1 THEN NULL
 def early_flows(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """The mean spliced flow ``q`` of each series in each of the first four stages."""
     stages = stage_weeks(calendar.where(f"stage <= {EARLY_STAGES}"))
+    # Averaging the differences from the first week returns a constant flow exactly.
+    mean = f"base + {flow_days(f'{SPLICED_FLOW} - base')} / n_days"
+    first_week = let("week", "weeks[0]", SPLICED_FLOW)
     return look_up(series, stages, ["case_id"]).selectExpr(
         *SERIES,
         "stage",
         "cal_month",
         "month(case_start) AS start_month",
-        f"{mean_flow(SPLICED_FLOW)} AS q",
+        f"{let('base', first_week, mean)} AS q",
     )
 
 
@@ -124,7 +126,7 @@ def _log(flow: str) -> str:
 def _with_logs(early: DataFrame) -> DataFrame:
     first_y = f"max(IF(stage = 1, y, NULL)) OVER (PARTITION BY {', '.join(SERIES)})"
     return (
-        early.repartition(*PLANT)
+        spread(early, *PLANT)
         .selectExpr("*", f"{_log('q')} AS y")
         .selectExpr("*", f"{first_y} AS first_y")
     )

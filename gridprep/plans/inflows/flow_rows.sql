@@ -1 +1 @@
-SELECT DISTINCT * REPLACE (nullif(q, 'nan'::DOUBLE) AS q) FROM inflows WHERE plant IS NOT NULL
+SELECT DISTINCT * REPLACE (if(isnan(q), NULL, q) AS q) FROM inflows WHERE plant IS NOT NULL

@@ -16,8 +16,8 @@ def block_inflows(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     study, output = Study(spark, folder), Output(spark, out_dir)
     output.report("rejected_cases", study.rejected_cases)
-    vectors = series.stage_vectors(series.stage_flows(study.inflows, study.calendar))
-    return output.replace_cases("block_inflows", series.block_inflows(vectors), study.stage_sheet)
+    flows = series.stage_flows(study.inflows, study.calendar)
+    return output.replace_cases("block_inflows", series.block_inflows(flows), study.stage_sheet)
 
 
 def daily_inflows(spark: SparkSession, folder: str) -> DataFrame:

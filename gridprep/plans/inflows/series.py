@@ -3,23 +3,29 @@
 The inflow table is by far the largest input. Its first step folds the 48 weeks of a sheet row
 into one array on the map side, which also absorbs rows delivered twice. Stages then read those
 arrays through a few (week, number of days) weights, so no step has a row per scenario and day.
+
+The largest unit held in one place is one plant of one case, at 48 flows per scenario and source.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.dates import WEEKS_PER_YEAR, weeks_between
 from gridprep.functions.numeric import rounded
-from gridprep.functions.sql import array_of, exprs, let, one_of
-from gridprep.operators.joins import fan_out
+from gridprep.functions.sql import array_of, exprs, one_of
+from gridprep.operators.joins import look_up, spread
 
 # Sources of flows: explicit values for the first stages, the first year, the second, and history.
 EXPLICIT, FIRST_YEAR, SECOND_YEAR, HISTORY = SOURCES = range(4)
+WEEKLY_SOURCES = (FIRST_YEAR, SECOND_YEAR, HISTORY)
 
 EARLY_STAGES = 4
 HM3_PER_FLOW_DAY = 0.0864
 
-SERIES = ["case_id", "plant", "scenario"]
+PLANT = ["case_id", "plant"]
+SERIES = [*PLANT, "scenario"]
 
 
 def weekly_rows(inflows: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def weekly_rows(inflows: DataFrame) -> DataFrame:
         f"max(q) FILTER (WHERE week_no = {week})" for week in range(1, WEEKS_PER_YEAR + 1)
     )
     return (
-        inflows.where("plant IS NOT NULL")
+        inflows.dropna(subset=[*SERIES, "source_no", "week_no"])
         .groupBy(*SERIES, "source_no")
         .agg(
             *exprs(
@@ -40,7 +46,7 @@ def weekly_rows(inflows: DataFrame) -> DataFrame:
     )
 
 
-def flow_series(inflows: DataFrame, sources: tuple[int, ...] = tuple(SOURCES)) -> DataFrame:
+def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataFrame:
     """One row per plant and scenario that has first-year flows.
 
     ``sources[n]`` is the array of weeks of source n, or null if it is missing or not asked for.
@@ -48,7 +54,7 @@ def flow_series(inflows: DataFrame, sources: tuple[int, ...] = tuple(SOURCES)) -
     by_source = array_of(f"first(weeks) FILTER (WHERE source_no = {source})" for source in SOURCES)
     first_seq = f"min(seq) FILTER (WHERE source_no = {FIRST_YEAR})"
     return (
-        weekly_rows(inflows.where(one_of("source_no", sources)))
+        spread(weekly_rows(inflows.where(one_of("source_no", sources))), *PLANT)
         .groupBy(*SERIES)
         .agg(*exprs(f"{by_source} AS sources", f"{first_seq} AS seq"))
         .where("seq IS NOT NULL")
@@ -77,56 +83,51 @@ def flow_days(flow: str) -> str:
     return f"aggregate(weeks, 0D, (total, week) -> total + ({flow}) * week.n_days)"
 
 
-def mean_flow(flow: str) -> str:
-    """The daily mean of ``flow`` over a stage. It is exact where the flow is constant."""
-    mean = f"base + {flow_days(f'{flow} - base')} / n_days"
-    return let("base", let("week", "weeks[0]", flow), mean)
-
-
 def stage_flows(
     inflows: DataFrame, calendar: DataFrame, first_weeks: DataFrame | None = None
 ) -> DataFrame:
-    """The rounded flow ``q`` of each series in each stage.
+    """Per plant and stage, the rounded mean ``flows`` of its ascending ``scenarios``.
 
     In the first stages an explicit value replaces the mean. Where ``first_weeks`` has a row for
     the series and stage, its ``q`` is used instead, even if it is null.
     """
     series = flow_series(inflows)
-    explicit = f"IF(stage <= {EARLY_STAGES}, sources[{EXPLICIT}][stage - 1], NULL)"
-    flow = f"coalesce({explicit}, {mean_flow('sources[source_no][week.week_no - 1]')})"
+    explicit = f"IF(stage <= {EARLY_STAGES}, one.sources[{EXPLICIT}][stage - 1], NULL)"
+    flow = f"coalesce({explicit}, {flow_days('one.sources[source_no][week.week_no - 1]')} / n_days)"
     if first_weeks is not None:
         chosen = F.expr("map_from_entries(collect_list(struct(stage, q))) AS chosen")
         series = series.join(first_weeks.groupBy(*SERIES).agg(chosen), SERIES, "left")
-        flow = f"IF(map_contains_key(chosen, stage), chosen[stage], {flow})"
-    return fan_out(series, stage_weeks(calendar), ["plant"], sized_by=inflows).selectExpr(
-        "* EXCEPT (sources, weeks)", f"{let('flow', flow, rounded('flow', 2))} AS q"
+        flow = f"IF(map_contains_key(one.chosen, stage), one.chosen[stage], {flow})"
+    return look_up(_by_plant(series), stage_weeks(calendar), ["case_id"]).selectExpr(
+        "* EXCEPT (series, weeks)",
+        "series.scenario AS scenarios",
+        f"transform(transform(series, one -> {flow}), q -> {rounded('q', 2)}) AS flows",
     )
 
 
-def stage_vectors(flows: DataFrame) -> DataFrame:
-    """``stage_flows`` with all scenarios of a plant in one array, and the plant's first ``seq``."""
-    stage = ["stage", "hydro_month", "first_block", "last_block"]
-    return flows.groupBy("case_id", "plant", *stage).agg(*exprs(_FLOWS, "min(seq) AS seq"))
-
-
-def block_inflows(vectors: DataFrame) -> DataFrame:
-    """``stage_vectors`` repeated on every block of the stage."""
+def block_inflows(flows: DataFrame) -> DataFrame:
+    """``stage_flows`` repeated on every block of the stage."""
     blocks = "explode(sequence(first_block, last_block)) AS block"
-    return vectors.selectExpr("case_id", "plant", blocks, "stage", "hydro_month", "flows")
+    return flows.selectExpr(*PLANT, blocks, "stage", "hydro_month", "flows")
 
 
 def daily_inflows(inflows: DataFrame, calendar: DataFrame) -> DataFrame:
     """All scenarios' flows of a plant on each stage day; they are gathered once per week."""
-    weeks = stage_weeks(calendar).selectExpr("case_id", "stage", "source_no", "inline(weeks)")
-    series = flow_series(inflows, (FIRST_YEAR, SECOND_YEAR, HISTORY))
-    days = "explode(sequence(first_date, date_add(first_date, n_days - 1))) AS cal_date"
+    series = flow_series(inflows, WEEKLY_SOURCES)
+    days = "explode(sequence(week.first_date, date_add(week.first_date, week.n_days - 1))) AS cal_date"
+    gathered = """transform(weeks, week -> named_struct(
+        'week', week, 'flows', transform(series, one -> one.sources[source_no][week.week_no - 1])))"""
     return (
-        fan_out(series, weeks, ["plant"], sized_by=inflows)
-        .selectExpr("*", "sources[source_no][week_no - 1] AS q")
-        .groupBy("plant", *weeks.columns)
-        .agg(F.expr(_FLOWS))
-        .selectExpr("case_id", "plant", "stage", days, "week_no", "source_no", "flows")
+        look_up(_by_plant(series), stage_weeks(calendar), ["case_id"])
+        .selectExpr(*PLANT, "stage", "source_no", f"inline({gathered})")
+        .selectExpr(*PLANT, "stage", days, "week.week_no", "source_no", "flows")
     )
 
 
-_FLOWS = "sort_array(collect_list(struct(scenario, q))).q AS flows"
+def _by_plant(series: DataFrame) -> DataFrame:
+    """One row per plant, with its ``series`` by ascending scenario and its first ``seq``."""
+    fields = ", ".join(column for column in series.columns if column not in (*PLANT, "seq"))
+    by_scenario = "(a, b) -> int(signum(bigint(a.scenario) - b.scenario))"
+    return series.groupBy(*PLANT).agg(
+        *exprs(f"array_sort(collect_list(struct({fields})), {by_scenario}) AS series", "min(seq) AS seq")
+    )

@@ -1,19 +1,19 @@
 """Summaries of the scenario flows: completeness, quantiles, classes and water per simulation."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.dates import WEEKS_PER_MONTH, WEEKS_PER_YEAR
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, literal
-from gridprep.operators.joins import look_up
+from gridprep.operators.joins import look_up, spread
 from gridprep.plans.inflows.series import (
-    FIRST_YEAR,
     HISTORY,
     HM3_PER_FLOW_DAY,
-    SECOND_YEAR,
+    SERIES,
+    WEEKLY_SOURCES,
     series_keys,
     stage_flows,
     weekly_rows,
@@ -23,7 +23,7 @@ from gridprep.plans.inflows.series import (
 QUANTILE_ACCURACY = 1000
 N_CLASSES = 3
 
-_WEEKLY_SOURCES = (FIRST_YEAR, SECOND_YEAR, HISTORY)
+_MONTH_COLUMNS = {month: f"q_{month}" for month in range(1, 13)}
 
 
 def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
     in_range = total("n_flows", "scenario BETWEEN 1 AND expected")
     return (
         look_up(rows, expected, ["case_id"], "left")
-        .selectExpr("*", f"explode({literal(_WEEKLY_SOURCES)}) AS source_no")
+        .selectExpr("*", f"explode({literal(WEEKLY_SOURCES)}) AS source_no")
         .groupBy("case_id", "plant", "source_no", "expected")
         .agg(
             *exprs(
@@ -61,13 +61,17 @@ def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def _historical_flows(inflows: DataFrame) -> DataFrame:
-    """Each non-null historical flow once, with its hydro month."""
+def _history_by_month(inflows: DataFrame) -> DataFrame:
+    """Historical flows with a column per hydro month, and a row per week of the month."""
+    flows = (
+        f"weeks[{WEEKS_PER_MONTH * (month - 1)} + week] AS {column}"
+        for month, column in _MONTH_COLUMNS.items()
+    )
     return (
-        weekly_rows(inflows.where(f"source_no = {HISTORY}"))
-        .selectExpr("case_id", "plant", "scenario", "posexplode(weeks) AS (week, q)")
-        .where("q IS NOT NULL")
-        .selectExpr("* EXCEPT (week)", f"int(week div {WEEKS_PER_MONTH}) + 1 AS hydro_month")
+        weekly_rows(inflows.where(f"source_no = {HISTORY} AND q IS NOT NULL"))
+        .where("has_weeks")
+        .selectExpr("*", f"explode({literal(range(WEEKS_PER_MONTH))}) AS week")
+        .selectExpr(*SERIES, *flows)
     )
 
 
@@ -76,11 +80,18 @@ def exceedance_quantiles(inflows: DataFrame) -> DataFrame:
 
     Mergeable sketches keep a plant that is in every case from landing in one task.
     """
-    sketch = f"percentile_approx(q, array(0.05D, 0.5D, 0.95D), {QUANTILE_ACCURACY})"
+    months = array_of(
+        f"""named_struct(
+            'hydro_month', {month}, 'n_values', count({q}), 'q_min', min({q}), 'q_max', max({q}),
+            'qs', percentile_approx({q}, array(0.05D, 0.5D, 0.95D), {QUANTILE_ACCURACY}))"""
+        for month, q in _MONTH_COLUMNS.items()
+    )
     return (
-        _historical_flows(inflows)
-        .groupBy("plant", "hydro_month")
-        .agg(*exprs("count(*) AS n_values", "min(q) AS q_min", "max(q) AS q_max", f"{sketch} AS qs"))
+        _history_by_month(inflows)
+        .groupBy("plant")
+        .agg(F.expr(f"{months} AS months"))
+        .selectExpr("plant", "inline(months)")
+        .where("n_values > 0")
         .selectExpr("* EXCEPT (qs)", "qs[0] AS q_dry", "qs[1] AS q_median", "qs[2] AS q_wet")
     )
 
@@ -91,20 +102,16 @@ def scenario_classes(inflows: DataFrame) -> DataFrame:
     Spark reduces all plants and weeks to one profile per scenario, so the k-means of a case sees
     twelve numbers per scenario, however large the case is.
     """
-    profile = array_of(f"nvl(avg(q) FILTER (WHERE hydro_month = {m}), 0)" for m in range(1, 13))
-    return (
-        _historical_flows(inflows)
-        .groupBy("case_id", "scenario")
-        .agg(F.expr(f"{profile} AS profile"))
-        .groupBy("case_id")
-        .applyInPandas(_classify, "case_id bigint, scenario int, mean_flow double, class_no int")
-    )
+    profile = array_of(f"nvl(avg({q}), 0)" for q in _MONTH_COLUMNS.values())
+    profiles = _history_by_month(inflows).groupBy("case_id", "scenario").agg(F.expr(f"{profile} AS profile"))
+    classes = "case_id bigint, scenario int, mean_flow double, class_no int"
+    return spread(profiles, "case_id").groupBy("case_id").applyInArrow(_classify, classes)
 
 
-def _classify(scenarios: pd.DataFrame) -> pd.DataFrame:
+def _classify(scenarios: pa.Table) -> pa.Table:
     """Lloyd's algorithm from equal thirds by mean flow, which it can only improve on."""
-    scenarios = scenarios.sort_values("scenario")
-    profiles = np.stack(scenarios.pop("profile"))
+    scenarios = scenarios.sort_by("scenario")
+    profiles = np.stack(scenarios["profile"].to_numpy())
     mean_flow = profiles.mean(axis=1)
     # Means that differ only by the order of summation must tie, for the result to be repeatable.
     order = np.argsort([float(f"{mean:.12g}") for mean in mean_flow], kind="stable")
@@ -115,8 +122,9 @@ def _classify(scenarios: pd.DataFrame) -> pd.DataFrame:
         centres = np.stack([profiles[labels == label].mean(axis=0) for label in np.unique(labels)])
         labels = ((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     dry_to_wet = sorted(set(labels), key=lambda label: mean_flow[labels == label].mean())
-    class_no = [dry_to_wet.index(label) + 1 for label in labels]
-    return scenarios.assign(mean_flow=mean_flow, class_no=class_no)
+    class_no = pa.array([dry_to_wet.index(label) + 1 for label in labels], pa.int32())
+    identity = {name: scenarios[name] for name in ("case_id", "scenario")}
+    return pa.table({**identity, "mean_flow": mean_flow, "class_no": class_no})
 
 
 def simulation_volumes(inflows: DataFrame, calendar: DataFrame, index: DataFrame) -> DataFrame:
@@ -127,6 +135,7 @@ def simulation_volumes(inflows: DataFrame, calendar: DataFrame, index: DataFrame
     key = ["case_id", "stage", "scenario"]
     totals = (
         stage_flows(inflows, calendar)
+        .selectExpr("case_id", "stage", "n_days", "inline(arrays_zip(scenarios, flows)) AS (scenario, q)")
         .groupBy(*key)
         .agg(*exprs("sum(rint(100 * q) * n_days) AS hundredths", "count(q) AS n_flows"))
     )

@@ -5,7 +5,7 @@ WITH candidates AS (
     FROM line_outage_runs
     UNION ALL
     SELECT case_id, entity, unnest(range(first_block, last_block + 1))::INT,
-        nullif(COLUMNS('limit_..'), 'nan'::DOUBLE), coalesce(operative, false), 'manual', seq
+        if(isnan(COLUMNS('limit_..')), NULL, COLUMNS('limit_..')), coalesce(operative, false), 'manual', seq
     FROM block_ranges SEMI JOIN staged_cases USING (case_id) WHERE sheet = 'line' AND entity IS NOT NULL
 ), winners AS (
     SELECT *, bool_or(origin = 'computed') OVER (PARTITION BY case_id, line_name, block) AS was_computed

@@ -1,4 +1,4 @@
 -- The dated overrides with NaN as null.
 SELECT case_id, sheet, seq, entity, start_date, end_date, operative,
-    nullif(COLUMNS('^(unit_cost|level_...|limit_..|p_...)$'), 'nan'::DOUBLE) AS "\0"
+    if(isnan(COLUMNS('^(unit|level|limit|p)_.*')), NULL, COLUMNS('^(unit|level|limit|p)_.*')) AS "\0"
 FROM date_overrides

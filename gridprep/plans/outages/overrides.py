@@ -55,7 +55,7 @@ def stage_summary(
     labels = ["stage", "hydro_month", "first_block", "last_block"]
     horizon = day_sets(calendar, "start_date", "last_date", labels)
     return (
-        days_in_force(over_nominal(overrides, nominal), horizon, summaries)
+        days_in_force(over_nominal(overrides, nominal), horizon, overrides, summaries)
         .selectExpr("*", "bit_count(days) AS n_days")
         .groupBy("case_id", "entity", *labels)
         .agg(*exprs("min(layer) = 0 AS known", *aggregates))

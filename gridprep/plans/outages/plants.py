@@ -74,7 +74,8 @@ def daily_limits(date_overrides: DataFrame, plants: DataFrame, calendar: DataFra
     is_nominal = f"layer = {NOMINAL_LAYER}"
     same_window = "OVER (PARTITION BY entity, case_id, origin)"
     sheet_names = {rank: sheet for sheet, rank in registry.OUTAGE_RANKS.items()}
-    limits = days_in_force(over_nominal(plant_outages(date_overrides), nominal), horizon).selectExpr(
+    layers = over_nominal(plant_outages(date_overrides), nominal)
+    limits = days_in_force(layers, horizon, sized_by=plants).selectExpr(
         "case_id",
         "entity AS plant",
         "origin",
@@ -102,7 +103,7 @@ def renewable_power(cells: DataFrame, plants: DataFrame, calendar: DataFrame) ->
         "least_mwh / (24 * n_days) AS p_min",
         "most_mwh / (24 * n_days) AS p_max",
     )
-    return by_day(spread(power, *_PLANT, "stage")).selectExpr(
+    return by_day(spread(power, *_PLANT, "start_date")).selectExpr(
         *_PLANT, "stage", "cal_date", f"explode({literal(HOURS)}) AS hour_no", *POWERS
     )
 

@@ -102,9 +102,13 @@ class Study:
 
     # Demand
 
+    @_once
+    def shape_rows(self) -> DataFrame:
+        return materialize(shapes.shape_rows(self.load_shapes))
+
     @_once
     def load_model(self) -> model.LoadModel:
-        return model.load_model(materialize(shapes.bus_shapes(self.load_shapes)), self.energy_targets)
+        return model.load_model(shapes.bus_shapes(self.shape_rows), self.energy_targets)
 
     @_once
     def block_energy(self) -> DataFrame:
@@ -116,7 +120,7 @@ class Study:
 
     @_once
     def block_demand(self) -> DataFrame:
-        return blocks.block_demand(self.bus_block_mw, shapes.bus_ranks(self.load_shapes))
+        return blocks.block_demand(self.bus_block_mw, shapes.bus_ranks(self.shape_rows))
 
     @_once
     def shortage_limits(self) -> DataFrame:

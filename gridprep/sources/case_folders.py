@@ -62,6 +62,13 @@ def write_case_files(lines: DataFrame, root: str) -> DataFrame:
         files.delete_dir(staging)
 
 
+def raise_on_error(outcome: DataFrame) -> None:
+    """Fail the job if ``write_case_files`` could not write some file."""
+    failure = outcome.where("error IS NOT NULL").first()
+    if failure:
+        raise OSError(f"Cannot write {failure.file_name} of case {failure.case_id}: {failure.error}")
+
+
 def list_case_files(spark: SparkSession, root: str) -> DataFrame:
     """``case_id``, ``file_name`` and ``size`` of every file; tasks share the case folders."""
     root = qualified(spark, root)

@@ -31,7 +31,7 @@ def stream_daily_costs(
     horizon = materialize(distinct_day_sets(Study(spark, folder).calendar, "start_date", "last_date"))
 
     def upsert(overrides: DataFrame) -> None:
-        winners = each_day(days_in_force(overrides, horizon)).selectExpr(
+        winners = each_day(days_in_force(overrides, horizon, sized_by=overrides)).selectExpr(
             "case_id", "entity AS plant", "cal_date", "seq AS override_seq", "unit_cost"
         )
         if not table.is_new():

@@ -27,13 +27,22 @@ def stream_inflow_ingest(
     unnamed = output.table("unnamed_inflows", arriving.schema, UNNAMED_ROW_KEY)
 
     def upsert(batch: DataFrame) -> None:
-        named.replace(batch.where("plant IS NOT NULL").dropDuplicates(list(ROW_KEY)))
-        unnamed.replace(batch.where("plant IS NULL").distinct())
+        named.replace(_without_copies(batch.where("plant IS NOT NULL")))
+        unnamed.replace(_without_copies(batch.where("plant IS NULL")))
 
     process_arrivals(arriving, upsert, output, "inflows")
     return describe_inflows(named.read())
 
 
+def _without_copies(inflows: DataFrame) -> DataFrame:
+    """The distinct rows. A sheet row's weeks cross the shuffle, and reach the files, together."""
+    return (
+        inflows.groupBy("case_id", "source_no", "seq", "plant", "scenario")
+        .agg(*exprs("collect_set(struct(week_no, q)) AS weeks"))
+        .selectExpr("* EXCEPT (weeks)", "inline(weeks)")
+    )
+
+
 def describe_inflows(inflows: DataFrame) -> DataFrame:
     """Counts and the range of flows per case, source and plant."""
     return inflows.groupBy("case_id", "source_no", "plant").agg(

@@ -69,7 +69,8 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            # Loaded, not viewed: Parquet statistics omit NaN, and DuckDB would trust them.
+            database.sql(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
