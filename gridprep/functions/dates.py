@@ -64,8 +64,8 @@ def first_hour_from(time: str) -> str:
 def weeks_between(first: str, last: str) -> str:
     """The flow weeks that the days from ``first`` to ``last`` touch, in order.
 
-    Each item has ``week_no`` (1 to 48, from April), and ``first_date`` and ``n_days`` of the
-    part of the week inside the range.
+    Each item has ``week_no`` (1 to 48, from April), the same as ``month_index`` and
+    ``week_in_month`` (both from 0), and ``first_date`` and ``n_days`` of its part of the range.
     """
     begin = f"greatest({first}, {_week_start('serial')})"
     end = f"least(date_add({last}, 1), {_week_start('(serial + 1)')})"
@@ -73,6 +73,8 @@ def weeks_between(first: str, last: str) -> str:
         sequence({_week_serial(first)}, {_week_serial(last)}),
         serial -> named_struct(
             'week_no', serial % {WEEKS_PER_YEAR} + 1,
+            'month_index', int(serial % {WEEKS_PER_YEAR} div {WEEKS_PER_MONTH}),
+            'week_in_month', serial % {WEEKS_PER_MONTH},
             'first_date', {begin},
             'n_days', datediff({end}, {begin})))"""
 

@@ -76,8 +76,8 @@ def energy_balance(bus_blocks: DataFrame, energy_targets: DataFrame, calendar: D
     )
     targets = (
         within_stages(calendar, daily, "left")
-        .groupBy(*_STAGE)
-        .agg(*exprs("sum(gwh) AS target_gwh", "int(count_if(gwh IS NULL)) AS uncovered_days"))
+        .groupBy(*_STAGE, "n_days")
+        .agg(*exprs("sum(gwh) AS target_gwh", "n_days - int(count(DISTINCT cal_date)) AS uncovered_days"))
     )
     demand = bus_blocks.groupBy(*_STAGE).agg(
         *exprs(

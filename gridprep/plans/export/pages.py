@@ -69,6 +69,7 @@ def text_file(
     """
     counts = {"n_rows": "1", "n_printed": "int(row_lines[0] IS NOT NULL)", **(counts or {})}
     section = ["case_id", "part", "rank", "name", *sections.shown]
+    in_order = f"sort_array(collect_list(struct({', '.join(order)}, row_lines)))"
     body = materialize(
         rows.selectExpr(
             "*",
@@ -81,7 +82,7 @@ def text_file(
         .groupBy(*section, "page")
         .agg(
             *exprs(
-                f"flatten(sort_array(collect_list(struct({', '.join(order)}, row_lines))).row_lines) AS lines",
+                f"array_compact(flatten({in_order}.row_lines)) AS lines",
                 *(f"sum({value}) AS {name}" for name, value in counts.items()),
             )
         )
@@ -92,8 +93,8 @@ def text_file(
     heads = cases.join(totals, "case_id", "inner" if optional else "left")
     frame = pages_of(heads.fillna(0, ["n_sections", *counts]), array_of(header), n_rows="n_rows")
     if sections.heading:
-        frame = frame.union(pages_of(headings, array_of(sections.heading)))
-    return materialize(frame).union(pages_of(body, "lines"))
+        frame = frame.union(pages_of(headings, f"array_compact({array_of(sections.heading)})"))
+    return materialize(frame).union(pages_of(body.where("size(lines) > 0"), "lines"))
 
 
 def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
@@ -102,12 +103,10 @@ def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def pages_of(rows: DataFrame, lines: str, n_rows: str = "NULL") -> DataFrame:
-    """One page per row, with the non-null ``lines``, placed by the sort columns that it has."""
+    """One page per row, with the array of ``lines``, placed by the sort columns that it has."""
     given = rows.columns
     place = (f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in _PLACE.items())
-    return rows.selectExpr(
-        "case_id", *place, f"array_compact({lines}) AS lines", f"bigint({n_rows}) AS n_rows"
-    )
+    return rows.selectExpr("case_id", *place, f"{lines} AS lines", f"bigint({n_rows}) AS n_rows")
 
 
 def write_files(files: Mapping[str, DataFrame], output: Output) -> DataFrame:

@@ -63,6 +63,7 @@ def demand_file(block_demand: DataFrame, buses: DataFrame, cases: DataFrame) ->
             part="IF(block IS NULL, 1, 0)",
             rank="nvl(bus_rank, seq)",
         ),
+        counts={"n_rows": "int(block IS NOT NULL)"},
     )
 
 

@@ -19,6 +19,7 @@ from gridprep.plans.inflows.series import (
     SERIES,
     flow_days,
     stage_weeks,
+    weekly_flow,
 )
 
 # Flows are raised to this many m3/s before taking logarithms.
@@ -27,8 +28,9 @@ LEAST_FLOW = 0.01
 LEAST_DEVIATION = 1e-9
 
 # The coming twelve months: the weeks of months already past come from the second year.
-SPLICED_FLOW = f"""sources[IF(week.week_no <= {WEEKS_PER_MONTH} * ({hydro_month("case_start")} - 1),
-    {SECOND_YEAR}, {FIRST_YEAR})][week.week_no - 1]"""
+SPLICED_FLOW = weekly_flow(
+    "weekly", f"IF(week.month_index + 1 < {hydro_month('case_start')}, {SECOND_YEAR}, {FIRST_YEAR})"
+)
 
 _MOMENTS = {
     "n_scenarios": "count(q)",

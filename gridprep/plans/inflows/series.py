@@ -1,8 +1,8 @@
 """Scenario flows, and their means over days and stages.
 
-The inflow table is by far the largest input. Its first step folds the 48 weeks of a sheet row
-into one array on the map side, which also absorbs rows delivered twice. Stages then read those
-arrays through a few (week, number of days) weights, so no step has a row per scenario and day.
+The inflow table is by far the largest input. Its first step folds flows into arrays of twelve on
+the map side, which also absorbs rows delivered twice. Stages then read those arrays through a few
+(week, number of days) weights, so no step has a row per scenario and day.
 
 The largest unit held in one place is one plant of one case, at 48 flows per scenario and source.
 """
@@ -12,7 +12,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.dates import WEEKS_PER_YEAR, weeks_between
+from gridprep.functions.dates import WEEKS_PER_MONTH, WEEKS_PER_YEAR, weeks_between
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, one_of
 from gridprep.operators.joins import look_up, spread
@@ -28,39 +28,52 @@ PLANT = ["case_id", "plant"]
 SERIES = [*PLANT, "scenario"]
 
 
-def weekly_rows(inflows: DataFrame) -> DataFrame:
-    """One row per plant, scenario and source; ``weeks`` holds its 48 flows, null where missing."""
-    weeks = array_of(
-        f"max(q) FILTER (WHERE week_no = {week})" for week in range(1, WEEKS_PER_YEAR + 1)
-    )
+def folded_flows(inflows: DataFrame) -> DataFrame:
+    """One row per plant, scenario, source and ``week_in_month``, which runs from 0 to 3.
+
+    ``months`` holds that week's flow in each hydro month, null where it is missing. Rows with a
+    week outside 1 to 48 end up under a null ``week_in_month``.
+    """
+    in_year = f"week_no BETWEEN 1 AND {WEEKS_PER_YEAR}"
+    months = array_of(f"max(q) FILTER (WHERE month_index = {index})" for index in range(12))
     return (
         inflows.dropna(subset=[*SERIES, "source_no", "week_no"])
-        .groupBy(*SERIES, "source_no")
-        .agg(
-            *exprs(
-                f"{weeks} AS weeks",
-                "min(seq) AS seq",
-                f"bool_or(week_no BETWEEN 1 AND {WEEKS_PER_YEAR}) AS has_weeks",
-            )
+        .selectExpr(
+            "*",
+            f"IF({in_year}, (week_no - 1) % {WEEKS_PER_MONTH}, NULL) AS week_in_month",
+            f"IF({in_year}, (week_no - 1) div {WEEKS_PER_MONTH}, -1) AS month_index",
         )
+        .groupBy(*SERIES, "source_no", "week_in_month")
+        .agg(*exprs(f"{months} AS months", "min(seq) AS seq"))
     )
 
 
 def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataFrame:
     """One row per plant and scenario that has first-year flows.
 
-    ``sources[n]`` is the array of weeks of source n, or null if it is missing or not asked for.
+    ``weekly`` holds the flows of the given sources, to be read with ``weekly_flow``.
     """
-    by_source = array_of(f"first(weeks) FILTER (WHERE source_no = {source})" for source in SOURCES)
-    first_seq = f"min(seq) FILTER (WHERE source_no = {FIRST_YEAR})"
+    slot = f"nvl({WEEKS_PER_MONTH} * source_no + week_in_month, -1 - source_no)"
+    weekly = array_of(f"by_slot[{index}]" for index in range(WEEKS_PER_MONTH * len(SOURCES)))
     return (
-        spread(weekly_rows(inflows.where(one_of("source_no", sources))), *PLANT)
+        spread(folded_flows(inflows.where(one_of("source_no", sources))), *PLANT)
         .groupBy(*SERIES)
-        .agg(*exprs(f"{by_source} AS sources", f"{first_seq} AS seq"))
+        .agg(
+            *exprs(
+                f"map_from_entries(collect_list(struct({slot}, months))) AS by_slot",
+                f"min(seq) FILTER (WHERE source_no = {FIRST_YEAR}) AS seq",
+            )
+        )
         .where("seq IS NOT NULL")
+        .selectExpr(*SERIES, "seq", f"{weekly} AS weekly")
     )
 
 
+def weekly_flow(weekly: str, source: str) -> str:
+    """A source's flow in ``week``, an item of ``weeks_between``; null if it is missing."""
+    return f"{weekly}[{WEEKS_PER_MONTH} * {source} + week.week_in_month][week.month_index]"
+
+
 def series_keys(inflows: DataFrame) -> DataFrame:
     """The rows of ``flow_series`` without their flows."""
     return inflows.where(f"source_no = {FIRST_YEAR} AND plant IS NOT NULL").select(*SERIES).distinct()
@@ -92,8 +105,9 @@ def stage_flows(
     the series and stage, its ``q`` is used instead, even if it is null.
     """
     series = flow_series(inflows)
-    explicit = f"IF(stage <= {EARLY_STAGES}, one.sources[{EXPLICIT}][stage - 1], NULL)"
-    flow = f"coalesce({explicit}, {flow_days('one.sources[source_no][week.week_no - 1]')} / n_days)"
+    # Explicit values are numbered by stage, so they lie where the first month's weeks would.
+    explicit = f"IF(stage <= {EARLY_STAGES}, one.weekly[{WEEKS_PER_MONTH * EXPLICIT} + stage - 1][0], NULL)"
+    flow = f"coalesce({explicit}, {flow_days(weekly_flow('one.weekly', 'source_no'))} / n_days)"
     if first_weeks is not None:
         chosen = F.expr("map_from_entries(collect_list(struct(stage, q))) AS chosen")
         series = series.join(first_weeks.groupBy(*SERIES).agg(chosen), SERIES, "left")
@@ -115,8 +129,8 @@ def daily_inflows(inflows: DataFrame, calendar: DataFrame) -> DataFrame:
     """All scenarios' flows of a plant on each stage day; they are gathered once per week."""
     series = flow_series(inflows, WEEKLY_SOURCES)
     days = "explode(sequence(week.first_date, date_add(week.first_date, week.n_days - 1))) AS cal_date"
-    gathered = """transform(weeks, week -> named_struct(
-        'week', week, 'flows', transform(series, one -> one.sources[source_no][week.week_no - 1])))"""
+    flows = f"transform(series, one -> {weekly_flow('one.weekly', 'source_no')})"
+    gathered = f"transform(weeks, week -> named_struct('week', week, 'flows', {flows}))"
     return (
         look_up(_by_plant(series), stage_weeks(calendar), ["case_id"])
         .selectExpr(*PLANT, "stage", "source_no", f"inline({gathered})")

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.dates import WEEKS_PER_MONTH, WEEKS_PER_YEAR
+from gridprep.functions.dates import WEEKS_PER_YEAR
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, literal
 from gridprep.operators.joins import look_up, spread
@@ -14,29 +14,31 @@ from gridprep.plans.inflows.series import (
     HM3_PER_FLOW_DAY,
     SERIES,
     WEEKLY_SOURCES,
+    folded_flows,
     series_keys,
     stage_flows,
-    weekly_rows,
 )
 
 # Quantile sketches are within 1 / QUANTILE_ACCURACY of the group's size in rank.
 QUANTILE_ACCURACY = 1000
 N_CLASSES = 3
 
-_MONTH_COLUMNS = {month: f"q_{month}" for month in range(1, 13)}
+_MONTHLY_FLOWS = {month: f"months[{month - 1}]" for month in range(1, 13)}
 
 
 def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
     """Per plant and weekly source, what it holds against the case's scenario count."""
     expected = settings.where("n_scenarios >= 1").selectExpr("case_id", "n_scenarios AS expected")
-    rows = weekly_rows(inflows).selectExpr(
-        "case_id",
-        "plant",
-        "scenario",
-        "source_no AS held_in",
-        "has_weeks",
-        "size(array_compact(weeks)) AS n_flows",
-        "size(filter(weeks, q -> q < 0)) AS n_below_zero",
+    rows = (
+        folded_flows(inflows)
+        .groupBy(*SERIES, F.expr("source_no AS held_in"))
+        .agg(
+            *exprs(
+                "count(week_in_month) > 0 AS has_weeks",
+                "sum(size(array_compact(months))) AS n_flows",
+                "sum(size(filter(months, q -> q < 0))) AS n_below_zero",
+            )
+        )
     )
 
     def total(value: str, condition: str = "true") -> str:
@@ -61,18 +63,9 @@ def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
-def _history_by_month(inflows: DataFrame) -> DataFrame:
-    """Historical flows with a column per hydro month, and a row per week of the month."""
-    flows = (
-        f"weeks[{WEEKS_PER_MONTH * (month - 1)} + week] AS {column}"
-        for month, column in _MONTH_COLUMNS.items()
-    )
-    return (
-        weekly_rows(inflows.where(f"source_no = {HISTORY} AND q IS NOT NULL"))
-        .where("has_weeks")
-        .selectExpr("*", f"explode({literal(range(WEEKS_PER_MONTH))}) AS week")
-        .selectExpr(*SERIES, *flows)
-    )
+def _history(inflows: DataFrame) -> DataFrame:
+    usable = f"source_no = {HISTORY} AND q IS NOT NULL AND week_no BETWEEN 1 AND {WEEKS_PER_YEAR}"
+    return folded_flows(inflows.where(usable))
 
 
 def exceedance_quantiles(inflows: DataFrame) -> DataFrame:
@@ -84,10 +77,10 @@ def exceedance_quantiles(inflows: DataFrame) -> DataFrame:
         f"""named_struct(
             'hydro_month', {month}, 'n_values', count({q}), 'q_min', min({q}), 'q_max', max({q}),
             'qs', percentile_approx({q}, array(0.05D, 0.5D, 0.95D), {QUANTILE_ACCURACY}))"""
-        for month, q in _MONTH_COLUMNS.items()
+        for month, q in _MONTHLY_FLOWS.items()
     )
     return (
-        _history_by_month(inflows)
+        _history(inflows)
         .groupBy("plant")
         .agg(F.expr(f"{months} AS months"))
         .selectExpr("plant", "inline(months)")
@@ -102,8 +95,8 @@ def scenario_classes(inflows: DataFrame) -> DataFrame:
     Spark reduces all plants and weeks to one profile per scenario, so the k-means of a case sees
     twelve numbers per scenario, however large the case is.
     """
-    profile = array_of(f"nvl(avg({q}), 0)" for q in _MONTH_COLUMNS.values())
-    profiles = _history_by_month(inflows).groupBy("case_id", "scenario").agg(F.expr(f"{profile} AS profile"))
+    profile = array_of(f"nvl(avg({q}), 0)" for q in _MONTHLY_FLOWS.values())
+    profiles = _history(inflows).groupBy("case_id", "scenario").agg(F.expr(f"{profile} AS profile"))
     classes = "case_id bigint, scenario int, mean_flow double, class_no int"
     return spread(profiles, "case_id").groupBy("case_id").applyInArrow(_classify, classes)
 

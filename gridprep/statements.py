@@ -17,6 +17,11 @@ def statement(name: str) -> str:
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(_texts())
+
+
 @cache
 def _texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,20 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridprep.functions.dates import MONTH_LABELS
 from gridprep.session import build_session
 from gridprep.sources.schemas import SCHEMAS
 
+# The tests run hundreds of short queries, which mostly generate and compile code.
+_JVM_OPTIONS = ("-XX:+UseParallelGC", "-Xmn768m", "-XX:MetaspaceSize=512m", "-XX:ReservedCodeCacheSize=512m")
+
 
 def start_session(checkpoints: Path) -> SparkSession:
-    """A small local session. Its time zone has daylight saving, which no result may depend on."""
+    """A small local session that retries failed tasks once.
+
+    Its time zone has daylight saving, which no result may depend on.
+    """
     spark = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.checkpoint.dir": str(checkpoints),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
@@ -36,6 +45,19 @@ def start_session(checkpoints: Path) -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
@@ -54,6 +76,30 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], ddl: str) -> Dat
     return spark.createDataFrame(arrow_table(rows, ddl), StructType.fromDDL(ddl))
 
 
+def in_case(*rows: dict, case_id: int = 1) -> list[dict]:
+    """Rows of one case, positioned in the order given."""
+    return [{"case_id": case_id, "seq": seq, **row} for seq, row in enumerate(rows, start=1)]
+
+
+def stage_rows(start: date, *lengths: int, case_id: int = 1) -> list[dict]:
+    """Consecutive three-block stages of the given numbers of days."""
+    rows = []
+    for stage, n_days in enumerate(lengths, start=1):
+        label = MONTH_LABELS[start.month - 4]
+        rows.append({"stage": stage, "start_date": start, "n_days": n_days, "month_label": label, "n_blocks": 3})
+        start += timedelta(n_days)
+    return in_case(*rows, case_id=case_id)
+
+
+def cell_rows(sheet: str, first_row: int, first_col: int, *rows: Iterable, case_id: int = 1) -> list[tuple]:
+    """The cells of a rectangle of a sheet."""
+    return [
+        (case_id, sheet, row_no, col_no, None if value is None else str(value), "text")
+        for row_no, row in enumerate(rows, start=first_row)
+        for col_no, value in enumerate(row, start=first_col)
+    ]
+
+
 def write_study(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a folder of input tables. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -80,6 +126,17 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def tree_of(root: Path) -> dict[str, str]:
+    """The text of every file in the case folders under ``root``, by relative path."""
+    files = (path for path in sorted(root.glob("case_id=*/*")) if path.is_file())
+    return {str(path.relative_to(root)): path.read_bytes().decode() for path in files}
+
+
+def data_lines(path: Path) -> list[str]:
+    """The lines of a file other than comments."""
+    return [line for line in path.read_text("utf-8").splitlines() if not line.startswith("#")]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     assert actual.column_names == expected.column_names
