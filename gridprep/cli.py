@@ -1,4 +1,4 @@
-"""The command line: export case folders, reconcile two exports, or run any single job."""
+"""The command line: import workbooks, export case folders, reconcile exports, or run one job."""
 
 import argparse
 import importlib
@@ -16,7 +16,9 @@ from gridprep.plans.export.jobs import export_selected
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.reconcile import reconcile_folders
 from gridprep.plans.scenarios.assignment import DRAW_MODES
+from gridprep.plans.sheets.workbook import import_workbooks
 from gridprep.session import build_session
+from gridprep.sources.tables import FORMAT_OPTIONS, read_table
 from gridprep.streaming.costs import stream_daily_costs
 from gridprep.streaming.inflows import stream_inflow_ingest
 from gridprep.streaming.storage import stream_daily_storage
@@ -50,6 +52,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridprep", description=gridprep.__doc__)
     commands = parser.add_subparsers(required=True)
 
+    load = commands.add_parser("import", help="build the input tables from exported workbook cells")
+    load.set_defaults(command=_import)
+    load.add_argument("cells", help="folder that holds sheet_cells.FORMAT")
+    load.add_argument("folder", help="new folder of input tables")
+    load.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+
     export = commands.add_parser("export", help="write a folder of simulator files per case")
     export.set_defaults(command=_export)
     export.add_argument("folder", help="folder of input tables")
@@ -77,6 +85,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _import(arguments: argparse.Namespace) -> int:
+    cells = read_table(build_session(), arguments.cells, "sheet_cells", arguments.format)
+    import_workbooks(cells, arguments.folder).groupBy("table_name").sum("n_rows").show()
+    return 0
+
+
 def _export(arguments: argparse.Namespace) -> int:
     options = ExportOptions(**{f.name: getattr(arguments, f.name) for f in fields(ExportOptions)})
     files = export_selected(build_session(), arguments.folder, arguments.out_dir, arguments.files, options)

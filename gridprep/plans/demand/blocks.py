@@ -111,12 +111,12 @@ def shortage_limits(
         "case_id", "plant", "seq", "bus_id", f"CASE {by_ending} ELSE 1D END AS share"
     )
     bus_names = entities.complete_buses(buses, "bus_id").select("case_id", "bus_id", "bus")
-    located = look_up(units, bus_names, ["case_id", "bus_id"])
-    bus_mw = energy.selectExpr(*_BUS_BLOCK, "mwh / n_demand_hours AS bus_mw")
+    by_block_number = F.expr("map_from_entries(collect_list(struct(block, mwh / n_demand_hours))) AS bus_mw")
+    demand = energy.groupBy("case_id", "bus").agg(by_block_number)
+    located = look_up(look_up(units, bus_names, ["case_id", "bus_id"]), demand, ["case_id", "bus"], "left")
     return (
         by_block(fan_out(located, calendar, ["plant"], sized_by=plants))
-        .join(bus_mw, _BUS_BLOCK, "left")
-        .selectExpr("*", "nvl(bus_mw * share, 0) AS shed")
+        .selectExpr("*", "nvl(bus_mw[block] * share, 0) AS shed")
         .selectExpr(
             "case_id",
             "plant",

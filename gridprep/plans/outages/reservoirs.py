@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.curves import curve_value
-from gridprep.functions.numeric import nearest_exponent, weighted_mean
+from gridprep.functions.numeric import integers_between, nearest_exponent, weighted_mean
+from gridprep.operators.joins import look_up
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from gridprep.plans.catalogs.entities import IS_RESERVOIR, plants_by_name
 from gridprep.plans.curves.evaluation import CurveBook
@@ -46,6 +47,14 @@ def bound_runs(bounds: DataFrame) -> DataFrame:
     )
 
 
+def bounds_from_runs(runs: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``bound_runs``, perhaps edited, expanded to stages again and ready for the bounds file."""
+    stages = runs.selectExpr("*", f"explode({integers_between('first_stage', 'last_stage')}) AS stage")
+    return look_up(stages, calendar, ["case_id", "stage"]).select(
+        "case_id", "plant", "stage", "hydro_month", "vol_min", "vol_max"
+    )
+
+
 def soft_minimums(
     date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, curves: CurveBook
 ) -> DataFrame:

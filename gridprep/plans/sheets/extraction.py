@@ -37,9 +37,12 @@ def sheet_rows(cells: DataFrame, layout: SheetLayout, **readers: Callable[[str],
 
 
 def table_rows(
-    cells: DataFrame, layouts: Collection[SheetLayout] = REGISTRY, with_header: bool = False
+    cells: DataFrame, layouts: Collection[SheetLayout] = REGISTRY, headers: bool = False
 ) -> DataFrame:
-    """The non-empty rows of many tables in one pass, each as an array of ``cells``."""
+    """The non-empty rows of many tables in one pass, each as an array of ``cells``.
+
+    With ``headers``, their header rows instead.
+    """
     by_sheet = {sheet: layout for layout in layouts for sheet in layout.sheet_names}
 
     def setting(name: str) -> str:
@@ -47,17 +50,15 @@ def table_rows(
         distinct = set(values.values())
         return literal(distinct.pop()) if len(distinct) == 1 else translated("sheet", values)
 
-    texts = array_of(
-        f"max(cell_text) FILTER (WHERE position = {position})"
-        for position in range(max(layout.width for layout in layouts))
-    )
+    texts = array_of(f"filled[{position}]" for position in range(max(layout.width for layout in layouts)))
     rows = (
         cells.where(f"""{one_of("sheet", by_sheet)} AND {FILLED}
-            AND row_no {">=" if with_header else ">"} {setting("header_row")}
+            AND row_no {"=" if headers else ">"} {setting("header_row")}
             AND col_no BETWEEN {setting("first_col")} AND {setting("last_col")}""")
         .selectExpr("*", f"col_no - {setting('first_col')} AS position")
         .groupBy(*_SHEET, "row_no")
-        .agg(F.expr(f"slice({texts}, 1, {setting('width')}) AS cells"))
+        .agg(F.expr("map_from_entries(collect_set(struct(position, cell_text))) AS filled"))
+        .selectExpr(*_SHEET, "row_no", f"slice({texts}, 1, {setting('width')}) AS cells")
     )
     if any(layout.alias for layout in layouts):
         rows = look_up(rows, _shadowed_aliases(cells, layouts), _SHEET, "left_anti")

@@ -20,7 +20,6 @@ HEADER_PATTERNS = {
 _SHORT_NAMES = {
     sheet: short for short, layout in OUTAGE_SHEETS.items() for sheet in layout.sheet_names
 }
-_HEADER_ROWS = {layout.name: layout.header_row for layout in OUTAGE_SHEETS.values()}
 
 
 def delivered_sheets(cells: DataFrame) -> DataFrame:
@@ -31,24 +30,18 @@ def delivered_sheets(cells: DataFrame) -> DataFrame:
 
 def edition_rows(cells: DataFrame) -> DataFrame:
     """The typed rows of all five sheets. Of columns with the same meaning, the leftmost counts."""
-    rows = table_rows(cells, OUTAGE_SHEETS.values(), with_header=True).selectExpr(
-        "case_id",
-        f"{translated('sheet', _SHORT_NAMES)} AS sheet",
-        "row_no",
-        f"row_no = {translated('table_name', _HEADER_ROWS)} AS is_header",
-        "cells",
-    )
+    layouts = OUTAGE_SHEETS.values()
     rules = " ".join(f"WHEN plain RLIKE r'{p}' THEN '{name}'" for name, p in HEADER_PATTERNS.items())
     meaning = let("plain", "translate(upper(header), 'ÍÁ', 'IA')", f"CASE {rules} END")
-    headers = rows.where("is_header").selectExpr(
+    headers = table_rows(cells, layouts, headers=True).selectExpr(
         "case_id", "sheet", f"transform(cells, header -> {meaning}) AS fields"
     )
     texts = (
         f"get(cells, int(array_position(fields, '{name}')) - 1) AS {name}" for name in HEADER_PATTERNS
     )
     return (
-        look_up(rows.where("NOT is_header"), headers, ["case_id", "sheet"])
-        .selectExpr("case_id", "sheet", "row_no", *texts)
+        look_up(table_rows(cells, layouts), headers, ["case_id", "sheet"])
+        .selectExpr("case_id", f"{translated('sheet', _SHORT_NAMES)} AS sheet", "row_no", *texts)
         .where("plant IS NOT NULL")
         .selectExpr(
             "case_id",

@@ -34,7 +34,7 @@ def read_table(
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive as, or inside, ``folder/name.parquet``."""
     # A streaming source must be a folder or a pattern; the pattern also admits a single file.
-    escaped = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
+    escaped = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(folder))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return _normalized(reader.parquet(f"{escaped}/{{{name}.parquet}}"))
 

@@ -112,7 +112,7 @@ def write_study(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (table for table in SCHEMAS if table in sql):
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             # Loaded, not viewed: Parquet statistics omit NaN, and DuckDB would trust them.
