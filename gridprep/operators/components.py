@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs
-from gridprep.operators.joins import look_up, parallelism, spread
+from gridprep.operators.joins import LANES_PER_PARTITION, look_up, parallelism, spread
 from gridprep.sources.workspace import materialize
 
 # Graphs up to this many edges are labelled in memory, in batches of about the same size.
@@ -28,7 +28,7 @@ def connected_components(
     edges = materialize(edges.select(*graph, "a", "b"))
     sizes = edges.groupBy(*graph).count()
     total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    n_batches = max(4 * parallelism(edges), total // task_edges)
+    n_batches = max(LANES_PER_PARTITION * parallelism(edges), total // task_edges)
     if largest <= task_edges:
         return _label_in_batches(edges, graph, n_batches)
     large = sizes.where(f"count > {task_edges}")

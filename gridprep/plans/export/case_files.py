@@ -8,7 +8,7 @@ from gridprep.plans.demand import blocks
 from gridprep.plans.export import calendar_files, catalog_files, series_files, water_files
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
-from gridprep.plans.inflows import series
+from gridprep.plans.forecast.model import stage_flows_in_mode
 from gridprep.plans.outages import plants
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.study import Study
@@ -97,7 +97,7 @@ class CaseFiles:
 
     def block_inflows(self) -> DataFrame:
         study = self.study
-        flows = series.stage_flows(study.inflows, study.calendar, self._first_weeks())
+        flows = stage_flows_in_mode(study, self.options.first_weeks_mode())
         return series_files.inflow_file(flows, study.settings, study.cases)
 
     def stage_costs(self) -> DataFrame:
@@ -156,10 +156,3 @@ class CaseFiles:
     def agreement_b(self) -> DataFrame:
         parameters = agreements.second_agreement(self.study.cells)
         return water_files.second_agreement_file(parameters, self.study.cases)
-
-    def _first_weeks(self) -> DataFrame | None:
-        if self.options.monthly_programme:
-            return self.study.observed_weeks
-        if self.options.conditioned:
-            return self.study.conditioned_weeks
-        return self.study.unconditioned_weeks if self.options.four_week else None

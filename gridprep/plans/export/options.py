@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from gridprep.plans.forecast.model import Mode
 from gridprep.plans.scenarios.assignment import ScenarioRules
 
 
@@ -39,6 +40,14 @@ class ExportOptions:
             raise ValueError("conditioned and monthly_programme both set the first four stages")
         self.scenario_rules()
 
+    def first_weeks_mode(self) -> Mode | None:
+        """The options that concern the flows of the first four stages."""
+        if self.monthly_programme:
+            return "observed"
+        if self.conditioned:
+            return "conditioned"
+        return "unconditioned" if self.four_week else None
+
     def scenario_rules(self) -> ScenarioRules:
         """The options that concern the scenario tables."""
         return ScenarioRules(

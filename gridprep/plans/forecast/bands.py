@@ -10,7 +10,6 @@ from gridprep.operators.joins import look_up
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.forecast.log_model import SPLICED_FLOW
 from gridprep.plans.inflows.series import HM3_PER_FLOW_DAY, PLANT, SERIES, flow_days
-from gridprep.sources.workspace import materialize
 
 KINDS = ("melt", "week2")
 
@@ -29,9 +28,12 @@ def plant_forecasts(plants: DataFrame) -> DataFrame:
 
 
 def ranked_volumes(
-    series: DataFrame, plants: DataFrame, calendar: DataFrame, flags: DataFrame
+    series: DataFrame, plants: DataFrame, calendar: DataFrame, flags: DataFrame | None
 ) -> DataFrame:
-    """Each scenario's volume over a forecast's span, ranked from wet to dry, with the band."""
+    """Each scenario's volume over a forecast's span, ranked from wet to dry, with the band.
+
+    The ``flags`` switch second-week forecasts on; without them only the snowmelt is ranked.
+    """
     volume = f"{flow_days(SPLICED_FLOW)} * {HM3_PER_FLOW_DAY}D"
     wettest_first = f"OVER ({_PER_FORECAST} ORDER BY volume_hm3 DESC NULLS LAST, scenario)"
     return (
@@ -53,18 +55,18 @@ def ranked_volumes(
     )
 
 
-def _forecast_spans(plants: DataFrame, calendar: DataFrame, flags: DataFrame) -> DataFrame:
+def _forecast_spans(plants: DataFrame, calendar: DataFrame, flags: DataFrame | None) -> DataFrame:
     """The forecasts in use and their ``weeks``: up to the end of March, or the second stage."""
-    cases = (
-        calendar.groupBy("case_id", "case_start")
-        .agg(
-            *exprs(
-                "max(start_date) FILTER (WHERE stage = 2) AS week2_start",
-                "max(last_date) FILTER (WHERE stage = 2) AS week2_end",
-            )
+    cases = calendar.groupBy("case_id", "case_start").agg(
+        *exprs(
+            "max(start_date) FILTER (WHERE stage = 2) AS week2_start",
+            "max(last_date) FILTER (WHERE stage = 2) AS week2_end",
         )
-        .join(flags, "case_id", "left")
     )
+    if flags is None:
+        cases = cases.withColumn("week2_flag", F.lit(False))
+    else:
+        cases = cases.join(flags, "case_id", "left")
     in_use = """IF(kind = 'melt',
         month(case_start) NOT BETWEEN 4 AND 7 AND melt_month IS NOT NULL,
         week2_flag AND week2_start IS NOT NULL)"""
@@ -106,45 +108,54 @@ def band_report(volumes: DataFrame) -> DataFrame:
     )
 
 
-def scenario_map(
-    series: DataFrame, volumes: DataFrame, plants: DataFrame, cases: DataFrame
-) -> DataFrame:
-    """For each series and kind of forecast, the scenario that stands in for it.
+def plant_maps(volumes: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant and kind of forecast, ``targets``: which scenario stands in for which.
 
-    A plant uses its own map, or else that of its associate, or else none.
+    A plant uses its own map, or else that of its associate; otherwise it has no row.
     """
-    own_maps = materialize(_own_maps(volumes))
-    owners = own_maps.select("case_id", "kind", "owner").distinct()
     candidates = plant_forecasts(plants).selectExpr(
         *_FORECAST, "posexplode(array(plant, associate)) AS (preference, owner)"
     )
-    chosen = (
-        look_up(candidates, owners, ["case_id", "kind", "owner"])
+    origin = "IF(min(preference) = 0, 'own', 'associate')"
+    return (
+        look_up(candidates, _own_maps(volumes), ["case_id", "kind", "owner"])
         .groupBy(*_FORECAST)
-        .agg(F.expr("min_by(owner, preference) AS owner"))
-    )
-    wanted = look_up(series.select(*SERIES), cases, ["case_id"], "left_semi").selectExpr(
-        "*", f"explode({literal(KINDS)}) AS kind"
+        .agg(*exprs("min_by(targets, preference) AS targets", f"{origin} AS origin"))
     )
-    origin = "CASE WHEN owner = plant THEN 'own' WHEN owner <> plant THEN 'associate' ELSE 'identity' END"
-    # Plants without a map keep their own name as the key, so that they do not pile up on null.
-    sourced = wanted.join(chosen, _FORECAST, "left").selectExpr(
-        *_FORECAST, "scenario", f"{origin} AS origin", "nvl(owner, plant) AS owner"
-    )
-    return look_up(sourced, own_maps, ["case_id", "kind", "owner", "scenario"], "left").selectExpr(
-        *_FORECAST, "scenario", "nvl(mapped_scenario, scenario) AS mapped_scenario", "origin"
+
+
+def scenario_map(series: DataFrame, maps: DataFrame, cases: DataFrame) -> DataFrame:
+    """``plant_maps`` spelt out for every series and kind; an unlisted scenario stands for itself."""
+    return (
+        look_up(series, cases, ["case_id"], "left_semi")
+        .selectExpr(*SERIES, f"explode({literal(KINDS)}) AS kind")
+        .join(maps, _FORECAST, "left")
+        .selectExpr(
+            *_FORECAST,
+            "scenario",
+            "nvl(targets[scenario], scenario) AS mapped_scenario",
+            "nvl(origin, 'identity') AS origin",
+        )
     )
 
 
 def _own_maps(volumes: DataFrame) -> DataFrame:
     """Squeeze the n ranked scenarios onto the m in the band, keeping their exceedance."""
-    band = f"""collect_list(IF({_IN_BAND}, scenario, NULL)) OVER ({_PER_FORECAST}
-        ORDER BY volume_rank ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
-    member = "((2L * volume_rank - 1) * size(band) - 1) div (2 * n_scenarios)"
+    entry = "struct(volume_rank, scenario)"
+    member = "((2L * i + 1) * size(band) - 1) div (2 * size(ranked))"
     return (
-        volumes.selectExpr("*", f"{band} AS band")
+        volumes.groupBy(*_FORECAST)
+        .agg(
+            *exprs(
+                f"sort_array(collect_list({entry})).scenario AS ranked",
+                f"sort_array(collect_list({entry}) FILTER (WHERE {_IN_BAND})).scenario AS band",
+            )
+        )
         .where("size(band) > 0")
         .selectExpr(
-            "case_id", "kind", "plant AS owner", "scenario", f"band[{member}] AS mapped_scenario"
+            "case_id",
+            "kind",
+            "plant AS owner",
+            f"map_from_arrays(ranked, transform(ranked, (own, i) -> band[{member}])) AS targets",
         )
     )

@@ -12,16 +12,16 @@ _STARTS_BEFORE_MELT = "start_month BETWEEN 4 AND 8"
 _MELT_DRIVEN = f"NOT {_STARTS_BEFORE_MELT} AND cal_month NOT IN (4, 9)"
 
 
-def unconditioned(early: DataFrame, scenario_map: DataFrame) -> DataFrame:
+def unconditioned(early: DataFrame, maps: DataFrame) -> DataFrame:
     """The scenario means; from stage 2 on, the snowmelt season reads them through its forecast."""
-    chosen = _with_maps(early, scenario_map).selectExpr(
+    chosen = _with_maps(early, maps).selectExpr(
         *SERIES, "stage", "q", f"IF(stage > 1 AND {_MELT_DRIVEN}, melt_scenario, scenario) AS source"
     )
     return _read_at_source(chosen)
 
 
 def conditioned(
-    flows: DataFrame, scenario_map: DataFrame, melt_season: DataFrame, flags: DataFrame
+    flows: DataFrame, maps: DataFrame, melt_season: DataFrame, flags: DataFrame
 ) -> DataFrame:
     """The catalog's first week, then conditioned flows read through the two forecasts.
 
@@ -36,7 +36,7 @@ def conditioned(
         WHEN stage = 2 OR {_STARTS_BEFORE_MELT} OR cal_month = 9 THEN q
         ELSE early_q END"""
     seasons = melt_season.join(flags, "case_id", "left")
-    chosen = look_up(_with_maps(flows, scenario_map), seasons, ["case_id"]).selectExpr(
+    chosen = look_up(_with_maps(flows, maps), seasons, ["case_id"]).selectExpr(
         *SERIES, "stage", f"{flow} AS q", f"{source} AS source"
     )
     return _read_at_source(chosen)
@@ -52,9 +52,10 @@ def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataF
     return series.select(*SERIES).join(flows, PLANT)
 
 
-def _with_maps(flows: DataFrame, scenario_map: DataFrame) -> DataFrame:
-    mapped = (f"max(mapped_scenario) FILTER (WHERE kind = '{k}') AS {k}_scenario" for k in KINDS)
-    return flows.join(scenario_map.groupBy(*SERIES).agg(*exprs(*mapped)), SERIES)
+def _with_maps(flows: DataFrame, maps: DataFrame) -> DataFrame:
+    by_kind = (f"first(targets) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in KINDS)
+    mapped = (f"nvl({kind}[scenario], scenario) AS {kind}_scenario" for kind in KINDS)
+    return flows.join(maps.groupBy(*PLANT).agg(*exprs(*by_kind)), PLANT, "left").selectExpr("*", *mapped)
 
 
 def _read_at_source(chosen: DataFrame) -> DataFrame:

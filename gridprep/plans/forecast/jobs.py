@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.forecast import bands, log_model
+from gridprep.plans.forecast.model import FourWeekModel, stage_flows_in_mode
 from gridprep.plans.inflows import series
 from gridprep.plans.study import Study
 
@@ -11,67 +12,60 @@ _STAGE_FLOW = (*series.SERIES, "stage", "q")
 
 def early_stage_inflows(spark: SparkSession, folder: str) -> DataFrame:
     """Each scenario's mean flow in stages 1 to 4, from the first and second year spliced."""
-    return Study(spark, folder).early_flows.select(*_STAGE_FLOW)
+    return FourWeekModel.of(Study(spark, folder)).early_flows().select(*_STAGE_FLOW)
 
 
 def inflow_log_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's log-normal model of the early flows, with their correlation to stage 1."""
-    return log_model.log_model(Study(spark, folder).early_flows)
+    return log_model.log_model(FourWeekModel.of(Study(spark, folder)).early_flows())
 
 
 def inflow_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each early flow in its plant's fitted distribution."""
-    return log_model.probabilities(Study(spark, folder).early_flows)
+    return log_model.probabilities(FourWeekModel.of(Study(spark, folder)).early_flows())
 
 
 def conditional_inflows(spark: SparkSession, folder: str) -> DataFrame:
     """The flows of stages 2 to 4, conditioned on the observed first week."""
-    study = Study(spark, folder)
-    return log_model.conditioned_flows(study.early_flows, study.plants).select(*_STAGE_FLOW)
+    return FourWeekModel.of(Study(spark, folder)).conditioned_flows().select(*_STAGE_FLOW)
 
 
 def forecast_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Scenarios ranked by the water that they bring in the snowmelt season and the second week."""
-    return Study(spark, folder).forecast_volumes.drop("vmin", "vmax", "n_scenarios")
+    return FourWeekModel.of(Study(spark, folder)).volumes().drop("vmin", "vmax", "n_scenarios")
 
 
 def forecast_scenario_map(spark: SparkSession, folder: str) -> DataFrame:
     """For every scenario, the one inside the forecast's band that stands in for it."""
-    return Study(spark, folder, shared=True).scenario_map
+    study = Study(spark, folder)
+    return bands.scenario_map(series.series_keys(study.inflows), FourWeekModel.of(study).maps(), study.cases)
 
 
 def forecast_band_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each forecast's band is inverted, outside the scenarios' range or too narrow."""
-    return bands.band_report(Study(spark, folder).forecast_volumes)
+    return bands.band_report(FourWeekModel.of(Study(spark, folder)).volumes())
 
 
 def first_weeks_conditioned(spark: SparkSession, folder: str) -> DataFrame:
     """The first four stages' flows from the observation, the model and both forecasts."""
-    return Study(spark, folder, shared=True).conditioned_weeks
+    return FourWeekModel.of(Study(spark, folder, shared=True)).first_weeks("conditioned")
 
 
 def first_weeks_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The first four stages' flows of a monthly programme: observations replace all scenarios."""
-    return Study(spark, folder).observed_weeks
+    return FourWeekModel.of(Study(spark, folder)).first_weeks("observed")
 
 
 def block_inflows_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Block inflows whose first four stages follow the snowmelt forecast."""
-    study = Study(spark, folder, shared=True)
-    return _block_inflows(study, study.unconditioned_weeks)
+    return series.block_inflows(stage_flows_in_mode(Study(spark, folder, shared=True), "unconditioned"))
 
 
 def block_inflows_conditioned(spark: SparkSession, folder: str) -> DataFrame:
     """Block inflows whose stochastic plants start with ``first_weeks_conditioned``."""
-    study = Study(spark, folder, shared=True)
-    return _block_inflows(study, study.conditioned_weeks)
+    return series.block_inflows(stage_flows_in_mode(Study(spark, folder, shared=True), "conditioned"))
 
 
 def block_inflows_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Block inflows whose stochastic plants start with ``first_weeks_monthly``."""
-    study = Study(spark, folder)
-    return _block_inflows(study, study.observed_weeks)
-
-
-def _block_inflows(study: Study, first_weeks: DataFrame) -> DataFrame:
-    return series.block_inflows(series.stage_flows(study.inflows, study.calendar, first_weeks))
+    return series.block_inflows(stage_flows_in_mode(Study(spark, folder, shared=True), "observed"))

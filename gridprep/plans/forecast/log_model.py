@@ -6,7 +6,7 @@ Every window here spans the scenarios of one plant, and all of them share one pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.dates import WEEKS_PER_MONTH, hydro_month
+from gridprep.functions.dates import hydro_month
 from gridprep.functions.numeric import normal_cdf
 from gridprep.functions.sql import exprs, let
 from gridprep.operators.joins import look_up, spread

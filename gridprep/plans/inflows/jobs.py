@@ -16,7 +16,7 @@ def block_inflows(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     study, output = Study(spark, folder), Output(spark, out_dir)
     output.report("rejected_cases", study.rejected_cases)
-    flows = series.stage_flows(study.inflows, study.calendar)
+    flows = series.stage_flows(series.flow_series(study.inflows), study.calendar)
     return output.replace_cases("block_inflows", series.block_inflows(flows), study.stage_sheet)
 
 

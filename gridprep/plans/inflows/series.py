@@ -96,15 +96,12 @@ def flow_days(flow: str) -> str:
     return f"aggregate(weeks, 0D, (total, week) -> total + ({flow}) * week.n_days)"
 
 
-def stage_flows(
-    inflows: DataFrame, calendar: DataFrame, first_weeks: DataFrame | None = None
-) -> DataFrame:
+def stage_flows(series: DataFrame, calendar: DataFrame, first_weeks: DataFrame | None = None) -> DataFrame:
     """Per plant and stage, the rounded mean ``flows`` of its ascending ``scenarios``.
 
     In the first stages an explicit value replaces the mean. Where ``first_weeks`` has a row for
     the series and stage, its ``q`` is used instead, even if it is null.
     """
-    series = flow_series(inflows)
     # Explicit values are numbered by stage, so they lie where the first month's weeks would.
     explicit = f"IF(stage <= {EARLY_STAGES}, one.weekly[{WEEKS_PER_MONTH * EXPLICIT} + stage - 1][0], NULL)"
     flow = f"coalesce({explicit}, {flow_days(weekly_flow('one.weekly', 'source_no'))} / n_days)"

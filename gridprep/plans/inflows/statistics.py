@@ -14,6 +14,7 @@ from gridprep.plans.inflows.series import (
     HM3_PER_FLOW_DAY,
     SERIES,
     WEEKLY_SOURCES,
+    flow_series,
     folded_flows,
     series_keys,
     stage_flows,
@@ -127,7 +128,7 @@ def simulation_volumes(inflows: DataFrame, calendar: DataFrame, index: DataFrame
     """
     key = ["case_id", "stage", "scenario"]
     totals = (
-        stage_flows(inflows, calendar)
+        stage_flows(flow_series(inflows), calendar)
         .selectExpr("case_id", "stage", "n_days", "inline(arrays_zip(scenarios, flows)) AS (scenario, q)")
         .groupBy(*key)
         .agg(*exprs("sum(rint(100 * q) * n_days) AS hundredths", "count(q) AS n_flows"))

@@ -13,7 +13,7 @@ WITH known AS (
     FROM ranges SEMI JOIN known USING (case_id, plant)
 )
 SELECT case_id, seq, block, plant, pass_no, if(stage IS NULL, 1, label_month) AS hydro_month,
-    round(printf('%.15g', coalesce(if(isnan(COLUMNS('^p_m..')), NULL, COLUMNS('^p_m..')), 0))::DECIMAL(38, 20), 2)::DOUBLE
-        AS "\0"
+    round(printf('%.15g', coalesce(if(isnan(COLUMNS('^p_m..')), NULL, COLUMNS('^p_m..')), 0))
+        ::DECIMAL(38, 20), 2)::DOUBLE AS "\0"
 FROM (SELECT *, unnest(range(first_block, last_block + 1))::INT AS block FROM passes)
 LEFT JOIN case_blocks USING (case_id, block)

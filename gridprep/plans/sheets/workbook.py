@@ -27,6 +27,7 @@ from gridprep.plans.sheets.outage_editions import edition_rows
 from gridprep.plans.sheets.registry import SheetLayout
 from gridprep.sources.schemas import SCHEMAS
 from gridprep.sources.tables import read_table
+from gridprep.sources.workspace import materialize
 
 _READERS = {
     "string": str,
@@ -93,7 +94,7 @@ def _flow_rows(cells: DataFrame) -> DataFrame:
     by_source = f"stack(2, sheet_no, weeks, {EXPLICIT}, IF(sheet_no = {FIRST_YEAR}, stages, NULL))"
     identity = ("case_id", "seq", "plant", "scenario")
     return (
-        number_rows(rows, ["case_id", "sheet_no", "plant"], "scenario")
+        number_rows(materialize(rows), ["case_id", "sheet_no", "plant"], "scenario")
         .selectExpr(*identity, f"{by_source} AS (source_no, texts)")
         .selectExpr(*identity, "source_no", "posexplode(texts) AS (position, text)")
         .selectExpr(*identity, "source_no", "position + 1 AS week_no", f"{as_number('text')} AS q")

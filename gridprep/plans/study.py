@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gridprep.plans.calendars import stages
 from gridprep.plans.curves.evaluation import CurveBook
 from gridprep.plans.demand import blocks, model, shapes
-from gridprep.plans.forecast import bands, first_weeks, log_model
-from gridprep.plans.inflows import series
 from gridprep.plans.outages import costs, lines, overrides, reservoirs
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.sheets import settings
@@ -50,7 +48,8 @@ class Study:
         self.built = {}
         self.locks = defaultdict(threading.Lock)
 
-    def _reusable(self, df: DataFrame) -> DataFrame:
+    def reusable(self, df: DataFrame) -> DataFrame:
+        """``df``, checkpointed if the study is shared."""
         return materialize(df) if self.shared else df
 
     stage_sheet = _table("stages")
@@ -70,7 +69,7 @@ class Study:
 
     @_once
     def calendar(self) -> DataFrame:
-        return self._reusable(stages.case_stages(self.stage_sheet))
+        return self.reusable(stages.case_stages(self.stage_sheet))
 
     @_once
     def cases(self) -> DataFrame:
@@ -82,7 +81,7 @@ class Study:
 
     @_once
     def settings(self) -> DataFrame:
-        return self._reusable(settings.scenario_settings(self.cells))
+        return self.reusable(settings.scenario_settings(self.cells))
 
     @_once
     def usable_stages(self) -> DataFrame:
@@ -112,7 +111,7 @@ class Study:
 
     @_once
     def block_energy(self) -> DataFrame:
-        return self._reusable(model.block_energy(self.load_model, self.calendar))
+        return self.reusable(model.block_energy(self.load_model, self.calendar))
 
     @_once
     def bus_block_mw(self) -> DataFrame:
@@ -155,36 +154,3 @@ class Study:
     def line_outage_blocks(self) -> DataFrame:
         runs = lines.outage_runs(self.line_stages)
         return lines.outage_blocks(runs, self.block_ranges, self.grid_lines, self.cases)
-
-    # The first four stages
-
-    @_once
-    def coming_year(self) -> DataFrame:
-        years = (series.FIRST_YEAR, series.SECOND_YEAR)
-        return self._reusable(series.flow_series(self.inflows, years))
-
-    @_once
-    def early_flows(self) -> DataFrame:
-        return log_model.early_flows(self.coming_year, self.calendar)
-
-    @_once
-    def forecast_volumes(self) -> DataFrame:
-        return bands.ranked_volumes(self.coming_year, self.plants, self.calendar, self.flags)
-
-    @_once
-    def scenario_map(self) -> DataFrame:
-        return bands.scenario_map(self.coming_year, self.forecast_volumes, self.plants, self.cases)
-
-    @_once
-    def unconditioned_weeks(self) -> DataFrame:
-        return first_weeks.unconditioned(self.early_flows, self.scenario_map)
-
-    @_once
-    def conditioned_weeks(self) -> DataFrame:
-        flows = log_model.conditioned_flows(self.early_flows, self.plants)
-        season = stages.melt_season(self.calendar)
-        return first_weeks.conditioned(flows, self.scenario_map, season, self.flags)
-
-    @_once
-    def observed_weeks(self) -> DataFrame:
-        return first_weeks.observed(series.series_keys(self.inflows), self.plants, self.calendar)

@@ -8,12 +8,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress very well, so trust measured sizes far more than file sizes.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create the session; ``settings`` go on top of the defaults and of spark-submit's."""
+    """Get or create the session; ``settings`` override the defaults, which override spark-submit's."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("gridprep").config(map=chosen).getOrCreate()

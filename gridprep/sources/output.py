@@ -23,6 +23,7 @@ class Output:
         self.spark = spark
         self.folder = qualified(spark, folder or new_folder(spark))
         self.run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        logger.info("Run %s writes to %s", self.run, self.folder)
 
     def table(
         self, name: str, schema: StructType, key: Sequence[str], case_buckets: int | None = None

@@ -1,8 +1,9 @@
 """Ingest exported inflow rows, which may come late or twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridprep.functions.sql import exprs
+from gridprep.functions.sql import array_of, exprs
 from gridprep.sources.output import Output
 from gridprep.sources.tables import stream_table
 from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals
@@ -10,6 +11,9 @@ from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals
 ROW_KEY = ("case_id", "source_no", "plant", "scenario", "week_no")
 UNNAMED_ROW_KEY = ("case_id", "source_no", "seq", "scenario", "week_no")
 
+_SHEET_ROW = ("case_id", "source_no", "seq", "plant", "scenario")
+_WEEKS_PER_ARRAY = 13
+
 
 def stream_inflow_ingest(
     spark: SparkSession,
@@ -35,11 +39,15 @@ def stream_inflow_ingest(
 
 
 def _without_copies(inflows: DataFrame) -> DataFrame:
-    """The distinct rows. A sheet row's weeks cross the shuffle, and reach the files, together."""
+    """The distinct rows. They cross the shuffle as arrays of weeks, with a bit for each one present."""
+    flows = array_of(f"max(q) FILTER (WHERE offset = {offset})" for offset in range(_WEEKS_PER_ARRAY))
     return (
-        inflows.groupBy("case_id", "source_no", "seq", "plant", "scenario")
-        .agg(*exprs("collect_set(struct(week_no, q)) AS weeks"))
-        .selectExpr("* EXCEPT (weeks)", "inline(weeks)")
+        inflows.selectExpr("*", f"pmod(week_no, {_WEEKS_PER_ARRAY}) AS offset")
+        .groupBy(*_SHEET_ROW, F.expr("week_no - offset AS first_week"))
+        .agg(*exprs(f"{flows} AS flows", "bit_or(shiftleft(1, offset)) AS present"))
+        .selectExpr("*", "posexplode(flows) AS (offset, q)")
+        .where("getbit(present, offset) = 1")
+        .selectExpr(*_SHEET_ROW, "first_week + offset AS week_no", "q")
     )
 
 

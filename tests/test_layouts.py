@@ -17,7 +17,8 @@ EXPECTED = {
     "bus_list": ["     1", "       1       'Norte'"],
     "line_config": [
         "           1          T             'M'         1000.d0",
-        "'N->S'".ljust(48) + "      93.2       50.0        7        8     220.0   1.001   2.000      T           3            F",
+        "'N->S'".ljust(48)
+        + "      93.2       50.0        7        8     220.0   1.001   2.000      T           3            F",
     ],
     "battery_config": ["1          1", "4     B1", "          1", "     Sol     0.95", "7     0.90     0.0     120.0"],
     "reservoir_bounds": [" 1 ", "'Lago'", "     1", "     01     001  0.0200000  1.0000000"],

@@ -67,6 +67,7 @@ def test_look_up_lets_spark_split_a_hot_key_even_against_a_grouped_table(spark,
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) AS k", "md5(string(id)) AS v")
     tiny_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }

@@ -14,18 +14,28 @@ JOBS = {name: job for name, job in all_jobs().items() if name in statement_names
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, sample, awkward, name, capsys):
-    def check(folder):
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward):
+    """The rows and final plan of each selected job. The jobs are small, so several run at a time."""
+
+    def run(name, folder):
         result = JOBS[name](spark, folder)
-        expected = run_sql(statement(name), folder)
-        assert expected.num_rows > 0
-        assert_same_rows(result.toArrow(), expected)
-        result.explain()
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [sample, awkward]))
-    assert not UNSCALABLE.search(capsys.readouterr().out)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    tests = (test for test in request.session.items if test.originalname == "test_job_matches_its_statement")
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    pool = ThreadPoolExecutor(6)
+    yield {name: {folder: pool.submit(run, name, folder) for folder in (sample, awkward)} for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement(results, name):
+    for folder, outcome in results[name].items():
+        rows, plan = outcome.result()
+        assert rows.num_rows > 0
+        assert_same_rows(rows, run_sql(statement(name), folder))
+        assert not UNSCALABLE.search(plan)
 
 
 def test_the_other_jobs_are_the_ones_tested_by_their_properties():

@@ -52,7 +52,11 @@ def imported(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("table", "columns", "expected"),
     [
-        ("stages", "seq stage start_date end_date n_blocks", [(4, 1, date(2024, 4, 1), None, 3), (5, 2, date(2024, 4, 8), None, 3)]),
+        (
+            "stages",
+            "seq stage start_date end_date n_blocks",
+            [(4, 1, date(2024, 4, 1), None, 3), (5, 2, date(2024, 4, 8), None, 3)],
+        ),
         ("energy_targets", "gwh_r gwh_l gwh_ld", [(1, None, 3)]),
         ("load_shapes", "sector bus do_01 lu_01 lu_02 do_02 tr_01", [("L", "Norte", 0.1, 0.2, 0.3, 0.4, None)]),
         ("plants", "plant_id plant future_cost stochastic weekly_stats", [(7, "Lago", True, False, None)]),
