@@ -58,7 +58,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("folder", help="new folder of input tables")
     load.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
 
-    export = commands.add_parser("export", help="write a folder of simulator files per case")
+    export = commands.add_parser(
+        "export",
+        help="write a folder of simulator files per case",
+        epilog=inspect.getdoc(ExportOptions),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     export.set_defaults(command=_export)
     export.add_argument("folder", help="folder of input tables")
     export.add_argument("out_dir", help="folder that holds the case folders")

@@ -27,7 +27,8 @@ def literal(value: object) -> str:
 
 def one_of(value: str, choices: Iterable[object]) -> str:
     """Whether ``value`` is among the Python values ``choices``."""
-    return f"{value} IN ({', '.join(literal(choice) for choice in choices)})"
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
 
 
 def translated(value: str, table: Mapping[object, object]) -> str:

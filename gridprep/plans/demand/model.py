@@ -16,6 +16,8 @@ from gridprep.operators.joins import fan_out
 from gridprep.plans.calendars.stages import by_day, periods, within_stages
 from gridprep.plans.demand.shapes import SECTORS, by_slot
 
+_SECTOR_MW = {sector: f"nvl(weights_{sector}[slot], 0) * rate_{sector}" for sector in SECTORS}
+_TOTAL_MW = " + ".join(_SECTOR_MW.values())
 _SUMMED_RATES = [f"sum(rate_{sector}) AS rate_{sector}" for sector in SECTORS]
 _SUMMED_WEIGHTS = [f"nvl(sum(weight_{sector}), 0) AS weight_{sector}" for sector in SECTORS]
 
@@ -56,14 +58,6 @@ def load_model(shapes: DataFrame, energy_targets: DataFrame) -> LoadModel:
     return LoadModel(shapes, days.selectExpr("case_id", "period_seq", "cal_date", "slot", *rates))
 
 
-def _sector_mw(sector: str, shape: str = "", day: str = "") -> str:
-    return f"nvl({shape}weights_{sector}[{day}slot], 0) * {day}rate_{sector}"
-
-
-def _total_mw(shape: str = "", day: str = "") -> str:
-    return " + ".join(_sector_mw(sector, shape, day) for sector in SECTORS)
-
-
 def hourly_bus_demand(model: LoadModel) -> DataFrame:
     """MW per period, bus, day and hour, by sector and in total."""
     return model.per_shape(model.rates).selectExpr(
@@ -72,8 +66,8 @@ def hourly_bus_demand(model: LoadModel) -> DataFrame:
         "bus",
         "cal_date",
         "hour_no",
-        *(f"{_sector_mw(sector)} AS mw_{sector}" for sector in SECTORS),
-        f"{_total_mw()} AS mw",
+        *(f"{mw} AS mw_{sector}" for sector, mw in _SECTOR_MW.items()),
+        f"{_TOTAL_MW} AS mw",
     )
 
 
@@ -98,7 +92,7 @@ def block_energy(model: LoadModel, calendar: DataFrame) -> DataFrame:
         .groupBy(*stage, "first_block", "n_blocks", "bus", "local_block")
         .agg(
             *exprs(
-                f"sum({_total_mw()}) AS mwh",
+                f"sum({_TOTAL_MW}) AS mwh",
                 "sum(period_days) AS n_period_hours",
                 "sum(days) AS n_demand_hours",
             )

@@ -48,14 +48,14 @@ ALL_FILES = (*REQUIRED_FILES, *OPTIONAL_FILES)
 
 
 class CaseFiles:
-    """Builds the lines of each file, with a method named after it, for all cases with stages."""
+    """Builds the pages of each file, with a method named after it, for all cases with stages."""
 
     def __init__(self, study: Study, options: ExportOptions = DEFAULT_OPTIONS):
         self.study = study
         self.options = options
 
-    def lines(self, file_name: str) -> DataFrame:
-        """The lines of one of ``ALL_FILES``."""
+    def pages(self, file_name: str) -> DataFrame:
+        """The pages of one of ``ALL_FILES``."""
         if file_name not in ALL_FILES:
             raise ValueError(f"No such case file: {file_name}")
         return getattr(self, file_name.partition(".")[0])()

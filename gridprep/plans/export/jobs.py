@@ -2,30 +2,20 @@
 
 import logging
 from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.functions.sql import literal, one_of
 from gridprep.plans.catalogs import config
 from gridprep.plans.export import calendar_files, catalog_files, water_files
 from gridprep.plans.export.calendar_files import HOUR_INDEX
-from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES, WATER_RULE_FILES, CaseFiles
+from gridprep.plans.export.case_files import ALL_FILES, CaseFiles
+from gridprep.plans.export.folders import export_files
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
-from gridprep.plans.export.pages import write_and_number, write_files
+from gridprep.plans.export.pages import write_and_number
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements
-from gridprep.sources.case_folders import Batches, case_folder, list_files_of
 from gridprep.sources.output import Output
-from gridprep.sources.workspace import materialize
-
-# How many files are computed at a time; the small ones would leave the cluster idle in turn.
-CONCURRENT_FILES = 8
-
-_FILE = ["case_id", "file_name"]
 
 logger = logging.getLogger(__name__)
 
@@ -41,12 +31,8 @@ def export_all(
     Returns the files written and the rows that each shows. Rejected cases, unknown names and
     failed files are reported and stop nothing else. A rerun gives the same bytes.
     """
-    study, output = Study(spark, folder, shared=True), Output(spark, out_dir)
-    outcome = _export(study, output, ALL_FILES, options)
-    output.report("unknown_names", study.checked_names.where("status = 'unknown'"))
-    output.report("unusable_settings", study.unusable_settings)
-    output.report("stale_files", _stale_files(study, output, ALL_FILES, outcome))
-    return outcome.where("error IS NULL").select(*_FILE, "n_rows")
+    files = export_files(Study(spark, folder, shared=True), Output(spark, out_dir), ALL_FILES, options)
+    return files.where("status = 'written'").drop("status")
 
 
 def export_selected(
@@ -59,78 +45,24 @@ def export_selected(
 ) -> DataFrame:
     """Refresh the ``requested`` files, and the hour index, in existing case folders.
 
-    Names match with or without '.dat'; unknown ones are ignored. Returns each file's ``status``:
-    'written' with its ``n_rows``, 'kept', 'failed', or 'stale' for a requested optional file whose
-    case no longer has rows. This library deletes nothing that it did not make, so disposing of
-    stale files is the owner's decision: ``on_stale`` is called in tasks with the URI of each, and
-    must tolerate being called twice.
+    Names match with or without '.dat'; unknown ones are ignored. See ``export_files`` for the
+    statuses returned, and for ``on_stale``, which disposes of optional files that have become empty.
     """
-    known = {name: (name, name.removesuffix(".dat")) for name in ALL_FILES}
-    names = [n for n, spellings in known.items() if n == HOUR_INDEX or set(spellings) & set(requested)]
-    for unknown in sorted(set(requested).difference(*known.values())):
+    files = {spelling: name for name in ALL_FILES for spelling in (name, name.removesuffix(".dat"))}
+    for unknown in sorted(set(requested) - files.keys()):
         logger.warning("Ignoring the request for %s: there is no such file", unknown)
-    study, output = Study(spark, folder, shared=True), Output(spark, out_dir)
-    outcome = _export(study, output, names, options)
-    if on_stale:
-        stale = _stale_files(study, output, names, outcome)
-        materialize(stale.mapInArrow(partial(_hand_over, output.folder, on_stale), stale.schema))
-    status = f"""CASE WHEN error IS NOT NULL THEN 'failed'
-        WHEN n_rows IS NOT NULL THEN 'written'
-        WHEN {_is_optional(names)} THEN 'stale'
-        ELSE 'kept' END"""
-    present = list_files_of(study.cases, output.folder).join(outcome, _FILE, "full")
-    return materialize(
-        present.selectExpr(*_FILE, f"{status} AS status", "IF(error IS NULL, n_rows, NULL) AS n_rows")
-    )
-
-
-def _export(study: Study, output: Output, names: Collection[str], options: ExportOptions) -> DataFrame:
-    """Write the named files; returns the ``n_rows`` or the ``error`` of each, per case."""
-    wanted = [name for name in names if not (options.omit_water_rules and name in WATER_RULE_FILES)]
-    build = inheritable_thread_target(study.spark)(CaseFiles(study, options).lines)
-    with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
-        drafts = {name: pool.submit(build, name) for name in wanted}
-        output.report("rejected_cases", study.rejected_cases)
-    errors = {name: draft.exception() for name, draft in drafts.items() if draft.exception()}
-    if len(errors) == len(drafts):
-        raise ExceptionGroup("No file could be built", list(errors.values()))
-    outcome = write_files({n: draft.result() for n, draft in drafts.items() if n not in errors}, output)
-    for name, error in errors.items():
-        logger.error("Cannot build %s", name, exc_info=error)
-        failed = study.cases.selectExpr(
-            "case_id", f"{literal(name)} AS file_name", f"{literal(str(error))} AS error"
-        )
-        outcome = outcome.unionByName(failed, allowMissingColumns=True)
-    outcome = materialize(outcome)
-    output.report("failed_files", outcome.where("error IS NOT NULL").drop("n_rows"))
-    return outcome
-
-
-def _is_optional(names: Collection[str]) -> str:
-    optional = [name for name in names if name in OPTIONAL_FILES]
-    return one_of("file_name", optional) if optional else "false"
-
-
-def _stale_files(study: Study, output: Output, names: Collection[str], outcome: DataFrame) -> DataFrame:
-    """Optional files of an earlier export that this one had no rows for."""
-    present = list_files_of(study.cases, output.folder).where(_is_optional(names))
-    return present.join(outcome.hint("merge"), _FILE, "left_anti")
-
-
-def _hand_over(root: str, on_stale: Callable[[str], None], batches: Batches) -> Batches:
-    for batch in batches:
-        for row in batch.to_pylist():
-            on_stale(f"{case_folder(root, row['case_id'])}/{row['file_name']}")
-        yield batch
+    chosen = {HOUR_INDEX, *map(files.get, requested)}
+    names = [name for name in ALL_FILES if name in chosen]
+    return export_files(Study(spark, folder, shared=True), Output(spark, out_dir), names, options, on_stale)
 
 
-def _write_one(spark: SparkSession, out_dir: str | None, name: str, lines: DataFrame) -> DataFrame:
-    return write_and_number({name: lines}, Output(spark, out_dir)).drop("file_name")
+def _write_one(spark: SparkSession, out_dir: str | None, name: str, pages: DataFrame) -> DataFrame:
+    return write_and_number({name: pages}, Output(spark, out_dir)).drop("file_name")
 
 
 def file_lines(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
     """Write one '.dat' file for every case with stages, and return its numbered data lines."""
-    return _write_one(spark, out_dir, name, CaseFiles(Study(spark, folder)).lines(name))
+    return _write_one(spark, out_dir, name, CaseFiles(Study(spark, folder)).pages(name))
 
 
 def stage_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -167,8 +99,8 @@ def opening_file_lines(spark: SparkSession, folder: str, out_dir: str | None = N
     """Write and return the simulations' openings, for the cases with usable settings."""
     stages = Study(spark, folder).usable_stages
     cases = stages.where("stage = 1").select("case_id")
-    lines = calendar_files.opening_file(assignment.simulation_openings(stages), cases)
-    return _write_one(spark, out_dir, "simulation_openings.dat", lines)
+    pages = calendar_files.opening_file(assignment.simulation_openings(stages), cases)
+    return _write_one(spark, out_dir, "simulation_openings.dat", pages)
 
 
 def plant_file_lines(
@@ -176,13 +108,13 @@ def plant_file_lines(
 ) -> DataFrame:
     """Write and return the plant catalog, with reservoir volumes, of every case that has one."""
     study = Study(spark, folder)
-    lines = catalog_files.plant_file(
+    pages = catalog_files.plant_file(
         config.plant_config(study.plants, study.curves),
         config.reservoir_config(study.plants, study.curves),
         study.plants.select("case_id").distinct(),
         single_bus,
     )
-    return _write_one(spark, out_dir, "plant_config.dat", lines)
+    return _write_one(spark, out_dir, "plant_config.dat", pages)
 
 
 def agreement_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

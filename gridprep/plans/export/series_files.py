@@ -115,7 +115,7 @@ def soft_minimum_file(minimums: DataFrame, plants: DataFrame, cases: DataFrame)
     return text_file(
         _with_catalog_seq(minimums, catalog, "plant"),
         cases,
-        header=_header("Soft reservoir minimums", "Reservoirs"),
+        header=[comment("Soft reservoir minimums"), comment("Reservoirs"), joined(whole("n_sections", 2), gap(1))],
         detail=[f"IF(stage = 0, NULL, {detail})"],
         order=["stage"],
         sections=Sections(heading, ["plant"], rank="seq"),

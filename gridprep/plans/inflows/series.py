@@ -53,6 +53,7 @@ def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataF
 
     ``weekly`` holds the flows of the given sources, to be read with ``weekly_flow``.
     """
+    # Weeks outside the year get a slot of their own, which is never read.
     slot = f"nvl({WEEKS_PER_MONTH} * source_no + week_in_month, -1 - source_no)"
     weekly = array_of(f"by_slot[{index}]" for index in range(WEEKS_PER_MONTH * len(SOURCES)))
     return (

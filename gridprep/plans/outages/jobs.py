@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.plans.outages import lines, overrides, plants, reservoirs
+from gridprep.plans.outages import lines, names, overrides, plants, reservoirs
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 from gridprep.sources.workspace import materialize
 
 
 def _report_unknown_names(study: Study, sheet: str, out_dir: str | None) -> None:
-    catalog = {"lines": study.grid_lines} if sheet == "line" else {"plants": study.plants}
-    unknown = overrides.unknown_names(study.date_overrides, sheet, **catalog)
-    Output(study.spark, out_dir).report("unknown_names", unknown)
+    entries = names.line_entries(study.grid_lines) if sheet == "line" else names.plant_entries(study.plants)
+    uses = names.uses_in(study.date_overrides.where(f"sheet = '{sheet}'"), "date_overrides")
+    Output(study.spark, out_dir).report("unknown_names", names.checked_names(uses, entries).where(names.UNKNOWN))
 
 
 def stage_costs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridprep.functions.sql import exprs, labels_where, one_of, translated
+from gridprep.functions.sql import exprs, one_of, translated
 from gridprep.operators.joins import look_up
 from gridprep.operators.overlay import day_sets, days_in_force, over_nominal
-from gridprep.plans.catalogs.entities import IS_RESERVOIR
 from gridprep.plans.sheets.registry import OUTAGE_RANKS
 
 # The values that an override on each sheet must give.
@@ -19,9 +17,6 @@ SHEET_VALUES = {
     "line": ("limit_ab", "limit_ba", "operative"),
 }
 
-# The catalog that a sheet's names belong to, where it is not that of all plants.
-_SHEET_CATALOGS = {"line": "lines", "reservoir": "reservoirs", "soft": "reservoirs"}
-
 _RANGE = ("case_id", "entity", "seq", "start_date", "end_date")
 
 
@@ -89,51 +84,3 @@ def clipped_overrides(date_overrides: DataFrame, calendar: DataFrame) -> DataFra
             "since <> start_date OR till <> end_date AS clipped",
         )
     )
-
-
-def checked_names(uses: DataFrame, plants: DataFrame | None, lines: DataFrame | None) -> DataFrame:
-    """Match every name used on a sheet with the rows of that sheet's catalog.
-
-    ``uses`` has ``case_id``, ``origin``, ``sheet``, ``seq`` and ``entity``. A catalog that none
-    of its sheets needs may be None.
-    """
-    catalogs = []
-    if plants is not None:
-        kinds = labels_where({"plants": "true", "reservoirs": IS_RESERVOIR})
-        catalogs.append(plants.selectExpr("case_id", f"explode({kinds})", "plant", "seq"))
-    if lines is not None:
-        catalogs.append(lines.dropna().selectExpr("case_id", "'lines'", "line_name", "seq"))
-    entries = catalogs[0] if len(catalogs) == 1 else catalogs[0].union(catalogs[1])
-    key = ["case_id", "catalog", "entity"]
-    matches = (
-        entries.toDF(*key, "seq")
-        .groupBy(*key)
-        .agg(*exprs("count(*) AS n_matches", "min(seq) AS catalog_seq"))
-    )
-    status = "CASE n_matches WHEN 0 THEN 'unknown' WHEN 1 THEN 'known' ELSE 'ambiguous' END"
-    used = ["case_id", "origin", "sheet", "entity"]
-    return (
-        uses.where("entity IS NOT NULL")
-        .groupBy(*used)
-        .agg(*exprs("count(*) AS n_rows", "min(seq) AS first_seq"))
-        .withColumn("catalog", F.expr(f"nvl({translated('sheet', _SHEET_CATALOGS)}, 'plants')"))
-        .join(matches, key, "left")
-        .fillna({"n_matches": 0})
-        .selectExpr(*used, "n_rows", "first_seq", "n_matches", "catalog_seq", f"{status} AS status")
-    )
-
-
-def name_uses(table: DataFrame, origin: str) -> DataFrame:
-    """The rows of an override table as input for ``checked_names``."""
-    return table.selectExpr("case_id", f"'{origin}' AS origin", "sheet", "seq", "entity")
-
-
-def unknown_names(
-    date_overrides: DataFrame,
-    sheet: str,
-    plants: DataFrame | None = None,
-    lines: DataFrame | None = None,
-) -> DataFrame:
-    """The names on one sheet that are missing from its catalog."""
-    uses = name_uses(date_overrides.where(f"sheet = '{sheet}'"), "date_overrides")
-    return checked_names(uses, plants, lines).where("status = 'unknown'")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridprep.plans.calendars import stages
 from gridprep.plans.curves.evaluation import CurveBook
 from gridprep.plans.demand import blocks, model, shapes
-from gridprep.plans.outages import costs, lines, overrides, reservoirs
+from gridprep.plans.outages import costs, lines, names, reservoirs
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.sheets import settings
 from gridprep.sources.tables import read_table
@@ -129,9 +129,10 @@ class Study:
 
     @_once
     def checked_names(self) -> DataFrame:
-        dated = overrides.name_uses(self.date_overrides, "date_overrides")
-        ranged = overrides.name_uses(self.block_ranges, "block_ranges")
-        return overrides.checked_names(dated.unionByName(ranged), self.plants, self.grid_lines)
+        dated = names.uses_in(self.date_overrides, "date_overrides")
+        ranged = names.uses_in(self.block_ranges, "block_ranges")
+        entries = names.plant_entries(self.plants).union(names.line_entries(self.grid_lines))
+        return names.checked_names(dated.union(ranged), entries)
 
     @_once
     def stage_costs(self) -> DataFrame:

@@ -108,4 +108,4 @@ def _parameters(cells: DataFrame, agreement: Agreement) -> DataFrame:
 
 
 def _among(parameters: Collection[int]) -> str:
-    return one_of("param_no", parameters) if parameters else "false"
+    return one_of("param_no", parameters)

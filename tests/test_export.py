@@ -83,7 +83,7 @@ def test_an_export_reports_what_it_left_out(spark, exported):
 
     assert rows_of(report("rejected_cases"), "case_id") == [(REJECTED_CASE,)]
     assert ("Nobody",) in rows_of(report("unknown_names"), "entity")
-    assert report("failed_files").isEmpty() and report("stale_files").isEmpty()
+    assert report("failed_or_stale_files").isEmpty()
 
 
 def test_a_case_alone_and_reordered_completes_its_folder_with_the_same_bytes(awkward, exported, tmp_path):
@@ -130,7 +130,7 @@ def test_a_file_that_cannot_be_built_keeps_its_old_bytes(spark, awkward, tmp_pat
     files = export_selected(spark, str(folder), out_dir, ["bus_list"])
     assert set(rows_of(files, "file_name", "status")) == {("bus_list.dat", "failed"), ("hour_index.csv", "written")}
     assert [path.read_text() for path in Path(out_dir).glob("*/bus_list.dat")] == ["old\n"]
-    assert "buses.parquet" in spark.read.parquet(f"{out_dir}/_reports/failed_files").first().error
+    assert "buses.parquet" in spark.read.parquet(f"{out_dir}/_reports/failed_or_stale_files").first().error
 
 
 def test_options_choose_the_variants(spark, awkward, tmp_path):
