@@ -8,7 +8,6 @@ from gridprep.plans.export.pages import write_files
 from gridprep.plans.study import Study
 from gridprep.sources.case_folders import raise_on_error
 from gridprep.sources.output import Output
-from gridprep.sources.workspace import materialize
 
 
 def stage_calendar(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -27,9 +26,9 @@ def block_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def hour_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The block of every calendar hour with demand, also written as one CSV per case."""
     study = Study(spark, folder)
-    days = materialize(stages.covered_days(study.calendar, study.energy_targets))
-    raise_on_error(write_files({HOUR_INDEX: hour_file(days, study.cases)}, Output(spark, out_dir)))
-    return stages.hour_index(days)
+    pages = hour_file(study.calendar, study.energy_targets, study.cases)
+    raise_on_error(write_files({HOUR_INDEX: pages}, Output(spark, out_dir)))
+    return stages.hour_index(stages.covered_days(study.calendar, study.energy_targets))
 
 
 def stage_hours(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from gridprep.functions import dates
 from gridprep.functions.sql import literal
 from gridprep.functions.text import each, fixed, flag, gap, joined, left_aligned, quoted, whole
+from gridprep.operators.joins import spread
+from gridprep.plans.calendars.stages import covered_days
 from gridprep.plans.export.pages import Sections, comment, text_file
 
 HOUR_INDEX = "hour_index.csv"
@@ -57,20 +59,18 @@ def block_file(block_catalog: DataFrame, cases: DataFrame) -> DataFrame:
     return text_file(block_catalog, cases, header, [detail], ["block"])
 
 
-def hour_file(covered_days: DataFrame, cases: DataFrame) -> DataFrame:
-    """The CSV from hours to blocks. A day's 24 records travel as one text."""
-    days = covered_days.selectExpr(
-        "*", "concat(year(cal_date), ',', month(cal_date), ',', day(cal_date)) AS ymd"
-    )
+def hour_file(calendar: DataFrame, energy_targets: DataFrame, cases: DataFrame) -> DataFrame:
+    """The CSV from hours to blocks. A day's 24 records are one text, formatted once per stage."""
     records = (
-        f"concat(ymd, ',{hour},', first_block - 1 + {dates.local_block('n_blocks', str(hour))})"
+        f"concat('DAY,{hour},', first_block - 1 + {dates.local_block('n_blocks', str(hour))})"
         for hour in dates.HOURS
     )
+    stages = spread(calendar, "case_id").selectExpr("*", rf"concat_ws('\n', {', '.join(records)}) AS records")
     return text_file(
-        days,
+        covered_days(stages, energy_targets),
         cases,
         header=[literal(HOUR_INDEX_HEADER)],
-        detail=[rf"concat_ws('\n', {', '.join(records)})"],
+        detail=["replace(records, 'DAY', concat(year(cal_date), ',', month(cal_date), ',', day(cal_date)))"],
         order=["stage", "unix_date(cal_date)"],
         counts={"n_rows": str(len(dates.HOURS))},
     )

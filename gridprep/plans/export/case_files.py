@@ -68,8 +68,7 @@ class CaseFiles:
         return calendar_files.block_file(catalog, self.study.cases)
 
     def hour_index(self) -> DataFrame:
-        days = stages.covered_days(self.study.calendar, self.study.energy_targets)
-        return calendar_files.hour_file(days, self.study.cases)
+        return calendar_files.hour_file(self.study.calendar, self.study.energy_targets, self.study.cases)
 
     def bus_list(self) -> DataFrame:
         return catalog_files.bus_file(config.bus_list(self.study.buses), self.study.cases)

@@ -5,7 +5,9 @@ from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from gridprep.functions.sql import literal, one_of
@@ -67,7 +69,7 @@ def _input_checks(study: Study, whole_study: bool) -> dict[str, Callable[[], Dat
 def _build_and_write(
     files: CaseFiles, output: Output, names: Collection[str], checks: Mapping[str, Callable[[], DataFrame]]
 ) -> DataFrame:
-    """Per case and file, its ``n_rows`` or its ``error``. No failure stops the other files."""
+    """Per case and file, its ``n_rows`` or its ``error``. A failed Spark job stops no other file."""
 
     def report(name: str) -> None:
         output.report(name, checks[name]())
@@ -81,6 +83,8 @@ def _build_and_write(
         reports = {name: start(report, name) for name in checks}
     errors = {name: task.exception() for name, task in (drafts | reports).items() if task.exception()}
     for name, error in errors.items():
+        if not isinstance(error, PySparkException | Py4JJavaError):
+            raise error
         logger.error("Cannot build %s", name, exc_info=error)
     built = {name: draft.result() for name, draft in drafts.items() if name not in errors}
     if not built:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.plans.forecast import bands, log_model
+from gridprep.plans.forecast import bands, first_weeks, log_model
 from gridprep.plans.forecast.model import FourWeekModel, stage_flows_in_mode
 from gridprep.plans.inflows import series
 from gridprep.plans.study import Study
@@ -53,7 +53,8 @@ def first_weeks_conditioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_weeks_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The first four stages' flows of a monthly programme: observations replace all scenarios."""
-    return FourWeekModel.of(Study(spark, folder)).first_weeks("observed")
+    study = Study(spark, folder)
+    return first_weeks.observed(series.series_keys(study.inflows), study.plants, study.calendar)
 
 
 def block_inflows_forecast(spark: SparkSession, folder: str) -> DataFrame:

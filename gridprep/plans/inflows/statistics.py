@@ -29,15 +29,21 @@ _MONTHLY_FLOWS = {month: f"months[{month - 1}]" for month in range(1, 13)}
 
 def completeness(inflows: DataFrame, settings: DataFrame) -> DataFrame:
     """Per plant and weekly source, what it holds against the case's scenario count."""
+
+    def weeks_where(condition: str) -> str:
+        """Weeks are counted as bits, so a row delivered twice counts once."""
+        counted = f"week_no BETWEEN 1 AND {WEEKS_PER_YEAR} AND {condition}"
+        return f"bit_count(bit_or(IF({counted}, shiftleft(1L, week_no), 0)))"
+
     expected = settings.where("n_scenarios >= 1").selectExpr("case_id", "n_scenarios AS expected")
     rows = (
-        folded_flows(inflows)
+        inflows.where("plant IS NOT NULL")
         .groupBy(*SERIES, F.expr("source_no AS held_in"))
         .agg(
             *exprs(
-                "count(week_in_month) > 0 AS has_weeks",
-                "sum(size(array_compact(months))) AS n_flows",
-                "sum(size(filter(months, q -> q < 0))) AS n_below_zero",
+                f"{weeks_where('true')} > 0 AS has_weeks",
+                f"{weeks_where('q IS NOT NULL')} AS n_flows",
+                f"{weeks_where('q < 0')} AS n_below_zero",
             )
         )
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from gridprep.functions.numeric import integers_between, wrapped
 from gridprep.functions.sql import literal
+from gridprep.operators.joins import spread
 from gridprep.plans.calendars.stages import IN_STAGE_ORDER
 from gridprep.plans.inflows.series import EARLY_STAGES
 from gridprep.plans.sheets.settings import USABLE
@@ -48,11 +49,8 @@ HISTORICAL = ScenarioRules()
 
 
 def usable_stages(calendar: DataFrame, settings: DataFrame, usable: str = USABLE) -> DataFrame:
-    """The stages, with their case's settings, of the cases whose settings are ``usable``.
-
-    The join keeps the calendar's partitions, since its rows are about to be multiplied.
-    """
-    return calendar.join(settings.where(usable).hint("shuffle_hash"), "case_id")
+    """The stages, with their case's settings, of the cases whose settings are ``usable``."""
+    return spread(calendar, "case_id").join(settings.where(usable).hint("shuffle_hash"), "case_id")
 
 
 def scenario_index(stages: DataFrame, rules: ScenarioRules = HISTORICAL) -> DataFrame:
