@@ -13,6 +13,9 @@ LANES_PER_PARTITION = 16
 # Only this many cases are considered for splitting; any other holds under 0.1% of the rows.
 LARGEST_CASES = 1000
 
+# A partition with fewer entities than this costs more to start than to fan out.
+LEAST_ENTITIES = 1000
+
 
 def parallelism(df: DataFrame) -> int:
     """The session's number of shuffle partitions or, if that was left unset, twice its cores."""
@@ -50,17 +53,20 @@ def fan_out(
     to each lane. Ordinary cases have one lane. ``sized_by`` is a table, cheap to scan, whose rows
     per case are in proportion to the entities.
     """
-    lanes = case_lanes(sized_by)
+    n_partitions, lanes = plan_lanes(sized_by)
     n_lanes = f"nvl({translated('case_id', lanes)}, 1)" if lanes else "1"
     dealt = entities.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {n_lanes})) AS lane")
     copies = timeline.selectExpr("*", f"explode(sequence(0, {n_lanes} - 1)) AS lane")
     keys = ["case_id", "lane"]
-    return spread(dealt, *keys).join(spread(copies, *keys).hint("merge"), keys).drop("lane")
+    left, right = (side.repartition(n_partitions, *keys) for side in (dealt, copies))
+    return left.join(right.hint("merge"), keys).drop("lane")
 
 
-def case_lanes(rows: DataFrame) -> dict[int, int]:
-    """The number of lanes, in proportion to its rows, of each case that needs more than one."""
+def plan_lanes(rows: DataFrame) -> tuple[int, dict[int, int]]:
+    """The partitions worth using, and the number of lanes of each case that needs several."""
     largest = dict(rows.groupBy("case_id").count().orderBy(F.desc("count")).take(LARGEST_CASES))
-    budget, total = LANES_PER_PARTITION * parallelism(rows), sum(largest.values())
-    lanes = {case_id: n_rows * budget // total for case_id, n_rows in largest.items()}
-    return {case_id: n_lanes for case_id, n_lanes in lanes.items() if n_lanes > 1}
+    total, n_partitions = sum(largest.values()), parallelism(rows)
+    if len(largest) < LARGEST_CASES:
+        n_partitions = min(n_partitions, 2 + total // LEAST_ENTITIES)
+    lanes = {case_id: n_rows * LANES_PER_PARTITION * n_partitions // total for case_id, n_rows in largest.items()}
+    return n_partitions, {case_id: n_lanes for case_id, n_lanes in lanes.items() if n_lanes > 1}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
-from gridprep.operators.joins import fan_out, spread
+from gridprep.operators.joins import fan_out
 
 # The most days whose bits, and the bit above them, fit in a signed 64-bit integer.
 WINDOW_DAYS = 62
@@ -87,7 +87,7 @@ def days_in_force(
     taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(window)} ORDER BY layer DESC, seq DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     kept = F.expr(f"days & ~coalesce({taken}, 0)")
-    return spread(contenders, "case_id", "entity").withColumn("days", kept)
+    return contenders.repartition("case_id", "entity").withColumn("days", kept)
 
 
 def _origin(date: str) -> str:

@@ -32,8 +32,7 @@ def case_stages(stages: DataFrame, keep_blockless: bool = False) -> DataFrame:
         rows = rows.where("n_blocks IS NOT NULL")
     into_april = "cal_month = 4 AND previous_month <> 4"
     return (
-        spread(rows, "case_id")
-        .selectExpr(
+        rows.selectExpr(
             "case_id",
             f"row_number() {_IN_SHEET_ORDER} AS stage",
             "start_date",
@@ -62,6 +61,12 @@ def cases_of(calendar: DataFrame) -> DataFrame:
     return calendar.where("stage = 1").select("case_id", "case_start")
 
 
+def slice_stages(calendar: DataFrame, skip: int = 0, take: int | None = None) -> DataFrame:
+    """Each case's stages after its first ``skip``: ``take`` of them, or all. Numbers are kept."""
+    later = calendar.where(f"stage > {skip}")
+    return later if take is None else later.where(f"stage <= {skip + take}")
+
+
 def rejected_cases(stages: DataFrame) -> DataFrame:
     """The cases that no job processes, with the first stage whose block count has no layout."""
     return (
@@ -165,7 +170,7 @@ def stage_hours(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:
     stages = calendar.join(holidays, "case_id", "left").selectExpr(
         "*", "min(start_date) OVER (PARTITION BY case_id) AS earliest"
     )
-    days = by_day(stages).selectExpr(
+    days = by_day(spread(stages, "case_id", "stage")).selectExpr(
         "* EXCEPT (holidays)",
         f"{literal(dates.DAY_TYPES)}[{dates.day_type_index('cal_date', 'holidays')}] AS day_type",
         "dayofyear(cal_date) AS day_of_year",

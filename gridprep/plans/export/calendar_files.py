@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridprep.functions import dates
 from gridprep.functions.sql import literal
 from gridprep.functions.text import each, fixed, flag, gap, joined, left_aligned, quoted, whole
-from gridprep.operators.joins import spread
 from gridprep.plans.calendars.stages import covered_days
 from gridprep.plans.export.pages import Sections, comment, text_file
 
@@ -65,7 +64,7 @@ def hour_file(calendar: DataFrame, energy_targets: DataFrame, cases: DataFrame)
         f"concat('DAY,{hour},', first_block - 1 + {dates.local_block('n_blocks', str(hour))})"
         for hour in dates.HOURS
     )
-    stages = spread(calendar, "case_id").selectExpr("*", rf"concat_ws('\n', {', '.join(records)}) AS records")
+    stages = calendar.selectExpr("*", rf"concat_ws('\n', {', '.join(records)}) AS records")
     return text_file(
         covered_days(stages, energy_targets),
         cases,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gridprep.functions.sql import array_of, exprs
 from gridprep.operators.joins import look_up
+from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.forecast.bands import KINDS
 from gridprep.plans.inflows.series import EARLY_STAGES, PLANT, SERIES
@@ -45,7 +46,7 @@ def conditioned(
 def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataFrame:
     """The four observed flows of each stochastic plant, the same in all its scenarios."""
     observations = array_of(f"observed_{stage}" for stage in range(1, EARLY_STAGES + 1))
-    stages = calendar.where(f"stage <= {EARLY_STAGES}").select("case_id", "stage")
+    stages = slice_stages(calendar, take=EARLY_STAGES).select("case_id", "stage")
     flows = look_up(plants_by_name(plants, "stochastic"), stages, ["case_id"]).selectExpr(
         *PLANT, "stage", f"element_at({observations}, stage) AS q"
     )

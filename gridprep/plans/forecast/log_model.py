@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gridprep.functions.dates import hydro_month
 from gridprep.functions.numeric import normal_cdf
 from gridprep.functions.sql import exprs, let
-from gridprep.operators.joins import look_up, spread
+from gridprep.operators.joins import look_up
+from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.inflows.series import (
     EARLY_STAGES,
@@ -51,7 +52,7 @@ _RHO = f"""CASE WHEN stage = 1 THEN NULL
 
 def early_flows(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """The mean spliced flow ``q`` of each series in each of the first four stages."""
-    stages = stage_weeks(calendar.where(f"stage <= {EARLY_STAGES}"))
+    stages = stage_weeks(slice_stages(calendar, take=EARLY_STAGES))
     # Averaging the differences from the first week returns a constant flow exactly.
     mean = f"base + {flow_days(f'{SPLICED_FLOW} - base')} / n_days"
     first_week = let("week", "weeks[0]", SPLICED_FLOW)
@@ -128,7 +129,7 @@ def _log(flow: str) -> str:
 def _with_logs(early: DataFrame) -> DataFrame:
     first_y = f"max(IF(stage = 1, y, NULL)) OVER (PARTITION BY {', '.join(SERIES)})"
     return (
-        spread(early, *PLANT)
+        early.repartition(*PLANT)
         .selectExpr("*", f"{_log('q')} AS y")
         .selectExpr("*", f"{first_y} AS first_y")
     )

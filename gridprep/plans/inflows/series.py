@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.dates import WEEKS_PER_MONTH, WEEKS_PER_YEAR, weeks_between
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, one_of
-from gridprep.operators.joins import look_up, spread
+from gridprep.operators.joins import look_up
 
 # Sources of flows: explicit values for the first stages, the first year, the second, and history.
 EXPLICIT, FIRST_YEAR, SECOND_YEAR, HISTORY = SOURCES = range(4)
@@ -57,7 +57,8 @@ def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataF
     slot = f"nvl({WEEKS_PER_MONTH} * source_no + week_in_month, -1 - source_no)"
     weekly = array_of(f"by_slot[{index}]" for index in range(WEEKS_PER_MONTH * len(SOURCES)))
     return (
-        spread(folded_flows(inflows.where(one_of("source_no", sources))), *PLANT)
+        folded_flows(inflows.where(one_of("source_no", sources)))
+        .repartition(*PLANT)
         .groupBy(*SERIES)
         .agg(
             *exprs(

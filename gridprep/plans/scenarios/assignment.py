@@ -50,11 +50,12 @@ HISTORICAL = ScenarioRules()
 
 def usable_stages(calendar: DataFrame, settings: DataFrame, usable: str = USABLE) -> DataFrame:
     """The stages, with their case's settings, of the cases whose settings are ``usable``."""
-    return spread(calendar, "case_id").join(settings.where(usable).hint("shuffle_hash"), "case_id")
+    return calendar.join(settings.where(usable), "case_id")
 
 
 def scenario_index(stages: DataFrame, rules: ScenarioRules = HISTORICAL) -> DataFrame:
     """One row per stage and ``simulation``, with its ``scenario`` and whether it is ``pinned``."""
+    stages = spread(stages, "case_id", "stage")
     if rules.random_index:
         draw = _random_selection(rules.seed, "'index'", "0", "stage")
         return stages.selectExpr("*", f"posexplode({draw}) AS (position, scenario)").selectExpr(
@@ -134,16 +135,15 @@ def opening_draws(stages: DataFrame, seed: int) -> DataFrame:
     selection = _random_selection(seed, "draw_mode", "simulation", "period_no")
     draw = f"IF(least(n_sims, n_scenarios) > 0, {selection}, array(0))"
     identity = ["case_id", "draw_mode", "simulation", "period_no"]
+    periods = stages.selectExpr("*", f"explode({literal(DRAW_MODES)}) AS draw_mode").selectExpr(
+        "case_id",
+        "n_sims",
+        "n_scenarios",
+        "draw_mode",
+        "IF(startswith(draw_mode, 'stage'), stage, year(start_date)) AS period_no",
+    )
     return (
-        stages.selectExpr("*", f"explode({literal(DRAW_MODES)}) AS draw_mode")
-        .selectExpr(
-            "case_id",
-            "n_sims",
-            "n_scenarios",
-            "draw_mode",
-            "IF(startswith(draw_mode, 'stage'), stage, year(start_date)) AS period_no",
-        )
-        .distinct()
+        spread(periods.distinct(), "case_id", "period_no")
         .selectExpr("*", f"explode({simulations}) AS simulation")
         .selectExpr(*identity, f"posexplode({draw}) AS (position, scenario)")
         .selectExpr(*identity, "position + 1 AS opening", "scenario")

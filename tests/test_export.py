@@ -13,6 +13,7 @@ from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES
 from gridprep.plans.export.jobs import export_all, export_selected
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.reconcile import reconcile_folders
+from gridprep.plans.scenarios.jobs import random_scenario_index
 from gridprep.statements import statement
 from tests.awkward_study import BARE_CASE, REJECTED_CASE
 from tests.support import data_lines, rows_of, run_sql, tree_of
@@ -157,6 +158,26 @@ def test_options_choose_the_variants(spark, awkward, tmp_path):
             assert pytest.approx(row["mw"], abs=0.0051) in printed
 
 
+@pytest.mark.parametrize(
+    ("flags", "inflows", "scenario"),
+    [
+        (["--four-week", "--from-first"], "block_inflows_forecast", "scenario_from_first"),
+        (["--conditioned", "--random-index", "--seed", "4"], "block_inflows_conditioned", None),
+    ],
+)
+def test_command_line_flags_reach_the_files(spark, sample, tmp_path, flags, inflows, scenario):
+    assert cli.main(["export", sample, str(tmp_path), "--files", "block_inflows", "scenario_index", *flags]) == 0
+    files = {name: [line.split() for line in data_lines(tmp_path / name)] for name in tree_of(tmp_path)}
+    for row in rows_stated(inflows, sample):
+        flows = ["nan" if q is None else f"{q + 0:.2f}" for q in row["flows"]]
+        line = [f"{row['hydro_month']:03d}", f"{row['block']:03d}", *flows]
+        assert line in files[f"case_id={row['case_id']}/block_inflows.dat"]
+    index = rows_stated("scenario_index", sample) if scenario else random_scenario_index(spark, sample, 4).collect()
+    for row in index:
+        line = files[f"case_id={row['case_id']}/scenario_index.dat"][row["stage"]]
+        assert int(line[row["simulation"] + 1]) == row[scenario or "scenario"]
+
+
 def test_options_that_contradict_each_other_are_refused():
     with pytest.raises(ValueError, match="first four stages"):
         ExportOptions(conditioned=True, monthly_programme=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridprep.operators import ordering, overlay
 from gridprep.operators.chains import follow_chains
 from gridprep.operators.components import connected_components
-from gridprep.operators.joins import case_lanes, fan_out, look_up
+from gridprep.operators.joins import fan_out, look_up, plan_lanes
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from tests.support import frame, rows_of, session_settings
 
@@ -56,7 +56,8 @@ def test_any_order_can_be_numbered_across_partitions(spark):
 def test_fan_out_splits_a_case_that_holds_half_the_rows(spark):
     plants = spark.range(20_000).selectExpr("IF(id % 2 = 0, 5000000001, id % 4000) AS case_id", "id")
     stages = plants.select("case_id").distinct().selectExpr("*", "explode(sequence(1, 3)) AS stage")
-    assert list(case_lanes(plants)) == [5000000001]
+    n_partitions, lanes = plan_lanes(plants)
+    assert (n_partitions, list(lanes)) == (8, [5000000001])
     pairs = fan_out(plants, stages, ["id"], sized_by=plants)
     sizes = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == pairs.distinct().count() == 60_000

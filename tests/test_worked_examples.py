@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from gridprep.plans.calendars import jobs as calendars
+from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs import jobs as catalogs
 from gridprep.plans.demand import jobs as demand
 from gridprep.plans.forecast import jobs as forecast
@@ -33,6 +34,7 @@ def test_calendar_turns_the_year_in_april(spark, tmp_path):
         (3, 1, True, 12, 1),
         (4, 2, False, 13, pytest.approx(1.007974)),
     ]
+    assert rows_of(slice_stages(calendar, skip=1, take=2), "stage") == [(2,), (3,)]
 
 
 def test_flat_shapes_share_the_target_and_a_project_adds_its_part_of_the_stage(spark, tmp_path):
