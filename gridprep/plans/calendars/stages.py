@@ -161,7 +161,8 @@ def _touching_periods(rows: DataFrame, first: str, last: str, energy_targets: Da
 
 def covered_days(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:
     """The stage days that lie in at least one period."""
-    return _touching_periods(by_day(calendar), "cal_date", "cal_date", energy_targets)
+    days = by_day(spread(calendar, "case_id"))
+    return _touching_periods(days, "cal_date", "cal_date", energy_targets)
 
 
 def stage_hours(calendar: DataFrame, energy_targets: DataFrame) -> DataFrame:

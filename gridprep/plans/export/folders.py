@@ -2,11 +2,9 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
@@ -17,13 +15,11 @@ from gridprep.plans.export.pages import write_files
 from gridprep.plans.outages.names import UNKNOWN
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
+from gridprep.session import run_together
 from gridprep.sources.case_folders import Batches, case_folder, list_files_of
 from gridprep.sources.output import Output
 from gridprep.sources.workspace import materialize
 
-# How many files are computed at a time; the small ones would leave the cluster idle in turn.
-CONCURRENT_FILES = 8
-
 logger = logging.getLogger(__name__)
 
 
@@ -42,7 +38,7 @@ def export_files(
     with the URI of each, and must tolerate being called twice.
     """
     wanted = [name for name in names if not (options.omit_water_rules and name in WATER_RULE_FILES)]
-    checks = _input_checks(study, whole_study=set(names) == set(ALL_FILES))
+    checks = _input_reports(study, whole_study=set(names) == set(ALL_FILES))
     outcome = _build_and_write(CaseFiles(study, options), output, wanted, checks)
     files = _statuses(study, output, names, outcome)
     if on_stale:
@@ -53,7 +49,7 @@ def export_files(
     return files.drop("error")
 
 
-def _input_checks(study: Study, whole_study: bool) -> dict[str, Callable[[], DataFrame]]:
+def _input_reports(study: Study, whole_study: bool) -> dict[str, Callable[[], DataFrame]]:
     """The reports of an export. A partial one reads no table just to check it."""
     checks = {"rejected_cases": lambda: study.rejected_cases}
     if whole_study:
@@ -71,26 +67,20 @@ def _build_and_write(
 ) -> DataFrame:
     """Per case and file, its ``n_rows`` or its ``error``. A failed Spark job stops no other file."""
 
-    def report(name: str) -> None:
-        output.report(name, checks[name]())
-
-    def start(work: Callable[[str], object], name: str) -> Future:
-        # Wrapped anew for every task, since threads must not share Spark's local properties.
-        return pool.submit(inheritable_thread_target(output.spark)(work), name)
+    def build(name: str) -> DataFrame | None:
+        return output.report(name, checks[name]()) if name in checks else files.pages(name)
 
-    with ThreadPoolExecutor(CONCURRENT_FILES) as pool:
-        drafts = {name: start(files.pages, name) for name in names}
-        reports = {name: start(report, name) for name in checks}
-    errors = {name: task.exception() for name, task in (drafts | reports).items() if task.exception()}
+    tasks = run_together(output.spark, build, [*names, *checks])
+    errors = {name: task.exception() for name, task in tasks.items() if task.exception()}
     for name, error in errors.items():
         if not isinstance(error, PySparkException | Py4JJavaError):
             raise error
         logger.error("Cannot build %s", name, exc_info=error)
-    built = {name: draft.result() for name, draft in drafts.items() if name not in errors}
+    built = {name: tasks[name].result() for name in names if name not in errors}
     if not built:
         raise ExceptionGroup("No file could be built", list(errors.values()))
     outcome = write_files(built, output)
-    for name in drafts.keys() - built.keys():
+    for name in errors.keys() & names:
         failure = (f"{literal(name)} AS file_name", f"{literal(str(errors[name]))} AS error")
         outcome = outcome.unionByName(files.study.cases.selectExpr("case_id", *failure), allowMissingColumns=True)
     return outcome

@@ -91,7 +91,7 @@ def text_file(
     headings = body.groupBy(*section).agg(*sums) if sections.heading else body
     totals = headings.groupBy("case_id").agg(*exprs("count(*) AS n_sections"), *sums)
     heads = cases.join(totals, "case_id", "inner" if optional else "left")
-    frame = pages_of(heads.fillna(0, ["n_sections", *counts]), array_of(header), n_rows="n_rows")
+    frame = pages_of(heads.fillna(0, ["n_sections", *counts]), f"array_compact({array_of(header)})", "n_rows")
     if sections.heading:
         frame = frame.union(pages_of(headings, f"array_compact({array_of(sections.heading)})"))
     return materialize(frame).union(pages_of(body.where("size(lines) > 0"), "lines"))

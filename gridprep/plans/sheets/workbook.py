@@ -25,6 +25,7 @@ from gridprep.plans.sheets.main_sheets import (
 )
 from gridprep.plans.sheets.outage_editions import edition_rows
 from gridprep.plans.sheets.registry import SheetLayout
+from gridprep.session import run_together
 from gridprep.sources.schemas import SCHEMAS
 from gridprep.sources.tables import read_table
 from gridprep.sources.workspace import materialize
@@ -44,11 +45,13 @@ def import_workbooks(cells: DataFrame, folder: str) -> DataFrame:
 
     The curve segments belong to no workbook and must be added to the folder separately.
     """
-    written = []
-    for name, table in typed_tables(cells).items():
-        table.write.parquet(f"{folder}/{name}.parquet")
-        stored = read_table(cells.sparkSession, folder, name)
-        written.append(stored.select("case_id", F.lit(name).alias("table_name")))
+    spark, tables = cells.sparkSession, typed_tables(cells)
+
+    def write(name: str) -> DataFrame:
+        tables[name].write.parquet(f"{folder}/{name}.parquet")
+        return read_table(spark, folder, name).select("case_id", F.lit(name).alias("table_name"))
+
+    written = (task.result() for task in run_together(spark, write, tables).values())
     return reduce(DataFrame.union, written).groupBy("case_id", "table_name").agg(F.count("*").alias("n_rows"))
 
 

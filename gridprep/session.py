@@ -1,7 +1,9 @@
-"""A Spark session with the settings that the jobs are designed for."""
+"""The Spark session that the jobs are designed for, and how to keep it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -15,8 +17,18 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many outputs are computed at a time; the small ones would leave the cluster idle in turn.
+CONCURRENT_OUTPUTS = 8
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; ``settings`` override the defaults, which override spark-submit's."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("gridprep").config(map=chosen).getOrCreate()
+
+
+def run_together(spark: SparkSession, work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Do ``work`` for each name, several at a time, and return the outcomes once all are in."""
+    with ThreadPoolExecutor(CONCURRENT_OUTPUTS) as pool:
+        # Wrapped anew for every name, since threads must not share Spark's local properties.
+        return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
