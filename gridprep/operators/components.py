@@ -1,7 +1,6 @@
 """Connected components of many graphs at once, of any size."""
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -9,44 +8,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs
-from gridprep.operators.joins import LANES_PER_PARTITION, look_up, parallelism, spread
 from gridprep.sources.workspace import materialize
 
-# Graphs up to this many edges are labelled in memory, in batches of about the same size.
-TASK_EDGES = 500_000
+# The edges that one task contracts in memory.
+TASK_EDGES = 250_000
 
 
-def connected_components(
-    edges: DataFrame, graph: Sequence[str], task_edges: int = TASK_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, graph: Sequence[str] = (), task_edges: int = TASK_EDGES) -> DataFrame:
     """Label each ``node`` with the ``lowest`` node of its component, and give its ``size``.
 
     ``edges`` has the ``graph`` keys and the bigint ends ``a`` and ``b``; a lone node is an edge to
-    itself. Small graphs take a single shuffle. A graph of more than ``task_edges`` edges is
-    contracted by joins instead and never gathered in one place.
+    itself. The edges are cut into ranges of about ``task_edges``, so a small graph lies in one range
+    and a large one spans several. Each range shrinks its own components to single nodes. Those that
+    shared a node become the edges of the next step, until none are left.
     """
-    edges = materialize(edges.select(*graph, "a", "b"))
-    sizes = edges.groupBy(*graph).count()
-    total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-    n_batches = max(LANES_PER_PARTITION * parallelism(edges), total // task_edges)
-    if largest <= task_edges:
-        return _label_in_batches(edges, graph, n_batches)
-    large = sizes.where(f"count > {task_edges}")
-    small_labels = _label_in_batches(look_up(edges, large, graph, "left_anti"), graph, n_batches)
-    return small_labels.unionByName(_contract(look_up(edges, large, graph, "left_semi"), graph))
-
-
-def _label_in_batches(edges: DataFrame, graph: Sequence[str], n_batches: int) -> DataFrame:
-    def label(batch: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.concat(batch[[*graph, end]].rename(columns={end: "node"}) for end in "ab")
-        numbered = ends.groupby([*graph, "node"], sort=True)
+    labels = _labels(materialize(edges.select(*graph, "a", "b")), graph, task_edges, step=0)
+    totals = labels.groupBy(*graph, "label").agg(*exprs("min(node) AS lowest", "count(*) AS size"))
+    return labels.join(materialize(totals), [*graph, "label"]).drop("label")
+
+
+def _labels(edges: DataFrame, graph: Sequence[str], task_edges: int, step: int) -> DataFrame:
+    """Each ``node`` with a ``label`` that all of its component share."""
+    ranges = edges.repartitionByRange(edges.count() // task_edges + 1, *graph, F.xxhash64("a", "b"))
+    nodes = _contracted(ranges, graph, step).groupBy(*graph, "node")
+    merged = materialize(nodes.agg(*exprs("min_by(root, priority) AS label", "collect_set(root) AS roots")))
+    shared = merged.where("size(roots) > 1")
+    if shared.isEmpty():
+        return merged.drop("roots")
+    remaining = shared.selectExpr(*graph, "label AS a", "explode(array_remove(roots, label)) AS b").distinct()
+    later = _labels(materialize(remaining), graph, task_edges, step + 1)
+    renames = later.selectExpr(*graph, "node AS label", "label AS renamed")
+    joined = merged.join(renames, [*graph, "label"], "left")
+    return materialize(joined.selectExpr(*graph, "node", "nvl(renamed, label) AS label"))
+
+
+def _contracted(ranges: DataFrame, graph: Sequence[str], step: int) -> DataFrame:
+    """Within each partition, every node with the ``root`` of its component there.
+
+    The root is the node of least ``priority``, a hash that changes with the step. A constant share
+    of the nodes then goes in each step on average, whatever the graph's diameter.
+    """
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (batches := list(batches)):
+            return
+        ends = pd.concat(batch[[*graph, end]].rename(columns={end: "node"}) for end in "ab" for batch in batches)
+        ends["priority"] = pd.util.hash_array(ends["node"].to_numpy() + (step << 40)).view(np.int64)
+        numbered = ends.groupby([*graph, "priority", "node"], sort=True)
         nodes = numbered.size().index.to_frame(index=False)
         roots = _lowest_reachable(len(nodes), *numbered.ngroup().to_numpy().reshape(2, -1))
-        return nodes.assign(lowest=nodes["node"].to_numpy()[roots], size=np.bincount(roots)[roots])
+        yield nodes.assign(root=nodes["node"].to_numpy()[roots], priority=nodes["priority"].to_numpy()[roots])
 
-    schema = edges.selectExpr(*graph, "a AS node", "a AS lowest", "a AS size").schema
-    batches = edges.selectExpr("*", f"pmod(xxhash64({', '.join(graph)}), {n_batches}) AS batch")
-    return spread(batches, "batch").groupBy("batch").applyInPandas(label, schema)
+    return ranges.mapInPandas(contract, ranges.selectExpr(*graph, "a AS priority", "a AS node", "a AS root").schema)
 
 
 def _lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,31 +70,3 @@ def _lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (roots[roots] != roots).any():
             roots = roots[roots]
     return roots
-
-
-def _contract(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
-
-    Every node merges into the neighbour with the least hash. Each step removes a constant share
-    of the nodes on average, whatever the graph's diameter.
-    """
-    both_ends = edges.selectExpr(*graph, "explode(array(a, b)) AS node")
-    labels = both_ends.distinct().selectExpr("*", "node AS label")
-    for step in itertools.count():
-        edges = materialize(edges.where("a <> b").distinct())
-        if edges.isEmpty():
-            break
-        merges = materialize(
-            edges.selectExpr(*graph, "stack(4, a, a, a, b, b, a, b, b) AS (old, new)")
-            .groupBy(*graph, "old")
-            .agg(F.expr(f"min_by(new, xxhash64({step}, new)) AS new"))
-        )
-        labels = materialize(_renamed(labels, "label", merges, graph))
-        edges = _renamed(_renamed(edges, "a", merges, graph), "b", merges, graph)
-    totals = labels.groupBy(*graph, "label").agg(*exprs("min(node) AS lowest", "count(*) AS size"))
-    return look_up(labels, totals, [*graph, "label"]).drop("label")
-
-
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("old", column), [*graph, column], "left")
-    return joined.withColumn(column, F.coalesce("new", column)).drop("new")
