@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,9 @@ CACHED_WORDS = 500_000
 # How byte-level BPE vocabularies cut a text into pre-tokens.
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Marks that end a word when they follow one of the letters a-z.
+CLOSING_MARKS = b".,"
+
 # Unicode's white space beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
@@ -75,6 +79,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def common_prefix(a: bytes, b: bytes) -> int:
+    """The number of leading bytes in which two strings agree."""
+    size = min(len(a), len(b))
+    return size + (int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() // -8
+
+
 def split_words(texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All runs between ASCII white space, and the offsets that delimit those of each text."""
     runs = pc.ascii_split_whitespace(texts.view(pa.string()))
@@ -85,11 +95,24 @@ def split_words(texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(pc.invert(empty)).dictionary_encode(), offsets
 
 
+def pre_tokenizer() -> Callable[[str], list[str]]:
+    """A function that cuts a word by ``PRE_TOKEN_PATTERN``. Most words are one pre-token and need no search."""
+    find_all = regex.compile(PRE_TOKEN_PATTERN).findall
+    return lambda word: [word] if word.removeprefix(" ").isalpha() else find_all(word)
+
+
+def byte_spellings() -> list[str]:
+    """How tokenizer files spell each byte: a visible Latin-1 byte as itself, the others as U+0100 onwards."""
+    stand_ins = itertools.count(0x100)
+    return [chr(byte if chr(byte).isprintable() and byte != 0x20 else next(stand_ins)) for byte in range(256)]
+
+
 class WordCache:
     """Applies a costly function of words to whole texts, calling it once per distinct word.
 
     A word here comes with the white space before it, so the words of a text add up to the text.
-    No pre-token spans the end of a word, whatever follows, so tokenizers may take them one by one.
+    A closing mark is a word of its own. No pre-token spans the end of a word, whatever follows, so
+    tokenizers may take them one by one.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], Sequence[bytes]], capacity: int = CACHED_WORDS):
@@ -110,16 +133,22 @@ class WordCache:
         if len(self._known) > self._capacity:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._known = dict(itertools.islice(self._known.items(), self._capacity // 2))
-        new = list(itertools.filterfalse(self._known.__contains__, words))
-        self._known.update(zip(new, self._compute(new), strict=True))
-        return list(map(self._known.__getitem__, words))
+        results = list(map(self._known.get, words))
+        missed = [i for i, result in enumerate(results) if result is None]
+        for i, result in zip(missed, self._compute([words[i] for i in missed]), strict=True):
+            results[i] = self._known[words[i]] = result
+        return results
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every place where ASCII white space follows a visible character."""
-    blank = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    """The ends of the texts, of letters before a closing mark, and of visible characters before ASCII white space."""
+    blank, marks = _is_blank(data), np.logical_or.reduce([data == mark for mark in CLOSING_MARKS])
     bounds = np.zeros(len(data) + 1, bool)
-    bounds[1:-1] = blank[1:] & ~blank[:-1]
+    bounds[1:-1] = blank[1:] & ~blank[:-1] | marks[1:] & (data[:-1] - np.uint8(ord("a")) < 26)
     after_wide = np.flatnonzero(bounds[1:] & (data >= 0x80)) + 1
     endings = data[after_wide - 2].astype(np.int32) << 8 | data[after_wide - 1]
     bounds[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False

@@ -1,28 +1,27 @@
 """Byte-level BPE encoding and decoding with a file of ranked tokens."""
 
 import base64
-import heapq
 import itertools
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.llm.batches import (
     BATCH_BYTES,
-    PRE_TOKEN_PATTERN,
     TextFunction,
     WordCache,
     binary_array,
     cut_by_weight,
     flat_bytes,
     map_texts,
+    pre_tokenizer,
 )
 from gridprep.llm.corpus import keyed_texts
 from gridprep.llm.perfect_hash import build_displacements, slots_of
@@ -86,7 +85,9 @@ class Encoder:
         by_slot = np.argsort(slots_of(list(ranks), displacements))
         self._slot_tokens = np.array(list(ranks), object)[by_slot]
         self._slot_ranks = np.array(list(ranks.values()))[by_slot]
-        self._pre_tokens = regex.compile(PRE_TOKEN_PATTERN).findall
+        self._byte_ranks = [ranks[bytes([byte])] for byte in range(256)]
+        self._pair_ranks = [[ranks.get(bytes([a, b])) for b in range(256)] for a in range(256)]
+        self._pre_tokens = pre_tokenizer()
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word, as 32-bit integers."""
@@ -103,23 +104,32 @@ class Encoder:
     def _merge(self, piece: bytes) -> list[int]:
         """Join the best-ranked pair of neighbours until none is a token, in O(n log n).
 
-        Parts are a linked list over byte positions. The heap keeps the pairs that were once
-        neighbours, and those that no longer are get skipped when they come up.
+        Parts are a linked list over byte positions. A heap entry is ``rank * size + start``, and is
+        skipped when it comes up if that rank is no longer the one ``offered`` at its start.
         """
-        rank_of, size = self._ranks.get, len(piece)
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-        heapq.heapify(heap)
+        rank_of, pair_ranks, size = self._ranks.get, self._pair_ranks, len(piece)
+        ids = list(map(self._byte_ranks.__getitem__, piece))
+        after, before = [*range(1, size + 1)], [*range(-1, size)]
+        offered = [pair_ranks[a][b] for a, b in itertools.pairwise(piece)] + [None]
+        heap = [rank * size + start for start, rank in enumerate(offered) if rank is not None]
+        heapify(heap)
         while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if after[start] != middle or after[middle] != end:
+            rank, start = divmod(heappop(heap), size)
+            if offered[start] != rank:
                 continue
-            after[start], after[middle], before[end] = end, 0, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heapq.heappush(heap, (rank, before[start], start, end))
-            if end < size and (rank := rank_of(piece[start : after[end]])) is not None:
-                heapq.heappush(heap, (rank, start, end, after[end]))
-        return [rank_of(piece[start:end]) for start, end in enumerate(after[:size]) if end]
+            middle = after[start]
+            after[start] = end = after[middle]
+            ids[start], before[end] = rank, start
+            ids[middle] = offered[middle] = offered[start] = None
+            if start:
+                offered[before[start]] = rank = rank_of(piece[before[start] : end])
+                if rank is not None:
+                    heappush(heap, rank * size + before[start])
+            if end < size:
+                offered[start] = rank = rank_of(piece[start : after[end]])
+                if rank is not None:
+                    heappush(heap, rank * size + start)
+        return [rank for rank in ids if rank is not None]
 
 
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gridprep.llm.batches import flat_bytes
+from gridprep.llm.batches import common_prefix, flat_bytes
 from gridprep.llm.induced_sort import QueueMaker, sort_suffixes
 
 FRAGMENT = "struct<start: int, length: int, lead: int, anchor: long, digest: long>"
@@ -90,7 +90,7 @@ class _SortedArms:
         text, overlaps, last = array("q", bytes(8 * (self._firsts[-1] + 1))), bytearray(1), None
         for block, place in sorted_blocks:
             if block != last:
-                overlaps.append(_common_bytes(last or b"", block))
+                overlaps.append(common_prefix(last or b"", block))
                 last = block
             text[place] = len(overlaps) - 1
         self._text, self._overlaps = np.asarray(text), np.frombuffer(overlaps, np.uint8)
@@ -114,11 +114,6 @@ def _classes(places: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
     return np.cumsum(shared < depth)[places]
 
 
-def _common_bytes(a: bytes, b: bytes) -> int:
-    size = min(len(a), len(b))
-    return size + (int.from_bytes(a[:size]) ^ int.from_bytes(b[:size])).bit_length() // -8
-
-
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least of ``values[start:end]`` for each non-empty range, from two overlapping powers of two."""
     minima, width = np.zeros(len(starts), np.int64), 1

@@ -2,8 +2,6 @@
 
 import bisect
 import itertools
-import os
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -11,10 +9,10 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from gridprep.llm.batches import TextFunction, WordCache, map_texts
 from gridprep.llm.corpus import keyed_texts, stored
+from gridprep.llm.word_encoder import WordEncoder
 
 # The pieces and gaps that one sweep holds.
 SWEEP_ROWS = 50_000
@@ -30,7 +28,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     A row has doc_id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
     ``ids``, as little-endian unsigned 32-bit integers. ``tokenizer_file`` is the JSON file of a
-    tokenizer that ends a token wherever a word ends, and adds nothing to a text. A null or empty text
+    tokenizer that splits at white space and between letters and punctuation. A null or empty text
     is one piece with just ``end_id``. Every row is a document, also if repeated or with a null id.
     """
     if capacity < 1:
@@ -38,16 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def start_task() -> TextFunction:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[bytes]) -> list[bytes]:
-            encodings = tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-            return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-        cache = WordCache(encode)
+        cache = WordCache(WordEncoder(definition.value))
         return lambda texts: [cache(texts)]
 
     tokenized = map_texts(keyed_texts(docs).select("doc_id", "text"), start_task, "ids binary")

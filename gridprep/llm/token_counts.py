@@ -17,7 +17,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.llm.batches import PRE_TOKEN_PATTERN, TextFunction, WordCache, flat_bytes, map_texts
+from gridprep.llm.batches import (
+    CLOSING_MARKS,
+    TextFunction,
+    WordCache,
+    byte_spellings,
+    common_prefix,
+    flat_bytes,
+    map_texts,
+    pre_tokenizer,
+)
 from gridprep.llm.corpus import keyed_texts
 
 _NEVER = 1 << 30
@@ -80,14 +89,12 @@ def read_merges(tokenizer_file: str) -> tuple[list[tuple[int, int]], list[str]]:
         cutter.get("type") != "ByteLevel" or cutter.get("add_prefix_space") or not cutter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(special.get(name) for special in specials for name in ("lstrip", "rstrip", "single_word")),
-        *(regex.search(r"\s", special["content"]) for special in specials),
+        *(regex.search(rf"[\s{CLOSING_MARKS.decode()}]|^\p{{L}}*$", special["content"]) for special in specials),
     ]
     if any(unsupported):
         raise ValueError(f"Not a plain byte-level BPE tokenizer: {tokenizer_file}")
 
-    # The file spells a visible Latin-1 byte as itself, and the other bytes as U+0100 onwards.
-    stand_ins = itertools.count(0x100)
-    tokens = {chr(b if chr(b).isprintable() and b != 0x20 else next(stand_ins)): b for b in range(256)}
+    tokens = {spelling: byte for byte, spelling in enumerate(byte_spellings())}
     merges = []
     for merge in model["merges"]:
         left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -115,11 +122,13 @@ class PrefixCounter:
             self._sizes.append(self._sizes[left] + self._sizes[right])
             self._merged_with[right][left] = token
             self._forms.append((*self._forms[right][:-1], (right, token), (token, _NEVER)))
-        self._pre_tokens = regex.compile(PRE_TOKEN_PATTERN).findall
+        self._pre_tokens = pre_tokenizer()
         self._blanks = regex.compile(r"(?<!\s)\s{2,}+(?=\S)").finditer
         longest_first = sorted(specials, key=len, reverse=True)
         self._find_special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)").search
-        self._words = WordCache(lambda words: [self._word_steps(word.decode()) for word in words])
+        self._words = WordCache(self._steps_of_words)
+        # The programme's table for the piece met last: per prefix, its last token's forms and its count.
+        self._piece, self._last_forms, self._counts, self._steps = b"", [()], [0], []
 
     def tables(self, texts: pa.BinaryArray) -> list[np.ndarray]:
         """For each text, the counts of its prefixes of 0, 1, 2, ... code points."""
@@ -132,15 +141,21 @@ class PrefixCounter:
             for start, end in itertools.pairwise(offsets.tolist())
         ]
 
-    def _word_steps(self, word: str) -> bytes:
-        """By how much each byte of a word changes the count."""
+    def _steps_of_words(self, words: list[bytes]) -> list[bytes]:
+        """By how much each byte of each word changes the count. Sorted words share long prefixes."""
+        steps = {word: array("h", self._word_steps(word.decode())).tobytes() for word in sorted(words)}
+        return [steps[word] for word in words]
+
+    def _word_steps(self, word: str) -> list[int]:
+        if word.removeprefix(" ").isalpha():
+            return self._piece_steps(word.encode())
         steps, start = [], 0
         while special := self._find_special(word, start):
             # Until its last byte, a special string is ordinary text.
             steps += self._ordinary_steps(word[start : special.end()])
             steps[-1] += 1 - sum(steps[-len(special[0].encode()) :])
             start = special.end()
-        return array("h", steps + self._ordinary_steps(word[start:])).tobytes()
+        return steps + self._ordinary_steps(word[start:])
 
     def _ordinary_steps(self, word: str) -> list[int]:
         pieces = self._pre_tokens(word)
@@ -160,8 +175,10 @@ class PrefixCounter:
 
     def _piece_steps(self, piece: bytes) -> list[int]:
         sizes, merged_with, forms = self._sizes, self._merged_with, self._forms
-        last_forms, counts, steps = [()], [0], []
-        for start, token in enumerate(piece):
+        last_forms, counts, steps = self._last_forms, self._counts, self._steps
+        known, self._piece = common_prefix(piece, self._piece), piece
+        del last_forms[known + 1 :], counts[known + 1 :], steps[known:]
+        for start, token in enumerate(piece[known:], known):
             while True:
                 lefts = merged_with[token]
                 for left, replaced_by in last_forms[start]:
@@ -175,4 +192,4 @@ class PrefixCounter:
             steps.append(count - counts[-1])
             counts.append(count)
             last_forms.append(forms[token])
-        return steps
+        return steps.copy()

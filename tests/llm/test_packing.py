@@ -3,12 +3,16 @@
 import itertools
 import random
 import struct
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from gridprep.llm.batches import WordCache
 from gridprep.llm.packing import cut_into_pieces, pack_best_fit
 from gridprep.llm.queries import tokenizer_path
+from gridprep.llm.word_encoder import WordEncoder
 from tests.llm.corpora import documents, in_order, odd_rows
 from tests.support import frame, rows_of
 
@@ -46,6 +50,15 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark):
     assert rows_of(cut_into_pieces(documents(spark, rows), file, 64, end_id=1)) == in_order(expected)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_by_word_encoding_matches_the_library_for_every_latin_character(name):
+    definition = Path(tokenizer_path(name)).read_text("utf-8")
+    texts = [f"a{c}b {c}, {c}{c}.A'S x.{c}1" for c in map(chr, range(0x400))]
+    expected = [one.ids for one in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    encoded = WordCache(WordEncoder(definition))(pa.array([text.encode() for text in texts]))
+    assert [list(memoryview(ids).cast("I")) for ids in encoded.to_pylist()] == expected
+
+
 @pytest.fixture(scope="module")
 def lengths():
     rng = random.Random(1)
