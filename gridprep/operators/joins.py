@@ -1,20 +1,15 @@
 """Joins that stay balanced when one case, or one name, holds much of the data."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.sql import translated
-
 # Lanes are smaller than partitions, so that hashing them evens the partitions out.
 LANES_PER_PARTITION = 16
 
-# Only this many cases are considered for splitting; any other holds under 0.1% of the rows.
-LARGEST_CASES = 1000
-
-# A partition with fewer entities than this costs more to start than to fan out.
-LEAST_ENTITIES = 1000
+LANE = ["case_id", "lane"]
 
 
 def parallelism(df: DataFrame) -> int:
@@ -34,7 +29,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``rows`` per key to a ``table`` that has few.
+    """Join many ``rows`` per key to a ``table`` that has few, without multiplying them.
 
     Spark broadcasts the table if it measures small. Otherwise it splits the partitions of hot
     keys, which it can do only if both sides are shuffled for the join itself. Recomputing a key
@@ -43,30 +38,52 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(table.withColumn(on[0], F.greatest(on[0], on[0])), list(on), how)
 
 
-def fan_out(
-    entities: DataFrame, timeline: DataFrame, spread_by: Sequence[str], sized_by: DataFrame
-) -> DataFrame:
-    """Give each entity (bus, plant, override) the rows of its case's ``timeline``.
+@dataclass(frozen=True)
+class Lanes:
+    """How to split large cases whose entities (buses, plants, overrides) meet their timeline.
+
+    Such a join is far larger than either input, so a large case must be split before any skew shows.
+    Its entities are dealt into lanes and its timeline is copied to each. ``splits`` has the
+    ``n_lanes`` of those cases; all others have one.
+    """
+
+    n_partitions: int
+    splits: DataFrame
+
+    def deal(self, entities: DataFrame, *spread_by: str) -> DataFrame:
+        """Add a ``lane`` and partition by ``LANE``. Groupings that include ``LANE`` then need no shuffle."""
+        lane = f"int(pmod(xxhash64({', '.join(spread_by)}), nvl(n_lanes, 1)))"
+        return self._with_lane(entities, lane)
+
+    def copy(self, timeline: DataFrame) -> DataFrame:
+        """Every row once for each lane of its case, partitioned as by ``deal``."""
+        return self._with_lane(timeline, "explode(sequence(0, nvl(n_lanes, 1) - 1))")
+
+    def join(self, dealt: DataFrame, timeline: DataFrame) -> DataFrame:
+        """Give each dealt entity the rows of its case's ``timeline``."""
+        return dealt.join(self.copy(timeline).hint("merge"), LANE)
+
+    def fan_out(self, entities: DataFrame, timeline: DataFrame, *spread_by: str) -> DataFrame:
+        """``deal`` and ``join`` in one."""
+        return self.join(self.deal(entities, *spread_by), timeline)
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        counted = rows.join(F.broadcast(self.splits), "case_id", "left")
+        return counted.selectExpr("* EXCEPT (n_lanes)", f"{lane} AS lane").repartition(self.n_partitions, *LANE)
+
+
+def plan_lanes(entities: DataFrame, timeline: DataFrame) -> Lanes:
+    """Give each case lanes in proportion to its expected output: its rows in one table times the other.
 
-    The result is far larger than either input, so a large case must be split before the join
-    shows any skew. Its entities are dealt into lanes by ``spread_by``, and its timeline is copied
-    to each lane. Ordinary cases have one lane. ``sized_by`` is a table, cheap to scan, whose rows
-    per case are in proportion to the entities.
+    Only the tables' ``case_id`` is read, so any that are cheap and in proportion will do. No more
+    cases can exceed a lane's share than there are lanes, which bounds what is collected here.
     """
-    n_partitions, lanes = plan_lanes(sized_by)
-    n_lanes = f"nvl({translated('case_id', lanes)}, 1)" if lanes else "1"
-    dealt = entities.selectExpr("*", f"int(pmod(xxhash64({', '.join(spread_by)}), {n_lanes})) AS lane")
-    copies = timeline.selectExpr("*", f"explode(sequence(0, {n_lanes} - 1)) AS lane")
-    keys = ["case_id", "lane"]
-    left, right = (side.repartition(n_partitions, *keys) for side in (dealt, copies))
-    return left.join(right.hint("merge"), keys).drop("lane")
-
-
-def plan_lanes(rows: DataFrame) -> tuple[int, dict[int, int]]:
-    """The partitions worth using, and the number of lanes of each case that needs several."""
-    largest = dict(rows.groupBy("case_id").count().orderBy(F.desc("count")).take(LARGEST_CASES))
-    total, n_partitions = sum(largest.values()), parallelism(rows)
-    if len(largest) < LARGEST_CASES:
-        n_partitions = min(n_partitions, 2 + total // LEAST_ENTITIES)
-    lanes = {case_id: n_rows * LANES_PER_PARTITION * n_partitions // total for case_id, n_rows in largest.items()}
-    return n_partitions, {case_id: n_lanes for case_id, n_lanes in lanes.items() if n_lanes > 1}
+    n_partitions = parallelism(entities)
+    n_lanes = LANES_PER_PARTITION * n_partitions
+    sides = entities.selectExpr("case_id", "true AS side").union(timeline.selectExpr("case_id", "false"))
+    work = sides.groupBy("case_id").agg(F.expr("double(count_if(side)) * count_if(NOT side) AS work"))
+    largest = dict(work.rollup("case_id").sum("work").orderBy(F.desc("sum(work)"), "case_id").take(n_lanes + 1))
+    total = largest.pop(None, 0) or 1
+    splits = [f"({case_id}L, {n})" for case_id, own in largest.items() if (n := int(n_lanes * own / total)) > 1]
+    values = ", ".join(splits) or "(bigint(NULL), 1)"
+    return Lanes(n_partitions, entities.sparkSession.sql(f"VALUES {values} AS splits(case_id, n_lanes)"))

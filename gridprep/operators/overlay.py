@@ -1,17 +1,18 @@
-"""Resolve overlapping date ranges in which the last one wins, without a row per day.
+"""Resolve overlapping ranges of days or blocks in which the last one wins, without a row for each.
 
 Days are held as *day sets*: ``origin`` is the number, from 1970, of the first day of a fixed
 window, and bit i of ``days`` stands for the window's day i. A range then costs one row per window
 that it touches, and what it keeps is its own bits minus those of every range that beats it.
+Block numbers are held in the same way.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
-from gridprep.operators.joins import fan_out
+from gridprep.operators.joins import Lanes, spread
 
 # The most days whose bits, and the bit above them, fit in a signed 64-bit integer.
 WINDOW_DAYS = 62
@@ -22,10 +23,7 @@ _RANGE_COLUMNS = ("case_id", "entity", "layer", "seq", "start_date", "end_date")
 
 def day_sets(ranges: DataFrame, first: str, last: str, labels: Sequence[str] = ()) -> DataFrame:
     """Date ranges, both ends included, as day sets that keep ``case_id`` and ``labels``."""
-    origins = f"sequence({_origin(first)}, {_origin(last)}, {WINDOW_DAYS})"
-    return ranges.selectExpr("*", f"explode({origins}) AS origin").selectExpr(
-        "case_id", *labels, "origin", f"{_days_between(first, last)} AS days"
-    )
+    return _number_sets(ranges, f"unix_date({first})", f"unix_date({last})", labels)
 
 
 def distinct_day_sets(ranges: DataFrame, first: str, last: str) -> DataFrame:
@@ -36,12 +34,7 @@ def distinct_day_sets(ranges: DataFrame, first: str, last: str) -> DataFrame:
 
 def each_day(sets: DataFrame) -> DataFrame:
     """One row, with its ``cal_date``, for every day in the day sets."""
-    return (
-        sets.where("days <> 0")
-        .selectExpr("*", f"explode({literal(range(WINDOW_DAYS))}) AS bit")
-        .where("getbit(days, bit) = 1")
-        .selectExpr("* EXCEPT (origin, days, bit)", "date_from_unix_date(origin + bit) AS cal_date")
-    )
+    return _each_bit(sets).selectExpr("* EXCEPT (origin, days, bit)", "date_from_unix_date(origin + bit) AS cal_date")
 
 
 def over_nominal(overrides: DataFrame, nominal: DataFrame) -> DataFrame:
@@ -59,9 +52,31 @@ def over_nominal(overrides: DataFrame, nominal: DataFrame) -> DataFrame:
     return overrides.unionByName(always, allowMissingColumns=True)
 
 
-def days_in_force(
-    ranges: DataFrame, horizon: DataFrame, sized_by: DataFrame, summaries: Sequence[str] = ()
-) -> DataFrame:
+def touched_sets(ranges: DataFrame, first_day: str, last_day: str, horizon: DataFrame, lanes: Lanes) -> DataFrame:
+    """Give each range the day sets of its case's ``horizon`` that lie in the windows it touches.
+
+    The bounds are day numbers, and ``seq`` deals the ranges into lanes. A case's day sets are indexed
+    by window, so a range is clipped to them and takes its own as a slice. It never meets the others.
+    """
+    n_before = "size(filter(sets, one -> one.origin < origin))"
+    origins = f"sequence(sets[0].origin, element_at(sets, -1).origin + {WINDOW_DAYS}, {WINDOW_DAYS})"
+    labels = [column for column in horizon.columns if column not in ("case_id", "origin")]
+    index = (
+        horizon.groupBy("case_id")
+        .agg(F.sort_array(F.collect_list(F.struct("origin", *labels))).alias("sets"))
+        .selectExpr("*", "sets[0].origin AS opening", f"transform({origins}, origin -> {n_before}) AS cuts")
+    )
+
+    def cut(day: str) -> str:
+        return f"cuts[int(least(greatest({day} - opening, 0) div {WINDOW_DAYS}, size(cuts) - 1))]"
+
+    start, end = cut(first_day), cut(f"{last_day} + {WINDOW_DAYS}")
+    return lanes.fan_out(ranges.where(f"{first_day} <= {last_day}"), index, "seq").selectExpr(
+        *ranges.columns, f"inline(slice(sets, {start} + 1, {end} - {start}))"
+    )
+
+
+def days_in_force(ranges: DataFrame, horizon: DataFrame, lanes: Lanes, summaries: Sequence[str] = ()) -> DataFrame:
     """For each day set of the ``horizon``, the days on which each range is in force.
 
     ``ranges`` has ``case_id``, ``entity``, ``start_date``, ``end_date`` (included) and any value
@@ -70,33 +85,57 @@ def days_in_force(
 
     Ranges on the very same days collapse to their winner before the shuffle. That bounds the rows
     of an entity by its horizon, however many ranges name it. ``summaries`` are aggregates to take
-    over the ranges so collapsed. ``sized_by`` is as in ``fan_out``. The result is partitioned by
-    entity.
+    over the ranges so collapsed. The result is partitioned by entity.
     """
     values = [column for column in ranges.columns if column not in _RANGE_COLUMNS]
     window = ["entity", *(column for column in horizon.columns if column != "days")]
-    touches = f"unix_date(start_date) < origin + {WINDOW_DAYS} AND unix_date(end_date) >= origin"
-    contenders = (
-        fan_out(ranges.where("start_date <= end_date"), horizon, ["entity", "seq"], sized_by)
-        .where(touches)
-        .withColumn("days", F.expr(f"days & {_days_between('start_date', 'end_date')}"))
-        .where("days <> 0")
-        .groupBy(*window, "layer", "days")
-        .agg(*exprs("max(seq) AS seq", *(f"max_by({v}, seq) AS {v}" for v in values), *summaries))
+    bounds = ("unix_date(start_date)", "unix_date(end_date)")
+    sets = touched_sets(ranges, *bounds, horizon, lanes).withColumn("days", F.expr(f"days & {_between(*bounds)}"))
+    return _collapsed(sets.where("days <> 0"), window, values, summaries).withColumn("days", _unbeaten(window))
+
+
+def blocks_in_force(ranges: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row per entity and ``block`` that a range covers, with the winner's ``layer`` and ``values``.
+
+    The ranges run from ``first_block`` to ``last_block`` and win as in ``days_in_force``.
+    ``on_base`` tells whether a range of layer 0, hidden or not, covers the block.
+    """
+    window = ["case_id", "entity", "origin"]
+    upright = ranges.where("first_block <= last_block")
+    sets = _number_sets(upright, "bigint(first_block)", "bigint(last_block)", ["entity", "layer", "seq", *values])
+    base = F.expr(f"bit_or(IF(layer = 0, days, 0)) OVER (PARTITION BY {', '.join(window)})")
+    resolved = _collapsed(sets, window, values).withColumns({"base": base, "days": _unbeaten(window)})
+    return _each_bit(resolved).selectExpr(
+        "case_id", "entity", "int(origin + bit) AS block", "layer", *values, "getbit(base, bit) = 1 AS on_base"
+    )
+
+
+def _number_sets(ranges: DataFrame, first: str, last: str, labels: Sequence[str]) -> DataFrame:
+    origins = f"sequence({first} - pmod({first}, {WINDOW_DAYS}), {last}, {WINDOW_DAYS})"
+    return ranges.selectExpr("*", f"explode({origins}) AS origin").selectExpr(
+        "case_id", *labels, "origin", f"{_between(first, last)} AS days"
     )
-    taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(window)} ORDER BY layer DESC, seq DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    kept = F.expr(f"days & ~coalesce({taken}, 0)")
-    return contenders.repartition("case_id", "entity").withColumn("days", kept)
 
 
-def _origin(date: str) -> str:
-    return f"unix_date({date}) - pmod(unix_date({date}), {WINDOW_DAYS})"
+def _each_bit(sets: DataFrame) -> DataFrame:
+    bits = sets.where("days <> 0").selectExpr("*", f"explode({literal(range(WINDOW_DAYS))}) AS bit")
+    return bits.where("getbit(days, bit) = 1")
+
+
+def _collapsed(sets: DataFrame, window: Sequence[str], values: Sequence[str], summaries: Sequence[str] = ()) -> DataFrame:
+    winners = exprs("max(seq) AS seq", *(f"max_by({v}, seq) AS {v}" for v in values), *summaries)
+    return spread(sets.groupBy(*window, "layer", "days").agg(*winners), "case_id", "entity")
+
+
+def _unbeaten(window: Sequence[str]) -> Column:
+    taken = f"""bit_or(days) OVER (PARTITION BY {", ".join(window)} ORDER BY layer DESC, seq DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return F.expr(f"days & ~coalesce({taken}, 0)")
 
 
-def _days_before(day_number: str) -> str:
-    return f"(shiftleft(1L, least(greatest({day_number} - origin, 0), {WINDOW_DAYS})) - 1)"
+def _before(number: str) -> str:
+    return f"(shiftleft(1L, int(least(greatest({number} - origin, 0), {WINDOW_DAYS}))) - 1)"
 
 
-def _days_between(first: str, last: str) -> str:
-    return f"({_days_before(f'unix_date({last}) + 1')} & ~{_days_before(f'unix_date({first})')})"
+def _between(first: str, last: str) -> str:
+    return f"({_before(f'{last} + 1')} & ~{_before(first)})"

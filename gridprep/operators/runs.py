@@ -15,7 +15,7 @@ def anchored_runs(
     continues: Callable[[str, str], str],
     opens: str = "true",
 ) -> DataFrame:
-    """One row per run, with its ``first`` and ``last`` input rows as structs.
+    """One row per run, with its ``run_no``, from 1, and its ``first`` and ``last`` input rows as structs.
 
     A run starts at the next free row for which ``opens`` holds, and goes on while
     ``continues(first, row)`` does. Rows are compared with the run's first row, not with their
@@ -35,8 +35,8 @@ def anchored_runs(
         series.groupBy(*keys)
         .agg(F.expr(steps))
         .selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr(*keys, f"inline({stretches})")
-        .where("first.opens")
+        .selectExpr(*keys, f"posexplode(filter({stretches}, stretch -> stretch.first.opens)) AS (k, run)")
+        .selectExpr(*keys, "k + 1 AS run_no", "run.*")
     )
 
 

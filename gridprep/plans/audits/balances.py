@@ -1,5 +1,7 @@
 """Demand set against the catalogs, the installed power and the energy targets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def supply_margin(
     bus_id = ["case_id", "bus_id"]
     by_id = plants.where(IS_GENERATOR).groupBy(*bus_id).agg(F.sum("p_max").alias("threshold_mw"))
     installed = look_up(complete_buses(buses, "bus"), by_id, bus_id)
-    rates = within_stages(calendar, model.rates)
-    return hourly_statistics(model.shapes, rates, "stage", installed).selectExpr(
+    staged = replace(model, rates=within_stages(calendar, model.rates))
+    return hourly_statistics(staged, "stage", installed).selectExpr(
         *_BUS,
         "span AS stage",
         "threshold_mw AS installed_mw",

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.audits import balances
-from gridprep.plans.outages.plants import daily_limits
 from gridprep.plans.study import Study
 
 
@@ -22,8 +21,7 @@ def bus_supply_margin(spark: SparkSession, folder: str) -> DataFrame:
 def block_capacity_margin(spark: SparkSession, folder: str) -> DataFrame:
     """The power left after outages against system demand; a cover below 1 warns of a shortage."""
     study = Study(spark, folder)
-    limits = daily_limits(study.date_overrides, study.plants, study.calendar)
-    return balances.capacity_margin(study.bus_block_mw, limits, study.calendar)
+    return balances.capacity_margin(study.bus_block_mw, study.daily_limits, study.calendar)
 
 
 def stage_energy_balance(spark: SparkSession, folder: str) -> DataFrame:

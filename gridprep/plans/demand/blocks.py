@@ -1,6 +1,7 @@
 """Demand per block: industrial projects, planners' corrections and unserved-energy units."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from gridprep.functions.cells import as_integer, as_number, as_time
 from gridprep.functions.dates import first_hour_from
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import exprs, literal
-from gridprep.operators.joins import fan_out, look_up
+from gridprep.operators.joins import Lanes, look_up
+from gridprep.operators.overlay import WINDOW_DAYS, day_sets, touched_sets
 from gridprep.plans.calendars.stages import by_block
 from gridprep.plans.catalogs import entities
+from gridprep.plans.demand.model import LoadModel, block_energy
 from gridprep.plans.sheets import registry
 from gridprep.plans.sheets.extraction import sheet_rows
 
@@ -21,11 +24,12 @@ SHORTAGE_SHARES = {"_1": 0.05, "_2": 0.05, "_3": 0.10, "_4": 0.80}
 _BUS_BLOCK = ["case_id", "bus", "block"]
 
 
-def project_loads(cells: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Extra MW per bus and stage: each project counts for its share of the stage's hours."""
+def project_loads(cells: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
+    """Per bus, the ``projects``' extra MW by stage: each counts for its share of the stage's hours."""
     projects = sheet_rows(cells, registry.PROJECTS, start_time=as_time, end_time=as_time, mw=as_number)
     hours = projects.dropna().selectExpr(
         "case_id",
+        "row_no AS seq",
         "bus",
         "mw",
         f"{first_hour_from('start_time')} AS from_hour",
@@ -33,27 +37,38 @@ def project_loads(cells: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     shared = """least(to_hour, 24 * (unix_date(last_date) + 1))
         - greatest(from_hour, 24 * unix_date(start_date))"""
+    stages = day_sets(calendar, "start_date", "last_date", ["stage", "start_date", "last_date", "n_days"])
+    first_day, last_day = "floor(from_hour / 24)", "floor(to_hour / 24)"
+    # A project and a stage may share several windows, and count in the first of them.
+    opens_here = f"greatest({first_day}, unix_date(start_date)) - origin BETWEEN 0 AND {WINDOW_DAYS - 1}"
     return (
-        look_up(hours, calendar, ["case_id"])
-        .where(f"{shared} > 0")
+        touched_sets(hours, first_day, last_day, stages, lanes)
+        .where(f"{opens_here} AND {shared} > 0")
         .groupBy("case_id", "bus", "stage")
-        .agg(F.expr(f"sum(mw * ({shared}) / (24 * n_days)) AS project_mw"))
+        .agg(F.expr(f"sum(mw * ({shared}) / (24 * n_days)) AS mw"))
+        .groupBy("case_id", "bus")
+        .agg(F.expr("map_from_entries(collect_list(struct(stage, mw))) AS projects"))
     )
 
 
-def bus_block_mw(energy: DataFrame, projects: DataFrame) -> DataFrame:
-    """Mean MW per bus and block. Projects are added after rounding and create no rows."""
+def bus_block_mw(model: LoadModel, calendar: DataFrame, projects: DataFrame, bus_ranks: DataFrame) -> DataFrame:
+    """``block_energy`` with each bus's rank and mean MW. Projects are added after rounding and create no rows.
+
+    Ranks and projects are attached before the buses meet their blocks, so those rows are never shuffled.
+    """
+    bus = ["case_id", "bus"]
+    shapes = model.shapes.join(bus_ranks.join(projects, bus, "left"), bus)
+    carried = ["max(bus_rank) AS bus_rank", "nvl(max(projects[stage]), 0) AS project_mw"]
     return (
-        energy.join(projects, ["case_id", "bus", "stage"], "left")
-        .fillna({"project_mw": 0.0})
+        block_energy(replace(model, shapes=shapes), calendar, carried)
         .selectExpr("*", "round(mwh / n_period_hours + 1e-12, 2) AS base_mw")
         .selectExpr("*", "base_mw + project_mw AS mw")
     )
 
 
-def block_demand(bus_blocks: DataFrame, bus_ranks: DataFrame) -> DataFrame:
-    """``bus_block_mw`` with each bus's place in the simulator's order."""
-    return bus_blocks.join(bus_ranks, ["case_id", "bus"]).selectExpr(
+def block_demand(bus_blocks: DataFrame) -> DataFrame:
+    """The columns of ``bus_block_mw`` that are published."""
+    return bus_blocks.selectExpr(
         *_BUS_BLOCK,
         "stage",
         "label_month AS hydro_month",
@@ -100,6 +115,7 @@ def shortage_limits(
     calendar: DataFrame,
     plants: DataFrame,
     buses: DataFrame,
+    lanes: Lanes,
     shares: Mapping[str, float] = SHORTAGE_SHARES,
 ) -> DataFrame:
     """Power limits of every unserved-energy unit in every block, with the unit's ``seq``."""
@@ -115,7 +131,7 @@ def shortage_limits(
     demand = energy.groupBy("case_id", "bus").agg(by_block_number)
     located = look_up(look_up(units, bus_names, ["case_id", "bus_id"]), demand, ["case_id", "bus"], "left")
     return (
-        by_block(fan_out(located, calendar, ["plant"], sized_by=plants))
+        by_block(lanes.fan_out(located, calendar, "plant"))
         .selectExpr("*", "nvl(bus_mw[block] * share, 0) AS shed")
         .selectExpr(
             "case_id",

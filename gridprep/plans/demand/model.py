@@ -5,6 +5,7 @@ the day alone. Sums over days or over buses can therefore be taken on one factor
 meet. Only the hourly table itself ever has a row per bus and hour, and it is never shuffled.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions import dates
 from gridprep.functions.sql import array_of, exprs
-from gridprep.operators.joins import fan_out
+from gridprep.operators.joins import Lanes
 from gridprep.plans.calendars.stages import by_day, periods, within_stages
 from gridprep.plans.demand.shapes import SECTORS, by_slot
 
@@ -28,13 +29,14 @@ class LoadModel:
 
     shapes: DataFrame
     rates: DataFrame
+    lanes: Lanes
 
     def per_shape(self, timeline: DataFrame) -> DataFrame:
         """Every bus and hour of a case against the rows of its timeline."""
-        return fan_out(self.shapes, timeline, ["bus"], sized_by=self.shapes)
+        return self.lanes.fan_out(self.shapes, timeline, "bus")
 
 
-def load_model(shapes: DataFrame, energy_targets: DataFrame) -> LoadModel:
+def load_model(shapes: DataFrame, energy_targets: DataFrame, lanes: Lanes) -> LoadModel:
     """Find the MW per unit of weight that make each period consume its target.
 
     Every day of a period uses the weights of the month in which the period starts.
@@ -55,7 +57,7 @@ def load_model(shapes: DataFrame, energy_targets: DataFrame) -> LoadModel:
     )
     weighed = periods(energy_targets).join(totals.hint("merge"), "case_id", "left")
     days = by_day(weighed).selectExpr("*", f"{slot} AS slot")
-    return LoadModel(shapes, days.selectExpr("case_id", "period_seq", "cal_date", "slot", *rates))
+    return LoadModel(shapes, days.selectExpr("case_id", "period_seq", "cal_date", "slot", *rates), lanes)
 
 
 def hourly_bus_demand(model: LoadModel) -> DataFrame:
@@ -71,8 +73,8 @@ def hourly_bus_demand(model: LoadModel) -> DataFrame:
     )
 
 
-def block_energy(model: LoadModel, calendar: DataFrame) -> DataFrame:
-    """``mwh`` per bus and block.
+def block_energy(model: LoadModel, calendar: DataFrame, aggregates: Sequence[str] = ()) -> DataFrame:
+    """``mwh`` per bus and block, summed in the bus's lane, and further ``aggregates`` of the shapes.
 
     ``n_demand_hours`` counts the block's hours that have demand; ``n_period_hours`` counts such an
     hour once for each period that covers it.
@@ -89,16 +91,17 @@ def block_energy(model: LoadModel, calendar: DataFrame) -> DataFrame:
     return (
         model.per_shape(stage_rates)
         .selectExpr("*", f"{dates.local_block('n_blocks', 'hour_no')} AS local_block")
-        .groupBy(*stage, "first_block", "n_blocks", "bus", "local_block")
+        .groupBy(*stage, "first_block", "n_blocks", "lane", "bus", "local_block")
         .agg(
             *exprs(
                 f"sum({_TOTAL_MW}) AS mwh",
                 "sum(period_days) AS n_period_hours",
                 "sum(days) AS n_demand_hours",
+                *aggregates,
             )
         )
         .selectExpr(
-            "* EXCEPT (first_block, n_blocks, local_block, n_days)",
+            "* EXCEPT (first_block, n_blocks, lane, local_block, n_days)",
             "first_block + local_block - 1 AS block",
             f"element_at({dates.block_widths('n_blocks')}, local_block) * n_days AS n_hours",
         )

@@ -1,16 +1,21 @@
 """Statistics of each bus's hourly demand that are not linear: peaks, quantiles and excesses.
 
-They need every hourly value, but not as rows. Spark brings a bus's weights and its case's daily
-rates together, and their product is formed and summarised as one small matrix.
+They need every hourly value, but not as rows. Spark brings a lane's buses and one copy of its case's
+daily rates together, and their product is formed and summarised for many buses at once.
 """
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gridprep.functions.sql import array_of, exprs
-from gridprep.operators.joins import fan_out
+from gridprep.functions.dates import HOURS
+from gridprep.operators.joins import LANE
 from gridprep.plans.demand.model import LoadModel
 from gridprep.plans.demand.shapes import SECTORS
 from gridprep.sources.schemas import SHAPE_COLUMNS
@@ -18,61 +23,80 @@ from gridprep.sources.schemas import SHAPE_COLUMNS
 # Points of the load-duration curve, as percentiles of hourly demand.
 PERCENTILES = {"base_mw": 5, "median_mw": 50, "high_mw": 95}
 
-_STATISTICS = f"""array<struct<span int, n_hours int, peak_mw double, mean_mw double,
-    {", ".join(f"{name} double" for name in PERCENTILES)}, hours_above int, mwh_above double>>"""
+# The hourly values held at once, unless a single bus has more.
+BLOCK_VALUES = 1 << 20
+
+_STATISTICS = f"""case_id bigint, bus string, threshold_mw double, span int, n_hours int, peak_mw double,
+    mean_mw double, {", ".join(f"{name} double" for name in PERCENTILES)}, hours_above int, mwh_above double"""
 
 
-def hourly_statistics(
-    shapes: DataFrame, rates: DataFrame, span: str, thresholds: DataFrame | None = None
-) -> DataFrame:
-    """Statistics per bus and ``span``, an integer of each day in ``rates`` such as its stage.
+def hourly_statistics(model: LoadModel, span: str, thresholds: DataFrame | None = None) -> DataFrame:
+    """Statistics per bus and ``span``, an integer of each day of the model's rates such as its stage.
 
     Overlapping periods add up within an hour. ``hours_above`` and ``mwh_above`` refer to the
     bus's ``threshold_mw`` in ``thresholds``, or to 0.
     """
-    absent = f"array_repeat(0D, {len(SHAPE_COLUMNS)})"
-    weights = ", ".join(f"nvl(weights_{sector}, {absent})" for sector in SECTORS)
-    buses = shapes.groupBy("case_id", "bus").agg(
-        F.expr(f"flatten(collect_list(concat({weights}))) AS weights")
-    )
     if thresholds is None:
-        buses = buses.selectExpr("*", "0D AS threshold_mw")
+        shapes = model.shapes.selectExpr("*", "0D AS threshold_mw")
     else:
-        buses = buses.join(thresholds, ["case_id", "bus"], "left").fillna({"threshold_mw": 0.0})
-    term = array_of([span, "unix_date(cal_date)", "slot", *(f"rate_{sector}" for sector in SECTORS)])
-    days = rates.groupBy("case_id").agg(F.expr(f"flatten(sort_array(collect_list({term}))) AS terms"))
-    summarise = F.pandas_udf(_summarise_buses, _STATISTICS)
-    return (
-        fan_out(buses, days, ["bus"], sized_by=shapes)
-        .withColumn("statistics", summarise(*exprs("weights", "terms", "threshold_mw")))
-        .selectExpr("case_id", "bus", "threshold_mw", "inline_outer(statistics)")
+        shapes = model.shapes.join(thresholds, ["case_id", "bus"], "left").fillna({"threshold_mw": 0.0})
+    weights = ", ".join(f"nvl(weights_{sector}, array_repeat(0D, {len(SHAPE_COLUMNS)}))" for sector in SECTORS)
+    shapes = shapes.selectExpr("case_id", "bus", "hour_no", "threshold_mw", f"concat({weights}) AS weights")
+    rates = model.rates.selectExpr(
+        "case_id", f"{span} AS span", "unix_date(cal_date) AS day", "slot", *(f"rate_{sector}" for sector in SECTORS)
     )
+    schema = to_arrow_schema(StructType.fromDDL(_STATISTICS))
+
+    def summarise(lane_shapes: pa.Table, lane_rates: pa.Table) -> pa.Table:
+        parts = _summaries(lane_shapes, lane_rates) if len(lane_shapes) and len(lane_rates) else ()
+        return pa.Table.from_batches([pa.record_batch(part, schema=schema) for part in parts], schema).combine_chunks()
+
+    lanes = model.lanes.deal(shapes, "bus").groupBy(*LANE).cogroup(model.lanes.copy(rates).groupBy(*LANE))
+    return lanes.applyInArrow(summarise, _STATISTICS)
 
 
 def load_duration_quantiles(model: LoadModel) -> DataFrame:
     """Exact points of each bus's load-duration curve, per calendar year."""
-    return hourly_statistics(model.shapes, model.rates, "year(cal_date)").selectExpr(
+    return hourly_statistics(model, "year(cal_date)").selectExpr(
         "case_id", "bus", "span AS cal_year", "bigint(n_hours) AS n_hours", "peak_mw", "mean_mw", *PERCENTILES
     )
 
 
-def _summarise_buses(weights: pd.Series, terms: pd.Series, thresholds: pd.Series) -> pd.Series:
-    return pd.Series(map(_summarise, weights, terms, thresholds), dtype=object)
-
-
-def _summarise(weights: np.ndarray, terms: np.ndarray, threshold: float) -> list[dict]:
-    weights = np.where(np.isnan(weights), 0, weights).reshape(-1, len(SECTORS), len(SHAPE_COLUMNS))
-    span, day, slot, *rates = terms.reshape(-1, 3 + len(SECTORS)).T
-    by_term = np.einsum("hst,st->th", weights[:, :, slot.astype(int)], np.array(rates))
+def _summaries(shapes: pa.Table, rates: pa.Table) -> Iterator[dict]:
+    """The columns of the statistics, for a block of buses and one span at a time."""
+    rates = rates.sort_by([(name, "ascending") for name in rates.column_names])
+    span, day, slot = (rates[name].to_numpy() for name in ("span", "day", "slot"))
+    by_sector = np.array([rates[f"rate_{sector}"].to_numpy() for sector in SECTORS])
     day_starts = np.flatnonzero(np.r_[True, (np.diff(span) != 0) | (np.diff(day) != 0)])
     spans, span_starts = np.unique(span[day_starts], return_index=True)
-    summaries = []
-    for number, days in zip(spans, np.split(np.add.reduceat(by_term, day_starts), span_starts[1:])):
-        mw = np.sort(days, axis=None)
-        excess = mw[mw > threshold] - threshold
-        summaries.append(
-            {"span": int(number), "n_hours": len(mw), "peak_mw": mw[-1], "mean_mw": mw.mean()}
-            | {name: mw[(percent * len(mw) - 1) // 100] for name, percent in PERCENTILES.items()}
-            | {"hours_above": len(excess), "mwh_above": excess.sum()}
-        )
-    return summaries
+
+    shapes = shapes.sort_by("bus")
+    bus_nos = pc.rank(shapes["bus"], tiebreaker="dense").to_numpy().astype(np.int64) - 1
+    per_block = max(BLOCK_VALUES // (len(HOURS) * len(rates)), 1)
+    cuts = np.searchsorted(bus_nos, range(0, bus_nos[-1] + 1 + per_block, per_block))
+    for start, end in itertools.pairwise(cuts):
+        rows = shapes[start:end]
+        _, firsts, buses = np.unique(bus_nos[start:end], return_index=True, return_inverse=True)
+        weights = pc.list_flatten(rows["weights"]).fill_null(0).to_numpy().reshape(len(rows), len(SECTORS), -1)
+        mw = np.full((len(firsts), len(HOURS), len(day_starts)), np.nan)
+        by_term = np.einsum("hst,st->ht", weights[:, :, slot], by_sector)
+        mw[buses, rows["hour_no"].to_numpy() - 1] = np.add.reduceat(by_term, day_starts, axis=1)
+        identity = {name: rows[name].take(firsts).combine_chunks() for name in ("case_id", "bus", "threshold_mw")}
+        for number, days in zip(spans, np.split(mw, span_starts[1:], axis=2), strict=True):
+            n_hours = np.bincount(buses) * days.shape[2]
+            statistics = _statistics(days.reshape(len(firsts), -1), n_hours, identity["threshold_mw"].to_numpy())
+            yield identity | {"span": np.full(len(firsts), number)} | statistics
+
+
+def _statistics(mw: np.ndarray, n_hours: np.ndarray, thresholds: np.ndarray) -> dict[str, np.ndarray]:
+    """Summarise each row of ``mw``, in which NaN stands for the hours that a bus lacks."""
+    ordered, buses = np.sort(mw, axis=1), np.arange(len(mw))
+    excess = np.fmax(ordered - thresholds[:, None], 0)
+    return {
+        "n_hours": n_hours,
+        "peak_mw": ordered[buses, n_hours - 1],
+        "mean_mw": np.nansum(ordered, axis=1) / n_hours,
+        **{name: ordered[buses, (percent * n_hours - 1) // 100] for name, percent in PERCENTILES.items()},
+        "hours_above": np.count_nonzero(excess, axis=1),
+        "mwh_above": excess.sum(axis=1),
+    }

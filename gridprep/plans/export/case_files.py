@@ -9,7 +9,6 @@ from gridprep.plans.export import calendar_files, catalog_files, series_files, w
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
 from gridprep.plans.forecast.model import stage_flows_in_mode
-from gridprep.plans.outages import plants
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
@@ -116,8 +115,7 @@ class CaseFiles:
 
     def plant_outage_blocks(self) -> DataFrame:
         study = self.study
-        outages = plants.outage_blocks(study.block_ranges, study.plants, study.calendar)
-        return series_files.plant_outage_file(outages, study.shortage_limits, study.cases)
+        return series_files.plant_outage_file(study.plant_outage_blocks, study.shortage_limits, study.cases)
 
     def scenario_index(self) -> DataFrame:
         index = assignment.scenario_index(self.study.usable_stages, self.options.scenario_rules())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gridprep.functions.sql import array_of, exprs
-from gridprep.operators.joins import look_up
+from gridprep.operators.joins import Lanes, look_up
 from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.forecast.bands import KINDS
@@ -43,14 +43,13 @@ def conditioned(
     return _read_at_source(chosen)
 
 
-def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataFrame:
+def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """The four observed flows of each stochastic plant, the same in all its scenarios."""
     observations = array_of(f"observed_{stage}" for stage in range(1, EARLY_STAGES + 1))
     stages = slice_stages(calendar, take=EARLY_STAGES).select("case_id", "stage")
-    flows = look_up(plants_by_name(plants, "stochastic"), stages, ["case_id"]).selectExpr(
-        *PLANT, "stage", f"element_at({observations}, stage) AS q"
-    )
-    return series.select(*SERIES).join(flows, PLANT)
+    stochastic = plants_by_name(plants, "stochastic").selectExpr(*PLANT, f"{observations} AS observations")
+    flows = lanes.fan_out(series.select(*SERIES).join(stochastic, PLANT), stages, "plant")
+    return flows.selectExpr(*SERIES, "stage", "element_at(observations, stage) AS q")
 
 
 def _with_maps(flows: DataFrame, maps: DataFrame) -> DataFrame:

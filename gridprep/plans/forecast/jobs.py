@@ -54,7 +54,7 @@ def first_weeks_conditioned(spark: SparkSession, folder: str) -> DataFrame:
 def first_weeks_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """The first four stages' flows of a monthly programme: observations replace all scenarios."""
     study = Study(spark, folder)
-    return first_weeks.observed(series.series_keys(study.inflows), study.plants, study.calendar)
+    return first_weeks.observed(series.series_keys(study.inflows), study.plants, study.calendar, study.flow_lanes)
 
 
 def block_inflows_forecast(spark: SparkSession, folder: str) -> DataFrame:

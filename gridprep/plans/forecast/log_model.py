@@ -1,6 +1,6 @@
 """A log-normal model of the first four stages' flows, and flows conditioned on an observation.
 
-Every window here spans the scenarios of one plant, and all of them share one partitioning.
+Every window here spans the scenarios of one plant, and none leaves the lane that the plant was dealt to.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.dates import hydro_month
 from gridprep.functions.numeric import normal_cdf
 from gridprep.functions.sql import exprs, let
-from gridprep.operators.joins import look_up
+from gridprep.operators.joins import LANE, Lanes
 from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.inflows.series import (
@@ -33,6 +33,8 @@ SPLICED_FLOW = weekly_flow(
     "weekly", f"IF(week.month_index + 1 < {hydro_month('case_start')}, {SECOND_YEAR}, {FIRST_YEAR})"
 )
 
+_PER_PLANT = f"PARTITION BY {', '.join(LANE)}, plant"
+
 _MOMENTS = {
     "n_scenarios": "count(q)",
     "q_min": "min(q)",
@@ -50,14 +52,15 @@ _RHO = f"""CASE WHEN stage = 1 THEN NULL
     ELSE 0D END AS rho"""
 
 
-def early_flows(series: DataFrame, calendar: DataFrame) -> DataFrame:
+def early_flows(series: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """The mean spliced flow ``q`` of each series in each of the first four stages."""
     stages = stage_weeks(slice_stages(calendar, take=EARLY_STAGES))
     # Averaging the differences from the first week returns a constant flow exactly.
     mean = f"base + {flow_days(f'{SPLICED_FLOW} - base')} / n_days"
     first_week = let("week", "weeks[0]", SPLICED_FLOW)
-    return look_up(series, stages, ["case_id"]).selectExpr(
+    return lanes.join(series, stages).selectExpr(
         *SERIES,
+        "lane",
         "stage",
         "cal_month",
         "month(case_start) AS start_month",
@@ -70,7 +73,7 @@ def log_model(early: DataFrame) -> DataFrame:
     moments = (f"{moment} AS {name}" for name, moment in _MOMENTS.items())
     return (
         _with_logs(early)
-        .groupBy(*PLANT, "stage")
+        .groupBy(*LANE, "plant", "stage")
         .agg(*exprs(*moments))
         .where("n_scenarios > 0")
         .selectExpr(
@@ -99,7 +102,7 @@ def conditioned_flows(early: DataFrame, plants: DataFrame) -> DataFrame:
         *PLANT, "observed_1", "first_week_inflow", "weekly_stats", "week2_forecast"
     )
     score = f"""max(IF(stage = 1, ({_log("observed_1")} - mu) / sigma, NULL))
-        OVER (PARTITION BY case_id, plant)"""
+        OVER ({_PER_PLANT})"""
     shift = "IF(rho = 0, 0, rho * observed_score * sigma)"
     conditioned = f"exp(mu + {shift} + sqrt(greatest(1 - rho * rho, 0)) * (y - mu))"
     applies = """q IS NOT NULL AND observed_1 IS NOT NULL AND weekly_stats
@@ -127,17 +130,10 @@ def _log(flow: str) -> str:
 
 
 def _with_logs(early: DataFrame) -> DataFrame:
-    first_y = f"max(IF(stage = 1, y, NULL)) OVER (PARTITION BY {', '.join(SERIES)})"
-    return (
-        early.repartition(*PLANT)
-        .selectExpr("*", f"{_log('q')} AS y")
-        .selectExpr("*", f"{first_y} AS first_y")
-    )
+    first_y = f"max(IF(stage = 1, y, NULL)) OVER ({_PER_PLANT}, scenario)"
+    return early.selectExpr("*", f"{_log('q')} AS y").selectExpr("*", f"{first_y} AS first_y")
 
 
 def _with_model(early: DataFrame) -> DataFrame:
-    moments = (
-        f"{moment} OVER (PARTITION BY case_id, plant, stage) AS {name}"
-        for name, moment in _MOMENTS.items()
-    )
+    moments = (f"{moment} OVER ({_PER_PLANT}, stage) AS {name}" for name, moment in _MOMENTS.items())
     return _with_logs(early).selectExpr("*", *moments).selectExpr("*", _SIGMA, _RHO)

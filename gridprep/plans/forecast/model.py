@@ -26,10 +26,10 @@ class FourWeekModel:
     @classmethod
     def of(cls, study: Study) -> "FourWeekModel":
         """The model over just the flows that it needs."""
-        return cls(study, study.reusable(flow_series(study.inflows, (FIRST_YEAR, SECOND_YEAR))))
+        return cls(study, study.reusable(flow_series(study.inflows, study.flow_lanes, (FIRST_YEAR, SECOND_YEAR))))
 
     def early_flows(self) -> DataFrame:
-        return log_model.early_flows(self.series, self.study.calendar)
+        return log_model.early_flows(self.series, self.study.calendar, self.study.flow_lanes)
 
     def conditioned_flows(self) -> DataFrame:
         return log_model.conditioned_flows(self.early_flows(), self.study.plants)
@@ -49,14 +49,14 @@ class FourWeekModel:
             season = melt_season(study.calendar)
             return first_weeks.conditioned(self.conditioned_flows(), self.maps(), season, study.flags)
         if mode == "observed":
-            return first_weeks.observed(self.series, study.plants, study.calendar)
+            return first_weeks.observed(self.series, study.plants, study.calendar, study.flow_lanes)
         raise ValueError(f"No such mode: {mode}")
 
 
 def stage_flows_in_mode(study: Study, mode: Mode | None) -> DataFrame:
     """``stage_flows`` whose first stages come from the model or, without a mode, from the sheet."""
-    series = flow_series(study.inflows)
+    series = flow_series(study.inflows, study.flow_lanes)
     if mode is None:
-        return stage_flows(series, study.calendar)
+        return stage_flows(series, study.calendar, study.flow_lanes)
     series = materialize(series)
-    return stage_flows(series, study.calendar, FourWeekModel(study, series).first_weeks(mode))
+    return stage_flows(series, study.calendar, study.flow_lanes, FourWeekModel(study, series).first_weeks(mode))

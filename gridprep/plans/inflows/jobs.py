@@ -16,14 +16,14 @@ def block_inflows(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     study, output = Study(spark, folder), Output(spark, out_dir)
     output.report("rejected_cases", study.rejected_cases)
-    flows = series.stage_flows(series.flow_series(study.inflows), study.calendar)
+    flows = series.stage_flows(series.flow_series(study.inflows, study.flow_lanes), study.calendar, study.flow_lanes)
     return output.replace_cases("block_inflows", series.block_inflows(flows), study.stage_sheet)
 
 
 def daily_inflows(spark: SparkSession, folder: str) -> DataFrame:
     """Every scenario's flow per plant and stage day."""
     study = Study(spark, folder)
-    return series.daily_inflows(study.inflows, study.calendar)
+    return series.daily_inflows(study.inflows, study.calendar, study.flow_lanes)
 
 
 def inflow_completeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +46,4 @@ def simulation_water_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """The water that each simulation receives per hydrological year, ranked from wet to dry."""
     study = Study(spark, folder)
     index = scenario_index(study.usable_stages)
-    return statistics.simulation_volumes(study.inflows, study.calendar, index)
+    return statistics.simulation_volumes(study.inflows, study.calendar, study.flow_lanes, index)

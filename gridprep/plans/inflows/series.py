@@ -2,7 +2,8 @@
 
 The inflow table is by far the largest input. Its first step folds flows into arrays of twelve on
 the map side, which also absorbs rows delivered twice. Stages then read those arrays through a few
-(week, number of days) weights, so no step has a row per scenario and day.
+(week, number of days) weights, so no step has a row per scenario and day. A second shuffle deals the
+plants into lanes, where they stay for their series, the calendar and the forecast model.
 
 The largest unit held in one place is one plant of one case, at 48 flows per scenario and source.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.dates import WEEKS_PER_MONTH, WEEKS_PER_YEAR, weeks_between
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, one_of
-from gridprep.operators.joins import look_up
+from gridprep.operators.joins import LANE, Lanes
 
 # Sources of flows: explicit values for the first stages, the first year, the second, and history.
 EXPLICIT, FIRST_YEAR, SECOND_YEAR, HISTORY = SOURCES = range(4)
@@ -48,8 +49,8 @@ def folded_flows(inflows: DataFrame) -> DataFrame:
     )
 
 
-def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataFrame:
-    """One row per plant and scenario that has first-year flows.
+def flow_series(inflows: DataFrame, lanes: Lanes, sources: Collection[int] = SOURCES) -> DataFrame:
+    """One row per plant and scenario that has first-year flows, in its plant's ``lane``.
 
     ``weekly`` holds the flows of the given sources, to be read with ``weekly_flow``.
     """
@@ -57,9 +58,8 @@ def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataF
     slot = f"nvl({WEEKS_PER_MONTH} * source_no + week_in_month, -1 - source_no)"
     weekly = array_of(f"by_slot[{index}]" for index in range(WEEKS_PER_MONTH * len(SOURCES)))
     return (
-        folded_flows(inflows.where(one_of("source_no", sources)))
-        .repartition(*PLANT)
-        .groupBy(*SERIES)
+        lanes.deal(folded_flows(inflows.where(one_of("source_no", sources))), "plant")
+        .groupBy(*SERIES, "lane")
         .agg(
             *exprs(
                 f"map_from_entries(collect_list(struct({slot}, months))) AS by_slot",
@@ -67,7 +67,7 @@ def flow_series(inflows: DataFrame, sources: Collection[int] = SOURCES) -> DataF
             )
         )
         .where("seq IS NOT NULL")
-        .selectExpr(*SERIES, "seq", f"{weekly} AS weekly")
+        .selectExpr(*SERIES, "lane", "seq", f"{weekly} AS weekly")
     )
 
 
@@ -98,7 +98,9 @@ def flow_days(flow: str) -> str:
     return f"aggregate(weeks, 0D, (total, week) -> total + ({flow}) * week.n_days)"
 
 
-def stage_flows(series: DataFrame, calendar: DataFrame, first_weeks: DataFrame | None = None) -> DataFrame:
+def stage_flows(
+    series: DataFrame, calendar: DataFrame, lanes: Lanes, first_weeks: DataFrame | None = None
+) -> DataFrame:
     """Per plant and stage, the rounded mean ``flows`` of its ascending ``scenarios``.
 
     In the first stages an explicit value replaces the mean. Where ``first_weeks`` has a row for
@@ -109,9 +111,9 @@ def stage_flows(series: DataFrame, calendar: DataFrame, first_weeks: DataFrame |
     flow = f"coalesce({explicit}, {flow_days(weekly_flow('one.weekly', 'source_no'))} / n_days)"
     if first_weeks is not None:
         chosen = F.expr("map_from_entries(collect_list(struct(stage, q))) AS chosen")
-        series = series.join(first_weeks.groupBy(*SERIES).agg(chosen), SERIES, "left")
+        series = lanes.deal(series.drop("lane").join(first_weeks.groupBy(*SERIES).agg(chosen), SERIES, "left"), "plant")
         flow = f"IF(map_contains_key(one.chosen, stage), one.chosen[stage], {flow})"
-    return look_up(_by_plant(series), stage_weeks(calendar), ["case_id"]).selectExpr(
+    return lanes.join(_by_plant(series), stage_weeks(calendar)).selectExpr(
         "* EXCEPT (series, weeks)",
         "series.scenario AS scenarios",
         f"transform(transform(series, one -> {flow}), q -> {rounded('q', 2)}) AS flows",
@@ -124,14 +126,14 @@ def block_inflows(flows: DataFrame) -> DataFrame:
     return flows.selectExpr(*PLANT, blocks, "stage", "hydro_month", "flows")
 
 
-def daily_inflows(inflows: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_inflows(inflows: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """All scenarios' flows of a plant on each stage day; they are gathered once per week."""
-    series = flow_series(inflows, WEEKLY_SOURCES)
+    series = flow_series(inflows, lanes, WEEKLY_SOURCES)
     days = "explode(sequence(week.first_date, date_add(week.first_date, week.n_days - 1))) AS cal_date"
     flows = f"transform(series, one -> {weekly_flow('one.weekly', 'source_no')})"
     gathered = f"transform(weeks, week -> named_struct('week', week, 'flows', {flows}))"
     return (
-        look_up(_by_plant(series), stage_weeks(calendar), ["case_id"])
+        lanes.join(_by_plant(series), stage_weeks(calendar))
         .selectExpr(*PLANT, "stage", "source_no", f"inline({gathered})")
         .selectExpr(*PLANT, "stage", days, "week.week_no", "source_no", "flows")
     )
@@ -139,8 +141,8 @@ def daily_inflows(inflows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _by_plant(series: DataFrame) -> DataFrame:
     """One row per plant, with its ``series`` by ascending scenario and its first ``seq``."""
-    fields = ", ".join(column for column in series.columns if column not in (*PLANT, "seq"))
+    fields = ", ".join(column for column in series.columns if column not in (*LANE, "plant", "seq"))
     by_scenario = "(a, b) -> int(signum(bigint(a.scenario) - b.scenario))"
-    return series.groupBy(*PLANT).agg(
+    return series.groupBy(*LANE, "plant").agg(
         *exprs(f"array_sort(collect_list(struct({fields})), {by_scenario}) AS series", "min(seq) AS seq")
     )

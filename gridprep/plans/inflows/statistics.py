@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.dates import WEEKS_PER_YEAR
 from gridprep.functions.numeric import rounded
 from gridprep.functions.sql import array_of, exprs, literal
-from gridprep.operators.joins import look_up, spread
+from gridprep.operators.joins import Lanes, look_up, spread
 from gridprep.plans.inflows.series import (
     HISTORY,
     HM3_PER_FLOW_DAY,
@@ -127,14 +127,14 @@ def _classify(scenarios: pa.Table) -> pa.Table:
     return pa.table({**identity, "mean_flow": mean_flow, "class_no": class_no})
 
 
-def simulation_volumes(inflows: DataFrame, calendar: DataFrame, index: DataFrame) -> DataFrame:
+def simulation_volumes(inflows: DataFrame, calendar: DataFrame, lanes: Lanes, index: DataFrame) -> DataFrame:
     """The water that each simulation of the scenario ``index`` receives per hydro year.
 
     Plants are summed per scenario first, so simulations never meet individual plants.
     """
     key = ["case_id", "stage", "scenario"]
     totals = (
-        stage_flows(flow_series(inflows), calendar)
+        stage_flows(flow_series(inflows, lanes), calendar, lanes)
         .selectExpr("case_id", "stage", "n_days", "inline(arrays_zip(scenarios, flows)) AS (scenario, q)")
         .groupBy(*key)
         .agg(*exprs("sum(rint(100 * q) * n_days) AS hundredths", "count(q) AS n_flows"))

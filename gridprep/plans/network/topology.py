@@ -1,12 +1,14 @@
 """What the links in the catalogs connect: river cascades and grid islands."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridprep.operators.chains import follow_chains
 from gridprep.operators.components import connected_components
-from gridprep.operators.joins import fan_out, look_up
+from gridprep.operators.joins import Lanes, look_up
 from gridprep.operators.ordering import first_per
 from gridprep.plans.catalogs.entities import IS_HYDRO, complete_lines
+from gridprep.sources.workspace import materialize
 
 
 def river_cascades(plants: DataFrame) -> DataFrame:
@@ -33,26 +35,46 @@ def river_cascades(plants: DataFrame) -> DataFrame:
 
 
 def grid_islands(
-    buses: DataFrame, grid_lines: DataFrame, line_stages: DataFrame, calendar: DataFrame
+    buses: DataFrame, grid_lines: DataFrame, line_stages: DataFrame, calendar: DataFrame, lanes: Lanes
 ) -> DataFrame:
-    """For each stage and bus, the group of buses that operative lines connect it to."""
+    """For each stage and bus, the group of buses that operative lines connect it to.
+
+    The lines that are always operative join the buses into *cores*, once per case. Only the lines
+    that change status, and only between different cores, are then followed stage by stage.
+    """
     bus_ids = buses.dropna().select("case_id", "bus_id").distinct()
-    lines = complete_lines(grid_lines).selectExpr(
-        "case_id", "line_name", "bus_a AS a", "bus_b AS b", "operative AS nominal"
-    )
-    for end in ("a", "b"):
+    lines = complete_lines(grid_lines).selectExpr("case_id", "line_name", "bus_a AS a", "bus_b AS b", "operative")
+    for end in "ab":
         lines = look_up(lines, bus_ids.toDF("case_id", end), ["case_id", end], "left_semi")
-    stages = calendar.select("case_id", "stage")
-    key = ["case_id", "line_name", "stage"]
-    links = (
-        fan_out(lines, stages, ["line_name"], sized_by=grid_lines)
-        .join(line_stages.select(*key, "operative"), key, "left")
-        .where("nvl(operative, nominal)")
-        .select("case_id", "stage", "a", "b")
+    line = ["case_id", "line_name"]
+    statuses = line_stages.groupBy(*line).agg(
+        F.bool_and("operative").alias("always"), F.collect_list(F.when(F.col("operative"), F.col("stage"))).alias("stages")
     )
-    lone = fan_out(bus_ids, stages, ["bus_id"], sized_by=buses).selectExpr(
-        "case_id", "stage", "bus_id AS a", "bus_id AS b"
+    lines = materialize(lines.join(statuses, line, "left").withColumn("always", F.coalesce("always", "operative")))
+
+    stable = lines.where("always").select("case_id", "a", "b").union(bus_ids.select("*", "bus_id"))
+    cores = materialize(connected_components(stable, ["case_id"]).withColumnRenamed("lowest", "core"))
+    members = look_up(cores, _joined_cores(lines.where("NOT always"), cores), ["case_id", "core"], "left")
+    return lanes.fan_out(members, calendar.select("case_id", "stage"), "node").selectExpr(
+        "case_id",
+        "stage",
+        "node AS bus_id",
+        "nvl(islands[stage].lowest, core) AS island_id",
+        "nvl(islands[stage].n_buses, size) AS island_size",
     )
-    return connected_components(links.unionByName(lone), ["case_id", "stage"]).selectExpr(
-        "case_id", "stage", "node AS bus_id", "lowest AS island_id", "size AS island_size"
+
+
+def _joined_cores(switching: DataFrame, cores: DataFrame) -> DataFrame:
+    """Per core, its ``islands`` in the stages where some switching line links it to another core."""
+    for end in "ab":
+        ends = cores.selectExpr("case_id", f"node AS {end}", "core")
+        switching = look_up(switching, ends, ["case_id", end]).drop(end).withColumnRenamed("core", end)
+    links = switching.where("a <> b").selectExpr("case_id", "explode(stages) AS stage", "a", "b")
+    sizes = cores.where("node = core").select("case_id", "node", "size")
+    linked = connected_components(links, ["case_id", "stage"]).drop("size").join(sizes, ["case_id", "node"])
+    island = ["case_id", "stage", "lowest"]
+    return (
+        look_up(linked, linked.groupBy(*island).agg(F.sum("size").alias("n_buses")), island)
+        .groupBy("case_id", F.col("node").alias("core"))
+        .agg(F.expr("map_from_entries(collect_list(struct(stage, struct(lowest, n_buses)))) AS islands"))
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from gridprep.functions.numeric import rounded, weighted_mean
+from gridprep.operators.joins import Lanes
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.outages.overrides import overridden, overrides_on, stage_summary
 
 
-def stage_costs(date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataFrame:
+def stage_costs(date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """The mean daily cost in each stage that an override moves off the nominal cost.
 
     An override counts as a change even if later ones hide it. Some cost differs from nominal
@@ -23,6 +24,7 @@ def stage_costs(date_overrides: DataFrame, plants: DataFrame, calendar: DataFram
         overrides,
         overridden(nominal, overrides),
         calendar,
+        lanes,
         summaries=["min(unit_cost) AS lowest", "max(unit_cost) AS highest"],
         aggregates=[
             f"{weighted_mean('unit_cost', 'n_days')} AS unit_cost",

@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.plans.outages import lines, names, overrides, plants, reservoirs
+from gridprep.plans.outages import overrides, plants
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 from gridprep.sources.workspace import materialize
 
 
 def _report_unknown_names(study: Study, sheet: str, out_dir: str | None) -> None:
-    entries = names.line_entries(study.grid_lines) if sheet == "line" else names.plant_entries(study.plants)
-    uses = names.uses_in(study.date_overrides.where(f"sheet = '{sheet}'"), "date_overrides")
-    Output(study.spark, out_dir).report("unknown_names", names.checked_names(uses, entries).where(names.UNKNOWN))
+    Output(study.spark, out_dir).report("unknown_names", study.unknown_names([("date_overrides", sheet)]))
 
 
 def stage_costs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -30,7 +28,7 @@ def reservoir_bounds(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 def reservoir_bound_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each reservoir's bounds as editable ranges of stages."""
-    return reservoirs.bound_runs(Study(spark, folder).reservoir_bounds)
+    return Study(spark, folder).reservoir_bound_runs.drop("run_no")
 
 
 def soft_minimums(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +45,7 @@ def line_availability(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def line_outage_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Line availability as editable ranges of blocks."""
-    return lines.outage_runs(Study(spark, folder).line_stages)
+    return Study(spark, folder).line_outage_runs.drop("run_no")
 
 
 def line_outage_blocks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -59,14 +57,12 @@ def line_outage_blocks(spark: SparkSession, folder: str, out_dir: str | None = N
 
 def plant_outage_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Plants' block ranges as power limits per block, keeping their passes."""
-    study = Study(spark, folder)
-    return plants.outage_blocks(study.block_ranges, study.plants, study.calendar)
+    return Study(spark, folder).plant_outage_blocks
 
 
 def plant_daily_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Every generator's power limits on each day, with the five outage sheets laid over them."""
-    study = Study(spark, folder)
-    return plants.daily_limits(study.date_overrides, study.plants, study.calendar)
+    return Study(spark, folder).daily_limits
 
 
 def renewable_hourly_power(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from gridprep.functions.numeric import integers_between, rounded, weighted_mean
-from gridprep.functions.sql import exprs
-from gridprep.operators.joins import look_up
-from gridprep.operators.overlay import NOMINAL_LAYER
+from gridprep.functions.numeric import rounded, weighted_mean
+from gridprep.operators.joins import Lanes, look_up
+from gridprep.operators.overlay import NOMINAL_LAYER, blocks_in_force
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from gridprep.plans.catalogs.entities import complete_lines
 from gridprep.plans.outages.overrides import overridden, overrides_on, stage_summary
@@ -19,7 +18,7 @@ _LINE = ["case_id", "line_name"]
 _VALUES = (*LIMITS, "operative")
 
 
-def line_stages(date_overrides: DataFrame, grid_lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def line_stages(date_overrides: DataFrame, grid_lines: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """Limits and status in every stage, with its blocks, of each line that has an override.
 
     Limits are means over the operative days only. A stage is operative if at least half of its
@@ -32,6 +31,7 @@ def line_stages(date_overrides: DataFrame, grid_lines: DataFrame, calendar: Data
         overrides,
         overridden(nominal, overrides),
         calendar,
+        lanes,
         [
             f"int(sum({up_days})) AS up_days",
             *(f"nvl({weighted_mean(limit, up_days)}, 0) AS {limit}" for limit in LIMITS),
@@ -53,7 +53,7 @@ def line_stages(date_overrides: DataFrame, grid_lines: DataFrame, calendar: Data
 
 
 def outage_runs(stages: DataFrame) -> DataFrame:
-    """``line_stages`` as ranges of blocks. Only a changed stage opens a run; any may extend it."""
+    """``line_stages`` as numbered ranges of blocks. Only a changed stage opens a run; any may extend it."""
 
     def continues(first: str, row: str) -> str:
         close = f"{_limit_gap(f'{first}.', f'{row}.')} < {LIMIT_TOLERANCE}D"
@@ -61,6 +61,7 @@ def outage_runs(stages: DataFrame) -> DataFrame:
 
     return anchored_runs(stages, _LINE, "stage", continues, opens="changed").selectExpr(
         *_LINE,
+        "run_no",
         "first.first_block",
         "last.last_block",
         *(f"IF(first.operative, first.{limit}, 0D) AS {limit}" for limit in LIMITS),
@@ -71,28 +72,19 @@ def outage_runs(stages: DataFrame) -> DataFrame:
 def outage_blocks(
     runs: DataFrame, block_ranges: DataFrame, grid_lines: DataFrame, cases: DataFrame
 ) -> DataFrame:
-    """Computed ``runs`` merged block by block with the manual ranges, of which the last wins.
+    """``outage_runs``, perhaps edited, merged block by block with the manual ranges.
 
-    A manual value that merely restates the nominal one is dropped, unless it cancels a computed
-    outage. A line left without blocks keeps one row, block 0.
+    The last manual range wins, or else the run with the highest number. A manual value that merely
+    restates the nominal one is dropped, unless it cancels a run. A line left without blocks keeps
+    one row, block 0.
     """
-    bounds = ("first_block", "last_block")
-    manual = block_ranges.where("sheet = 'line' AND entity IS NOT NULL").selectExpr(
-        "case_id", "entity AS line_name", "seq", *bounds, *LIMITS, "operative IS TRUE AS operative"
-    )
-    winners = (f"IF(max(seq) IS NULL, max({v}), max_by({v}, seq)) AS {v}" for v in _VALUES)
-    blocks = (
-        look_up(manual, cases, ["case_id"], "left_semi")
-        .unionByName(runs, allowMissingColumns=True)
-        .selectExpr("*", f"explode({integers_between(*bounds)}) AS block")
-        .groupBy(*_LINE, "block")
-        .agg(
-            *exprs(
-                *winners,
-                "IF(max(seq) IS NULL, 'computed', 'manual') AS origin",
-                "bool_or(seq IS NULL) AS was_computed",
-            )
-        )
+    bounds, status = ("first_block", "last_block"), "operative IS TRUE AS operative"
+    manual = block_ranges.where("sheet = 'line'").selectExpr("case_id", "entity", "1 AS layer", "seq", *bounds, *LIMITS, status)
+    limits = (f"IF(operative, {limit}, 0D)" for limit in LIMITS)
+    computed = runs.selectExpr(*_LINE, "0", "run_no", *bounds, *limits, status)
+    ranges = look_up(manual.union(computed).where("entity IS NOT NULL"), cases, ["case_id"], "left_semi")
+    blocks = blocks_in_force(ranges, _VALUES).selectExpr(
+        "* EXCEPT (entity)", "entity AS line_name", "IF(layer = 0, 'computed', 'manual') AS origin"
     )
     nominal = complete_lines(grid_lines).selectExpr(
         *_LINE, *(f"{limit} AS nominal_{limit}" for limit in LIMITS)
@@ -102,7 +94,7 @@ def outage_blocks(
         keys=_LINE,
         order="block",
         values=[*_VALUES, "origin"],
-        keep=f"""NOT operative OR was_computed OR nominal_limit_ab IS NULL
+        keep=f"""NOT operative OR on_base OR nominal_limit_ab IS NULL
             OR {_limit_gap("", "nominal_")} > {LIMIT_TOLERANCE}D""",
     )
 

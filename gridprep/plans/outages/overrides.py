@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridprep.functions.sql import exprs, one_of, translated
-from gridprep.operators.joins import look_up
+from gridprep.operators.joins import Lanes, look_up
 from gridprep.operators.overlay import day_sets, days_in_force, over_nominal
 from gridprep.plans.sheets.registry import OUTAGE_RANKS
 
@@ -39,6 +39,7 @@ def stage_summary(
     overrides: DataFrame,
     nominal: DataFrame,
     calendar: DataFrame,
+    lanes: Lanes,
     aggregates: Sequence[str],
     summaries: Sequence[str] = (),
 ) -> DataFrame:
@@ -50,7 +51,7 @@ def stage_summary(
     labels = ["stage", "hydro_month", "first_block", "last_block"]
     horizon = day_sets(calendar, "start_date", "last_date", labels)
     return (
-        days_in_force(over_nominal(overrides, nominal), horizon, overrides, summaries)
+        days_in_force(over_nominal(overrides, nominal), horizon, lanes, summaries)
         .selectExpr("*", "bit_count(days) AS n_days")
         .groupBy("case_id", "entity", *labels)
         .agg(*exprs("min(layer) = 0 AS known", *aggregates))

@@ -7,7 +7,7 @@ from gridprep.functions.cells import as_integer, as_number
 from gridprep.functions.dates import HOURS
 from gridprep.functions.numeric import integers_between, rounded_as_displayed
 from gridprep.functions.sql import labels_where, literal, one_of, translated
-from gridprep.operators.joins import look_up, spread
+from gridprep.operators.joins import Lanes, look_up, spread
 from gridprep.operators.ordering import last_per, number_passes
 from gridprep.operators.overlay import (
     NOMINAL_LAYER,
@@ -27,14 +27,11 @@ POWERS = ("p_min", "p_max")
 _PLANT = ["case_id", "plant"]
 
 
-def outage_blocks(block_ranges: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Block ranges expanded to one row per block. Overlaps stay, told apart by ``pass_no``."""
+def outage_ranges(block_ranges: DataFrame, plants: DataFrame) -> DataFrame:
+    """The block ranges that have both bounds and name a simulated plant, with their powers rounded."""
     known = plants.where(f"{IS_SIMULATED} AND plant_type <> 'F'").selectExpr(
         "case_id", "trim(plant) AS plant"
     )
-    block_months = by_block(calendar).groupBy("case_id").agg(
-        F.expr("sort_array(collect_list(struct(block, label_month))).label_month AS months")
-    )
     ranges = (
         block_ranges.where("sheet = 'plant' AND first_block IS NOT NULL AND last_block IS NOT NULL")
         .selectExpr(
@@ -47,10 +44,16 @@ def outage_blocks(block_ranges: DataFrame, plants: DataFrame, calendar: DataFram
         )
         .where("plant RLIKE '^[A-Za-z_-]'")
     )
-    passes = number_passes(ranges, _PLANT, "first_block", "pass_no")
-    listed = look_up(passes, known.distinct(), _PLANT, "left_semi")
+    return look_up(ranges, known.distinct(), _PLANT, "left_semi")
+
+
+def outage_blocks(ranges: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
+    """``outage_ranges`` expanded to one row per block. Overlaps stay, told apart by ``pass_no``."""
+    block_months = by_block(calendar).groupBy("case_id").agg(
+        F.expr("sort_array(collect_list(struct(block, label_month))).label_month AS months")
+    )
     return (
-        look_up(listed, block_months, ["case_id"])
+        lanes.fan_out(number_passes(ranges, _PLANT, "first_block", "pass_no"), block_months, "seq")
         .selectExpr("*", f"explode({integers_between('first_block', 'last_block')}) AS block")
         .selectExpr(
             "case_id",
@@ -64,7 +67,7 @@ def outage_blocks(block_ranges: DataFrame, plants: DataFrame, calendar: DataFram
     )
 
 
-def daily_limits(date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_limits(date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
     """Every generator's limits on every stage day, and the outage that set them.
 
     A power that the outage in force leaves blank is the nominal one, not an earlier outage's.
@@ -75,7 +78,7 @@ def daily_limits(date_overrides: DataFrame, plants: DataFrame, calendar: DataFra
     same_window = "OVER (PARTITION BY entity, case_id, origin)"
     sheet_names = {rank: sheet for sheet, rank in registry.OUTAGE_RANKS.items()}
     layers = over_nominal(plant_outages(date_overrides), nominal)
-    limits = days_in_force(layers, horizon, sized_by=plants).selectExpr(
+    limits = days_in_force(layers, horizon, lanes).selectExpr(
         "case_id",
         "entity AS plant",
         "origin",

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.curves import curve_value
 from gridprep.functions.numeric import integers_between, nearest_exponent, weighted_mean
-from gridprep.operators.joins import look_up
+from gridprep.functions.sql import exprs
+from gridprep.operators.joins import LANE, Lanes
+from gridprep.operators.ordering import last_per
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from gridprep.plans.catalogs.entities import IS_RESERVOIR, plants_by_name
 from gridprep.plans.curves.evaluation import CurveBook
@@ -16,7 +18,7 @@ VOLUME_TOLERANCE = 5e-8
 
 
 def reservoir_bounds(
-    date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, curves: CurveBook
+    date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, curves: CurveBook, lanes: Lanes
 ) -> DataFrame:
     """Mean minimum and maximum volume in every stage of each restricted reservoir."""
     overrides = overrides_on(date_overrides, "reservoir")
@@ -24,13 +26,14 @@ def reservoir_bounds(
         _as_volumes(overrides, curves, "min", "max"),
         overridden(_reservoirs(plants), overrides),
         calendar,
+        lanes,
         [_scaled_mean("vol_min"), _scaled_mean("vol_max")],
     )
     return bounds.selectExpr("case_id", "entity AS plant", "stage", "hydro_month", "vol_min", "vol_max")
 
 
 def bound_runs(bounds: DataFrame) -> DataFrame:
-    """``reservoir_bounds`` compressed into ranges of stages. A null differs from everything."""
+    """``reservoir_bounds`` compressed into numbered ranges of stages. A null differs from everything."""
 
     def continues(first: str, row: str) -> str:
         return " AND ".join(
@@ -40,6 +43,7 @@ def bound_runs(bounds: DataFrame) -> DataFrame:
     return anchored_runs(bounds, ["case_id", "plant"], "stage", continues).selectExpr(
         "case_id",
         "plant",
+        "run_no",
         "first.stage AS first_stage",
         "last.stage AS last_stage",
         "first.vol_min",
@@ -47,16 +51,27 @@ def bound_runs(bounds: DataFrame) -> DataFrame:
     )
 
 
-def bounds_from_runs(runs: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``bound_runs``, perhaps edited, expanded to stages again and ready for the bounds file."""
-    stages = runs.selectExpr("*", f"explode({integers_between('first_stage', 'last_stage')}) AS stage")
-    return look_up(stages, calendar, ["case_id", "stage"]).select(
-        "case_id", "plant", "stage", "hydro_month", "vol_min", "vol_max"
+def bounds_from_runs(runs: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
+    """``bound_runs``, perhaps edited, on the stages of their case; the highest number wins a stage."""
+    months = F.expr("sort_array(collect_list(struct(stage, hydro_month))).hydro_month AS months")
+    dated = runs.dropna(subset=["plant", "first_stage", "last_stage"])
+    stages = integers_between("greatest(first_stage, 1)", "least(last_stage, size(months))")
+    covered = (
+        lanes.fan_out(dated, calendar.groupBy("case_id").agg(months), "plant")
+        .selectExpr("*", f"explode({stages}) AS stage")
+        .selectExpr(*LANE, "plant", "stage", "run_no", "element_at(months, stage) AS hydro_month", "vol_min", "vol_max")
     )
+    return last_per(covered, [*LANE, "plant", "stage"], "run_no").drop("lane", "run_no")
+
+
+def soft_override_spans(date_overrides: DataFrame) -> DataFrame:
+    """Per trimmed name on the soft sheet, the position of its first override and the latest end of any."""
+    overrides = overrides_on(date_overrides, "soft").groupBy("case_id", F.trim("entity").alias("plant"))
+    return overrides.agg(*exprs("min(seq) AS first_override", "max(end_date) AS latest_end"))
 
 
 def soft_minimums(
-    date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, curves: CurveBook
+    date_overrides: DataFrame, plants: DataFrame, calendar: DataFrame, curves: CurveBook, lanes: Lanes
 ) -> DataFrame:
     """Minimum volume and the penalty for going below it, in the stages where it is not nominal.
 
@@ -70,6 +85,7 @@ def soft_minimums(
         _as_volumes(overrides, curves, "min"),
         overridden(nominal, overrides),
         calendar,
+        lanes,
         [
             _scaled_mean("vol_min"),
             f"{weighted_mean('unit_cost', 'n_days')} AS penalty",

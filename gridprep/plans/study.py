@@ -2,17 +2,20 @@
 
 import threading
 from collections import defaultdict
-from collections.abc import Callable
-from functools import wraps
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridprep.functions.sql import one_of
+from gridprep.operators.joins import Lanes, plan_lanes
 from gridprep.plans.calendars import stages
 from gridprep.plans.curves.evaluation import CurveBook
 from gridprep.plans.demand import blocks, model, shapes
-from gridprep.plans.outages import costs, lines, names, reservoirs
+from gridprep.plans.outages import costs, lines, names, plants, reservoirs
 from gridprep.plans.scenarios import assignment
-from gridprep.plans.sheets import settings
+from gridprep.plans.sheets import registry, settings
+from gridprep.sources.schemas import RUN_SCHEMAS, SCHEMAS
 from gridprep.sources.tables import read_table
 from gridprep.sources.workspace import materialize
 
@@ -31,7 +34,7 @@ def _once(build: Callable[["Study"], object]) -> property:
 
 
 def _table(name: str) -> property:
-    return _once(lambda study: read_table(study.spark, study.folder, name))
+    return _once(lambda study: study.given_or(name, lambda: read_table(study.spark, study.folder, name)))
 
 
 class Study:
@@ -39,12 +42,26 @@ class Study:
 
     A single job is best planned as a whole. With ``shared`` set, results that feed many outputs
     are checkpointed instead, so that an export computes each of them once.
+
+    Tables in ``given`` take the place of those in the folder, or of the computed
+    ``reservoir_bound_runs`` and ``line_outage_runs``. ``only`` narrows a table to some of its cases.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shared: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        shared: bool = False,
+        given: Mapping[str, DataFrame] | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda table: table,
+    ):
+        if unknown := set(given or ()) - {*SCHEMAS, *RUN_SCHEMAS}:
+            raise ValueError(f"No such tables: {sorted(unknown)}")
         self.spark = spark
         self.folder = folder
         self.shared = shared
+        self.given = dict(given or {})
+        self.only = only
         self.built = {}
         self.locks = defaultdict(threading.Lock)
 
@@ -52,6 +69,19 @@ class Study:
         """``df``, checkpointed if the study is shared."""
         return materialize(df) if self.shared else df
 
+    def given_or(self, name: str, default: Callable[[], DataFrame]) -> DataFrame:
+        """The study's rows of the table given under ``name``, or else of the ``default`` one."""
+        table = self.given[name] if name in self.given else default()
+        return self.only(table) if "case_id" in table.columns else table
+
+    def narrowed(self, only: Callable[[DataFrame], DataFrame]) -> "Study":
+        """The study of those of the cases whose rows ``only`` keeps."""
+        return Study(self.spark, self.folder, self.shared, self.given, lambda table: only(self.only(table)))
+
+    def lanes(self, table: DataFrame) -> Lanes:
+        """Lanes for work that grows with a case's rows in ``table`` and with its stages."""
+        return plan_lanes(table, self.stage_sheet)
+
     stage_sheet = _table("stages")
     energy_targets = _table("energy_targets")
     load_shapes = _table("load_shapes")
@@ -99,6 +129,10 @@ class Study:
     def curves(self) -> CurveBook:
         return CurveBook(self.curve_segments)
 
+    @_once
+    def flow_lanes(self) -> Lanes:
+        return self.lanes(self.inflows)
+
     # Demand
 
     @_once
@@ -107,23 +141,23 @@ class Study:
 
     @_once
     def load_model(self) -> model.LoadModel:
-        return model.load_model(shapes.bus_shapes(self.shape_rows), self.energy_targets)
-
-    @_once
-    def block_energy(self) -> DataFrame:
-        return self.reusable(model.block_energy(self.load_model, self.calendar))
+        return model.load_model(shapes.bus_shapes(self.shape_rows), self.energy_targets, self.lanes(self.load_shapes))
 
     @_once
     def bus_block_mw(self) -> DataFrame:
-        return blocks.bus_block_mw(self.block_energy, blocks.project_loads(self.cells, self.calendar))
+        sheet = self.cells.where(one_of("sheet", registry.PROJECTS.sheet_names))
+        projects = blocks.project_loads(sheet, self.calendar, self.lanes(sheet))
+        ranks = shapes.bus_ranks(self.shape_rows)
+        return self.reusable(blocks.bus_block_mw(self.load_model, self.calendar, projects, ranks))
 
     @_once
     def block_demand(self) -> DataFrame:
-        return blocks.block_demand(self.bus_block_mw, shapes.bus_ranks(self.shape_rows))
+        return blocks.block_demand(self.bus_block_mw)
 
     @_once
     def shortage_limits(self) -> DataFrame:
-        return blocks.shortage_limits(self.block_energy, self.calendar, self.plants, self.buses)
+        energy = self.bus_block_mw if self.shared else model.block_energy(self.load_model, self.calendar)
+        return blocks.shortage_limits(energy, self.calendar, self.plants, self.buses, self.lanes(self.plants))
 
     # Overrides
 
@@ -134,24 +168,70 @@ class Study:
         entries = names.plant_entries(self.plants).union(names.line_entries(self.grid_lines))
         return names.checked_names(dated.union(ranged), entries)
 
+    def unknown_names(self, sheets: Collection[tuple[str, str]]) -> DataFrame:
+        """The unknown ``checked_names`` of some (table, sheet) pairs, reading only what they need."""
+        uses = (names.uses_in(getattr(self, table).where(one_of("sheet", [sheet])), table) for table, sheet in sheets)
+        entries = (
+            names.line_entries(self.grid_lines) if of_lines else names.plant_entries(self.plants)
+            for of_lines in {sheet == "line" for _, sheet in sheets}
+        )
+        return names.checked_names(reduce(DataFrame.union, uses), reduce(DataFrame.union, entries)).where(names.UNKNOWN)
+
+    def override_lanes(self, sheet: str) -> Lanes:
+        """Lanes for the dated overrides of one sheet."""
+        return self.lanes(self.date_overrides.where(one_of("sheet", [sheet])))
+
     @_once
     def stage_costs(self) -> DataFrame:
         horizon = stages.case_stages(self.stage_sheet, keep_blockless=True)
-        return costs.stage_costs(self.date_overrides, self.plants, horizon)
+        return costs.stage_costs(self.date_overrides, self.plants, horizon, self.override_lanes("cost"))
+
+    @_once
+    def reservoir_lanes(self) -> Lanes:
+        return self.override_lanes("reservoir")
 
     @_once
     def reservoir_bounds(self) -> DataFrame:
-        return reservoirs.reservoir_bounds(self.date_overrides, self.plants, self.calendar, self.curves)
+        return reservoirs.reservoir_bounds(
+            self.date_overrides, self.plants, self.calendar, self.curves, self.reservoir_lanes
+        )
+
+    @_once
+    def reservoir_bound_runs(self) -> DataFrame:
+        return self.given_or("reservoir_bound_runs", lambda: reservoirs.bound_runs(self.reservoir_bounds))
+
+    @_once
+    def run_bounds(self) -> DataFrame:
+        runs = self.reservoir_bound_runs
+        lanes = self.lanes(runs) if "reservoir_bound_runs" in self.given else self.reservoir_lanes
+        return reservoirs.bounds_from_runs(runs, self.calendar, lanes)
 
     @_once
     def soft_minimums(self) -> DataFrame:
-        return reservoirs.soft_minimums(self.date_overrides, self.plants, self.calendar, self.curves)
+        lanes = self.override_lanes("soft")
+        return reservoirs.soft_minimums(self.date_overrides, self.plants, self.calendar, self.curves, lanes)
 
     @_once
     def line_stages(self) -> DataFrame:
-        return lines.line_stages(self.date_overrides, self.grid_lines, self.calendar)
+        return lines.line_stages(self.date_overrides, self.grid_lines, self.calendar, self.override_lanes("line"))
+
+    @_once
+    def line_outage_runs(self) -> DataFrame:
+        return self.given_or("line_outage_runs", lambda: lines.outage_runs(self.line_stages))
 
     @_once
     def line_outage_blocks(self) -> DataFrame:
-        runs = lines.outage_runs(self.line_stages)
-        return lines.outage_blocks(runs, self.block_ranges, self.grid_lines, self.cases)
+        return lines.outage_blocks(self.line_outage_runs, self.block_ranges, self.grid_lines, self.cases)
+
+    @_once
+    def plant_outage_ranges(self) -> DataFrame:
+        return plants.outage_ranges(self.block_ranges, self.plants)
+
+    @_once
+    def plant_outage_blocks(self) -> DataFrame:
+        return plants.outage_blocks(self.plant_outage_ranges, self.calendar, self.lanes(self.block_ranges))
+
+    @_once
+    def daily_limits(self) -> DataFrame:
+        ranges = self.plants.select("case_id").union(self.date_overrides.select("case_id"))
+        return plants.daily_limits(self.date_overrides, self.plants, self.calendar, self.lanes(ranges))

@@ -7,6 +7,8 @@ SHAPE_COLUMNS = tuple(
     f"{day_type.lower()}_{month:02d}" for month in range(1, 13) for day_type in DAY_TYPES
 )
 
+_CELLS = "case_id bigint, sheet string, row_no bigint, col_no int, cell_text string, cell_kind string"
+
 SCHEMAS = {
     "stages": """case_id bigint, seq bigint, stage int, start_date date, end_date date,
         n_days int, cal_year int, month_label string, n_blocks int""",
@@ -38,8 +40,10 @@ SCHEMAS = {
         operative boolean""",
     "inflows": """case_id bigint, source_no int, seq bigint, plant string, scenario int,
         week_no int, q double""",
-    "sheet_cells": """case_id bigint, sheet string, row_no bigint, col_no int, cell_text string,
-        cell_kind string""",
+    "sheet_cells": _CELLS,
+    "workbook_cells": _CELLS,
+    "batteries": """case_id bigint, seq bigint, battery_id bigint, battery string, bus_id bigint,
+        discharge_eff double, cap_min double, cap_max double, charger string, charge_eff double""",
     "curve_segments": """segment_id bigint, reservoir string, curve string, form string,
         lo double, hi double, lo_closed boolean, hi_closed boolean, x_shift double,
         x_scale double, x_power double, coef array<double>, y_min double, y_max double,
@@ -47,3 +51,11 @@ SCHEMAS = {
     "reservoir_readings": """reading_id bigint, reservoir string, read_at timestamp_ntz,
         received_at timestamp_ntz, level_m double, volume_hm3 double""",
 }
+
+# The tables that planners may edit between two steps of an export.
+RUN_SCHEMAS = {
+    "reservoir_bound_runs": """case_id bigint, plant string, run_no int, first_stage int, last_stage int,
+        vol_min double, vol_max double""",
+    "line_outage_runs": """case_id bigint, line_name string, run_no int, first_block int, last_block int,
+        limit_ab double, limit_ba double, operative boolean""",
+}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from gridprep.operators.joins import plan_lanes
 from gridprep.operators.overlay import days_in_force, distinct_day_sets, each_day
 from gridprep.plans.outages.overrides import overrides_on
 from gridprep.plans.study import Study
@@ -31,7 +32,7 @@ def stream_daily_costs(
     horizon = materialize(distinct_day_sets(Study(spark, folder).calendar, "start_date", "last_date"))
 
     def upsert(overrides: DataFrame) -> None:
-        winners = each_day(days_in_force(overrides, horizon, sized_by=overrides)).selectExpr(
+        winners = each_day(days_in_force(overrides, horizon, plan_lanes(overrides, horizon))).selectExpr(
             "case_id", "entity AS plant", "cal_date", "seq AS override_seq", "unit_cost"
         )
         if not table.is_new():

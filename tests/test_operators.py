@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridprep.operators import ordering, overlay
 from gridprep.operators.chains import follow_chains
 from gridprep.operators.components import connected_components
-from gridprep.operators.joins import fan_out, look_up, plan_lanes
+from gridprep.operators.joins import look_up, plan_lanes
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from tests.support import frame, rows_of, session_settings
 
@@ -56,14 +56,21 @@ def test_any_order_can_be_numbered_across_partitions(spark):
 def test_fan_out_splits_a_case_that_holds_half_the_rows(spark):
     plants = spark.range(20_000).selectExpr("IF(id % 2 = 0, 5000000001, id % 4000) AS case_id", "id")
     stages = plants.select("case_id").distinct().selectExpr("*", "explode(sequence(1, 3)) AS stage")
-    n_partitions, lanes = plan_lanes(plants)
-    assert (n_partitions, list(lanes)) == (8, [5000000001])
-    pairs = fan_out(plants, stages, ["id"], sized_by=plants)
+    lanes = plan_lanes(plants, stages)
+    assert (lanes.n_partitions, rows_of(lanes.splits)) == (8, [(5000000001, 64)])
+    pairs = lanes.fan_out(plants, stages, "id")
     sizes = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == pairs.distinct().count() == 60_000
     assert max(sizes) < 0.25 * 60_000
 
 
+def test_lanes_follow_the_output_and_not_the_entities(spark):
+    plants = spark.range(1000).selectExpr("id AS case_id")
+    stages = plants.selectExpr("*", "explode(sequence(1, IF(case_id = 7, 333, 1))) AS stage")
+    assert rows_of(plan_lanes(plants, stages).splits) == [(7, 32)]
+    assert plan_lanes(plants.limit(0), stages).fan_out(plants, stages, "case_id").count() == 1332
+
+
 def test_look_up_lets_spark_split_a_hot_key_even_against_a_grouped_table(spark, capsys):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) AS k", "md5(string(id)) AS v")
     tiny_thresholds = {
@@ -94,15 +101,36 @@ def test_overlay_matches_painting_the_days_in_order(spark):
                 painted[entity, day] = seq
     rows = frame(spark, ranges, "case_id long, entity string, layer int, seq long, start_date date, end_date date")
     horizon = overlay.distinct_day_sets(frame(spark, spans, "case_id long, a date, b date"), "a", "b")
-    days = overlay.each_day(overlay.days_in_force(rows, horizon, sized_by=rows))
+    days = overlay.each_day(overlay.days_in_force(rows, horizon, plan_lanes(rows, horizon)))
     assert rows_of(days, "entity", "cal_date", "seq") == sorted((*key, seq) for key, seq in painted.items())
 
 
+def test_a_range_meets_only_the_stages_near_it(spark):
+    days = "date_from_unix_date(int(7 * id)) AS a", "date_from_unix_date(int(7 * id + 6)) AS b"
+    horizon = overlay.day_sets(spark.range(2000).selectExpr("1L AS case_id", "id AS stage", *days), "a", "b", ["stage"])
+    ranges = frame(spark, [(1, 1, 700, 710), (1, 2, -90, -1), (1, 3, 99_000, 99_001)], "case_id long, seq long, x int, y int")
+    touched = overlay.touched_sets(ranges, "x", "y", horizon, plan_lanes(ranges, horizon))
+    assert rows_of(touched, "seq", "stage") == [(1, stage) for stage in range(97, 107)]
+
+
+def test_block_ranges_match_painting_the_blocks_in_order(spark):
+    rng = random.Random(5)
+    ranges = [(rng.randrange(2), seq, start := rng.randint(-70, 300), start + rng.randint(-1, 80)) for seq in range(25)]
+    ranges.append((1, 99, 2**31 - 3, 2**31 - 1))
+    painted, base = {}, set()
+    for layer, seq, first, last in sorted(ranges):
+        painted |= dict.fromkeys(range(first, last + 1), seq)
+        base |= set(painted) if layer == 0 else set()
+    rows = frame(spark, ranges, "layer int, seq long, first_block int, last_block int")
+    blocks = overlay.blocks_in_force(rows.selectExpr("*", "1L AS case_id", "'a' AS entity", "seq AS value"), ["value"])
+    assert rows_of(blocks, "block", "value", "on_base") == sorted((*item, item[0] in base) for item in painted.items())
+
+
 def test_runs_are_anchored_on_their_first_row(spark):
     limits = [(9.0, False), (10.0, True), (10.03, False), (10.06, True), (10.09, True), (None, True), (9.0, False)]
     series = frame(spark, [(1, n, *row) for n, row in enumerate(limits)], "k int, n int, v double, on_ boolean")
     runs = anchored_runs(series, ["k"], "n", lambda first, row: f"abs({first}.v - {row}.v) < 0.05", "on_")
-    assert rows_of(runs, "first.n", "last.n") == [(1, 2), (3, 4), (5, 5)]
+    assert rows_of(runs, "run_no", "first.n", "last.n") == [(1, 1, 2), (2, 3, 4), (3, 5, 5)]
 
 
 def test_a_series_left_empty_keeps_a_placeholder(spark):
@@ -110,7 +138,7 @@ def test_a_series_left_empty_keeps_a_placeholder(spark):
     assert rows_of(kept_or_placeholder(series, ["k"], "n", ["v"], "v > 0")) == [(1, 1, 5), (2, 0, None)]
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 30], ids=["in memory", "by contraction"])
+@pytest.mark.parametrize("task_edges", [10_000, 8], ids=["in one range", "across ranges"])
 def test_components_match_flood_fill(spark, task_edges):
     rng = random.Random(3)
     edges = [(0, node, node + 1) for node in range(40)] + [(1, 2**60, 2**60 + 1), (1, -5, -5)]

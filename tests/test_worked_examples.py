@@ -11,10 +11,9 @@ from gridprep.plans.demand import jobs as demand
 from gridprep.plans.forecast import jobs as forecast
 from gridprep.plans.inflows import jobs as inflows
 from gridprep.plans.outages import jobs as outages
-from gridprep.plans.outages.reservoirs import bounds_from_runs
 from gridprep.plans.scenarios import jobs as scenarios
 from gridprep.plans.study import Study
-from gridprep.sources.schemas import SHAPE_COLUMNS
+from gridprep.sources.schemas import RUN_SCHEMAS, SHAPE_COLUMNS
 from tests.support import cell_rows, frame, in_case, rows_of, stage_rows, write_study
 
 JANUARY = date(2024, 1, 1)
@@ -86,14 +85,11 @@ def test_a_line_down_for_half_a_stage_is_still_operative(spark, tmp_path):
 
 
 def test_edited_reservoir_runs_expand_to_the_stages_of_the_case(spark, tmp_path):
-    calendar = Study(spark, write_study(tmp_path, stages=stage_rows(JANUARY, 31, 29, 31))).calendar
-    runs = frame(
-        spark,
-        [(1, "A", 1, 1, 0.1, 1.0), (1, "A", 2, 9, 0.2, 1.0), (1, "B", 3, 2, 0.3, 1.0)],
-        "case_id bigint, plant string, first_stage int, last_stage int, vol_min double, vol_max double",
-    )
-    bounds = rows_of(bounds_from_runs(runs, calendar), "plant", "stage", "hydro_month", "vol_min")
-    assert bounds == [("A", 1, 10, 0.1), ("A", 2, 11, 0.2), ("A", 3, 12, 0.2)]
+    runs = [(1, "A", 1, 0, 2, 0.1, 1.0), (1, "A", 2, 2, 2**31 - 1, None, 1.0), (1, "B", 1, 3, 2, 0.3, 1.0)]
+    given = {"reservoir_bound_runs": frame(spark, runs, RUN_SCHEMAS["reservoir_bound_runs"])}
+    study = Study(spark, write_study(tmp_path, stages=stage_rows(JANUARY, 31, 29, 31)), given=given)
+    bounds = rows_of(study.run_bounds, "plant", "stage", "hydro_month", "vol_min")
+    assert bounds == [("A", 1, 10, 0.1), ("A", 2, 11, None), ("A", 3, 12, None)]
 
 
 def test_overlapping_block_ranges_all_stay(spark, tmp_path):
