@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridprep.sources.filesystem import qualified
-from gridprep.sources.stored_table import StoredTable
+from gridprep.sources.stored_table import Folders, StoredTable
 from gridprep.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
@@ -25,11 +25,9 @@ class Output:
         self.run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         logger.info("Run %s writes to %s", self.run, self.folder)
 
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str], case_buckets: int | None = None
-    ) -> StoredTable:
+    def table(self, name: str, schema: StructType, key: Sequence[str], folders: Folders | None = None) -> StoredTable:
         """The stored table of that name, which need not exist yet."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, case_buckets)
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, folders)
 
     def replace_cases(self, name: str, rows: DataFrame, cases: DataFrame) -> DataFrame:
         """Make ``rows`` the only stored rows of the ``cases``, and return them as written."""

@@ -2,19 +2,48 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridprep.functions.sql import one_of
 from gridprep.operators.joins import look_up
 from gridprep.sources.filesystem import children, open_filesystem, qualified
 
+# The fewest versions that ``merge_recent`` finds worth merging.
+LEAST_MERGED = 4
+
 _VERSION_FOLDER = re.compile(r"version=(\d+)")
 _COMMITTED = "_SUCCESS"
+# Marks a version that stands for earlier ones too, and holds the number of the first of them.
 _SNAPSHOT = "_SNAPSHOT"
 
 
+@dataclass(frozen=True)
+class Folders:
+    """How a table's versions are divided: into folders ``name=N`` by a ``rule``, an integer function of a key ``column``."""
+
+    name: str
+    column: str
+    rule: str
+
+    @classmethod
+    def by_case(cls, n_buckets: int) -> "Folders":
+        """A fixed number of folders, each with the cases of one hash."""
+        return cls("case_bucket", "case_id", f"pmod(xxhash64({{}}), {n_buckets:d})")
+
+    @classmethod
+    def by_days(cls, n_days: int) -> "Folders":
+        """A folder for each run of days of ``cal_date``."""
+        return cls("period", "cal_date", f"floor(unix_date({{}}) / {n_days:d})")
+
+    def of(self, value: str) -> str:
+        """The folder number of a value of the column."""
+        return self.rule.format(value)
+
+
 class StoredTable:
     """A Parquet folder with a ``version=N`` subfolder per write.
 
@@ -22,8 +51,8 @@ class StoredTable:
     partitions would delete before it renames, and could not empty a key. Here a write only adds
     files and counts once Spark has marked it successful, so a stop leaves the table as it was.
 
-    With ``case_buckets``, each version is divided into that many folders by case and sorted, so
-    that ``read_case`` opens one folder and skips the other cases' row groups.
+    With ``folders``, each version is divided and sorted by one key column, so that ``read_case`` and
+    ``read_around`` open only the folders concerned.
     """
 
     def __init__(
@@ -32,13 +61,13 @@ class StoredTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        case_buckets: int | None = None,
+        folders: Folders | None = None,
     ):
         self.spark = spark
         self.path = qualified(spark, path)
         self.schema = schema
         self.key = list(key)
-        self.case_buckets = case_buckets
+        self.folders = folders
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return them as written.
@@ -57,75 +86,100 @@ class StoredTable:
 
     def read(self, key_filter: str = "true") -> DataFrame:
         """The current rows, optionally only those whose key passes a SQL condition."""
-        versions = self._live_versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        log = self._scan(versions).where(key_filter)
-        if len(versions) > 1:
-            later = log.where(f"version > {versions[0]}")
-            newest = later.groupBy(*self.key).agg(F.max("version").alias("newest"))
-            log = look_up(log, newest, self.key, "left").where("version = nvl(newest, version)")
-        return self._rows(log)
+        versions = list(self.live_versions())
+        return self._rows(self._newest(versions, key_filter)) if versions else self.spark.createDataFrame([], self.schema)
 
     def read_case(self, case_id: int) -> DataFrame:
         """The current rows of one case, without reading the others."""
         condition = f"case_id = {case_id:d}"
-        if self.case_buckets:
-            condition += f" AND case_bucket = {self._bucket(f'{case_id:d}L')}"
+        if self.folders and self.folders.column == "case_id":
+            condition += f" AND {self.folders.name} = {self.folders.of(f'{case_id:d}L')}"
         return self.read(condition)
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those folders to which any of ``rows`` belong."""
+        touched = rows.selectExpr(self.folders.of(self.folders.column)).distinct().collect()
+        return self.read(one_of(self.folders.name, (number for (number,) in touched)))
+
     def compact(self) -> list[str]:
-        """Rewrite the current rows as one version, and return the folders no longer read.
+        """Rewrite the current rows as one version, and return the ``obsolete_folders``."""
+        self._write_snapshot(self.read().selectExpr("*", "false AS emptied"), first=0)
+        return self.obsolete_folders()
 
-        They are the owner's to remove, once no query is using them.
+    def merge_recent(self) -> None:
+        """Merge the newest versions once several together stand for as many writes as the oldest of them.
+
+        Called after every write, this leaves a number of live versions, and rewrites each row a number
+        of times, that grow only with the logarithm of the number of writes.
         """
-        version = self._write(self.read().selectExpr("*", "false AS emptied"))
-        files, folder = open_filesystem(self._folder(version))
-        files.open_output_stream(f"{folder}/{_SNAPSHOT}").close()
-        return [self._folder(older) for older in self._versions() if older < version]
+        live = self.live_versions()
+        versions = list(live)
+        for start, oldest in enumerate(versions[: max(len(versions) - LEAST_MERGED + 1, 0)]):
+            if oldest - live[oldest] < versions[-1] - oldest:
+                merged = self._newest(versions[start:]).select(*self.schema.names, "emptied")
+                return self._write_snapshot(merged, first=live[oldest])
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders no longer read. They are the owner's to remove, once no query is using them."""
+        live = self.live_versions()
+        return [self._folder(version) for version in self._versions() if version not in live and version < max(live, default=0)]
+
+    def live_versions(self) -> dict[int, int]:
+        """The versions that a read opens, oldest first, each with the first version that it stands for."""
+        files, root = open_filesystem(self.path)
+        live = {}
+        for version in reversed(self._versions()):
+            if live and version >= min(live.values()):
+                continue
+            committed, snapshot = files.get_file_info([f"{root}/version={version}/{name}" for name in (_COMMITTED, _SNAPSHOT)])
+            if committed.is_file and snapshot.size:
+                with files.open_input_stream(snapshot.path) as marker:
+                    live[version] = int(marker.read())
+            elif committed.is_file:
+                live[version] = version
+        return dict(reversed(live.items()))
 
     def is_new(self) -> bool:
         """Whether no write has finished yet."""
-        return not self._live_versions()
+        return not self.live_versions()
+
+    def _newest(self, versions: Sequence[int], key_filter: str = "true") -> DataFrame:
+        """Of each key, what the newest of the ``versions`` that mentions it holds."""
+        log = self._scan(versions).where(key_filter)
+        if len(versions) == 1:
+            return log
+        newest = log.where(f"version > {versions[0]}").groupBy(*self.key).agg(F.max("version").alias("newest"))
+        return look_up(log, newest, self.key, "left").where("version = nvl(newest, version)")
 
     def _write(self, change: DataFrame) -> int:
         version = max(self._versions(), default=0) + 1
         writer = change.write
-        if self.case_buckets:
-            bucketed = change.selectExpr("*", f"{self._bucket('case_id')} AS case_bucket")
-            balanced = bucketed.hint("rebalance", "case_bucket")
-            ordered = balanced.sortWithinPartitions("case_bucket", "case_id")
-            writer = ordered.write.partitionBy("case_bucket")
+        if folders := self.folders:
+            divided = change.selectExpr("*", f"{folders.of(folders.column)} AS {folders.name}").hint("rebalance", folders.name)
+            writer = divided.sortWithinPartitions(folders.name, folders.column).write.partitionBy(folders.name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version))
         return version
 
+    def _write_snapshot(self, rows: DataFrame, first: int) -> None:
+        """Until its marker is written, a snapshot is an ordinary version that changes nothing."""
+        files, folder = open_filesystem(self._folder(self._write(rows)))
+        with files.open_output_stream(f"{folder}/{_SNAPSHOT}") as marker:
+            marker.write(b"%d" % first)
+
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         stored = StructType(list(self.schema)).add("emptied", "boolean").add("version", "long")
-        if self.case_buckets:
-            stored.add("case_bucket", "long")
+        if self.folders:
+            stored.add(self.folders.name, "long")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*map(self._folder, versions))
 
     def _rows(self, log: DataFrame) -> DataFrame:
         return log.where("NOT emptied").select(*self.schema.names)
 
-    def _bucket(self, case_id: str) -> str:
-        return f"pmod(xxhash64({case_id}), {self.case_buckets})"
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
     def _versions(self) -> list[int]:
         names = (entry.base_name for entry in children(*open_filesystem(self.path)))
         return sorted(int(match[1]) for match in map(_VERSION_FOLDER.fullmatch, names) if match)
-
-    def _marked(self, versions: Sequence[int], marker: str) -> list[int]:
-        files, root = open_filesystem(self.path)
-        found = files.get_file_info([f"{root}/version={version}/{marker}" for version in versions])
-        return [version for version, entry in zip(versions, found) if entry.is_file]
-
-    def _live_versions(self) -> list[int]:
-        committed = self._marked(self._versions(), _COMMITTED)
-        oldest = max(self._marked(committed, _SNAPSHOT), default=0)
-        return [version for version in committed if version >= oldest]

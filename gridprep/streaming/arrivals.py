@@ -1,23 +1,31 @@
 """Run an update over the files that have arrived since the last run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
 from gridprep.sources.output import Output
+from gridprep.sources.stored_table import StoredTable
 
 FILES_PER_BATCH = 1000
 
 
 def process_arrivals(
-    stream: DataFrame, update: Callable[[DataFrame], object], output: Output, name: str
+    stream: DataFrame, update: Callable[[DataFrame], object], tables: Collection[StoredTable], output: Output, name: str
 ) -> None:
     """Call ``update`` on each batch of unseen files, and return when there are no more.
 
-    Progress is kept in the output folder, so a later run resumes where this one stopped.
+    Progress is kept in the output folder, so a later run resumes where this one stopped. After
+    each batch the recent versions of the updated ``tables`` are merged, so that reads stay short.
     """
+
+    def process(batch: DataFrame, _: int) -> None:
+        update(batch)
+        for table in tables:
+            table.merge_recent()
+
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: update(batch))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{output.folder}/_progress/{name}")
         .trigger(availableNow=True)
         .start()
@@ -26,9 +34,3 @@ def process_arrivals(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def range_of(batch: DataFrame, column: str) -> str:
-    """A condition for the range that ``column`` spans in a batch, to skip other stored files."""
-    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
-    return "false" if low is None else f"{column} BETWEEN '{low}' AND '{high}'"

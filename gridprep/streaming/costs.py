@@ -8,12 +8,16 @@ from gridprep.operators.overlay import days_in_force, distinct_day_sets, each_da
 from gridprep.plans.outages.overrides import overrides_on
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
+from gridprep.sources.stored_table import Folders
 from gridprep.sources.tables import stream_table
 from gridprep.sources.workspace import materialize
-from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals, range_of
+from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals
 
 DAILY_COSTS = "case_id bigint, plant string, cal_date date, override_seq bigint, unit_cost double"
 
+# Part of the table's layout: changing it means building a new table.
+COST_FOLDERS = Folders.by_case(64)
+
 _DAY = ["case_id", "plant", "cal_date"]
 
 
@@ -28,7 +32,7 @@ def stream_daily_costs(
     The override that stands last in its sheet wins a day, not the one that arrives last.
     """
     output = Output(spark, out_dir)
-    table = output.table("daily_costs", StructType.fromDDL(DAILY_COSTS), _DAY)
+    table = output.table("daily_costs", StructType.fromDDL(DAILY_COSTS), _DAY, COST_FOLDERS)
     horizon = materialize(distinct_day_sets(Study(spark, folder).calendar, "start_date", "last_date"))
 
     def upsert(overrides: DataFrame) -> None:
@@ -36,10 +40,10 @@ def stream_daily_costs(
             "case_id", "entity AS plant", "cal_date", "seq AS override_seq", "unit_cost"
         )
         if not table.is_new():
-            stored = table.read(range_of(overrides, "case_id")).selectExpr(*_DAY, "override_seq AS held")
+            stored = table.read_around(overrides).selectExpr(*_DAY, "override_seq AS held")
             winners = winners.join(stored, _DAY, "left").where("held IS NULL OR override_seq > held")
         table.replace(winners)
 
     arriving = stream_table(spark, folder, "date_overrides", files_per_batch)
-    process_arrivals(overrides_on(arriving, "cost"), upsert, output, "daily_costs")
+    process_arrivals(overrides_on(arriving, "cost"), upsert, [table], output, "daily_costs")
     return table.read()

@@ -34,7 +34,7 @@ def stream_inflow_ingest(
         named.replace(_without_copies(batch.where("plant IS NOT NULL")))
         unnamed.replace(_without_copies(batch.where("plant IS NULL")))
 
-    process_arrivals(arriving, upsert, output, "inflows")
+    process_arrivals(arriving, upsert, [named, unnamed], output, "inflows")
     return describe_inflows(named.read())
 
 

@@ -9,14 +9,18 @@ from gridprep.operators.joins import look_up
 from gridprep.plans.curves.evaluation import CurveBook
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
+from gridprep.sources.stored_table import Folders
 from gridprep.sources.tables import stream_table
-from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals, range_of
+from gridprep.streaming.arrivals import FILES_PER_BATCH, process_arrivals
 
 GAUGE_VOLUMES = """reading_id bigint, reservoir string, cal_date date, read_at timestamp_ntz,
     volume_hm3 double"""
 DAILY_STORAGE = """reservoir string, cal_date date, n_readings bigint, min_hm3 double,
     max_hm3 double, last_hm3 double"""
 
+# Part of the table's layout: changing it means building a new table.
+GAUGE_FOLDERS = Folders.by_days(32)
+
 _DAY = ["reservoir", "cal_date"]
 
 
@@ -29,22 +33,21 @@ def stream_daily_storage(
     """Keep the table ``daily_storage`` right however late readings come, and return it.
 
     Readings are upserted by id into ``gauge_volumes``, and the days that a batch touches are
-    summed up again from there.
+    summed up again from there. A late reading opens the one folder that holds its day.
     """
     output, curves = Output(spark, out_dir), Study(spark, folder).curves
-    volumes = output.table("gauge_volumes", StructType.fromDDL(GAUGE_VOLUMES), ["cal_date", "reading_id"])
+    volumes = output.table("gauge_volumes", StructType.fromDDL(GAUGE_VOLUMES), ["cal_date", "reading_id"], GAUGE_FOLDERS)
     daily = output.table("daily_storage", StructType.fromDDL(DAILY_STORAGE), _DAY)
 
     def upsert(readings: DataFrame) -> None:
         is_first = volumes.is_new()
         touched = volumes.replace(gauge_volumes(readings, curves))
         if not is_first:
-            nearby = volumes.read(range_of(touched, "cal_date"))
-            touched = look_up(nearby, touched.select(*_DAY).distinct(), _DAY, "left_semi")
+            touched = look_up(volumes.read_around(touched), touched.select(*_DAY).distinct(), _DAY, "left_semi")
         daily.replace(daily_storage(touched))
 
     arriving = stream_table(spark, folder, "reservoir_readings", files_per_batch)
-    process_arrivals(arriving, upsert, output, "daily_storage")
+    process_arrivals(arriving, upsert, [volumes, daily], output, "daily_storage")
     return daily.read()
 
 

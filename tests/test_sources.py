@@ -12,7 +12,7 @@ from gridprep.operators.ordering import in_sorted_ranges
 from gridprep.sources import case_folders
 from gridprep.sources.case_folders import list_case_files, raise_on_error, write_case_files
 from gridprep.sources.output import Output
-from gridprep.sources.stored_table import StoredTable
+from gridprep.sources.stored_table import Folders, StoredTable
 from gridprep.sources.tables import read_table
 from gridprep.sources.workspace import new_folder, shared_folder
 from tests.support import frame, rows_of, session_settings, tree_of, write_study
@@ -22,7 +22,7 @@ ROWS = "case_id bigint, v int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path / "a table"), StructType.fromDDL(ROWS), ["case_id"], 4)
+    stored = StoredTable(spark, str(tmp_path / "a table"), StructType.fromDDL(ROWS), ["case_id"], Folders.by_case(4))
     assert stored.is_new() and stored.read().isEmpty()
     stored.replace(frame(spark, [(1, 10), (1, 11), (2, 20), (3, 30)], ROWS))
     return stored
@@ -67,6 +67,17 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     assert all("version=3" in file for file in table.read().inputFiles())
 
 
+def test_merging_keeps_few_versions_live_and_emptied_keys_empty(spark, table):
+    for number in range(1, 12):
+        emptied = frame(spark, [(2, 0)], ROWS) if number == 8 else None
+        table.replace(frame(spark, [(4 + number % 3, number)], ROWS), emptied)
+        table.merge_recent()
+        assert len(table.live_versions()) <= 4
+    assert rows_of(table.read()) == [(1, 10), (1, 11), (3, 30), (4, 9), (5, 10), (6, 11)]
+    read = {Path(file).parts[-3] for file in table.read().inputFiles()}
+    assert read.isdisjoint(Path(folder).name for folder in table.obsolete_folders())
+
+
 @pytest.fixture
 def lines(spark):
     """A file of 3000 lines that spans several partitions, and two small ones."""

@@ -1,18 +1,20 @@
 """Streams give the batch answer for any arrival order, any batching, and any stop and restart."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridprep.sources.schemas import SCHEMAS
 from gridprep.sources.stored_table import StoredTable
 from gridprep.statements import statement
 from gridprep.streaming.costs import stream_daily_costs
 from gridprep.streaming.inflows import stream_inflow_ingest
 from gridprep.streaming.storage import stream_daily_storage
-from tests.support import assert_same_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_study
 
 STREAMS = {
     "inflows": stream_inflow_ingest,
@@ -61,3 +63,29 @@ def test_rows_without_a_plant_are_set_aside(spark, awkward, tmp_path):
     stream_inflow_ingest(spark, awkward, str(tmp_path))
     expected = run_sql("SELECT DISTINCT * FROM inflows WHERE plant IS NULL", awkward)
     assert spark.read.parquet(str(tmp_path / "unnamed_inflows")).count() == len(expected) > 0
+
+
+def test_a_late_reading_opens_only_the_folder_of_its_day(spark, tmp_path):
+    folder, out_dir = Path(write_study(tmp_path / "input")), tmp_path / "output"
+    arrivals = tmp_path / "arrivals" / "reservoir_readings.parquet"
+    arrivals.mkdir(parents=True)
+    (arrivals.parent / "curve_segments.parquet").write_bytes((folder / "curve_segments.parquet").read_bytes())
+
+    def deliver(year):
+        """A reading of that year, and a late one of the very first day."""
+        rows = [(2 * year + late, "Lago", datetime(2000 if late else year, 1, 1), None, None, year) for late in (0, 1)]
+        pq.write_table(arrow_table(rows, SCHEMAS["reservoir_readings"]), arrivals / f"{year}.parquet")
+
+    for year in range(2001, 2007):
+        deliver(year)
+    daily = stream_daily_storage(spark, str(arrivals.parent), str(out_dir), files_per_batch=1)
+    assert len({Path(file).parent for file in daily.inputFiles()}) <= 4
+
+    # Deliberately corrupted for the test: the years in between must not be read again.
+    first_period = min(path.name for path in out_dir.glob("gauge_volumes/*/period=*"))
+    for file in out_dir.glob("gauge_volumes/*/period=*/*.parquet"):
+        if file.parent.name != first_period:
+            file.write_text("not Parquet")
+    deliver(2007)
+    days = rows_of(stream_daily_storage(spark, str(arrivals.parent), str(out_dir)), "cal_date", "n_readings", "last_hm3")
+    assert [row[1:] for row in days] == [(7, 2007), *((1, year) for year in range(2001, 2008))]
