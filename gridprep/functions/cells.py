@@ -41,3 +41,8 @@ def as_date(text: str) -> str:
 def as_flag(text: str) -> str:
     """True for 'TRUE' or a non-zero number, false for anything else."""
     return f"coalesce({text} = 'TRUE' OR {as_number(text)} <> 0, false)"
+
+
+def as_boolean(text: str) -> str:
+    """'true' or 'false' in any letter case, or a number, which is true unless it is 0."""
+    return f"CASE lower(trim({text})) WHEN 'true' THEN true WHEN 'false' THEN false ELSE {as_number(text)} <> 0 END"

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gridprep.plans.sheets import extraction, outage_editions, settings
+from gridprep.plans.sheets import extraction, outage_editions, settings, workbook
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 from gridprep.sources.schemas import SCHEMAS
-from gridprep.sources.stored_table import StoredTable
+from gridprep.sources.stored_table import Folders, StoredTable
 from gridprep.sources.tables import read_table
 from gridprep.sources.workspace import materialize
 
 # Part of the cell table's layout: changing it means loading the cells into a new table.
-CELL_BUCKETS = 16
+CELL_FOLDERS = Folders.by_case(16)
 
 
 def cell_table(spark: SparkSession, out_dir: str | None) -> StoredTable:
     """The table that ``ingest_sheet_cells`` keeps in ``out_dir``; see its ``read_case``."""
     schema = StructType.fromDDL(SCHEMAS["sheet_cells"])
-    return Output(spark, out_dir).table("sheet_cells", schema, ["case_id"], CELL_BUCKETS)
+    return Output(spark, out_dir).table("sheet_cells", schema, ["case_id"], CELL_FOLDERS)
 
 
 def ingest_sheet_cells(
@@ -34,6 +34,22 @@ def ingest_sheet_cells(
     return extraction.sheet_contents(stored.unionByName(dropped))
 
 
+def import_workbooks(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    file_format: str = "parquet",
+    names: workbook.WorkbookNames = workbook.USUAL_NAMES,
+) -> DataFrame:
+    """Build a new folder of typed input tables from ``workbook_cells``, and profile their fields.
+
+    Missing headers and unreadable cells give nulls, and are reported in that folder.
+    """
+    output = Output(spark, out_dir)
+    cells = read_table(spark, folder, "workbook_cells", file_format)
+    return workbook.profile_fields(workbook.import_cells(cells, output.folder, output, names))
+
+
 def extract_sheet_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every registered table, from the first of its sheet names that the case has."""
     return extraction.table_rows(Study(spark, folder).cells)

@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from gridprep.plans.sheets.registry import SheetLayout
+from gridprep.functions.dates import WEEKS_PER_YEAR
+from gridprep.plans.inflows.series import EARLY_STAGES, FIRST_YEAR, HISTORY, SECOND_YEAR
+from gridprep.plans.sheets.registry import BATTERIES, SheetLayout
 from gridprep.sources.schemas import SHAPE_COLUMNS
 
 
@@ -20,12 +22,14 @@ class MainSheet:
     """A sheet whose rows become rows of ``table``, tagged with the ``constants``.
 
     Each of the ``columns`` is found by its header or by its position, from 0, in the layout.
+    The sheet's columns numbered in ``skipped`` are not read.
     """
 
     table: str
     layout: SheetLayout
     columns: Mapping[str, Header | int]
     constants: Mapping[str, object] = field(default_factory=dict)
+    skipped: tuple[int, ...] = ()
 
 
 def _headed(**texts: str) -> dict[str, Header]:
@@ -62,6 +66,16 @@ _PLANTS = _in_order("""plant_id plant plant_type unit_cost efficiency bus_id gen
     level_ini level_fin level_min level_max vol_ini vol_fin vol_min vol_max
     p_min p_max spill_min spill_max observed_1 observed_2 observed_3 observed_4
     week2_forecast week2_vmin week2_vmax week2_associate""")
+_BATTERIES = _headed(
+    battery_id="INDICE",
+    battery="BATERIAS",
+    bus_id="Conectada a la Barra",
+    discharge_eff="Rendimiento de Descarga",
+    cap_min="Mínima",
+    cap_max="Máxima",
+    charger="Central de Carga",
+    charge_eff="Rendimiento de Carga",
+)
 _DATES = _headed(start_date="INICIAL", end_date="FINAL")
 _OVERRIDES = {
     "cost": (
@@ -89,9 +103,20 @@ _RANGES = {
     ),
 }
 
+# A row of a flow sheet is one scenario of a plant, with its weeks from the third column on. The
+# first year's sheet also has the explicit flows, under their stage numbers.
+WEEK_FIELDS = {f"week_{week}": 1 + week for week in range(1, WEEKS_PER_YEAR + 1)}
+STAGE_FIELDS = {f"stage_{stage}": Header(str(stage)) for stage in range(1, EARLY_STAGES + 1)}
+_FLOWS = _headed(plant="CENTRAL") | WEEK_FIELDS
+_FLOW_SHEETS = {
+    FIRST_YEAR: (SheetLayout("Caudales_Ah1", 4, 0, 56), _FLOWS | STAGE_FIELDS),
+    SECOND_YEAR: (SheetLayout("Caudales_Ah2", 4, 0, 56), _FLOWS),
+    HISTORY: (SheetLayout("Caudales_historicos", 4, 0, 56), _FLOWS),
+}
+
 MAIN_SHEETS = (
     MainSheet("stages", SheetLayout("Etapas", 3, 0, 16), _STAGES),
-    MainSheet("energy_targets", SheetLayout("Consumo", 3, 0, 10), _TARGETS | _SECTOR_GWH),
+    MainSheet("energy_targets", SheetLayout("Consumo", 3, 0, 10), _TARGETS | _SECTOR_GWH, skipped=(9,)),
     *(
         MainSheet(
             "load_shapes",
@@ -101,19 +126,11 @@ MAIN_SHEETS = (
         )
         for sector, bus_header in _SECTOR_BUS_HEADERS.items()
     ),
-    MainSheet("buses", SheetLayout("Barras", 4, 0, 1), _in_order("bus_id bus")),
+    MainSheet("buses", SheetLayout("Barras", 4, 0, 1), _headed(bus_id="Nº", bus="BARRA")),
     MainSheet("grid_lines", SheetLayout("Líneas", 4, 0, 13), _LINES),
     MainSheet("plants", SheetLayout("Centrales", 4, 0, 44), _PLANTS),
+    MainSheet("batteries", BATTERIES, _BATTERIES),
     *(MainSheet("date_overrides", *place, {"sheet": sheet}) for sheet, place in _OVERRIDES.items()),
     *(MainSheet("block_ranges", *place, {"sheet": sheet}) for sheet, place in _RANGES.items()),
+    *(MainSheet("inflows", *place, {"source_no": source}) for source, place in _FLOW_SHEETS.items()),
 )
-
-# The flow sheets by source. A row is one scenario of a plant, with its weeks from the third
-# column on. The first year's sheet also has the explicit flows, under their stage numbers.
-FLOW_SHEETS = {
-    1: SheetLayout("Caudales_Ah1", 4, 0, 56),
-    2: SheetLayout("Caudales_Ah2", 4, 0, 56),
-    3: SheetLayout("Caudales_historicos", 4, 0, 56),
-}
-FLOW_PLANT = Header("CENTRAL")
-FIRST_WEEK_POSITION = 2

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from gridprep.functions.cells import as_date, as_number
-from gridprep.functions.sql import let, one_of, translated
+from gridprep.functions.sql import let, literal, one_of, translated
 from gridprep.operators.joins import look_up
 from gridprep.plans.sheets.extraction import table_rows
 from gridprep.plans.sheets.registry import OUTAGE_RANKS, OUTAGE_SHEETS
@@ -17,6 +17,8 @@ HEADER_PATTERNS = {
     "p_max": "MAXIMA|P_MAX|P_DISP",
 }
 
+_READERS = {"start_date": as_date, "end_date": as_date, "p_min": as_number, "p_max": as_number}
+
 _SHORT_NAMES = {
     sheet: short for short, layout in OUTAGE_SHEETS.items() for sheet in layout.sheet_names
 }
@@ -30,33 +32,48 @@ def delivered_sheets(cells: DataFrame) -> DataFrame:
 
 def edition_rows(cells: DataFrame) -> DataFrame:
     """The typed rows of all five sheets. Of columns with the same meaning, the leftmost counts."""
-    layouts = OUTAGE_SHEETS.values()
-    rules = " ".join(f"WHEN plain RLIKE r'{p}' THEN '{name}'" for name, p in HEADER_PATTERNS.items())
-    meaning = let("plain", "translate(upper(header), 'ÍÁ', 'IA')", f"CASE {rules} END")
-    headers = table_rows(cells, layouts, headers=True).selectExpr(
-        "case_id", "sheet", f"transform(cells, header -> {meaning}) AS fields"
-    )
-    texts = (
-        f"get(cells, int(array_position(fields, '{name}')) - 1) AS {name}" for name in HEADER_PATTERNS
+    short_name = translated("sheet", _SHORT_NAMES)
+    return _field_texts(cells).selectExpr(
+        "case_id",
+        f"{short_name} AS sheet",
+        "row_no AS seq",
+        f"{translated(short_name, OUTAGE_RANKS)} AS sheet_rank",
+        "plant",
+        *(f"{read(name)} AS {name}" for name, read in _READERS.items()),
     )
+
+
+def missing_headers(cells: DataFrame) -> DataFrame:
+    """Per case and ``sheet`` that has rows, each ``field`` that no header names, with the pattern of its ``header``."""
+    sheets = table_rows(cells, OUTAGE_SHEETS.values()).select("case_id", "sheet").distinct()
     return (
-        look_up(table_rows(cells, layouts), headers, ["case_id", "sheet"])
-        .selectExpr("case_id", f"{translated('sheet', _SHORT_NAMES)} AS sheet", "row_no", *texts)
-        .where("plant IS NOT NULL")
-        .selectExpr(
-            "case_id",
-            "sheet",
-            "row_no AS seq",
-            f"{translated('sheet', OUTAGE_RANKS)} AS sheet_rank",
-            "plant",
-            f"{as_date('start_date')} AS start_date",
-            f"{as_date('end_date')} AS end_date",
-            f"{as_number('p_min')} AS p_min",
-            f"{as_number('p_max')} AS p_max",
-        )
+        sheets.join(_header_fields(cells), ["case_id", "sheet"], "left")
+        .selectExpr("*", f"explode({literal(HEADER_PATTERNS)}) AS (field, header)")
+        .where("array_contains(fields, field) IS NOT TRUE")
+        .drop("fields")
     )
 
 
+def unreadable_cells(cells: DataFrame) -> DataFrame:
+    """The dates and powers of ``edition_rows`` that are null although their cell is not empty."""
+    failed = ", ".join(f"'{name}', IF({read(name)} IS NULL, {name}, NULL)" for name, read in _READERS.items())
+    fields = f"stack({len(_READERS)}, {failed}) AS (field, cell_text)"
+    return _field_texts(cells).selectExpr("case_id", "sheet", "row_no", fields).where("cell_text IS NOT NULL")
+
+
+def _header_fields(cells: DataFrame) -> DataFrame:
+    rules = " ".join(f"WHEN plain RLIKE r'{p}' THEN '{name}'" for name, p in HEADER_PATTERNS.items())
+    meaning = let("plain", "translate(upper(header), 'ÍÁ', 'IA')", f"CASE {rules} END")
+    headers = table_rows(cells, OUTAGE_SHEETS.values(), headers=True)
+    return headers.selectExpr("case_id", "sheet", f"transform(cells, header -> {meaning}) AS fields")
+
+
+def _field_texts(cells: DataFrame) -> DataFrame:
+    texts = (f"get(cells, int(array_position(fields, '{name}')) - 1) AS {name}" for name in HEADER_PATTERNS)
+    rows = look_up(table_rows(cells, OUTAGE_SHEETS.values()), _header_fields(cells), ["case_id", "sheet"])
+    return rows.selectExpr("case_id", "sheet", "row_no", *texts).where("plant IS NOT NULL")
+
+
 def typed_outages(date_overrides: DataFrame) -> DataFrame:
     """The outage rows of the typed override table, in the shape of ``edition_rows``."""
     return date_overrides.where(one_of("sheet", OUTAGE_SHEETS)).selectExpr(

@@ -12,6 +12,8 @@ SETTING_ROWS = {"n_sims": 1, "n_scenarios": 3, "dry_no": 4, "median_no": 5, "wet
 FLAG_LABELS = {"melt_flag": "Flag Pronóstico Deshielo", "week2_flag": "Flag Pronóstico 2s"}
 
 USABLE = "coalesce(n_sims BETWEEN 1 AND n_scenarios, false)"
+# Random draws need no scenario for every simulation.
+DRAWABLE = "coalesce(n_sims >= 1 AND n_scenarios >= 1, false)"
 
 
 def scenario_settings(cells: DataFrame) -> DataFrame:

@@ -1,33 +1,31 @@
-"""Build the typed input tables from the cells of whole workbooks."""
+"""Build the typed input tables from the cells of whole workbooks.
+
+One pass gathers the rows of all main sheets. A main sheet is known by its ``part``, its place in the
+list of layouts, since one sheet of a workbook may hold two tables.
+"""
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridprep.functions.cells import as_date, as_flag, as_integer, as_number
-from gridprep.functions.dates import WEEKS_PER_YEAR
-from gridprep.functions.sql import array_of, literal, one_of, translated
+from gridprep.functions.cells import as_boolean, as_date, as_integer, as_number
+from gridprep.functions.sql import array_of, exprs, literal, one_of, translated
 from gridprep.operators.joins import look_up
 from gridprep.operators.ordering import number_rows
-from gridprep.plans.inflows.series import EARLY_STAGES, EXPLICIT, FIRST_YEAR
-from gridprep.plans.sheets.extraction import table_rows
-from gridprep.plans.sheets.main_sheets import (
-    FIRST_WEEK_POSITION,
-    FLOW_PLANT,
-    FLOW_SHEETS,
-    MAIN_SHEETS,
-    Header,
-    MainSheet,
-)
-from gridprep.plans.sheets.outage_editions import edition_rows
-from gridprep.plans.sheets.registry import SheetLayout
+from gridprep.plans.inflows.series import EXPLICIT
+from gridprep.plans.sheets import outage_editions
+from gridprep.plans.sheets.extraction import FILLED
+from gridprep.plans.sheets.main_sheets import MAIN_SHEETS, STAGE_FIELDS, WEEK_FIELDS, Header, MainSheet
+from gridprep.plans.sheets.registry import BATTERIES, REGISTRY
 from gridprep.session import run_together
+from gridprep.sources.output import Output
 from gridprep.sources.schemas import SCHEMAS
-from gridprep.sources.tables import read_table
+from gridprep.sources.tables import read_table, write_table
 from gridprep.sources.workspace import materialize
 
 _READERS = {
@@ -36,91 +34,200 @@ _READERS = {
     "int": as_integer,
     "bigint": partial(as_integer, sql_type="bigint"),
     "date": as_date,
-    "boolean": lambda text: f"IF({text} IS NULL, NULL, {as_flag(text)})",
+    "boolean": as_boolean,
 }
+_PART = ["case_id", "part"]
 
 
-def import_workbooks(cells: DataFrame, folder: str) -> DataFrame:
-    """Write the tables that the jobs read into a new ``folder``; returns their rows per case.
+@dataclass(frozen=True)
+class WorkbookNames:
+    """How a team's workbooks differ from the usual ones.
 
-    The curve segments belong to no workbook and must be added to the folder separately.
+    Attributes:
+        second_names: The usual name of each sheet that goes by another. A workbook's sheet of the
+            usual name wins, and after it the second name listed first.
+        headers: By usual sheet name and field, the header to look for instead of the usual header or position.
     """
-    spark, tables = cells.sparkSession, typed_tables(cells)
-
-    def write(name: str) -> DataFrame:
-        tables[name].write.parquet(f"{folder}/{name}.parquet")
-        return read_table(spark, folder, name).select("case_id", F.lit(name).alias("table_name"))
-
-    written = (task.result() for task in run_together(spark, write, tables).values())
-    return reduce(DataFrame.union, written).groupBy("case_id", "table_name").agg(F.count("*").alias("n_rows"))
-
-
-def typed_tables(cells: DataFrame) -> dict[str, DataFrame]:
-    """The input tables by name. ``sheet_cells`` keeps the cells of all remaining sheets."""
-    parts = defaultdict(list)
-    for sheet in MAIN_SHEETS:
-        parts[sheet.table].append(_typed_rows(cells, sheet))
-    parts["date_overrides"].append(edition_rows(cells).withColumnRenamed("plant", "entity"))
-    parts["inflows"].append(_flow_rows(cells))
-    layouts = [*(sheet.layout for sheet in MAIN_SHEETS), *FLOW_SHEETS.values()]
-    consumed = one_of("sheet", (name for layout in layouts for name in layout.sheet_names))
-    parts["sheet_cells"].append(cells.where(f"NOT {consumed}"))
-    return {
-        name: reduce(DataFrame.union, (part.to(StructType.fromDDL(SCHEMAS[name])) for part in found))
-        for name, found in parts.items()
+
+    second_names: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, Mapping[str, str | Header]] = field(default_factory=dict)
+
+    def main_sheets(self) -> list[MainSheet]:
+        """The layouts of the main sheets with these headers."""
+        known = {(sheet.layout.name, name) for sheet in MAIN_SHEETS for name in sheet.columns}
+        if unknown := {(sheet, name) for sheet, fields in self.headers.items() for name in fields} - known:
+            raise ValueError(f"No such fields: {sorted(unknown)}")
+
+        def place(sheet: MainSheet, name: str) -> Header | int:
+            chosen = self.headers.get(sheet.layout.name, {}).get(name, sheet.columns[name])
+            return Header(chosen) if isinstance(chosen, str) else chosen
+
+        return [replace(sheet, columns={name: place(sheet, name) for name in sheet.columns}) for sheet in MAIN_SHEETS]
+
+
+USUAL_NAMES = WorkbookNames()
+
+
+def import_cells(
+    cells: DataFrame, folder: str, output: Output, names: WorkbookNames = USUAL_NAMES
+) -> dict[str, DataFrame]:
+    """Write the tables that the jobs read into a new ``folder``, and return them by name.
+
+    A field whose header is missing is null, and so is a value that cannot be read. Both are reported
+    to ``output``. ``sheet_cells`` keeps the remaining sheets, with the batteries in the usual column
+    order. The curve segments belong to no workbook.
+    """
+    spark, sheets = cells.sparkSession, names.main_sheets()
+    cells = _under_usual_names(cells, names.second_names)
+    columns = materialize(_located_columns(cells, sheets))
+    rows = materialize(_field_texts(cells, sheets, columns))
+    others = cells.where(f"NOT {one_of('sheet', (sheet.layout.name for sheet in sheets))}")
+    tables = _typed_tables(rows, sheets, others)
+    missing = columns.where("col_no IS NULL").select("case_id", "sheet", "field", "header")
+    reports = {
+        "missing_headers": missing.union(outage_editions.missing_headers(others)),
+        "unreadable_cells": _unreadable_cells(rows, sheets).union(outage_editions.unreadable_cells(others)),
     }
 
+    def write(name: str) -> None:
+        return output.report(name, reports[name]) if name in reports else write_table(tables[name], folder, name)
+
+    for task in run_together(spark, write, [*tables, *reports]).values():
+        task.result()
+    return {name: read_table(spark, folder, name) for name in tables}
+
+
+def profile_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per case, table and field: ``n_rows``, ``n_null``, and a ``checksum`` of the values and their rows."""
+
+    def profile(name: str, table: DataFrame) -> DataFrame:
+        place = ", ".join(key for key in ("sector", "sheet", "source_no", "seq", "row_no", "col_no", "week_no") if key in table.columns)
+        fields = array_of(
+            f"struct({literal(column)}, count_if({column} IS NULL), bit_xor(xxhash64({place}, {column})))"
+            for column in table.columns[1:]
+        )
+        summaries = table.groupBy("case_id").agg(*exprs("count(*) AS n_rows", f"{fields} AS fields"))
+        return summaries.selectExpr("*", f"{literal(name)} AS table_name", "inline(fields) AS (field, n_null, checksum)")
+
+    profiles = reduce(DataFrame.union, (profile(*table) for table in tables.items()))
+    return profiles.select("case_id", "table_name", "field", "n_rows", "n_null", "checksum")
+
+
+def _under_usual_names(cells: DataFrame, second_names: Mapping[str, str]) -> DataFrame:
+    """Rename the sheet that each workbook is read from, of those that stand for one usual name."""
+    layouts = [*REGISTRY, *(sheet.layout for sheet in MAIN_SHEETS)]
+    if unknown := set(second_names.values()) - {layout.name for layout in layouts}:
+        raise ValueError(f"No such sheets: {sorted(unknown)}")
+    others = {layout.alias: layout.name for layout in layouts if layout.alias} | dict(second_names)
+    usual = {name: name for name in others.values()} | others
+    renamed = (
+        cells.where(one_of("sheet", usual))
+        .groupBy("case_id", F.expr(f"{translated('sheet', usual)} AS usual_name"))
+        .agg(F.expr(f"min_by(sheet, array_position({literal(list(usual))}, sheet)) AS sheet"))
+        .where("sheet <> usual_name")
+    )
+    candidates = look_up(cells.where(one_of("sheet", others)), materialize(renamed), ["case_id", "sheet"], "left")
+    resolved = candidates.withColumn("sheet", F.coalesce("usual_name", "sheet")).drop("usual_name")
+    return cells.where(f"NOT {one_of('sheet', others)}").unionByName(resolved)
+
+
+def _by_part(cells: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame:
+    """The cells of the main sheets, once for each part on their sheet, and whether they are ``listed`` in it."""
+    parts = ", ".join(
+        f"({literal(layout.name)}, {part}, {layout.header_row}, {layout.first_col}, {layout.last_col}, "
+        f"CAST({literal(sheet.skipped)} AS array<int>))"
+        for part, sheet in enumerate(sheets)
+        for layout in [sheet.layout]
+    )
+    layouts = cells.sparkSession.sql(f"VALUES {parts} AS parts(sheet, part, header_row, first_col, last_col, skipped)")
+    listed = f"col_no BETWEEN first_col AND last_col AND NOT array_contains(skipped, col_no) AND {FILLED} AS listed"
+    return cells.join(F.broadcast(layouts), "sheet").selectExpr("*", listed)
+
+
+def _located_columns(cells: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame:
+    """The ``col_no`` of every field of every part that a workbook has; null if its header is missing."""
+
+    def described(sheet: MainSheet, name: str, place: Header | int) -> str:
+        if isinstance(place, Header):
+            return f"struct({literal(name)}, {literal(place.text)}, {place.occurrence}, int(NULL))"
+        return f"struct({literal(name)}, string(NULL), 0, {sheet.layout.first_col + place})"
 
-def _typed_rows(cells: DataFrame, sheet: MainSheet) -> DataFrame:
-    schema = StructType.fromDDL(SCHEMAS[sheet.table])
-    fields = (
-        f"{_READERS[schema[column].dataType.simpleString()](f'found[{index}]')} AS {column}"
-        for index, column in enumerate(sheet.columns)
+    fields = array_of(array_of(described(sheet, *column) for column in sheet.columns.items()) for sheet in sheets)
+    titles = "sort_array(collect_set(struct(col_no, cell_text)) FILTER (WHERE row_no = header_row AND listed)) AS titles"
+    found = "nvl(fixed, get(filter(titles, title -> title.cell_text = header), occurrence - 1).col_no) AS col_no"
+    return (
+        _by_part(cells, sheets)
+        .groupBy(*_PART, "sheet")
+        .agg(F.expr(titles))
+        .selectExpr("*", f"posexplode({fields}[part]) AS (field_no, described)")
+        .selectExpr("*", "inline(array(described)) AS (field, header, occurrence, fixed)")
+        .selectExpr(*_PART, "sheet", "field_no", "field", "header", found)
     )
-    constants = (f"{literal(value)} AS {column}" for column, value in sheet.constants.items())
-    rows = _with_columns_found(cells, [sheet.layout], list(sheet.columns.values()))
-    return rows.selectExpr("case_id", "row_no AS seq", *constants, *fields)
 
 
-def _flow_rows(cells: DataFrame) -> DataFrame:
-    """The wide flow sheets unpivoted. A row's place among its plant's rows is its scenario."""
-    explicit = [Header(str(stage)) for stage in range(1, EARLY_STAGES + 1)]
-    sources = {layout.name: source for source, layout in FLOW_SHEETS.items()}
-    rows = _with_columns_found(cells, FLOW_SHEETS.values(), [FLOW_PLANT, *explicit]).selectExpr(
-        "case_id",
-        f"{translated('sheet', sources)} AS sheet_no",
-        "row_no AS seq",
-        "found[0] AS plant",
-        f"slice(found, 2, {EARLY_STAGES}) AS stages",
-        f"slice(cells, {FIRST_WEEK_POSITION + 1}, {WEEKS_PER_YEAR}) AS weeks",
+def _field_texts(cells: DataFrame, sheets: Sequence[MainSheet], columns: DataFrame) -> DataFrame:
+    """Every row of every part with its ``texts``, in the order of the part's fields."""
+    positions = columns.groupBy(*_PART).agg(F.expr("sort_array(collect_list(struct(field_no, col_no))).col_no AS positions"))
+    rows = (
+        _by_part(cells, sheets)
+        .where("row_no > header_row AND listed")
+        .groupBy(*_PART, "row_no")
+        .agg(F.expr("map_from_entries(collect_set(struct(col_no, cell_text))) AS filled"))
     )
-    by_source = f"stack(2, sheet_no, weeks, {EXPLICIT}, IF(sheet_no = {FIRST_YEAR}, stages, NULL))"
+    return look_up(rows, positions, _PART).selectExpr(*_PART, "row_no AS seq", "transform(positions, i -> filled[i]) AS texts")
+
+
+def _field_types(sheet: MainSheet) -> dict[str, str]:
+    """A field has its table column's type; those without a column are flows."""
+    declared = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(SCHEMAS[sheet.table])}
+    return {name: declared.get(name, "double") for name in sheet.columns}
+
+
+def _typed_tables(rows: DataFrame, sheets: Sequence[MainSheet], others: DataFrame) -> dict[str, DataFrame]:
+    parts = defaultdict(list, inflows=[_flow_rows(rows, sheets)], sheet_cells=[others.distinct()])
+    for part, sheet in enumerate(sheets):
+        own = rows.where(f"part = {part}")
+        if sheet.table != "inflows":
+            types = enumerate(_field_types(sheet).items())
+            fields = (f"{_READERS[kind](f'texts[{index}]')} AS {name}" for index, (name, kind) in types)
+            constants = (f"{literal(value)} AS {name}" for name, value in sheet.constants.items())
+            parts[sheet.table].append(own.selectExpr("case_id", "seq", *constants, *fields))
+        if sheet.layout == BATTERIES:
+            place = (f"{literal(BATTERIES.name)} AS sheet", "seq AS row_no")
+            parts["sheet_cells"].append(own.selectExpr("case_id", *place, "posexplode(texts) AS (col_no, cell_text)"))
+    parts["date_overrides"].append(outage_editions.edition_rows(others).withColumnRenamed("plant", "entity"))
+    return {
+        name: reduce(DataFrame.union, (part.to(StructType.fromDDL(SCHEMAS[name])) for part in found))
+        for name, found in parts.items()
+    }
+
+
+def _flow_rows(rows: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame:
+    """The wide flow sheets unpivoted. A row's place among its plant's rows is its scenario."""
+    sources = {part: sheet.constants["source_no"] for part, sheet in enumerate(sheets) if sheet.table == "inflows"}
+    weeks, stages = f"slice(texts, 2, {len(WEEK_FIELDS)})", f"slice(texts, {2 + len(WEEK_FIELDS)}, {len(STAGE_FIELDS)})"
+    by_source = f"stack(2, {translated('part', sources)}, {weeks}, {EXPLICIT}, {stages}) AS (source_no, flows)"
     identity = ("case_id", "seq", "plant", "scenario")
+    named = rows.where(one_of("part", sources)).selectExpr("*", "texts[0] AS plant", "nvl(texts[0], '') AS series")
     return (
-        number_rows(materialize(rows), ["case_id", "sheet_no", "plant"], "scenario")
-        .selectExpr(*identity, f"{by_source} AS (source_no, texts)")
-        .selectExpr(*identity, "source_no", "posexplode(texts) AS (position, text)")
+        number_rows(named, [*_PART, "series"], "scenario")
+        .selectExpr(*identity, by_source)
+        .selectExpr(*identity, "source_no", "posexplode(flows) AS (position, text)")
         .selectExpr(*identity, "source_no", "position + 1 AS week_no", f"{as_number('text')} AS q")
     )
 
 
-def _with_columns_found(
-    cells: DataFrame, layouts: Collection[SheetLayout], columns: Sequence[Header | int]
-) -> DataFrame:
-    """Sheet rows with ``found``, their texts in the given columns; null for a missing header."""
-
-    def position(column: Header | int) -> str:
-        if isinstance(column, int):
-            return str(column)
-        matches = f"array_compact(transform(titles, (title, i) -> IF(title = {literal(column.text)}, i, NULL)))"
-        return f"get({matches}, {column.occurrence - 1})"
-
-    rows, key = table_rows(cells, layouts), ["case_id", "sheet"]
-    positions = f"{array_of(map(position, columns))} AS positions"
-    if any(isinstance(column, Header) for column in columns):
-        titles = "transform(cells, cell -> regexp_replace(trim(cell), '[.]0$', '')) AS titles"
-        headers = table_rows(cells, layouts, headers=True).selectExpr(*key, titles)
-        rows = look_up(rows, headers.selectExpr(*key, positions), key, "left")
-    else:
-        rows = rows.selectExpr("*", positions)
-    return rows.selectExpr("*", "transform(positions, i -> get(cells, i)) AS found")
+def _unreadable_cells(rows: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame:
+    types = [_field_types(sheet) for sheet in sheets]
+    fails = " ".join(f"WHEN '{kind}' THEN ({read('cell_text')}) IS NULL" for kind, read in _READERS.items())
+    return (
+        rows.selectExpr("*", "posexplode(texts) AS (field_no, cell_text)")
+        .where(f"cell_text IS NOT NULL AND CASE {literal(own.values() for own in types)}[part][field_no] {fails} END")
+        .selectExpr(
+            "case_id",
+            f"{literal(sheet.layout.name for sheet in sheets)}[part] AS sheet",
+            "seq AS row_no",
+            f"{literal(map(list, types))}[part][field_no] AS field",
+            "cell_text",
+        )
+    )

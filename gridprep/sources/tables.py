@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.sources.schemas import SCHEMAS
+from gridprep.sources.schemas import RUN_SCHEMAS, SCHEMAS
 
 # Text exports keep line breaks and outer spaces, and a malformed record stops the job.
 FORMAT_OPTIONS = {
@@ -28,7 +28,13 @@ def read_table(
         raise ValueError(f"file_format must be one of {sorted(FORMAT_OPTIONS)}, not {file_format!r}")
     path = f"{folder}/{name}.{file_format}"
     options = FORMAT_OPTIONS[file_format]
-    return _normalized(spark.read.load(path, file_format, SCHEMAS[name], **options))
+    return _normalized(spark.read.load(path, file_format, (SCHEMAS | RUN_SCHEMAS)[name], **options))
+
+
+def write_table(table: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
+    """Write a new ``folder/name.file_format`` that ``read_table`` reads back unchanged."""
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table.write.save(f"{folder}/{name}.{file_format}", file_format, **FORMAT_OPTIONS[file_format], **keep_spaces)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

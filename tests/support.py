@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -60,6 +61,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -112,7 +115,7 @@ def write_study(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as database:
-        for name in (table for table in SCHEMAS if table in sql):
+        for name in (path.stem for path in Path(folder).glob("*.parquet") if re.search(rf"\b{path.stem}\b", sql)):
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             # Loaded, not viewed: Parquet statistics omit NaN, and DuckDB would trust them.
