@@ -8,9 +8,6 @@ value is a polynomial in u, kept within ``y_min`` and ``y_max``.
 from gridprep.functions.numeric import finite
 from gridprep.functions.sql import let
 
-# Newton steps allowed to a segment that gives no limit of its own.
-DEFAULT_MAX_STEPS = 100
-
 _DERIVATIVE = "IF(size(coef) > 1, slice(transform(coef, (c, i) -> c * i), 2, size(coef)), array(0D))"
 
 
@@ -22,8 +19,7 @@ def _highest_first(coefficients: str) -> str:
 
 # One row of the segment table as an item of a curve, prepared so that evaluation stays short.
 SEGMENT = f"""struct(
-    segment_id, form, x_shift, x_scale, x_power, coef, y_min, y_max, tol,
-    coalesce(max_steps, {DEFAULT_MAX_STEPS}) AS max_steps,
+    segment_id, form, x_shift, x_scale, x_power, coef, y_min, y_max, tol, max_steps,
     coalesce(lo, double('-inf')) AS lo, lo_closed OR lo IS NULL AS lo_closed,
     coalesce(hi, double('inf')) AS hi, hi_closed OR hi IS NULL AS hi_closed,
     {_highest_first("coef")} AS polynomial,
@@ -62,7 +58,8 @@ def level_at_volume(fit: str, volume_curve: str, volume: str) -> str:
     """The level at which a reservoir holds ``volume``.
 
     ``fit``, the level curve's segment, says how: it is a fit of its own ('poly'), a quadratic
-    volume curve to solve ('root'), or a first guess for Newton steps on the volume curve.
+    volume curve to solve ('root'), or a first guess for Newton steps on the volume curve. Those
+    are undefined, and the level null, if the segment has no ``max_steps``.
     """
     a, b, c = (f"get({fit}.coef, {index})" for index in range(3))
     root = f"try_divide(-{b} + sqrt({b} * {b} - 4D * {c} * ({a} - {volume})), 2D * {c})"

@@ -38,6 +38,11 @@ class CurveBook:
         numbers = self.segments.selectExpr("nvl(sum(32 + 3 * size(coef)), 0)").first()[0]
         return numbers <= self.broadcast_numbers
 
+    def without_step_limit(self) -> DataFrame:
+        """The Newton segments that give no level because they lack ``max_steps``."""
+        unlimited = self.segments.where("curve = 'level' AND form = 'newton' AND max_steps IS NULL")
+        return unlimited.select("segment_id", "reservoir", "lo", "hi")
+
     def attach(self, rows: DataFrame, name: str, kind: str) -> DataFrame:
         """Add ``<kind>_curve``, the whole curve of the reservoir that ``name`` gives."""
         curves = self._of_kind(kind).groupBy("filed_as").agg(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.curves import evaluation
 from gridprep.plans.study import Study
+from gridprep.sources.output import Output
 
 
 def level_to_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,9 +13,10 @@ def level_to_volume(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.level_to_volume(study.readings, study.curves)
 
 
-def volume_to_level(spark: SparkSession, folder: str) -> DataFrame:
-    """Measured volumes as levels, by fitted curve, quadratic root or Newton steps."""
+def volume_to_level(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Measured volumes as levels, by fitted curve, quadratic root or Newton steps; reports unusable segments."""
     study = Study(spark, folder)
+    Output(spark, out_dir).report("segments_without_step_limit", study.curves.without_step_limit())
     return evaluation.volume_to_level(study.readings, study.curves)
 
 
@@ -30,7 +32,8 @@ def level_to_seepage(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.level_to_seepage(study.readings, study.curves)
 
 
-def curve_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+def curve_round_trip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """How well each reservoir's two curves invert each other at the levels actually seen."""
     study = Study(spark, folder)
+    Output(spark, out_dir).report("segments_without_step_limit", study.curves.without_step_limit())
     return evaluation.round_trip_errors(study.readings, study.curves)

@@ -96,3 +96,17 @@ def test_curves_too_large_to_broadcast_give_the_same_result(spark, awkward):
     assert study.curves.is_small and not joined.is_small
     results = (evaluation.volume_to_level(study.readings, book).toArrow() for book in (joined, study.curves))
     assert_same_rows(*results)
+
+
+def test_newton_steps_without_a_limit_give_no_level_and_are_reported(spark, tmp_path):
+    line = {"reservoir": "lago", "lo_closed": True, "hi_closed": True, "x_shift": 0, "x_scale": 1, "x_power": 1}
+    newton = {**line, "curve": "level", "form": "newton", "coef": [1], "tol": 0.01}
+    segments = [
+        {**line, "segment_id": 1, "curve": "volume", "form": "poly", "coef": [0, 2]},
+        {**newton, "segment_id": 2, "hi": 10, "max_steps": 5},
+        {**newton, "segment_id": 3},
+    ]
+    volumes = [{"reading_id": n, "reservoir": "Lago", "volume_hm3": n} for n in (8, 12)]
+    folder = write_study(tmp_path / "input", curve_segments=segments, reservoir_readings=volumes)
+    assert rows_of(jobs.volume_to_level(spark, folder, str(tmp_path))) == [(8, "newton", 4), (12, "newton", None)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "_reports" / "segments_without_step_limit")), "segment_id") == [(3,)]
