@@ -1,24 +1,28 @@
-"""The command line: import workbooks, export case folders, reconcile exports, or run one job."""
+"""The command line: import workbooks and curves, export case folders, reconcile exports, or run one job."""
 
 import argparse
 import importlib
 import inspect
 import logging
 import pkgutil
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
 import gridprep.plans
+from gridprep.plans.curves.loading import curve_table, load_knots, load_segments, quarantine_table
 from gridprep.plans.export.case_files import ALL_FILES
+from gridprep.plans.export.editable_runs import read_runs, write_runs
 from gridprep.plans.export.jobs import export_selected
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.reconcile import reconcile_folders
 from gridprep.plans.scenarios.assignment import DRAW_MODES
-from gridprep.plans.sheets.workbook import import_workbooks
+from gridprep.plans.sheets.jobs import import_workbooks
+from gridprep.plans.sheets.workbook import WorkbookNames
 from gridprep.session import build_session
-from gridprep.sources.tables import FORMAT_OPTIONS, read_table
+from gridprep.sources.tables import FORMAT_OPTIONS
 from gridprep.streaming.costs import stream_daily_costs
 from gridprep.streaming.inflows import stream_inflow_ingest
 from gridprep.streaming.storage import stream_daily_storage
@@ -54,9 +58,24 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import", help="build the input tables from exported workbook cells")
     load.set_defaults(command=_import)
-    load.add_argument("cells", help="folder that holds sheet_cells.FORMAT")
+    load.add_argument("cells", help="folder that holds workbook_cells.FORMAT")
     load.add_argument("folder", help="new folder of input tables")
     load.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet")
+    load.add_argument("--sheets", nargs="+", default=[], type=_pair, metavar="OWN=USUAL", help="second names of sheets")
+    load.add_argument("--headers", nargs="+", default=[], type=_pair, metavar="SHEET.FIELD=TEXT", help="own headers")
+
+    curves = commands.add_parser("curves", help="load reservoir curves from surveyed knots or ready segments")
+    curves.set_defaults(command=_load_curves)
+    curves.add_argument("file", help="file or folder of records")
+    curves.add_argument("store", help="folder of the stored curves")
+    curves.add_argument("--segments", action="store_true", help="the records are segments, not knots")
+    curves.add_argument("--format", choices=["csv", "json"], default="csv")
+
+    runs = commands.add_parser("runs", help="write reservoir and line runs as CSV, for editing")
+    runs.set_defaults(command=_write_runs)
+    runs.add_argument("folder", help="folder of input tables")
+    runs.add_argument("runs_dir", help="new folder for the runs")
+    runs.add_argument("--curves", help="folder of stored curves, instead of the input's own")
 
     export = commands.add_parser(
         "export",
@@ -68,11 +87,15 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder", help="folder of input tables")
     export.add_argument("out_dir", help="folder that holds the case folders")
     export.add_argument("--files", nargs="+", default=ALL_FILES, help="refresh only these files")
+    export.add_argument("--names", nargs="+", default=[], type=_pair, metavar="DEFAULT=OWN", help="own file names")
+    export.add_argument("--curves", help="folder of stored curves, instead of the input's own")
+    export.add_argument("--runs", help="folder of edited runs")
     for option in fields(ExportOptions):
         if option.type is bool:
             export.add_argument(f"--{option.name.replace('_', '-')}", action="store_true")
+        elif option.type is int:
+            export.add_argument(f"--{option.name.replace('_', '-')}", type=int, default=option.default)
     export.add_argument("--random-openings", choices=DRAW_MODES)
-    export.add_argument("--seed", type=int, default=0)
 
     reconcile = commands.add_parser("reconcile", help="compare two exports byte for byte")
     reconcile.set_defaults(command=_reconcile)
@@ -90,15 +113,43 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _pair(argument: str) -> tuple[str, str]:
+    name, value = argument.split("=", 1)
+    return name, value
+
+
 def _import(arguments: argparse.Namespace) -> int:
-    cells = read_table(build_session(), arguments.cells, "sheet_cells", arguments.format)
-    import_workbooks(cells, arguments.folder).groupBy("table_name").sum("n_rows").show()
+    headers = defaultdict(dict)
+    for place, text in arguments.headers:
+        sheet, _, field = place.rpartition(".")
+        headers[sheet][field] = text
+    names = WorkbookNames(dict(arguments.sheets), headers)
+    profile = import_workbooks(build_session(), arguments.cells, arguments.folder, arguments.format, names)
+    profile.select("case_id", "table_name", "n_rows").distinct().groupBy("table_name").sum("n_rows").show()
+    return 0
+
+
+def _load_curves(arguments: argparse.Namespace) -> int:
+    spark, load = build_session(), load_segments if arguments.segments else load_knots
+    load(spark, arguments.file, arguments.store, arguments.format)
+    set_aside = quarantine_table(spark, arguments.store).read()
+    return _summarise(set_aside.where(set_aside.source == arguments.file).selectExpr("reason AS status"), acceptable=set())
+
+
+def _stored_curves(arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    return {"curve_segments": curve_table(build_session(), arguments.curves).read()} if arguments.curves else {}
+
+
+def _write_runs(arguments: argparse.Namespace) -> int:
+    write_runs(build_session(), arguments.folder, arguments.runs_dir, given=_stored_curves(arguments))
     return 0
 
 
 def _export(arguments: argparse.Namespace) -> int:
+    spark = build_session()
     options = ExportOptions(**{f.name: getattr(arguments, f.name) for f in fields(ExportOptions)})
-    files = export_selected(build_session(), arguments.folder, arguments.out_dir, arguments.files, options)
+    given = _stored_curves(arguments) | (read_runs(spark, arguments.runs) if arguments.runs else {})
+    files = export_selected(spark, arguments.folder, arguments.out_dir, arguments.files, options, dict(arguments.names), given)
     return _summarise(files, acceptable={"written", "kept"})
 
 

@@ -33,13 +33,12 @@ def flag(condition: str, width: int = 1) -> str:
 
 
 def whole(n: str, width: int = 1, digits: int = 1) -> str:
-    """An integer, zero-filled to ``digits`` digits and right-aligned in ``width``."""
+    """An integer, zero-filled to ``digits`` digits, of which a sign is one, and right-aligned in ``width``."""
     width = max(width, digits)
-    pattern = f"IF({n} < 0, '%0{digits + 1}d', '%0{digits}d')"
     return f"""CASE
         WHEN {n} >= 0 AND {n} < {10**digits} THEN lpad(lpad(string({n}), {digits}, '0'), {width})
         WHEN {n} IS NULL THEN '{MISSING:>{width}}'
-        ELSE format_string('%{width}s', format_string({pattern}, {n})) END"""
+        ELSE format_string('%{width}s', format_string('%0{digits}d', {n})) END"""
 
 
 def fixed(x: str, width: int, decimals: int, zero_fill: int = 0) -> str:
@@ -59,6 +58,12 @@ def fixed(x: str, width: int, decimals: int, zero_fill: int = 0) -> str:
     return f"IF({x} IS NULL, '{MISSING:>{width}}', {text})"
 
 
+def finely_fixed(x: str, width: int, decimals: int) -> str:
+    """As ``fixed``, but moved only 1e-12 away from zero before rounding, which suits many decimals."""
+    text = f"format_string('%{width}.{decimals}f', round({x} + signum({x}) * 1e-12, {decimals}))"
+    return f"IF({x} IS NULL, '{MISSING:>{width}}', {text})"
+
+
 def shortest(x: str) -> str:
     """A double in the fewest digits that read back as the same value."""
     return f"coalesce(regexp_replace(string({x}), '[.]0$', ''), '{MISSING}')"

@@ -9,7 +9,9 @@ from gridprep.plans.export import calendar_files, catalog_files, series_files, w
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
 from gridprep.plans.forecast.model import stage_flows_in_mode
+from gridprep.plans.outages import reservoirs
 from gridprep.plans.scenarios import assignment
+from gridprep.plans.sheets.settings import DRAWABLE, USABLE
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
 
@@ -90,7 +92,7 @@ class CaseFiles:
     def block_demand(self) -> DataFrame:
         demand = self.study.block_demand
         if self.options.corrected_demand:
-            demand = blocks.corrected(demand, self.study.cells)
+            demand = self.study.reusable(blocks.corrected(demand, self.study.cells))
         return series_files.demand_file(demand, self.study.buses, self.study.cases)
 
     def block_inflows(self) -> DataFrame:
@@ -103,11 +105,12 @@ class CaseFiles:
 
     def reservoir_bounds(self) -> DataFrame:
         study = self.study
-        return series_files.reservoir_file(study.reservoir_bounds, study.plants, study.cases)
+        return series_files.reservoir_file(study.run_bounds, study.plants, study.cases)
 
     def soft_minimums(self) -> DataFrame:
         study = self.study
-        return series_files.soft_minimum_file(study.soft_minimums, study.plants, study.cases)
+        spans = reservoirs.soft_override_spans(study.date_overrides)
+        return series_files.soft_minimum_file(study.soft_minimums, spans, study.plants, study.cases)
 
     def line_outage_blocks(self) -> DataFrame:
         study = self.study
@@ -118,8 +121,9 @@ class CaseFiles:
         return series_files.plant_outage_file(study.plant_outage_blocks, study.shortage_limits, study.cases)
 
     def scenario_index(self) -> DataFrame:
-        index = assignment.scenario_index(self.study.usable_stages, self.options.scenario_rules())
-        return calendar_files.scenario_file(index, self.study.cases)
+        study = self.study
+        usable = assignment.usable_stages(study.calendar, study.settings, DRAWABLE if self.options.random_index else USABLE)
+        return calendar_files.scenario_file(assignment.scenario_index(usable, self.options.scenario_rules()), study.cases)
 
     def simulation_openings(self) -> DataFrame:
         openings = assignment.simulation_openings(self.study.usable_stages, self.options.scenario_rules())

@@ -2,17 +2,18 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from gridprep.functions.sql import literal, one_of
-from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES, WATER_RULE_FILES, CaseFiles
+from gridprep.functions.sql import literal, one_of, translated
+from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES, WATER_RULE_FILES
+from gridprep.plans.export.isolation import BuiltFile, build_file
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.pages import write_files
-from gridprep.plans.outages.names import UNKNOWN
+from gridprep.plans.sheets.registry import OUTAGE_SHEETS
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
 from gridprep.session import run_together
@@ -22,12 +23,23 @@ from gridprep.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# The tables and sheets whose names each file looks up in a catalog.
+_NAMED_SHEETS = {
+    "stage_costs.dat": [("date_overrides", "cost")],
+    "reservoir_bounds.dat": [("date_overrides", "reservoir")],
+    "soft_minimums.dat": [("date_overrides", "soft")],
+    "line_outage_blocks.dat": [("date_overrides", "line"), ("block_ranges", "line")],
+    "plant_outage_blocks.dat": [("block_ranges", "plant"), *(("date_overrides", sheet) for sheet in OUTAGE_SHEETS)],
+}
+_SCENARIO_FILES = ("scenario_index.dat", "simulation_openings.dat", "shared_openings.dat")
+
 
 def export_files(
     study: Study,
     output: Output,
     names: Collection[str],
     options: ExportOptions,
+    file_names: Mapping[str, str] | None = None,
     on_stale: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Write the named files for every case with stages, and give the ``status`` of each file.
@@ -36,60 +48,81 @@ def export_files(
     named optional file whose case no longer has rows. This library deletes nothing that it did not
     make, so what becomes of stale files is their owner's decision: ``on_stale`` is called in tasks
     with the URI of each, and must tolerate being called twice.
+
+    ``file_names`` gives some files another ``file_name`` on disk than their ``default_name``. The bad
+    input of the named files is reported. If a report cannot be saved, that is raised after the files
+    are written.
     """
+    on_disk = _names_on_disk(file_names or {})
     wanted = [name for name in names if not (options.omit_water_rules and name in WATER_RULE_FILES)]
-    checks = _input_reports(study, whole_study=set(names) == set(ALL_FILES))
-    outcome = _build_and_write(CaseFiles(study, options), output, wanted, checks)
-    files = _statuses(study, output, names, outcome)
+    reports = _input_reports(study, wanted)
+
+    def build(name: str) -> BuiltFile | None:
+        return output.report(name, reports[name]()) if name in reports else _built(study, name, options)
+
+    tasks = run_together(output.spark, build, [*wanted, *reports])
+    outcome = _written({on_disk[name]: tasks[name].result() for name in wanted}, output)
+    optional = [on_disk[name] for name in names if name in OPTIONAL_FILES]
+    files = _statuses(study, output, optional, outcome)
     if on_stale:
         hand_over = partial(_hand_over, output.folder, on_stale)
         materialize(files.where("status = 'stale'").mapInArrow(hand_over, files.schema))
-        files = _statuses(study, output, names, outcome)
+        files = _statuses(study, output, optional, outcome)
     output.report("failed_or_stale_files", files.where("status IN ('failed', 'stale')").drop("n_rows"))
-    return files.drop("error")
-
-
-def _input_reports(study: Study, whole_study: bool) -> dict[str, Callable[[], DataFrame]]:
-    """The reports of an export. A partial one reads no table just to check it."""
-    checks = {"rejected_cases": lambda: study.rejected_cases}
-    if whole_study:
-        checks |= {
-            "unknown_names": lambda: study.checked_names.where(UNKNOWN),
-            "unusable_settings": lambda: study.unusable_settings,
-            "unknown_seepage_names": lambda: rules.unknown_seepage_names(study.cells, study.plants),
-            "unreadable_agreement_values": lambda: agreements.unreadable_values(study.cells, agreements.SECOND),
-        }
-    return checks
-
-
-def _build_and_write(
-    files: CaseFiles, output: Output, names: Collection[str], checks: Mapping[str, Callable[[], DataFrame]]
-) -> DataFrame:
-    """Per case and file, its ``n_rows`` or its ``error``. A failed Spark job stops no other file."""
+    if unsaved := {name: error for name in reports if (error := tasks[name].exception())}:
+        raise ExceptionGroup(f"The files are written, but not the reports {', '.join(unsaved)}", list(unsaved.values()))
+    defaults = translated("file_name", {chosen: name for name, chosen in on_disk.items()})
+    return files.selectExpr("case_id", f"{defaults} AS default_name", "file_name", "status", "n_rows")
+
+
+def _names_on_disk(file_names: Mapping[str, str]) -> dict[str, str]:
+    on_disk = {name: file_names.get(name, name) for name in ALL_FILES}
+    if unknown := file_names.keys() - on_disk.keys():
+        raise ValueError(f"No such case files: {sorted(unknown)}")
+    if len(set(on_disk.values())) < len(on_disk):
+        raise ValueError("Two files would have the same name")
+    return on_disk
+
+
+def _input_reports(study: Study, files: Collection[str]) -> dict[str, Callable[[], DataFrame]]:
+    """The reports on the input that the ``files`` read. No table is read just to check it."""
+    reports = {"rejected_cases": lambda: study.rejected_cases}
+    if sheets := [sheet for name in files for sheet in _NAMED_SHEETS.get(name, [])]:
+        reports["unknown_names"] = lambda: study.unknown_names(sheets)
+    if any(name in files for name in _SCENARIO_FILES):
+        reports["unusable_settings"] = lambda: study.unusable_settings
+    if "seepage_curves.dat" in files:
+        reports["unknown_seepage_names"] = lambda: rules.unknown_seepage_names(study.cells, study.plants)
+    if "agreement_b.dat" in files:
+        reports["unreadable_agreement_values"] = lambda: agreements.unreadable_values(study.cells, agreements.SECOND)
+    return reports
+
+
+def _built(study: Study, name: str, options: ExportOptions) -> BuiltFile:
+    """``build_file``, in which a failed Spark job fails this file for all cases and stops no other."""
+    try:
+        return build_file(study, name, options)
+    except (PySparkException, Py4JJavaError) as error:
+        logger.error("Cannot build %s", name, exc_info=error)
+        return BuiltFile(failures=[study.cases.selectExpr("case_id", f"{literal(str(error))} AS error")])
 
-    def build(name: str) -> DataFrame | None:
-        return output.report(name, checks[name]()) if name in checks else files.pages(name)
 
-    tasks = run_together(output.spark, build, [*names, *checks])
-    errors = {name: task.exception() for name, task in tasks.items() if task.exception()}
-    for name, error in errors.items():
-        if not isinstance(error, PySparkException | Py4JJavaError):
-            raise error
-        logger.error("Cannot build %s", name, exc_info=error)
-    built = {name: tasks[name].result() for name in names if name not in errors}
-    if not built:
-        raise ExceptionGroup("No file could be built", list(errors.values()))
-    outcome = write_files(built, output)
-    for name in errors.keys() & names:
-        failure = (f"{literal(name)} AS file_name", f"{literal(str(errors[name]))} AS error")
-        outcome = outcome.unionByName(files.study.cases.selectExpr("case_id", *failure), allowMissingColumns=True)
-    return outcome
+def _written(files: Mapping[str, BuiltFile], output: Output) -> DataFrame:
+    """Write the pages. Per case and file, the result has its ``n_rows`` or its ``error``."""
+    outcomes = [
+        failed.selectExpr("case_id", f"{literal(name)} AS file_name", "error", "bigint(NULL) AS n_rows")
+        for name, file in files.items()
+        for failed in file.failures
+    ]
+    if pages := {name: reduce(DataFrame.union, file.pages) for name, file in files.items() if file.pages}:
+        outcomes.append(write_files(pages, output))
+    return reduce(DataFrame.unionByName, outcomes)
 
 
-def _statuses(study: Study, output: Output, names: Collection[str], outcome: DataFrame) -> DataFrame:
+def _statuses(study: Study, output: Output, optional: Collection[str], outcome: DataFrame) -> DataFrame:
     status = f"""CASE WHEN error IS NOT NULL THEN 'failed'
         WHEN n_rows IS NOT NULL THEN 'written'
-        WHEN {one_of("file_name", (name for name in names if name in OPTIONAL_FILES))} THEN 'stale'
+        WHEN {one_of("file_name", optional)} THEN 'stale'
         ELSE 'kept' END"""
     key = ["case_id", "file_name"]
     present = list_files_of(study.cases, output.folder).join(outcome, key, "full")

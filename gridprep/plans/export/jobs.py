@@ -1,7 +1,7 @@
 """Entry points that write case folders: everything, a selection, or one file."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +13,44 @@ from gridprep.plans.export.folders import export_files
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
 from gridprep.plans.export.pages import write_and_number
 from gridprep.plans.scenarios import assignment
+from gridprep.plans.sheets.workbook import WorkbookNames, import_cells
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements
 from gridprep.sources.output import Output
-from gridprep.sources.workspace import materialize
+from gridprep.sources.tables import read_table
+from gridprep.sources.workspace import materialize, new_folder
 
 logger = logging.getLogger(__name__)
 
+# The names that Spanish-speaking teams commonly use, which ``export_from_workbooks`` takes by default.
+SPANISH_SHEET_NAMES = WorkbookNames(second_names={"RiegoA": "ConvenioA", "RiegoB": "ConvenioB"})
+SPANISH_FILE_NAMES = {
+    "stage_calendar.dat": "etapas.dat",
+    "block_demand.dat": "demanda.dat",
+    "block_inflows.dat": "caudales.dat",
+    "agreement_a.dat": "riego_a.dat",
+    HOUR_INDEX: "horas.csv",
+}
+
 
 def export_all(
     spark: SparkSession,
     folder: str,
     out_dir: str | None = None,
     options: ExportOptions = DEFAULT_OPTIONS,
+    file_names: Mapping[str, str] | None = None,
+    given: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Turn every case with stages into its full folder of simulator files.
 
     Returns the files written and the rows that each shows. Rejected cases, unknown names and
-    failed files are reported and stop nothing else. A rerun gives the same bytes.
+    failed files are reported and stop nothing else; ``export_selected`` also returns the failed ones.
+    A rerun gives the same bytes. ``file_names`` renames files, and ``given`` supplies tables, such as
+    stored curves or edited runs, as in ``Study``.
     """
-    files = export_files(Study(spark, folder, shared=True), Output(spark, out_dir), ALL_FILES, options)
-    return files.where("status = 'written'").drop("status")
+    study = Study(spark, folder, shared=True, given=given)
+    files = export_files(study, Output(spark, out_dir), ALL_FILES, options, file_names)
+    return files.where("status = 'written'").drop("default_name", "status")
 
 
 def export_selected(
@@ -42,19 +59,48 @@ def export_selected(
     out_dir: str,
     requested: Collection[str],
     options: ExportOptions = DEFAULT_OPTIONS,
+    file_names: Mapping[str, str] | None = None,
+    given: Mapping[str, DataFrame] | None = None,
     on_stale: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Refresh the ``requested`` files, and the hour index, in existing case folders.
 
-    Names match with or without '.dat'; unknown ones are ignored. See ``export_files`` for the
-    statuses returned, and for ``on_stale``, which disposes of optional files that have become empty.
+    Requests go by default names, with or without '.dat'; unknown ones are ignored. See ``export_files``
+    for the statuses returned, and for ``on_stale``, which disposes of optional files that have become empty.
     """
     files = {spelling: name for name in ALL_FILES for spelling in (name, name.removesuffix(".dat"))}
     for unknown in sorted(set(requested) - files.keys()):
         logger.warning("Ignoring the request for %s: there is no such file", unknown)
     chosen = {HOUR_INDEX, *map(files.get, requested)}
     names = [name for name in ALL_FILES if name in chosen]
-    return export_files(Study(spark, folder, shared=True), Output(spark, out_dir), names, options, on_stale)
+    study = Study(spark, folder, shared=True, given=given)
+    return export_files(study, Output(spark, out_dir), names, options, file_names, on_stale).drop("default_name")
+
+
+def export_from_workbooks(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    options: ExportOptions = DEFAULT_OPTIONS,
+    file_names: Mapping[str, str] = SPANISH_FILE_NAMES,
+    sheet_names: WorkbookNames = SPANISH_SHEET_NAMES,
+    curves: DataFrame | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Turn the cells of raw workbooks into complete simulator folders, under the caller's names.
+
+    ``folder`` holds ``workbook_cells`` and, unless ``curves`` are given, ``curve_segments``. Returns the
+    files written, as ``export_all`` does, with their default names. Missing headers, unreadable cells
+    and the workbooks that get no folder are reported too.
+    """
+    output, tables = Output(spark, out_dir), new_folder(spark)
+    cells = read_table(spark, folder, "workbook_cells", file_format)
+    import_cells(cells, tables, output, sheet_names)
+    given = {"curve_segments": read_table(spark, folder, "curve_segments") if curves is None else curves}
+    study = Study(spark, tables, shared=True, given=given)
+    files = export_files(study, output, ALL_FILES, options, file_names)
+    output.report("cases_without_folder", cells.select("case_id").distinct().join(study.cases, "case_id", "left_anti"))
+    return files.where("status = 'written'").drop("status")
 
 
 def _write_one(spark: SparkSession, out_dir: str | None, name: str, pages: DataFrame) -> DataFrame:
@@ -63,7 +109,7 @@ def _write_one(spark: SparkSession, out_dir: str | None, name: str, pages: DataF
 
 def file_lines(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
     """Write one '.dat' file for every case with stages, and return its numbered data lines."""
-    return _write_one(spark, out_dir, name, CaseFiles(Study(spark, folder)).pages(name))
+    return _write_one(spark, out_dir, name, CaseFiles(Study(spark, folder, shared=True)).pages(name))
 
 
 def stage_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -104,6 +150,24 @@ def opening_file_lines(spark: SparkSession, folder: str, out_dir: str | None = N
     return _write_one(spark, out_dir, "simulation_openings.dat", pages)
 
 
+def reservoir_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return, by ``file_name``, each case's reservoir bounds and soft minimums."""
+    files = CaseFiles(Study(spark, folder, shared=True))
+    pages = {name: files.pages(name) for name in ("reservoir_bounds.dat", "soft_minimums.dat")}
+    return write_and_number(pages, Output(spark, out_dir))
+
+
+def scenario_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return, by ``file_name``, the scenario index and shared openings of the cases with usable settings."""
+    stages = materialize(Study(spark, folder).usable_stages)
+    cases = stages.where("stage = 1").select("case_id")
+    files = {
+        "scenario_index.dat": calendar_files.scenario_file(assignment.scenario_index(stages), cases),
+        "shared_openings.dat": calendar_files.shared_opening_file(assignment.shared_openings(stages), cases),
+    }
+    return write_and_number(files, Output(spark, out_dir))
+
+
 def plant_file_lines(
     spark: SparkSession, folder: str, out_dir: str | None = None, single_bus: bool = False
 ) -> DataFrame:

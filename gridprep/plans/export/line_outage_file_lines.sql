@@ -10,7 +10,7 @@ WITH shown AS (
     UNION ALL
     SELECT case_id, 1, seq, line_name, list_concat(
         ['''' || line_name || '''', printf('%6s', printf('%02d', count(origin)))],
-        list(printf('%6s%18s%11s%10s', printf('%.3d', block), s.limit_ab, s.limit_ba, status) ORDER BY block)
+        list(printf('%6s%18s%11s%10s', printf('%03d', block), s.limit_ab, s.limit_ba, status) ORDER BY block)
             FILTER (origin IS NOT NULL))
     FROM shown s LEFT JOIN first_lines USING (case_id, line_name) GROUP BY case_id, seq, line_name
 )

@@ -13,8 +13,8 @@ class ExportOptions:
     Attributes:
         four_week: The first four stages' flows follow the snowmelt forecast.
         conditioned: They follow both forecasts and the observed first week.
-        monthly_programme: They are the observed flows and do not branch, and the dry, median and
-            wet simulations are pinned to their scenarios.
+        monthly_programme: They are the observed flows and do not branch.
+        pinned: The dry, median and wet simulations keep their scenarios for the first twelve months.
         from_first: Simulations start on the first scenarios instead of the last.
         random_index: Scenarios are dealt to the simulations at random in every stage.
         random_openings: Openings are drawn at random, in this one of the ``DRAW_MODES``.
@@ -22,11 +22,13 @@ class ExportOptions:
         single_bus: Every plant is connected to bus 1.
         corrected_demand: Demand includes the planners' corrections.
         omit_water_rules: Extractions, spills, and efficiency, seepage and power curves are left out.
+        most_periods: A file fails for a case in which one row asks for more days, blocks or openings.
     """
 
     four_week: bool = False
     conditioned: bool = False
     monthly_programme: bool = False
+    pinned: bool = False
     from_first: bool = False
     random_index: bool = False
     random_openings: str | None = None
@@ -34,6 +36,7 @@ class ExportOptions:
     single_bus: bool = False
     corrected_demand: bool = False
     omit_water_rules: bool = False
+    most_periods: int = 1_000_000
 
     def __post_init__(self) -> None:
         if self.conditioned and self.monthly_programme:
@@ -53,7 +56,7 @@ class ExportOptions:
         return ScenarioRules(
             from_first=self.from_first,
             random_index=self.random_index,
-            pinned=self.monthly_programme,
+            pinned=self.pinned,
             single_early_opening=self.monthly_programme,
             random_openings=self.random_openings,
             seed=self.seed,

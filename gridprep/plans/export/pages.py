@@ -1,8 +1,11 @@
 """Text files as tables of pages, which are sorted and written across the cluster.
 
-A page is a short array of ``lines`` with its place in the file as sort columns. Nulls sort first,
+A page is a short stretch of lines with its place in the file as sort columns. Nulls sort first,
 which puts a file's header before its sections and a section's heading before its rows. A line
 that starts with '#' is a comment. The header's ``n_rows`` counts the rows that the file shows.
+
+A page holds its lines as ``runs``, each some ``starts`` with a common ``ending``. Text that recurs on
+many lines is thus stored and sorted once, and spelt out only by the task that writes it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,7 +26,8 @@ PAGE_BITS = 8
 
 _PLACE = {"part": "int", "rank": "bigint", "name": "string", "page": "bigint"}
 _FILE = ["case_id", "file_name"]
-_PAGE_TEXT = r"array_join(lines, '\n') AS line_text"
+_LINES = "flatten(transform(runs, run -> IF(run.ending = '', run.starts, transform(run.starts, s -> s || run.ending))))"
+_PAGE_TEXT = rf"array_join({_LINES}, '\n') AS line_text"
 
 
 @dataclass(frozen=True)
@@ -53,23 +57,27 @@ def text_file(
     rows: DataFrame,
     cases: DataFrame,
     header: Sequence[str],
-    detail: Sequence[str],
+    detail: Sequence[str] | str,
     order: Sequence[str],
     sections: Sections = ONE_SECTION,
     counts: Mapping[str, str] | None = None,
     optional: bool = False,
+    ending: str | None = None,
 ) -> DataFrame:
     """The pages of one file for each of the ``cases``, or if ``optional`` for those with rows.
 
-    Each row gives the non-null ones of its ``detail`` lines, in the ``order`` of integer keys. The
+    Each row gives the non-null ones of its ``detail`` lines, in the ``order`` of integer keys. With an
+    ``ending``, ``detail`` is an array of the starts of lines that all end in that text. The
     ``header`` lines may use the columns of ``cases``, ``n_sections``, and the sums over the case's
     rows named in ``counts``, among which ``n_rows`` by default counts the rows.
 
     The pages are computed here, so that a file which cannot be built fails on its own.
     """
-    counts = {"n_rows": "1", "n_printed": "int(row_lines[0] IS NOT NULL)", **(counts or {})}
+    counts = {"n_rows": "1", "n_printed": "int(run.starts[0] IS NOT NULL)", **(counts or {})}
     section = ["case_id", "part", "rank", "name", *sections.shown]
-    in_order = f"sort_array(collect_list(struct({', '.join(order)}, row_lines)))"
+    in_order = f"sort_array(collect_list(struct({', '.join(order)}, run))).run"
+    run = _run(detail, ending) if ending else _run(array_of(detail))
+    runs = in_order if ending else _one_run(f"flatten({in_order}.starts)")
     body = materialize(
         rows.selectExpr(
             "*",
@@ -77,24 +85,19 @@ def text_file(
             f"{sections.rank} AS rank",
             f"{sections.name} AS name",
             f"shiftright({order[0]}, {PAGE_BITS}) AS page",
-            f"{array_of(detail)} AS row_lines",
+            f"{run} AS run",
         )
         .groupBy(*section, "page")
-        .agg(
-            *exprs(
-                f"array_compact(flatten({in_order}.row_lines)) AS lines",
-                *(f"sum({value}) AS {name}" for name, value in counts.items()),
-            )
-        )
+        .agg(*exprs(f"{runs} AS runs", *(f"sum({value}) AS {name}" for name, value in counts.items())))
     )
     sums = exprs(*(f"sum({name}) AS {name}" for name in counts))
     headings = body.groupBy(*section).agg(*sums) if sections.heading else body
     totals = headings.groupBy("case_id").agg(*exprs("count(*) AS n_sections"), *sums)
     heads = cases.join(totals, "case_id", "inner" if optional else "left")
-    frame = pages_of(heads.fillna(0, ["n_sections", *counts]), f"array_compact({array_of(header)})", "n_rows")
+    frame = pages_of(heads.fillna(0, ["n_sections", *counts]), array_of(header), "n_rows")
     if sections.heading:
-        frame = frame.union(pages_of(headings, f"array_compact({array_of(sections.heading)})"))
-    return materialize(frame).union(pages_of(body.where("size(lines) > 0"), "lines"))
+        frame = frame.union(pages_of(headings, array_of(sections.heading)))
+    return materialize(frame).union(_placed(body.where("size(runs[0].starts) > 0"), "runs"))
 
 
 def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
@@ -103,10 +106,22 @@ def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def pages_of(rows: DataFrame, lines: str, n_rows: str = "NULL") -> DataFrame:
-    """One page per row, with the array of ``lines``, placed by the sort columns that it has."""
+    """One page per row, with the non-null ones of the array ``lines``, placed by the sort columns that it has."""
+    return _placed(rows, _one_run(lines), n_rows)
+
+
+def _run(starts: str, ending: str = "''") -> str:
+    return f"named_struct('starts', {starts}, 'ending', {ending})"
+
+
+def _one_run(lines: str) -> str:
+    return f"array({_run(f'array_compact({lines})')})"
+
+
+def _placed(rows: DataFrame, runs: str, n_rows: str = "NULL") -> DataFrame:
     given = rows.columns
     place = (f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in _PLACE.items())
-    return rows.selectExpr("case_id", *place, f"{lines} AS lines", f"bigint({n_rows}) AS n_rows")
+    return rows.selectExpr("case_id", *place, f"{runs} AS runs", f"bigint({n_rows}) AS n_rows")
 
 
 def write_files(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
@@ -122,12 +137,18 @@ def write_files(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
 
 def write_and_number(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
     """Write the named files, and return their lines other than comments, numbered from 1."""
-    pages = with_position(_stacked(files), [*_FILE, *_PLACE], [*_FILE, "lines"])
-    raise_on_error(write_case_files(pages.selectExpr(*_FILE, _PAGE_TEXT), output.folder))
-    data = pages.selectExpr(*_FILE, "position", "filter(lines, line -> line NOT LIKE '#%') AS lines")
+    raise_on_error(write_files(files, output))
+
+    def data(lines: str) -> str:
+        return f"filter({lines}, line -> line NOT LIKE '#%')"
+
+    # Pages are numbered from their line counts alone, so their text is not sorted again.
+    pages = _stacked(files).selectExpr("*", f"struct({', '.join(_PLACE)}) AS place")
+    sizes = pages.selectExpr("*", f"size({data('flatten(runs.starts)')}) AS n_lines").drop("runs")
+    positioned = with_position(sizes, [*_FILE, *_PLACE], [*_FILE, "place", "n_lines"])
     return (
-        number_rows(data, _FILE, "last_no", "position", weight="size(lines)")
-        .selectExpr(*_FILE, "last_no - size(lines) + 1 AS first_no", "posexplode(lines) AS (i, line_text)")
+        pages.join(number_rows(positioned, _FILE, "last_no", "position", weight="n_lines"), [*_FILE, "place"], "left")
+        .selectExpr(*_FILE, "last_no - n_lines + 1 AS first_no", f"posexplode({data(_LINES)}) AS (i, line_text)")
         .selectExpr(*_FILE, "first_no + i AS line_no", "line_text")
     )
 

@@ -4,7 +4,7 @@ WITH sections AS (
         [0] || [CASE ch WHEN '_' THEN -1 WHEN '-' THEN 2000000 ELSE unicode(ch) END
             FOR ch IN string_split(upper(plant), '')] AS place,
         list(printf('%7s%9s        1%9.2f%9.2f', printf('%02d', coalesce(hydro_month, 0)),
-            printf('%.3d', block), p_min, p_max) ORDER BY pass_no, block, seq) AS texts
+            printf('%03d', block), p_min, p_max) ORDER BY pass_no, block, seq) AS texts
     FROM plant_outage_blocks GROUP BY case_id, plant
     UNION ALL
     SELECT case_id, plant, [1, seq],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.operators.joins import spread
-from gridprep.sources.case_folders import Batches, case_folder, list_case_files
+from gridprep.sources.case_folders import Batches, case_folder, list_case_files, list_files_of
 from gridprep.sources.filesystem import is_folder, open_filesystem, qualified
 
 RANGE_BYTES = 32 << 20
@@ -17,19 +17,20 @@ _FILE = ["case_id", "file_name"]
 
 
 def reconcile_folders(
-    spark: SparkSession, actual: str, expected: str, range_bytes: int = RANGE_BYTES
+    spark: SparkSession, actual: str, expected: str, cases: DataFrame | None = None, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Mark every file under ``actual`` as 'equal', 'different' or 'absent' from ``expected``.
 
     Files of different sizes are never opened. The others are compared in ranges of
-    ``range_bytes``, which spreads a large file over many tasks.
+    ``range_bytes``, which spreads a large file over many tasks. With ``cases``, only their folders
+    are visited, which spares the one step that a single task must do: listing the two roots.
     """
     roots = [qualified(spark, root) for root in (actual, expected)]
     for root in roots:
         if not is_folder(root):
             raise NotADirectoryError(root)
     produced, wanted = (
-        list_case_files(spark, root).withColumnRenamed("size", size)
+        (list_case_files(spark, root) if cases is None else list_files_of(cases, root)).withColumnRenamed("size", size)
         for root, size in zip(roots, ("actual_bytes", "expected_bytes"))
     )
     offsets = f"IF(actual_bytes = expected_bytes, sequence(0, actual_bytes, {range_bytes}), NULL)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridprep.functions.sql import literal
 from gridprep.functions.text import (
     each,
+    finely_fixed,
     fixed,
     flag,
     gap,
@@ -20,7 +21,6 @@ from gridprep.functions.text import (
 from gridprep.operators.joins import look_up, spread
 from gridprep.plans.catalogs.entities import IS_RESERVOIR, complete_lines, plants_by_name
 from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
-from gridprep.sources.workspace import materialize
 
 _ROW_COUNT = whole("n_printed", 6, 2)
 
@@ -37,9 +37,8 @@ def _with_catalog_seq(rows: DataFrame, catalog: DataFrame, name: str) -> DataFra
     return rows.join(catalog.select("case_id", name, "seq"), ["case_id", name], "left")
 
 
-def demand_file(block_demand: DataFrame, buses: DataFrame, cases: DataFrame) -> DataFrame:
+def demand_file(demand: DataFrame, buses: DataFrame, cases: DataFrame) -> DataFrame:
     """Demand by bus and block, then the catalog's other buses with a count of 0."""
-    demand = materialize(block_demand)
     last_blocks = demand.groupBy("case_id").agg(F.max("block").alias("last_block"))
     listed = of_cases(buses.where("bus IS NOT NULL"), cases)
     idle = (
@@ -68,19 +67,24 @@ def demand_file(block_demand: DataFrame, buses: DataFrame, cases: DataFrame) ->
 
 
 def inflow_file(stage_flows: DataFrame, settings: DataFrame, cases: DataFrame) -> DataFrame:
-    """Flows by plant and block, all scenarios on a line. A stage's flows are formatted once."""
-    blocks = stage_flows.selectExpr(
-        "* EXCEPT (flows)", f"{each('flows', fixed('item', 8, 2))} AS flows"
-    ).selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
+    """Flows by plant and block, all scenarios on a line. A stage's flows are formatted and stored once."""
     header = [
         comment("Inflows per block"),
         comment("Plants, scenarios"),
         joined(whole("n_sections", 5), gap(41), whole("nvl(n_scenarios, 0)")),
     ]
     heading = _heading("plant", whole("n_printed", 3, 3), "Month Block  Flows")
-    detail = joined(gap(2), whole("hydro_month", 3, 3), gap(5), whole("block", 3, 3), "flows")
-    sections = Sections(heading, shown=["plant"], rank="seq", name="plant")
-    return text_file(blocks, cases.join(settings, "case_id", "left"), header, [detail], ["block"], sections)
+    start = joined(gap(2), whole("hydro_month", 3, 3), gap(5), whole("block", 3, 3))
+    return text_file(
+        stage_flows,
+        cases.join(settings, "case_id", "left"),
+        header,
+        detail=f"transform(sequence(first_block, last_block), block -> {start})",
+        ending=each("flows", fixed("item", 8, 2)),
+        order=["first_block"],
+        sections=Sections(heading, shown=["plant", "lane"], rank="seq", name="plant"),
+        counts={"n_rows": "n_blocks", "n_printed": "n_blocks"},
+    )
 
 
 def cost_file(stage_costs: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
@@ -99,26 +103,30 @@ def reservoir_file(bounds: DataFrame, plants: DataFrame, cases: DataFrame) -> Da
     detail = joined(
         whole("hydro_month", 7, 2),
         whole("stage", 8, 3),
-        fixed("vol_min", 11, 7),
-        fixed("vol_max", 11, 7),
+        finely_fixed("vol_min", 11, 7),
+        finely_fixed("vol_max", 11, 7),
     )
     heading = _heading("plant", whole("n_printed", 6), "Month   Stage    Minimum    Maximum")
     header = _header("Reservoir bounds", "Reservoirs")
     return text_file(rows, cases, header, [detail], ["stage"], Sections(heading, ["plant"], rank="seq"))
 
 
-def soft_minimum_file(minimums: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
-    """Soft minimums by reservoir, in catalog order, and stage."""
+def soft_minimum_file(minimums: DataFrame, spans: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
+    """Soft minimums by reservoir, in catalog order, and stage.
+
+    Reservoirs whose override ``spans`` end before their case starts come last, in the sheet's order.
+    """
+    expired = look_up(spans, cases, ["case_id"]).where("latest_end < case_start")
     catalog = plants_by_name(plants.withColumn("plant", F.trim("plant")), IS_RESERVOIR)
-    detail = joined(whole("stage", 8, 3), fixed("vol_min", 11, 7), fixed("penalty", 11, 4))
+    detail = joined(whole("stage", 8, 3), finely_fixed("vol_min", 11, 7), finely_fixed("penalty", 11, 4))
     heading = _heading("plant", _ROW_COUNT, " Stage    Minimum    Penalty")
     return text_file(
-        _with_catalog_seq(minimums, catalog, "plant"),
+        _with_catalog_seq(minimums, catalog, "plant").join(expired, ["case_id", "plant"], "left"),
         cases,
         header=[comment("Soft reservoir minimums"), comment("Reservoirs"), joined(whole("n_sections", 2), gap(1))],
         detail=[f"IF(stage = 0, NULL, {detail})"],
         order=["stage"],
-        sections=Sections(heading, ["plant"], rank="seq"),
+        sections=Sections(heading, ["plant"], part="nvl2(first_override, 1, 0)", rank="nvl(first_override, seq)"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from gridprep.functions.sql import literal, one_of, translated
 from gridprep.functions.text import each, fixed, gap, joined, left_aligned, quoted, shortest, whole
 from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
+from gridprep.plans.water.agreements import FIRST, SECOND
 
 _SEGMENT = joined(
     left_aligned(fixed("volume", 1, 1), 9), fixed("slope", 15, 9), fixed("intercept", 15, 9)
@@ -132,6 +133,7 @@ def first_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
     rows = parameters.selectExpr(
         "*",
         "texts AS names",
+        f"{one_of('param_no', FIRST.lists)} AS is_list",
         f"{one_of('param_no', _COUNT_OF_TABLE.values())} AS opens_table",
         f"NOT {one_of('param_no', _COUNT_OF_TABLE)} OR {count} > 0 AS printed",
         f"nvl({translated('param_no', _ROW_PREFIXES)}, '') AS prefix",
@@ -142,19 +144,23 @@ def first_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
 def second_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
     """The second agreement's parameters in order, each under a comment."""
     names = f"IF({one_of('param_no', _BARE_TEXTS)}, NULL, texts) AS names"
-    rows = parameters.selectExpr("*", names, "false AS opens_table", "true AS printed", "'' AS prefix")
+    is_list = f"{one_of('param_no', SECOND.lists)} AS is_list"
+    rows = parameters.selectExpr("*", names, is_list, "false AS opens_table", "true AS printed", "'' AS prefix")
     return _agreement_file(rows, cases, "Second irrigation agreement")
 
 
 def _agreement_file(parameters: DataFrame, cases: DataFrame, title: str) -> DataFrame:
-    """Names are quoted, one to a line; other values share a line and lose no digits."""
+    """Names are quoted, one to a line; other values share a line and lose no digits.
+
+    An empty list of names has no line, only its comment.
+    """
     bare = f"nvl(texts, transform(numbers, number -> {shortest('number')}))"
     values = joined("prefix", each(bare, "concat(' ', nvl(item, 'nan'))"))
     is_first = "nvl(position, 0) = 0"
     detail = [
         *_only_if("opens_table", [comment("Table by stage")]),
         *_only_if(is_first, [joined(comment("Parameter "), "param_no")]),
-        *_only_if("printed", [f"IF(names IS NULL, {values}, {quoted('listed_name')})"]),
+        *_only_if("printed AND NOT (is_list AND size(names) <=> 0)", [f"IF(names IS NULL, {values}, {quoted('listed_name')})"]),
     ]
     return text_file(
         of_cases(parameters, cases).selectExpr("*", "posexplode_outer(names) AS (position, listed_name)"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.scenarios.assignment import ScenarioRules
+from gridprep.plans.sheets.settings import DRAWABLE
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 
@@ -54,7 +55,7 @@ def monthly_programme_openings(spark: SparkSession, folder: str) -> DataFrame:
 def random_scenario_index(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Distinct random scenarios in every stage, for as many simulations as there are scenarios."""
     study = Study(spark, folder)
-    stages = assignment.usable_stages(study.calendar, study.settings, "n_sims >= 1 AND n_scenarios >= 1")
+    stages = assignment.usable_stages(study.calendar, study.settings, DRAWABLE)
     index = assignment.scenario_index(stages, ScenarioRules(random_index=True, seed=seed))
     return index.select(*_SIMULATION, "scenario")
 

@@ -77,8 +77,8 @@ def list_case_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_files_of(cases: DataFrame, root: str) -> DataFrame:
-    """As ``list_case_files``, for the given distinct cases only."""
-    return spread(cases.select("case_id"), "case_id").mapInArrow(
+    """As ``list_case_files``, for the given cases only."""
+    return spread(cases.select("case_id"), "case_id").distinct().mapInArrow(
         partial(_list_files, qualified(cases.sparkSession, root)),
         "case_id bigint, file_name string, size bigint",
     )

@@ -1,9 +1,12 @@
 """Case folders: their files, their bytes, the options, and what happens when something fails."""
 
+import re
 import shutil
 from collections import Counter, defaultdict
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +19,7 @@ from gridprep.plans.export.reconcile import reconcile_folders
 from gridprep.plans.scenarios.jobs import random_scenario_index
 from gridprep.statements import statement
 from tests.awkward_study import BARE_CASE, REJECTED_CASE
-from tests.support import data_lines, rows_of, run_sql, tree_of
+from tests.support import cell_rows, data_lines, rows_of, run_sql, stage_rows, tree_of, write_study
 
 
 def rows_stated(name, folder):
@@ -134,8 +137,56 @@ def test_a_file_that_cannot_be_built_keeps_its_old_bytes(spark, awkward, tmp_pat
     assert "buses.parquet" in spark.read.parquet(f"{out_dir}/_reports/failed_or_stale_files").first().error
 
 
+def test_a_poisoned_case_fails_alone(spark, awkward, exported, tmp_path):
+    folder = shutil.copytree(awkward, tmp_path / "input")
+    poisons = {
+        "block_ranges": {"case_id": 2, "sheet": "line", "seq": 10**6, "entity": "L", "first_block": 1, "last_block": 2**31 - 1},
+        "stages": {"case_id": 77, "seq": 1, "stage": 1, "start_date": date(2024, 1, 1), "n_days": 10**8, "n_blocks": 3},
+    }
+    for name, row in poisons.items():
+        table = pq.read_table(folder / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([row], table.schema)]), folder / f"{name}.parquet")
+        request = ["line_outage_blocks"] if name == "block_ranges" else ["stage_calendar"]
+        export_selected(spark, str(folder), str(tmp_path), request)
+
+    report = spark.read.parquet(str(tmp_path / "_reports" / "failed_or_stale_files"))
+    assert rows_of(report, "case_id", "file_name") == [
+        (2, "line_outage_blocks.dat"),
+        (77, "hour_index.csv"),
+        (77, "stage_calendar.dat"),
+    ]
+    clean = {name: text for name, text in tree_of(exported[0]).items() if re.search("line_outage|stage_cal|hour_index", name)}
+    del clean["case_id=2/line_outage_blocks.dat"]
+    assert tree_of(tmp_path) == clean
+
+
+def test_a_report_that_cannot_be_saved_is_raised_after_the_files(spark, awkward, tmp_path):
+    write_tree(tmp_path, {"_reports/rejected_cases": "in the way"})
+    with pytest.raises(ExceptionGroup, match="rejected_cases"):
+        export_selected(spark, awkward, str(tmp_path), ["stage_costs"])
+    assert (tmp_path / "case_id=1" / "stage_costs.dat").is_file()
+    unknown = rows_of(spark.read.parquet(str(tmp_path / "_reports" / "unknown_names")), "sheet", "entity")
+    assert ("cost", "Nobody") in unknown and {sheet for sheet, _ in unknown} == {"cost"}
+
+
+def test_a_random_index_has_rows_even_with_more_simulations_than_scenarios(spark, tmp_path):
+    settings = cell_rows("Hidrología", 1, 3, [5], [""], [3])
+    folder = write_study(tmp_path / "input", stages=stage_rows(date(2024, 4, 1), 7), sheet_cells=settings)
+    export_selected(spark, folder, str(tmp_path), ["scenario_index"], ExportOptions(random_index=True))
+    drawn = "".join(f"   {row[-1]:02}" for row in rows_of(random_scenario_index(spark, folder)))
+    assert data_lines(tmp_path / "case_id=1" / "scenario_index.dat") == ["      03      01", f"   001   001{drawn}"]
+
+
+def test_runs_that_nobody_edits_give_the_same_files(awkward, exported, tmp_path):
+    runs, files = str(tmp_path / "runs"), ["reservoir_bounds", "line_outage_blocks"]
+    assert cli.main(["runs", awkward, runs]) == 0
+    assert cli.main(["export", awkward, str(tmp_path), "--runs", runs, "--files", *files]) == 0
+    expected = {name: text for name, text in tree_of(exported[0]).items() if Path(name).stem in (*files, "hour_index")}
+    assert tree_of(tmp_path) == expected
+
+
 def test_options_choose_the_variants(spark, awkward, tmp_path):
-    options = ExportOptions(monthly_programme=True, corrected_demand=True, omit_water_rules=True)
+    options = ExportOptions(monthly_programme=True, pinned=True, corrected_demand=True, omit_water_rules=True)
     request = ["block_inflows", "block_demand", "scenario_index", "shared_openings", "spill_rules"]
     export_selected(spark, awkward, str(tmp_path), request, options)
     assert not list(tmp_path.glob("*/spill_rules.dat"))
@@ -183,6 +234,16 @@ def test_options_that_contradict_each_other_are_refused():
         ExportOptions(conditioned=True, monthly_programme=True)
 
 
+def test_a_monthly_programme_pins_nothing_by_itself():
+    assert not ExportOptions(monthly_programme=True).scenario_rules().pinned
+
+
+@pytest.mark.parametrize("file_names", [{"buses.dat": "a.dat"}, {"bus_list.dat": "line_config.dat"}])
+def test_unknown_and_clashing_file_names_are_refused(spark, awkward, file_names):
+    with pytest.raises(ValueError, match="No such|same name"):
+        export_all(spark, awkward, file_names=file_names)
+
+
 def test_reconciling_compares_every_byte(spark, tmp_path, capsys):
     pairs = {"_hidden": ("a", "a"), "empty": ("", ""), "long": ("x" * 20, "x" * 20), "space": ("a", "a ")}
     pairs["last"] = ("x" * 19 + "a", "x" * 19 + "A")

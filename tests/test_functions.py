@@ -96,10 +96,12 @@ def test_weeks_weigh_by_their_days(evaluate):
 
 def test_fields_grow_instead_of_being_cut(evaluate):
     whole = evaluate(text.whole("x", 4, 3), [7, -7, 1000, 123456, None], "bigint")
-    assert whole == [" 007", "-007", "1000", "123456", " nan"]
+    assert whole == [" 007", " -07", "1000", "123456", " nan"]
     fixed = evaluate(text.fixed("x", 7, 2), [0.125, -999.996, 123456.785, -0.001, None])
     assert fixed == ["   0.13", "-1000.00", "123456.79", "   0.00", "    nan"]
     assert evaluate(text.fixed("x", 6, 1, zero_fill=5), [45.26, -4.45]) == [" 045.3", " -04.5"]
+    finely = evaluate(text.finely_fixed("x", 11, 7), [0.12345674999999, 0.123456745, -1e-9, None])
+    assert finely == ["  0.1234568", "  0.1234567", "  0.0000000", "        nan"]
     assert evaluate(text.shortest("x"), [12.0, 0.31, None]) == ["12", "0.31", "nan"]
 
 

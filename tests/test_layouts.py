@@ -125,3 +125,15 @@ def test_agreements_list_each_parameter_under_a_comment(spark, study, tmp_path):
         *("# Table by stage", "# Parameter 46", " 1", "# Parameter 48", " 1 60"),
     ]
     assert "# Parameter 25\n #N/A\n# Parameter 26\n 200\n# Parameter 27\n T nan 37.5\n" in second.read_text()
+
+
+@pytest.mark.parametrize("names", [[], ["Uno"], ["Uno", "Dos", "Tres"]])
+def test_a_list_of_names_has_a_line_for_each_and_no_more(spark, tmp_path, names):
+    counted = ([1, len(names)], [len(names), *names])
+    cells = cell_rows("ConvenioA", 5, 4, *counted) + cell_rows("ConvenioB", 8, 4, *counted)
+    agreement_file_lines(spark, write_study(tmp_path / "input", sheet_cells=cells), str(tmp_path))
+    listed = "".join(f"'{name}'\n" for name in names)
+    for letter, at in (("a", 2), ("b", 5)):
+        text = (tmp_path / "case_id=1" / f"agreement_{letter}.dat").read_text()
+        assert text.partition("\n")[2].startswith("# Parameter 1\n''\n")
+        assert f"# Parameter {at}\n {len(names)}\n# Parameter {at + 1}\n{listed}# Parameter {at + 2}\n" in text

@@ -43,6 +43,8 @@ def test_the_other_jobs_are_the_ones_tested_by_their_properties():
         "agreement_file_lines",
         "curve_round_trip",
         "export_all",
+        "export_from_workbooks",
+        "import_workbooks",
         "inflow_exceedance_quantiles",
         "inflow_probabilities",
         "plant_file_lines",

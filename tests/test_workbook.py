@@ -1,15 +1,20 @@
-"""From the cells of a whole workbook to the typed tables."""
+"""From the hand-written cells of a whole workbook to the typed tables, and on to a case folder."""
 
 from datetime import date
 
 import pytest
 
 from gridprep import cli
+from gridprep.plans.curves.loading import curve_table
+from gridprep.plans.export.case_files import REQUIRED_FILES
+from gridprep.plans.export.jobs import export_from_workbooks
 from gridprep.plans.inflows.jobs import block_inflows
+from gridprep.plans.sheets.workbook import WorkbookNames, profile_fields
 from gridprep.sources.tables import read_table
-from tests.support import cell_rows, rows_of, write_study
+from tests.support import cell_rows, data_lines, rows_of, write_study
 
 WEEK_TITLES = [f"week {week}" for week in range(1, 49)]
+STATUSES = ["FALSE", " True ", "2", "0.0", "VERDADERO", "#N/A"]
 
 SHEETS = [
     cell_rows("Etapas", 0, 0, ["A title"]),
@@ -17,36 +22,45 @@ SHEETS = [
         "Etapas",
         3,
         0,
-        ["Nº Bloques", " Etapa ", "Remark", "Inicial", "Nº Días"],
-        ["3.0", 1, "x", "2024-04-01 00:00:00", 7],
+        ["Nº Bloques", "Etapa", " Final ", "Inicial", "Nº Días"],
+        ["3.0", 1, "2024-04-07", "2024-04-01 00:00:00", 7],
         [3, 2, None, "2024-04-08", 8],
     ),
-    cell_rows("Consumo", 3, 0, ["GWh", "Mes", "GWh", "GWh"], [1, "Abr", "2,5", 3]),
+    cell_rows("Etapas", 3, 0, ["Etapa", "Inicial", "N° Días", "Nº Bloques"], [1, "2024-04-01", 7, 3], case_id=2),
+    cell_rows("Consumo", 3, 5, ["GWh", "Mes", "GWh", "GWh", "Festivos"], [1, "Abr", "2,5", 3], [*[None] * 4, "2024-01-01"]),
     cell_rows("Demanda-L", 5, 0, ["LIBRE", "HORA", "DO", "LU", "LU", "DO"], ["Norte", 1, 0.1, 0.2, 0.3, 0.4]),
+    cell_rows("Nodos", 4, 0, ["Nombre", "Nº"], ["Norte", 9]),
     cell_rows("Centrales", 5, 0, [7, "Lago", "E", *[None] * 5, "TRUE", "0", None]),
+    cell_rows("Baterias", 5, 0, ["BATERIAS", "Máxima", "INDICE", "Conectada a la Barra"], ["B1", 120, 4, 9]),
     cell_rows("CV_MP", 4, 1, ["NAME", "DATE1", "DATE2", "CV"], ["Gas", "2024-04-01", "2024-04-09", 45.5]),
-    cell_rows("MantLIN", 4, 1, ["LÍNEA", "OPERATIVA"], ["N->S", "FALSE"]),
+    cell_rows("CV_MP", 4, 1, ["NAME"], ["Shadowed"], case_id=2) + cell_rows("CVariable", 0, 0, [" "], case_id=2),
+    cell_rows("MantEMB", 4, 0, ["EMBALSE", "INICIAL", "FINAL", "MÍNIMA", "MÁXIMA"], ["Lago", "2024-01-01", "2025-01-01", 101, 999]),
+    cell_rows("MantLIN", 4, 1, ["LÍNEA", "OPERATIVA"], *(["N->S", status] for status in STATUSES)),
     cell_rows("MantLIN", 5, 8, ["N->E", 2, 5, 10, 20, "TRUE"]),
-    cell_rows("Limitaciones(3)", 4, 1, ["CENTRAL", "P_MAX"], ["Gas", 80]),
+    cell_rows("Limitaciones(3)", 4, 1, ["CENTRAL", "P_MAX", "P_MIN"], ["Gas", 80, "low"]),
     cell_rows(
         "Caudales_Ah1",
         4,
         0,
-        ["CENTRAL", "Year", *WEEK_TITLES, "1.0", "2.0"],
+        ["CENTRAL", "Year", *WEEK_TITLES, "1", "2"],
         ["Lago", 1960, *[10] * 48, 11, None],
         ["Río", 1960, *[5] * 48],
         ["Lago", 1961, *[20] * 48, None, 22],
     ),
-    cell_rows("Rebalse", 1, 0, ["Lago"]),
+    cell_rows("Vertidos", 1, 0, ["Lago"]),
 ]
 
 
 @pytest.fixture(scope="module")
-def imported(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("workbook")
-    export = write_study(root / "export", sheet_cells=[cell for sheet in SHEETS for cell in sheet] * 2)
-    assert cli.main(["import", export, str(root / "tables")]) == 0
-    return str(root / "tables")
+def cells(tmp_path_factory):
+    return write_study(tmp_path_factory.mktemp("workbook"), workbook_cells=[cell for sheet in SHEETS for cell in sheet] * 2)
+
+
+@pytest.fixture(scope="module")
+def imported(spark, cells):
+    own_names = ["--sheets", "Nodos=Barras", "Vertidos=Rebalse", "--headers", "Barras.bus=Nombre"]
+    assert cli.main(["import", cells, f"{cells}/tables", *own_names]) == 0
+    return f"{cells}/tables"
 
 
 @pytest.mark.parametrize(
@@ -54,29 +68,79 @@ def imported(spark, tmp_path_factory):
     [
         (
             "stages",
-            "seq stage start_date end_date n_blocks",
-            [(4, 1, date(2024, 4, 1), None, 3), (5, 2, date(2024, 4, 8), None, 3)],
+            "case_id seq start_date end_date n_days",
+            [(1, 4, date(2024, 4, 1), None, 7), (1, 5, date(2024, 4, 8), None, 8), (2, 4, date(2024, 4, 1), None, None)],
         ),
-        ("energy_targets", "gwh_r gwh_l gwh_ld", [(1, None, 3)]),
+        ("energy_targets", "gwh_r gwh_l gwh_ld holiday", [(1, None, 3, None)]),
         ("load_shapes", "sector bus do_01 lu_01 lu_02 do_02 tr_01", [("L", "Norte", 0.1, 0.2, 0.3, 0.4, None)]),
         ("plants", "plant_id plant future_cost stochastic weekly_stats", [(7, "Lago", True, False, None)]),
+        ("batteries", "battery_id battery cap_max cap_min", [(4, "B1", 120, None)]),
         (
             "date_overrides",
-            "sheet entity unit_cost operative p_max",
-            [("cost", "Gas", 45.5, None, None), ("limit", "Gas", None, None, 80), ("line", "N->S", None, False, None)],
+            "sheet seq entity unit_cost operative p_max",
+            [
+                ("cost", 5, "Gas", 45.5, None, None),
+                ("limit", 5, "Gas", None, None, 80),
+                *(("line", seq, "N->S", None, up, None) for seq, up in enumerate([False, True, True, False, None, None], 5)),
+                ("reservoir", 5, "Lago", None, None, None),
+            ],
         ),
         ("block_ranges", "sheet entity last_block operative", [("line", "N->E", 5, True)]),
-        ("buses", "bus", []),
+        ("buses", "bus_id bus", [(9, "Norte")]),
+        ("grid_lines", "line_name", []),
     ],
 )
 def test_columns_are_found_by_header_or_position(spark, imported, table, columns, expected):
     assert rows_of(read_table(spark, imported, table), *columns.split()) == expected
 
 
+def test_what_reads_as_null_is_reported(spark, imported):
+    missing = set(rows_of(spark.read.parquet(f"{imported}/_reports/missing_headers"), "case_id", "sheet", "field"))
+    assert {(1, "Etapas", "end_date"), (2, "Etapas", "n_days"), (1, "Limitaciones(3)", "end_date")} <= missing
+    assert not {(1, "Etapas", "n_days"), (1, "Barras", "bus"), (1, "Líneas", "kv")} & missing
+    assert rows_of(spark.read.parquet(f"{imported}/_reports/unreadable_cells"), "sheet", "row_no", "field", "cell_text") == [
+        ("Consumo", 4, "gwh_l", "2,5"),
+        ("Limitaciones(3)", 5, "p_min", "low"),
+        ("MantLIN", 9, "operative", "VERDADERO"),
+        ("MantLIN", 10, "operative", "#N/A"),
+    ]
+
+
+def test_the_profile_shows_a_lost_column(spark, imported):
+    profile = profile_fields({"stages": read_table(spark, imported, "stages")}).where("field = 'n_days'")
+    assert rows_of(profile, "case_id", "n_rows", "n_null") == [(1, 2, 0), (2, 1, 1)]
+
+
 def test_the_other_sheets_stay_cells(spark, imported):
-    assert set(rows_of(read_table(spark, imported, "sheet_cells"), "sheet")) == {("Limitaciones(3)",), ("Rebalse",)}
+    sheets = {sheet for (sheet,) in rows_of(read_table(spark, imported, "sheet_cells"), "sheet")}
+    assert sheets == {"Baterias", "CV_MP", "Limitaciones(3)", "Rebalse"}
 
 
 def test_imported_flows_feed_the_jobs(spark, imported):
     flows = rows_of(block_inflows(spark, imported).where("block IN (1, 4)"), "plant", "stage", "flows")
     assert flows == [("Lago", 1, [11, 20]), ("Lago", 2, [10, 22]), ("Río", 1, [5]), ("Río", 2, [5])]
+
+
+def test_cells_and_a_curve_file_become_a_folder_under_chosen_names(spark, cells, tmp_path):
+    (tmp_path / "knots.csv").write_text("reservoir,level_m,volume_hm3\nLago,100,0\nLago,104,2\n")
+    assert cli.main(["curves", str(tmp_path / "knots.csv"), str(tmp_path / "curves")]) == 0
+    written = export_from_workbooks(
+        spark,
+        cells,
+        str(tmp_path),
+        file_names={"reservoir_bounds.dat": "embalses.txt"},
+        sheet_names=WorkbookNames({"Nodos": "Barras", "Vertidos": "Rebalse"}, {"Barras": {"bus": "Nombre"}}),
+        curves=curve_table(spark, str(tmp_path / "curves")).read(),
+    )
+    assert rows_of(written, "case_id", "default_name") == sorted((1, name) for name in (*REQUIRED_FILES, "spill_rules.dat"))
+    folder = tmp_path / "case_id=1"
+    assert rows_of(written, "file_name") == sorted((path.name,) for path in folder.iterdir())
+    assert data_lines(folder / "embalses.txt")[-1] == "     01     002  0.5000000  2.0000000"
+    assert data_lines(folder / "bus_list.dat") == ["     1", "       1       'Norte'"]
+    assert data_lines(folder / "battery_config.dat")[1] == "4     B1"
+    assert rows_of(spark.read.parquet(str(tmp_path / "_reports" / "cases_without_folder")), "case_id") == [(2,)]
+
+
+def test_headers_of_unknown_fields_are_refused():
+    with pytest.raises(ValueError, match="No such fields"):
+        WorkbookNames(headers={"Barras": {"name": "Nombre"}}).main_sheets()
