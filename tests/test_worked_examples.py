@@ -105,11 +105,15 @@ def test_overlapping_block_ranges_all_stay(spark, tmp_path):
 
 
 def test_weeks_weigh_by_their_days_and_april_opens_the_second_year(spark, tmp_path):
-    flows = [(1, source, 1, "A", 1, week, 10.0 * ((week - 1) % 4 + 1)) for source in (1, 2) for week in range(1, 49)]
+    flows = [
+        (1, source, 1, "A", 1, week, 100.0 * (source - 1) + 10 * ((week - 1) % 4 + 1))
+        for source in (1, 2)
+        for week in range(1, 49)
+    ]
     explicit = (1, 0, 1, "A", 1, 2, 5.555)
     folder = write_study(tmp_path, stages=stage_rows(date(2024, 2, 1), 29, 31, 30), inflows=[*flows, explicit])
     first_blocks = inflows.block_inflows(spark, folder).where("block % 3 = 1")
-    assert rows_of(first_blocks, "stage", "flows") == [(1, [25.52]), (2, [5.56]), (3, [25.33])]
+    assert rows_of(first_blocks, "stage", "flows") == [(1, [25.52]), (2, [5.56]), (3, [125.33])]
 
 
 def test_scenarios_are_squeezed_into_the_forecast_band(spark, tmp_path):
