@@ -35,8 +35,8 @@ def anchored_runs(
         series.groupBy(*keys)
         .agg(F.expr(steps))
         .selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr(*keys, f"posexplode(filter({stretches}, stretch -> stretch.first.opens)) AS (k, run)")
-        .selectExpr(*keys, "k + 1 AS run_no", "run.*")
+        .selectExpr(*keys, f"posexplode(filter({stretches}, stretch -> stretch.first.opens)) AS (n_earlier, run)")
+        .selectExpr(*keys, "n_earlier + 1 AS run_no", "run.*")
     )
 
 

@@ -33,13 +33,14 @@ LOW, HIGH = 2 ** (1 - math.sqrt(0.75)), 2 ** (1 + math.sqrt(0.75))
 def study(tmp_path_factory):
     plant = {"plant": "A", "stochastic": True, "weekly_stats": True, "first_week_inflow": 7.0}
     plant |= {"observed_1": 2.0, "observed_2": 5.0, "observed_4": 6.125}
-    plant |= {"melt_forecast": True, "melt_month": date(2024, 1, 1), "melt_vmin": 10.0, "melt_vmax": 11.0}
-    plant |= {"week2_forecast": True, "week2_vmin": 0.0, "week2_vmax": 0.1}
+    # Forecasts come from a name's first row, and observations from its first stochastic row.
+    bands = {"plant": "A", "melt_forecast": True, "melt_month": date(2024, 3, 1), "melt_vmin": 10.0, "melt_vmax": 11.0}
+    bands |= {"week2_forecast": True, "week2_vmin": 0.0, "week2_vmax": 0.1}
     tables = {"stages": [], "plants": [], "inflows": [], "sheet_cells": []}
     for name, case_id in CASES.items():
         stages = ({"stage": 1, "start_date": date(2024, *day), "n_days": 1, "n_blocks": 3} for day in STAGE_STARTS[name])
         tables["stages"] += in_case(*stages, case_id=case_id)
-        tables["plants"] += in_case(plant, case_id=case_id)
+        tables["plants"] += in_case(bands, plant, case_id=case_id)
         tables["inflows"] += [
             (case_id, source, scenario, "A", scenario, week, float(q))
             for source in (1, 2)
