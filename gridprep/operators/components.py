@@ -1,6 +1,6 @@
 """Connected components of many graphs at once, of any size."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,8 @@ def connected_components(edges: DataFrame, graph: Sequence[str] = (), task_edges
     """Label each ``node`` with the ``lowest`` node of its component, and give its ``size``.
 
     ``edges`` has the ``graph`` keys and the bigint ends ``a`` and ``b``; a lone node is an edge to
-    itself. The edges are cut into ranges of about ``task_edges``, so a small graph lies in one range
-    and a large one spans several. Each range shrinks its own components to single nodes. Those that
+    itself. A graph is cut into as many parts as it has ``task_edges``, and the parts are dealt into
+    batches of about that size. Each batch shrinks its own components to single nodes. Those that
     shared a node become the edges of the next step, until none are left.
     """
     labels = _labels(materialize(edges.select(*graph, "a", "b")), graph, task_edges, step=0)
@@ -29,8 +29,7 @@ def connected_components(edges: DataFrame, graph: Sequence[str] = (), task_edges
 
 def _labels(edges: DataFrame, graph: Sequence[str], task_edges: int, step: int) -> DataFrame:
     """Each ``node`` with a ``label`` that all of its component share."""
-    ranges = edges.repartitionByRange(edges.count() // task_edges + 1, *graph, F.xxhash64("a", "b"))
-    nodes = _contracted(ranges, graph, step).groupBy(*graph, "node")
+    nodes = _contracted(_in_batches(edges, graph, task_edges), graph, step).groupBy(*graph, "node")
     merged = materialize(nodes.agg(*exprs("min_by(root, priority) AS label", "collect_set(root) AS roots")))
     shared = merged.where("size(roots) > 1")
     if shared.isEmpty():
@@ -42,24 +41,33 @@ def _labels(edges: DataFrame, graph: Sequence[str], task_edges: int, step: int)
     return materialize(joined.selectExpr(*graph, "node", "nvl(renamed, label) AS label"))
 
 
-def _contracted(ranges: DataFrame, graph: Sequence[str], step: int) -> DataFrame:
-    """Within each partition, every node with the ``root`` of its component there.
+def _in_batches(edges: DataFrame, graph: Sequence[str], task_edges: int) -> DataFrame:
+    """Add a ``batch``. Only the graphs with several parts are broadcast: at most one for each batch."""
+    n_batches = edges.count() // task_edges + 1
+    if not graph:
+        return edges.selectExpr("*", f"pmod(xxhash64(a, b), {n_batches}) AS batch")
+    split = edges.groupBy(*graph).agg(F.expr(f"count(*) div {task_edges} + 1 AS n_parts")).where("n_parts > 1")
+    batch = f"pmod(hash({', '.join(graph)}) + pmod(xxhash64(a, b), nvl(n_parts, 1)), {n_batches}) AS batch"
+    return edges.join(F.broadcast(split), list(graph), "left").selectExpr(*graph, "a", "b", batch)
+
+
+def _contracted(edges: DataFrame, graph: Sequence[str], step: int) -> DataFrame:
+    """Within each batch, every node with the ``root`` of its component there.
 
     The root is the node of least ``priority``, a hash that changes with the step. A constant share
     of the nodes then goes in each step on average, whatever the graph's diameter.
     """
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        if not (batches := list(batches)):
-            return
-        ends = pd.concat(batch[[*graph, end]].rename(columns={end: "node"}) for end in "ab" for batch in batches)
+    def contract(batch: pd.DataFrame) -> pd.DataFrame:
+        ends = pd.concat(batch[[*graph, end]].rename(columns={end: "node"}) for end in "ab")
         ends["priority"] = pd.util.hash_array(ends["node"].to_numpy() + (step << 40)).view(np.int64)
         numbered = ends.groupby([*graph, "priority", "node"], sort=True)
         nodes = numbered.size().index.to_frame(index=False)
         roots = _lowest_reachable(len(nodes), *numbered.ngroup().to_numpy().reshape(2, -1))
-        yield nodes.assign(root=nodes["node"].to_numpy()[roots], priority=nodes["priority"].to_numpy()[roots])
+        return nodes.assign(root=nodes["node"].to_numpy()[roots], priority=nodes["priority"].to_numpy()[roots])
 
-    return ranges.mapInPandas(contract, ranges.selectExpr(*graph, "a AS priority", "a AS node", "a AS root").schema)
+    schema = edges.selectExpr(*graph, "a AS priority", "a AS node", "a AS root").schema
+    return edges.groupBy("batch").applyInPandas(contract, schema)
 
 
 def _lowest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -138,7 +138,7 @@ def test_a_series_left_empty_keeps_a_placeholder(spark):
     assert rows_of(kept_or_placeholder(series, ["k"], "n", ["v"], "v > 0")) == [(1, 1, 5), (2, 0, None)]
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 8], ids=["in one range", "across ranges"])
+@pytest.mark.parametrize("task_edges", [10_000, 8], ids=["in one batch", "across batches"])
 def test_components_match_flood_fill(spark, task_edges):
     rng = random.Random(3)
     edges = [(0, node, node + 1) for node in range(40)] + [(1, 2**60, 2**60 + 1), (1, -5, -5)]
