@@ -1,14 +1,17 @@
 """Joins that stay balanced when one case, or one name, holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lanes are smaller than partitions, so that hashing them evens the partitions out.
 LANES_PER_PARTITION = 16
 
+# The most keys that Spark's sketch of frequent items can follow.
+MOST_TRACKED_KEYS = 1_000_000
+
 LANE = ["case_id", "lane"]
 
 
@@ -38,6 +41,26 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return rows.join(table.withColumn(on[0], F.greatest(on[0], on[0])), list(on), how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join as ``look_up`` does, but split the hot keys here instead of leaving that to Spark.
+
+    A sketch of ``rows`` finds the keys that hold more than a lane's share, so there are no more of them
+    than lanes. Their rows are dealt into lanes, and the table's rows for them copied to each.
+    """
+    n_lanes, key = LANES_PER_PARTITION * parallelism(rows), F.xxhash64(*on)
+    tracked = min(8 * n_lanes, MOST_TRACKED_KEYS)
+    sketch = f"approx_top_k(key, {min(n_lanes, tracked)}, {tracked})"
+    total, frequent = rows.select(key.alias("key")).selectExpr("count(*)", sketch).first()
+    splits = F.broadcast(_splits(rows, dict(frequent), total, n_lanes).toDF("salted_key", "n_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(splits, key == F.col("salted_key"), "left").select(side["*"], salt.alias("salt"))
+
+    dealt = salted(rows, F.pmod(F.hash(*rows.columns), F.expr("nvl(n_salts, 1)")))
+    copied = salted(table, F.expr("explode(sequence(0, nvl(n_salts, 1) - 1))"))
+    return dealt.join(copied, [*on, "salt"], how).drop("salt")
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How to split large cases whose entities (buses, plants, overrides) meet their timeline.
@@ -83,7 +106,11 @@ def plan_lanes(entities: DataFrame, timeline: DataFrame) -> Lanes:
     sides = entities.selectExpr("case_id", "true AS side").union(timeline.selectExpr("case_id", "false"))
     work = sides.groupBy("case_id").agg(F.expr("double(count_if(side)) * count_if(NOT side) AS work"))
     largest = dict(work.rollup("case_id").sum("work").orderBy(F.desc("sum(work)"), "case_id").take(n_lanes + 1))
-    total = largest.pop(None, 0) or 1
-    splits = [f"({case_id}L, {n})" for case_id, own in largest.items() if (n := int(n_lanes * own / total)) > 1]
-    values = ", ".join(splits) or "(bigint(NULL), 1)"
-    return Lanes(n_partitions, entities.sparkSession.sql(f"VALUES {values} AS splits(case_id, n_lanes)"))
+    total = largest.pop(None, 0)
+    return Lanes(n_partitions, _splits(entities, largest, total, n_lanes).toDF("case_id", "n_lanes"))
+
+
+def _splits(beside: DataFrame, sizes: Mapping[int, float], total: float, n_lanes: int) -> DataFrame:
+    """A local table of the keys whose share of the ``total`` earns several lanes, with their number."""
+    rows = [f"({key}L, {n})" for key, size in sizes.items() if (n := int(n_lanes * size / (total or 1))) > 1]
+    return beside.sparkSession.sql(f"VALUES {', '.join(rows) or '(bigint(NULL), 1)'}")

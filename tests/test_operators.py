@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridprep.operators import ordering, overlay
 from gridprep.operators.chains import follow_chains
 from gridprep.operators.components import connected_components
-from gridprep.operators.joins import look_up, plan_lanes
+from gridprep.operators.joins import look_up, plan_lanes, salted_join
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from tests.support import frame, rows_of, session_settings
 
@@ -71,6 +71,16 @@ def test_lanes_follow_the_output_and_not_the_entities(spark):
     assert plan_lanes(plants.limit(0), stages).fan_out(plants, stages, "case_id").count() == 1332
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS k", "id")
+    table = rows.where("id % 2 = 0").groupBy("k").count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, table, ["k"], "left")
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 0.2 * 60_000
+        assert joined.toArrow().sort_by("id").equals(rows.join(table, "k", "left").toArrow().sort_by("id"))
+        assert salted_join(rows.limit(0), table, ["k"]).isEmpty()
+
+
 def test_look_up_lets_spark_split_a_hot_key_even_against_a_grouped_table(spark, capsys):
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) AS k", "md5(string(id)) AS v")
     tiny_thresholds = {
