@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from gridprep.llm.batches import TextFunction, binary_array, flat_bytes, map_texts, split_words
 from gridprep.llm.corpus import DOCUMENT_KEY, keyed_texts, stored
 
-# The terms of a text are its hashed byte pairs and, for each word, how long ago the same word last
-# occurred, on a logarithmic scale. Neither kind depends on a language or a vocabulary.
-PAIR_TERMS = 992
+# The class of each byte: lower-case or not ASCII, upper-case, digit, space, other white space, or none of these.
+_CLASS_RANGES = ([*range(0x61, 0x7B), *range(0x80, 0x100)], range(0x41, 0x5B), range(0x30, 0x3A), [0x20], range(0x09, 0x0E))
+_N_CLASSES = len(_CLASS_RANGES) + 1
+_BYTE_CLASSES = bytes(next((n for n, own in enumerate(_CLASS_RANGES, 1) if byte in own), 0) for byte in range(256))
+
+# A text has three kinds of terms: hashed pairs of bytes, pairs of byte classes, and for each word how
+# long ago it last occurred, on a logarithmic scale. None depends on a language or a vocabulary.
+PAIR_TERMS = 956
+SHAPE_TERMS = _N_CLASSES**2
 RECURRENCE_TERMS = 32
-N_TERMS = PAIR_TERMS + RECURRENCE_TERMS
+N_TERMS = PAIR_TERMS + SHAPE_TERMS + RECURRENCE_TERMS
 
 # The documents whose cosines to all examples are held at once.
 BLOCK_ROWS = 256
@@ -86,17 +92,22 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, n_neighbours: in
 
 
 def term_weights(texts: pa.BinaryArray) -> np.ndarray:
-    """A unit row for each text: the square roots of its terms' shares."""
-    counts = np.hstack([_pair_counts(texts), _recurrence_counts(texts)], dtype=np.float32)
-    return _unit_rows(np.sqrt(counts))
-
-
-def _pair_counts(texts: pa.BinaryArray) -> np.ndarray:
+    """A unit row for each text: the square roots of its terms' shares, with each kind weighing the same."""
     data, offsets = flat_bytes(texts)
     hashes = (data[:-1].astype(np.uint32) << 8 | data[1:]) * np.uint32(0x9E3779B1)
-    terms = (hashes >> 16) * np.uint32(PAIR_TERMS) >> 16
+    classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
+    kinds = (
+        _pair_counts((hashes >> 16) * np.uint32(PAIR_TERMS) >> 16, PAIR_TERMS, offsets),
+        _pair_counts(classes[:-1] * _N_CLASSES + classes[1:], SHAPE_TERMS, offsets),
+        _recurrence_counts(texts),
+    )
+    return _unit_rows(np.hstack([_unit_rows(np.sqrt(counts, dtype=np.float32)) for counts in kinds]))
+
+
+def _pair_counts(terms: np.ndarray, n_terms: int, offsets: np.ndarray) -> np.ndarray:
+    """Count the terms, one for each byte and the next, that lie within a text."""
     spans = zip(offsets[:-1], np.maximum(offsets[1:] - 1, 0), strict=True)
-    return np.array([np.bincount(terms[start:end], minlength=PAIR_TERMS) for start, end in spans])
+    return np.array([np.bincount(terms[start:end], minlength=n_terms) for start, end in spans])
 
 
 def _recurrence_counts(texts: pa.BinaryArray) -> np.ndarray:
