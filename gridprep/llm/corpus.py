@@ -1,8 +1,12 @@
 """Reading a corpus, telling its rows apart, and keeping the tables derived from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from gridprep.operators.joins import salted_join, spread
 from gridprep.sources.workspace import new_folder
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
@@ -11,10 +15,17 @@ DOCUMENT_KEY = ("doc_id", "text_key")
 # The largest table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
 
+ROW_GROUP_BYTES = 24 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``folder/name.parquet``, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """Read ``folder/name.parquet``, a file or a folder of files.
+
+    A single small file is likely one row group, which only one task can read. Its rows are dealt out.
+    """
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    is_one_small_file = len(table.inputFiles()) == 1 and table.where(f"_metadata.file_size > {ROW_GROUP_BYTES}").isEmpty()
+    return spread(table, table.columns[0]) if is_one_small_file else table
 
 
 def keyed_texts(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -46,14 +57,28 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, variable_bytes: str = "0") -> DataFrame:
-    """Mark a stored table for broadcast if it measures small; otherwise its joins shuffle.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small; otherwise its joins shuffle."""
+    return F.broadcast(table) if _is_small(table) else table
 
-    ``variable_bytes`` is an expression for what the strings and arrays of a row take.
-    """
-    row_bytes = f"{8 * (len(table.columns) + 1)}L + {variable_bytes}"
-    size = table.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may hold many, to a stored table: by broadcast, or else salted."""
+    return rows.join(F.broadcast(table), list(on), how) if _is_small(table) else salted_join(rows, table, on, how)
+
+
+def _is_small(table: DataFrame) -> bool:
+    row_bytes = " + ".join(_bytes_of(column.name, column.dataType) for column in table.schema)
+    return table.selectExpr(f"nvl(sum(8L + {row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """An expression for about the bytes that a value takes in a row."""
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes_of(f"{value}.{field.name}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"nvl(aggregate({value}, 24L, (n, item) -> n + {_bytes_of('item', kind.elementType)}), 8)"
+    return f"8L + nvl(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "8L"
 
 
 def _text_key(docs: DataFrame) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs
 from gridprep.llm.batches import BATCH_BYTES, cut_by_weight, map_texts
-from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, same_document, stored
+from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, same_document, stored
 from gridprep.llm.shingles import count_own_shingles, set_digests, shingle_sets
 from gridprep.operators.components import connected_components
 
@@ -89,7 +89,7 @@ def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent:
     postings = stored(whole.dropDuplicates(["set_key"])).selectExpr("set_key", "size", "explode(shingles) AS shingle")
     frequencies = stored(postings.groupBy("shingle").count().where("count > 1"))
     return (
-        postings.join(broadcast_if_small(frequencies), "shingle")
+        look_up(postings, frequencies, ["shingle"])
         .groupBy("set_key", "size")
         .agg(*exprs("collect_list(shingle) AS shared", "collect_list(count) AS frequencies"))
         .where(f"100L * size(shared) >= {percent}L * size")
@@ -129,7 +129,7 @@ def _around_typical_sets(sets: DataFrame) -> DataFrame:
     postings = sets.selectExpr("set_key", "size", "oddness", "explode(prefix_0) AS shingle")
     hosts = postings.groupBy("shingle").agg(*exprs("min_by(set_key, oddness) AS host", "min(oddness) AS least", "count(*) AS n"))
     guests = (
-        postings.join(broadcast_if_small(stored(hosts.where("n > 1").drop("n"))), "shingle")
+        look_up(postings, stored(hosts.where("n > 1").drop("n")), ["shingle"])
         .groupBy("set_key", "size")
         .agg(F.expr("min_by(host, least) AS host"))
         .where("set_key <> host")
@@ -151,7 +151,7 @@ def _across_components(sets: DataFrame, components: DataFrame) -> DataFrame:
     hosts = postings.groupBy("shingle").agg(
         *exprs("max_by(component, weight) AS host", "min(component) < max(component) AS mixed")
     )
-    members = postings.join(broadcast_if_small(stored(hosts.where("mixed").drop("mixed"))), "shingle")
+    members = look_up(postings, stored(hosts.where("mixed").drop("mixed")), ["shingle"])
     return members.selectExpr("host", "set_key", "size", "component", "component <> host AS probes").distinct()
 
 
@@ -169,7 +169,7 @@ def _links(sets: DataFrame, meetings: DataFrame, percent: int, tile_shingles: in
     down = f"transform(sequence(0, last_row), r -> r * (last_column + 1) + {own_column})"
     across = f"transform(sequence(0, last_column), c -> {own_row} * (last_column + 1) + c)"
     seats = (
-        meetings.join(broadcast_if_small(split), "host", "left")
+        look_up(meetings, split, ["host"], "left")
         .fillna(0, ["last_row", "last_column"])
         .selectExpr("host", "set_key", "component", f"explode(IF(probes, array_union({down}, {across}), {down})) AS tile")
     )
@@ -227,14 +227,12 @@ def _components(links: DataFrame) -> DataFrame:
 def _membership(described: DataFrame, components: DataFrame) -> DataFrame:
     """Linked sets are grouped by their component, and the others by their whole digest."""
     group = ["group_key", "group_check"]
-    members = (
-        described.where("n_shingles > 0")
-        .join(broadcast_if_small(components), "set_key", "left")
-        .selectExpr("*", "nvl(component, set_key) AS group_key", "nvl2(component, 0, set_check) AS group_check")
+    members = look_up(described.where("n_shingles > 0"), components, ["set_key"], "left").selectExpr(
+        "*", "nvl(component, set_key) AS group_key", "nvl2(component, 0, set_check) AS group_check"
     )
     leaders = members.groupBy(*group).agg(*exprs("min(struct(doc_id IS NULL, doc_id, text_key)) AS first", "count(*) AS n"))
     leaders = stored(leaders.where("n > 1").selectExpr(*group, "first.doc_id AS first_id", "first.text_key AS first_text"))
-    led = members.join(broadcast_if_small(leaders), group, "left")
+    led = look_up(members, leaders, group, "left")
     return led.unionByName(described.where("n_shingles = 0"), allowMissingColumns=True).selectExpr(
         *DOCUMENT_KEY,
         "n_shingles",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import let, literal
-from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, stored
+from gridprep.llm.corpus import DOCUMENT_KEY, keyed_texts, look_up, stored
 from gridprep.llm.robust_covariance import RobustCovariance, chi_square_quantile
 
 LEAST_WORDS = 10
@@ -53,7 +53,7 @@ def quality_verdicts(
     )
     model = RobustCovariance(len(COORDINATES), coverage, least_deviation)
     estimates = model.fit(_fitted_points(rows.where("NOT base_failed"), least_group))
-    joined = rows.join(broadcast_if_small(estimates, "octet_length(scope)"), "scope", "left")
+    joined = look_up(rows, estimates, ["scope"], "left")
     if fallback := estimates.where(F.col("scope") == _WHOLE_CORPUS).drop("scope").first():
         joined = joined.fillna(fallback.asDict())
     limit = math.sqrt(chi_square_quantile(1 - false_alarm_rate, len(COORDINATES)))
@@ -111,5 +111,5 @@ def _repeated_words() -> str:
 def _fitted_points(rows: DataFrame, least_group: int) -> DataFrame:
     """Every point once for the whole corpus, and once more for its group if that is large enough."""
     large = stored(rows.groupBy("scope").count().where(F.col("count") >= least_group))
-    grouped = rows.join(broadcast_if_small(large, "octet_length(scope)"), "scope", "left_semi")
+    grouped = look_up(rows, large, ["scope"], "left_semi")
     return grouped.unionByName(rows.withColumn("scope", F.lit(_WHOLE_CORPUS)))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, let
 from gridprep.llm.batches import map_texts
-from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, stored
+from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, stored
 from gridprep.llm.fragments import FRAGMENT, cut_fragments, repeated_parts
 from gridprep.llm.spilling_queue import SpillingQueue
 from gridprep.operators.joins import parallelism
+from gridprep.sources.filesystem import qualified
 from gridprep.sources.workspace import new_folder
 
 
@@ -85,7 +86,7 @@ def _with_spans(texts: DataFrame, window: int, limits: ShardLimits) -> DataFrame
         .groupBy(*DOCUMENT_KEY)
         .agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
     )
-    joined = _join_texts(texts, broadcast_if_small(spans, "32 * size(spans)"), DOCUMENT_KEY, "left")
+    joined = _join_texts(texts, spans, DOCUMENT_KEY, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -103,22 +104,21 @@ def _covered(texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits:
     fragments = stored(cut.selectExpr(*place, "inline(cut)"))
     recurring = stored(fragments.groupBy("anchor").count().where("count > 1").select("anchor"))
     distinct = stored(
-        fragments.join(broadcast_if_small(recurring), "anchor", "left_semi")
+        look_up(fragments, recurring, ["anchor"], "left_semi")
         .groupBy("anchor", "digest")
         .agg(*exprs("count(*) AS copies", *(f"first({name}) AS {name}" for name in (*place, "start", "length", "lead"))))
     )
-    copied = broadcast_if_small(distinct.where("copies > 1").select("anchor", "digest"))
-    whole = fragments.join(copied, ["anchor", "digest"], "left_semi")
+    whole = look_up(fragments, distinct.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
     covered = whole.selectExpr(*DOCUMENT_KEY, "base + start AS start", "base + start + length AS stop")
 
     counts = distinct.groupBy("anchor").agg(*exprs("count(*) AS n", "min(copies) AS fewest"))
     crowded = f"n > {limits.anchor_fragments} AND {bool(longer)} AS crowded"
     contested = stored(counts.where("n > 1 AND fewest = 1").selectExpr("anchor", "n", crowded))
     n_fragments = dict(contested.groupBy("crowded").sum("n").collect())
-    wanted = distinct.join(broadcast_if_small(contested), "anchor").groupBy(*place)
+    wanted = look_up(distinct, contested, ["anchor"]).groupBy(*place)
     wanted = stored(wanted.agg(F.expr("collect_list(struct(anchor, start, length, lead, crowded)) AS wanted")))
     rivals = (
-        _join_texts(texts, broadcast_if_small(wanted, "56 * size(wanted)"), place, "inner")
+        _join_texts(texts, wanted, place, "inner")
         .selectExpr(*place, "binary(text) AS text", "inline(wanted)")
         .selectExpr(*DOCUMENT_KEY, "base + start AS base", "substring(text, start + 1, length) AS text", "lead", "anchor", "crowded")
     )
@@ -133,7 +133,8 @@ def _covered(texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits:
 
 def _search_shards(shards: DataFrame, window: int, queue_items: int) -> DataFrame:
     """Stream each partition through a suffix sort whose queues spill into the shared folder."""
-    new_queue = functools.partial(SpillingQueue, new_folder(shards.sparkSession), queue_items)
+    spark = shards.sparkSession
+    new_queue = functools.partial(SpillingQueue, qualified(spark, new_folder(spark)), queue_items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = []
@@ -155,6 +156,6 @@ def _search_shards(shards: DataFrame, window: int, queue_items: int) -> DataFram
 
 
 def _join_texts(texts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys that may be null, keeping those of ``texts``."""
-    joined = texts.join(table, [texts[key].eqNullSafe(table[key]) for key in keys], how)
+    """Join a stored table on keys that may be null, keeping those of ``texts``."""
+    joined = texts.join(broadcast_if_small(table), [texts[key].eqNullSafe(table[key]) for key in keys], how)
     return joined.drop(*(table[key] for key in keys))

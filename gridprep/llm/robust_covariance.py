@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
-from gridprep.llm.corpus import broadcast_if_small, stored
+from gridprep.llm.corpus import look_up, stored
 from gridprep.operators.ordering import first_per
 
 # Points are summed by shells of distance, this many for each doubling of its square. A step thus
@@ -76,7 +76,7 @@ class RobustCovariance:
         keys = ["scope", "start", "last_log_det"]
         terms = {f"s{i}": f"x{i}" for i in self.axes} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._triangle()}
         shells = (
-            self.with_distance(points.join(broadcast_if_small(estimates, "octet_length(scope)"), "scope"))
+            self.with_distance(look_up(points, estimates, ["scope"]))
             .withColumn("last_log_det", F.col("log_det"))
             .groupBy(*keys, F.expr(f"floor({SHELLS_PER_DOUBLING} * log2(d2 + 1e-4)) AS shell"))
             .agg(*exprs("count(*) AS n", *(f"sum({term}) AS {name}" for name, term in terms.items())))

@@ -6,6 +6,8 @@ import pickle
 import uuid
 from collections.abc import Iterable, Iterator
 
+from pyarrow import fs
+
 from gridprep.sources.filesystem import open_filesystem
 
 # The items read from a file at once, and the files that stay open before they are merged into one.
@@ -21,7 +23,7 @@ class SpillingQueue:
     """
 
     def __init__(self, folder: str, capacity: int):
-        self._files, self._folder = open_filesystem(folder)
+        self._folder = folder
         self._capacity = capacity
         self._heap: list[tuple] = []
         self._runs: list[tuple[tuple, int, Iterator[tuple]]] = []
@@ -50,21 +52,23 @@ class SpillingQueue:
         if len(self._runs) >= MOST_RUNS:
             items = heapq.merge(items, *(itertools.chain([head], rest) for head, _, rest in self._runs))
             self._runs.clear()
-        self._files.create_dir(self._folder)
-        path = f"{self._folder}/run-{uuid.uuid4().hex}"
-        with self._files.open_output_stream(path) as stream:
+        files, folder = open_filesystem(self._folder)
+        files.create_dir(folder)
+        path = f"{folder}/run-{uuid.uuid4().hex}"
+        with files.open_output_stream(path) as stream:
             for block in itertools.chain(itertools.batched(items, BLOCK_ITEMS), [()]):
                 pickle.dump(block, stream)
-        self._add_run(self._read(path))
+        self._add_run(_read_once(files, path))
 
     def _add_run(self, run: Iterator[tuple]) -> None:
         if (head := next(run, None)) is not None:
             heapq.heappush(self._runs, (head, id(run), run))
 
-    def _read(self, path: str) -> Iterator[tuple]:
-        try:
-            with self._files.open_input_stream(path) as stream:
-                while block := pickle.load(stream):
-                    yield from block
-        finally:
-            self._files.delete_file(path)
+
+def _read_once(files: fs.FileSystem, path: str) -> Iterator[tuple]:
+    try:
+        with files.open_input_stream(path) as stream:
+            while block := pickle.load(stream):
+                yield from block
+    finally:
+        files.delete_file(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
-from gridprep.llm.corpus import broadcast_if_small, stored
+from gridprep.llm.corpus import look_up, stored
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -59,7 +59,7 @@ def judge_urls(
     evidence = urls.selectExpr("*", "ruling.verdict = 'block' AS bad")
     if labels is not None:
         given = stored(labels.groupBy("page_id").agg(F.bool_or("bad").alias("given")))
-        evidence = evidence.join(broadcast_if_small(given), "page_id", "left").withColumn("bad", F.coalesce("given", "bad"))
+        evidence = look_up(evidence, given, ["page_id"], "left").withColumn("bad", F.coalesce("given", "bad"))
     counts = exprs("count(*) AS n_pages", "count(bad) AS n_labels", "count_if(bad) AS n_bad")
     leaves = stored(evidence.groupBy("host", "shape").agg(*counts).withColumn("segments", F.split("shape", "/")))
     leaves = _merge_similar(_generalise_rare(leaves, least_support), merge_below_z)
@@ -67,8 +67,8 @@ def judge_urls(
     leaves = leaves.withColumn("template", F.array_join("segments", "/"))
     purity = f"nvl(try_divide(sum(n_bad) + {literal(smoothing / 2)}, sum(n_labels) + {smoothing}), 0.5D) AS purity"
     templates = stored(leaves.groupBy("host", "template").agg(F.expr(purity)))
-    judged = stored(_look_up(leaves, templates, "host", "template").select("host", "shape", "template", "purity"))
-    return _look_up(urls, judged, "host", "shape").selectExpr(
+    judged = stored(look_up(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity"))
+    return look_up(urls, judged, ["host", "shape"], "left").selectExpr(
         "page_id",
         "host",
         "path",
@@ -100,7 +100,7 @@ def _generalise_rare(leaves: DataFrame, least_support: int) -> DataFrame:
     steps = leaves.selectExpr("*", "posexplode(segments) AS (depth, segment)").drop("segments")
     support = steps.groupBy("host", "depth", "segment").agg(F.sum("n_pages").alias("support"))
     common = stored(support.where(F.col("support") >= least_support))
-    return _reassembled(_look_up(steps, common, "host", "depth", "segment"), "IF(support > 0 OR segment = '', segment, '*')")
+    return _reassembled(look_up(steps, common, ["host", "depth", "segment"], "left"), "IF(support > 0 OR segment = '', segment, '*')")
 
 
 def _merge_similar(leaves: DataFrame, merge_below_z: float) -> DataFrame:
@@ -113,8 +113,9 @@ def _merge_similar(leaves: DataFrame, merge_below_z: float) -> DataFrame:
     pooled = "((bad + main_bad) / (n + main_n))"
     variance = f"{pooled} * (1 - {pooled}) * (1 / n + 1 / main_n)"
     similar = f"pow(bad / n - main_bad / main_n, 2) <= {literal(float(merge_below_z) ** 2)} * {variance}"
-    merged = _look_up(branches, stored(mains), "host", "parent").where(similar)
-    joined = _look_up(steps, stored(merged.select("host", "parent", "segment", "main")), "host", "parent", "segment")
+    merged = look_up(branches, stored(mains), ["host", "parent"]).where(similar)
+    branch = ["host", "parent", "segment"]
+    joined = look_up(steps, stored(merged.select(*branch, "main")), branch, "left")
     return _reassembled(joined, "nvl('{' || main || '}', segment)")
 
 
@@ -122,8 +123,3 @@ def _reassembled(steps: DataFrame, segment: str) -> DataFrame:
     """The leaves again, with a new value for each of their segments."""
     segments = F.expr(f"sort_array(collect_list(struct(depth, {segment} AS segment))).segment AS segments")
     return stored(steps.groupBy("host", "shape", "n_pages", "n_labels", "n_bad").agg(segments))
-
-
-def _look_up(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    strings = " + ".join(f"octet_length({name})" for name, kind in table.dtypes if kind == "string")
-    return rows.join(broadcast_if_small(table, strings), list(keys), "left")

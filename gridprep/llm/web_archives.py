@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from gridprep.functions.sql import exprs
 from gridprep.llm.archive_records import ArchiveError, convert_arc, digest_of, read_warc
 from gridprep.llm.batches import BATCH_BYTES
-from gridprep.llm.corpus import broadcast_if_small, stored
+from gridprep.llm.corpus import look_up, stored
 from gridprep.operators.joins import parallelism
 from gridprep.sources.filesystem import open_filesystem, qualified
 
@@ -56,9 +56,8 @@ def convert_arc_files(
     firsts = captures.groupBy("digest").agg(
         *exprs("min_by(struct(record_id, url, date), struct(rank IS NULL, rank, record_id)) AS original", "count(*) AS n")
     )
-    originals = broadcast_if_small(stored(firsts.where("n > 1")), "160 + octet_length(original.url)")
     revisits = (
-        captures.join(originals, "digest")
+        look_up(captures, stored(firsts.where("n > 1")), ["digest"])
         .where("record_id <> original.record_id")
         .groupBy("path")
         .agg(F.expr("collect_list(struct(record_id, original)) AS revisits"))

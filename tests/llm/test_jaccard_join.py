@@ -49,7 +49,7 @@ def test_copies_chains_crowds_and_odd_rows(spark):
     assert groups_of(spark, rows, tile_shingles=4000) == plain_groups(rows)
 
 
-def test_dense_overlaps_with_other_settings(spark):
+def test_dense_overlaps_with_other_settings(spark, nothing_is_small):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choices("abcdefg", k=rng.randint(1, 16)))) for i in range(400)]
     expected = plain_groups(rows, n_words=2, percent=45)

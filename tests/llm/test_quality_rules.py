@@ -69,7 +69,7 @@ def test_nothing_to_fit(spark, rows):
     assert rows_of(verdicts, "doc_id", "distance", "kept") == [(doc_id, None, False) for doc_id, _ in rows]
 
 
-def test_the_estimate_ignores_a_cluster_that_would_mask_itself(spark):
+def test_the_estimate_ignores_a_cluster_that_would_mask_itself(spark, nothing_is_small):
     rng = np.random.default_rng(3)
     covariance = np.array([[1, 0.8], [0.8, 1]])
     points = np.vstack([rng.multivariate_normal([5, -2], covariance, 4000), rng.normal([8, -5], 0.2, (800, 2))])

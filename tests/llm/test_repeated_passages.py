@@ -76,7 +76,7 @@ def test_long_repeats_among_odd_rows(spark):
     assert rows_of(remove_repeats(documents(spark, rows))) == plain_removal(rows, 400)
 
 
-def test_crowded_anchors_and_spilling_queues_change_nothing(spark):
+def test_crowded_anchors_and_spilling_queues_change_nothing(spark, nothing_is_small):
     rng = random.Random(4)
     core = "".join(rng.choices("abcdef", k=30))
     texts = ["".join([*rng.choices("ab", k=rng.randrange(30)), core, *rng.choices("aé", k=12)]) for _ in range(150)]

@@ -36,7 +36,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert judged == in_order((page_id, *expected[url]) for page_id, url in rows)
 
 
-def test_templates_generalise_merge_and_reject(spark):
+def test_templates_generalise_merge_and_reject(spark, nothing_is_small):
     names = [a + b for a in "abcde" for b in "vwxy"]
     labelled = [
         *((f"http://shop.net/news/{i}.html", False) for i in range(30)),

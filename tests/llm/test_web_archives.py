@@ -62,7 +62,7 @@ def test_damage_is_noticed(arc):
         list(convert_arc(io.BytesIO(arc), "x.arc"))
 
 
-def test_folders_are_converted_with_revisits_across_files(spark, tmp_path):
+def test_folders_are_converted_with_revisits_across_files(spark, tmp_path, nothing_is_small):
     def capture(name: str, year: int, payload: bytes, more: str = "") -> bytes:
         return record(f"http://{name}/ 10.0.0.1 {year}0101000000 text/html{more}", HEAD + payload)
 
