@@ -9,12 +9,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs
 from gridprep.llm.batches import BATCH_BYTES, cut_by_weight, map_texts
 from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, same_document, stored
+from gridprep.llm.jaccard_tiles import LINKS, Tile
 from gridprep.llm.shingles import count_own_shingles, set_digests, shingle_sets
 from gridprep.operators.components import connected_components
 
@@ -41,23 +42,41 @@ def near_duplicate_groups(
     judged by their own texts, and the lesser text hash leads. Repeated rows each get the same result.
     An empty table gives no rows.
     """
-    if not (n_words > 0 and 0 < percent <= 100 and n_orders > 0):
-        raise ValueError("n_words and n_orders must be positive, and percent lie in 1..100")
+    described, sets = _prepared(docs, n_words, percent, n_orders)
 
-    def describe(texts: pa.BinaryArray) -> list:
-        sets = shingle_sets(texts, n_words)
-        return [list(map(len, sets)), *set_digests(sets)]
+    def connect(meetings: DataFrame) -> DataFrame:
+        tiles = _tiles(sets, meetings, tile_shingles)
+        return tiles.applyInArrow(lambda rows: Tile(rows, percent).spanning_links(), LINKS)
 
-    described = stored(map_texts(keyed_texts(docs), lambda: describe, "n_shingles long, set_key long, set_check long"))
-    sets = stored(_with_prefixes(_linkable_sets(docs, described, n_words, percent), percent, n_orders))
-    links = stored(_links(sets, _around_typical_sets(sets), percent, tile_shingles))
+    links = stored(connect(_around_typical_sets(sets)))
     components = _components(links)
     unsettled = stored(_across_components(sets, components))
     if not unsettled.isEmpty():
-        components = _components(links.unionByName(_links(sets, unsettled, percent, tile_shingles)))
+        components = _components(links.unionByName(connect(unsettled)))
     return _membership(described, components)
 
 
+def near_duplicate_links(
+    docs: DataFrame, n_words: int = 5, percent: int = 80, n_orders: int = 3, tile_shingles: int = TILE_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join behind ``near_duplicate_groups``, as classes of copies and every link between classes.
+
+    The first table gives each row's doc_id its ``class_id``, the smallest id with the same shingles.
+    The second has ``class_a`` <= ``class_b``, ``n_common`` and ``n_union``. It grows with the square of
+    a group of near copies, which the groups alone do not. Odd rows are treated as there.
+    """
+    described, sets = _prepared(docs, n_words, percent, n_orders)
+    members = _with_typical_hosts(sets).select("host", "set_key", "size").distinct()
+    tiles = _tiles(sets, stored(members.selectExpr("*", "set_key AS component", "true AS probes")), tile_shingles)
+    links = stored(tiles.applyInArrow(lambda rows: Tile(rows, percent).all_links(), LINKS).distinct())
+    names = stored(described.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
+    for end in "ab":
+        links = look_up(links, names.toDF(end, f"id_{end}"), [end])
+    classes = look_up(described, names, ["set_key"], "left").selectExpr("doc_id", "nvl(class_id, doc_id) AS class_id")
+    ends = ("IF(id_a > id_b, id_b, id_a) AS class_a", "IF(id_a > id_b, id_a, id_b) AS class_b")
+    return classes, links.selectExpr(*ends, "n_common", "n_union")
+
+
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
     """The leading document of each of the ``near_duplicate_groups``, with all its columns.
 
@@ -73,6 +92,19 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     return kept.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
+def _prepared(docs: DataFrame, n_words: int, percent: int, n_orders: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's set by size and digest, and the distinct sets that may link, with their prefixes."""
+    if not (n_words > 0 and 0 < percent <= 100 and n_orders > 0):
+        raise ValueError("n_words and n_orders must be positive, and percent lie in 1..100")
+
+    def describe(texts: pa.BinaryArray) -> list:
+        sets = shingle_sets(texts, n_words)
+        return [list(map(len, sets)), *set_digests(sets)]
+
+    described = stored(map_texts(keyed_texts(docs), lambda: describe, "n_shingles long, set_key long, set_check long"))
+    return described, stored(_with_prefixes(_linkable_sets(docs, described, n_words, percent), percent, n_orders))
+
+
 def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The distinct sets that may have a link: ``size``, and their ``shared`` shingles with ``frequencies``."""
     n_shingles = described.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
@@ -124,16 +156,19 @@ def _with_prefixes(sets: DataFrame, percent: int, n_orders: int) -> DataFrame:
     return sets.select("set_key", "size", "shared", "frequencies").mapInArrow(add, schema).selectExpr("*", oddness)
 
 
-def _around_typical_sets(sets: DataFrame) -> DataFrame:
-    """Meetings in which each set joins the least odd of the sets that share a prefix shingle with it."""
+def _with_typical_hosts(sets: DataFrame) -> DataFrame:
+    """Each set once per prefix shingle that it shares, with the least odd set of that shingle as ``host``."""
     postings = sets.selectExpr("set_key", "size", "oddness", "explode(prefix_0) AS shingle")
-    hosts = postings.groupBy("shingle").agg(*exprs("min_by(set_key, oddness) AS host", "min(oddness) AS least", "count(*) AS n"))
-    guests = (
-        look_up(postings, stored(hosts.where("n > 1").drop("n")), ["shingle"])
-        .groupBy("set_key", "size")
-        .agg(F.expr("min_by(host, least) AS host"))
-        .where("set_key <> host")
+    hosts = postings.groupBy("shingle").agg(
+        *exprs("min_by(set_key, oddness) AS host", "min(oddness) AS host_oddness", "count(*) AS n")
     )
+    return look_up(postings, stored(hosts.where("n > 1").drop("n")), ["shingle"])
+
+
+def _around_typical_sets(sets: DataFrame) -> DataFrame:
+    """Meetings in which each set joins the least odd of its hosts."""
+    hosted = _with_typical_hosts(sets).groupBy("set_key", "size").agg(F.expr("min_by(host, host_oddness) AS host"))
+    guests = hosted.where("set_key <> host")
     members = guests.selectExpr("host", "stack(2, set_key, size, host, 0) AS (set_key, size)").distinct()
     return stored(members.selectExpr("*", "set_key AS component", "set_key = host AS probes"))
 
@@ -155,10 +190,10 @@ def _across_components(sets: DataFrame, components: DataFrame) -> DataFrame:
     return members.selectExpr("host", "set_key", "size", "component", "component <> host AS probes").distinct()
 
 
-def _links(sets: DataFrame, meetings: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Links that connect all that can be connected between a meeting's members and those that ``probes``.
+def _tiles(sets: DataFrame, meetings: DataFrame, tile_shingles: int) -> GroupedData:
+    """Groups of sets in which every member of a meeting meets every member that ``probes``.
 
-    A meeting is cut into tiles, with its probing members along the rows and all along the columns.
+    A meeting is cut like a grid, with its probing members along the rows and all along the columns.
     """
     grids = meetings.groupBy("host").agg(
         F.expr(f"sum(IF(probes, size + 100, 0)) DIV {tile_shingles} AS last_row"),
@@ -173,51 +208,7 @@ def _links(sets: DataFrame, meetings: DataFrame, percent: int, tile_shingles: in
         .fillna(0, ["last_row", "last_column"])
         .selectExpr("host", "set_key", "component", f"explode(IF(probes, array_union({down}, {across}), {down})) AS tile")
     )
-    tiles = sets.join(broadcast_if_small(stored(seats)), "set_key").groupBy("host", "tile")
-    return tiles.applyInArrow(lambda tile: _spanning_links(tile, percent), "a long, b long")
-
-
-def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
-    """Compare each set with the earlier ones of other components, in batches that grow while none links."""
-    tile = tile.sort_by("oddness")
-    keys, sizes, components = (tile[name].to_numpy().astype(np.int64) for name in ("set_key", "size", "component"))
-    prefixes = [_Overlaps(tile[name]) for name in tile.column_names if name.startswith("prefix_")]
-    shared = _Overlaps(tile["shared"])
-    links = []
-    for i, size in enumerate(sizes):
-        comparable = 100 * np.minimum(sizes[:i], size) >= percent * np.maximum(sizes[:i], size)
-        waiting, n_tried = np.flatnonzero(comparable), 1
-        while len(waiting := waiting[components[waiting] != components[i]]):
-            candidates, waiting, n_tried = waiting[:n_tried], waiting[n_tried:], 8 * n_tried
-            for prefix in prefixes:
-                candidates = candidates[prefix.count(i, candidates) > 0]
-            common = shared.count(i, candidates)
-            for j in candidates[100 * common >= percent * (size + sizes[candidates] - common)]:
-                if components[j] != components[i]:
-                    links.append((keys[i], keys[j]))
-                    components[components == components[i]] = components[j]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
-
-
-class _Overlaps:
-    """Counts the items that one of some non-empty lists has in common with others."""
-
-    def __init__(self, lists: pa.ChunkedArray):
-        lists = lists.combine_chunks()
-        items = lists.flatten().dictionary_encode()
-        self._items, self._marks = items.indices.to_numpy(), np.zeros(len(items.dictionary), np.int8)
-        self._lengths = lists.value_lengths().to_numpy()
-        self._starts = np.cumsum(self._lengths) - self._lengths
-
-    def count(self, one: int, others: np.ndarray) -> np.ndarray:
-        own = self._items[self._starts[one] : self._starts[one] + self._lengths[one]]
-        lengths = self._lengths[others]
-        starts = np.cumsum(lengths) - lengths
-        places = np.repeat(self._starts[others] - starts, lengths)
-        self._marks[own] = 1
-        common = np.add.reduceat(self._marks[self._items[places + np.arange(len(places))]], starts, dtype=np.int64)
-        self._marks[own] = 0
-        return common
+    return sets.join(broadcast_if_small(stored(seats)), "set_key").groupBy("host", "tile")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -10,16 +10,18 @@ import pytest
 
 from gridprep.llm import shingles
 from gridprep.llm.corpus import keyed_texts
-from gridprep.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from gridprep.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 from tests.support import rows_of
 
 
+def plain_set(text: str | None, n_words: int = 5) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))}
+
+
 def plain_groups(rows: list[tuple], n_words: int = 5, percent: int = 80) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + n_words]) for at in range(max(len(words) - n_words + 1, bool(words)))})
+    sets = [plain_set(text, n_words) for _, text in rows]
     groups = list(range(len(rows)))
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         if a and groups[i] != groups[j] and (100 + percent) * len(a & b) >= percent * (len(a) + len(b)):
@@ -57,6 +59,20 @@ def test_dense_overlaps_with_other_settings(spark, nothing_is_small):
     assert groups_of(spark, rows, n_words=2, percent=45, n_orders=4, tile_shingles=5000) == expected
 
 
+def test_the_join_lists_every_link_between_classes_of_copies(spark):
+    rng = random.Random(5)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, rng.randint(1, 3)) for _ in range(80)]
+    rows = [*enumerate(texts), (90, texts[7]), (91, None), (92, "")]
+    classes, links = near_duplicate_links(documents(spark, rows), tile_shingles=4000)
+    assert rows_of(classes) == [*((i, i) for i in range(80)), (90, 7), (91, 91), (92, 92)]
+    pairs = itertools.combinations(enumerate(map(plain_set, texts)), 2)
+    overlaps = [(i, j, len(a & b), len(a | b)) for (i, a), (j, b) in pairs]
+    expected = [overlap for overlap in overlaps if 100 * overlap[2] >= 80 * overlap[3]]
+    assert 500 < len(expected) < len(overlaps)
+    assert rows_of(links) == expected
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rng = random.Random(3)
     a, b, c = (prose(rng, 100) for _ in range(3))
