@@ -58,7 +58,8 @@ def touched_sets(ranges: DataFrame, first_day: str, last_day: str, horizon: Data
     The bounds are day numbers, and ``seq`` deals the ranges into lanes. A case's day sets are indexed
     by window, so a range is clipped to them and takes its own as a slice. It never meets the others.
     """
-    n_before = "size(filter(sets, one -> one.origin < origin))"
+    halving = literal(1 << bit for bit in reversed(range(24)))
+    n_before = f"aggregate({halving}, 0, (n, step) -> IF(get(sets, n + step - 1).origin < origin, n + step, n))"
     origins = f"sequence(sets[0].origin, element_at(sets, -1).origin + {WINDOW_DAYS}, {WINDOW_DAYS})"
     labels = [column for column in horizon.columns if column not in ("case_id", "origin")]
     index = (

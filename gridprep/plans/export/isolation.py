@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from gridprep.functions.sql import literal
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.case_files import CaseFiles
 from gridprep.plans.export.options import ExportOptions
-from gridprep.plans.sheets.settings import DRAWABLE, USABLE
+from gridprep.plans.sheets.settings import USABLE
 from gridprep.plans.study import Study
 
 # The SQLSTATE classes of errors that values cause: data exceptions, and program limits exceeded.
@@ -18,25 +19,38 @@ _CAUSED_BY_VALUES = ("22", "54")
 
 _N_BLOCKS = "bigint(last_block) - first_block + 1"
 
-# What a row can blow up: the files concerned, the rows, how many periods each asks for, and of what.
-_EXPANSIONS: tuple[tuple[tuple[str, ...], Callable[[Study], DataFrame], str, str], ...] = (
-    (
+_DEMAND_FILES = ("block_demand.dat", "plant_outage_blocks.dat")
+_OVERRIDE_FILES = ("stage_costs.dat", "reservoir_bounds.dat", "soft_minimums.dat", "line_outage_blocks.dat")
+
+
+class _Expansion(NamedTuple):
+    """Input ``rows`` that some ``files`` expand, each into ``n_periods`` of a ``unit``."""
+
+    files: tuple[str, ...]
+    rows: Callable[[Study], DataFrame]
+    n_periods: str
+    unit: str
+
+
+_EXPANSIONS = (
+    _Expansion(
         ("line_outage_blocks.dat",),
         lambda study: study.block_ranges.where("sheet = 'line' AND entity IS NOT NULL"),
         _N_BLOCKS,
         "blocks",
     ),
-    (("plant_outage_blocks.dat",), lambda study: study.plant_outage_ranges, _N_BLOCKS, "blocks"),
-    (
-        ("block_demand.dat", "plant_outage_blocks.dat"),
-        lambda study: study.energy_targets.where("month_label IS NOT NULL AND start_date IS NOT NULL"),
+    _Expansion(("plant_outage_blocks.dat",), lambda study: study.plant_outage_ranges, _N_BLOCKS, "blocks"),
+    _Expansion(
+        _DEMAND_FILES, lambda study: study.energy_targets.dropna(subset=["month_label", "start_date"]), "n_days", "days"
+    ),
+    _Expansion(
+        (*_DEMAND_FILES, *_OVERRIDE_FILES, "block_inflows.dat", HOUR_INDEX),
+        lambda study: study.stage_sheet.dropna(subset=["stage", "start_date"]),
         "n_days",
         "days",
     ),
-    (("block_inflows.dat", HOUR_INDEX), lambda study: study.calendar, "n_days", "days"),
-    (("scenario_index.dat",), lambda study: study.settings.where(DRAWABLE), "least(n_sims, n_scenarios)", "simulations"),
-    (("shared_openings.dat",), lambda study: study.settings.where(USABLE), "n_sims", "openings"),
-    (("simulation_openings.dat",), lambda study: study.settings.where(USABLE), "bigint(n_sims) * n_sims", "openings"),
+    _Expansion(("scenario_index.dat", "shared_openings.dat"), lambda study: study.settings.where(USABLE), "n_sims", "items"),
+    _Expansion(("simulation_openings.dat",), lambda study: study.settings.where(USABLE), "bigint(n_sims) * n_sims", "items"),
 )
 
 
