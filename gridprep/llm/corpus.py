@@ -15,7 +15,8 @@ DOCUMENT_KEY = ("doc_id", "text_key")
 # The largest table that is sent to every executor.
 BROADCAST_BYTES = 32 << 20
 
-ROW_GROUP_BYTES = 24 << 20
+# A file up to this size costs little to shuffle.
+SMALL_FILE_BYTES = 24 << 20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,8 +25,9 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A single small file is likely one row group, which only one task can read. Its rows are dealt out.
     """
     table = spark.read.parquet(f"{folder}/{name}.parquet")
-    is_one_small_file = len(table.inputFiles()) == 1 and table.where(f"_metadata.file_size > {ROW_GROUP_BYTES}").isEmpty()
-    return spread(table, table.columns[0]) if is_one_small_file else table
+    if len(table.inputFiles()) == 1 and table.where(f"_metadata.file_size > {SMALL_FILE_BYTES}").isEmpty():
+        return spread(table, table.columns[0])
+    return table
 
 
 def keyed_texts(docs: DataFrame, *others: str | Column) -> DataFrame:

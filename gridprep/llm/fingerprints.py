@@ -20,6 +20,7 @@ N_HASHES = 3
 
 # A failed peeling is repeated with this many times the cells.
 GROWTH = 4
+# Enough to reach more cells than a text can have bytes.
 _MOST_RETRIES = 20
 
 _NO_DIGESTS = "CAST(array() AS array<bigint>)"
@@ -60,9 +61,11 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str], n_cell
     first_try = _peeled(_subtracted("sketches[0].cells", "version.cells"), f"{size}L")
     larger = f"{GROWTH} * attempt.size"
     retry = _peeled(_subtracted(_table("sketches[0].digests", larger), _table("version.digests", larger)), larger)
-    outcome = f"aggregate(sequence(1, {_MOST_RETRIES}), {first_try}, (attempt, _) -> IF(attempt.done, attempt, {retry}))"
+    until_done = f"(attempt, _) -> IF(attempt.done, attempt, {retry})"
+    outcome = f"aggregate(sequence(1, {_MOST_RETRIES}), {first_try}, {until_done})"
     fields = f"'fingerprint', {_printed('version')}, {_change('outcome', 'size(sketches[0].digests)')}"
-    changes = f"transform(slice(sketches, 2, {len(versions)}), version -> {let('outcome', outcome, f'named_struct({fields})')})"
+    change = let("outcome", outcome, f"named_struct({fields})")
+    changes = f"transform(slice(sketches, 2, {len(versions)}), version -> {change})"
     texts = ", ".join(f"string({_quoted(name)})" for name in (text, *versions))
     sketches = f"transform(array({texts}), whole -> {_sketch('whole', n_cells)})"
     both = let("sketches", sketches, f"named_struct('own', {_printed('sketches[0]')}, 'changes', {changes})")
@@ -131,7 +134,8 @@ def _peeled(cells: str, size: str) -> str:
     advanced = f"named_struct('cells', {left}, 'removed', state.removed || gone, 'added', state.added || come)"
     one_pass = let("gone", exposed(1), let("come", exposed(-1), f"IF(size(gone) + size(come) > 0, {advanced}, NULL)"))
     start = f"named_struct('cells', difference, 'removed', {_NO_DIGESTS}, 'added', {_NO_DIGESTS})"
-    finish = f"named_struct('done', size(state.cells) <=> 0, 'size', {size}, 'removed', state.removed, 'added', state.added)"
+    finish = f"""named_struct(
+        'done', size(state.cells) <=> 0, 'size', {size}, 'removed', state.removed, 'added', state.added)"""
     passes = f"sequence(0, size(difference)), {start}, (state, _) -> IF(size(state.cells) > 0, {one_pass}, state)"
     return let("difference", cells, f"aggregate({passes}, state -> {finish})")
 

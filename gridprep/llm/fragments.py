@@ -136,7 +136,7 @@ def _anchor_changes(raw: bytes, n_windows: int, window: int, anchor_bytes: int)
     for first in range(0, n_windows, _SLAB):
         ranks = _anchor_ranks(raw, first, min(_SLAB, n_windows - first) + window - 1, anchor_bytes)
         keys = ranks.astype(np.int64) << 31 | np.arange(first, first + len(ranks))
-        picked = _sliding_minima(keys, window - anchor_bytes + 1) & (1 << 31) - 1
+        picked = _sliding_minima(keys, window - anchor_bytes + 1) & 0x7FFFFFFF
         changed = np.flatnonzero(np.diff(picked, prepend=last) != 0)
         changes.append(first + changed)
         anchors.append(picked[changed])
@@ -151,9 +151,11 @@ def _anchor_ranks(raw: bytes, first: int, n_bytes: int, anchor_bytes: int) -> np
     would recur, and start a fragment, every few bytes.
     """
     width = min(anchor_bytes, 8)
-    grams = np.ndarray(n_bytes - width + 1, "<u8", raw, first, (1,)) * np.uint64(0x9E3779B97F4A7C15 << 64 - 8 * width & 2**64 - 1)
-    grams, span = (grams >> 33).astype(np.uint32), anchor_bytes - width
-    ranks = grams[: len(grams) - span] * np.uint32(0x85EBCA6B) + grams[span:] >> 1
+    # Eight bytes are read at every position; the shifted multiplier keeps only the first ``width``.
+    words = np.ndarray(n_bytes - width + 1, "<u8", raw, offset=first, strides=(1,))
+    multiplier = np.uint64(0x9E3779B97F4A7C15) << np.uint64(64 - 8 * width)
+    grams, span = ((words * multiplier) >> 33).astype(np.uint32), anchor_bytes - width
+    ranks = (grams[: len(grams) - span] * np.uint32(0x85EBCA6B) + grams[span:]) >> 1
     if span >= 3:
         thirds = _sliding_minima(grams, span // 3)
         ranks[thirds[: len(ranks)] == thirds[-len(ranks) :]] |= np.uint32(1 << 31)

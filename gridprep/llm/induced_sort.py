@@ -55,12 +55,12 @@ def _sorted_valleys(text: array, valleys: array, new_queue: QueueMaker) -> Itera
         for _, number in equal:
             names[number] = name
             order.append(number)
-    shared_names = itertools.repeat(0, len(order))
+    shared_names = array("q", [0]) * len(order)
     if names[order[-1]] + 1 < len(order):
         order, shared_names = sort_suffixes(names, new_queue)
 
     yield valleys[order[0]], 0
-    for (before, number), n_names in zip(itertools.pairwise(order), itertools.islice(shared_names, 1, None), strict=True):
+    for (before, number), n_names in zip(itertools.pairwise(order), shared_names[1:], strict=True):
         differing = valleys[number + n_names]
         yield valleys[number], differing - valleys[number] + _common(text, valleys[before + n_names], differing)
 

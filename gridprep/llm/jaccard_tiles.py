@@ -55,7 +55,9 @@ class Tile:
 
     def _table(self, links: np.ndarray | list[np.ndarray]) -> pa.Table:
         i, j, common, union = np.array(links, np.int64).reshape(-1, 4).T
-        return pa.table([*np.sort([self._keys[i], self._keys[j]], axis=0), common, union], ["a", "b", "n_common", "n_union"])
+        return pa.table(
+            [*np.sort([self._keys[i], self._keys[j]], axis=0), common, union], ["a", "b", "n_common", "n_union"]
+        )
 
 
 class _Overlaps:

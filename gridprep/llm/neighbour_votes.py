@@ -11,7 +11,9 @@ from gridprep.llm.batches import TextFunction, binary_array, flat_bytes, map_tex
 from gridprep.llm.corpus import DOCUMENT_KEY, keyed_texts, stored
 
 # The class of each byte: lower-case or not ASCII, upper-case, digit, space, other white space, or none of these.
-_CLASS_RANGES = ([*range(0x61, 0x7B), *range(0x80, 0x100)], range(0x41, 0x5B), range(0x30, 0x3A), [0x20], range(0x09, 0x0E))
+_CLASS_RANGES = (
+    [*range(0x61, 0x7B), *range(0x80, 0x100)], range(0x41, 0x5B), range(0x30, 0x3A), [0x20], range(0x09, 0x0E)
+)
 _N_CLASSES = len(_CLASS_RANGES) + 1
 _BYTE_CLASSES = bytes(next((n for n, own in enumerate(_CLASS_RANGES, 1) if byte in own), 0) for byte in range(256))
 

@@ -4,6 +4,7 @@ import bisect
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,11 +66,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int, sweep_rows: int = SWEEP_ROWS
     """
     if capacity < 1 or sweep_rows < 1:
         raise ValueError("capacity and sweep_rows must be positive")
-    items = stored(
-        pieces.drop("sequence_id", "offset").selectExpr(
-            "monotonically_increasing_id() AS item", "bigint(length) AS size", "xxhash64(*) AS tie", "struct(*) AS piece"
-        )
-    )
+    described = ("monotonically_increasing_id() AS item", "bigint(length) AS size", "xxhash64(*) AS tie")
+    items = stored(pieces.drop("sequence_id", "offset").selectExpr(*described, "struct(*) AS piece"))
     gaps = pieces.sparkSession.range(0).selectExpr("id AS item", "id AS size", "id AS tie")
     placements, n_ranks = [], 0
     for shortest, longest in _bands(capacity):
@@ -82,7 +80,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, sweep_rows: int = SWEEP_ROWS
         placements.append(outcome.where("item IS NOT NULL").drop("gap"))
         left_open = outcome.where("gap > 0").selectExpr("sequence_id AS item", "gap AS size", "sequence_id AS tie")
         gaps, n_ranks = gaps.where(~usable).unionByName(left_open), n_ranks + n_rows
-    *_, placed = itertools.accumulate(placements, DataFrame.unionByName)
+    placed = reduce(DataFrame.unionByName, placements)
     return items.join(placed, "item", "left").select("piece.*", "sequence_id", "offset")
 
 

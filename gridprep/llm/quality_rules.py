@@ -57,7 +57,9 @@ def quality_verdicts(
     if fallback := estimates.where(F.col("scope") == _WHOLE_CORPUS).drop("scope").first():
         joined = joined.fillna(fallback.asDict())
     limit = math.sqrt(chi_square_quantile(1 - false_alarm_rate, len(COORDINATES)))
-    measured = model.with_distance(joined).selectExpr(*statistics.drop("lang", "source").columns, "sqrt(d2) AS distance")
+    measured = model.with_distance(joined).selectExpr(
+        *statistics.drop("lang", "source").columns, "sqrt(d2) AS distance"
+    )
     return measured.selectExpr("*", f"NOT base_failed AND distance <= {literal(limit)} AS kept")
 
 
@@ -101,7 +103,8 @@ def _repeated_words() -> str:
     window = " ".join(["[^ ]++"] * REPEAT_WINDOW)
     windows = f"regexp_extract_all(words, '(?<![^ ])(?=({window}))[^ ]++ ', 1)"
     in_order = "sort_array(transform(windows, (phrase, place) -> named_struct('phrase', phrase, 'place', place)))"
-    twice = "filter(sorted, (item, i) -> item.phrase = get(sorted, i - 1).phrase OR item.phrase = get(sorted, i + 1).phrase)"
+    twice = """filter(sorted, (item, i) ->
+        item.phrase = get(sorted, i - 1).phrase OR item.phrase = get(sorted, i + 1).phrase)"""
     places = let("sorted", in_order, f"sort_array({twice}.place)")
     added = f"transform(places, (place, i) -> least({REPEAT_WINDOW}, get(places, i + 1) - place))"
     covered = let("places", places, f"aggregate({added}, 0, (total, n) -> total + n)")

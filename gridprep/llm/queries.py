@@ -35,7 +35,9 @@ END_OF_DOCUMENT = 1
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by the quality labels of its nearest neighbours."""
     scores = score_by_neighbours(read_corpus_table(spark, folder, "documents"), quality_model(spark, folder))
-    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {LEAST_QUALITY_SCORE}) AS predicted")
+    return scores.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {LEAST_QUALITY_SCORE}) AS predicted"
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +100,11 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str) -> NeighbourModel:
     """The classifier fitted to the folder's quality labels, less those held out."""
-    labels = read_corpus_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})").selectExpr("doc_id", "quality AS label")
+    labels = (
+        read_corpus_table(spark, folder, "labels")
+        .where(f"NOT ({HELD_OUT})")
+        .selectExpr("doc_id", "quality AS label")
+    )
     return fit_neighbours(read_corpus_table(spark, folder, "documents"), labels)
 
 

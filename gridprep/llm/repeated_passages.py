@@ -57,8 +57,9 @@ def strip_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = Shar
         cases = (f"WHEN substring(bytes, {at} + 1, 1) NOT BETWEEN X'80' AND X'BF' THEN {at}" for at in tries)
         return f"CASE {' '.join(cases)} END"
 
-    narrowed = f"transform(spans, s -> named_struct('start', {boundary('s.start', 1)}, 'stop', {boundary('s.stop', -1)}))"
-    stripped = F.expr(f"IF(size(spans) = 0, whole.text, {_without(f'filter({narrowed}, s -> s.start < s.stop)')})")
+    narrowed = f"named_struct('start', {boundary('s.start', 1)}, 'stop', {boundary('s.stop', -1)})"
+    cuts = f"filter(transform(spans, s -> {narrowed}), s -> s.start < s.stop)"
+    stripped = F.expr(f"IF(size(spans) = 0, whole.text, {_without(cuts)})")
     rows = _with_spans(keyed_texts(docs, F.struct("*").alias("whole")), window, limits)
     left = rows.where("NOT exists(spans, s -> s.stop - s.start = octet_length(text))")
     return left.select(F.col("whole").withField("text", stripped).alias("whole")).select("whole.*")
@@ -106,28 +107,34 @@ def _covered(texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits:
     distinct = stored(
         look_up(fragments, recurring, ["anchor"], "left_semi")
         .groupBy("anchor", "digest")
-        .agg(*exprs("count(*) AS copies", *(f"first({name}) AS {name}" for name in (*place, "start", "length", "lead"))))
+        .agg(
+            *exprs("count(*) AS copies", *(f"first({name}) AS {name}" for name in (*place, "start", "length", "lead")))
+        )
+    )
+    whole = look_up(
+        fragments, distinct.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi"
     )
-    whole = look_up(fragments, distinct.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi")
     covered = whole.selectExpr(*DOCUMENT_KEY, "base + start AS start", "base + start + length AS stop")
 
     counts = distinct.groupBy("anchor").agg(*exprs("count(*) AS n", "min(copies) AS fewest"))
     crowded = f"n > {limits.anchor_fragments} AND {bool(longer)} AS crowded"
     contested = stored(counts.where("n > 1 AND fewest = 1").selectExpr("anchor", "n", crowded))
-    n_fragments = dict(contested.groupBy("crowded").sum("n").collect())
+    n_calm, n_crowded = contested.selectExpr("sum(IF(crowded, 0, n))", "sum(IF(crowded, n, 0))").first()
     wanted = look_up(distinct, contested, ["anchor"]).groupBy(*place)
     wanted = stored(wanted.agg(F.expr("collect_list(struct(anchor, start, length, lead, crowded)) AS wanted")))
     rivals = (
         _join_texts(texts, wanted, place, "inner")
         .selectExpr(*place, "binary(text) AS text", "inline(wanted)")
-        .selectExpr(*DOCUMENT_KEY, "base + start AS base", "substring(text, start + 1, length) AS text", "lead", "anchor", "crowded")
+        .withColumns({"base": F.expr("base + start"), "text": F.expr("substring(text, start + 1, length)")})
+        .drop("start", "length")
     )
-    if False in n_fragments:
-        n_shards = max(parallelism(texts), n_fragments[False] // limits.shard_fragments)
+    if n_calm:
+        n_shards = max(parallelism(texts), n_calm // limits.shard_fragments)
         shards = rivals.where("NOT crowded").drop("crowded").repartition(n_shards, "anchor").drop("anchor")
         covered = covered.unionByName(_search_shards(shards, window, limits.queue_items))
-    if True in n_fragments:
-        covered = covered.unionByName(_covered(stored(rivals.where("crowded").select(*place, "text")), window, longer, limits))
+    if n_crowded:
+        crowd = stored(rivals.where("crowded").select(*place, "text"))
+        covered = covered.unionByName(_covered(crowd, window, longer, limits))
     return covered
 
 

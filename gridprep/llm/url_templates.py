@@ -55,7 +55,9 @@ def judge_urls(
     with several is bad if any says so. Repeated rows each count and each get a row, a null id is
     carried through, and an empty table gives no rows.
     """
-    urls = _with_rules(_parsed(pages), rules).selectExpr("*", f"regexp_replace(path, {literal(_VARIABLE)}, '*') AS shape")
+    urls = _with_rules(_parsed(pages), rules).selectExpr(
+        "*", f"regexp_replace(path, {literal(_VARIABLE)}, '*') AS shape"
+    )
     evidence = urls.selectExpr("*", "ruling.verdict = 'block' AS bad")
     if labels is not None:
         given = stored(labels.groupBy("page_id").agg(F.bool_or("bad").alias("given")))
@@ -100,16 +102,24 @@ def _generalise_rare(leaves: DataFrame, least_support: int) -> DataFrame:
     steps = leaves.selectExpr("*", "posexplode(segments) AS (depth, segment)").drop("segments")
     support = steps.groupBy("host", "depth", "segment").agg(F.sum("n_pages").alias("support"))
     common = stored(support.where(F.col("support") >= least_support))
-    return _reassembled(look_up(steps, common, ["host", "depth", "segment"], "left"), "IF(support > 0 OR segment = '', segment, '*')")
+    return _reassembled(
+        look_up(steps, common, ["host", "depth", "segment"], "left"), "IF(support > 0 OR segment = '', segment, '*')"
+    )
 
 
 def _merge_similar(leaves: DataFrame, merge_below_z: float) -> DataFrame:
-    nodes = "transform(segments, (segment, depth) -> struct(depth, segment, xxhash64(slice(segments, 1, depth), depth)))"
+    nodes = (
+        "transform(segments, (segment, depth) -> struct(depth, segment, xxhash64(slice(segments, 1, depth), depth)))"
+    )
     steps = leaves.selectExpr("*", f"inline({nodes}) AS (depth, segment, parent)").drop("segments")
     labelled = steps.where("n_labels > 0").groupBy("host", "parent", "segment")
     branches = stored(labelled.agg(*exprs("sum(n_labels) AS n", "sum(n_bad) AS bad")))
-    families = branches.groupBy("host", "parent").agg(*exprs("max(struct(n, bad, segment)) AS main", "count(*) AS size"))
-    mains = families.where("size > 1").selectExpr("host", "parent", "main.n AS main_n", "main.bad AS main_bad", "main.segment AS main")
+    families = branches.groupBy("host", "parent").agg(
+        *exprs("max(struct(n, bad, segment)) AS main", "count(*) AS size")
+    )
+    mains = families.where("size > 1").selectExpr(
+        "host", "parent", "main.n AS main_n", "main.bad AS main_bad", "main.segment AS main"
+    )
     pooled = "((bad + main_bad) / (n + main_n))"
     variance = f"{pooled} * (1 - {pooled}) * (1 / n + 1 / main_n)"
     similar = f"pow(bad / n - main_bad / main_n, 2) <= {literal(float(merge_below_z) ** 2)} * {variance}"

@@ -26,7 +26,9 @@ from gridprep.sources.filesystem import open_filesystem, qualified
 # What reading a damaged file raises. Other errors fail the task, which Spark then repeats.
 _DAMAGE = (ArchiveError, EOFError, gzip.BadGzipFile, zlib.error)
 
-_CAPTURES = "path string, record_id string, url string, date string, http_head string, digest string, payload_bytes long"
+_CAPTURES = (
+    "path string, record_id string, url string, date string, http_head string, digest string, payload_bytes long"
+)
 _MANIFEST = "source string, target string, n_records long, n_revisits long, error string"
 _RECORDS = (
     "path string, record_type string, record_id string, url string, date string, refers_to string,"
@@ -52,10 +54,11 @@ def convert_arc_files(
     target = qualified(spark, target)
     files = stored(_listed(spark, source, "*.{arc,arc.gz}"))
     captures = _map_files(files, _list_captures, _CAPTURES).where(F.col("payload_bytes") >= least_revisit_bytes)
-    captures = stored(captures.withColumn("rank", F.col("date") if precedence is None else precedence).drop("http_head"))
-    firsts = captures.groupBy("digest").agg(
-        *exprs("min_by(struct(record_id, url, date), struct(rank IS NULL, rank, record_id)) AS original", "count(*) AS n")
+    captures = stored(
+        captures.withColumn("rank", F.col("date") if precedence is None else precedence).drop("http_head")
     )
+    original = "min_by(struct(record_id, url, date), struct(rank IS NULL, rank, record_id)) AS original"
+    firsts = captures.groupBy("digest").agg(*exprs(original, "count(*) AS n"))
     revisits = (
         look_up(captures, stored(firsts.where("n > 1")), ["digest"])
         .where("record_id <> original.record_id")

@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 from gridprep.llm.batches import byte_spellings
 
 # The steps before the model, in a tokenizer that lower-cases words and splits them by a pattern.
-_LOWER_CASING = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_LOWER_CASING = [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}
+]
 _KEEPS_MATCHES = {"type": "Split", "behavior": "Removed", "invert": True}
 _SPELLS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
 

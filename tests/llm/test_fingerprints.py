@@ -48,7 +48,9 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     assert (len(found[0].removed), len(found[0].added), found[0].likeness) == (3, 1, 897 / 901)
     assert [found[1], found[2].likeness, found[3].likeness, found[4]] == [None, 1, 1, None]
 
-    together = compare_versions(rows, "old", ["new text"]).selectExpr("doc_id", "fingerprint", "changes[0].fingerprint AS b")
+    together = compare_versions(rows, "old", ["new text"]).selectExpr(
+        "doc_id", "fingerprint", "changes[0].fingerprint AS b"
+    )
     assert rows_of(together) == rows_of(prints)[:4]
     assert max(len(row[1]) for row in rows_of(together)) < 48 * 40
 

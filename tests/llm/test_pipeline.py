@@ -31,8 +31,13 @@ def corpus(tmp_path_factory):
     }
     folder = tmp_path_factory.mktemp("corpus")
     table = [(doc_id, text, "en", "web", len(text or "")) for own in rows.values() for doc_id, text in own]
-    pq.write_table(arrow_table(table, "doc_id long, text string, lang string, source string, n_chars long"), folder / "documents.parquet")
-    labels = [*((doc_id, 1) for doc_id, _ in clean[::2]), *((doc_id, 0) for doc_id, _ in rows["quality_classifier"][2:])]
+    pq.write_table(
+        arrow_table(table, "doc_id long, text string, lang string, source string, n_chars long"),
+        folder / "documents.parquet",
+    )
+    labels = [
+        *((doc_id, 1) for doc_id, _ in clean[::2]), *((doc_id, 0) for doc_id, _ in rows["quality_classifier"][2:])
+    ]
     pq.write_table(arrow_table(labels, "doc_id long, quality int"), folder / "labels.parquet")
     return rows, str(folder)
 

@@ -23,7 +23,9 @@ def plain_statistics(text: str | None) -> tuple:
     seen = Counter(windows)
     repeated = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated, failed
+    return len(words), sum(map(len, words)), sum(
+        map(text.count, "#*$%&|<>")
+    ), len(lines) - len(set(lines)), repeated, failed
 
 
 def test_statistics_match_plain_counting(spark):

@@ -31,7 +31,9 @@ def test_near_duplicates(spark):
 
 
 def test_repeated_bytes(spark, sample, texts):
-    expected = [(doc_id, n, n - len(kept), len(spans), sha256(kept)) for doc_id, n, spans, kept in plain_removal(texts, 400)]
+    expected = [
+        (doc_id, n, n - len(kept), len(spans), sha256(kept)) for doc_id, n, spans, kept in plain_removal(texts, 400)
+    ]
     assert any(row[2] for row in expected)
     assert rows_of(queries.repeated_bytes(spark, sample)) == expected
 
@@ -44,7 +46,9 @@ def test_token_counts(spark, sample, texts):
 
 def test_encoding_round_trip(spark, sample, texts):
     ranks = read_ranks(queries.tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encode = tiktoken.Encoding("test", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode = tiktoken.Encoding(
+        "test", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
     expected = [
         (doc_id, len(ids := encode(text)), sha256(",".join(map(str, ids)).encode()), sha256(text.encode()))
         for doc_id, text in texts

@@ -70,7 +70,8 @@ def test_long_repeats_among_odd_rows(spark):
         *(f"{prose(rng, 70)} {passage[rng.randrange(200) :]} {prose(rng, 70)}" for _ in range(40)),
         *(f"1{letters[:400]}1", f"2{letters[:400]}2", f"3{letters[400:]}3", f"4{letters[400:]}4"),
         " ".join([twice := prose(rng, 80), prose(rng, 30), twice]),
-        *("z" * 400, "y" * 401, "word " * 90 + prose(rng, 40), (halves := prose(rng, 90))[:300], halves[300:600], halves),
+        *("z" * 400, "y" * 401, "word " * 90 + prose(rng, 40)),
+        *((halves := prose(rng, 90))[:300], halves[300:600], halves),
     ]
     rows = [*enumerate(texts), *odd_rows()]
     assert rows_of(remove_repeats(documents(spark, rows))) == plain_removal(rows, 400)

@@ -33,7 +33,9 @@ def test_both_versions_become_equivalent_records():
         ]
     )
     records = list(read_warc(io.BytesIO(b"".join(item.to_bytes() for item in convert_arc(io.BytesIO(arc), "x.arc")))))
-    described = [tuple(map(item.fields.get, ("warc-type", "warc-date", "warc-target-uri", "warc-ip-address"))) for item in records]
+    described = [tuple(
+        map(item.fields.get, ("warc-type", "warc-date", "warc-target-uri", "warc-ip-address"))
+    ) for item in records]
     assert described == [
         ("warcinfo", "1996-09-23T14:21:03Z", None, None),
         ("response", "1996-11-04T14:21:03Z", "http://a.test/with%20space", "10.0.0.1"),
@@ -70,12 +72,18 @@ def test_folders_are_converted_with_revisits_across_files(spark, tmp_path, nothi
     source.mkdir()
     twice = capture("twice", 1999, b"same record")
     (source / "one.arc").write_bytes(VERSION_1 + capture("late", 1999, large) + capture("x", 1999, b"") + twice * 2)
-    members = [VERSION_2, *(capture(name, 1997, body, " 200 - - 0 two.arc") for name, body in [("early", large), ("y", b"")])]
+    members = [
+        VERSION_2, *(capture(name, 1997, body, " 200 - - 0 two.arc") for name, body in [("early", large), ("y", b"")])
+    ]
     (source / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, members)))
-    (source / "torn.arc.gz").write_bytes(gzip.compress(VERSION_1 + capture("whole", 1998, b"ok")) + gzip.compress(large)[:30])
+    (source / "torn.arc.gz").write_bytes(
+        gzip.compress(VERSION_1 + capture("whole", 1998, b"ok")) + gzip.compress(large)[:30]
+    )
 
     manifest = convert_arc_files(spark, str(source), str(tmp_path / "first"), least_revisit_bytes=1)
-    listed = manifest.selectExpr("substring_index(target, '/', -1) AS name", "n_records", "n_revisits", "error IS NULL AS ok")
+    listed = manifest.selectExpr(
+        "substring_index(target, '/', -1) AS name", "n_records", "n_revisits", "error IS NULL AS ok"
+    )
     assert rows_of(listed) == [("one.warc", 5, 2, True), ("torn.warc.gz", 2, 0, False), ("two.warc.gz", 3, 0, True)]
 
     records = read_warc_files(spark, str(tmp_path / "first")).where("record_type <> 'warcinfo'").collect()
