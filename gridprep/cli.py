@@ -133,7 +133,9 @@ def _load_curves(arguments: argparse.Namespace) -> int:
     spark, load = build_session(), load_segments if arguments.segments else load_knots
     load(spark, arguments.file, arguments.store, arguments.format)
     set_aside = quarantine_table(spark, arguments.store).read()
-    return _summarise(set_aside.where(set_aside.source == arguments.file).selectExpr("reason AS status"), acceptable=set())
+    return _summarise(
+        set_aside.where(set_aside.source == arguments.file).selectExpr("reason AS status"), acceptable=set()
+    )
 
 
 def _stored_curves(arguments: argparse.Namespace) -> dict[str, DataFrame]:
@@ -149,7 +151,9 @@ def _export(arguments: argparse.Namespace) -> int:
     spark = build_session()
     options = ExportOptions(**{f.name: getattr(arguments, f.name) for f in fields(ExportOptions)})
     given = _stored_curves(arguments) | (read_runs(spark, arguments.runs) if arguments.runs else {})
-    files = export_selected(spark, arguments.folder, arguments.out_dir, arguments.files, options, dict(arguments.names), given)
+    files = export_selected(
+        spark, arguments.folder, arguments.out_dir, arguments.files, options, dict(arguments.names), given
+    )
     return _summarise(files, acceptable={"written", "kept"})
 
 

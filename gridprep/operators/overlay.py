@@ -123,7 +123,9 @@ def _each_bit(sets: DataFrame) -> DataFrame:
     return bits.where("getbit(days, bit) = 1")
 
 
-def _collapsed(sets: DataFrame, window: Sequence[str], values: Sequence[str], summaries: Sequence[str] = ()) -> DataFrame:
+def _collapsed(
+    sets: DataFrame, window: Sequence[str], values: Sequence[str], summaries: Sequence[str] = ()
+) -> DataFrame:
     winners = exprs("max(seq) AS seq", *(f"max_by({v}, seq) AS {v}" for v in values), *summaries)
     return spread(sets.groupBy(*window, "layer", "days").agg(*winners), "case_id", "entity")
 

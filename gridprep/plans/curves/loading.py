@@ -61,13 +61,18 @@ def load_knots(spark: SparkSession, path: str, out_dir: str, file_format: str =
     judged = materialize(judged.unionByName(distinct.where("reason IS NOT NULL"), allowMissingColumns=True))
     _quarantine(judged, "struct(level_m, volume_hm3)", path, out_dir)
 
-    directions = "'volume', level_m, next_level, volume_hm3, next_volume, 'level', volume_hm3, next_volume, level_m, next_level"
+    directions = """'volume', level_m, next_level, volume_hm3, next_volume,
+        'level', volume_hm3, next_volume, level_m, next_level"""
     knots = judged.where("reason IS NULL").selectExpr(
         "reservoir", "is_lowest", f"stack(2, {directions}) AS (curve, lo, hi, y_lo, y_hi)"
     )
     numbered = "row_number() OVER (PARTITION BY reservoir, curve ORDER BY lo) AS segment_no"
-    lines = knots.where("lo < hi").selectExpr("reservoir", "curve", numbered, "lo", "hi", "y_lo", "(y_hi - y_lo) / (hi - lo) AS slope")
-    between = lines.selectExpr("reservoir", "curve", "lo", "hi", "true AS closed", "lo AS x_shift", "array(y_lo, slope) AS coef")
+    lines = knots.where("lo < hi").selectExpr(
+        "reservoir", "curve", numbered, "lo", "hi", "y_lo", "(y_hi - y_lo) / (hi - lo) AS slope"
+    )
+    between = lines.selectExpr(
+        "reservoir", "curve", "lo", "hi", "true AS closed", "lo AS x_shift", "array(y_lo, slope) AS coef"
+    )
     below = knots.where("is_lowest").selectExpr("reservoir", "curve", "NULL", "lo", "true", "0D", "array(y_lo)")
     above = knots.where("hi IS NULL").selectExpr("reservoir", "curve", "lo", "NULL", "false", "0D", "array(y_lo)")
     fixed = ("'poly' AS form", "closed AS lo_closed", "lo IS NOT NULL AS hi_closed", "1D AS x_scale", "1D AS x_power")
@@ -109,7 +114,9 @@ def _read(spark: SparkSession, path: str, ddl: str, file_format: str) -> DataFra
 
 def _quarantine(judged: DataFrame, record: str, source: str, out_dir: str) -> None:
     spark, named = judged.sparkSession, f"{literal(source)} AS source"
-    rows = judged.where("reason IS NOT NULL").selectExpr(named, "reservoir", f"nvl(unreadable, to_json({record})) AS record", "reason")
+    rows = judged.where("reason IS NOT NULL").selectExpr(
+        named, "reservoir", f"nvl(unreadable, to_json({record})) AS record", "reason"
+    )
     quarantine_table(spark, out_dir).replace(rows, spark.range(1).selectExpr(named))
 
 

@@ -121,9 +121,9 @@ class CaseFiles:
         return series_files.plant_outage_file(study.plant_outage_blocks, study.shortage_limits, study.cases)
 
     def scenario_index(self) -> DataFrame:
-        study = self.study
-        usable = assignment.usable_stages(study.calendar, study.settings, DRAWABLE if self.options.random_index else USABLE)
-        return calendar_files.scenario_file(assignment.scenario_index(usable, self.options.scenario_rules()), study.cases)
+        study, dealing = self.study, self.options.scenario_rules()
+        usable = assignment.usable_stages(study.calendar, study.settings, DRAWABLE if dealing.random_index else USABLE)
+        return calendar_files.scenario_file(assignment.scenario_index(usable, dealing), study.cases)
 
     def simulation_openings(self) -> DataFrame:
         openings = assignment.simulation_openings(self.study.usable_stages, self.options.scenario_rules())

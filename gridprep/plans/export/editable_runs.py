@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridprep.plans.export.folders import export_files
 from gridprep.plans.export.options import DEFAULT_OPTIONS
+from gridprep.plans.outages.lines import LIMITS
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 from gridprep.sources.schemas import RUN_SCHEMAS
@@ -46,8 +47,10 @@ def export_runs(
     """
     study = Study(spark, folder, shared=True, given=runs)
     export_files(study, Output(spark, out_dir), RUN_FILES, DEFAULT_OPTIONS)
-    stages = study.run_bounds.selectExpr("case_id", "'reservoir' AS kind", "plant AS name", "stage AS period_no", "vol_min", "vol_max")
+    stages = study.run_bounds.selectExpr(
+        "case_id", "'reservoir' AS kind", "plant AS name", "stage AS period_no", "vol_min", "vol_max"
+    )
     blocks = study.line_outage_blocks.selectExpr(
-        "case_id", "'line' AS kind", "line_name AS name", "block AS period_no", "limit_ab", "limit_ba", "operative", "origin"
+        "case_id", "'line' AS kind", "line_name AS name", "block AS period_no", *LIMITS, "operative", "origin"
     )
     return stages.unionByName(blocks, allowMissingColumns=True)

@@ -49,8 +49,12 @@ _EXPANSIONS = (
         "n_days",
         "days",
     ),
-    _Expansion(("scenario_index.dat", "shared_openings.dat"), lambda study: study.settings.where(USABLE), "n_sims", "items"),
-    _Expansion(("simulation_openings.dat",), lambda study: study.settings.where(USABLE), "bigint(n_sims) * n_sims", "items"),
+    _Expansion(
+        ("scenario_index.dat", "shared_openings.dat"), lambda study: study.settings.where(USABLE), "n_sims", "items"
+    ),
+    _Expansion(
+        ("simulation_openings.dat",), lambda study: study.settings.where(USABLE), "bigint(n_sims) * n_sims", "items"
+    ),
 )
 
 

@@ -160,7 +160,9 @@ def _agreement_file(parameters: DataFrame, cases: DataFrame, title: str) -> Data
     detail = [
         *_only_if("opens_table", [comment("Table by stage")]),
         *_only_if(is_first, [joined(comment("Parameter "), "param_no")]),
-        *_only_if("printed AND NOT (is_list AND size(names) <=> 0)", [f"IF(names IS NULL, {values}, {quoted('listed_name')})"]),
+        *_only_if(
+            "printed AND NOT (is_list AND size(names) <=> 0)", [f"IF(names IS NULL, {values}, {quoted('listed_name')})"]
+        ),
     ]
     return text_file(
         of_cases(parameters, cases).selectExpr("*", "posexplode_outer(names) AS (position, listed_name)"),

@@ -14,4 +14,6 @@ def river_cascades(spark: SparkSession, folder: str) -> DataFrame:
 def grid_islands(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of buses that line outages cut off from each other in each stage."""
     study = Study(spark, folder, shared=True)
-    return topology.grid_islands(study.buses, study.grid_lines, study.line_stages, study.calendar, study.lanes(study.buses))
+    return topology.grid_islands(
+        study.buses, study.grid_lines, study.line_stages, study.calendar, study.lanes(study.buses)
+    )

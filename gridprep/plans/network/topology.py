@@ -48,7 +48,9 @@ def grid_islands(
         lines = look_up(lines, bus_ids.toDF("case_id", end), ["case_id", end], "left_semi")
     line = ["case_id", "line_name"]
     statuses = line_stages.groupBy(*line).agg(
-        F.bool_and("operative").alias("always"), F.collect_list(F.when(F.col("operative"), F.col("stage"))).alias("stages")
+        F.bool_and("operative").alias("always"), F.collect_list(
+            F.when(F.col("operative"), F.col("stage"))
+        ).alias("stages")
     )
     lines = materialize(lines.join(statuses, line, "left").withColumn("always", F.coalesce("always", "operative")))
 

@@ -79,7 +79,9 @@ def outage_blocks(
     one row, block 0.
     """
     bounds, status = ("first_block", "last_block"), "operative IS TRUE AS operative"
-    manual = block_ranges.where("sheet = 'line'").selectExpr("case_id", "entity", "1 AS layer", "seq", *bounds, *LIMITS, status)
+    manual = block_ranges.where("sheet = 'line'").selectExpr(
+        "case_id", "entity", "1 AS layer", "seq", *bounds, *LIMITS, status
+    )
     limits = (f"IF(operative, {limit}, 0D)" for limit in LIMITS)
     computed = runs.selectExpr(*_LINE, "0", "run_no", *bounds, *limits, status)
     ranges = look_up(manual.union(computed).where("entity IS NOT NULL"), cases, ["case_id"], "left_semi")

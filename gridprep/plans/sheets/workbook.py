@@ -36,6 +36,7 @@ _READERS = {
     "date": as_date,
     "boolean": as_boolean,
 }
+_ROW_KEYS = ("sector", "sheet", "source_no", "seq", "row_no", "col_no", "week_no")
 _PART = ["case_id", "part"]
 
 
@@ -101,13 +102,15 @@ def profile_fields(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per case, table and field: ``n_rows``, ``n_null``, and a ``checksum`` of the values and their rows."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        place = ", ".join(key for key in ("sector", "sheet", "source_no", "seq", "row_no", "col_no", "week_no") if key in table.columns)
+        place = ", ".join(key for key in _ROW_KEYS if key in table.columns)
         fields = array_of(
             f"struct({literal(column)}, count_if({column} IS NULL), bit_xor(xxhash64({place}, {column})))"
             for column in table.columns[1:]
         )
         summaries = table.groupBy("case_id").agg(*exprs("count(*) AS n_rows", f"{fields} AS fields"))
-        return summaries.selectExpr("*", f"{literal(name)} AS table_name", "inline(fields) AS (field, n_null, checksum)")
+        return summaries.selectExpr(
+            "*", f"{literal(name)} AS table_name", "inline(fields) AS (field, n_null, checksum)"
+        )
 
     profiles = reduce(DataFrame.union, (profile(*table) for table in tables.items()))
     return profiles.select("case_id", "table_name", "field", "n_rows", "n_null", "checksum")
@@ -153,7 +156,9 @@ def _located_columns(cells: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame
         return f"struct({literal(name)}, string(NULL), 0, {sheet.layout.first_col + place})"
 
     fields = array_of(array_of(described(sheet, *column) for column in sheet.columns.items()) for sheet in sheets)
-    titles = "sort_array(collect_set(struct(col_no, cell_text)) FILTER (WHERE row_no = header_row AND listed)) AS titles"
+    titles = (
+        "sort_array(collect_set(struct(col_no, cell_text)) FILTER (WHERE row_no = header_row AND listed)) AS titles"
+    )
     found = "nvl(fixed, get(filter(titles, title -> title.cell_text = header), occurrence - 1).col_no) AS col_no"
     return (
         _by_part(cells, sheets)
@@ -167,14 +172,18 @@ def _located_columns(cells: DataFrame, sheets: Sequence[MainSheet]) -> DataFrame
 
 def _field_texts(cells: DataFrame, sheets: Sequence[MainSheet], columns: DataFrame) -> DataFrame:
     """Every row of every part with its ``texts``, in the order of the part's fields."""
-    positions = columns.groupBy(*_PART).agg(F.expr("sort_array(collect_list(struct(field_no, col_no))).col_no AS positions"))
+    positions = columns.groupBy(*_PART).agg(
+        F.expr("sort_array(collect_list(struct(field_no, col_no))).col_no AS positions")
+    )
     rows = (
         _by_part(cells, sheets)
         .where("row_no > header_row AND listed")
         .groupBy(*_PART, "row_no")
         .agg(F.expr("map_from_entries(collect_set(struct(col_no, cell_text))) AS filled"))
     )
-    return look_up(rows, positions, _PART).selectExpr(*_PART, "row_no AS seq", "transform(positions, i -> filled[i]) AS texts")
+    return look_up(rows, positions, _PART).selectExpr(
+        *_PART, "row_no AS seq", "transform(positions, i -> filled[i]) AS texts"
+    )
 
 
 def _field_types(sheet: MainSheet) -> dict[str, str]:

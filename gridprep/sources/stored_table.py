@@ -23,7 +23,7 @@ _SNAPSHOT = "_SNAPSHOT"
 
 @dataclass(frozen=True)
 class Folders:
-    """How a table's versions are divided: into folders ``name=N`` by a ``rule``, an integer function of a key ``column``."""
+    """Divides a table's versions into folders ``name=N``, where a ``rule`` makes N of a key ``column``."""
 
     name: str
     column: str
@@ -87,7 +87,9 @@ class StoredTable:
     def read(self, key_filter: str = "true") -> DataFrame:
         """The current rows, optionally only those whose key passes a SQL condition."""
         versions = list(self.live_versions())
-        return self._rows(self._newest(versions, key_filter)) if versions else self.spark.createDataFrame([], self.schema)
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self._rows(self._newest(versions, key_filter))
 
     def read_case(self, case_id: int) -> DataFrame:
         """The current rows of one case, without reading the others."""
@@ -122,7 +124,8 @@ class StoredTable:
     def obsolete_folders(self) -> list[str]:
         """The folders no longer read. They are the owner's to remove, once no query is using them."""
         live = self.live_versions()
-        return [self._folder(version) for version in self._versions() if version not in live and version < max(live, default=0)]
+        newest = max(live, default=0)
+        return [self._folder(version) for version in self._versions() if version < newest and version not in live]
 
     def live_versions(self) -> dict[int, int]:
         """The versions that a read opens, oldest first, each with the first version that it stands for."""
@@ -131,7 +134,9 @@ class StoredTable:
         for version in reversed(self._versions()):
             if live and version >= min(live.values()):
                 continue
-            committed, snapshot = files.get_file_info([f"{root}/version={version}/{name}" for name in (_COMMITTED, _SNAPSHOT)])
+            committed, snapshot = files.get_file_info(
+                [f"{root}/version={version}/{name}" for name in (_COMMITTED, _SNAPSHOT)]
+            )
             if committed.is_file and snapshot.size:
                 with files.open_input_stream(snapshot.path) as marker:
                     live[version] = int(marker.read())
@@ -155,7 +160,9 @@ class StoredTable:
         version = max(self._versions(), default=0) + 1
         writer = change.write
         if folders := self.folders:
-            divided = change.selectExpr("*", f"{folders.of(folders.column)} AS {folders.name}").hint("rebalance", folders.name)
+            divided = change.selectExpr(
+                "*", f"{folders.of(folders.column)} AS {folders.name}"
+            ).hint("rebalance", folders.name)
             writer = divided.sortWithinPartitions(folders.name, folders.column).write.partitionBy(folders.name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(version))

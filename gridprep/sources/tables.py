@@ -34,7 +34,9 @@ def read_table(
 def write_table(table: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
     """Write a new ``folder/name.file_format`` that ``read_table`` reads back unchanged."""
     keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    table.write.options(**FORMAT_OPTIONS[file_format], **keep_spaces).save(f"{folder}/{name}.{file_format}", file_format)
+    table.write.options(**FORMAT_OPTIONS[file_format], **keep_spaces).save(
+        f"{folder}/{name}.{file_format}", file_format
+    )
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

@@ -36,7 +36,9 @@ def stream_daily_storage(
     summed up again from there. A late reading opens the one folder that holds its day.
     """
     output, curves = Output(spark, out_dir), Study(spark, folder).curves
-    volumes = output.table("gauge_volumes", StructType.fromDDL(GAUGE_VOLUMES), ["cal_date", "reading_id"], GAUGE_FOLDERS)
+    volumes = output.table(
+        "gauge_volumes", StructType.fromDDL(GAUGE_VOLUMES), ["cal_date", "reading_id"], GAUGE_FOLDERS
+    )
     daily = output.table("daily_storage", StructType.fromDDL(DAILY_STORAGE), _DAY)
 
     def upsert(readings: DataFrame) -> None:

@@ -25,7 +25,11 @@ Baja,2,1
 
 def stored_values(spark, store: str, xs: list[float]) -> tuple[list, list]:
     """The volumes at the levels ``xs``, and the levels at the volumes ``xs``."""
-    readings = frame(spark, [(n, "Lago", x, x) for n, x in enumerate(xs)], "reading_id long, reservoir string, level_m double, volume_hm3 double")
+    readings = frame(
+        spark,
+        [(n, "Lago", x, x) for n, x in enumerate(xs)],
+        "reading_id long, reservoir string, level_m double, volume_hm3 double",
+    )
     curves = evaluation.CurveBook(curve_table(spark, store).read())
     volumes = rows_of(evaluation.level_to_volume(readings, curves), "reading_id", "volume_hm3")
     levels = rows_of(evaluation.volume_to_level(readings, curves), "reading_id", "level_m")
@@ -41,7 +45,9 @@ def test_knots_become_lines_in_both_directions_and_the_rest_is_set_aside(spark,
         ("lago", "volume", 2, 110, 120, 50, 0),
         ("lago", "volume", 3, 120, 130, 50, 20),
     ]
-    assert stored_values(spark, str(tmp_path), [0, 30, 105, 130, 999]) == ([10, 10, 30, 250, 250], [100, 105, 122.75, 124, 130])
+    assert stored_values(spark, str(tmp_path), [0, 30, 105, 130, 999]) == (
+        [10, 10, 30, 250, 250], [100, 105, 122.75, 124, 130]
+    )
     assert set(rows_of(quarantine_table(spark, str(tmp_path)).read(), "reservoir", "reason")) == {
         (None, "no_reservoir"),
         ("baja", "falling_volume"),
@@ -62,6 +68,8 @@ def test_a_later_load_replaces_only_its_own_sound_curves(spark, tmp_path):
     load("old.json", (1, "A", "volume", [1]), (2, "A", "seepage", [2]), (3, "B", "volume", [3]))
     load("new.json", (9, "a", "volume", [5]), (1, "A", "volume", [4]), (2, "B", "volume", [6]), (3, "B", "volume", []))
     stored = rows_of(curve_table(spark, str(tmp_path)).read(), "segment_id", "reservoir", "curve", "coef")
-    assert stored == [(1, "a", "seepage", [2]), (3, "b", "volume", [3]), (4, "a", "volume", [4]), (5, "a", "volume", [5])]
+    assert stored == [
+        (1, "a", "seepage", [2]), (3, "b", "volume", [3]), (4, "a", "volume", [4]), (5, "a", "volume", [5])
+    ]
     reasons = rows_of(quarantine_table(spark, str(tmp_path)).read().where("source LIKE '%new.json'"), "reason")
     assert reasons == [("bad_coefficients",), ("faulty_curve",), ("unreadable",)]

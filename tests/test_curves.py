@@ -109,4 +109,6 @@ def test_newton_steps_without_a_limit_give_no_level_and_are_reported(spark, tmp_
     volumes = [{"reading_id": n, "reservoir": "Lago", "volume_hm3": n} for n in (8, 12)]
     folder = write_study(tmp_path / "input", curve_segments=segments, reservoir_readings=volumes)
     assert rows_of(jobs.volume_to_level(spark, folder, str(tmp_path))) == [(8, "newton", 4), (12, "newton", None)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "_reports" / "segments_without_step_limit")), "segment_id") == [(3,)]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "_reports" / "segments_without_step_limit")), "segment_id"
+    ) == [(3,)]

@@ -140,7 +140,9 @@ def test_a_file_that_cannot_be_built_keeps_its_old_bytes(spark, awkward, tmp_pat
 def test_a_poisoned_case_fails_alone(spark, awkward, exported, tmp_path):
     folder = shutil.copytree(awkward, tmp_path / "input")
     poisons = {
-        "block_ranges": {"case_id": 2, "sheet": "line", "seq": 10**6, "entity": "L", "first_block": 1, "last_block": 2**31 - 1},
+        "block_ranges": {
+            "case_id": 2, "sheet": "line", "seq": 10**6, "entity": "L", "first_block": 1, "last_block": 2**31 - 1
+        },
         "stages": {"case_id": 77, "seq": 1, "stage": 1, "start_date": date(2024, 1, 1), "n_days": 10**8, "n_blocks": 3},
     }
     for name, row in poisons.items():
@@ -155,7 +157,9 @@ def test_a_poisoned_case_fails_alone(spark, awkward, exported, tmp_path):
         (77, "hour_index.csv"),
         (77, "stage_calendar.dat"),
     ]
-    clean = {name: text for name, text in tree_of(exported[0]).items() if re.search("line_outage|stage_cal|hour_index", name)}
+    clean = {
+        name: text for name, text in tree_of(exported[0]).items() if re.search("line_outage|stage_cal|hour_index", name)
+    }
     del clean["case_id=2/line_outage_blocks.dat"]
     assert tree_of(tmp_path) == clean
 

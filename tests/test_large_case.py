@@ -23,16 +23,24 @@ def lopsided(tmp_path_factory):
         own = {
             "energy_targets": [{"month_label": "Abr", "start_date": APRIL, "n_days": 28, "gwh_r": 1.0}],
             "buses": [{"bus_id": n, "bus": name} for n, name in names.items()],
-            "plants": [{"plant_id": n, "plant": name, "plant_type": "P", "stochastic": True} for n, name in names.items()],
-            "inflows": [{"source_no": 1, "plant": name, "scenario": 1, "week_no": 1, "q": 1.0} for name in names.values()],
+            "plants": [
+                {"plant_id": n, "plant": name, "plant_type": "P", "stochastic": True} for n, name in names.items()
+            ],
+            "inflows": [
+                {"source_no": 1, "plant": name, "scenario": 1, "week_no": 1, "q": 1.0} for name in names.values()
+            ],
             "block_ranges": [
                 {"sheet": sheet, "entity": name, "first_block": 1, "last_block": 9}
                 for name in names.values()
                 for sheet in ("plant", "line")
             ],
-            "load_shapes": [{"sector": "R", "bus": name, "hour_no": 1, **dict.fromkeys(SHAPE_COLUMNS, 1.0)} for name in names.values()],
+            "load_shapes": [{
+                "sector": "R", "bus": name, "hour_no": 1, **dict.fromkeys(SHAPE_COLUMNS, 1.0)
+            } for name in names.values()],
         }
-        projects = cell_rows("Proyectos", 4, 0, *(["2024-04-03", "2024-04-20", name, 5] for name in names.values()), case_id=case_id)
+        projects = cell_rows(
+            "Proyectos", 4, 0, *(["2024-04-03", "2024-04-20", name, 5] for name in names.values()), case_id=case_id
+        )
         dated = {"stages": stage_rows(APRIL, 7, 7, 7, 7, case_id=case_id), "sheet_cells": projects}
         for name, rows in ({name: in_case(*rows, case_id=case_id) for name, rows in own.items()} | dated).items():
             tables.setdefault(name, []).extend(rows)

@@ -118,7 +118,9 @@ def test_overlay_matches_painting_the_days_in_order(spark):
 def test_a_range_meets_only_the_stages_near_it(spark):
     days = "date_from_unix_date(int(7 * id)) AS a", "date_from_unix_date(int(7 * id + 6)) AS b"
     horizon = overlay.day_sets(spark.range(2000).selectExpr("1L AS case_id", "id AS stage", *days), "a", "b", ["stage"])
-    ranges = frame(spark, [(1, 1, 700, 710), (1, 2, -90, -1), (1, 3, 99_000, 99_001)], "case_id long, seq long, x int, y int")
+    ranges = frame(
+        spark, [(1, 1, 700, 710), (1, 2, -90, -1), (1, 3, 99_000, 99_001)], "case_id long, seq long, x int, y int"
+    )
     touched = overlay.touched_sets(ranges, "x", "y", horizon, plan_lanes(ranges, horizon))
     assert rows_of(touched, "seq", "stage") == [(1, stage) for stage in range(97, 107)]
 

@@ -87,5 +87,7 @@ def test_a_late_reading_opens_only_the_folder_of_its_day(spark, tmp_path):
         if file.parent.name != first_period:
             file.write_text("not Parquet")
     deliver(2007)
-    days = rows_of(stream_daily_storage(spark, str(arrivals.parent), str(out_dir)), "cal_date", "n_readings", "last_hm3")
+    days = rows_of(
+        stream_daily_storage(spark, str(arrivals.parent), str(out_dir)), "cal_date", "n_readings", "last_hm3"
+    )
     assert [row[1:] for row in days] == [(7, 2007), *((1, year) for year in range(2001, 2008))]

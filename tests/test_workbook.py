@@ -27,14 +27,22 @@ SHEETS = [
         [3, 2, None, "2024-04-08", 8],
     ),
     cell_rows("Etapas", 3, 0, ["Etapa", "Inicial", "N° Días", "Nº Bloques"], [1, "2024-04-01", 7, 3], case_id=2),
-    cell_rows("Consumo", 3, 5, ["GWh", "Mes", "GWh", "GWh", "Festivos"], [1, "Abr", "2,5", 3], [*[None] * 4, "2024-01-01"]),
+    cell_rows(
+        "Consumo", 3, 5, ["GWh", "Mes", "GWh", "GWh", "Festivos"], [1, "Abr", "2,5", 3], [*[None] * 4, "2024-01-01"]
+    ),
     cell_rows("Demanda-L", 5, 0, ["LIBRE", "HORA", "DO", "LU", "LU", "DO"], ["Norte", 1, 0.1, 0.2, 0.3, 0.4]),
     cell_rows("Nodos", 4, 0, ["Nombre", "Nº"], ["Norte", 9]),
     cell_rows("Centrales", 5, 0, [7, "Lago", "E", *[None] * 5, "TRUE", "0", None]),
     cell_rows("Baterias", 5, 0, ["BATERIAS", "Máxima", "INDICE", "Conectada a la Barra"], ["B1", 120, 4, 9]),
     cell_rows("CV_MP", 4, 1, ["NAME", "DATE1", "DATE2", "CV"], ["Gas", "2024-04-01", "2024-04-09", 45.5]),
     cell_rows("CV_MP", 4, 1, ["NAME"], ["Shadowed"], case_id=2) + cell_rows("CVariable", 0, 0, [" "], case_id=2),
-    cell_rows("MantEMB", 4, 0, ["EMBALSE", "INICIAL", "FINAL", "MÍNIMA", "MÁXIMA"], ["Lago", "2024-01-01", "2025-01-01", 101, 999]),
+    cell_rows(
+        "MantEMB",
+        4,
+        0,
+        ["EMBALSE", "INICIAL", "FINAL", "MÍNIMA", "MÁXIMA"],
+        ["Lago", "2024-01-01", "2025-01-01", 101, 999],
+    ),
     cell_rows("MantLIN", 4, 1, ["LÍNEA", "OPERATIVA"], *(["N->S", status] for status in STATUSES)),
     cell_rows("MantLIN", 5, 8, ["N->E", 2, 5, 10, 20, "TRUE"]),
     cell_rows("Limitaciones(3)", 4, 1, ["CENTRAL", "P_MAX", "P_MIN"], ["Gas", 80, "low"]),
@@ -53,7 +61,9 @@ SHEETS = [
 
 @pytest.fixture(scope="module")
 def cells(tmp_path_factory):
-    return write_study(tmp_path_factory.mktemp("workbook"), workbook_cells=[cell for sheet in SHEETS for cell in sheet] * 2)
+    return write_study(
+        tmp_path_factory.mktemp("workbook"), workbook_cells=[cell for sheet in SHEETS for cell in sheet] * 2
+    )
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +79,11 @@ def imported(spark, cells):
         (
             "stages",
             "case_id seq start_date end_date n_days",
-            [(1, 4, date(2024, 4, 1), None, 7), (1, 5, date(2024, 4, 8), None, 8), (2, 4, date(2024, 4, 1), None, None)],
+            [
+                (1, 4, date(2024, 4, 1), None, 7),
+                (1, 5, date(2024, 4, 8), None, 8),
+                (2, 4, date(2024, 4, 1), None, None),
+            ],
         ),
         ("energy_targets", "gwh_r gwh_l gwh_ld holiday", [(1, None, 3, None)]),
         ("load_shapes", "sector bus do_01 lu_01 lu_02 do_02 tr_01", [("L", "Norte", 0.1, 0.2, 0.3, 0.4, None)]),
@@ -81,7 +95,9 @@ def imported(spark, cells):
             [
                 ("cost", 5, "Gas", 45.5, None, None),
                 ("limit", 5, "Gas", None, None, 80),
-                *(("line", seq, "N->S", None, up, None) for seq, up in enumerate([False, True, True, False, None, None], 5)),
+                *(("line", seq, "N->S", None, up, None) for seq, up in enumerate(
+                    [False, True, True, False, None, None], 5
+                )),
                 ("reservoir", 5, "Lago", None, None, None),
             ],
         ),
@@ -98,7 +114,9 @@ def test_what_reads_as_null_is_reported(spark, imported):
     missing = set(rows_of(spark.read.parquet(f"{imported}/_reports/missing_headers"), "case_id", "sheet", "field"))
     assert {(1, "Etapas", "end_date"), (2, "Etapas", "n_days"), (1, "Limitaciones(3)", "end_date")} <= missing
     assert not {(1, "Etapas", "n_days"), (1, "Barras", "bus"), (1, "Líneas", "kv")} & missing
-    assert rows_of(spark.read.parquet(f"{imported}/_reports/unreadable_cells"), "sheet", "row_no", "field", "cell_text") == [
+    assert rows_of(
+        spark.read.parquet(f"{imported}/_reports/unreadable_cells"), "sheet", "row_no", "field", "cell_text"
+    ) == [
         ("Consumo", 4, "gwh_l", "2,5"),
         ("Limitaciones(3)", 5, "p_min", "low"),
         ("MantLIN", 9, "operative", "VERDADERO"),
@@ -132,7 +150,9 @@ def test_cells_and_a_curve_file_become_a_folder_under_chosen_names(spark, cells,
         sheet_names=WorkbookNames({"Nodos": "Barras", "Vertidos": "Rebalse"}, {"Barras": {"bus": "Nombre"}}),
         curves=curve_table(spark, str(tmp_path / "curves")).read(),
     )
-    assert rows_of(written, "case_id", "default_name") == sorted((1, name) for name in (*REQUIRED_FILES, "spill_rules.dat"))
+    assert rows_of(written, "case_id", "default_name") == sorted(
+        (1, name) for name in (*REQUIRED_FILES, "spill_rules.dat")
+    )
     folder = tmp_path / "case_id=1"
     assert rows_of(written, "file_name") == sorted((path.name,) for path in folder.iterdir())
     assert data_lines(folder / "embalses.txt")[-1] == "     01     002  0.5000000  2.0000000"

@@ -38,7 +38,9 @@ def study(tmp_path_factory):
     bands |= {"week2_forecast": True, "week2_vmin": 0.0, "week2_vmax": 0.1}
     tables = {"stages": [], "plants": [], "inflows": [], "sheet_cells": []}
     for name, case_id in CASES.items():
-        stages = ({"stage": 1, "start_date": date(2024, *day), "n_days": 1, "n_blocks": 3} for day in STAGE_STARTS[name])
+        stages = (
+            {"stage": 1, "start_date": date(2024, *day), "n_days": 1, "n_blocks": 3} for day in STAGE_STARTS[name]
+        )
         tables["stages"] += in_case(*stages, case_id=case_id)
         tables["plants"] += in_case(bands, plant, case_id=case_id)
         tables["inflows"] += [
@@ -64,9 +66,13 @@ def early_blocks(rows) -> dict[str, list]:
 
 
 def test_the_model_has_the_moments_of_the_logarithms(spark, study):
-    model = rows_of(jobs.inflow_log_model(spark, study).where("case_id = 1"), "stage", "q_min", "q_max", "mu", "sigma", "rho")
+    model = rows_of(
+        jobs.inflow_log_model(spark, study).where("case_id = 1"), "stage", "q_min", "q_max", "mu", "sigma", "rho"
+    )
     unit = math.log(2)
-    assert model == [pytest.approx((stage, 1, 4, unit, unit, rho)) for stage, rho in enumerate([None, 0.5, 1, 1], start=1)]
+    assert model == [
+        pytest.approx((stage, 1, 4, unit, unit, rho)) for stage, rho in enumerate([None, 0.5, 1, 1], start=1)
+    ]
 
 
 def test_an_average_observation_narrows_the_scenarios_by_the_correlation(spark, study):
@@ -75,7 +81,9 @@ def test_an_average_observation_narrows_the_scenarios_by_the_correlation(spark,
 
 
 def test_the_melt_season_runs_from_october_to_april(spark, study):
-    assert rows_of(melt_season(spark, study)) == [(1, -1, -1, -1, -1), (2, 3, 6, 7, 16), (3, 4, -1, 10, -1), (4, -1, 4, -1, 10)]
+    assert rows_of(melt_season(spark, study)) == [
+        (1, -1, -1, -1, -1), (2, 3, 6, 7, 16), (3, 4, -1, 10, -1), (4, -1, 4, -1, 10)
+    ]
 
 
 def test_each_band_holds_one_scenario(spark, study):
@@ -94,7 +102,9 @@ def test_every_branch_of_the_conditioned_first_weeks(spark, study):
         "september": first_two + conditioned + ALL_FROM_THIRD,
         "out of the melt": first_two + ALL_FROM_THIRD + EARLY,
     }
-    assert by_case(jobs.first_weeks_conditioned(spark, study)) == {name: pytest.approx(q) for name, q in expected.items()}
+    assert by_case(jobs.first_weeks_conditioned(spark, study)) == {
+        name: pytest.approx(q) for name, q in expected.items()
+    }
     blocks = early_blocks(jobs.block_inflows_conditioned(spark, study))
     assert blocks == {name: [round(q, 2) for q in flows] for name, flows in expected.items()}
 

@@ -43,7 +43,16 @@ EXPECTED = {
 FILE_LINES = {
     "stage": ["       1   'H'", "  001  001    001     F       48    1.000000    '3 Bloques'"],
     "cost": [" 1 ", "'Gas'", "    01", "   01     001     045.0"],
-    "demand": ["2", "'Norte'", "3", "   01    001      4.50", "   01    002     13.50", "   01    003     21.50", "'Sur'", " 0 "],
+    "demand": [
+        "2",
+        "'Norte'",
+        "3",
+        "   01    001      4.50",
+        "   01    002     13.50",
+        "   01    003     21.50",
+        "'Sur'",
+        " 0 ",
+    ],
     "inflow": [f"    1{' ' * 41}2", "'Río'", "003", *(f"  001     00{block}   12.50     nan" for block in (1, 2, 3))],
     "line_outage": [
         *(" 2 ", "'L'", "    04"),
@@ -73,16 +82,19 @@ def between(sheet: str, entity: str, first: date, last: date, **values) -> dict:
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
+    nominal = {"p_min": 1.0, "p_max": 22.5, "unit_cost": 40.0}
     corrections = [(2, "add", 9), (2, "set", 50), (2, "add", 2), (3, "add", -1), (4, "set", 1)]
     folder = write_study(
         tmp_path_factory.mktemp("worked"),
         stages=stage_rows(FIRST, 2),
         energy_targets=in_case({"month_label": "Abr", "start_date": FIRST, "n_days": 2, "gwh_r": 0.6}),
-        load_shapes=in_case(*({"sector": "R", "bus": "Norte", "hour_no": h, **dict.fromkeys(SHAPE_COLUMNS, h)} for h in HOURS)),
+        load_shapes=in_case(
+            *({"sector": "R", "bus": "Norte", "hour_no": h, **dict.fromkeys(SHAPE_COLUMNS, h)} for h in HOURS)
+        ),
         buses=in_case({"bus_id": 1, "bus": "Norte"}, {"bus_id": 2, "bus": "Sur"}),
         grid_lines=[(1, 1, "L", 100.0, 100.0, 1, 2, 220.0, 1.0, 1.0, True, 3, True)],
         plants=in_case(
-            {"plant_id": 1, "plant": "Gas", "plant_type": "T", "bus_id": 1, "p_min": 1.0, "p_max": 22.5, "unit_cost": 40.0},
+            {"plant_id": 1, "plant": "Gas", "plant_type": "T", "bus_id": 1, **nominal},
             {"plant_id": 2, "plant": "Falla_3", "plant_type": "F", "bus_id": 1, "p_max": 999.0},
         ),
         date_overrides=in_case(
@@ -105,7 +117,9 @@ def results(spark, tmp_path_factory):
         ],
     )
     with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(lambda job: rows_of(job(spark, folder).drop("case_id")), all_jobs()[name]) for name in EXPECTED}
+        return {name: pool.submit(
+            lambda job: rows_of(job(spark, folder).drop("case_id")), all_jobs()[name]
+        ) for name in EXPECTED}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -122,4 +136,6 @@ def test_january_to_march_keep_the_december_draw(spark, tmp_path):
     assert shared == [*((stage, 1, old) for stage in range(1, 7)), (7, 7, new)]
 
     monthly = rows_of(all_jobs()["monthly_programme_openings"](spark, folder), "simulation", "stage", "openings")
-    assert [row[-1] for row in monthly] == [*[[1]] * 4, new, old, new, *[[2]] * 4, [2, 2], [2, 2], new, *[[3]] * 4, [3, 3], [3, 3], new]
+    assert [row[-1] for row in monthly] == [
+        *[[1]] * 4, new, old, new, *[[2]] * 4, [2, 2], [2, 2], new, *[[3]] * 4, [3, 3], [3, 3], new
+    ]
