@@ -107,8 +107,7 @@ def _prepared(docs: DataFrame, n_words: int, percent: int, n_orders: int) -> tup
 
 def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The distinct sets that may have a link: ``size``, and their ``shared`` shingles with ``frequencies``."""
-    n_shingles = described.selectExpr("nvl(sum(n_shingles), 0)").first()[0]
-    own = count_own_shingles(keyed_texts(docs), n_words, n_shingles).groupBy("set_key").agg(F.sum("n_own").alias("n_own"))
+    own = count_own_shingles(keyed_texts(docs), n_words, *described.selectExpr("count(*)", "nvl(sum(n_shingles), 0)").first())
     distinct = described.where("n_shingles > 0").dropDuplicates(["set_key"]).join(own, "set_key", "left")
     chosen = stored(distinct.where(f"100 * (n_shingles - nvl(n_own, 0)) >= {percent} * n_shingles").select(*DOCUMENT_KEY))
 

@@ -1,7 +1,6 @@
 """Sets of hashed word shingles, and how many of a set's shingles no other set has."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,18 +10,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from gridprep.llm.batches import split_words, text_batches
+from gridprep.llm.packed_shuffle import BUNDLES, PackedShuffle, Pairs
 from gridprep.operators.joins import parallelism
 
 # Shingles hash to [0, 2^63). Owners are traced for those below this bound: three in eight, in every
 # document alike, which shows for most documents that over a fifth of their shingles are their own.
 TRACED_BELOW = 3 << 60
 
-# The shingles that one task compares at once, and into how many parts one shuffle cuts their range.
-BUCKET_SHINGLES = 1 << 19
-MOST_PARTS = 512
-
-_SHARED = 0
-_BUNDLES = "bucket long, lane long, shingles array<long>, owners array<long>"
+_SHARED = -1
 
 
 def shingle_sets(texts: pa.BinaryArray, n_words: int) -> list[np.ndarray]:
@@ -45,45 +40,33 @@ def shingle_sets(texts: pa.BinaryArray, n_words: int) -> list[np.ndarray]:
 
 
 def set_digests(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The two halves of each set's 128-bit digest. The first serves as its key."""
+    """Two parts of each set's 128-bit digest. The first, which is not negative, serves as its key."""
     halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
-    return halves[::2], halves[1::2]
+    return halves[::2] & (1 << 63) - 1, halves[1::2]
 
 
-def count_own_shingles(
-    texts: DataFrame, n_words: int, n_shingles: int, bucket_shingles: int = BUCKET_SHINGLES
-) -> DataFrame:
-    """Rows of ``set_key`` and ``n_own`` that add up to a lower bound on the shingles only that set has.
+def count_own_shingles(texts: DataFrame, n_words: int, n_texts: int, n_shingles: int) -> DataFrame:
+    """Per ``set_key``, ``n_own``: a lower bound on the shingles that only this set has, unless that is 0.
 
-    ``n_shingles`` is the total of all sets. Shingles travel in arrays, one per range of hashes. So
-    that the arrays stay long however many ranges there are, each shuffle narrows the ranges by at
-    most ``MOST_PARTS``. Every step merges equal shingles, so a frequent one burdens no task.
+    ``n_shingles`` is the total of all texts. One shuffle brings equal shingles together, and another
+    takes the counts of the lone ones to their sets.
     """
-    n_buckets = max(parallelism(texts), (n_shingles * TRACED_BELOW >> 63) // bucket_shingles, 2)
-    n_shuffles = math.ceil(math.log(n_buckets, MOST_PARTS))
-    n_parts = math.ceil(n_buckets ** (1 / n_shuffles))
-    width = TRACED_BELOW // n_parts**n_shuffles + 1
-    first_lanes, *later_lanes = (n_parts**left for left in reversed(range(n_shuffles)))
+    n_traced, n_tasks = n_shingles * TRACED_BELOW >> 63, parallelism(texts)
+    by_shingle = PackedShuffle(_merged, TRACED_BELOW, n_traced, n_tasks)
+    by_owner = PackedShuffle(_summed, 1 << 63, min(n_traced, n_texts * by_shingle.n_buckets), n_tasks)
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, batch in text_batches(batches):
             sets = shingle_sets(batch, n_words)
             shingles, owners = np.concatenate(sets), np.repeat(set_digests(sets)[0], list(map(len, sets)))
             traced = shingles < TRACED_BELOW
-            yield from _bundles(*_merged(shingles[traced], owners[traced]), width, first_lanes).to_batches()
-
-    def narrowed(bundles: DataFrame, n_lanes: int) -> DataFrame:
-        ranges = bundles.groupBy("bucket", "lane")
-        return ranges.applyInArrow(lambda rows: _bundles(*_unpacked(rows), width, n_lanes), _BUNDLES)
+            yield from by_shingle.bundle(shingles[traced], owners[traced]).to_batches()
 
-    def count(rows: pa.Table) -> pa.Table:
-        _, owners = _unpacked(rows)
-        return pa.table(np.unique(owners[owners != _SHARED], return_counts=True), ["set_key", "n_own"])
+    def credit(_: np.ndarray, owners: np.ndarray) -> pa.Table:
+        return by_owner.bundle(*np.unique(owners[owners != _SHARED], return_counts=True))
 
-    bundles = texts.selectExpr("binary(text) AS text").mapInArrow(trace, _BUNDLES)
-    for n_lanes in later_lanes:
-        bundles = narrowed(bundles, n_lanes)
-    return bundles.groupBy("bucket").applyInArrow(count, "set_key long, n_own long")
+    credits = by_shingle.gather(texts.selectExpr("binary(text) AS text").mapInArrow(trace, BUNDLES), credit, BUNDLES)
+    return by_owner.gather(credits, lambda *totals: pa.table(totals, ["set_key", "n_own"]), "set_key long, n_own long")
 
 
 def _run_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
@@ -95,7 +78,7 @@ def _run_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
     return (hashes >> 1).view(np.int64)
 
 
-def _merged(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merged(shingles: np.ndarray, owners: np.ndarray) -> Pairs:
     """Each shingle once, in order, with its owner if it has only one."""
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
@@ -106,15 +89,6 @@ def _merged(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     return distinct, sole_owners
 
 
-def _unpacked(bundles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _merged(*(pc.list_flatten(bundles[name]).to_numpy() for name in ("shingles", "owners")))
-
-
-def _bundles(shingles: np.ndarray, owners: np.ndarray, width: int, n_lanes: int) -> pa.Table:
-    """A row per range of ``n_lanes`` buckets; the rows of a range scatter over that many lanes."""
-    ranges = shingles // (width * n_lanes)
-    starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    offsets = np.append(starts, len(shingles)).astype(np.int32)
-    lanes = np.bitwise_xor.reduceat(shingles, starts) % n_lanes
-    lists = (pa.ListArray.from_arrays(offsets, values) for values in (shingles, owners))
-    return pa.table([ranges[starts], lanes, *lists], ["bucket", "lane", "shingles", "owners"])
+def _summed(owners: np.ndarray, counts: np.ndarray) -> Pairs:
+    distinct, inverse = np.unique(owners, return_inverse=True)
+    return distinct, np.bincount(inverse, counts).astype(np.int64)

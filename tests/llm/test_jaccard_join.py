@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridprep.llm import shingles
+from gridprep.llm import packed_shuffle, shingles
 from gridprep.llm.corpus import keyed_texts
 from gridprep.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, near_duplicate_links
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
@@ -89,7 +89,8 @@ def test_an_empty_table(spark):
 
 @pytest.mark.parametrize("most_parts", [512, 3])
 def test_own_shingles_are_counted_alike_in_one_shuffle_and_in_several(spark, monkeypatch, most_parts):
-    monkeypatch.setattr(shingles, "MOST_PARTS", most_parts)
+    monkeypatch.setattr(packed_shuffle, "MOST_PARTS", most_parts)
+    monkeypatch.setattr(packed_shuffle, "BUCKET_PAIRS", 70)
     rng = random.Random(4)
     base = prose(rng, 200)
     texts = [base, base, *(edited(rng, base, 9) for _ in range(10)), *(prose(rng, 100) for _ in range(10))]
@@ -98,5 +99,5 @@ def test_own_shingles_are_counted_alike_in_one_shuffle_and_in_several(spark, mon
     own = (sum(seen[shingle] == 1 and shingle < shingles.TRACED_BELOW for shingle in one.tolist()) for one in sets)
     expected = [row for row in zip(shingles.set_digests(sets)[0].tolist(), own, strict=True) if row[1]]
 
-    counts = shingles.count_own_shingles(keyed_texts(documents(spark, enumerate(texts))), 5, 4000, bucket_shingles=70)
-    assert sorted(map(tuple, counts.groupBy("set_key").sum("n_own").collect())) == sorted(expected)
+    counts = shingles.count_own_shingles(keyed_texts(documents(spark, enumerate(texts))), 5, len(texts), 4000)
+    assert rows_of(counts) == sorted(expected)
