@@ -18,6 +18,7 @@ from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, l
 from gridprep.llm.jaccard_tiles import LINKS, Tile
 from gridprep.llm.shingles import count_own_shingles, set_digests, shingle_sets
 from gridprep.operators.components import connected_components
+from gridprep.operators.joins import salted_join
 
 # The shingles on each side of a tile, the unit in which sets meet. A set counts as 100 more.
 TILE_SHINGLES = 300_000
@@ -107,7 +108,8 @@ def _prepared(docs: DataFrame, n_words: int, percent: int, n_orders: int) -> tup
 
 def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent: int) -> DataFrame:
     """The distinct sets that may have a link: ``size``, and their ``shared`` shingles with ``frequencies``."""
-    own = count_own_shingles(keyed_texts(docs), n_words, *described.selectExpr("count(*)", "nvl(sum(n_shingles), 0)").first())
+    n_texts, n_shingles = described.selectExpr("count(*)", "nvl(sum(n_shingles), 0)").first()
+    own = count_own_shingles(keyed_texts(docs), n_words, n_texts, n_shingles)
     distinct = described.where("n_shingles > 0").dropDuplicates(["set_key"]).join(own, "set_key", "left")
     chosen = stored(distinct.where(f"100 * (n_shingles - nvl(n_own, 0)) >= {percent} * n_shingles").select(*DOCUMENT_KEY))
 
@@ -120,7 +122,7 @@ def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent:
     postings = stored(whole.dropDuplicates(["set_key"])).selectExpr("set_key", "size", "explode(shingles) AS shingle")
     frequencies = stored(postings.groupBy("shingle").count().where("count > 1"))
     return (
-        look_up(postings, frequencies, ["shingle"])
+        salted_join(postings, frequencies, ["shingle"])
         .groupBy("set_key", "size")
         .agg(*exprs("collect_list(shingle) AS shared", "collect_list(count) AS frequencies"))
         .where(f"100L * size(shared) >= {percent}L * size")
