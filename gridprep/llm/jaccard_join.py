@@ -111,7 +111,9 @@ def _linkable_sets(docs: DataFrame, described: DataFrame, n_words: int, percent:
     n_texts, n_shingles = described.selectExpr("count(*)", "nvl(sum(n_shingles), 0)").first()
     own = count_own_shingles(keyed_texts(docs), n_words, n_texts, n_shingles)
     distinct = described.where("n_shingles > 0").dropDuplicates(["set_key"]).join(own, "set_key", "left")
-    chosen = stored(distinct.where(f"100 * (n_shingles - nvl(n_own, 0)) >= {percent} * n_shingles").select(*DOCUMENT_KEY))
+    chosen = stored(
+        distinct.where(f"100 * (n_shingles - nvl(n_own, 0)) >= {percent} * n_shingles").select(*DOCUMENT_KEY)
+    )
 
     def keyed_sets(texts: pa.BinaryArray) -> list:
         sets = shingle_sets(texts, n_words)
@@ -207,7 +209,9 @@ def _tiles(sets: DataFrame, meetings: DataFrame, tile_shingles: int) -> GroupedD
     seats = (
         look_up(meetings, split, ["host"], "left")
         .fillna(0, ["last_row", "last_column"])
-        .selectExpr("host", "set_key", "component", f"explode(IF(probes, array_union({down}, {across}), {down})) AS tile")
+        .selectExpr(
+            "host", "set_key", "component", f"explode(IF(probes, array_union({down}, {across}), {down})) AS tile"
+        )
     )
     return sets.join(broadcast_if_small(stored(seats)), "set_key").groupBy("host", "tile")
 
@@ -222,8 +226,12 @@ def _membership(described: DataFrame, components: DataFrame) -> DataFrame:
     members = look_up(described.where("n_shingles > 0"), components, ["set_key"], "left").selectExpr(
         "*", "nvl(component, set_key) AS group_key", "nvl2(component, 0, set_check) AS group_check"
     )
-    leaders = members.groupBy(*group).agg(*exprs("min(struct(doc_id IS NULL, doc_id, text_key)) AS first", "count(*) AS n"))
-    leaders = stored(leaders.where("n > 1").selectExpr(*group, "first.doc_id AS first_id", "first.text_key AS first_text"))
+    leaders = members.groupBy(*group).agg(
+        *exprs("min(struct(doc_id IS NULL, doc_id, text_key)) AS first", "count(*) AS n")
+    )
+    leaders = stored(
+        leaders.where("n > 1").selectExpr(*group, "first.doc_id AS first_id", "first.text_key AS first_text")
+    )
     led = look_up(members, leaders, group, "left")
     return led.unionByName(described.where("n_shingles = 0"), allowMissingColumns=True).selectExpr(
         *DOCUMENT_KEY,

@@ -4,8 +4,10 @@ import gzip
 import io
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from gridprep.llm import web_archives
 from gridprep.llm.archive_records import ArchiveError, convert_arc, read_warc
 from gridprep.llm.web_archives import convert_arc_files, read_warc_files
 from tests.support import rows_of
@@ -103,6 +105,21 @@ def test_folders_are_converted_with_revisits_across_files(spark, tmp_path, nothi
     assert first == again
 
 
+def test_a_conversion_survives_the_loss_of_a_finished_task(spark, tmp_path, monkeypatch):
+    convert = web_archives._convert
+
+    def lost_on_first_attempt(*arguments, **file):
+        written = convert(*arguments, **file)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+        return written
+
+    monkeypatch.setattr(web_archives, "_convert", lost_on_first_attempt)
+    (tmp_path / "one.arc").write_bytes(VERSION_1)
+    assert rows_of(convert_arc_files(spark, str(tmp_path), str(tmp_path / "out")), "n_records", "error") == [(1, None)]
+    assert [file.name for file in (tmp_path / "out").iterdir()] == ["one.warc"]
+
+
 def test_an_empty_folder(spark, tmp_path):
     assert rows_of(convert_arc_files(spark, str(tmp_path), str(tmp_path / "out"))) == []
     assert rows_of(read_warc_files(spark, str(tmp_path))) == []
