@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from gridprep.plans.export.jobs import agreement_file_lines, export_selected, plant_file_lines
-from tests.support import cell_rows, data_lines, in_case, rows_of, stage_rows, write_study
+from tests.support import cell_rows, data_lines, in_case, rows_of, stage_rows, tree_of, write_study
 
 EXPECTED = {
     "block_catalog": [
@@ -132,8 +132,18 @@ def test_a_list_of_names_has_a_line_for_each_and_no_more(spark, tmp_path, names)
     counted = ([1, len(names)], [len(names), *names])
     cells = cell_rows("ConvenioA", 5, 4, *counted) + cell_rows("ConvenioB", 8, 4, *counted)
     agreement_file_lines(spark, write_study(tmp_path / "input", sheet_cells=cells), str(tmp_path))
-    listed = "".join(f"'{name}'\n" for name in names)
-    for letter, at in (("a", 2), ("b", 5)):
-        text = (tmp_path / "case_id=1" / f"agreement_{letter}.dat").read_text()
-        assert text.partition("\n")[2].startswith("# Parameter 1\n''\n")
-        assert f"# Parameter {at}\n {len(names)}\n# Parameter {at + 1}\n{listed}# Parameter {at + 2}\n" in text
+    count, listed = f" {len(names)}\n", "".join(f"'{name}'\n" for name in names)
+
+    def parameters(last: int, values: dict[int, str]) -> str:
+        """A parameter that is not given here is an empty line of numbers."""
+        return "".join(f"# Parameter {number}\n" + values.get(number, "\n") for number in range(1, last + 1))
+
+    no_name, zero = "''\n", " 0\n"
+    defaults = dict.fromkeys([1, 25, 26, 28, 29, 31, 32], no_name) | dict.fromkeys([4, 5, 24, 34, 40], zero)
+    tables = "".join(f"# Table by stage\n# Parameter {n}\n 0\n# Parameter {n + 2}\n" for n in (42, 46))
+    first = parameters(40, defaults | {2: count, 3: listed}) + tables
+    second = parameters(52, dict.fromkeys([1, 2, 3, 4, 47], no_name) | {5: count, 6: listed, 44: ""})
+    assert tree_of(tmp_path) == {
+        "case_id=1/agreement_a.dat": f"# First irrigation agreement\n{first}",
+        "case_id=1/agreement_b.dat": f"# Second irrigation agreement\n{second}",
+    }
