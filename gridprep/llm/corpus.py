@@ -49,12 +49,12 @@ def without_documents(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     return docs.join(keys, same_document(docs, keys), "left_anti")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new ``path``, by default in the shared folder, and read it back.
 
     Like a checkpoint it outlives any executor, and later steps read only the columns they need.
     """
-    path = new_folder(df.sparkSession)
+    path = path or new_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
