@@ -42,11 +42,10 @@ def corpus(tmp_path_factory):
     return rows, str(folder)
 
 
-def test_each_stage_removes_its_own_cases(spark, corpus, monkeypatch):
+def test_each_stage_removes_its_own_cases(spark, corpus, tmp_path):
     rows, folder = corpus
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "stored", lambda df: results.append(stored(df)) or results[-1])
-    packed = corpus_pipeline.run(spark, folder)
+    packed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
 
     left = {doc_id for own in rows.values() for doc_id, _ in own}
     for (name, _), docs in zip(corpus_pipeline.STAGES[:-1], results, strict=False):
