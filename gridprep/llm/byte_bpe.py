@@ -27,8 +27,8 @@ from gridprep.llm.corpus import keyed_texts
 from gridprep.llm.perfect_hash import build_displacements, slots_of
 
 
-def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """``doc_id`` and the token ``ids`` of its whole text.
+def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) -> DataFrame:
+    """``doc_id`` and the token ``ids`` of its whole text; with ``round_trip``, also those ids ``decoded`` again.
 
     ``ranks_file`` has a base64 token and its rank on each line. Every pre-token is encoded by itself,
     and there are no special tokens. Of equal merges the leftmost comes first. Null and empty texts
@@ -38,15 +38,17 @@ def encode_texts(docs: DataFrame, ranks_file: str) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, build_displacements(list(ranks))))
 
     def start_task() -> TextFunction:
-        words = WordCache(Encoder(*vocabulary.value).encode_words)
+        words, tokens = WordCache(Encoder(*vocabulary.value).encode_words), _tokens_by_id(vocabulary.value[0])
 
         def encode(texts: pa.BinaryArray) -> list[pa.Array]:
             data, offsets = flat_bytes(words(texts))
-            return [pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))]
+            ids = pa.ListArray.from_arrays(offsets // 4, data.view(np.int32))
+            return [ids, _decoded(ids, tokens)] if round_trip else [ids]
 
         return encode
 
-    return map_texts(keyed_texts(docs).select("doc_id", "text"), start_task, "ids array<int>")
+    added = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
+    return map_texts(keyed_texts(docs).select("doc_id", "text"), start_task, added)
 
 
 def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -55,12 +57,11 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     They are bytes because ids may end within a character. They are null where the ids are null, or
     hold a null or an id that the file lacks.
     """
-    by_rank = {rank: token for token, rank in read_ranks(ranks_file).items()}
-    vocabulary = encoded.sparkSession.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 2)])
+    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(vocabulary.value, pa.binary())
+        tokens = _tokens_by_id(ranks.value)
         for lists in batches:
             for start, length in cut_by_weight(4 * lists.value_lengths().fill_null(0).to_numpy(), BATCH_BYTES):
                 yield _decoded(lists.slice(start, length), tokens)
@@ -132,8 +133,13 @@ class Encoder:
         return [rank for rank in ids if rank is not None]
 
 
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.BinaryArray:
+    """The tokens, and at the end a null that stands for every unknown id."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+
+
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
-    """``tokens`` is indexed by id and ends in a null, which stands for every unknown id."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
     bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.llm.byte_bpe import decode_ids, encode_texts
+from gridprep.llm.byte_bpe import encode_texts
 from gridprep.llm.corpus import read_corpus_table
 from gridprep.llm.jaccard_join import near_duplicate_groups
 from gridprep.llm.neighbour_votes import NeighbourModel, fit_neighbours, score_by_neighbours
@@ -55,7 +55,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
 def encoding_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the bytes that come back."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizers)
-    return decode_ids(encode_texts(read_corpus_table(spark, folder, "documents"), ranks), ranks).selectExpr(
+    return encode_texts(read_corpus_table(spark, folder, "documents"), ranks, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
