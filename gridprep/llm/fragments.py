@@ -1,4 +1,4 @@
-"""Cutting texts into fragments that bring equal windows together, and finding those windows.
+"""Cutting texts into fragments that bring equal windows together.
 
 Every window of a text picks an *anchor*, a shorter string inside it, by its own content alone. Equal
 windows pick the same anchor at the same place. A *fragment* is the bytes of the consecutive windows
@@ -6,21 +6,15 @@ that pick one occurrence of an anchor, so fragments can be sharded by anchor wit
 """
 
 import itertools
-from array import array
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gridprep.llm.batches import common_prefix, flat_bytes
-from gridprep.llm.induced_sort import QueueMaker, sort_suffixes
+from gridprep.llm.batches import flat_bytes
 
 FRAGMENT = "struct<start: int, length: int, lead: int, anchor: long, digest: long>"
 
-# The bytes that make one symbol of a shard's text.
-BLOCK_BYTES = 128
-
 # The windows whose anchors are chosen at once; their arrays fit a processor's cache.
 _SLAB = 1 << 15
 
@@ -47,82 +41,6 @@ def cut_fragments(texts: pa.BinaryArray, window: int, anchor_bytes: int) -> pa.L
     return pa.ListArray.from_arrays(rows, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
 
-def repeated_parts(
-    fragments: Iterable[tuple[bytes, int]], window: int, new_queue: QueueMaker
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of a shard's fragments (bytes, lead) share a window with another, and how far such windows reach.
-
-    Returns their numbers and the bytes covered before and after the anchor's start. Two *arms* leave
-    from there, one read backwards. All arms are cut into blocks and joined into one text, whose
-    symbols are the blocks' ranks. Its suffix and common-prefix arrays tell, for any depth, which arms
-    agree that far. A window repeats if another fragment agrees on both arms as far as it reaches.
-    """
-    blocks, lengths, n_blocks = new_queue(), array("q"), 0
-    for fragment, lead in fragments:
-        for arm in (fragment[:lead][::-1], fragment[lead:]):
-            lengths.append(len(arm))
-            for start in range(0, len(arm) + 1, BLOCK_BYTES):
-                blocks.push((arm[start : start + BLOCK_BYTES], n_blocks))
-                n_blocks += 1
-    if not lengths:
-        return tuple(np.zeros((3, 0), np.int32))
-    arms = _SortedArms(blocks.drain(), np.asarray(lengths), new_queue)
-    backward, forward = arms.side(0), arms.side(1)
-
-    n_fragments = len(lengths) // 2
-    before, after = np.zeros((2, n_fragments), np.int32)
-    for lead in range(max(lengths[::2]) + 1):
-        names = _classes(*backward, lead) * (n_fragments + 1) + _classes(*forward, window - lead)
-        _, inverse, counts = np.unique(names, return_inverse=True, return_counts=True)
-        repeats = counts[inverse] > 1
-        before[repeats] = lead
-        after[repeats & (after == 0)] = window - lead
-    found = np.flatnonzero(after)
-    return found, before[found], after[found]
-
-
-class _SortedArms:
-    """The suffix array of a shard's arms. It holds a few integers per block, and none of the bytes."""
-
-    def __init__(self, sorted_blocks: Iterable[tuple[bytes, int]], lengths: np.ndarray, new_queue: QueueMaker):
-        self._lengths = lengths
-        self._firsts = np.append(0, np.cumsum(lengths // BLOCK_BYTES + 1))
-        text, overlaps, last = array("q", bytes(8 * (self._firsts[-1] + 1))), bytearray(1), None
-        for block, place in sorted_blocks:
-            if block != last:
-                overlaps.append(common_prefix(last or b"", block))
-                last = block
-            text[place] = len(overlaps) - 1
-        self._text, self._overlaps = np.asarray(text), np.frombuffer(overlaps, np.uint8)
-        starts, shared = sort_suffixes(text, new_queue)
-        self._ranks, self._shared = np.argsort(starts), np.append(shared, 0)
-
-    def side(self, parity: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each arm's place in the order of its side, and by place the bytes shared with the arm before."""
-        firsts, lengths = self._firsts[:-1][parity::2], self._lengths[parity::2]
-        order = np.argsort(self._ranks[firsts])
-        firsts, lengths = firsts[order], lengths[order]
-        shorter = np.minimum(lengths[:-1], lengths[1:])
-        n_blocks = np.minimum.reduceat(self._shared, self._ranks[firsts] + 1)[:-1]
-        lower, higher = self._text[firsts[:-1] + n_blocks], self._text[firsts[1:] + n_blocks]
-        shared = np.minimum(n_blocks * BLOCK_BYTES + _range_minima(self._overlaps, lower + 1, higher + 1), shorter)
-        return np.argsort(order), np.append(-1, shared)
-
-
-def _classes(places: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
-    """Numbers that are equal for the arms that agree in their first ``depth`` bytes."""
-    return np.cumsum(shared < depth)[places]
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least of ``values[start:end]`` for each non-empty range, from two overlapping powers of two."""
-    minima, width = np.zeros(len(starts), np.int64), 1
-    while (wide := ends - starts >= width).any():
-        minima[wide] = np.minimum(values[starts[wide]], values[ends[wide] - width])
-        values, width = np.minimum(values[:-width], values[width:]), 2 * width
-    return minima
-
-
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while step := min(covered, width - covered):

@@ -1,110 +1,117 @@
-"""Suffix and common-prefix arrays by induced sorting through priority queues.
+"""Suffix and common-prefix arrays by induced sorting in external memory.
 
 A suffix *rises* if it is less than the one after it, else it *falls*; a *valley* is a rising suffix
-after a falling one. The valleys are sorted by recursion. Their order induces that of the falling
-suffixes, and theirs that of the rising ones (Nong, Zhang and Chan, 2009). As in Bingmann, Fischer
-and Osipov (2013), queues that spill to disk take the place of the buckets, and a queued suffix
-carries the length of the prefix that it shares with the one before it.
+that does not follow a rising one. The valleys are sorted by recursion. Their order induces that of
+the falling suffixes, and theirs that of the rising ones (Nong, Zhang and Chan, 2009).
+
+As in Bingmann, Fischer and Osipov (2013), queues that spill to disk take the place of the buckets.
+The text is read once and never indexed: a queued suffix carries the symbols that it will induce
+and what its common prefix is computed from. Nothing outside the queues grows with the text.
 """
 
 import bisect
 import itertools
 import math
-from array import array
-from collections.abc import Callable, Iterable, Iterator
-
-import numpy as np
+from collections.abc import Iterable, Iterator
 
+from gridprep.llm.external_lists import QueueMaker, dense_ranks, fetch_rows, sorted_items
 from gridprep.llm.spilling_queue import SpillingQueue
 
-QueueMaker = Callable[[], SpillingQueue]
+# A suffix's start, its first symbol, how often that repeats, and the symbols since the valley to its left.
+Suffix = tuple[int, int, int, tuple[int, ...]]
+
+# Suffixes in order, each with the number of symbols that it shares with the one before.
+Scan = Iterable[tuple[Suffix, int]]
+
+_AFTER_LAST_VALLEY: Suffix = (0, 0, 1, ())
 
 
-def sort_suffixes(text: array, new_queue: QueueMaker) -> tuple[array, array]:
-    """The starts of the suffixes in rising order, and the symbols that each shares with the one before.
+def sort_suffixes(text: Iterable[int], new_queue: QueueMaker) -> Iterator[tuple[int, int]]:
+    """The start of each suffix in rising order, with the symbols that it shares with the one before.
 
-    ``text`` holds positive integers and ends in a single 0.
+    ``text`` holds positive integers and ends in a single 0. A queued tuple is as long as its common
+    prefix and the stretch between two valleys, so this suits texts joined from short distinct parts.
     """
-    if len(text) == 1:
-        return array("q", [0]), array("q", [0])
-    rises = _rising(np.asarray(text))
-    valleys = array("q", (np.flatnonzero(rises[1:] & ~rises[:-1]) + 1).tobytes())
-    falls = (~rises).tobytes()
-
-    scanned = _induce(text, _sorted_valleys(text, valleys, new_queue), falls, 1, new_queue())
-    falling, shared = _unzipped(entry for entry in scanned if falls[entry[0]])
-    seeds = zip(reversed(falling), itertools.chain([0], reversed(shared[1:])), strict=True)
-    starts, shared = _unzipped(_induce(text, seeds, rises.tobytes(), -1, new_queue()))
-    return array("q", [len(text) - 1]) + starts[::-1], array("q", [0, 0]) + shared[:0:-1]
-
-
-def _rising(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix rises, which the next change of symbol decides."""
-    changes = np.flatnonzero(text[:-1] != text[1:])
-    return np.append(np.repeat(text[changes] < text[changes + 1], np.diff(changes, prepend=-1)), True)
-
-
-def _sorted_valleys(text: array, valleys: array, new_queue: QueueMaker) -> Iterator[tuple[int, int]]:
-    """The valleys in order, each with the symbols that it shares with the one before."""
-    stretches = new_queue()
-    for number, (start, end) in enumerate(itertools.pairwise(itertools.chain(valleys, [len(text)]))):
-        # A stretch ends by rising, so it is greater than a longer stretch that begins with it.
-        stretches.push(((*text[start : end + 1], math.inf), number))
-    names, order = array("q", bytes(8 * len(valleys))), array("q")
-    for name, (_, equal) in enumerate(itertools.groupby(stretches.drain(), lambda entry: entry[0])):
-        for _, number in equal:
-            names[number] = name
-            order.append(number)
-    shared_names = array("q", [0]) * len(order)
-    if names[order[-1]] + 1 < len(order):
-        order, shared_names = sort_suffixes(names, new_queue)
-
-    yield valleys[order[0]], 0
-    for (before, number), n_names in zip(itertools.pairwise(order), shared_names[1:], strict=True):
-        differing = valleys[number + n_names]
-        yield valleys[number], differing - valleys[number] + _common(text, valleys[before + n_names], differing)
-
-
-def _induce(
-    text: array, seeds: Iterable[tuple[int, int]], wanted: bytes, direction: int, queue: SpillingQueue
-) -> Iterator[tuple[int, int]]:
-    """Scan the seeds up (1) or down (-1), along with the ``wanted`` suffixes that they induce.
-
-    Every suffix scanned queues the one that starts a symbol earlier. Two suffixes queued in turn
-    under one symbol share one more than the least common prefix scanned in between.
+    upwards = _induce(_sorted_valleys(text, new_queue), 1, new_queue())
+    (end, *_), _, _ = next(upwards)
+    yield end, 0
+    falling = ((suffix, shared) for suffix, shared, is_seed in upwards if not is_seed)
+    downwards = _induce(_reversed(falling, new_queue), -1, new_queue())
+    for suffix, shared in _reversed((entry[:2] for entry in downwards), new_queue):
+        yield suffix[0], shared
+
+
+def _valleys(text: Iterable[int]) -> Iterator[Suffix]:
+    """The valleys from left to right: the runs of a symbol that is less than both its neighbours."""
+    runs = ((symbol, len(list(equal))) for symbol, equal in itertools.groupby(text))
+    start, left = 0, []
+    for (symbol, run), (following, _) in itertools.pairwise(itertools.chain(runs, [(math.inf, 0)])):
+        if symbol < following and (not left or symbol < left[-1]):
+            yield start, symbol, run, tuple(left)
+            left = []
+        left += [symbol] * run
+        start += run
+
+
+def _sorted_valleys(text: Iterable[int], new_queue: QueueMaker) -> Scan:
+    """Name each stretch from a valley through the next by its rank, and sort the suffixes of the names."""
+    table = new_queue()
+
+    def stretches() -> Iterator[tuple]:
+        neighbours = itertools.pairwise(itertools.chain(_valleys(text), [_AFTER_LAST_VALLEY]))
+        for number, (valley, (_, symbol, run, between)) in enumerate(neighbours):
+            # A stretch ends by rising, so it is greater than a longer stretch that begins with it.
+            stretch = (*between, *[symbol] * run, math.inf)
+            table.push((number, valley, stretch))
+            yield stretch
+
+    names, has_ties = dense_ranks(stretches(), new_queue)
+    if has_ties:
+        order = sort_suffixes(names, new_queue)
+    else:
+        order = ((number, 0) for _, number in sorted_items(zip(names, itertools.count()), new_queue))
+
+    # Two neighbours share some whole stretches, and then the beginnings of two different ones.
+    wanted = (
+        (number, number + n_names, before + n_names)
+        for (before, _), (number, n_names) in itertools.pairwise(itertools.chain([(0, 0)], order))
+    )
+    for (_, valley, _), (_, parting, own), (_, _, other) in fetch_rows(wanted, table, new_queue):
+        n_equal = next((i for i, (a, b) in enumerate(zip(own, other)) if a != b), 0)
+        yield valley, parting[0] - valley[0] + n_equal
+
+
+def _induce(seeds: Scan, direction: int, queue: SpillingQueue) -> Iterator[tuple[Suffix, int, bool]]:
+    """Scan the seeds up (1) or down (-1), along with the suffixes that they induce; seeds are marked.
+
+    A suffix queues the one that starts a symbol earlier, if that comes later in the scan. Two suffixes
+    queued under one symbol share one more than those that queued them. ``since[d]`` is the turn since
+    which the scanned suffixes have shared over d symbols, so it tells that for any earlier turn.
     """
-    for turn, (start, shared) in enumerate(seeds):
-        queue.push((direction * text[start], True, turn, start, shared))
-    least_turns, least_values = [-1], [-1]
-    queued_at = array("q", [-1]) * (max(text) + 1)
-    last_symbol, last_is_seed, last_start = None, True, 0
-    for turn, (symbol, is_seed, _, start, shared) in enumerate(queue.drain()):
-        if symbol != last_symbol:
+    for turn, (suffix, shared) in enumerate(seeds):
+        queue.push((direction * suffix[1], True, turn, suffix, shared))
+    since, last_key, last_is_seed, last_queued, last_run = (), None, True, 0, 0
+    for turn, (key, is_seed, queued, suffix, carried) in enumerate(queue.drain()):
+        start, symbol, run, left = suffix
+        if key != last_key:
             shared = 0
-        elif is_seed and not last_is_seed:
-            shared = _common(text, last_start, start)
-        last_symbol, last_is_seed, last_start = symbol, is_seed, start
-        yield start, shared
-
-        while least_values[-1] >= shared:
-            least_turns.pop()
-            least_values.pop()
-        least_turns.append(turn)
-        least_values.append(shared)
-        if start and wanted[start - 1]:
-            earlier = text[start - 1]
-            carried = 1 + least_values[bisect.bisect_right(least_turns, queued_at[earlier])]
-            queue.push((direction * earlier, False, turn, start - 1, carried))
-            queued_at[earlier] = turn
-
-
-def _common(text: array, a: int, b: int) -> int:
-    length = 0
-    while text[a + length] == text[b + length]:
-        length += 1
-    return length
-
-
-def _unzipped(pairs: Iterable[tuple[int, int]]) -> tuple[array, array]:
-    flat = array("q", itertools.chain.from_iterable(pairs))
-    return flat[::2], flat[1::2]
+        elif not is_seed:
+            shared = 1 + bisect.bisect_right(carried, last_queued)
+        else:
+            # Where rising and falling suffixes meet, they share only the run of their first symbol.
+            shared = carried if last_is_seed else min(run, last_run)
+        last_key, last_is_seed, last_queued, last_run = key, is_seed, queued, run
+        yield suffix, shared, is_seed
+
+        since = since[:shared] + (turn - 1,) * (shared - len(since))
+        if left and (direction * left[-1] > key or (left[-1] == symbol and not is_seed)):
+            earlier = (start - 1, left[-1], run + 1 if left[-1] == symbol else 1, left[:-1])
+            queue.push((direction * left[-1], False, turn, earlier, since))
+
+
+def _reversed(scan: Scan, new_queue: QueueMaker) -> Scan:
+    """The scan from its other end, where each common prefix belongs to the other suffix of its pair."""
+    shared = 0
+    for _, suffix, shared_with_next in sorted_items(((-turn, *entry) for turn, entry in enumerate(scan)), new_queue):
+        yield suffix, shared
+        shared = shared_with_next

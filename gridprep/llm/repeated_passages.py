@@ -1,22 +1,29 @@
 """Removing every passage that occurs more than once in a corpus, with sharded suffix arrays."""
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridprep.functions.sql import exprs, let
 from gridprep.llm.batches import map_texts
 from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, stored
-from gridprep.llm.fragments import FRAGMENT, cut_fragments, repeated_parts
+from gridprep.llm.fragments import FRAGMENT, cut_fragments
+from gridprep.llm.shard_search import Fragment, repeated_parts
 from gridprep.llm.spilling_queue import SpillingQueue
 from gridprep.operators.joins import parallelism
 from gridprep.sources.filesystem import qualified
 from gridprep.sources.workspace import new_folder
 
+# The ranges that a shard hands back to Spark at once.
+OUTPUT_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class ShardLimits:
@@ -26,8 +33,8 @@ class ShardLimits:
     shard_fragments: int = 25_000
     # An anchor with more distinct fragments than this is split by longer anchors.
     anchor_fragments: int = 5_000
-    # The tuples that a queue holds in memory.
-    queue_items: int = 250_000
+    # The tuples that each of a shard's queues holds in memory.
+    queue_items: int = 50_000
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits()) -> DataFrame:
@@ -130,7 +137,7 @@ def _covered(texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits:
     )
     if n_calm:
         n_shards = max(parallelism(texts), n_calm // limits.shard_fragments)
-        shards = rivals.where("NOT crowded").drop("crowded").repartition(n_shards, "anchor").drop("anchor")
+        shards = rivals.where("NOT crowded").drop("crowded").repartition(n_shards, "anchor")
         covered = covered.unionByName(_search_shards(shards, window, limits.queue_items))
     if n_crowded:
         crowd = stored(rivals.where("crowded").select(*place, "text"))
@@ -142,24 +149,23 @@ def _search_shards(shards: DataFrame, window: int, queue_items: int) -> DataFram
     """Stream each partition through a suffix sort whose queues spill into the shared folder."""
     spark = shards.sparkSession
     new_queue = functools.partial(SpillingQueue, qualified(spark, new_folder(spark)), queue_items)
+    ranges = StructType.fromDDL("doc_id long, text_key long, start int, stop int")
+    arrow_ranges = to_arrow_schema(ranges)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = []
-
-        def fragments() -> Iterator[tuple[bytes, int]]:
-            for batch in batches:
-                # Taking the rows copies them, so that the batch and its bytes can be freed.
-                places.append(batch.drop_columns("text").take(pa.arange(0, len(batch))))
-                yield from zip(batch["text"].to_pylist(), batch["lead"].to_pylist(), strict=True)
-
-        numbers, before, after = repeated_parts(fragments(), window, new_queue)
-        if len(numbers):
-            found = pa.concat_batches(places).take(numbers)
-            anchors = found["base"].to_numpy() + found["lead"].to_numpy()
-            columns = [*found.select(DOCUMENT_KEY).columns, anchors - before, anchors + after]
-            yield pa.record_batch(columns, [*DOCUMENT_KEY, "start", "stop"])
-
-    return shards.mapInArrow(search, "doc_id long, text_key long, start int, stop int")
+        fragments = (
+            Fragment(anchor, text, lead, (doc_id, text_key, base + lead))
+            for batch in batches
+            for anchor, text, lead, doc_id, text_key, base in zip(*batch.to_pydict().values(), strict=True)
+        )
+        found = (
+            (doc_id, text_key, place - before, place + after)
+            for (doc_id, text_key, place), before, after in repeated_parts(fragments, window, new_queue)
+        )
+        for rows in itertools.batched(found, OUTPUT_ROWS):
+            yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_ranges)
+
+    return shards.select("anchor", "text", "lead", *DOCUMENT_KEY, "base").mapInArrow(search, ranges)
 
 
 def _join_texts(texts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

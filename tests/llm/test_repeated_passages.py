@@ -6,13 +6,15 @@ import itertools
 import os
 import random
 import re
-from array import array
+import tracemalloc
 from collections import Counter
 
 import pytest
 
+from gridprep.llm import shard_search, spilling_queue
 from gridprep.llm.induced_sort import sort_suffixes
 from gridprep.llm.repeated_passages import ShardLimits, remove_repeats, strip_repeats
+from gridprep.llm.shard_search import Fragment, repeated_parts
 from gridprep.llm.spilling_queue import SpillingQueue
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 from tests.support import rows_of
@@ -58,8 +60,34 @@ def test_suffix_and_common_prefix_arrays(tmp_path, capacity):
         text = [*symbols, 0]
         order = sorted(range(len(text)), key=lambda start: text[start:])
         shared = [len(os.path.commonprefix([bytes(text[a:]), bytes(text[b:])])) for a, b in itertools.pairwise(order)]
-        found = sort_suffixes(array("q", text), lambda: SpillingQueue(f"file://{tmp_path}", capacity))
-        assert [list(part) for part in found] == [order, [0, *shared]]
+        found = sort_suffixes(iter(text), lambda: SpillingQueue(f"file://{tmp_path}", capacity))
+        assert list(found) == list(zip(order, [0, *shared], strict=True))
+    assert not os.listdir(tmp_path)
+
+
+def test_memory_does_not_grow_with_a_shard(tmp_path, monkeypatch):
+    monkeypatch.setattr(spilling_queue, "BLOCK_ITEMS", 8)
+    monkeypatch.setattr(spilling_queue, "MOST_RUNS", 16)
+    monkeypatch.setattr(shard_search, "BATCH_ARMS", 200)
+
+    def pairs(n_anchors: int):
+        rng = random.Random(5)
+        for anchor in range(n_anchors):
+            common = rng.randbytes(420)
+            yield from (Fragment(anchor, end * 100 + common + end * 100, 250, (anchor,)) for end in (b"a", b"b"))
+
+    def peak_bytes(n_anchors: int) -> int:
+        tracemalloc.start()
+        try:
+            found = repeated_parts(pairs(n_anchors), 400, lambda: SpillingQueue(f"file://{tmp_path}", 400))
+            assert Counter(part[1:] for part in found) == {(150, 270): 2 * n_anchors}
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    small = peak_bytes(200)
+    assert peak_bytes(2000) < 1.5 * small
+    assert not os.listdir(tmp_path)
 
 
 def test_long_repeats_among_odd_rows(spark):
