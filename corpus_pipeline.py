@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridprep.llm.corpus import read_corpus_table, stored, without_documents
 from gridprep.llm.jaccard_join import drop_near_duplicates
-from gridprep.llm.neighbour_votes import score_by_neighbours
+from gridprep.llm.neighbour_votes import keep_by_neighbours
 from gridprep.llm.quality_rules import quality_verdicts
 from gridprep.llm.queries import LEAST_QUALITY_SCORE, packing_plan, quality_model
 from gridprep.llm.repeated_passages import strip_repeats
@@ -26,8 +26,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The examples come from all the folder's documents, since the rules have removed most poor ones.
     """
-    scores = score_by_neighbours(docs, quality_model(spark, sf_dir))
-    return without_documents(docs, scores.where(F.col("score") < LEAST_QUALITY_SCORE))
+    return keep_by_neighbours(docs, quality_model(spark, sf_dir), LEAST_QUALITY_SCORE)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scoring documents by the labels of their nearest neighbours in a latent semantic space."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.llm.batches import TextFunction, binary_array, flat_bytes, map_texts, split_words
+from gridprep.llm.batches import TextFunction, binary_array, flat_bytes, map_texts, split_words, text_batches
 from gridprep.llm.corpus import DOCUMENT_KEY, keyed_texts, stored
 
 # The class of each byte: lower-case or not ASCII, upper-case, digit, space, other white space, or none of these.
@@ -76,6 +77,29 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, n_neighbours: in
     an empty model every text gets 0.5. Repeated rows each get a row, a null id is carried through,
     and an empty table gives no rows.
     """
+    start_task = _scorer(docs, model, n_neighbours)
+    return map_texts(keyed_texts(docs), start_task, "score double").select(*DOCUMENT_KEY, "score")
+
+
+def keep_by_neighbours(docs: DataFrame, model: NeighbourModel, least_score: float, n_neighbours: int = 9) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``score_by_neighbours`` gives ``least_score`` or more.
+
+    A row is judged in the task that reads it, so no text is shuffled. Odd rows score as they do there.
+    """
+    start_task = _scorer(docs, model, n_neighbours)
+
+    @F.arrow_udf("double")
+    def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        score = start_task()
+        for _, texts in text_batches(pa.record_batch([column], ["text"]) for column in columns):
+            yield pa.array(*score(texts))
+
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    return docs.where(scores(text.cast("binary")) >= least_score)
+
+
+def _scorer(docs: DataFrame, model: NeighbourModel, n_neighbours: int) -> Callable[[], TextFunction]:
+    """Broadcast the model, and return what a task calls to get its function from texts to scores."""
     if n_neighbours < 1:
         raise ValueError("n_neighbours must be positive")
     shared = docs.sparkSession.sparkContext.broadcast(astuple(model))
@@ -90,7 +114,7 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, n_neighbours: in
 
         return score
 
-    return map_texts(keyed_texts(docs), start_task, "score double").select(*DOCUMENT_KEY, "score")
+    return start_task
 
 
 def term_weights(texts: pa.BinaryArray) -> np.ndarray:

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridprep.llm.corpus import read_corpus_table
-from gridprep.llm.neighbour_votes import fit_neighbours, score_by_neighbours, term_weights
+from gridprep.llm.corpus import read_corpus_table, stored
+from gridprep.llm.neighbour_votes import fit_neighbours, keep_by_neighbours, score_by_neighbours, term_weights
 from gridprep.llm.queries import quality_scores
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose
 from tests.support import frame, rows_of, sample_folder
@@ -60,8 +60,20 @@ def test_odd_rows_and_labels(spark):
     assert [by_id[10_000], by_id[10_001]] == pytest.approx([2 / 3, 2 / 3])
 
 
+def test_filtering_agrees_with_the_scores_and_shuffles_nothing(spark):
+    docs = stored(documents(spark, [(1, "good words here"), (2, "BAD!! BAD!!"), (3, "BAD!! BAD!!!"), *odd_rows()]))
+    model = fit_neighbours(docs, frame(spark, [(1, 1), (2, 0)], LABELS))
+    kept = keep_by_neighbours(docs, model, least_score=0.5)
+    assert kept.columns == docs.columns
+    found = rows_of(kept, "doc_id")
+    assert found == rows_of(score_by_neighbours(docs, model).where("score >= 0.5"), "doc_id")
+    assert {(1,), (10_000,), (None,)} <= set(found) and not {(2,), (3,)} & set(found)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     model = fit_neighbours(nothing, frame(spark, [], LABELS))
     assert rows_of(score_by_neighbours(nothing, model)) == []
+    assert keep_by_neighbours(nothing, model, 0.3).collect() == []
     assert rows_of(score_by_neighbours(documents(spark, [(1, "text")]), model), "score") == [(0.5,)]
