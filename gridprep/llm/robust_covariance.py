@@ -9,6 +9,7 @@ variances keeps it defined when most points agree in a coordinate (Boudt et al.,
 import itertools
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from gridprep.operators.ordering import first_per
 # shuffles a few hundred rows per group, however large the group is.
 SHELLS_PER_DOUBLING = 16
 
-# The steps end once no log-determinant falls by more than this.
+# An estimate is settled once a step lowers its log-determinant by no more than this.
 TOLERANCE = 0.01
 
 
@@ -42,13 +43,19 @@ class RobustCovariance:
         self.widening = coverage / chi_square_cdf(chi_square_quantile(coverage, n_dimensions), n_dimensions + 2)
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Each scope's estimate: the better of those reached from its mean and from its median."""
-        estimates = stored(self._starts(points))
-        while True:
-            estimates = stored(self._concentrated(points, estimates))
-            if estimates.where(f"log_det < last_log_det - {TOLERANCE}").isEmpty():
-                best = first_per(estimates, ["scope"], "struct(log_det, start)")
-                return stored(best.drop("start", "log_det", "last_log_det"))
+        """Each scope's estimate: the better of those reached from its mean and from its median.
+
+        A settled estimate takes no further step. No scope thus depends on another, and the steps end
+        however many scopes there are, since the floor bounds every log-determinant from below.
+        """
+        falls = f"(log_det < last_log_det - {TOLERANCE})"
+        moving, settled = stored(self._starts(points)), []
+        while not (settled and moving.isEmpty()):
+            stepped = stored(self._concentrated(points, moving))
+            moving = stepped.where(falls)
+            settled.append(stepped.where(f"{falls} IS NOT TRUE"))
+        best = first_per(reduce(DataFrame.unionByName, settled), ["scope"], "struct(log_det, start)")
+        return stored(best.drop("start", "log_det", "last_log_det"))
 
     def with_distance(self, rows: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis distance ``d2`` to points that are joined to an estimate."""

@@ -90,6 +90,17 @@ def test_the_estimate_ignores_a_cluster_that_would_mask_itself(spark, nothing_is
     assert 800 <= np.sum(measured[:, 2] > chi_square_quantile(0.999, 2)) <= 810
 
 
+def test_an_estimate_does_not_depend_on_how_long_other_scopes_take(spark):
+    rng, model = np.random.default_rng(4), RobustCovariance(2, coverage=0.75, least_deviation=0.01)
+    quick = [("quick", *point) for point in rng.normal(size=(300, 2)).tolist()]
+    slow = [("slow", *point) for point in rng.lognormal(sigma=2, size=(300, 2)).tolist()]
+    alone, beside = (
+        model.fit(frame(spark, rows, "scope string, x0 double, x1 double")).where("scope = 'quick'").drop("scope")
+        for rows in (quick, quick + slow)
+    )
+    assert beside.first().asDict() == pytest.approx(alone.first().asDict(), rel=1e-9)
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_square_quantile(0.999, 5) == pytest.approx(20.515, abs=1e-3)
