@@ -8,8 +8,10 @@ order, anchor by anchor, and the common prefixes tell how far neighbours agree.
 The shard streams through spilling queues. Besides those, memory holds the arms of a few anchors.
 """
 
+import gc
 import itertools
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -56,15 +58,28 @@ def repeated_parts(
     agrees on both arms as far as the window reaches.
     """
     batch: list[_Arm] = []
-    for _, arms in itertools.groupby(_sorted_arms(fragments, new_queue), attrgetter("anchor")):
-        batch += arms
-        if len(batch) >= BATCH_ARMS:
-            yield from _shared_windows(batch, window)
-            batch = []
+    with _no_cycle_collection():
+        for _, arms in itertools.groupby(_sorted_arms(fragments, new_queue), attrgetter("anchor")):
+            batch += arms
+            if len(batch) >= BATCH_ARMS:
+                yield from _shared_windows(batch, window)
+                batch = []
     if batch:
         yield from _shared_windows(batch, window)
 
 
+@contextmanager
+def _no_cycle_collection() -> Iterator[None]:
+    """Queued tuples form no reference cycles, and looking for some among them takes half the time."""
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
 def _sorted_arms(fragments: Iterable[Fragment], new_queue: QueueMaker) -> Iterator[_Arm]:
     """The arms by anchor, side and bytes, with the bytes ``shared`` with the one before; -1 for a side's first."""
     table, n_unmarked = new_queue(), 0

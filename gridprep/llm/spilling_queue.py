@@ -1,5 +1,6 @@
 """A priority queue that keeps most of its items in files."""
 
+import functools
 import heapq
 import itertools
 import pickle
@@ -16,39 +17,46 @@ MOST_RUNS = 64
 
 
 class SpillingQueue:
-    """Tuples in rising order, of which at most ``capacity`` and a block per file are in memory.
+    """Tuples in rising order, of which at most twice ``capacity`` and a block per file are in memory.
 
-    A full heap moves its larger half to a sorted file under ``folder``. The queue deletes each of
-    its files when it has read it.
+    A full queue moves its larger half to a sorted file under ``folder``, and deletes each such file
+    when it has read it. Items are sorted in bulk; only those that come during a drain need a heap.
     """
 
     def __init__(self, folder: str, capacity: int):
         self._folder = folder
         self._capacity = capacity
-        self._heap: list[tuple] = []
+        self._items: list[tuple] = []
+        self._add = self._items.append
         self._runs: list[tuple[tuple, int, Iterator[tuple]]] = []
 
     def push(self, item: tuple) -> None:
         """Add an item, also while the queue is being drained."""
-        heapq.heappush(self._heap, item)
-        if len(self._heap) > self._capacity:
+        self._add(item)
+        if len(self._items) > self._capacity:
             self._spill()
 
     def drain(self) -> Iterator[tuple]:
         """Remove and yield the least item until none is left."""
-        heap, runs = self._heap, self._runs
+        heap, runs = self._items, self._runs
+        self._add_run(_from_the_end(sorted(heap, reverse=True)))
+        heap.clear()
+        self._add = functools.partial(heapq.heappush, heap)
         while heap or runs:
-            if runs and (not heap or runs[0][0] < heap[0]):
-                item, _, rest = heapq.heappop(runs)
-                self._add_run(rest)
-                yield item
-            else:
+            if not runs or (heap and heap[0] < runs[0][0]):
                 yield heapq.heappop(heap)
+                continue
+            item, number, rest = runs[0]
+            if (following := next(rest, None)) is None:
+                heapq.heappop(runs)
+            else:
+                heapq.heapreplace(runs, (following, number, rest))
+            yield item
 
     def _spill(self) -> None:
-        self._heap.sort()
-        items = self._heap[self._capacity // 2 :]
-        del self._heap[self._capacity // 2 :]
+        self._items.sort()
+        items = self._items[self._capacity // 2 :]
+        del self._items[self._capacity // 2 :]
         if len(self._runs) >= MOST_RUNS:
             items = heapq.merge(items, *(itertools.chain([head], rest) for head, _, rest in self._runs))
             self._runs.clear()
@@ -65,6 +73,11 @@ class SpillingQueue:
             heapq.heappush(self._runs, (head, id(run), run))
 
 
+def _from_the_end(items: list[tuple]) -> Iterator[tuple]:
+    while items:
+        yield items.pop()
+
+
 def _read_once(files: fs.FileSystem, path: str) -> Iterator[tuple]:
     try:
         with files.open_input_stream(path) as stream:
