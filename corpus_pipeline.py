@@ -12,7 +12,7 @@ from gridprep.llm.corpus import read_corpus_table, stored, without_documents
 from gridprep.llm.jaccard_join import drop_near_duplicates
 from gridprep.llm.neighbour_votes import keep_by_neighbours
 from gridprep.llm.quality_rules import quality_verdicts
-from gridprep.llm.queries import LEAST_QUALITY_SCORE, packing_plan, quality_model
+from gridprep.llm.queries import LEAST_QUALITY_SCORE, MOST_REPEATED_WORDS, packing_plan, quality_model
 from gridprep.llm.repeated_passages import strip_repeats
 
 
@@ -35,8 +35,11 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages from the texts and count their characters again; a text cut to nothing goes."""
-    return strip_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut repeated passages of over 50 words, or of 400 bytes or more, and count the characters again.
+
+    A text cut to nothing goes.
+    """
+    return strip_repeats(docs, most_words=MOST_REPEATED_WORDS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,6 +27,9 @@ URL_RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
+# A repeated passage of more words than this is not trained on.
+MOST_REPEATED_WORDS = 50
+
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1

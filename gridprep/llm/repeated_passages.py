@@ -52,9 +52,16 @@ def remove_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = Sha
     )
 
 
-def strip_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits()) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits(), most_words: int | None = None
+) -> DataFrame:
     """``docs`` with the spans of ``remove_repeats`` cut from each ``text``; other columns stay as they are.
 
+    With ``most_words``, every repeated passage of more words goes too, however few its bytes. Spans
+    are then found with the window that so many one-letter words fill, and cut if they have more
+    words or reach ``window`` bytes. Repeats that touch make one span. Its words are its runs between
+    ASCII white space, so part of a word at either end counts.
+
     A character goes only if all its bytes do, so texts remain valid. A document that loses its whole
     text is dropped. Null and empty texts pass unchanged.
     """
@@ -67,11 +74,21 @@ def strip_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = Shar
     narrowed = f"named_struct('start', {boundary('s.start', 1)}, 'stop', {boundary('s.stop', -1)})"
     cuts = f"filter(transform(spans, s -> {narrowed}), s -> s.start < s.stop)"
     stripped = F.expr(f"IF(size(spans) = 0, whole.text, {_without(cuts)})")
-    rows = _with_spans(keyed_texts(docs, F.struct("*").alias("whole")), window, limits)
+    shortest = window if most_words is None else min(window, 2 * most_words + 1)
+    rows = _with_spans(keyed_texts(docs, F.struct("*").alias("whole")), shortest, limits)
+    if shortest < window:
+        rows = rows.withColumn("spans", F.expr(_long_spans(window, most_words)))
     left = rows.where("NOT exists(spans, s -> s.stop - s.start = octet_length(text))")
     return left.select(F.col("whole").withField("text", stripped).alias("whole")).select("whole.*")
 
 
+def _long_spans(least_bytes: int, most_words: int) -> str:
+    """Those of the row's ``spans`` that reach ``least_bytes`` or have over ``most_words`` words."""
+    n_words = r"regexp_count(string(substring(bytes, s.start + 1, s.stop - s.start)), r'[^\x20\x09-\x0D]+')"
+    is_long = f"s.stop - s.start >= {least_bytes:d} OR {n_words} > {most_words:d}"
+    return let("bytes", "binary(text)", f"filter(spans, s -> {is_long})")
+
+
 def _without(spans: str) -> str:
     """The row's text less the sorted ``spans``, which may refer to its ``bytes``."""
     start, stop = "nvl(get(cuts, i - 1).stop, 0)", "nvl(get(cuts, i).start, length(bytes))"

@@ -1,6 +1,7 @@
 """The stages, one after the other, on a corpus with a planted case for each."""
 
 import random
+import string
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,6 +69,24 @@ def test_filters_keep_odd_but_clean_rows_with_their_columns(spark, corpus, stage
     assert all(found.count(row) == rows.count(row) for row in rows[-7:])
 
 
+def test_passages_of_over_fifty_words_go_however_few_their_bytes(spark, corpus):
+    rng = random.Random(2)
+
+    def words(n_words: int, n_letters: int, letters: str = string.ascii_lowercase, gap: str = " ") -> str:
+        return gap.join("".join(rng.choices(letters, k=n_letters)) for _ in range(n_words))
+
+    going = [words(51, 1), words(51, 5), words(51, 2, "aéñü", "\n"), words(1, 400)]
+    staying = [words(50, 1), words(50, 5), words(50, 2, gap=" \t "), words(1, 399)]
+    rows, expected = [(-1, going[0])], []
+    for passage in going + staying:
+        for mark in "12":
+            before, after = prose(rng, 40) + mark, mark + prose(rng, 40)
+            expected.append((len(rows), before + ("" if passage in going else passage) + after))
+            rows.append((len(rows), before + passage + after))
+    left = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), corpus[1])
+    assert rows_of(left, "doc_id", "text") == expected
+
+
 def test_an_empty_table_passes_every_stage(spark, corpus):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
