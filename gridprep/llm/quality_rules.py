@@ -41,8 +41,11 @@ def quality_verdicts(
     Mahalanobis distance is one that normal data exceed more often than ``false_alarm_rate``.
     No coordinate is taken to vary by less than ``least_deviation``.
 
-    A null language or source is a group like any other. Groups of under ``least_group`` documents
-    are judged by the estimate of the whole corpus. Null and empty texts have no words and fail the
+    The estimate of a group of n documents is shrunk towards that of the whole corpus, which weighs
+    1 / (1 + (n / ``least_group``)^2): from ``least_group`` documents on, the group's own prevails.
+    The square keeps an outlier among a handful from widening the estimate enough to hide in it.
+
+    A null language or source is a group like any other. Null and empty texts have no words and fail the
     base rules. Repeated rows each count and each get a row; equal points share their weight in the
     fit. A null id is carried through. The distance is null if no document passes the base rules,
     and an empty table gives no rows.
@@ -52,10 +55,16 @@ def quality_verdicts(
         "*", "to_json(struct(lang, source)) AS scope", *(f"{value} AS x{i}" for i, value in enumerate(COORDINATES))
     )
     model = RobustCovariance(len(COORDINATES), coverage, least_deviation)
-    estimates = model.fit(_fitted_points(rows.where("NOT base_failed"), least_group))
+    points = rows.where("NOT base_failed")
+    estimates = model.fit(points.unionByName(points.withColumn("scope", F.lit(_WHOLE_CORPUS))))
+    if overall := estimates.where(F.col("scope") == _WHOLE_CORPUS).drop("scope").first():
+        sized = estimates.join(points.groupBy("scope").agg(F.expr("count(*) AS n")), "scope")
+        prior = literal(float(least_group) ** 2)
+        estimates = model.shrunk(sized, overall, f"{prior} / ({prior} + pow(n, 2))")
     joined = look_up(rows, estimates, ["scope"], "left")
-    if fallback := estimates.where(F.col("scope") == _WHOLE_CORPUS).drop("scope").first():
-        joined = joined.fillna(fallback.asDict())
+    if overall:
+        # A group in which every document fails the base rules has nothing to fit.
+        joined = joined.fillna(overall.asDict())
     limit = math.sqrt(chi_square_quantile(1 - false_alarm_rate, len(COORDINATES)))
     measured = model.with_distance(joined).selectExpr(
         *statistics.drop("lang", "source").columns, "sqrt(d2) AS distance"
@@ -109,10 +118,3 @@ def _repeated_words() -> str:
     added = f"transform(places, (place, i) -> least({REPEAT_WINDOW}, get(places, i + 1) - place))"
     covered = let("places", places, f"aggregate({added}, 0, (total, n) -> total + n)")
     return let("windows", windows, f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})")
-
-
-def _fitted_points(rows: DataFrame, least_group: int) -> DataFrame:
-    """Every point once for the whole corpus, and once more for its group if that is large enough."""
-    large = stored(rows.groupBy("scope").count().where(F.col("count") >= least_group))
-    grouped = look_up(rows, large, ["scope"], "left_semi")
-    return grouped.unionByName(rows.withColumn("scope", F.lit(_WHOLE_CORPUS)))

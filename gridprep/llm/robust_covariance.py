@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
@@ -57,6 +57,28 @@ class RobustCovariance:
         best = first_per(reduce(DataFrame.unionByName, settled), ["scope"], "struct(log_det, start)")
         return stored(best.drop("start", "log_det", "last_log_det"))
 
+    def shrunk(self, estimates: DataFrame, target: Row, weight: str) -> DataFrame:
+        """Each estimate mixed with the estimate ``target``, whose share is the expression ``weight``.
+
+        The mixture's covariance includes the gap between the two means, so a scope's own points do
+        not become outliers because its mean has moved.
+        """
+
+        def covariance(i: int, j: int) -> str:
+            own = " + ".join(f"l{i}_{k} * l{j}_{k}" for k in range(j + 1))
+            other = sum(target[f"l{i}_{k}"] * target[f"l{j}_{k}"] for k in range(j + 1))
+            mixed = f"(1 - weight) * ({own} + weight * gap{i} * gap{j}) + weight * {literal(other)}"
+            # Both factors hold the floor, which factoring adds again.
+            return f"{mixed} - {literal(self.floor * (i == j))} AS c{i}_{j}"
+
+        gaps = (f"{literal(target[f'm{i}'])} - m{i} AS gap{i}" for i in self.axes)
+        mixtures = estimates.selectExpr("*", f"{weight} AS weight", *gaps).selectExpr(
+            "scope",
+            *(f"m{i} + weight * gap{i} AS m{i}" for i in self.axes),
+            *itertools.starmap(covariance, self._triangle()),
+        )
+        return stored(self._factored(mixtures).drop("log_det"))
+
     def with_distance(self, rows: DataFrame) -> DataFrame:
         """Add the squared Mahalanobis distance ``d2`` to points that are joined to an estimate."""
         for i in self.axes:

@@ -65,6 +65,29 @@ def test_documents_are_judged_within_their_language_and_source(spark):
     assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_group_counts_gradually_more_as_it_grows(spark):
+    rng = random.Random(5)
+    table, sizes = prose(rng, 150).replace(" ", " | "), (1, 40, 99, 100)
+    rows = [(0, prose(rng, 100), "en", "web") for _ in range(1000)]
+    rows += [(size, table, "fr", f"tables{size}") for size in sizes for _ in range(size)]
+    verdicts = quality_verdicts(documents(spark, rows)).where("doc_id > 0").select("doc_id", "kept", "distance")
+    found = verdicts.distinct().orderBy("doc_id").collect()
+    assert [(row.doc_id, row.kept) for row in found] == [(1, False), (40, True), (99, True), (100, True)]
+    alone, few, just_under, even = (row.distance for row in found)
+    assert alone > few > just_under > even > 0.98 * just_under
+
+
+def test_a_shrunk_estimate_has_the_moments_of_the_mixture(spark):
+    model = RobustCovariance(2, coverage=0.75, least_deviation=0.1)
+    schema = "scope string, m0 double, m1 double, l0_0 double, l1_0 double, l1_1 double"
+    target = frame(spark, [("all", -3.0, 4.0, 1.0, -1.0, 2.0)], schema).first()
+    row = model.shrunk(frame(spark, [("own", 1.0, 2.0, 2.0, 1.0, 1.0)], schema), target, "0.25D").first()
+    factor = np.array([[row.l0_0, 0], [row.l1_0, row.l1_1]])
+    within = 0.75 * np.array([[4, 2], [2, 2]]) + 0.25 * np.array([[1, -1], [-1, 5]])
+    assert [row.m0, row.m1] == pytest.approx([0, 2.5])
+    assert factor @ factor.T == pytest.approx(within + 0.75 * 0.25 * np.outer([-4, 2], [-4, 2]))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_nothing_to_fit(spark, rows):
     verdicts = quality_verdicts(documents(spark, rows))
