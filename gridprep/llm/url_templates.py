@@ -49,7 +49,9 @@ def judge_urls(
     2. A labelled branch merges with its best-labelled sibling, as ``{sibling}``, if a two-proportion
        test of their labels gives a z-score under ``merge_below_z``.
     3. A template's purity is its share of bad labels after adding ``smoothing`` evenly split ones.
-       From ``block_purity`` on, the template is blocked; one without labels has 0.5.
+       From ``block_purity`` on, the template is blocked.
+    4. A template without labels takes the purity of the deepest branch on its path that has some
+       below it, at most the whole host. On a host without labels it has 0.5.
 
     A null URL, or one without '://', has an empty host and path. Null labels are ignored, and a page
     with several is bad if any says so. Repeated rows each count and each get a row, a null id is
@@ -67,8 +69,7 @@ def judge_urls(
     leaves = _merge_similar(_generalise_rare(leaves, least_support), merge_below_z)
 
     leaves = leaves.withColumn("template", F.array_join("segments", "/"))
-    purity = f"nvl(try_divide(sum(n_bad) + {literal(smoothing / 2)}, sum(n_labels) + {smoothing}), 0.5D) AS purity"
-    templates = stored(leaves.groupBy("host", "template").agg(F.expr(purity)))
+    templates = _purities(leaves, smoothing)
     judged = stored(look_up(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity"))
     return look_up(urls, judged, ["host", "shape"], "left").selectExpr(
         "page_id",
@@ -129,6 +130,22 @@ def _merge_similar(leaves: DataFrame, merge_below_z: float) -> DataFrame:
     return _reassembled(joined, "nvl('{' || main || '}', segment)")
 
 
+def _purities(leaves: DataFrame, smoothing: float) -> DataFrame:
+    """The ``purity`` of each host's templates, by their own labels or else by their nearest labelled branch."""
+    sums = exprs("sum(n_labels) AS n_labels", "sum(n_bad) AS n_bad")
+    purity = f"(n_bad + {literal(smoothing / 2)}) / (n_labels + {smoothing}) AS purity"
+    templates = stored(leaves.groupBy("host", "template", "segments").agg(*sums))
+    nodes = "transform(segments, (segment, depth) -> xxhash64(slice(segments, 1, depth + 1), depth))"
+    steps = templates.selectExpr("host", "template", "n_labels", "n_bad", f"posexplode({nodes}) AS (depth, node)")
+    branches = steps.where("n_labels > 0").groupBy("host", "node").agg(*sums).selectExpr("host", "node", purity)
+    inherited = (
+        look_up(steps.where("n_labels = 0"), stored(branches), ["host", "node"], "left")
+        .groupBy("host", "template")
+        .agg(F.expr("nvl(max_by(purity, depth) FILTER (WHERE purity IS NOT NULL), 0.5D) AS purity"))
+    )
+    return stored(templates.where("n_labels > 0").selectExpr("host", "template", purity).unionByName(inherited))
+
+
 def _reassembled(steps: DataFrame, segment: str) -> DataFrame:
     """The leaves again, with a new value for each of their segments."""
     segments = F.expr(f"sort_array(collect_list(struct(depth, {segment} AS segment))).segment AS segments")

@@ -60,6 +60,26 @@ def test_templates_generalise_merge_and_reject(spark, nothing_is_small):
     assert [row[1:] for row in found[: len(unlabelled)]] == [pytest.approx(row) for row in unlabelled.values()]
 
 
+def test_unlabelled_templates_follow_their_nearest_labelled_branch(spark, nothing_is_small):
+    rules = [UrlRule("block", "net", "/ads/banner/"), UrlRule("allow", "net", "/news/")]
+    ruled = [
+        *(f"http://{host}/ads/banner/{i}" for host in ("shop.net", "spam.net") for i in range(16)),
+        *(f"http://shop.net/news/{i}" for i in range(30)),
+        *(f"http://small.net/ads/banner/{i}" for i in range(4)),
+    ]
+    unruled = {
+        "http://shop.net/ads/popup/1": (18 / 20, "block"),
+        "http://shop.net/ads": (18 / 20, "block"),
+        "http://shop.net/about/team": (18 / 50, "allow"),
+        "http://spam.net/about/team": (18 / 20, "block"),
+        "http://small.net/ads/popup/1": (6 / 8, "allow"),
+        "http://other.net/ads/popup/1": (0.5, "allow"),
+    }
+    judged = judge_urls(pages(spark, enumerate([*unruled, *ruled])), rules).where("rule IS NULL")
+    found = rows_of(judged, "page_id", "purity", "verdict")
+    assert [row[1:] for row in found] == [pytest.approx(row) for row in unruled.values()]
+
+
 def test_an_empty_table_and_no_rules(spark):
     assert rows_of(judge_urls(pages(spark, []), [])) == []
 
