@@ -50,10 +50,10 @@ _EXPANSIONS = (
         "days",
     ),
     _Expansion(
-        ("scenario_index.dat", "shared_openings.dat"), lambda study: study.settings.where(USABLE), "n_sims", "items"
-    ),
-    _Expansion(
-        ("simulation_openings.dat",), lambda study: study.settings.where(USABLE), "bigint(n_sims) * n_sims", "items"
+        ("scenario_index.dat", "simulation_openings.dat", "shared_openings.dat"),
+        lambda study: study.settings.where(USABLE),
+        "n_sims",
+        "items",
     ),
 )
 

@@ -181,6 +181,20 @@ def test_a_random_index_has_rows_even_with_more_simulations_than_scenarios(spark
     assert data_lines(tmp_path / "case_id=1" / "scenario_index.dat") == ["      03      01", f"   001   001{drawn}"]
 
 
+def test_over_a_thousand_simulations_get_all_their_openings(spark, tmp_path):
+    stages, cells = [], []
+    for case_id, n_sims in ((1, 1001), (2, ExportOptions().most_periods + 1)):
+        stages += stage_rows(date(2024, 1, 1), 7, case_id=case_id)
+        cells += cell_rows("Hidrología", 1, 3, [n_sims], [""], [n_sims], case_id=case_id)
+    folder, out_dir = write_study(tmp_path, stages=stages, sheet_cells=cells), tmp_path / "output"
+    files = export_selected(spark, folder, str(out_dir), ["simulation_openings"])
+    statuses = rows_of(files.where("file_name = 'simulation_openings.dat'"), "case_id", "status")
+    assert statuses == [(1, "written"), (2, "failed")]
+    lines = (out_dir / "case_id=1" / "simulation_openings.dat").read_text().splitlines()
+    _, *rows = (line.split() for line in lines if not line.startswith("#"))
+    assert [list(map(int, row[3:])) for row in rows] == [[simulation] * 1001 for simulation in range(1, 1002)]
+
+
 def test_runs_that_nobody_edits_give_the_same_files(awkward, exported, tmp_path):
     runs, files = str(tmp_path / "runs"), ["reservoir_bounds", "line_outage_blocks"]
     assert cli.main(["runs", awkward, runs]) == 0
