@@ -1,19 +1,28 @@
 """The operators with their production settings, as jobs over a folder of corpus tables."""
 
+import hashlib
+import itertools
 import os
+from collections.abc import Iterator
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.llm.byte_bpe import encode_texts
-from gridprep.llm.corpus import read_corpus_table
+from gridprep.llm.conversation_repair import repair_conversations, repair_report
+from gridprep.llm.corpus import look_up, read_corpus_table, stored
 from gridprep.llm.jaccard_join import near_duplicate_groups
 from gridprep.llm.neighbour_votes import NeighbourModel, fit_neighbours, score_by_neighbours
 from gridprep.llm.packing import cut_into_pieces, pack_best_fit
 from gridprep.llm.quality_rules import quality_verdicts
 from gridprep.llm.repeated_passages import remove_repeats
 from gridprep.llm.token_counts import count_tokens
+from gridprep.llm.token_records import read_token_records, write_token_records
 from gridprep.llm.url_templates import UrlRule, judge_urls
+from gridprep.llm.vector_codes import encode_vectors, train_codebooks
+from gridprep.sources.workspace import new_folder
 
 # A fifth of the documents never teach the classifier, so that it can be measured on them.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
@@ -101,6 +110,57 @@ def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to four bytes, with its error, that of its label and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    codebooks = train_codebooks(vectors)
+    codes = stored(encode_vectors(vectors, codebooks, carried=["label"])).withColumn("label", F.struct("label"))
+    by_label = stored(codes.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return look_up(codes, by_label, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' AS codebooks_sha256"
+    )
+
+
+def audited_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The ``repair_report`` of each conv_id in ``conversations``, with a digest of its repaired ``role:text`` lines.
+
+    A conversation without ``turns`` has zeros, an empty audit and the digest of no text. A digest can
+    only be taken in order, so the chunks of a long conversation stream through one task for it.
+    """
+    repairs = repair_conversations(turns)
+    lines = r"binary(array_join(transform(repaired, said -> said.role || ':' || said.text), '\n')) AS lines"
+    texts = repairs.selectExpr("conv_id", "position", "alone", lines)
+    in_order = texts.where("NOT alone").repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    digests = texts.where("alone").selectExpr("conv_id", "sha2(lines, 256) AS repaired_sha256")
+    digests = digests.union(in_order.select("conv_id", "lines").mapInArrow(_running_digests, digests.schema))
+    audits = conversations.selectExpr("bigint(conv_id) AS conv_id").distinct()
+    for table in (repair_report(repairs), digests):
+        audits = audits.join(table.withColumnRenamed("conv_id", "own"), F.expr("conv_id <=> own"), "left").drop("own")
+    return audits.fillna(0, ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]).fillna(
+        {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    )
+
+
+def _running_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chunks = (chunk for batch in batches for chunk in zip(*batch.to_pydict().values(), strict=True))
+    for conv_id, own in itertools.groupby(chunks, itemgetter(0)):
+        digest = hashlib.sha256()
+        for number, lines in enumerate(filter(None, map(itemgetter(1), own))):
+            digest.update(b"\n" + lines if number else lines)
+        yield pa.record_batch({"conv_id": pa.array([conv_id], pa.int64()), "repaired_sha256": [digest.hexdigest()]})
+
+
+def token_file_round_trip(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write every document's ids as binary records, and read back its place, its length and a checksum."""
+    out_dir = out_dir or new_folder(spark)
+    docs = read_corpus_table(spark, folder, "documents")
+    write_token_records(docs, tokenizer_path("word_bpe_49k.json", tokenizers), out_dir, END_OF_DOCUMENT)
+    return read_token_records(spark, out_dir).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
 def quality_model(spark: SparkSession, folder: str) -> NeighbourModel:
     """The classifier fitted to the folder's quality labels, less those held out."""
     labels = (
