@@ -1,17 +1,22 @@
 """Joins that stay balanced when one case, or one name, holds much of the data."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridprep.functions.sql import one_of
+
 # Lanes are smaller than partitions, so that hashing them evens the partitions out.
 LANES_PER_PARTITION = 16
 
 # The most keys that Spark's sketch of frequent items can follow.
 MOST_TRACKED_KEYS = 1_000_000
 
+# The most cases that a filter names one by one.
+MOST_LISTED_CASES = 1000
+
 LANE = ["case_id", "lane"]
 
 
@@ -61,6 +66,17 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return dealt.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def keeping_cases(cases: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows any table to the distinct ``cases``.
+
+    A few cases become a filter, which Parquet scans use to skip row groups; more are joined.
+    """
+    listed = [case_id for (case_id,) in cases.select("case_id").take(MOST_LISTED_CASES + 1)]
+    if len(listed) <= MOST_LISTED_CASES:
+        return lambda table: table.where(one_of("case_id", listed))
+    return lambda table: look_up(table, cases, ["case_id"], "left_semi")
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How to split large cases whose entities (buses, plants, overrides) meet their timeline.
@@ -98,13 +114,20 @@ class Lanes:
 def plan_lanes(entities: DataFrame, timeline: DataFrame) -> Lanes:
     """Give each case lanes in proportion to its expected output: its rows in one table times the other.
 
-    Only the tables' ``case_id`` is read, so any that are cheap and in proportion will do. No more
-    cases can exceed a lane's share than there are lanes, which bounds what is collected here.
+    Only the tables' ``case_id`` is read, so any that are cheap and in proportion will do.
+    """
+    sides = entities.selectExpr("case_id", "true AS side").union(timeline.selectExpr("case_id", "false"))
+    return lanes_by_work(sides, "double(count_if(side)) * count_if(NOT side)")
+
+
+def lanes_by_work(entities: DataFrame, total_work: str) -> Lanes:
+    """Give each case lanes in proportion to ``total_work``, an aggregate over its ``entities``.
+
+    No more cases can exceed a lane's share than there are lanes, which bounds what is collected here.
     """
     n_partitions = parallelism(entities)
     n_lanes = LANES_PER_PARTITION * n_partitions
-    sides = entities.selectExpr("case_id", "true AS side").union(timeline.selectExpr("case_id", "false"))
-    work = sides.groupBy("case_id").agg(F.expr("double(count_if(side)) * count_if(NOT side) AS work"))
+    work = entities.groupBy("case_id").agg(F.expr(f"nvl({total_work}, 0) AS work"))
     largest = dict(work.rollup("case_id").sum("work").orderBy(F.desc("sum(work)"), "case_id").take(n_lanes + 1))
     total = largest.pop(None, 0)
     return Lanes(n_partitions, _splits(entities, largest, total, n_lanes).toDF("case_id", "n_lanes"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
 from gridprep.operators.joins import Lanes, spread
+from gridprep.operators.ranges import cut_ranges
 
 # The most days whose bits, and the bit above them, fit in a signed 64-bit integer.
 WINDOW_DAYS = 62
@@ -92,23 +93,27 @@ def days_in_force(ranges: DataFrame, horizon: DataFrame, lanes: Lanes, summaries
     window = ["entity", *(column for column in horizon.columns if column != "days")]
     bounds = ("unix_date(start_date)", "unix_date(end_date)")
     sets = touched_sets(ranges, *bounds, horizon, lanes).withColumn("days", F.expr(f"days & {_between(*bounds)}"))
-    return _collapsed(sets.where("days <> 0"), window, values, summaries).withColumn("days", _unbeaten(window))
+    collapsed = _collapsed(sets.where("days <> 0"), window, values, summaries)
+    return spread(collapsed, "case_id", "entity").withColumn("days", _unbeaten(window))
 
 
-def blocks_in_force(ranges: DataFrame, values: Sequence[str]) -> DataFrame:
-    """One row per entity and ``block`` that a range covers, with the winner's ``layer`` and ``values``.
+def block_sets_in_force(ranges: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The blocks on which each range is in force, as sets with its ``layer`` and ``values``.
 
-    The ranges run from ``first_block`` to ``last_block`` and win as in ``days_in_force``.
-    ``on_base`` tells whether a range of layer 0, hidden or not, covers the block.
+    The ranges run from ``first_block`` to ``last_block`` and win as in ``days_in_force``. ``base`` holds
+    the window's blocks that a range of layer 0 covers, hidden or not. Blocks have no horizon, so long
+    ranges are dealt out in chunks, and the result is partitioned by window rather than by entity.
     """
     window = ["case_id", "entity", "origin"]
-    upright = ranges.where("first_block <= last_block")
-    sets = _number_sets(upright, "bigint(first_block)", "bigint(last_block)", ["entity", "layer", "seq", *values])
+    chunks = spread(cut_ranges(ranges, "first_block", "last_block", 64 * WINDOW_DAYS), "case_id", "seq", "first_block")
+    sets = _number_sets(chunks, "bigint(first_block)", "bigint(last_block)", ["entity", "layer", "seq", *values])
     base = F.expr(f"bit_or(IF(layer = 0, days, 0)) OVER (PARTITION BY {', '.join(window)})")
-    resolved = _collapsed(sets, window, values).withColumns({"base": base, "days": _unbeaten(window)})
-    return _each_bit(resolved).selectExpr(
-        "case_id", "entity", "int(origin + bit) AS block", "layer", *values, "getbit(base, bit) = 1 AS on_base"
-    )
+    return spread(_collapsed(sets, window, values), *window).withColumns({"base": base, "days": _unbeaten(window)})
+
+
+def each_block(sets: DataFrame) -> DataFrame:
+    """One row, with its ``block``, for every block in the sets."""
+    return _each_bit(sets).selectExpr("* EXCEPT (origin, days, bit)", "int(origin + bit) AS block")
 
 
 def _number_sets(ranges: DataFrame, first: str, last: str, labels: Sequence[str]) -> DataFrame:
@@ -127,7 +132,7 @@ def _collapsed(
     sets: DataFrame, window: Sequence[str], values: Sequence[str], summaries: Sequence[str] = ()
 ) -> DataFrame:
     winners = exprs("max(seq) AS seq", *(f"max_by({v}, seq) AS {v}" for v in values), *summaries)
-    return spread(sets.groupBy(*window, "layer", "days").agg(*winners), "case_id", "entity")
+    return sets.groupBy(*window, "layer", "days").agg(*winners)
 
 
 def _unbeaten(window: Sequence[str]) -> Column:

@@ -52,7 +52,7 @@ def line_outage_blocks(spark: SparkSession, folder: str, out_dir: str | None = N
     """Computed line outages merged with the manual ranges, per block; reports unknown lines."""
     study = Study(spark, folder)
     _report_unknown_names(study, "line", out_dir)
-    return study.line_outage_blocks
+    return study.line_outage_blocks.drop("catalog_seq")
 
 
 def plant_outage_blocks(spark: SparkSession, folder: str) -> DataFrame:

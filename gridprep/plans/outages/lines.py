@@ -1,13 +1,15 @@
 """Outages and deratings of transmission lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridprep.functions.numeric import rounded, weighted_mean
 from gridprep.operators.joins import Lanes, look_up
-from gridprep.operators.overlay import NOMINAL_LAYER, blocks_in_force
-from gridprep.operators.runs import anchored_runs, kept_or_placeholder
+from gridprep.operators.overlay import NOMINAL_LAYER, block_sets_in_force, each_block
+from gridprep.operators.runs import anchored_runs
 from gridprep.plans.catalogs.entities import complete_lines
 from gridprep.plans.outages.overrides import overridden, overrides_on, stage_summary
+from gridprep.sources.workspace import materialize
 
 # Limits are printed to one decimal, so a difference below this many MW is no change.
 LIMIT_TOLERANCE = 0.05
@@ -76,7 +78,9 @@ def outage_blocks(
 
     The last manual range wins, or else the run with the highest number. A manual value that merely
     restates the nominal one is dropped, unless it cancels a run. A line left without blocks keeps
-    one row, block 0.
+    one row, block 0. ``catalog_seq`` is the line's place in the catalog, if it is known.
+
+    All this is decided on ranges and sets of blocks. Rows for single blocks come last and are never shuffled.
     """
     bounds, status = ("first_block", "last_block"), "operative IS TRUE AS operative"
     manual = block_ranges.where("sheet = 'line'").selectExpr(
@@ -85,20 +89,19 @@ def outage_blocks(
     limits = (f"IF(operative, {limit}, 0D)" for limit in LIMITS)
     computed = runs.selectExpr(*_LINE, "0", "run_no", *bounds, *limits, status)
     ranges = look_up(manual.union(computed).where("entity IS NOT NULL"), cases, ["case_id"], "left_semi")
-    blocks = blocks_in_force(ranges, _VALUES).selectExpr(
-        "* EXCEPT (entity)", "entity AS line_name", "IF(layer = 0, 'computed', 'manual') AS origin"
-    )
     nominal = complete_lines(grid_lines).selectExpr(
-        *_LINE, *(f"{limit} AS nominal_{limit}" for limit in LIMITS)
+        "case_id", "line_name AS entity", "seq AS catalog_seq", *(f"{limit} AS nominal_{limit}" for limit in LIMITS)
     )
-    return kept_or_placeholder(
-        blocks.join(nominal, _LINE, "left"),
-        keys=_LINE,
-        order="block",
-        values=[*_VALUES, "origin"],
-        keep=f"""NOT operative OR on_base OR nominal_limit_ab IS NULL
-            OR {_limit_gap("", "nominal_")} > {LIMIT_TOLERANCE}D""",
+    departs = f"NOT operative OR catalog_seq IS NULL OR {_limit_gap('', 'nominal_')} > {LIMIT_TOLERANCE}D"
+    judged = look_up(ranges, nominal, ["case_id", "entity"], "left").selectExpr("*", f"{departs} AS departs")
+    in_force = block_sets_in_force(judged, [*_VALUES, "departs", "catalog_seq"])
+    kept = materialize(in_force.withColumn("days", F.expr("IF(departs, days, days & base)")))
+    line = ("case_id", "entity AS line_name")
+    blocks = each_block(kept).selectExpr(
+        *line, "block", *_VALUES, "IF(layer = 0, 'computed', 'manual') AS origin", "catalog_seq"
     )
+    emptied = kept.groupBy("case_id", "entity", "catalog_seq").agg(F.max("days").alias("days")).where("days = 0")
+    return blocks.unionByName(emptied.selectExpr(*line, "0 AS block", "catalog_seq"), allowMissingColumns=True)
 
 
 def _limit_gap(one: str, other: str) -> str:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.cells import as_integer, as_number
 from gridprep.functions.dates import HOURS
-from gridprep.functions.numeric import integers_between, rounded_as_displayed
+from gridprep.functions.numeric import rounded_as_displayed
 from gridprep.functions.sql import labels_where, literal, one_of, translated
-from gridprep.operators.joins import Lanes, look_up, spread
+from gridprep.operators.joins import Lanes, lanes_by_work, look_up, spread
 from gridprep.operators.ordering import last_per, number_passes
 from gridprep.operators.overlay import (
     NOMINAL_LAYER,
@@ -16,6 +16,7 @@ from gridprep.operators.overlay import (
     each_day,
     over_nominal,
 )
+from gridprep.operators.ranges import cut_ranges
 from gridprep.plans.calendars.stages import by_block, by_day
 from gridprep.plans.catalogs.entities import IS_GENERATOR, IS_SIMULATED, plants_by_name
 from gridprep.plans.outages.overrides import plant_outages
@@ -47,14 +48,23 @@ def outage_ranges(block_ranges: DataFrame, plants: DataFrame) -> DataFrame:
     return look_up(ranges, known.distinct(), _PLANT, "left_semi")
 
 
+def outage_lanes(block_ranges: DataFrame) -> Lanes:
+    """Lanes in proportion to the blocks that each case's plant ranges cover."""
+    return lanes_by_work(block_ranges.where("sheet = 'plant'"), "sum(greatest(double(last_block) - first_block + 1, 0))")
+
+
 def outage_blocks(ranges: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
-    """``outage_ranges`` expanded to one row per block. Overlaps stay, told apart by ``pass_no``."""
+    """``outage_ranges`` expanded to one row per block. Overlaps stay, told apart by ``pass_no``.
+
+    Ranges are dealt into the lanes in chunks, so many tasks share even a single long one.
+    """
+    chunks = cut_ranges(number_passes(ranges, _PLANT, "first_block", "pass_no"), "first_block", "last_block")
     block_months = by_block(calendar).groupBy("case_id").agg(
         F.expr("sort_array(collect_list(struct(block, label_month))).label_month AS months")
     )
     return (
-        lanes.fan_out(number_passes(ranges, _PLANT, "first_block", "pass_no"), block_months, "seq")
-        .selectExpr("*", f"explode({integers_between('first_block', 'last_block')}) AS block")
+        lanes.fan_out(chunks, block_months, "seq", "first_block")
+        .selectExpr("*", "explode(sequence(first_block, last_block)) AS block")
         .selectExpr(
             "case_id",
             "seq",

@@ -11,6 +11,7 @@ from gridprep.operators import ordering, overlay
 from gridprep.operators.chains import follow_chains
 from gridprep.operators.components import connected_components
 from gridprep.operators.joins import look_up, plan_lanes, salted_join
+from gridprep.operators.ranges import cut_ranges
 from gridprep.operators.runs import anchored_runs, kept_or_placeholder
 from tests.support import frame, rows_of, session_settings
 
@@ -128,14 +129,25 @@ def test_a_range_meets_only_the_stages_near_it(spark):
 def test_block_ranges_match_painting_the_blocks_in_order(spark):
     rng = random.Random(5)
     ranges = [(rng.randrange(2), seq, start := rng.randint(-70, 300), start + rng.randint(-1, 80)) for seq in range(25)]
-    ranges.append((1, 99, 2**31 - 3, 2**31 - 1))
+    ranges += [(1, 99, 2**31 - 3, 2**31 - 1), (0, 98, 3000, 9000)]
     painted, base = {}, set()
     for layer, seq, first, last in sorted(ranges):
         painted |= dict.fromkeys(range(first, last + 1), seq)
         base |= set(painted) if layer == 0 else set()
     rows = frame(spark, ranges, "layer int, seq long, first_block int, last_block int")
-    blocks = overlay.blocks_in_force(rows.selectExpr("*", "1L AS case_id", "'a' AS entity", "seq AS value"), ["value"])
-    assert rows_of(blocks, "block", "value", "on_base") == sorted((*item, item[0] in base) for item in painted.items())
+    named = rows.selectExpr("*", "1L AS case_id", "'a' AS entity", "seq AS value")
+    sets = overlay.block_sets_in_force(named, ["value"])
+    assert rows_of(overlay.each_block(sets), "block", "value") == sorted(painted.items())
+    on_base = sets.withColumn("days", sets.days.bitwiseAND(sets.base))
+    assert rows_of(overlay.each_block(on_base), "block") == [(block,) for block in sorted(base)]
+
+
+def test_chunks_cover_their_range_exactly(spark):
+    ranges = [(1, -7, 9), (2, 4, 3), (3, 8, 8), (4, 2**31 - 6, 2**31 - 1), (5, -(2**31), 1 - 2**31), (6, None, 1)]
+    assert rows_of(cut_ranges(frame(spark, ranges, "n int, a int, b int"), "a", "b", length=5)) == [
+        *((1, -7, -6), (1, -5, -1), (1, 0, 4), (1, 5, 9), (3, 8, 8)),
+        *((4, 2**31 - 6, 2**31 - 4), (4, 2**31 - 3, 2**31 - 1), (5, -(2**31), 1 - 2**31)),
+    ]
 
 
 def test_runs_are_anchored_on_their_first_row(spark):
