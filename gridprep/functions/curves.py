@@ -1,13 +1,21 @@
 """Evaluation of piecewise polynomial curves.
 
-A curve is an array of segments, each built by ``SEGMENT`` and ordered by ``segment_id``. The
-first segment whose range holds x applies. With u = ((x - x_shift) / x_scale) ^ x_power, its
-value is a polynomial in u, kept within ``y_min`` and ``y_max``.
+Of a curve's segments, the one with the lowest ``segment_id`` whose range holds x applies. With
+u = ((x - x_shift) / x_scale) ^ x_power, its value is a polynomial in u, kept within ``y_min`` and ``y_max``.
+
+A curve is a struct. ``segments`` holds its ``SEGMENT``s by id. ``knots`` holds the distinct ends ``x`` of
+their ranges in order, each with the number of the segment that applies ``at`` it and of the one that applies
+``above`` it, up to the next knot. Overlaps are thus settled beforehand, and a value's segment is found by
+bisection in the curve's ``steps``.
 """
 
 from gridprep.functions.numeric import finite
+from gridprep.functions.search import last_up_to
 from gridprep.functions.sql import let
 
+# The Newton steps of a segment that sets no limit of its own.
+DEFAULT_MAX_STEPS = 100
+
 _DERIVATIVE = "IF(size(coef) > 1, slice(transform(coef, (c, i) -> c * i), 2, size(coef)), array(0D))"
 
 
@@ -19,9 +27,8 @@ def _highest_first(coefficients: str) -> str:
 
 # One row of the segment table as an item of a curve, prepared so that evaluation stays short.
 SEGMENT = f"""struct(
-    segment_id, form, x_shift, x_scale, x_power, coef, y_min, y_max, tol, max_steps,
-    coalesce(lo, double('-inf')) AS lo, lo_closed OR lo IS NULL AS lo_closed,
-    coalesce(hi, double('inf')) AS hi, hi_closed OR hi IS NULL AS hi_closed,
+    segment_id, form, x_shift, x_scale, x_power, coef, y_min, y_max,
+    nvl(tol, 0) AS tol, nvl(max_steps, {DEFAULT_MAX_STEPS}) AS max_steps,
     {_highest_first("coef")} AS polynomial,
     {_highest_first(_DERIVATIVE)} AS derivative)"""
 
@@ -31,15 +38,14 @@ def curve_name(reservoir: str) -> str:
     return f"lower(trim({reservoir}))"
 
 
-def holds(segment: str, x: str) -> str:
-    """Whether ``x`` lies in the segment's range."""
-    return f"""{x} <= {segment}.hi AND {x} >= {segment}.lo
-        AND ({x} < {segment}.hi OR {segment}.hi_closed) AND ({x} > {segment}.lo OR {segment}.lo_closed)"""
+def segment_at(curve: str, x: str) -> str:
+    """The curve's segment that applies at ``x``, or null."""
+    return let("knot_no", _knot_below(curve, x), _segment_from(curve, "knot_no", x))
 
 
 def curve_value(curve: str, x: str) -> str:
     """The curve's value at ``x``; null without a segment or a finite result."""
-    return _on_segment(curve, x, "s", segment_value("s", x))
+    return let("s", segment_at(curve, x), segment_value("s", x))
 
 
 def segment_value(segment: str, x: str) -> str:
@@ -58,8 +64,7 @@ def level_at_volume(fit: str, volume_curve: str, volume: str) -> str:
     """The level at which a reservoir holds ``volume``.
 
     ``fit``, the level curve's segment, says how: it is a fit of its own ('poly'), a quadratic
-    volume curve to solve ('root'), or a first guess for Newton steps on the volume curve. Those
-    are undefined, and the level null, if the segment has no ``max_steps``.
+    volume curve to solve ('root'), or a first guess for Newton steps on the volume curve.
     """
     a, b, c = (f"get({fit}.coef, {index})" for index in range(3))
     root = f"try_divide(-{b} + sqrt({b} * {b} - 4D * {c} * ({a} - {volume})), 2D * {c})"
@@ -70,18 +75,26 @@ def level_at_volume(fit: str, volume_curve: str, volume: str) -> str:
 
 
 def _newton(fit: str, curve: str, target: str) -> str:
+    """A guess carries its knot along, and searches the curve again only when a step takes it past another."""
+    stays = f"guess.x >= get({curve}.knots, guess.knot_no).x AND guess.x < get({curve}.knots, guess.knot_no + 1).x"
+    knot_no = f"IF({stays}, guess.knot_no, {_knot_below(curve, 'guess.x')})"
     miss = f"{segment_value('s', 'guess.x')} - {target}"
-    step = _on_segment(curve, "guess.x", "s", f"try_divide({miss}, {segment_slope('s', 'guess.x')})")
+    step = let("s", _segment_from(curve, "knot_no", "guess.x"), f"try_divide({miss}, {segment_slope('s', 'guess.x')})")
     improved = f"""named_struct(
-        'x', {finite("guess.x - step")}, 'done', step IS NULL OR abs(step) < {fit}.tol)"""
+        'x', {finite("guess.x - step")}, 'knot_no', knot_no, 'done', nvl(step, 0) = 0 OR abs(step) < {fit}.tol)"""
     return f"""aggregate(
         array_repeat(0, {fit}.max_steps),
-        named_struct('x', {segment_value(fit, target)}, 'done', false),
-        (guess, unused) -> IF(guess.done, guess, {let("step", step, improved)})).x"""
+        named_struct('x', {segment_value(fit, target)}, 'knot_no', -1, 'done', false),
+        (guess, unused) -> IF(guess.done, guess, {let("knot_no", knot_no, let("step", step, improved))})).x"""
+
+
+def _knot_below(curve: str, x: str) -> str:
+    return last_up_to(f"{curve}.knots", "x", x, f"{curve}.steps")
 
 
-def _on_segment(curve: str, x: str, segment: str, body: str) -> str:
-    return f"get(transform(filter({curve}, g -> {holds('g', x)}), {segment} -> {body}), 0)"
+def _segment_from(curve: str, knot_no: str, x: str) -> str:
+    knot = f"get({curve}.knots, {knot_no})"
+    return f"get({curve}.segments, IF({knot}.x = {x}, {knot}.at, {knot}.above))"
 
 
 def _scaled(segment: str, x: str) -> str:

@@ -1,7 +1,7 @@
 """Fields of fixed-width text. A value wider than its field makes the field grow; none is cut."""
 
 from gridprep.functions.numeric import MAX_DECIMALS, rounded
-from gridprep.functions.sql import literal
+from gridprep.functions.sql import let, literal
 
 MISSING = "nan"
 
@@ -37,6 +37,7 @@ def whole(n: str, width: int = 1, digits: int = 1) -> str:
     width = max(width, digits)
     return f"""CASE
         WHEN {n} >= 0 AND {n} < {10**digits} THEN lpad(lpad(string({n}), {digits}, '0'), {width})
+        WHEN {n} >= 0 AND {n} < {10**width} THEN lpad(string({n}), {width})
         WHEN {n} IS NULL THEN '{MISSING:>{width}}'
         ELSE format_string('%{width}s', format_string('%0{digits}d', {n})) END"""
 
@@ -69,6 +70,16 @@ def shortest(x: str) -> str:
     return f"coalesce(regexp_replace(string({x}), '[.]0$', ''), '{MISSING}')"
 
 
+def plain(x: str) -> str:
+    """As ``shortest``, but never with an exponent: 0.00001 and 10000000."""
+    digits = "regexp_replace(parts[0], '[-.]|0$', '')"
+    spelt_out = """CASE WHEN point <= 0 THEN '0.' || repeat('0', -point) || digits
+        WHEN point >= length(digits) THEN rpad(digits, point, '0')
+        ELSE left(digits, point) || '.' || substring(digits, point + 1) END"""
+    signed = f"IF({x} < 0, '-', '') || {let('digits', digits, let('point', 'int(parts[1]) + 1', spelt_out))}"
+    return let("parts", f"split({shortest(f'{x} + 0D')}, 'E')", f"IF(size(parts) = 1, parts[0], {signed})")
+
+
 def each(items: str, field: str, separator: str = "") -> str:
     """The items of an array side by side; ``field`` formats the one called ``item``."""
     return f"array_join(transform({items}, item -> {field}), {literal(separator)})"

@@ -1,5 +1,6 @@
-"""Bring reservoir curves to the rows that need them, and evaluate them on gauge readings."""
+"""Index reservoir curves, bring them to the rows that need them, and evaluate them on gauge readings."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,118 +9,160 @@ from pyspark.sql import functions as F
 from gridprep.functions.curves import (
     SEGMENT,
     curve_name,
-    holds,
+    curve_value,
     level_at_volume,
+    segment_at,
     segment_slope,
     segment_value,
 )
 from gridprep.functions.numeric import rounded
+from gridprep.functions.search import halvings
 from gridprep.functions.sql import exprs, let
+from gridprep.operators.joins import parallelism
+from gridprep.sources.workspace import materialize
 
 # Curves are broadcast up to this many stored numbers, about 64 MB; beyond it they are joined.
 BROADCAST_NUMBERS = 8_000_000
 
+# About the most rows that share one copy of a curve.
+BATCH_ROWS = 65_536
+
 # A level that comes back from its volume further off than this, in metres, counts as off.
 ROUND_TRIP_TOLERANCE = 0.005
 
-_VALUE_AT_LEVEL = segment_value("segment", "level_m")
+_CURVE = ["filed_as", "kind"]
+_PER_CURVE = f"PARTITION BY {', '.join(_CURVE)}"
 
 
 class CurveBook:
-    """The table of curve segments, by reservoir and kind: volume, level, efficiency or seepage."""
+    """The table of curve segments, by reservoir and kind: volume, level, efficiency or seepage.
+
+    A ``shared`` book serves several outputs, so it checkpoints its index.
+    """
 
-    def __init__(self, segments: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS):
+    def __init__(self, segments: DataFrame, broadcast_numbers: int = BROADCAST_NUMBERS, shared: bool = False):
         self.segments = segments
         self.broadcast_numbers = broadcast_numbers
+        self.index = materialize(index_curves(segments)) if shared else index_curves(segments)
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the curves, as measured, are small enough to broadcast."""
-        numbers = self.segments.selectExpr("nvl(sum(32 + 3 * size(coef)), 0)").first()[0]
+        numbers = self.segments.selectExpr("nvl(sum(40 + 3 * size(coef)), 0)").first()[0]
         return numbers <= self.broadcast_numbers
 
-    def without_step_limit(self) -> DataFrame:
-        """The Newton segments that give no level because they lack ``max_steps``."""
-        unlimited = self.segments.where("curve = 'level' AND form = 'newton' AND max_steps IS NULL")
-        return unlimited.select("segment_id", "reservoir", "lo", "hi")
-
     def attach(self, rows: DataFrame, name: str, kind: str) -> DataFrame:
         """Add ``<kind>_curve``, the whole curve of the reservoir that ``name`` gives."""
-        curves = self._of_kind(kind).groupBy("filed_as").agg(
-            F.expr(f"sort_array(collect_list(segment)) AS {kind}_curve")
-        )
-        return self._join(rows, curves, f"filed_as = {curve_name(name)}").drop("filed_as")
+        curves = self.index.where(f"kind = '{kind}'").selectExpr("filed_as", f"curve AS {kind}_curve")
+        side = F.broadcast(curves) if self.is_small else curves.hint("rebalance")
+        return rows.join(side, F.expr(f"filed_as = {curve_name(name)}"), "left").drop("filed_as")
 
-    def locate(self, rows: DataFrame, name: str, kind: str, x: str) -> DataFrame:
-        """The distinct rows, each with the one ``segment`` that applies at ``x``, or null.
+    def evaluate(self, readings: DataFrame, kinds: Sequence[str], result: str) -> DataFrame:
+        """The fields of the struct ``result`` for each distinct row, which names a ``reservoir``.
 
-        For large tables this is far cheaper than carrying whole curves. The aggregation that
-        picks the lowest matching segment also removes repeated rows.
+        ``result`` sees the row as ``reading``, and the ``<kind>_curve`` of each of the ``kinds``. Attaching
+        copies a curve into every row, so the readings are first gathered into batches that share one
+        copy. That keeps their cost apart from the curve's length, and splits a busy reservoir evenly.
         """
-        segments = self._of_kind(kind)
-        matched = self._join(rows, segments, f"filed_as = {curve_name(name)} AND {holds('segment', x)}")
-        chosen = matched.groupBy(*rows.columns).agg(F.min("segment.segment_id").alias("chosen_id"))
-        located = self._join(chosen, segments.drop("filed_as"), "chosen_id = segment.segment_id")
-        return located.drop("chosen_id")
+        n_batches = max(readings.count() // BATCH_ROWS, parallelism(readings))
+        batches = readings.groupBy(
+            F.expr(f"{curve_name('reservoir')} AS name"), F.pmod(F.xxhash64(*readings.columns), F.lit(n_batches))
+        ).agg(F.collect_set(F.struct(*readings.columns)).alias("readings"))
+        for kind in kinds:
+            batches = self.attach(batches, "name", kind)
+        return batches.selectExpr(f"inline(transform(readings, reading -> {result}))")
+
+
+def index_curves(segments: DataFrame) -> DataFrame:
+    """A ``curve``, as ``functions.curves`` describes it, for every name ``filed_as`` and ``kind``.
+
+    Each segment claims the knots that its range spans, and the lowest id wins a knot.
+    """
+    numbered = (
+        segments.selectExpr(
+            "reservoir AS filed_as",
+            "curve AS kind",
+            "nvl(lo, double('-inf')) AS lo",
+            "nvl(hi, double('inf')) AS hi",
+            "lo_closed OR lo IS NULL AS lo_closed",
+            "hi_closed OR hi IS NULL AS hi_closed",
+            f"{SEGMENT} AS segment",
+        )
+        .where("lo <= hi")
+        .selectExpr("*", f"row_number() OVER ({_PER_CURVE} ORDER BY segment.segment_id) - 1 AS segment_no")
+    )
+    claims = (
+        numbered.selectExpr("*", "posexplode(array(lo, hi)) AS (side, x)")
+        .selectExpr("*", f"dense_rank() OVER ({_PER_CURVE} ORDER BY x) AS lowest")
+        .selectExpr("*", f"lead(lowest) OVER ({_PER_CURVE} ORDER BY segment_no, side) AS highest")
+        .where("side = 0")
+        .selectExpr("*", "explode(sequence(lowest, highest)) AS knot_no")
+    )
+    holds_knot = "(knot_no > lowest OR lo_closed) AND (knot_no < highest OR hi_closed)"
+    knots = claims.groupBy(*_CURVE, "knot_no").agg(
+        *exprs(
+            "max(CASE knot_no WHEN lowest THEN lo WHEN highest THEN hi END) AS x",
+            f"min(IF({holds_knot}, segment_no, NULL)) AS at",
+            "min(IF(knot_no < highest, segment_no, NULL)) AS above",
+            "collect_list(IF(knot_no = lowest, struct(segment_no, segment), NULL)) AS starting",
+        )
+    )
+    in_order = exprs(
+        "sort_array(collect_list(struct(x, at, above))) AS knots",
+        "sort_array(flatten(collect_list(starting))).segment AS segments",
+    )
+    curves = knots.groupBy(*_CURVE).agg(*in_order)
+    return curves.selectExpr(*_CURVE, f"struct(knots, {halvings('knots')} AS steps, segments) AS curve")
 
-    def _of_kind(self, kind: str) -> DataFrame:
-        segments = self.segments.where(f"curve = '{kind}'")
-        return segments.selectExpr("reservoir AS filed_as", f"{SEGMENT} AS segment")
 
-    def _join(self, rows: DataFrame, curves: DataFrame, condition: str) -> DataFrame:
-        side = F.broadcast(curves) if self.is_small else curves.hint("rebalance")
-        return rows.join(side, F.expr(condition), "left")
+def _levels(readings: DataFrame) -> DataFrame:
+    return readings.where("level_m IS NOT NULL").select("reading_id", "reservoir", "level_m")
 
 
-def _at_level(readings: DataFrame, curves: CurveBook, kind: str) -> DataFrame:
-    levels = readings.where("level_m IS NOT NULL").select("reading_id", "reservoir", "level_m")
-    return curves.locate(levels, "reservoir", kind, "level_m")
+def _at_level(readings: DataFrame, curves: CurveBook, kind: str, *fields: str) -> DataFrame:
+    """The id of each reading with a level, and ``fields`` of the ``segment`` there."""
+    result = f"struct(reading.reading_id AS reading_id, {', '.join(fields)})"
+    segment = segment_at(f"{kind}_curve", "reading.level_m")
+    return curves.evaluate(_levels(readings), [kind], let("segment", segment, result))
 
 
-def _with_fitted_level(volumes: DataFrame, curves: CurveBook) -> DataFrame:
-    located = curves.locate(volumes, "reservoir", "level", "volume_hm3")
-    level = level_at_volume("segment", "volume_curve", "volume_hm3")
-    iterated = "IF(segment.form = 'newton', reservoir, NULL)"
-    return curves.attach(located, iterated, "volume").selectExpr("*", f"{level} AS fitted_m")
+def _value_as(name: str) -> str:
+    return f"{segment_value('segment', 'reading.level_m')} AS {name}"
 
 
 def level_to_volume(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """The stored volume at each gauge level, and the volume gained per metre."""
-    return _at_level(readings, curves, "volume").selectExpr(
-        "reading_id",
-        f"{_VALUE_AT_LEVEL} AS volume_hm3",
-        f"{segment_slope('segment', 'level_m')} AS slope",
-    )
+    slope = f"{segment_slope('segment', 'reading.level_m')} AS slope"
+    return _at_level(readings, curves, "volume", _value_as("volume_hm3"), slope)
 
 
 def volume_to_level(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """The level at each measured volume, and the method that found it."""
     volumes = readings.where("volume_hm3 IS NOT NULL").select("reading_id", "reservoir", "volume_hm3")
-    fitted = _with_fitted_level(volumes, curves)
-    return fitted.selectExpr("reading_id", "segment.form", "fitted_m AS level_m")
+    level = level_at_volume("fit", "volume_curve", "reading.volume_hm3")
+    result = f"struct(reading.reading_id AS reading_id, fit.form AS form, {level} AS level_m)"
+    fit = segment_at("level_curve", "reading.volume_hm3")
+    return curves.evaluate(volumes, ["level", "volume"], let("fit", fit, result))
 
 
 def level_to_efficiency(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """MW per m3/s at each gauge level."""
-    located = _at_level(readings, curves, "efficiency")
-    return located.selectExpr("reading_id", f"{_VALUE_AT_LEVEL} AS efficiency")
+    return _at_level(readings, curves, "efficiency", _value_as("efficiency"))
 
 
 def level_to_seepage(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """Seepage at each gauge level, with the segment used, since these curves may jump."""
-    located = _at_level(readings, curves, "seepage")
-    return located.selectExpr("reading_id", "segment.segment_id", f"{_VALUE_AT_LEVEL} AS seepage")
+    return _at_level(readings, curves, "seepage", "segment.segment_id AS segment_id", _value_as("seepage"))
 
 
 def round_trip_errors(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """Per reservoir, how far its levels move when turned into volumes and back."""
-    volumes = _at_level(readings, curves, "volume").selectExpr(
-        "* EXCEPT (segment)", f"{_VALUE_AT_LEVEL} AS volume_hm3"
-    )
-    error = let("miss", "abs(fitted_m - level_m)", rounded("miss", 4))
+    level = let("fit", segment_at("level_curve", "volume"), level_at_volume("fit", "volume_curve", "volume"))
+    miss = f"abs({let('volume', curve_value('volume_curve', 'reading.level_m'), level)} - reading.level_m)"
+    result = f"struct({curve_name('reading.reservoir')} AS reservoir, {miss} AS miss)"
     return (
-        _with_fitted_level(volumes, curves)
-        .selectExpr(f"{curve_name('reservoir')} AS reservoir", f"{error} AS error_m")
+        curves.evaluate(_levels(readings), ["level", "volume"], result)
+        .selectExpr("reservoir", f"{rounded('miss', 4)} AS error_m")
         .groupBy("reservoir")
         .agg(
             *exprs(

@@ -94,8 +94,7 @@ def load_segments(spark: SparkSession, path: str, out_dir: str, file_format: str
         WHEN curve NOT IN ('volume', 'level', 'efficiency', 'seepage') THEN 'unknown_curve'
         WHEN form NOT IN ('poly', 'root', 'newton') THEN 'unknown_form'
         WHEN (size(coef) > 0 AND forall(coef, c -> {finite("c")} IS NOT NULL)) IS NOT TRUE THEN 'bad_coefficients'
-        WHEN lo > hi OR x_scale = 0 THEN 'bad_range'
-        WHEN curve = 'level' AND form = 'newton' AND max_steps IS NULL THEN 'no_step_limit' END AS fault"""
+        WHEN lo > hi OR x_scale = 0 THEN 'bad_range' END AS fault"""
     reason = "nvl(fault, nvl2(max(fault) OVER (PARTITION BY reservoir, curve), 'faulty_curve', NULL)) AS reason"
     typed = records.withColumn("coef", F.from_json("coef", "array<double>")).distinct()
     judged = materialize(typed.selectExpr("*", fault).selectExpr("*", reason))

@@ -55,17 +55,18 @@ def stream_daily_storage(
 
 def gauge_volumes(readings: DataFrame, curves: CurveBook) -> DataFrame:
     """Each usable reading once, with its own volume or else the volume at its level."""
-    dated = readings.dropna(subset=["reservoir", "read_at"]).drop("received_at").distinct()
+    dated = readings.dropna(subset=["reservoir", "read_at"]).drop("received_at")
+    volume = f"coalesce(reading.volume_hm3, {curve_value('volume_curve', 'reading.level_m')})"
     return (
-        curves.attach(dated, "reservoir", "volume")
+        curves.evaluate(dated, ["volume"], f"struct(reading, {volume} AS volume_hm3)")
+        .where("volume_hm3 IS NOT NULL")
         .selectExpr(
-            "reading_id",
-            f"{curve_name('reservoir')} AS reservoir",
-            "date(read_at) AS cal_date",
-            "read_at",
-            f"nvl(volume_hm3, {curve_value('volume_curve', 'level_m')}) AS volume_hm3",
+            "reading.reading_id",
+            f"{curve_name('reading.reservoir')} AS reservoir",
+            "date(reading.read_at) AS cal_date",
+            "reading.read_at",
+            "volume_hm3",
         )
-        .where("volume_hm3 IS NOT NULL")
     )
 
 

@@ -1,12 +1,16 @@
-"""Inverse curves, against a scalar solver."""
+"""Indexed curves and their inverses, against a scalar solver that tries every segment."""
 
 import math
+import random
+import time
 from collections import defaultdict
 
 from gridprep.plans.curves import evaluation, jobs
 from gridprep.plans.study import Study
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_study
 
+PLAIN = {"reservoir": "lago", "form": "poly", "lo_closed": True, "hi_closed": True, "x_shift": 0, "x_scale": 1, "x_power": 1}
+
 
 class ScalarCurves:
     """Evaluates one value at a time, and raises wherever the result is undefined."""
@@ -41,11 +45,11 @@ class ScalarCurves:
         if fit["form"] == "root":
             a, b, c = fit["coef"][:3]
             return (-b + math.sqrt(b * b - 4 * c * (a - volume))) / (2 * c)
-        x = self.value(name, "level", volume)
-        for _ in range(fit["max_steps"] if fit["form"] == "newton" else 0):
+        x, n_steps = self.value(name, "level", volume), 100 if fit["max_steps"] is None else fit["max_steps"]
+        for _ in range(n_steps if fit["form"] == "newton" else 0):
             step = (self.value(name, "volume", x) - volume) / self.slope(name, x)
             x -= step
-            if abs(step) < fit["tol"]:
+            if abs(step) < (fit["tol"] or 0):
                 break
         return x
 
@@ -98,17 +102,70 @@ def test_curves_too_large_to_broadcast_give_the_same_result(spark, awkward):
     assert_same_rows(*results)
 
 
-def test_newton_steps_without_a_limit_give_no_level_and_are_reported(spark, tmp_path):
-    line = {"reservoir": "lago", "lo_closed": True, "hi_closed": True, "x_shift": 0, "x_scale": 1, "x_power": 1}
-    newton = {**line, "curve": "level", "form": "newton", "coef": [1], "tol": 0.01}
+def surveyed(n_knots: int) -> list[dict]:
+    """Straight lines along volume = level^2 from level 1 to 101, and a poor first guess of the inverse."""
+    levels = [1 + 100 * knot / (n_knots - 1) for knot in range(n_knots)]
+    lines = [
+        {**PLAIN, "segment_id": number, "curve": "volume", "lo": lo, "hi": hi, "x_shift": lo, "coef": [lo * lo, lo + hi]}
+        for number, (lo, hi) in enumerate(zip(levels, levels[1:]))
+    ]
+    guess = {**PLAIN, "segment_id": -1, "curve": "level", "form": "newton", "coef": [101], "tol": 1e-9, "max_steps": 30}
+    return [*lines, guess]
+
+
+def test_newton_steps_without_limits_run_a_hundred_times(spark, tmp_path):
+    newton = {**PLAIN, "curve": "level", "form": "newton", "coef": [1]}
     segments = [
-        {**line, "segment_id": 1, "curve": "volume", "form": "poly", "coef": [0, 2]},
-        {**newton, "segment_id": 2, "hi": 10, "max_steps": 5},
+        {**PLAIN, "segment_id": 1, "curve": "volume", "coef": [0, 0, 1]},
+        {**newton, "segment_id": 2, "lo": 1, "tol": 0.01, "max_steps": 1},
         {**newton, "segment_id": 3},
     ]
-    volumes = [{"reading_id": n, "reservoir": "Lago", "volume_hm3": n} for n in (8, 12)]
-    folder = write_study(tmp_path / "input", curve_segments=segments, reservoir_readings=volumes)
-    assert rows_of(jobs.volume_to_level(spark, folder, str(tmp_path))) == [(8, "newton", 4), (12, "newton", None)]
-    assert rows_of(
-        spark.read.parquet(str(tmp_path / "_reports" / "segments_without_step_limit")), "segment_id"
-    ) == [(3,)]
+    volumes = [{"reading_id": n, "reservoir": "Lago", "volume_hm3": n} for n in (0, 9)]
+    folder = write_study(tmp_path, curve_segments=segments, reservoir_readings=volumes)
+    assert rows_of(jobs.volume_to_level(spark, folder)) == [(0, "newton", 0.5**100), (9, "newton", 5)]
+
+
+def test_overlapping_open_and_inverted_segments_give_the_lowest_id_that_holds(spark, tmp_path):
+    rng, ends = random.Random(1), [None, -math.inf, math.inf, -0.0, *map(float, range(-6, 7))]
+    segments = [
+        PLAIN
+        | {"segment_id": number, "reservoir": f"r{rng.randrange(60)}", "curve": "seepage", "coef": [number]}
+        | {end: rng.choice(ends) for end in ("lo", "hi")}
+        | {closed: rng.random() < 0.5 for closed in ("lo_closed", "hi_closed")}
+        for number in rng.sample(range(-1000, 1000), 300)
+    ]
+    levels = [(f"r{n}", level) for n in range(61) for level in (-math.inf, math.inf, *(x / 2 for x in range(-14, 15)))]
+    gauges = [{"reading_id": n, "reservoir": name, "level_m": level} for n, (name, level) in enumerate(levels)]
+    folder = write_study(tmp_path, curve_segments=segments, reservoir_readings=gauges + gauges[:50])
+    curves = ScalarCurves(folder)
+    assert rows_of(jobs.level_to_seepage(spark, folder), "reading_id", "segment_id") == [
+        (n, (defined(curves.segment, name, "seepage", level) or {}).get("segment_id"))
+        for n, (name, level) in enumerate(levels)
+    ]
+
+
+def test_a_curve_of_ten_thousand_knots_matches_the_scalar_solver(spark, tmp_path):
+    rng = random.Random(2)
+    gauges = [
+        {"reading_id": n, "reservoir": "Lago", "level_m": rng.uniform(-5, 106), "volume_hm3": rng.uniform(-500, 10_700)}
+        for n in range(120)
+    ]
+    folder = write_study(tmp_path, curve_segments=surveyed(10_000), reservoir_readings=gauges)
+    curves, ddl = ScalarCurves(folder), "reading_id bigint, {} double"
+    volumes = [(n, defined(curves.value, name, "volume", level)) for n, name, level in readings(folder, "level_m")]
+    levels = [(n, defined(curves.level, name, volume)) for n, name, volume in readings(folder, "volume_hm3")]
+    for job, column, expected in ((jobs.level_to_volume, "volume_hm3", volumes), (jobs.volume_to_level, "level_m", levels)):
+        assert_same_rows(job(spark, folder).select("reading_id", column).toArrow(), arrow_table(expected, ddl.format(column)))
+
+
+def test_ten_thousand_knots_cost_about_what_ten_do(spark, tmp_path):
+    gauges = spark.range(500_000).selectExpr("id AS reading_id", "'lago' AS reservoir", "1 + id / 5000 AS level_m")
+
+    def seconds(n_knots: int) -> float:
+        curves = Study(spark, write_study(tmp_path / str(n_knots), curve_segments=surveyed(n_knots)), shared=True).curves
+        start = time.perf_counter()
+        assert evaluation.level_to_volume(gauges, curves).where("volume_hm3 > 0").count() == 500_000
+        return time.perf_counter() - start
+
+    short, long = seconds(10), seconds(10_000)
+    assert long < 3 * short

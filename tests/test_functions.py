@@ -9,7 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from gridprep.functions import cells, dates, numeric, text
+from gridprep.functions import cells, dates, numeric, search, text
 from gridprep.functions.sql import labels_where, literal, translated
 from tests.support import frame
 
@@ -105,6 +105,18 @@ def test_fields_grow_instead_of_being_cut(evaluate):
     assert evaluate(text.shortest("x"), [12.0, 0.31, None]) == ["12", "0.31", "nan"]
 
 
+def test_plain_numbers_have_their_fewest_digits_and_no_exponent(evaluate):
+    values = [5.0, 0.25, 1e7, -1.5e7, 12345678.5, 1.25e-5, -1e-4, 1.0000001e7, 1e21, 100.0, 0.001, 1.05e10]
+    expected = [format(Decimal(repr(value)).normalize(), "f") for value in values]
+    assert evaluate(text.plain("x"), [*values, -0.0, None]) == [*expected, "0", "nan"]
+
+
+def test_bisection_finds_what_a_scan_does(evaluate):
+    items = "slice(transform(sequence(0, 40), i -> named_struct('key', 2 * i)), 1, x)"
+    found = evaluate(f"transform(sequence(-1, 82), v -> {search.item_with(items, 'key', 'v')}.key)", range(42), "int")
+    assert found == [[v if v in range(0, 2 * size, 2) else None for v in range(-1, 83)] for size in range(42)]
+
+
 def test_column_letters(evaluate):
     letters = evaluate(text.column_letters("x"), [1, 26, 27, 52, 702, 703, 16384], "int")
     assert letters == ["A", "Z", "AA", "AZ", "ZZ", "AAA", "XFD"]
