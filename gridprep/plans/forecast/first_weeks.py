@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from gridprep.functions.sql import array_of, exprs
-from gridprep.operators.joins import Lanes, look_up
-from gridprep.plans.calendars.stages import slice_stages
+from gridprep.functions.search import item_with
+from gridprep.functions.sql import array_of, exprs, let
+from gridprep.operators.joins import Lanes, spread
+from gridprep.plans.calendars.stages import melt_season, slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
-from gridprep.plans.forecast.bands import KINDS
 from gridprep.plans.inflows.series import EARLY_STAGES, PLANT, SERIES
 
 _STARTS_BEFORE_MELT = "start_month BETWEEN 4 AND 8"
@@ -15,32 +15,30 @@ _MELT_DRIVEN = f"NOT {_STARTS_BEFORE_MELT} AND cal_month NOT IN (4, 9)"
 
 def unconditioned(early: DataFrame, maps: DataFrame) -> DataFrame:
     """The scenario means; from stage 2 on, the snowmelt season reads them through its forecast."""
-    chosen = _with_maps(early, maps).selectExpr(
-        *SERIES, "stage", "q", f"IF(stage > 1 AND {_MELT_DRIVEN}, melt_scenario, scenario) AS source"
+    return _read_through(early.selectExpr("*", f"IF(stage > 1 AND {_MELT_DRIVEN}, 'melt', NULL) AS kind"), maps)
+
+
+def with_melt_forecast(calendar: DataFrame, flags: DataFrame) -> DataFrame:
+    """Mark the stages that are ``in_season``: inside the snowmelt season, with its forecast switched on."""
+    seasons = melt_season(calendar).join(flags, "case_id", "left")
+    return calendar.join(seasons, "case_id").selectExpr(
+        *calendar.columns, "melt_flag AND stage > start_stage AND stage < end_stage AS in_season"
     )
-    return _read_at_source(chosen)
 
 
-def conditioned(
-    flows: DataFrame, maps: DataFrame, melt_season: DataFrame, flags: DataFrame
-) -> DataFrame:
+def conditioned(flows: DataFrame, maps: DataFrame) -> DataFrame:
     """The catalog's first week, then conditioned flows read through the two forecasts.
 
-    Cases that start inside the snowmelt season trust its forecast over the observation.
+    Cases that start inside the snowmelt season trust its forecast over the observation. The
+    ``flows`` carry ``in_season`` from their calendar, so they are never gathered by case.
     """
-    in_season = "melt_flag AND stage > start_stage AND stage < end_stage"
-    source = f"""CASE WHEN stage = 1 THEN scenario
-        WHEN stage = 2 THEN week2_scenario
-        WHEN {_STARTS_BEFORE_MELT} AND {in_season} OR {_MELT_DRIVEN} THEN melt_scenario
-        ELSE scenario END"""
+    kind = f"""CASE WHEN stage = 1 THEN NULL
+        WHEN stage = 2 THEN 'week2'
+        WHEN {_STARTS_BEFORE_MELT} AND in_season OR {_MELT_DRIVEN} THEN 'melt' END"""
     flow = f"""CASE WHEN stage = 1 THEN first_week_inflow
         WHEN stage = 2 OR {_STARTS_BEFORE_MELT} OR cal_month = 9 THEN q
         ELSE early_q END"""
-    seasons = melt_season.join(flags, "case_id", "left")
-    chosen = look_up(_with_maps(flows, maps), seasons, ["case_id"]).selectExpr(
-        *SERIES, "stage", f"{flow} AS q", f"{source} AS source"
-    )
-    return _read_at_source(chosen)
+    return _read_through(flows.selectExpr(*SERIES, "lane", "stage", f"{flow} AS q", f"{kind} AS kind"), maps)
 
 
 def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
@@ -52,19 +50,19 @@ def observed(series: DataFrame, plants: DataFrame, calendar: DataFrame, lanes: L
     return flows.selectExpr(*SERIES, "stage", "element_at(observations, stage) AS q")
 
 
-def _with_maps(flows: DataFrame, maps: DataFrame) -> DataFrame:
-    by_kind = (f"first(targets) FILTER (WHERE kind = '{kind}') AS {kind}" for kind in KINDS)
-    mapped = (f"nvl({kind}[scenario], scenario) AS {kind}_scenario" for kind in KINDS)
-    return flows.join(maps.groupBy(*PLANT).agg(*exprs(*by_kind)), PLANT, "left").selectExpr("*", *mapped)
+def _read_through(chosen: DataFrame, maps: DataFrame) -> DataFrame:
+    """Give each row the ``q`` of the scenario that stands in for its own under the plant's map of its ``kind``.
 
-
-def _read_at_source(chosen: DataFrame) -> DataFrame:
-    """Give each row the ``q`` of scenario ``source`` of the same plant and stage, if it has one."""
-    at_source = "get(scenarios, int(array_position(numbers, source)) - 1).q"
+    A plant's scenarios meet the map once per stage, and both are searched by bisection.
+    """
+    by_kind = "map_from_entries(collect_list(struct(kind, sort_array(map_entries(targets))))) AS by_kind"
+    source = f"nvl({item_with('targets', 'key', 'own.scenario')}.value, own.scenario)"
+    flow = let("source", source, f"{item_with('scenarios', 'scenario', 'source')}.q")
+    read = let("targets", "by_kind[kind]", f"transform(scenarios, own -> struct(own.scenario AS scenario, {flow} AS q))")
     return (
-        chosen.groupBy(*PLANT, "stage")
-        .agg(*exprs("collect_list(struct(scenario, source, q)) AS scenarios"))
-        .selectExpr("*", "scenarios.scenario AS numbers")
-        .selectExpr("*", "inline(scenarios)")
-        .selectExpr(*SERIES, "stage", f"{at_source} AS q")
+        chosen.groupBy(*PLANT, "lane", "stage", "kind")
+        .agg(*exprs("sort_array(collect_list(struct(scenario, q))) AS scenarios"))
+        .join(spread(maps, *PLANT).groupBy(*PLANT).agg(*exprs(by_kind)), PLANT, "left")
+        .selectExpr(*PLANT, "stage", f"inline({read})")
+        .select(*SERIES, "stage", "q")
     )

@@ -3,13 +3,15 @@
 Every window here spans the scenarios of one plant, and none leaves the lane that the plant was dealt to.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.dates import hydro_month
 from gridprep.functions.numeric import normal_cdf
 from gridprep.functions.sql import exprs, let
-from gridprep.operators.joins import LANE, Lanes
+from gridprep.operators.joins import LANE, Lanes, spread
 from gridprep.plans.calendars.stages import slice_stages
 from gridprep.plans.catalogs.entities import plants_by_name
 from gridprep.plans.inflows.series import (
@@ -52,8 +54,8 @@ _RHO = f"""CASE WHEN stage = 1 THEN NULL
     ELSE 0D END AS rho"""
 
 
-def early_flows(series: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:
-    """The mean spliced flow ``q`` of each series in each of the first four stages."""
+def early_flows(series: DataFrame, calendar: DataFrame, lanes: Lanes, carried: Sequence[str] = ()) -> DataFrame:
+    """The mean spliced flow ``q`` of each series in each of the first four stages, with their ``carried`` columns."""
     stages = stage_weeks(slice_stages(calendar, take=EARLY_STAGES))
     # Averaging the differences from the first week returns a constant flow exactly.
     mean = f"base + {flow_days(f'{SPLICED_FLOW} - base')} / n_days"
@@ -64,6 +66,7 @@ def early_flows(series: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFra
         "stage",
         "cal_month",
         "month(case_start) AS start_month",
+        *carried,
         f"{let('base', first_week, mean)} AS q",
     )
 
@@ -111,17 +114,9 @@ def conditioned_flows(early: DataFrame, plants: DataFrame) -> DataFrame:
         WHEN {applies} THEN least(greatest({conditioned}, q_min), q_max) ELSE q END"""
     return (
         _with_model(early)
-        .join(observations, PLANT)
+        .join(spread(observations, *PLANT), PLANT)
         .withColumn("observed_score", F.expr(score))
-        .selectExpr(
-            *SERIES,
-            "stage",
-            "cal_month",
-            "start_month",
-            "first_week_inflow",
-            "q AS early_q",
-            f"{flow} AS q",
-        )
+        .selectExpr(*early.drop("q").columns, "first_week_inflow", "q AS early_q", f"{flow} AS q")
     )
 
 

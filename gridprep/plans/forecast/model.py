@@ -5,7 +5,6 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from gridprep.plans.calendars.stages import melt_season
 from gridprep.plans.forecast import bands, first_weeks, log_model
 from gridprep.plans.inflows.series import FIRST_YEAR, SECOND_YEAR, flow_series, stage_flows
 from gridprep.plans.study import Study
@@ -46,8 +45,9 @@ class FourWeekModel:
         if mode == "unconditioned":
             return first_weeks.unconditioned(self.early_flows(), self.maps(melt_only=True))
         if mode == "conditioned":
-            season = melt_season(study.calendar)
-            return first_weeks.conditioned(self.conditioned_flows(), self.maps(), season, study.flags)
+            calendar = first_weeks.with_melt_forecast(study.calendar, study.flags)
+            early = log_model.early_flows(self.series, calendar, study.flow_lanes, ["in_season"])
+            return first_weeks.conditioned(log_model.conditioned_flows(early, study.plants), self.maps())
         if mode == "observed":
             return first_weeks.observed(self.series, study.plants, study.calendar, study.flow_lanes)
         raise ValueError(f"No such mode: {mode}")

@@ -19,6 +19,9 @@ from gridprep.plans.sheets.settings import USABLE
 # Openings are drawn once per stage or per calendar year, for each simulation or for all.
 DRAW_MODES = ("stage_each", "stage_shared", "year_each", "year_shared")
 
+# About the openings that one lane of a case's simulations has in a stage.
+LANE_OPENINGS = 1 << 14
+
 _RAINY_SEASON = "cal_month BETWEEN 4 AND 9"
 _YEARS_IN = "year(start_date) - year(case_start)"
 
@@ -55,13 +58,19 @@ def usable_stages(calendar: DataFrame, settings: DataFrame, usable: str = USABLE
 
 def scenario_index(stages: DataFrame, rules: ScenarioRules = HISTORICAL) -> DataFrame:
     """One row per stage and ``simulation``, with its ``scenario`` and whether it is ``pinned``."""
-    stages = spread(stages, "case_id", "stage")
+    everyone = stages.selectExpr("*", "1 AS first_sim", "n_sims AS last_sim")
+    return _indexed(spread(everyone, "case_id", "stage"), rules).drop("first_sim", "last_sim")
+
+
+def _indexed(stages: DataFrame, rules: ScenarioRules) -> DataFrame:
+    """The index of each row's simulations from ``first_sim`` to ``last_sim``."""
     if rules.random_index:
         draw = _random_selection(rules.seed, "'index'", "0", "stage")
-        return stages.selectExpr("*", f"posexplode({draw}) AS (position, scenario)").selectExpr(
-            "* EXCEPT (position)", "position + 1 AS simulation", "false AS pinned"
+        own = f"slice({draw}, first_sim, last_sim - first_sim + 1)"
+        return stages.selectExpr("*", f"posexplode({own}) AS (position, scenario)").selectExpr(
+            "* EXCEPT (position)", "first_sim + position AS simulation", "false AS pinned"
         )
-    rows = stages.selectExpr("*", "explode(sequence(1, n_sims)) AS simulation")
+    rows = stages.selectExpr("*", "explode(sequence(first_sim, last_sim)) AS simulation")
     scenario = historical_scenario(rules.from_first)
     if not rules.pinned:
         return rows.selectExpr("*", f"{scenario} AS scenario", "false AS pinned")
@@ -100,13 +109,21 @@ def _scenario_under_pins() -> str:
 
 
 def simulation_openings(stages: DataFrame, rules: ScenarioRules = HISTORICAL) -> DataFrame:
-    """Each simulation's branches: a draw in the rainy season, else its own scenario throughout."""
+    """Each simulation's branches: a draw in the rainy season, else its own scenario throughout.
+
+    A stage has as many openings as the square of its simulations. So simulations are dealt to tasks in
+    runs, which are the shorter the more there are. ``lane`` names the run, and partitions the result.
+    """
+    run_length = f"int(greatest({LANE_OPENINGS} div n_sims, 1))"
+    runs = stages.selectExpr("*", f"explode(sequence(1, n_sims, {run_length})) AS first_sim").selectExpr(
+        "*", f"first_sim + least({run_length} - 1, n_sims - first_sim) AS last_sim"
+    )
     openings = f"""IF({_RAINY_SEASON},
         {_draw(rules, "simulation", "stage", "start_date")}, array_repeat(scenario, n_sims))"""
     if rules.single_early_opening:
         openings = f"IF(stage <= {EARLY_STAGES}, array(IF({_RAINY_SEASON}, 1, scenario)), {openings})"
-    return scenario_index(stages, rules).selectExpr(
-        "case_id", "simulation", "stage", "hydro_month", f"{openings} AS openings"
+    return _indexed(spread(runs, "case_id", "first_sim"), rules).selectExpr(
+        "case_id", "simulation", "stage", "hydro_month", f"{openings} AS openings", "first_sim AS lane"
     )
 
 

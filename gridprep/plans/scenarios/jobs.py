@@ -36,7 +36,7 @@ def pinned_scenario_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def simulation_openings(spark: SparkSession, folder: str) -> DataFrame:
     """The scenario branches open to each simulation in each stage."""
-    return assignment.simulation_openings(Study(spark, folder).usable_stages)
+    return assignment.simulation_openings(Study(spark, folder).usable_stages).drop("lane")
 
 
 def shared_openings(spark: SparkSession, folder: str) -> DataFrame:

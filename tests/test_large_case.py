@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridprep.cli import all_jobs
+from gridprep.plans.export.case_files import CaseFiles
+from gridprep.plans.study import Study
 from gridprep.sources.output import Output
 from gridprep.sources.schemas import SHAPE_COLUMNS
 from tests.support import cell_rows, in_case, session_settings, stage_rows, write_study
@@ -69,6 +71,7 @@ def shuffles(rows) -> list[str]:
         "daily_inflows",
         "early_stage_inflows",
         "first_weeks_monthly",
+        "first_weeks_conditioned",
         "plant_outage_blocks",
         "plant_daily_limits",
         "line_outage_blocks",
@@ -87,5 +90,17 @@ def test_inflows_are_shuffled_twice(unwritten, job):
     assert shuffles(unwritten(job)) == [*of_flows, "case_id, lane", "case_id"]
 
 
+def test_conditioned_flows_are_never_gathered_by_case(unwritten):
+    plan = unwritten("first_weeks_conditioned")._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Join \[case_id#\d+L\], ", plan.split("FileScan")[0].split("Scan ExistingRDD")[0])
+
+
+def test_demand_rows_go_straight_into_their_pages(spark, lopsided):
+    with session_settings(spark, NO_BROADCASTS):
+        body = CaseFiles(Study(spark, lopsided, shared=True)).text_file("block_demand.dat").body
+        plan = body._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("Scan ExistingRDD")[0]
+
+
 def test_block_demand_is_not_shuffled_after_the_buses_meet_their_stages(unwritten):
     assert shuffles(unwritten("block_demand"))[0] == "case_id, lane"
