@@ -7,7 +7,7 @@ from gridprep.functions import dates
 from gridprep.functions.sql import literal
 from gridprep.functions.text import each, fixed, flag, gap, joined, left_aligned, quoted, whole
 from gridprep.plans.calendars.stages import covered_days
-from gridprep.plans.export.pages import Sections, comment, text_file
+from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 
 HOUR_INDEX = "hour_index.csv"
 HOUR_INDEX_HEADER = "Año,Mes,Dia,Hora,Bloque"
@@ -16,9 +16,10 @@ _MONTH_AND_STAGE = joined(whole("hydro_month", 6, 3), whole("stage", 6, 3))
 _OPENINGS = joined(
     _MONTH_AND_STAGE, whole("size(openings)", 6, 2), each("openings", whole("item", 5, 2))
 )
+_OPENING_BYTES = "5L * size(openings)"
 
 
-def stage_file(stage_calendar: DataFrame, cases: DataFrame) -> DataFrame:
+def stage_file(stage_calendar: DataFrame) -> TextFile:
     """The stage count with 'H' for durations in hours, then a line per stage."""
     header = [
         comment("Stage durations"),
@@ -35,10 +36,10 @@ def stage_file(stage_calendar: DataFrame, cases: DataFrame) -> DataFrame:
         joined(gap(4), fixed("discount", 8, 6)),
         joined(gap(4), quoted("stage_label")),
     )
-    return text_file(stage_calendar, cases, header, [detail], ["stage"])
+    return text_file(stage_calendar, header, [detail], ["stage"])
 
 
-def block_file(block_catalog: DataFrame, cases: DataFrame) -> DataFrame:
+def block_file(block_catalog: DataFrame) -> TextFile:
     """The block count, then a line per block."""
     header = [
         comment("Block durations"),
@@ -55,10 +56,10 @@ def block_file(block_catalog: DataFrame, cases: DataFrame) -> DataFrame:
         gap(4),
         quoted(left_aligned("block_label", 9)),
     )
-    return text_file(block_catalog, cases, header, [detail], ["block"])
+    return text_file(block_catalog, header, [detail], ["block"])
 
 
-def hour_file(calendar: DataFrame, energy_targets: DataFrame, cases: DataFrame) -> DataFrame:
+def hour_file(calendar: DataFrame, energy_targets: DataFrame) -> TextFile:
     """The CSV from hours to blocks. A day's 24 records are one text, formatted once per stage."""
     records = (
         f"concat('DAY,{hour},', first_block - 1 + {dates.local_block('n_blocks', str(hour))})"
@@ -67,7 +68,6 @@ def hour_file(calendar: DataFrame, energy_targets: DataFrame, cases: DataFrame)
     stages = calendar.selectExpr("*", rf"concat_ws('\n', {', '.join(records)}) AS records")
     return text_file(
         covered_days(stages, energy_targets),
-        cases,
         header=[literal(HOUR_INDEX_HEADER)],
         detail=["replace(records, 'DAY', concat(year(cal_date), ',', month(cal_date), ',', day(cal_date)))"],
         order=["stage", "unix_date(cal_date)"],
@@ -75,7 +75,7 @@ def hour_file(calendar: DataFrame, energy_targets: DataFrame, cases: DataFrame)
     )
 
 
-def scenario_file(index: DataFrame, cases: DataFrame) -> DataFrame:
+def scenario_file(index: DataFrame) -> TextFile:
     """A line per stage with the scenario of every simulation."""
     stages = index.groupBy("case_id", "stage", "hydro_month").agg(
         F.expr("sort_array(collect_list(struct(simulation, scenario))).scenario AS scenarios")
@@ -92,10 +92,10 @@ def scenario_file(index: DataFrame, cases: DataFrame) -> DataFrame:
         "n_sims": "IF(stage = 1, size(scenarios), 0)",
         "n_stages": "1",
     }
-    return text_file(stages, cases, header, [detail], ["stage"], counts=counts)
+    return text_file(stages, header, [detail], ["stage"], counts=counts, line_bytes="5L * size(scenarios)")
 
 
-def opening_file(openings: DataFrame, cases: DataFrame) -> DataFrame:
+def opening_file(openings: DataFrame) -> TextFile:
     """A section per simulation, with a line of openings per stage."""
     header = [
         comment("Openings of each simulation"),
@@ -103,12 +103,12 @@ def opening_file(openings: DataFrame, cases: DataFrame) -> DataFrame:
         joined(whole("n_sections", 8, 2), whole("n_stages", 8, 2)),
     ]
     heading = joined(comment("Month Stage Count  Openings of simulation "), whole("simulation", 2, 2))
-    sections = Sections([heading], shown=["simulation"], rank="simulation")
+    sections = Sections([heading], shown=["simulation", "lane"], rank="simulation")
     counts = {"n_stages": "int(simulation = 1)"}
-    return text_file(openings, cases, header, [_OPENINGS], ["stage"], sections, counts)
+    return text_file(openings, header, [_OPENINGS], ["stage"], sections, counts, line_bytes=_OPENING_BYTES)
 
 
-def shared_opening_file(openings: DataFrame, cases: DataFrame) -> DataFrame:
+def shared_opening_file(openings: DataFrame) -> TextFile:
     """A line of openings per stage."""
     header = [
         comment("Openings shared by all simulations"),
@@ -116,4 +116,4 @@ def shared_opening_file(openings: DataFrame, cases: DataFrame) -> DataFrame:
         whole("n_rows", 8, 2),
         comment("Month Stage Count  Openings"),
     ]
-    return text_file(openings, cases, header, [_OPENINGS], ["stage"])
+    return text_file(openings, header, [_OPENINGS], ["stage"], line_bytes=_OPENING_BYTES)

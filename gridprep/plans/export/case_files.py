@@ -1,6 +1,6 @@
 """The files of a case folder: what each one shows, under which options."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
 
 from gridprep.plans.calendars import stages
 from gridprep.plans.catalogs import config
@@ -8,33 +8,78 @@ from gridprep.plans.demand import blocks
 from gridprep.plans.export import calendar_files, catalog_files, series_files, water_files
 from gridprep.plans.export.calendar_files import HOUR_INDEX
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
+from gridprep.plans.export.pages import TextFile
 from gridprep.plans.forecast.model import stage_flows_in_mode
 from gridprep.plans.outages import reservoirs
 from gridprep.plans.scenarios import assignment
+from gridprep.plans.sheets import registry
 from gridprep.plans.sheets.settings import DRAWABLE, USABLE
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
 
-# Written for every case, even without rows. The costliest come first, so that they start first.
-REQUIRED_FILES = (
-    "block_inflows.dat",
-    "block_demand.dat",
-    "line_outage_blocks.dat",
-    "stage_costs.dat",
-    "reservoir_bounds.dat",
-    "soft_minimums.dat",
-    "plant_outage_blocks.dat",
-    "plant_config.dat",
-    HOUR_INDEX,
-    "simulation_openings.dat",
-    "scenario_index.dat",
-    "shared_openings.dat",
-    "stage_calendar.dat",
-    "block_catalog.dat",
-    "bus_list.dat",
-    "line_config.dat",
-    "battery_config.dat",
+
+class Source(NamedTuple):
+    """An input table, or the rows of one ``sheet`` of it."""
+
+    table: str
+    sheet: str | None = None
+
+
+def _cells(layout: registry.SheetLayout) -> Source:
+    return Source("sheet_cells", layout.name)
+
+
+STAGES, TARGETS, SHAPES, BUSES, LINES, PLANTS, INFLOWS, CURVES = map(
+    Source, ("stages", "energy_targets", "load_shapes", "buses", "grid_lines", "plants", "inflows", "curve_segments")
+)
+_SCENARIOS = (STAGES, _cells(registry.SETTINGS))
+_DEMAND = (STAGES, TARGETS, SHAPES, BUSES)
+
+# Every file, with all that it may read under any options. A file is built again only when one of these changes.
+# The files of one mapping are written together; the costliest come first, so that they start first.
+_ROUNDS = (
+    {
+        "block_inflows.dat": (*_SCENARIOS, INFLOWS, PLANTS, _cells(registry.FLAGS)),
+        "block_demand.dat": (*_DEMAND, _cells(registry.PROJECTS), _cells(registry.CORRECTIONS)),
+        "simulation_openings.dat": _SCENARIOS,
+        HOUR_INDEX: (STAGES, TARGETS),
+    },
+    {
+        "line_outage_blocks.dat": (
+            *(STAGES, LINES, Source("line_outage_runs")),
+            *(Source(table, "line") for table in ("date_overrides", "block_ranges")),
+        ),
+        "stage_costs.dat": (STAGES, PLANTS, Source("date_overrides", "cost")),
+        "reservoir_bounds.dat": (
+            *(STAGES, PLANTS, CURVES, Source("reservoir_bound_runs")),
+            Source("date_overrides", "reservoir"),
+        ),
+        "soft_minimums.dat": (STAGES, PLANTS, CURVES, Source("date_overrides", "soft")),
+        "plant_outage_blocks.dat": (*_DEMAND, PLANTS, Source("block_ranges", "plant")),
+    },
+    {
+        "plant_config.dat": (PLANTS, CURVES),
+        "scenario_index.dat": _SCENARIOS,
+        "shared_openings.dat": _SCENARIOS,
+        "stage_calendar.dat": (STAGES,),
+        "block_catalog.dat": (STAGES, TARGETS),
+        "bus_list.dat": (BUSES,),
+        "line_config.dat": (LINES,),
+        "battery_config.dat": (_cells(registry.BATTERIES), _cells(registry.CORRECTIONS)),
+        "extraction_limits.dat": (_cells(registry.EXTRACTIONS),),
+        "spill_rules.dat": (_cells(registry.SPILLS),),
+        "efficiency_segments.dat": (_cells(registry.EFFICIENCY), PLANTS),
+        "seepage_curves.dat": (_cells(registry.SEEPAGE), PLANTS),
+        "power_curves.dat": (_cells(registry.POWER_CURVES),),
+        "agreement_a.dat": (_cells(registry.AGREEMENT_A),),
+        "agreement_b.dat": (_cells(registry.AGREEMENT_B),),
+    },
 )
+FILE_ROUNDS = tuple(map(tuple, _ROUNDS))
+FILE_INPUTS = {name: sources for files in _ROUNDS for name, sources in files.items()}
+ALL_FILES = tuple(FILE_INPUTS)
+
+CATALOG_FILES = ("block_catalog.dat", "bus_list.dat", "line_config.dat", "battery_config.dat")
 WATER_RULE_FILES = (
     "extraction_limits.dat",
     "spill_rules.dat",
@@ -44,116 +89,119 @@ WATER_RULE_FILES = (
 )
 # Written only for the cases that have rows.
 OPTIONAL_FILES = (*WATER_RULE_FILES, "agreement_a.dat", "agreement_b.dat")
+# Written for every case, even without rows.
+REQUIRED_FILES = tuple(name for name in ALL_FILES if name not in OPTIONAL_FILES)
 
-ALL_FILES = (*REQUIRED_FILES, *OPTIONAL_FILES)
+
+def files_reading(table: str, sheet: str | None = None) -> list[str]:
+    """The files that depend on a whole table, or on that sheet of it."""
+    return [name for name, sources in FILE_INPUTS.items() if (table, sheet) in sources]
 
 
 class CaseFiles:
-    """Builds the pages of each file, with a method named after it, for all cases with stages."""
+    """Describes each file, with a method named after it."""
 
     def __init__(self, study: Study, options: ExportOptions = DEFAULT_OPTIONS):
         self.study = study
         self.options = options
 
-    def pages(self, file_name: str) -> DataFrame:
-        """The pages of one of ``ALL_FILES``."""
+    def text_file(self, file_name: str) -> TextFile:
+        """One of ``ALL_FILES``."""
         if file_name not in ALL_FILES:
             raise ValueError(f"No such case file: {file_name}")
         return getattr(self, file_name.partition(".")[0])()
 
-    def stage_calendar(self) -> DataFrame:
-        return calendar_files.stage_file(stages.stage_calendar(self.study.calendar), self.study.cases)
+    def stage_calendar(self) -> TextFile:
+        return calendar_files.stage_file(stages.stage_calendar(self.study.calendar))
 
-    def block_catalog(self) -> DataFrame:
+    def block_catalog(self) -> TextFile:
         catalog = stages.block_catalog(self.study.calendar, self.study.energy_targets)
-        return calendar_files.block_file(catalog, self.study.cases)
+        return calendar_files.block_file(catalog)
 
-    def hour_index(self) -> DataFrame:
-        return calendar_files.hour_file(self.study.calendar, self.study.energy_targets, self.study.cases)
+    def hour_index(self) -> TextFile:
+        return calendar_files.hour_file(self.study.calendar, self.study.energy_targets)
 
-    def bus_list(self) -> DataFrame:
-        return catalog_files.bus_file(config.bus_list(self.study.buses), self.study.cases)
+    def bus_list(self) -> TextFile:
+        return catalog_files.bus_file(config.bus_list(self.study.buses))
 
-    def line_config(self) -> DataFrame:
-        return catalog_files.line_file(config.line_config(self.study.grid_lines), self.study.cases)
+    def line_config(self) -> TextFile:
+        return catalog_files.line_file(config.line_config(self.study.grid_lines))
 
-    def plant_config(self) -> DataFrame:
+    def plant_config(self) -> TextFile:
         study = self.study
         return catalog_files.plant_file(
             config.plant_config(study.plants, study.curves),
             config.reservoir_config(study.plants, study.curves),
-            study.cases,
             self.options.single_bus,
         )
 
-    def battery_config(self) -> DataFrame:
-        return catalog_files.battery_file(config.battery_config(self.study.cells), self.study.cases)
+    def battery_config(self) -> TextFile:
+        return catalog_files.battery_file(config.battery_config(self.study.cells))
 
-    def block_demand(self) -> DataFrame:
+    def block_demand(self) -> TextFile:
         demand = self.study.block_demand
         if self.options.corrected_demand:
             demand = self.study.reusable(blocks.corrected(demand, self.study.cells))
-        return series_files.demand_file(demand, self.study.buses, self.study.cases)
+        return series_files.demand_file(demand, self.study.buses)
 
-    def block_inflows(self) -> DataFrame:
+    def block_inflows(self) -> TextFile:
         study = self.study
         flows = stage_flows_in_mode(study, self.options.first_weeks_mode())
-        return series_files.inflow_file(flows, study.settings, study.cases)
+        return series_files.inflow_file(flows, study.settings)
 
-    def stage_costs(self) -> DataFrame:
-        return series_files.cost_file(self.study.stage_costs, self.study.plants, self.study.cases)
+    def stage_costs(self) -> TextFile:
+        return series_files.cost_file(self.study.stage_costs, self.study.plants)
 
-    def reservoir_bounds(self) -> DataFrame:
+    def reservoir_bounds(self) -> TextFile:
         study = self.study
-        return series_files.reservoir_file(study.run_bounds, study.plants, study.cases)
+        return series_files.reservoir_file(study.run_bounds, study.plants)
 
-    def soft_minimums(self) -> DataFrame:
+    def soft_minimums(self) -> TextFile:
         study = self.study
         spans = reservoirs.soft_override_spans(study.date_overrides)
         return series_files.soft_minimum_file(study.soft_minimums, spans, study.plants, study.cases)
 
-    def line_outage_blocks(self) -> DataFrame:
-        study = self.study
-        return series_files.line_outage_file(study.line_outage_blocks, study.grid_lines, study.cases)
+    def line_outage_blocks(self) -> TextFile:
+        return series_files.line_outage_file(self.study.line_outage_blocks)
 
-    def plant_outage_blocks(self) -> DataFrame:
+    def plant_outage_blocks(self) -> TextFile:
         study = self.study
-        return series_files.plant_outage_file(study.plant_outage_blocks, study.shortage_limits, study.cases)
+        return series_files.plant_outage_file(study.plant_outage_blocks, study.shortage_limits)
 
-    def scenario_index(self) -> DataFrame:
+    def scenario_index(self) -> TextFile:
         study, dealing = self.study, self.options.scenario_rules()
         usable = assignment.usable_stages(study.calendar, study.settings, DRAWABLE if dealing.random_index else USABLE)
-        return calendar_files.scenario_file(assignment.scenario_index(usable, dealing), study.cases)
+        return calendar_files.scenario_file(assignment.scenario_index(usable, dealing))
 
-    def simulation_openings(self) -> DataFrame:
+    def simulation_openings(self) -> TextFile:
         openings = assignment.simulation_openings(self.study.usable_stages, self.options.scenario_rules())
-        return calendar_files.opening_file(openings, self.study.cases)
+        return calendar_files.opening_file(openings)
 
-    def shared_openings(self) -> DataFrame:
+    def shared_openings(self) -> TextFile:
         openings = assignment.shared_openings(self.study.usable_stages, self.options.scenario_rules())
-        return calendar_files.shared_opening_file(openings, self.study.cases)
+        return calendar_files.shared_opening_file(openings)
 
-    def extraction_limits(self) -> DataFrame:
-        return water_files.extraction_file(rules.extraction_limits(self.study.cells), self.study.cases)
+    def extraction_limits(self) -> TextFile:
+        return water_files.extraction_file(rules.extraction_limits(self.study.cells))
 
-    def spill_rules(self) -> DataFrame:
-        return water_files.spill_file(rules.spill_rules(self.study.cells), self.study.cases)
+    def spill_rules(self) -> TextFile:
+        return water_files.spill_file(rules.spill_rules(self.study.cells))
 
-    def efficiency_segments(self) -> DataFrame:
+    def efficiency_segments(self) -> TextFile:
         segments = rules.efficiency_segments(self.study.cells, self.study.plants)
-        return water_files.efficiency_file(segments, self.study.cases)
+        return water_files.efficiency_file(segments)
 
-    def seepage_curves(self) -> DataFrame:
+    def seepage_curves(self) -> TextFile:
         curves = rules.seepage_curves(self.study.cells, self.study.plants)
-        return water_files.seepage_file(curves, self.study.cases)
+        return water_files.seepage_file(curves)
 
-    def power_curves(self) -> DataFrame:
-        return water_files.power_curve_file(rules.power_curves(self.study.cells), self.study.cases)
+    def power_curves(self) -> TextFile:
+        return water_files.power_curve_file(rules.power_curves(self.study.cells))
 
-    def agreement_a(self) -> DataFrame:
+    def agreement_a(self) -> TextFile:
         parameters = agreements.first_agreement(self.study.cells)
-        return water_files.first_agreement_file(parameters, self.study.cases)
+        return water_files.first_agreement_file(parameters)
 
-    def agreement_b(self) -> DataFrame:
+    def agreement_b(self) -> TextFile:
         parameters = agreements.second_agreement(self.study.cells)
-        return water_files.second_agreement_file(parameters, self.study.cases)
+        return water_files.second_agreement_file(parameters)

@@ -6,7 +6,7 @@ from gridprep.functions.sql import literal
 from gridprep.functions.text import fixed, flag, gap, joined, left_aligned, quoted, whole
 from gridprep.plans.catalogs.config import VOLUME_KINDS
 from gridprep.plans.catalogs.entities import CLASS_RANKS
-from gridprep.plans.export.pages import Sections, comment, of_cases, pages_of, text_file
+from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 
 # Settings that no workbook holds: line losses are modelled and split between both ends, with a
 # fixed slack angle, and the unit-commitment features are all off.
@@ -27,7 +27,7 @@ _CLASS_HEADINGS = {
 _CLASS_COUNT_WIDTHS = {"reservoir": 14, "series": 13, "shortage": 10, "run_of_river": 11, "battery": 11}
 
 
-def bus_file(bus_list: DataFrame, cases: DataFrame) -> DataFrame:
+def bus_file(bus_list: DataFrame) -> TextFile:
     """The bus count, then each bus's number and name."""
     header = [
         comment("Bus catalog"),
@@ -36,10 +36,10 @@ def bus_file(bus_list: DataFrame, cases: DataFrame) -> DataFrame:
         comment("Number       Name"),
     ]
     detail = joined(whole("bus_no", 8), gap(7), quoted("bus"))
-    return text_file(of_cases(bus_list, cases), cases, header, [detail], ["bus_no"])
+    return text_file(bus_list, header, [detail], ["bus_no"])
 
 
-def line_file(line_config: DataFrame, cases: DataFrame) -> DataFrame:
+def line_file(line_config: DataFrame) -> TextFile:
     """The line count and loss model, then a row per line."""
     header = [
         comment("Line catalog"),
@@ -61,12 +61,10 @@ def line_file(line_config: DataFrame, cases: DataFrame) -> DataFrame:
         whole("n_segments", 12),
         flag("operative", 13),
     )
-    return text_file(of_cases(line_config, cases), cases, header, [detail], ["line_no"])
+    return text_file(line_config, header, [detail], ["line_no"])
 
 
-def plant_file(
-    plant_config: DataFrame, reservoir_config: DataFrame, cases: DataFrame, single_bus: bool = False
-) -> DataFrame:
+def plant_file(plant_config: DataFrame, reservoir_config: DataFrame, single_bus: bool = False) -> TextFile:
     """Counts by class, then eight lines per plant, class by class; reservoirs add their volumes."""
     class_counts = (whole(f"n_{name}", width) for name, width in _CLASS_COUNT_WIDTHS.items())
     header = [
@@ -115,21 +113,18 @@ def plant_file(
         ),
     ]
     volumes = reservoir_config.drop("plant_id", "plant")
-    pages = text_file(
-        of_cases(plant_config.join(volumes, ["case_id", "seq"], "left"), cases),
-        cases,
+    titles = {CLASS_RANKS[name]: comment(title) for name, title in _CLASS_HEADINGS.items()}
+    return text_file(
+        plant_config.join(volumes, ["case_id", "seq"], "left"),
         header,
         detail,
         order=["plant_no"],
-        sections=Sections(part=f"{literal(CLASS_RANKS)}[plant_class]"),
+        sections=Sections(part=f"{literal(CLASS_RANKS)}[plant_class]", titles=titles),
         counts={f"n_{name}": f"int(plant_class = '{name}')" for name in _CLASS_COUNT_WIDTHS},
     )
-    titles = {CLASS_RANKS[name]: f"# {title}" for name, title in _CLASS_HEADINGS.items()}
-    every_class = cases.selectExpr("case_id", f"explode({literal(titles)}) AS (part, title)")
-    return pages.union(pages_of(every_class, "array(title)"))
 
 
-def battery_file(battery_config: DataFrame, cases: DataFrame) -> DataFrame:
+def battery_file(battery_config: DataFrame) -> TextFile:
     """Each battery with its one charger, then its bus, efficiency and capacities."""
 
     def spaced(*fields: str) -> str:
@@ -148,8 +143,6 @@ def battery_file(battery_config: DataFrame, cases: DataFrame) -> DataFrame:
         comment("Charger, charging efficiency"),
         spaced("''", "nvl(charger, 'nan')", fixed("charge_eff", 1, 2)),
         comment("Bus, discharging efficiency, least and most capacity"),
-        spaced(
-            whole("bus_id"), fixed("discharge_eff", 1, 2), fixed("cap_min", 1, 1), fixed("cap_max", 1, 1)
-        ),
+        spaced(whole("nvl(bus_id, 0)"), fixed("discharge_eff", 1, 2), fixed("cap_min", 1, 1), fixed("cap_max", 1, 1)),
     ]
-    return text_file(of_cases(battery_config, cases), cases, header, detail, ["row_no"])
+    return text_file(battery_config, header, detail, ["row_no"])

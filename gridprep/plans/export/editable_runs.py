@@ -43,10 +43,13 @@ def export_runs(
     """Write the reservoir and line files from edited ``runs``, and return the stages and blocks that they set.
 
     Where runs overlap, the higher number wins. Reservoir runs are cut to their case's stages. A line
-    run that is not operative has limits of 0, and manual block ranges still win over all runs.
+    run that is not operative has limits of 0, and manual block ranges still win over all runs. If any
+    file fails, the others are written and the failure is raised.
     """
     study = Study(spark, folder, shared=True, given=runs)
-    export_files(study, Output(spark, out_dir), RUN_FILES, DEFAULT_OPTIONS)
+    files = export_files(study, Output(spark, out_dir), RUN_FILES, DEFAULT_OPTIONS)
+    if failed := files.where("status = 'failed'").first():
+        raise ValueError(f"Case {failed.case_id} got no {failed.file_name}; the report lists every such file")
     stages = study.run_bounds.selectExpr(
         "case_id", "'reservoir' AS kind", "plant AS name", "stage AS period_no", "vol_min", "vol_max"
     )

@@ -1,23 +1,34 @@
-"""Bring case folders up to date: build the files, write them, and say what became of each."""
+"""Bring case folders up to date: find what is left to do, build and write it, and say what became of each file.
 
+Files are built concurrently and written in a few rounds, each of which ends with an entry in the manifest.
+A run that stops therefore loses only the round that it was in.
+"""
+
+import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import Future
 from functools import partial, reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridprep.functions.sql import literal, one_of, translated
-from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES, WATER_RULE_FILES
-from gridprep.plans.export.isolation import BuiltFile, build_file
+from gridprep.functions.sql import exprs, literal, one_of, translated
+from gridprep.operators.joins import keeping_cases
+from gridprep.plans.export import isolation
+from gridprep.plans.export.case_files import ALL_FILES, FILE_ROUNDS, WATER_RULE_FILES, CaseFiles
+from gridprep.plans.export.manifest import WHOLE_CASE, Manifest, common_inputs, input_digests
 from gridprep.plans.export.options import ExportOptions
-from gridprep.plans.export.pages import write_files
+from gridprep.plans.export.pages import PageTable, write_pages
 from gridprep.plans.sheets.registry import OUTAGE_SHEETS
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
-from gridprep.session import run_together
-from gridprep.sources.case_folders import Batches, case_folder, list_files_of
+from gridprep.session import running_together
+from gridprep.sources.case_folders import FILE, Batches, case_folder, list_files_of
+from gridprep.sources.filesystem import open_filesystem
 from gridprep.sources.output import Output
 from gridprep.sources.workspace import materialize
 
@@ -33,54 +44,189 @@ _NAMED_SHEETS = {
 }
 _SCENARIO_FILES = ("scenario_index.dat", "simulation_openings.dat", "shared_openings.dat")
 
+_OUTCOME = {"error": "string", "n_rows": "bigint", "differs": "boolean"}
+
 
 def export_files(
     study: Study,
     output: Output,
-    names: Collection[str],
+    names: Collection[str] | None,
     options: ExportOptions,
     file_names: Mapping[str, str] | None = None,
     on_stale: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Write the named files for every case with stages, and give the ``status`` of each file.
+    """Write files for every case with stages: the named ones afresh, or without ``names`` all that are not finished.
+
+    Returns a row per case and file with its ``default_name``, its ``file_name`` on disk, which ``file_names``
+    may choose, and its ``status``:
 
-    It is 'written' (with ``n_rows``), 'failed', 'kept' if it was not named, or 'stale' if it is a
-    named optional file whose case no longer has rows. This library deletes nothing that it did not
-    make, so what becomes of stale files is their owner's decision: ``on_stale`` is called in tasks
-    with the URI of each, and must tolerate being called twice.
+    - 'written', with ``n_rows``, and a ``change`` that is 'added', 'changed' or 'same'. ``rebuilt`` tells whether
+      this run built it. A file that comes out the same is left untouched.
+    - 'failed', if its own case's values allow no such file. Any old one keeps its bytes.
+    - 'kept', if it was not asked for.
+    - 'stale', if it is optional and its case no longer has rows, or if, without ``names``, its case no
+      longer has stages. This library deletes nothing that it did not make in the same run, so the owner decides:
+      ``on_stale`` is called in tasks with the URI of each, perhaps twice. A file that is then gone is 'removed'.
 
-    ``file_names`` gives some files another ``file_name`` on disk than their ``default_name``. The bad
-    input of the named files is reported. If a report cannot be saved, that is raised after the files
-    are written.
+    Without ``names``, ``inputs_changed`` tells whether any row of the case differs from the last such run's.
+    Bad input and failed, stale and removed files are reported. Any error that is no case's own, such as an
+    unreadable table, a lost cluster or a full disk, is raised once everything else is done.
     """
-    on_disk = _names_on_disk(file_names or {})
-    wanted = [name for name in names if not (options.omit_water_rules and name in WATER_RULE_FILES)]
-    reports = _input_reports(study, wanted)
-
-    def build(name: str) -> BuiltFile | None:
-        return output.report(name, reports[name]()) if name in reports else _built(study, name, options)
-
-    tasks = run_together(output.spark, build, [*wanted, *reports])
-    outcome = _written({on_disk[name]: tasks[name].result() for name in wanted}, output)
-    optional = [on_disk[name] for name in names if name in OPTIONAL_FILES]
-    files = _statuses(study, output, optional, outcome)
-    if on_stale:
-        hand_over = partial(_hand_over, output.folder, on_stale)
-        materialize(files.where("status = 'stale'").mapInArrow(hand_over, files.schema))
-        files = _statuses(study, output, optional, outcome)
-    output.report("failed_or_stale_files", files.where("status IN ('failed', 'stale')").drop("n_rows"))
-    if unsaved := {name: error for name in reports if (error := tasks[name].exception())}:
-        raise ExceptionGroup(f"The files are written, but not the reports {', '.join(unsaved)}", list(unsaved.values()))
-    defaults = translated("file_name", {chosen: name for name, chosen in on_disk.items()})
-    return files.selectExpr("case_id", f"{defaults} AS default_name", "file_name", "status", "n_rows")
+    return _Export(study, output, names, options, _names_on_disk(file_names or {})).run(on_stale)
+
+
+class _Export:
+    """One run of ``export_files``. ``errors`` gathers what has gone wrong, by the file or report that it stopped."""
+
+    def __init__(
+        self, study: Study, output: Output, names: Collection[str] | None, options: ExportOptions, on_disk: dict
+    ):
+        self.given, self.study = study, isolation.defused(study, options)
+        self.output, self.options, self.on_disk = output, options, on_disk
+        self.is_whole, self.names = names is None, ALL_FILES if names is None else names
+        self.built = [name for name in self.names if not (options.omit_water_rules and name in WATER_RULE_FILES)]
+        self.manifest = Manifest(output)
+        self.errors: dict[str, Exception] = {}
+
+    def run(self, on_stale: Callable[[str], None] | None) -> DataFrame:
+        survey = self._survey()
+        files = self._statuses(survey, self._build_and_write(survey))
+        if on_stale:
+            files = files.mapInArrow(partial(_hand_over, on_stale), files.schema)
+        files = materialize(files)
+        self._report(files)
+        if self.errors:
+            raise ExceptionGroup(f"Everything is written except {', '.join(self.errors)}", list(self.errors.values()))
+        if not (revised := survey.where(f"file_name = '{WHOLE_CASE}' AND NOT same_inputs")).isEmpty():
+            self.manifest.record(revised)
+        self.manifest.tidy()
+        return files.drop("error", "path", "is_refused")
+
+    def _survey(self) -> DataFrame:
+        """Per case and file: whether it is ``due``, what is on disk, and whether it is ``pending``."""
+        cases = self.study.cases
+        try:
+            digests = input_digests(self.given, self.built, self.is_whole)
+            return self._compared(cases, digests, common_inputs(self.given, self.built, self.options))
+        except (PySparkException, Py4JJavaError) as error:
+            logger.error("Cannot read all input, so no file counts as finished", exc_info=error)
+            self.errors["the manifest"] = error
+            return self._compared(cases, None, {})
+
+    def _compared(self, cases: DataFrame, digests: DataFrame | None, common: Mapping[str, str]) -> DataFrame:
+        records = self.manifest.records()
+        with_folders = cases.select("case_id").union(records.select("case_id")) if self.is_whole else cases
+        due = cases.selectExpr("case_id", f"explode({literal(self.names)}) AS default_name", "true AS due")
+        by_default_name = [due.selectExpr("*", "bigint(NULL) AS digest", "string(NULL) AS refusal")]
+        if digests is not None:
+            refusals = isolation.refusals(self.given, self.built, self.options)
+            by_default_name += [digests, refusals.withColumnRenamed("error", "refusal")]
+        on_disk = f"nvl({translated('default_name', self.on_disk)}, default_name) AS file_name"
+        known = _stacked(
+            _stacked(*by_default_name).selectExpr("* EXCEPT (default_name)", on_disk),
+            records.selectExpr(*FILE, "inputs AS old_inputs", "n_rows", "size AS old_size", "modified AS old_modified"),
+            list_files_of(with_folders, self.output.folder),
+        )
+        salts = {self.on_disk[name]: hashlib.sha256(text.encode()).hexdigest()[:16] for name, text in common.items()}
+        salt = translated("file_name", {WHOLE_CASE: "" if self.is_whole and digests is not None else None, **salts})
+        untouched = "n_rows IS NULL OR size <=> old_size AND modified <=> old_modified"
+        is_built = one_of("file_name", map(self.on_disk.get, self.built))
+        return materialize(
+            known.groupBy(*FILE)
+            .agg(*exprs(*(f"max({column}) AS {column}" for column in known.drop(*FILE).columns)))
+            .selectExpr("*", f"nvl2({salt}, xxhash64({salt}, digest), NULL) AS inputs")
+            .where(f"file_name <> '{WHOLE_CASE}' OR inputs IS NOT NULL")
+            .selectExpr("*", "nvl(inputs = old_inputs, false) AS same_inputs")
+            .selectExpr("*", f"due AND {is_built} AND same_inputs AND ({untouched}) AS finished")
+            .selectExpr("*", f"nvl(due AND {is_built} AND refusal IS NULL AND NOT finished, false) AS pending")
+        )
+
+    def _build_and_write(self, survey: DataFrame) -> list[DataFrame]:
+        """Do what is pending and save the reports on the input. Returns tables of what became of the files."""
+        by_case = survey.where("due").groupBy("case_id").agg(F.expr("collect_list(IF(pending, file_name, NULL)) AS own"))
+        # A null stands for the cases with nothing pending.
+        pending = {name for (name,) in by_case.selectExpr("explode_outer(own)").distinct().collect()}
+        rounds = [[name for name in names if self.on_disk[name] in pending] for names in FILE_ROUNDS]
+        to_do, study = survey.where("pending").select(*FILE, "inputs"), self.study
+        if None in pending and any(rounds):
+            study = study.narrowed(keeping_cases(to_do.select("case_id").distinct()))
+        reports = _input_reports(self.study, self.built)
+
+        def build(name: str) -> None:
+            if name in reports:
+                self.output.report(name, reports[name]())
+            else:
+                pages.add(self.on_disk[name], CaseFiles(study, self.options).text_file(name))
+
+        in_order = [*(name for names in rounds for name in names), *reports]
+        with PageTable(self.output.spark) as pages, running_together(self.output.spark, build, in_order) as tasks:
+            outcomes = [table for names in rounds for table in self._write_round(names, tasks, pages, to_do)]
+        self.errors |= {name: error for name in reports if (error := tasks[name].exception())}
+        return outcomes
+
+    def _write_round(
+        self, names: Collection[str], tasks: Mapping[str, Future], pages: PageTable, to_do: DataFrame
+    ) -> list[DataFrame]:
+        self.errors |= {name: error for name in names if (error := tasks[name].exception())}
+        ready, outcomes = [self.on_disk[name] for name in names if name not in self.errors], []
+        try:
+            if ready:
+                written = write_pages(*pages.framed(ready, to_do), self.output)
+                attempted = to_do.where(one_of("file_name", ready)).join(written, FILE, "left")
+                self.manifest.record(attempted.where("error IS NULL"))
+                outcomes.append(written)
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            self.errors = dict.fromkeys(names, error) | self.errors
+        for name in self.errors.keys() & names:
+            logger.error("Cannot write %s", name, exc_info=self.errors[name])
+            failed = to_do.where(one_of("file_name", [self.on_disk[name]]))
+            outcomes.append(failed.withColumn("error", F.lit(str(self.errors[name]))))
+        return outcomes
+
+    def _statuses(self, survey: DataFrame, outcomes: list[DataFrame]) -> DataFrame:
+        blanks = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _OUTCOME.items())
+        outcome = _stacked(survey.limit(0).selectExpr(*FILE, *blanks), *outcomes).select(*FILE, *_OUTCOME)
+        revised = survey.where(f"file_name = '{WHOLE_CASE}'").selectExpr("case_id", "NOT same_inputs AS inputs_changed")
+        was_exported = f"{self.is_whole} AND old_size IS NOT NULL AND {one_of('file_name', self.on_disk.values())}"
+        status = f"""CASE WHEN error IS NOT NULL OR due AND refusal IS NOT NULL THEN 'failed'
+            WHEN n_shown IS NOT NULL THEN 'written'
+            WHEN size IS NOT NULL THEN IF(due OR {was_exported}, 'stale', 'kept') END"""
+        change = "CASE WHEN size IS NULL THEN 'added' WHEN differs THEN 'changed' ELSE 'same' END"
+        return (
+            survey.join(outcome.withColumnRenamed("n_rows", "n_built"), FILE, "left")
+            .selectExpr("*", "IF(finished, n_rows, n_built) AS n_shown")
+            .selectExpr("*", f"{status} AS status")
+            .where("status IS NOT NULL")
+            .join(revised, "case_id", "left")
+            .selectExpr(
+                "case_id",
+                f"{translated('file_name', {own: name for name, own in self.on_disk.items()})} AS default_name",
+                "file_name",
+                "status",
+                "IF(status = 'written', n_shown, NULL) AS n_rows",
+                f"IF(status = 'written', {change}, NULL) AS change",
+                "pending AS rebuilt",
+                "inputs_changed",
+                "nvl(error, refusal) AS error",
+                "refusal IS NOT NULL AS is_refused",
+                f"concat({literal(case_folder(self.output.folder, ''))}, case_id, '/', file_name) AS path",
+            )
+        )
+
+    def _report(self, files: DataFrame) -> None:
+        notable = files.where("status IN ('failed', 'stale', 'removed')")
+        self.output.report("failed_or_stale_files", notable.select(*FILE, "status", "error", "path"))
+        unexplained = f"status = 'failed' AND NOT is_refused AND NOT {one_of('default_name', self.errors)}"
+        if unwritten := notable.where(unexplained).first():
+            self.errors[unwritten.path] = OSError(f"Cannot write {unwritten.path}: {unwritten.error}")
 
 
 def _names_on_disk(file_names: Mapping[str, str]) -> dict[str, str]:
     on_disk = {name: file_names.get(name, name) for name in ALL_FILES}
     if unknown := file_names.keys() - on_disk.keys():
         raise ValueError(f"No such case files: {sorted(unknown)}")
-    if len(set(on_disk.values())) < len(on_disk):
-        raise ValueError("Two files would have the same name")
+    if len({WHOLE_CASE, *on_disk.values()}) <= len(on_disk):
+        raise ValueError("Two files would have the same name, or one would have none")
     return on_disk
 
 
@@ -98,41 +244,16 @@ def _input_reports(study: Study, files: Collection[str]) -> dict[str, Callable[[
     return reports
 
 
-def _built(study: Study, name: str, options: ExportOptions) -> BuiltFile:
-    """``build_file``, in which a failed Spark job fails this file for all cases and stops no other."""
-    try:
-        return build_file(study, name, options)
-    except (PySparkException, Py4JJavaError) as error:
-        logger.error("Cannot build %s", name, exc_info=error)
-        return BuiltFile(failures=[study.cases.selectExpr("case_id", f"{literal(str(error))} AS error")])
-
-
-def _written(files: Mapping[str, BuiltFile], output: Output) -> DataFrame:
-    """Write the pages. Per case and file, the result has its ``n_rows`` or its ``error``."""
-    outcomes = [
-        failed.selectExpr("case_id", f"{literal(name)} AS file_name", "error", "bigint(NULL) AS n_rows")
-        for name, file in files.items()
-        for failed in file.failures
-    ]
-    if pages := {name: reduce(DataFrame.union, file.pages) for name, file in files.items() if file.pages}:
-        outcomes.append(write_files(pages, output))
-    return reduce(DataFrame.unionByName, outcomes)
-
-
-def _statuses(study: Study, output: Output, optional: Collection[str], outcome: DataFrame) -> DataFrame:
-    status = f"""CASE WHEN error IS NOT NULL THEN 'failed'
-        WHEN n_rows IS NOT NULL THEN 'written'
-        WHEN {one_of("file_name", optional)} THEN 'stale'
-        ELSE 'kept' END"""
-    key = ["case_id", "file_name"]
-    present = list_files_of(study.cases, output.folder).join(outcome, key, "full")
-    return materialize(
-        present.selectExpr(*key, f"{status} AS status", "IF(error IS NULL, n_rows, NULL) AS n_rows", "error")
-    )
-
-
-def _hand_over(root: str, on_stale: Callable[[str], None], batches: Batches) -> Batches:
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def _hand_over(on_stale: Callable[[str], None], batches: Batches) -> Batches:
     for batch in batches:
-        for row in batch.to_pylist():
-            on_stale(f"{case_folder(root, row['case_id'])}/{row['file_name']}")
-        yield batch
+        rows = batch.to_pylist()
+        for row in rows:
+            if row["status"] == "stale":
+                on_stale(row["path"])
+                files, path = open_filesystem(row["path"])
+                row["status"] = "stale" if files.get_file_info(path).is_file else "removed"
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)

@@ -1,107 +1,85 @@
-"""Build a file for all cases at once, and let it fail only for the cases that are at fault."""
+"""Let a file fail only for the cases that are at fault, without building anything twice.
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+A value that a file cannot show would fail the Spark job, which serves all cases. Such values are found
+by rules and replaced by harmless ones. The job then runs once, and the files that the values would
+have spoilt are refused instead of written.
+"""
+
+from collections.abc import Collection, Iterator, Mapping
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridprep.functions.sql import literal
-from gridprep.plans.export.calendar_files import HOUR_INDEX
-from gridprep.plans.export.case_files import CaseFiles
+from gridprep.functions.cells import as_integer
+from gridprep.functions.sql import literal, one_of
+from gridprep.plans.export.case_files import files_reading
 from gridprep.plans.export.options import ExportOptions
-from gridprep.plans.sheets.settings import USABLE
+from gridprep.plans.sheets import registry
+from gridprep.plans.sheets.settings import SETTING_ROWS
 from gridprep.plans.study import Study
 
-# The SQLSTATE classes of errors that values cause: data exceptions, and program limits exceeded.
-_CAUSED_BY_VALUES = ("22", "54")
-
-_N_BLOCKS = "bigint(last_block) - first_block + 1"
-
-_DEMAND_FILES = ("block_demand.dat", "plant_outage_blocks.dat")
-_OVERRIDE_FILES = ("stage_costs.dat", "reservoir_bounds.dat", "soft_minimums.dat", "line_outage_blocks.dat")
-
-
-class _Expansion(NamedTuple):
-    """Input ``rows`` that some ``files`` expand, each into ``n_periods`` of a ``unit``."""
-
-    files: tuple[str, ...]
-    rows: Callable[[Study], DataFrame]
-    n_periods: str
-    unit: str
-
-
-_EXPANSIONS = (
-    _Expansion(
-        ("line_outage_blocks.dat",),
-        lambda study: study.block_ranges.where("sheet = 'line' AND entity IS NOT NULL"),
-        _N_BLOCKS,
-        "blocks",
-    ),
-    _Expansion(("plant_outage_blocks.dat",), lambda study: study.plant_outage_ranges, _N_BLOCKS, "blocks"),
-    _Expansion(
-        _DEMAND_FILES, lambda study: study.energy_targets.dropna(subset=["month_label", "start_date"]), "n_days", "days"
-    ),
-    _Expansion(
-        (*_DEMAND_FILES, *_OVERRIDE_FILES, "block_inflows.dat", HOUR_INDEX),
-        lambda study: study.stage_sheet.dropna(subset=["stage", "start_date"]),
-        "n_days",
-        "days",
-    ),
-    _Expansion(
-        ("scenario_index.dat", "simulation_openings.dat", "shared_openings.dat"),
-        lambda study: study.settings.where(USABLE),
-        "n_sims",
-        "items",
-    ),
-)
-
-
-@dataclass
-class BuiltFile:
-    """Tables of the ``pages`` of the cases that have the file, and of the ``case_id`` and ``error`` of the others."""
-
-    pages: list[DataFrame] = field(default_factory=list)
-    failures: list[DataFrame] = field(default_factory=list)
-
-
-def build_file(study: Study, name: str, options: ExportOptions) -> BuiltFile:
-    """Build one file, leaving out the cases that it cannot be built for.
-
-    Rows that would exhaust the cluster rather than raise an error are looked for first. If a value
-    still raises one, the range of cases is halved until those at fault stand alone. Errors of other
-    kinds, such as unreadable input, concern every case and are raised.
-    """
-    built = BuiltFile()
-    for oversized in _oversized(study, name, options.most_periods):
-        built.failures.append(oversized.join(study.cases, "case_id", "left_semi"))
-        study = study.narrowed(lambda table, cases=oversized: table.join(cases, "case_id", "left_anti"))
-    _build_or_halve(study, name, options, built)
-    return built
-
-
-def _oversized(study: Study, name: str, most_periods: int) -> Iterator[DataFrame]:
-    for files, rows, n_periods, unit in _EXPANSIONS:
-        if name in files:
-            excessive = rows(study).selectExpr("case_id", f"{n_periods} AS n").where(f"n > {most_periods:d}")
-            if not excessive.isEmpty():
-                error = f"concat('A row asks for ', `max(n)`, ' {unit}; most_periods is {most_periods}') AS error"
-                yield excessive.groupBy("case_id").max("n").selectExpr("case_id", error)
-
-
-def _build_or_halve(study: Study, name: str, options: ExportOptions, built: BuiltFile) -> None:
-    try:
-        built.pages.append(CaseFiles(study, options).pages(name))
-    except PySparkException as error:
-        if not (error.getSqlState() or "").startswith(_CAUSED_BY_VALUES):
-            raise
-        cases = study.cases.select("case_id")
-        low, median, high = cases.selectExpr("min(case_id)", "approx_percentile(case_id, 0.5)", "max(case_id)").first()
-        if low == high:
-            built.failures.append(cases.selectExpr("case_id", f"{literal(str(error))} AS error"))
-            return
-        middle = min(max(median, low), high - 1)
-        for half in (cases.where(f"case_id <= {middle}L"), cases.where(f"case_id > {middle}L")):
-            narrowed = study.narrowed(lambda table, kept=half: table.join(kept, "case_id", "left_semi"))
-            _build_or_halve(narrowed, name, options, built)
+# The simulator reads hours as 32-bit integers.
+MOST_DAYS = (2**31 - 1) // 24
+
+_IS_STAGE = "stage IS NOT NULL AND start_date IS NOT NULL AND n_days >= 1"
+_IS_PERIOD = "month_label IS NOT NULL AND start_date IS NOT NULL AND n_days >= 1"
+_ANY_DAY = "DATE '2000-01-01'"
+
+
+class Rule(NamedTuple):
+    """Rows of a ``table``, or of one ``sheet`` of it, that are ``faulty``, and the values that make them ``harmless``."""
+
+    table: str
+    sheet: str | None
+    faulty: str
+    harmless: Mapping[str, str]
+    problem: str
+
+    @property
+    def condition(self) -> str:
+        return f"{one_of('sheet', [self.sheet])} AND {self.faulty}" if self.sheet else self.faulty
+
+
+def defused(study: Study, options: ExportOptions) -> Study:
+    """The study with every faulty value replaced. No table is read for that."""
+
+    def defuse(name: str, table: DataFrame) -> DataFrame:
+        for rule in _rules(options):
+            if rule.table == name:
+                values = {c: F.expr(f"IF({rule.condition}, {value}, {c})") for c, value in rule.harmless.items()}
+                table = table.withColumns(values)
+        return table
+
+    return study.altered(defuse)
+
+
+def refusals(study: Study, names: Collection[str], options: ExportOptions) -> DataFrame:
+    """``case_id``, ``default_name`` and ``error`` of those of the named files that read a faulty row."""
+    found = (
+        study.table(rule.table)
+        .where(rule.condition)
+        .selectExpr("case_id", f"explode({literal(files)}) AS default_name", f"{literal(rule.problem)} AS error")
+        for rule in _rules(options)
+        if (files := [name for name in files_reading(rule.table, rule.sheet) if name in names])
+    )
+    none = study.spark.sql("SELECT 0L AS case_id, '' AS default_name, '' AS error WHERE false")
+    return reduce(DataFrame.union, found, none)
+
+
+def _rules(options: ExportOptions) -> Iterator[Rule]:
+    most = options.most_periods
+    most_days = MOST_DAYS if most is None else min(most, MOST_DAYS)
+    for table, counts, row in (("stages", _IS_STAGE, "A stage"), ("energy_targets", _IS_PERIOD, "A period")):
+        outside = f"{counts} AND year(start_date) NOT BETWEEN 1 AND 9999"
+        yield Rule(table, None, outside, {"start_date": _ANY_DAY}, f"{row} starts outside the years 1 to 9999")
+        yield Rule(table, None, f"{counts} AND n_days > {most_days}", {"n_days": "1"}, f"{row} has over {most_days} days")
+    if most is None:
+        return
+    for sheet in ("line", "plant"):
+        too_long = f"entity IS NOT NULL AND bigint(last_block) - first_block >= {most:d}"
+        yield Rule("block_ranges", sheet, too_long, {"last_block": "first_block"}, f"A range has over {most} blocks")
+    cell = f"row_no = {SETTING_ROWS['n_sims']} AND col_no = {registry.SETTINGS.last_col}"
+    too_many = f"{cell} AND {as_integer('cell_text')} > {most:d}"
+    yield Rule("sheet_cells", registry.SETTINGS.name, too_many, {"cell_text": "NULL"}, f"Over {most} simulations")

@@ -5,20 +5,16 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridprep.plans.catalogs import config
-from gridprep.plans.export import calendar_files, catalog_files, water_files
 from gridprep.plans.export.calendar_files import HOUR_INDEX
-from gridprep.plans.export.case_files import ALL_FILES, CaseFiles
+from gridprep.plans.export.case_files import ALL_FILES, CATALOG_FILES, WATER_RULE_FILES, CaseFiles
 from gridprep.plans.export.folders import export_files
 from gridprep.plans.export.options import DEFAULT_OPTIONS, ExportOptions
 from gridprep.plans.export.pages import write_and_number
-from gridprep.plans.scenarios import assignment
 from gridprep.plans.sheets.workbook import WorkbookNames, import_cells
 from gridprep.plans.study import Study
-from gridprep.plans.water import agreements
 from gridprep.sources.output import Output
 from gridprep.sources.tables import read_table
-from gridprep.sources.workspace import materialize, new_folder
+from gridprep.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
@@ -43,14 +39,37 @@ def export_all(
 ) -> DataFrame:
     """Turn every case with stages into its full folder of simulator files.
 
-    Returns the files written and the rows that each shows. Rejected cases, unknown names and
-    failed files are reported and stop nothing else; ``export_selected`` also returns the failed ones.
-    A rerun gives the same bytes. ``file_names`` renames files, and ``given`` supplies tables, such as
-    stored curves or edited runs, as in ``Study``.
+    Returns the finished files and the rows that each shows. Rejected cases, unknown names and files
+    that their own case's values rule out are reported and stop nothing else; any other failure is raised
+    at the end. A rerun skips what is finished and gives the same bytes. ``file_names`` renames files,
+    and ``given`` supplies tables, such as stored curves or edited runs, as in ``Study``.
     """
     study = Study(spark, folder, shared=True, given=given)
-    files = export_files(study, Output(spark, out_dir), ALL_FILES, options, file_names)
-    return files.where("status = 'written'").drop("default_name", "status")
+    files = export_files(study, Output(spark, out_dir), None, options, file_names)
+    return files.where("status = 'written'").select("case_id", "file_name", "n_rows")
+
+
+def refresh_folders(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    options: ExportOptions = DEFAULT_OPTIONS,
+    file_names: Mapping[str, str] | None = None,
+    given: Mapping[str, DataFrame] | None = None,
+    on_stale: Callable[[str], None] | None = None,
+) -> DataFrame:
+    """Make existing case folders equal to a fresh export, building only the files whose inputs have changed.
+
+    The folders' manifest tells which those are, and which files are missing, were edited or failed before.
+    Returns each file's ``status``: 'added', 'changed' or 'same', with ``n_rows``; 'failed'; or, if a fresh export
+    would not have it, 'removed' once ``on_stale`` has disposed of it and 'stale' until then.
+    ``inputs_changed`` tells whether any row of its case differs from the last whole export's.
+    """
+    study = Study(spark, folder, shared=True, given=given)
+    files = export_files(study, Output(spark, out_dir), None, options, file_names, on_stale)
+    return files.where("status <> 'kept'").selectExpr(
+        "case_id", "file_name", "inputs_changed", "nvl(change, status) AS status", "n_rows"
+    )
 
 
 def export_selected(
@@ -63,7 +82,7 @@ def export_selected(
     given: Mapping[str, DataFrame] | None = None,
     on_stale: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Refresh the ``requested`` files, and the hour index, in existing case folders.
+    """Build the ``requested`` files and the hour index afresh, in new or existing case folders.
 
     Requests go by default names, with or without '.dat'; unknown ones are ignored. See ``export_files``
     for the statuses returned, and for ``on_stale``, which disposes of optional files that have become empty.
@@ -74,7 +93,8 @@ def export_selected(
     chosen = {HOUR_INDEX, *map(files.get, requested)}
     names = [name for name in ALL_FILES if name in chosen]
     study = Study(spark, folder, shared=True, given=given)
-    return export_files(study, Output(spark, out_dir), names, options, file_names, on_stale).drop("default_name")
+    exported = export_files(study, Output(spark, out_dir), names, options, file_names, on_stale)
+    return exported.where("status <> 'removed'").select("case_id", "file_name", "status", "n_rows")
 
 
 def export_from_workbooks(
@@ -98,74 +118,82 @@ def export_from_workbooks(
     import_cells(cells, tables, output, sheet_names)
     given = {"curve_segments": read_table(spark, folder, "curve_segments") if curves is None else curves}
     study = Study(spark, tables, shared=True, given=given)
-    files = export_files(study, output, ALL_FILES, options, file_names)
+    files = export_files(study, output, None, options, file_names)
     output.report("cases_without_folder", cells.select("case_id").distinct().join(study.cases, "case_id", "left_anti"))
-    return files.where("status = 'written'").drop("status")
+    return files.where("status = 'written'").select("case_id", "default_name", "file_name", "n_rows")
 
 
-def _write_one(spark: SparkSession, out_dir: str | None, name: str, pages: DataFrame) -> DataFrame:
-    return write_and_number({name: pages}, Output(spark, out_dir)).drop("file_name")
+def _lines_of(
+    study: Study, names: Collection[str], cases: DataFrame, out_dir: str | None, options: ExportOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Write the files for the ``cases``, and return their numbered data lines, by ``file_name`` if there are several."""
+    files = {name: CaseFiles(study, options).text_file(name) for name in names}
+    lines = write_and_number(files, cases, Output(study.spark, out_dir))
+    return lines if len(names) > 1 else lines.drop("file_name")
 
 
-def file_lines(spark: SparkSession, folder: str, name: str, out_dir: str | None = None) -> DataFrame:
-    """Write one '.dat' file for every case with stages, and return its numbered data lines."""
-    return _write_one(spark, out_dir, name, CaseFiles(Study(spark, folder, shared=True)).pages(name))
+def file_lines(spark: SparkSession, folder: str, names: Collection[str], out_dir: str | None = None) -> DataFrame:
+    """Write some '.dat' files for every case with stages, and return their numbered data lines."""
+    study = Study(spark, folder, shared=True)
+    return _lines_of(study, names, study.cases, out_dir)
 
 
 def stage_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's stage calendar as fixed-width text."""
-    return file_lines(spark, folder, "stage_calendar.dat", out_dir)
+    return file_lines(spark, folder, ["stage_calendar.dat"], out_dir)
 
 
 def demand_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's block demand, with the buses that have none listed last."""
-    return file_lines(spark, folder, "block_demand.dat", out_dir)
+    return file_lines(spark, folder, ["block_demand.dat"], out_dir)
 
 
 def inflow_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's block inflows, all scenarios on one line."""
-    return file_lines(spark, folder, "block_inflows.dat", out_dir)
+    return file_lines(spark, folder, ["block_inflows.dat"], out_dir)
 
 
 def cost_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's stage costs, in catalog order."""
-    return file_lines(spark, folder, "stage_costs.dat", out_dir)
+    return file_lines(spark, folder, ["stage_costs.dat"], out_dir)
 
 
 def line_outage_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's line outages, in catalog order."""
-    return file_lines(spark, folder, "line_outage_blocks.dat", out_dir)
+    return file_lines(spark, folder, ["line_outage_blocks.dat"], out_dir)
 
 
 def plant_outage_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return each case's plant outages, followed by its shortage limits."""
-    return file_lines(spark, folder, "plant_outage_blocks.dat", out_dir)
+    return file_lines(spark, folder, ["plant_outage_blocks.dat"], out_dir)
 
 
 def opening_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the simulations' openings, for the cases with usable settings."""
-    stages = Study(spark, folder).usable_stages
-    cases = stages.where("stage = 1").select("case_id")
-    pages = calendar_files.opening_file(assignment.simulation_openings(stages), cases)
-    return _write_one(spark, out_dir, "simulation_openings.dat", pages)
+    study = Study(spark, folder, shared=True)
+    return _lines_of(study, ["simulation_openings.dat"], study.usable_stages.where("stage = 1"), out_dir)
+
+
+def catalog_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return, by ``file_name``, each case's catalogs of blocks, buses, lines and batteries."""
+    return file_lines(spark, folder, CATALOG_FILES, out_dir)
+
+
+def water_rule_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return, by ``file_name``, those of the five water rule files for which a case has rows."""
+    return file_lines(spark, folder, WATER_RULE_FILES, out_dir)
 
 
 def reservoir_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return, by ``file_name``, each case's reservoir bounds and soft minimums."""
-    files = CaseFiles(Study(spark, folder, shared=True))
-    pages = {name: files.pages(name) for name in ("reservoir_bounds.dat", "soft_minimums.dat")}
-    return write_and_number(pages, Output(spark, out_dir))
+    return file_lines(spark, folder, ["reservoir_bounds.dat", "soft_minimums.dat"], out_dir)
 
 
 def scenario_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return, by ``file_name``, the scenario index and shared openings of the cases with usable settings."""
-    stages = materialize(Study(spark, folder).usable_stages)
-    cases = stages.where("stage = 1").select("case_id")
-    files = {
-        "scenario_index.dat": calendar_files.scenario_file(assignment.scenario_index(stages), cases),
-        "shared_openings.dat": calendar_files.shared_opening_file(assignment.shared_openings(stages), cases),
-    }
-    return write_and_number(files, Output(spark, out_dir))
+    study = Study(spark, folder, shared=True)
+    cases = study.usable_stages.where("stage = 1")
+    return _lines_of(study, ["scenario_index.dat", "shared_openings.dat"], cases, out_dir)
 
 
 def plant_file_lines(
@@ -173,21 +201,11 @@ def plant_file_lines(
 ) -> DataFrame:
     """Write and return the plant catalog, with reservoir volumes, of every case that has one."""
     study = Study(spark, folder)
-    pages = catalog_files.plant_file(
-        config.plant_config(study.plants, study.curves),
-        config.reservoir_config(study.plants, study.curves),
-        study.plants.select("case_id").distinct(),
-        single_bus,
-    )
-    return _write_one(spark, out_dir, "plant_config.dat", pages)
+    cases = study.plants.select("case_id").distinct()
+    return _lines_of(study, ["plant_config.dat"], cases, out_dir, ExportOptions(single_bus=single_bus))
 
 
 def agreement_file_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write and return, by ``file_name``, the irrigation agreements of every case that has any."""
-    cells = Study(spark, folder).cells
-    cases = materialize(cells.select("case_id").distinct())
-    files = {
-        "agreement_a.dat": water_files.first_agreement_file(agreements.first_agreement(cells), cases),
-        "agreement_b.dat": water_files.second_agreement_file(agreements.second_agreement(cells), cases),
-    }
-    return write_and_number(files, Output(spark, out_dir))
+    study = Study(spark, folder)
+    return _lines_of(study, ["agreement_a.dat", "agreement_b.dat"], study.cells.select("case_id").distinct(), out_dir)

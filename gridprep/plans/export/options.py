@@ -22,7 +22,8 @@ class ExportOptions:
         single_bus: Every plant is connected to bus 1.
         corrected_demand: Demand includes the planners' corrections.
         omit_water_rules: Extractions, spills, and efficiency, seepage and power curves are left out.
-        most_periods: A file fails for a case in which one row asks for more days, blocks or openings.
+        most_periods: If set, a guard against typing errors: a case in which one row asks for more days,
+            blocks or simulations is refused the files that read that row.
     """
 
     four_week: bool = False
@@ -36,7 +37,7 @@ class ExportOptions:
     single_bus: bool = False
     corrected_demand: bool = False
     omit_water_rules: bool = False
-    most_periods: int = 1_000_000
+    most_periods: int | None = None
 
     def __post_init__(self) -> None:
         if self.conditioned and self.monthly_programme:

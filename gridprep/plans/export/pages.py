@@ -2,30 +2,38 @@
 
 A page is a short stretch of lines with its place in the file as sort columns. Nulls sort first,
 which puts a file's header before its sections and a section's heading before its rows. A line
-that starts with '#' is a comment. The header's ``n_rows`` counts the rows that the file shows.
+that starts with '#' is a comment.
 
 A page holds its lines as ``runs``, each some ``starts`` with a common ``ending``. Text that recurs on
 many lines is thus stored and sorted once, and spelt out only by the task that writes it.
+
+Each file's rows become pages in a job of their own, and all go to one ``PageTable``. Headers and
+headings show counts, so they are made afterwards from that table, for all its files at once.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gridprep.functions.sql import array_of, exprs, literal
-from gridprep.operators.joins import look_up
-from gridprep.operators.ordering import in_sorted_ranges, number_rows, with_position
-from gridprep.sources.case_folders import raise_on_error, write_case_files
+from gridprep.functions.sql import array_of, exprs, literal, one_of
+from gridprep.operators.joins import look_up, parallelism
+from gridprep.operators.ordering import number_rows
+from gridprep.sources.case_folders import FILE, raise_on_error, write_case_files
 from gridprep.sources.output import Output
-from gridprep.sources.workspace import materialize
+from gridprep.sources.workspace import materialize, new_folder, remove_own_folder
+
+# A page holds the rows of at most this many neighbouring values of the leading sort key, and of fewer
+# where their lines would pass PAGE_BYTES.
+PAGE_KEYS = 256
+PAGE_BYTES = 32 << 10
 
-# A page holds the rows of 2^PAGE_BITS neighbouring values of the leading sort key.
-PAGE_BITS = 8
+# Pages compress far too well for Parquet's own limit to keep a row group small once it is read.
+ROW_GROUP_PAGES = 512
 
 _PLACE = {"part": "int", "rank": "bigint", "name": "string", "page": "bigint"}
-_FILE = ["case_id", "file_name"]
 _LINES = "flatten(transform(runs, run -> IF(run.ending = '', run.starts, transform(run.starts, s -> s || run.ending))))"
 _PAGE_TEXT = rf"array_join({_LINES}, '\n') AS line_text"
 
@@ -34,8 +42,9 @@ _PAGE_TEXT = rf"array_join({_LINES}, '\n') AS line_text"
 class Sections:
     """How a file groups its rows.
 
-    Sections are ordered by ``part``, ``rank`` and ``name``. Their ``heading`` lines may use the
-    ``shown`` columns, which are constant within a section, and ``n_printed``.
+    Sections are ordered by ``part``, ``rank`` and ``name``. Their ``heading`` lines may use ``part``, the
+    ``shown`` columns, which are constant within a section, ``n_printed`` and the file's facts. The ``titles``
+    open their parts, even empty ones.
     """
 
     heading: Sequence[str] = ()
@@ -43,11 +52,31 @@ class Sections:
     part: str = "0"
     rank: str = "0"
     name: str = "''"
+    titles: Mapping[int, str] = field(default_factory=dict)
 
 
 ONE_SECTION = Sections()
 
 
+@dataclass(frozen=True)
+class Frame:
+    """What goes around a file's rows, and the ``counts`` and ``facts`` that it may show."""
+
+    header: Sequence[str]
+    sections: Sections
+    counts: Sequence[str]
+    facts: Sequence[str]
+    optional: bool
+
+
+@dataclass(frozen=True)
+class TextFile:
+    """A file of every case: the pages of its rows, with a row of facts per case if it has any, and its frame."""
+
+    body: DataFrame
+    frame: Frame
+
+
 def comment(text: str) -> str:
     """A comment line. The simulator skips lines by position, so none may be added or left out."""
     return literal(f"# {text}")
@@ -55,104 +84,158 @@ def comment(text: str) -> str:
 
 def text_file(
     rows: DataFrame,
-    cases: DataFrame,
     header: Sequence[str],
     detail: Sequence[str] | str,
     order: Sequence[str],
     sections: Sections = ONE_SECTION,
     counts: Mapping[str, str] | None = None,
+    facts: DataFrame | None = None,
     optional: bool = False,
     ending: str | None = None,
-) -> DataFrame:
-    """The pages of one file for each of the ``cases``, or if ``optional`` for those with rows.
+    line_bytes: str = "1",
+) -> TextFile:
+    """Describe a file that every case gets or, if ``optional``, every case with rows.
 
     Each row gives the non-null ones of its ``detail`` lines, in the ``order`` of integer keys. With an
-    ``ending``, ``detail`` is an array of the starts of lines that all end in that text. The
-    ``header`` lines may use the columns of ``cases``, ``n_sections``, and the sums over the case's
-    rows named in ``counts``, among which ``n_rows`` by default counts the rows.
+    ``ending``, ``detail`` is an array of the starts of lines that all end in that text. A file whose lines
+    can be long gives their rough ``line_bytes``, which must not fall within a section.
 
-    The pages are computed here, so that a file which cannot be built fails on its own.
+    The ``header`` lines may use ``n_sections`` and the sums over the case's rows named in ``counts``, among
+    which ``n_rows`` by default counts the rows. Header and headings may use the ``facts``, further integers
+    per case, which are 0 where missing. They never meet the rows.
     """
     counts = {"n_rows": "1", "n_printed": "int(run.starts[0] IS NOT NULL)", **(counts or {})}
-    section = ["case_id", "part", "rank", "name", *sections.shown]
     in_order = f"sort_array(collect_list(struct({', '.join(order)}, run))).run"
     run = _run(detail, ending) if ending else _run(array_of(detail))
     runs = in_order if ending else _one_run(f"flatten({in_order}.starts)")
-    body = materialize(
-        rows.selectExpr(
-            "*",
-            f"{sections.part} AS part",
-            f"{sections.rank} AS rank",
-            f"{sections.name} AS name",
-            f"shiftright({order[0]}, {PAGE_BITS}) AS page",
-            f"{run} AS run",
-        )
-        .groupBy(*section, "page")
+    page_keys = f"greatest(least({PAGE_BYTES} div greatest({line_bytes}, 1), {PAGE_KEYS}), 1)"
+    places = (sections.part, sections.rank, sections.name, f"{order[0]} - pmod({order[0]}, {page_keys})")
+    place = (f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in zip(places, _PLACE.items(), strict=True))
+    body = (
+        rows.selectExpr("*", *place, f"{run} AS run")
+        .groupBy("case_id", *_PLACE, *sections.shown)
         .agg(*exprs(f"{runs} AS runs", *(f"sum({value}) AS {name}" for name, value in counts.items())))
     )
-    sums = exprs(*(f"sum({name}) AS {name}" for name in counts))
-    headings = body.groupBy(*section).agg(*sums) if sections.heading else body
-    totals = headings.groupBy("case_id").agg(*exprs("count(*) AS n_sections"), *sums)
-    heads = cases.join(totals, "case_id", "inner" if optional else "left")
-    frame = pages_of(heads.fillna(0, ["n_sections", *counts]), array_of(header), "n_rows")
-    if sections.heading:
-        frame = frame.union(pages_of(headings, array_of(sections.heading)))
-    return materialize(frame).union(_placed(body.where("size(runs[0].starts) > 0"), "runs"))
+    if facts is not None:
+        body = body.unionByName(facts, allowMissingColumns=True)
+    fact_names = [] if facts is None else facts.drop("case_id").columns
+    return TextFile(body, Frame(header, sections, list(counts), fact_names, optional))
+
+
+class PageTable:
+    """The pages of some files, in a new folder of the shared one. Leaving its ``with`` block removes that folder."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark)
+        self._files: dict[str, tuple[Frame, StructType]] = {}
+
+    def __enter__(self) -> "PageTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        remove_own_folder(self._spark, self._folder)
+
+    def add(self, file_name: str, file: TextFile) -> None:
+        """Compute and store the pages of a file's rows. Several threads may add files at once."""
+        pages = file.body.withColumn("file_name", F.lit(file_name))
+        pages.write.option("parquet.block.row.count.limit", ROW_GROUP_PAGES).parquet(self._folder_of(file_name))
+        self._files[file_name] = file.frame, pages.schema
+
+    def framed(self, file_names: Iterable[str], wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Complete some of the added files for the ``wanted`` pairs of ``case_id`` and ``file_name``.
+
+        Returns all pages in global order, among them those of unwanted cases, and the ``n_rows`` of each
+        wanted file that is to exist.
+        """
+        frames = {name: self._files[name][0] for name in file_names}
+        fields = {column.name: column for name in frames for column in self._files[name][1]}
+        stored = self._spark.read.schema(StructType(list(fields.values()))).parquet(*map(self._folder_of, frames))
+        counts = _each_once(frame.counts for frame in frames.values())
+        facts = stored.where("part IS NULL").select(*FILE, *_each_once(frame.facts for frame in frames.values()))
+        body, sums = stored.where("part IS NOT NULL"), exprs(*(f"sum({name}) AS {name}" for name in counts))
+        shown = _each_once(frame.sections.shown for frame in frames.values())
+        sections = body.groupBy(*FILE, "part", "rank", "name", *shown).agg(*sums)
+
+        totals = sections.groupBy(*FILE).agg(F.count("*").alias("n_sections"), *sums)
+        required = one_of("file_name", (name for name, frame in frames.items() if not frame.optional))
+        heads = wanted.where(one_of("file_name", frames)).select(*FILE).join(totals, FILE, "left")
+        heads = materialize(heads.where(f"n_sections > 0 OR {required}").join(facts, FILE, "left").fillna(0))
+        tops = _by_file({name: _tops(frame) for name, frame in frames.items()})
+        pages = _placed(body.where("size(runs[0].starts) > 0"), "runs")
+        pages = pages.union(_placed(heads.selectExpr(*FILE, f"inline({tops})"), _one_run("lines")))
+        if headings := {name: array_of(f.sections.heading) for name, f in frames.items() if f.sections.heading}:
+            headed = look_up(sections.where(one_of("file_name", headings)), facts, FILE, "left")
+            pages = pages.union(_placed(headed.fillna(0, facts.columns), _one_run(_by_file(headings))))
+        order = [*FILE, *_PLACE]
+        in_order = pages.repartitionByRange(parallelism(pages), *order).sortWithinPartitions(*order)
+        return in_order, heads.select(*FILE, "n_rows")
+
+    def _folder_of(self, file_name: str) -> str:
+        return f"{self._folder}/{file_name.encode().hex()}"
+
+
+def write_pages(pages: DataFrame, files: DataFrame, output: Output) -> DataFrame:
+    """Write what ``PageTable.framed`` gives. Returns the result of ``write_case_files``, with ``n_rows``."""
+    return write_case_files(pages.selectExpr(*FILE, _PAGE_TEXT), output.folder, only=files)
+
+
+def write_files(files: Mapping[str, TextFile], cases: DataFrame, output: Output) -> None:
+    """Write the named files for the ``cases``."""
+    with PageTable(output.spark) as table:
+        raise_on_error(write_pages(*_all_framed(table, files, cases), output))
+
+
+def write_and_number(files: Mapping[str, TextFile], cases: DataFrame, output: Output) -> DataFrame:
+    """As ``write_files``, and return the files' lines other than comments, numbered from 1.
+
+    One sort serves both the writing and the numbering.
+    """
+    with PageTable(output.spark) as table:
+        pages, sizes = _all_framed(table, files, cases)
+        pages = materialize(pages.select(*FILE, "runs", F.monotonically_increasing_id().alias("position")))
+    raise_on_error(write_pages(pages, sizes, output))
 
+    def data(lines: str) -> str:
+        return f"filter({lines}, line -> line NOT LIKE '#%')"
 
-def of_cases(rows: DataFrame, cases: DataFrame) -> DataFrame:
-    """Drop the rows of other cases, from a table that does not already follow the calendar."""
-    return look_up(rows, cases, ["case_id"], "left_semi")
+    counted = look_up(pages, sizes, FILE, "left_semi").selectExpr("*", f"size({data('flatten(runs.starts)')}) AS n")
+    return (
+        number_rows(counted, FILE, "last_no", "position", weight="n")
+        .selectExpr(*FILE, "last_no - n + 1 AS first_no", f"posexplode({data(_LINES)}) AS (i, line_text)")
+        .selectExpr(*FILE, "first_no + i AS line_no", "line_text")
+    )
 
 
-def pages_of(rows: DataFrame, lines: str, n_rows: str = "NULL") -> DataFrame:
-    """One page per row, with the non-null ones of the array ``lines``, placed by the sort columns that it has."""
-    return _placed(rows, _one_run(lines), n_rows)
+def _all_framed(table: PageTable, files: Mapping[str, TextFile], cases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    for name, file in files.items():
+        table.add(name, file)
+    return table.framed(files, cases.selectExpr("case_id", f"explode({literal(list(files))}) AS file_name"))
 
 
-def _run(starts: str, ending: str = "''") -> str:
-    return f"named_struct('starts', {starts}, 'ending', {ending})"
+def _tops(frame: Frame) -> str:
+    """The header, and the title of each part, as an array of their ``part`` and ``lines``."""
+    tops = {None: frame.header, **{part: [title] for part, title in frame.sections.titles.items()}}
+    return array_of(f"struct(int({literal(part)}) AS part, {array_of(lines)} AS lines)" for part, lines in tops.items())
 
 
-def _one_run(lines: str) -> str:
-    return f"array({_run(f'array_compact({lines})')})"
+def _by_file(values: Mapping[str, str]) -> str:
+    return f"CASE file_name {' '.join(f'WHEN {literal(name)} THEN {value}' for name, value in values.items())} END"
 
 
-def _placed(rows: DataFrame, runs: str, n_rows: str = "NULL") -> DataFrame:
-    given = rows.columns
-    place = (f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in _PLACE.items())
-    return rows.selectExpr("case_id", *place, f"{runs} AS runs", f"bigint({n_rows}) AS n_rows")
+def _each_once(lists: Iterable[Sequence[str]]) -> list[str]:
+    return list(dict.fromkeys(name for names in lists for name in names))
 
 
-def write_files(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
-    """Write the named files into the case folders.
-
-    Returns ``case_id``, ``file_name``, ``n_rows`` and the ``error``, if any, of each.
-    """
-    pages = _stacked(files)
-    ordered = in_sorted_ranges(pages, [*_FILE, *_PLACE]).selectExpr(*_FILE, _PAGE_TEXT)
-    sizes = pages.where("n_rows IS NOT NULL").select(*_FILE, "n_rows")
-    return write_case_files(ordered, output.folder).join(sizes, _FILE)
-
+def _run(starts: str, ending: str = "''") -> str:
+    return f"named_struct('starts', {starts}, 'ending', {ending})"
 
-def write_and_number(files: Mapping[str, DataFrame], output: Output) -> DataFrame:
-    """Write the named files, and return their lines other than comments, numbered from 1."""
-    raise_on_error(write_files(files, output))
 
-    def data(lines: str) -> str:
-        return f"filter({lines}, line -> line NOT LIKE '#%')"
-
-    # Pages are numbered from their line counts alone, so their text is not sorted again.
-    pages = _stacked(files).selectExpr("*", f"struct({', '.join(_PLACE)}) AS place")
-    sizes = pages.selectExpr("*", f"size({data('flatten(runs.starts)')}) AS n_lines").drop("runs")
-    positioned = with_position(sizes, [*_FILE, *_PLACE], [*_FILE, "place", "n_lines"])
-    return (
-        pages.join(number_rows(positioned, _FILE, "last_no", "position", weight="n_lines"), [*_FILE, "place"], "left")
-        .selectExpr(*_FILE, "last_no - n_lines + 1 AS first_no", f"posexplode({data(_LINES)}) AS (i, line_text)")
-        .selectExpr(*_FILE, "first_no + i AS line_no", "line_text")
-    )
+def _one_run(lines: str) -> str:
+    return f"array({_run(f'array_compact({lines})')})"
 
 
-def _stacked(files: Mapping[str, DataFrame]) -> DataFrame:
-    named = (pages.selectExpr("*", f"{literal(name)} AS file_name") for name, pages in files.items())
-    return reduce(DataFrame.union, named)
+def _placed(rows: DataFrame, runs: str) -> DataFrame:
+    given = rows.columns
+    place = (f"CAST({c if c in given else 'NULL'} AS {kind}) AS {c}" for c, kind in _PLACE.items())
+    return rows.selectExpr(*FILE, *place, f"{runs} AS runs")

@@ -8,44 +8,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.operators.joins import spread
-from gridprep.sources.case_folders import Batches, case_folder, list_case_files, list_files_of
-from gridprep.sources.filesystem import is_folder, open_filesystem, qualified
+from gridprep.sources.case_folders import FILE, Batches, case_folder, list_files_of
+from gridprep.sources.case_index import CaseIndex
+from gridprep.sources.filesystem import existing_folder, open_filesystem
 
 RANGE_BYTES = 32 << 20
 
-_FILE = ["case_id", "file_name"]
-
 
 def reconcile_folders(
-    spark: SparkSession, actual: str, expected: str, cases: DataFrame | None = None, range_bytes: int = RANGE_BYTES
+    spark: SparkSession, actual: str, expected: str, relist: bool = False, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
     """Mark every file under ``actual`` as 'equal', 'different' or 'absent' from ``expected``.
 
     Files of different sizes are never opened. The others are compared in ranges of
-    ``range_bytes``, which spreads a large file over many tasks. With ``cases``, only their folders
-    are visited, which spares the one step that a single task must do: listing the two roots.
+    ``range_bytes``, which spreads a large file over many tasks. The cases come from the index that
+    every export keeps, so no task lists a root. Only if ``actual`` has no sealed index, or with ``relist``,
+    one task lists its case folders.
     """
-    roots = [qualified(spark, root) for root in (actual, expected)]
-    for root in roots:
-        if not is_folder(root):
-            raise NotADirectoryError(root)
+    roots = [existing_folder(spark, root) for root in (actual, expected)]
+    cases = CaseIndex(roots[0]).case_ids(spark, relist)
     produced, wanted = (
-        (list_case_files(spark, root) if cases is None else list_files_of(cases, root)).withColumnRenamed("size", size)
+        list_files_of(cases, root).selectExpr(*FILE, f"size AS {size}")
         for root, size in zip(roots, ("actual_bytes", "expected_bytes"))
     )
     offsets = f"IF(actual_bytes = expected_bytes, sequence(0, actual_bytes, {range_bytes}), NULL)"
-    ranges = produced.join(wanted.hint("merge"), _FILE, "left").selectExpr(
+    ranges = produced.join(wanted.hint("merge"), FILE, "left").selectExpr(
         "*", f"explode_outer({offsets}) AS offset"
     )
-    compared = spread(ranges, *_FILE, "offset").mapInArrow(
+    compared = spread(ranges, *FILE, "offset").mapInArrow(
         partial(_compare_ranges, roots, range_bytes), ranges.withColumn("same", F.lit(False)).schema
     )
     status = """CASE WHEN expected_bytes IS NULL THEN 'absent'
         WHEN bool_and(same) THEN 'equal' ELSE 'different' END"""
     return (
-        compared.groupBy(*_FILE, "actual_bytes", "expected_bytes")
+        compared.groupBy(*FILE, "actual_bytes", "expected_bytes")
         .agg(F.expr(f"{status} AS status"))
-        .select(*_FILE, "status", "actual_bytes", "expected_bytes")
+        .select(*FILE, "status", "actual_bytes", "expected_bytes")
     )
 
 

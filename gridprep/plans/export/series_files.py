@@ -19,8 +19,8 @@ from gridprep.functions.text import (
     whole,
 )
 from gridprep.operators.joins import look_up, spread
-from gridprep.plans.catalogs.entities import IS_RESERVOIR, complete_lines, plants_by_name
-from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
+from gridprep.plans.catalogs.entities import IS_RESERVOIR, plants_by_name
+from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 
 _ROW_COUNT = whole("n_printed", 6, 2)
 
@@ -37,67 +37,64 @@ def _with_catalog_seq(rows: DataFrame, catalog: DataFrame, name: str) -> DataFra
     return rows.join(catalog.select("case_id", name, "seq"), ["case_id", name], "left")
 
 
-def demand_file(demand: DataFrame, buses: DataFrame, cases: DataFrame) -> DataFrame:
+def demand_file(demand: DataFrame, buses: DataFrame) -> TextFile:
     """Demand by bus and block, then the catalog's other buses with a count of 0."""
-    last_blocks = demand.groupBy("case_id").agg(F.max("block").alias("last_block"))
-    listed = of_cases(buses.where("bus IS NOT NULL"), cases)
-    idle = (
-        listed.groupBy("case_id", "bus")
-        .agg(F.min("seq").alias("seq"))
-        .join(demand.select("case_id", "bus").distinct(), ["case_id", "bus"], "left_anti")
-    )
-    rows = look_up(demand, last_blocks, ["case_id"]).unionByName(idle, allowMissingColumns=True)
+    listed = buses.where("bus IS NOT NULL")
+    loaded = demand.groupBy("case_id", "bus").agg(F.max("block").alias("last_block"))
+    idle = listed.groupBy("case_id", "bus").agg(F.min("seq").alias("seq")).join(loaded, ["case_id", "bus"], "left_anti")
+    last_blocks = loaded.groupBy("case_id").agg(F.max("last_block").alias("last_block"))
     bus_counts = listed.groupBy("case_id").agg(F.count("*").alias("n_buses"))
-    *heading, columns = _heading("bus", "nvl(string(last_block), ' 0 ')", "Month Block  Demand")
+    *heading, columns = _heading("bus", "IF(n_printed > 0, string(last_block), ' 0 ')", "Month Block  Demand")
     detail = joined(whole("nvl(hydro_month, 0)", 5, 2), whole("block", 7, 3), fixed("mw", 10, 2))
     return text_file(
-        rows,
-        cases.join(bus_counts, "case_id", "left"),
-        header=[comment("Demand per bus"), comment("Buses"), whole("nvl(n_buses, 0)")],
+        demand.unionByName(idle, allowMissingColumns=True),
+        header=[comment("Demand per bus"), comment("Buses"), whole("n_buses")],
         detail=[f"IF(block IS NULL, NULL, {detail})"],
         order=["block"],
         sections=Sections(
             [*heading, f"IF(n_printed > 0, {columns}, NULL)"],
-            shown=["bus", "last_block"],
+            shown=["bus"],
             part="IF(block IS NULL, 1, 0)",
             rank="nvl(bus_rank, seq)",
         ),
         counts={"n_rows": "int(block IS NOT NULL)"},
+        facts=last_blocks.join(bus_counts, "case_id", "full"),
     )
 
 
-def inflow_file(stage_flows: DataFrame, settings: DataFrame, cases: DataFrame) -> DataFrame:
+def inflow_file(stage_flows: DataFrame, settings: DataFrame) -> TextFile:
     """Flows by plant and block, all scenarios on a line. A stage's flows are formatted and stored once."""
     header = [
         comment("Inflows per block"),
         comment("Plants, scenarios"),
-        joined(whole("n_sections", 5), gap(41), whole("nvl(n_scenarios, 0)")),
+        joined(whole("n_sections", 5), gap(41), whole("n_scenarios")),
     ]
     heading = _heading("plant", whole("n_printed", 3, 3), "Month Block  Flows")
     start = joined(gap(2), whole("hydro_month", 3, 3), gap(5), whole("block", 3, 3))
     return text_file(
         stage_flows,
-        cases.join(settings, "case_id", "left"),
         header,
         detail=f"transform(sequence(first_block, last_block), block -> {start})",
         ending=each("flows", fixed("item", 8, 2)),
         order=["first_block"],
         sections=Sections(heading, shown=["plant", "lane"], rank="seq", name="plant"),
         counts={"n_rows": "n_blocks", "n_printed": "n_blocks"},
+        facts=settings.select("case_id", "n_scenarios"),
+        line_bytes="8L * size(scenarios)",
     )
 
 
-def cost_file(stage_costs: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
+def cost_file(stage_costs: DataFrame, plants: DataFrame) -> TextFile:
     """Variable costs by plant, in catalog order, and stage."""
-    rows = _with_catalog_seq(of_cases(stage_costs, cases), plants_by_name(plants), "plant")
+    rows = _with_catalog_seq(stage_costs, plants_by_name(plants), "plant")
     detail = joined(
         whole("hydro_month", 5, 2), whole("stage", 8, 3), fixed("unit_cost", 10, 1, zero_fill=5)
     )
     sections = Sections(_heading("plant", _ROW_COUNT, "Month Stage  Cost"), ["plant"], rank="seq")
-    return text_file(rows, cases, _header("Variable costs", "Plants"), [detail], ["stage"], sections)
+    return text_file(rows, _header("Variable costs", "Plants"), [detail], ["stage"], sections)
 
 
-def reservoir_file(bounds: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
+def reservoir_file(bounds: DataFrame, plants: DataFrame) -> TextFile:
     """Volume bounds by reservoir, in catalog order, and stage."""
     rows = _with_catalog_seq(bounds, plants_by_name(plants, IS_RESERVOIR), "plant")
     detail = joined(
@@ -108,10 +105,10 @@ def reservoir_file(bounds: DataFrame, plants: DataFrame, cases: DataFrame) -> Da
     )
     heading = _heading("plant", whole("n_printed", 6), "Month   Stage    Minimum    Maximum")
     header = _header("Reservoir bounds", "Reservoirs")
-    return text_file(rows, cases, header, [detail], ["stage"], Sections(heading, ["plant"], rank="seq"))
+    return text_file(rows, header, [detail], ["stage"], Sections(heading, ["plant"], rank="seq"))
 
 
-def soft_minimum_file(minimums: DataFrame, spans: DataFrame, plants: DataFrame, cases: DataFrame) -> DataFrame:
+def soft_minimum_file(minimums: DataFrame, spans: DataFrame, plants: DataFrame, cases: DataFrame) -> TextFile:
     """Soft minimums by reservoir, in catalog order, and stage.
 
     Reservoirs whose override ``spans`` end before their case starts come last, in the sheet's order.
@@ -122,7 +119,6 @@ def soft_minimum_file(minimums: DataFrame, spans: DataFrame, plants: DataFrame,
     heading = _heading("plant", _ROW_COUNT, " Stage    Minimum    Penalty")
     return text_file(
         _with_catalog_seq(minimums, catalog, "plant").join(expired, ["case_id", "plant"], "left"),
-        cases,
         header=[comment("Soft reservoir minimums"), comment("Reservoirs"), joined(whole("n_sections", 2), gap(1))],
         detail=[f"IF(stage = 0, NULL, {detail})"],
         order=["stage"],
@@ -130,28 +126,27 @@ def soft_minimum_file(minimums: DataFrame, spans: DataFrame, plants: DataFrame,
     )
 
 
-def line_outage_file(outage_blocks: DataFrame, grid_lines: DataFrame, cases: DataFrame) -> DataFrame:
+def line_outage_file(outage_blocks: DataFrame) -> TextFile:
     """Line limits by line and block: in catalog order, then the unknown names by name."""
     detail = joined(
         whole("block", 6, 3), fixed("limit_ab", 18, 1), fixed("limit_ba", 11, 1), flag("operative", 10)
     )
     return text_file(
-        _with_catalog_seq(outage_blocks, complete_lines(grid_lines), "line_name"),
-        cases,
+        outage_blocks,
         header=_header("Line outages", "Lines"),
         detail=[f"IF(origin IS NULL, NULL, {detail})"],
         order=["block"],
         sections=Sections(
             _heading("line_name", _ROW_COUNT, "Block        Limit A-B  Limit B-A Operative"),
             shown=["line_name"],
-            part="IF(seq IS NULL, 1, 0)",
-            rank="seq",
+            part="IF(catalog_seq IS NULL, 1, 0)",
+            rank="catalog_seq",
             name="line_name",
         ),
     )
 
 
-def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame, cases: DataFrame) -> DataFrame:
+def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame) -> TextFile:
     """Power limits: plants in spreadsheet name order, then unserved-energy units in catalog order."""
 
     def line(month_width: int, *powers: str) -> str:
@@ -190,4 +185,4 @@ def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame, cases: Data
     header = _header("Plant outages", "Plants")
     # Pass and block form one key, so that a page never holds more than one pass.
     order = ["shiftleft(bigint(pass_no), 33) + block", "seq"]
-    return text_file(plants.unionByName(units), cases, header, ["text"], order, sections)
+    return text_file(plants.unionByName(units), header, ["text"], order, sections)

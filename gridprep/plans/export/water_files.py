@@ -3,14 +3,15 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridprep.functions.sql import literal, one_of, translated
-from gridprep.functions.text import each, fixed, gap, joined, left_aligned, quoted, shortest, whole
-from gridprep.plans.export.pages import Sections, comment, of_cases, text_file
+from gridprep.functions.text import MISSING, each, finely_fixed, gap, joined, left_aligned, plain, quoted, shortest, whole
+from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 from gridprep.plans.water.agreements import FIRST, SECOND
 
 _SEGMENT = joined(
-    left_aligned(fixed("volume", 1, 1), 9), fixed("slope", 15, 9), fixed("intercept", 15, 9)
+    left_aligned(finely_fixed("volume", 1, 1), 9), finely_fixed("slope", 15, 9), finely_fixed("intercept", 15, 9)
 )
 
 # In the first agreement, two tables follow a count and are left out when it is 0. The one forced
@@ -26,6 +27,10 @@ def _header(title: str, count: str = "n_rows") -> list[str]:
     return [comment(title), comment("Entries"), whole(count)]
 
 
+def _name(column: str, n_spaces: int = 0) -> str:
+    return joined(quoted(f"nvl({column}, '{MISSING}')"), gap(n_spaces))
+
+
 def _labelled(fields: Mapping[str, str]) -> list[str]:
     """Each field on a line of its own, under a comment."""
     return [line for label, field in fields.items() for line in (comment(label), field)]
@@ -35,78 +40,79 @@ def _only_if(condition: str, lines: Sequence[str]) -> list[str]:
     return [f"IF({condition}, {line}, NULL)" for line in lines]
 
 
-def _sheet_file(rows: DataFrame, cases: DataFrame, title: str, fields: Mapping[str, str]) -> DataFrame:
+def _sheet_file(rows: DataFrame, title: str, fields: Mapping[str, str]) -> TextFile:
     detail = _labelled(fields)
-    return text_file(of_cases(rows, cases), cases, _header(title), detail, ["row_no"], optional=True)
+    return text_file(rows, _header(title), detail, ["row_no"], optional=True)
 
 
-def extraction_file(limits: DataFrame, cases: DataFrame) -> DataFrame:
+def extraction_file(limits: DataFrame) -> TextFile:
     """Each extraction's plant, flow and receiving plant."""
     fields = {
-        "Plant": quoted("plant"),
-        "Most extraction (m3/s)": shortest("max_flow"),
-        "Downstream plant": quoted("downstream"),
+        "Plant": _name("plant", 25),
+        "Most extraction (m3/s)": plain("max_flow"),
+        "Downstream plant": _name("downstream"),
     }
-    return _sheet_file(limits, cases, "Water extractions", fields)
+    return _sheet_file(limits, "Water extractions", fields)
 
 
-def spill_file(rules: DataFrame, cases: DataFrame) -> DataFrame:
+def spill_file(rules: DataFrame) -> TextFile:
     """Each reservoir's spill volume and cost."""
     fields = {
-        "Reservoir": quoted("plant"),
-        "Spill volume (dam3)": shortest("volume"),
-        "Spill cost": shortest("spill_cost"),
+        "Reservoir": _name("plant"),
+        "Spill volume (dam3)": plain("volume"),
+        "Spill cost": plain("spill_cost"),
     }
-    return _sheet_file(rules, cases, "Reservoir spills", fields)
+    return _sheet_file(rules, "Reservoir spills", fields)
 
 
-def efficiency_file(segments: DataFrame, cases: DataFrame) -> DataFrame:
-    """Each reservoir's mean efficiency and its single linear segment."""
-    scale = "IF(scale_factor IS NULL, '     nan', replace(format_string('%9.1E', scale_factor), '+'))"
+def efficiency_file(segments: DataFrame) -> TextFile:
+    """Each reservoir's mean efficiency and its single linear segment. The header counts plants, not rows."""
+    scale = "IF(scale_factor IS NULL, '      NAN', replace(format_string('%9.1E', scale_factor + 0D), '+'))"
     fields = {
-        "Plant": quoted("plant"),
-        "Reservoir": quoted("plant"),
-        "Mean efficiency": shortest("mean_eff"),
+        "Plant": _name("plant"),
+        "Reservoir": _name("plant"),
+        "Mean efficiency": plain("mean_eff"),
         "Segments": literal("1"),
         "Segment, volume, slope, intercept, scale": joined(
             literal("     1    "),
-            fixed("volume", 8, 6),
-            fixed("slope", 14, 8),
-            fixed("intercept", 13, 8),
+            finely_fixed("volume", 8, 6),
+            finely_fixed("slope", 14, 8),
+            finely_fixed("intercept", 13, 8),
             scale,
         ),
     }
-    return _sheet_file(segments, cases, "Reservoir efficiencies", fields)
+    plants = segments.select("case_id", "plant").distinct().groupBy("case_id").agg(F.count("*").alias("n_plants"))
+    header = _header("Reservoir efficiencies", "n_plants")
+    return text_file(segments, header, _labelled(fields), ["row_no"], facts=plants, optional=True)
 
 
-def seepage_file(curves: DataFrame, cases: DataFrame) -> DataFrame:
+def seepage_file(curves: DataFrame) -> TextFile:
     """Each reservoir's seepage segments and the plant that receives the water, by name."""
     before = {
-        "Reservoir": quoted("plant"),
-        "Mean seepage": shortest("mean_seepage"),
+        "Reservoir": _name("plant", 5),
+        "Mean seepage": joined(plain("mean_seepage"), gap(9)),
         "Segments": whole("n_segments"),
     }
     segment = joined(whole("segment_nos[position]", 6), gap(5), _SEGMENT)
-    after = {"Downstream plant": quoted("downstream")}
-    return _curve_file(curves, cases, "Reservoir seepage", before, segment, after)
+    after = {"Downstream plant": _name("downstream")}
+    return _curve_file(curves, "Reservoir seepage", before, segment, after)
 
 
-def power_curve_file(curves: DataFrame, cases: DataFrame) -> DataFrame:
+def power_curve_file(curves: DataFrame) -> TextFile:
     """Each plant's segments of maximum power against volume, by name."""
-    before = {"Plant": quoted("plant"), "Reservoir": quoted("reservoir"), "Segments": whole("n_segments")}
-    return _curve_file(curves, cases, "Maximum power by volume", before, _SEGMENT, after={})
+    before = {"Plant": _name("plant", 5), "Reservoir": _name("reservoir", 9), "Segments": whole("n_segments")}
+    return _curve_file(curves, "Maximum power by volume", before, _SEGMENT, after={})
 
 
 def _curve_file(
     curves: DataFrame,
-    cases: DataFrame,
     title: str,
     before: Mapping[str, str],
     segment: str,
     after: Mapping[str, str],
-) -> DataFrame:
+) -> TextFile:
     segments = (
-        of_cases(curves, cases)
+        curves
         .selectExpr("*", "posexplode(volumes) AS (position, volume)")
         .selectExpr("*", "slopes[position] AS slope", "intercepts[position] AS intercept")
     )
@@ -117,7 +123,6 @@ def _curve_file(
     ]
     return text_file(
         segments,
-        cases,
         _header(title),
         detail,
         order=["position"],
@@ -127,7 +132,7 @@ def _curve_file(
     )
 
 
-def first_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
+def first_agreement_file(parameters: DataFrame) -> TextFile:
     """The first agreement's parameters in order, each under a comment."""
     count = "lag(get(numbers, 0)) OVER (PARTITION BY case_id ORDER BY param_no)"
     rows = parameters.selectExpr(
@@ -138,18 +143,18 @@ def first_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
         f"NOT {one_of('param_no', _COUNT_OF_TABLE)} OR {count} > 0 AS printed",
         f"nvl({translated('param_no', _ROW_PREFIXES)}, '') AS prefix",
     )
-    return _agreement_file(rows, cases, "First irrigation agreement")
+    return _agreement_file(rows, "First irrigation agreement")
 
 
-def second_agreement_file(parameters: DataFrame, cases: DataFrame) -> DataFrame:
+def second_agreement_file(parameters: DataFrame) -> TextFile:
     """The second agreement's parameters in order, each under a comment."""
     names = f"IF({one_of('param_no', _BARE_TEXTS)}, NULL, texts) AS names"
     is_list = f"{one_of('param_no', SECOND.lists)} AS is_list"
     rows = parameters.selectExpr("*", names, is_list, "false AS opens_table", "true AS printed", "'' AS prefix")
-    return _agreement_file(rows, cases, "Second irrigation agreement")
+    return _agreement_file(rows, "Second irrigation agreement")
 
 
-def _agreement_file(parameters: DataFrame, cases: DataFrame, title: str) -> DataFrame:
+def _agreement_file(parameters: DataFrame, title: str) -> TextFile:
     """Names are quoted, one to a line; other values share a line and lose no digits.
 
     An empty list of names has no line, only its comment.
@@ -165,8 +170,7 @@ def _agreement_file(parameters: DataFrame, cases: DataFrame, title: str) -> Data
         ),
     ]
     return text_file(
-        of_cases(parameters, cases).selectExpr("*", "posexplode_outer(names) AS (position, listed_name)"),
-        cases,
+        parameters.selectExpr("*", "posexplode_outer(names) AS (position, listed_name)"),
         [comment(title)],
         detail,
         order=["param_no", "position"],

@@ -19,6 +19,9 @@ from gridprep.sources.schemas import RUN_SCHEMAS, SCHEMAS
 from gridprep.sources.tables import read_table
 from gridprep.sources.workspace import materialize
 
+# The tables that a study holds under another name.
+_ATTRIBUTES = {"stages": "stage_sheet", "sheet_cells": "cells", "reservoir_readings": "readings"}
+
 
 def _once(build: Callable[["Study"], object]) -> property:
     """A property that is built on first use, and only once even if threads ask together."""
@@ -44,7 +47,7 @@ class Study:
     are checkpointed instead, so that an export computes each of them once.
 
     Tables in ``given`` take the place of those in the folder, or of the computed
-    ``reservoir_bound_runs`` and ``line_outage_runs``. ``only`` narrows a table to some of its cases.
+    ``reservoir_bound_runs`` and ``line_outage_runs``. ``alter`` is applied to each of these tables.
     """
 
     def __init__(
@@ -53,7 +56,7 @@ class Study:
         folder: str,
         shared: bool = False,
         given: Mapping[str, DataFrame] | None = None,
-        only: Callable[[DataFrame], DataFrame] = lambda table: table,
+        alter: Callable[[str, DataFrame], DataFrame] = lambda _, table: table,
     ):
         if unknown := set(given or ()) - {*SCHEMAS, *RUN_SCHEMAS}:
             raise ValueError(f"No such tables: {sorted(unknown)}")
@@ -61,7 +64,7 @@ class Study:
         self.folder = folder
         self.shared = shared
         self.given = dict(given or {})
-        self.only = only
+        self.alter = alter
         self.built = {}
         self.locks = defaultdict(threading.Lock)
 
@@ -71,12 +74,19 @@ class Study:
 
     def given_or(self, name: str, default: Callable[[], DataFrame]) -> DataFrame:
         """The study's rows of the table given under ``name``, or else of the ``default`` one."""
-        table = self.given[name] if name in self.given else default()
-        return self.only(table) if "case_id" in table.columns else table
+        return self.alter(name, self.given[name] if name in self.given else default())
+
+    def altered(self, alter: Callable[[str, DataFrame], DataFrame]) -> "Study":
+        """The study of what ``alter`` makes of each table, given its name."""
+        return Study(self.spark, self.folder, self.shared, self.given, lambda n, table: alter(n, self.alter(n, table)))
 
     def narrowed(self, only: Callable[[DataFrame], DataFrame]) -> "Study":
         """The study of those of the cases whose rows ``only`` keeps."""
-        return Study(self.spark, self.folder, self.shared, self.given, lambda table: only(self.only(table)))
+        return self.altered(lambda _, table: only(table) if "case_id" in table.columns else table)
+
+    def table(self, name: str) -> DataFrame:
+        """The study's rows of the input table, or the given runs, of that name."""
+        return getattr(self, _ATTRIBUTES.get(name, name))
 
     def lanes(self, table: DataFrame) -> Lanes:
         """Lanes for work that grows with a case's rows in ``table`` and with its stages."""
@@ -127,7 +137,7 @@ class Study:
 
     @_once
     def curves(self) -> CurveBook:
-        return CurveBook(self.curve_segments)
+        return CurveBook(self.curve_segments, shared=self.shared)
 
     @_once
     def flow_lanes(self) -> Lanes:
@@ -229,7 +239,7 @@ class Study:
 
     @_once
     def plant_outage_blocks(self) -> DataFrame:
-        return plants.outage_blocks(self.plant_outage_ranges, self.calendar, self.lanes(self.block_ranges))
+        return plants.outage_blocks(self.plant_outage_ranges, self.calendar, plants.outage_lanes(self.block_ranges))
 
     @_once
     def daily_limits(self) -> DataFrame:

@@ -1,7 +1,8 @@
 """The Spark session that the jobs are designed for, and how to keep it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,8 +28,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gridprep").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def running_together(
+    spark: SparkSession, work: Callable[[str], object], names: Iterable[str]
+) -> Iterator[dict[str, Future]]:
+    """Start ``work`` for each name in order, several at a time. The block ends once all of it has."""
+    pool = ThreadPoolExecutor(CONCURRENT_OUTPUTS)
+    try:
+        # Wrapped anew for every name, since threads must not share Spark's local properties.
+        yield {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+        pool.shutdown()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_together(spark: SparkSession, work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Do ``work`` for each name, several at a time, and return the outcomes once all are in."""
-    with ThreadPoolExecutor(CONCURRENT_OUTPUTS) as pool:
-        # Wrapped anew for every name, since threads must not share Spark's local properties.
-        return {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
+    with running_together(spark, work, names) as outcomes:
+        return outcomes

@@ -1,7 +1,6 @@
 """Folders of plain files, one folder per case: ``root/case_id=N/file_name``."""
 
 import itertools
-import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,51 +14,59 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridprep.operators.joins import spread
+from gridprep.sources.case_index import CaseIndex
 from gridprep.sources.filesystem import children, open_filesystem, qualified
 from gridprep.sources.workspace import materialize
 
 COPY_BUFFER_BYTES = 8 << 20
 
-_CASE_FOLDER = re.compile(r"case_id=(0|-?[1-9]\d*)")
+FILE = ["case_id", "file_name"]
+
+_PUBLISHED = "error string, differs boolean, size bigint, modified bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def case_folder(root: str, case_id: int) -> str:
+def case_folder(root: str, case_id: int | str) -> str:
     """The folder of one case."""
     return f"{root}/case_id={case_id}"
 
 
-def write_case_files(lines: DataFrame, root: str) -> DataFrame:
+def write_case_files(lines: DataFrame, root: str, only: DataFrame | None = None) -> DataFrame:
     """Write UTF-8 files from ``case_id``, ``file_name`` and ``line_text``.
 
     The rows must be in global order, file after file, as ``in_sorted_ranges`` leaves them. Every
     task stages the pieces of files that it holds, so a large file is sorted and written by many
     tasks and only its finished bytes are joined. A file takes its name by a rename, so it is
-    always wholly old or wholly new, and tasks can be retried safely.
+    always wholly old or wholly new, and tasks can be retried safely. One that already holds these
+    bytes is left untouched. With ``only``, just its files are written, and its other columns are kept.
 
-    Returns ``case_id``, ``file_name`` and ``error``, which is null for a file that was written.
+    Returns each file's ``error`` or else its ``size``, when it was ``modified``, and whether it ``differs``
+    from what was there before.
     """
     root = qualified(lines.sparkSession, root)
     files, path = open_filesystem(root)
-    staging = f"{path}/_staging-{uuid.uuid4().hex}"
+    index, staging = CaseIndex(root), f"{path}/_staging-{uuid.uuid4().hex}"
+    index.open(lines.sparkSession)
     files.create_dir(staging)
     try:
-        pieces = lines.select("case_id", "file_name", "line_text").mapInArrow(
+        pieces = lines.select(*FILE, "line_text").mapInArrow(
             partial(_stage_pieces, root, staging),
             "case_id bigint, file_name string, piece_no bigint, path string, size bigint",
         )
-        by_file = (
-            spread(pieces, "case_id", "file_name")
-            .groupBy("case_id", "file_name")
-            .agg(F.expr("sort_array(collect_list(struct(piece_no, path, size))) AS pieces"))
-        )
-        outcome = "case_id bigint, file_name string, error string"
-        return materialize(by_file.mapInArrow(partial(_publish_files, root, staging), outcome))
+        in_order = F.expr("sort_array(collect_list(struct(piece_no, path, size))) AS pieces")
+        by_file = spread(pieces, *FILE).groupBy(*FILE).agg(in_order)
+        if only is not None:
+            by_file = by_file.join(only.hint("merge"), FILE)
+        outcome = StructType([*by_file.drop("pieces").schema, *StructType.fromDDL(_PUBLISHED)])
+        return materialize(by_file.mapInArrow(partial(_publish_files, root, staging, to_arrow_schema(outcome)), outcome))
     finally:
         files.delete_dir(staging)
+        index.seal()
 
 
 def raise_on_error(outcome: DataFrame) -> None:
@@ -70,17 +77,15 @@ def raise_on_error(outcome: DataFrame) -> None:
 
 
 def list_case_files(spark: SparkSession, root: str) -> DataFrame:
-    """``case_id``, ``file_name`` and ``size`` of every file; tasks share the case folders."""
-    root = qualified(spark, root)
-    cases = spark.range(1, numPartitions=1).mapInArrow(partial(_list_cases, root), "case_id bigint")
-    return list_files_of(cases, root)
+    """``case_id``, ``file_name``, ``size`` and time ``modified`` of every file; tasks share the case folders."""
+    return list_files_of(CaseIndex(qualified(spark, root)).case_ids(spark), root)
 
 
 def list_files_of(cases: DataFrame, root: str) -> DataFrame:
     """As ``list_case_files``, for the given cases only."""
     return spread(cases.select("case_id"), "case_id").distinct().mapInArrow(
         partial(_list_files, qualified(cases.sparkSession, root)),
-        "case_id bigint, file_name string, size bigint",
+        "case_id bigint, file_name string, size bigint, modified bigint",
     )
 
 
@@ -116,34 +121,52 @@ def _stage_pieces(root: str, staging: str, batches: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(pieces)
 
 
-def _publish_files(root: str, staging: str, batches: Batches) -> Batches:
+def _publish_files(root: str, staging: str, outcome: pa.Schema, batches: Batches) -> Batches:
     files, path = open_filesystem(root)
     for batch in batches:
-        errors = []
-        for row in batch.to_pylist():
+        cases = pc.unique(batch["case_id"]).to_pylist()
+        folders = files.get_file_info([case_folder(path, case_id) for case_id in cases])
+        CaseIndex(root).note([c for c, found in zip(cases, folders, strict=True) if found.type == fs.FileType.NotFound])
+        rows = batch.to_pylist()
+        for row in rows:
+            folder = case_folder(path, row["case_id"])
             try:
-                folder = case_folder(path, row["case_id"])
-                _publish(files, staging, folder, row["file_name"], row["pieces"])
-                errors.append(None)
+                row["differs"] = _publish(files, staging, folder, row["file_name"], row["pieces"])
+                published = files.get_file_info(f"{folder}/{row['file_name']}")
+                row |= {"size": published.size, "modified": published.mtime_ns}
             except (OSError, ValueError) as error:
-                errors.append(str(error))
-        yield batch.drop_columns("pieces").append_column("error", pa.array(errors, pa.string()))
+                row["error"] = str(error)
+        yield pa.RecordBatch.from_pylist(rows, outcome)
 
 
-def _publish(
-    files: fs.FileSystem, staging: str, folder: str, name: str, pieces: Sequence[dict]
-) -> None:
+def _publish(files: fs.FileSystem, staging: str, folder: str, name: str, pieces: Sequence[dict]) -> bool:
+    """Give the pieces the file's name, unless it has their bytes already. Tells whether it had not."""
     if "/" in name or name in ("", ".", ".."):
         raise ValueError(f"Not a file name: {name!r}")
-    target = f"{folder}/{name}"
-    whole = pieces[0]["path"] if len(pieces) == 1 else _concatenated(files, staging, pieces)
+    target, size = f"{folder}/{name}", sum(piece["size"] for piece in pieces)
+    old, first_piece = files.get_file_info([target, pieces[0]["path"]])
+    if not first_piece.is_file and old.size == size:
+        # An earlier attempt of this task has published the file, and used up the piece.
+        return True
+    if old.size == size and _holds(files, target, pieces):
+        return False
     files.create_dir(folder)
-    try:
-        files.move(whole, target)
-    except FileNotFoundError:
-        # An earlier attempt of this task may have moved the piece already.
-        if files.get_file_info(target).size != sum(piece["size"] for piece in pieces):
-            raise
+    if len(pieces) == 1:
+        files.move(first_piece.path, target)
+    else:
+        files.move(_concatenated(files, staging, pieces), target)
+        files.delete_file(first_piece.path)
+    return True
+
+
+def _holds(files: fs.FileSystem, path: str, pieces: Sequence[dict]) -> bool:
+    with files.open_input_stream(path, compression=None) as whole:
+        for piece in pieces:
+            with files.open_input_stream(piece["path"]) as part:
+                while data := part.read(min(piece["size"], COPY_BUFFER_BYTES)):
+                    if data != whole.read(len(data)):
+                        return False
+    return True
 
 
 def _concatenated(files: fs.FileSystem, staging: str, pieces: Sequence[dict]) -> str:
@@ -155,19 +178,11 @@ def _concatenated(files: fs.FileSystem, staging: str, pieces: Sequence[dict]) ->
     return path
 
 
-def _list_cases(root: str, batches: Batches) -> Batches:
-    for _ in batches:
-        folders = (entry for entry in children(*open_filesystem(root)) if not entry.is_file)
-        matches = (_CASE_FOLDER.fullmatch(folder.base_name) for folder in folders)
-        case_ids = pa.array([int(match[1]) for match in matches if match], pa.int64())
-        yield pa.record_batch({"case_id": case_ids})
-
-
 def _list_files(root: str, batches: Batches) -> Batches:
     files, path = open_filesystem(root)
     for batch in batches:
         found = [
-            {"case_id": case_id, "file_name": entry.base_name, "size": entry.size}
+            {"case_id": case_id, "file_name": entry.base_name, "size": entry.size, "modified": entry.mtime_ns}
             for case_id in batch["case_id"].to_pylist()
             for entry in children(files, case_folder(path, case_id))
             if entry.is_file

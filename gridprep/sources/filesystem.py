@@ -35,6 +35,13 @@ def is_folder(uri: str) -> bool:
     return files.get_file_info(path).type == fs.FileType.Directory
 
 
+def existing_folder(spark: SparkSession, path: str) -> str:
+    """The ``qualified`` path, which is refused unless it is a folder."""
+    if not is_folder(uri := qualified(spark, path)):
+        raise NotADirectoryError(uri)
+    return uri
+
+
 def children(files: fs.FileSystem, path: str) -> list[fs.FileInfo]:
     """What lies directly in a folder; nothing if there is no such folder."""
     return files.get_file_info(fs.FileSelector(path, allow_not_found=True))

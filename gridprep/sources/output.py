@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridprep.sources.case_index import REPORTS
 from gridprep.sources.filesystem import qualified
 from gridprep.sources.stored_table import Folders, StoredTable
 from gridprep.sources.workspace import new_folder
@@ -35,7 +36,7 @@ class Output:
 
     def report(self, name: str, findings: DataFrame) -> None:
         """Save findings as Parquet in ``_reports/name/run=...``, with a warning if there are any."""
-        path = f"{self.folder}/_reports/{name}/run={self.run}"
+        path = f"{self.folder}/{REPORTS}/{name}/run={self.run}"
         written = Observation()
         findings.observe(written, F.count("*").alias("rows")).write.parquet(path)
         if written.get["rows"]:

@@ -88,7 +88,7 @@ class StoredTable:
         """The current rows, optionally only those whose key passes a SQL condition."""
         versions = list(self.live_versions())
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
         return self._rows(self._newest(versions, key_filter))
 
     def read_case(self, case_id: int) -> DataFrame:

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridprep.sources.filesystem import is_folder, open_filesystem, qualified
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup = threading.Lock()
@@ -28,9 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def new_folder(spark: SparkSession) -> str:
+class OwnFolder(str):
+    """A path that ``new_folder`` made up in this process, so that nobody else's files can be in it."""
+
+
+def new_folder(spark: SparkSession) -> OwnFolder:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return OwnFolder(f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")
+
+
+def remove_own_folder(spark: SparkSession, folder: OwnFolder) -> None:
+    """Free a ``new_folder`` that nothing reads any more. Any other path is refused."""
+    if not isinstance(folder, OwnFolder):
+        raise ValueError(f"Not a folder of this run: {folder}")
+    if is_folder(uri := qualified(spark, folder)):
+        files, path = open_filesystem(uri)
+        files.delete_dir(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

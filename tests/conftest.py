@@ -2,8 +2,9 @@
 
 import pytest
 
+from gridprep.plans.export.jobs import export_all
 from tests.awkward_study import write_awkward_study
-from tests.support import sample_folder, start_session
+from tests.support import rows_of, sample_folder, start_session
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,13 @@ def sample():
     return sample_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def exported(spark, awkward, tmp_path_factory):
+    """The folder of a full export of the awkward study, and its rows per case and file."""
+    root = tmp_path_factory.mktemp("export")
+    return root, {(case_id, name): n for case_id, name, n in rows_of(export_all(spark, awkward, str(root)))}
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request):
     """Each of the two studies in turn."""

@@ -13,13 +13,15 @@ import pytest
 
 from gridprep import cli
 from gridprep.plans.export.case_files import ALL_FILES, OPTIONAL_FILES
+from gridprep.plans.export.editable_runs import export_runs
 from gridprep.plans.export.jobs import export_all, export_selected
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.reconcile import reconcile_folders
 from gridprep.plans.scenarios.jobs import random_scenario_index
+from gridprep.sources.schemas import RUN_SCHEMAS
 from gridprep.statements import statement
 from tests.awkward_study import BARE_CASE, REJECTED_CASE
-from tests.support import cell_rows, data_lines, rows_of, run_sql, stage_rows, tree_of, write_study
+from tests.support import cell_rows, data_lines, frame, in_case, rows_of, run_sql, stage_rows, tree_of, write_study
 
 
 def rows_stated(name, folder):
@@ -33,13 +35,6 @@ def write_tree(root, files):
     return str(root)
 
 
-@pytest.fixture(scope="module")
-def exported(spark, awkward, tmp_path_factory):
-    """The folder of a full export, and its rows per case and file."""
-    root = tmp_path_factory.mktemp("export")
-    return root, {(case_id, name): n for case_id, name, n in rows_of(export_all(spark, awkward, str(root)))}
-
-
 def test_every_case_gets_its_files_with_the_rows_of_their_jobs(awkward, exported):
     root, manifest = exported
     cases, expected = [row["case_id"] for row in rows_stated("staged_cases", awkward)], {}
@@ -126,13 +121,14 @@ def test_a_refresh_touches_only_the_requested_files(spark, awkward, exported, tm
         assert text == ("old\n" if "line_config" in name or "agreement" in name else full[name])
 
 
-def test_a_file_that_cannot_be_built_keeps_its_old_bytes(spark, awkward, tmp_path):
+def test_unreadable_input_is_raised_after_the_other_files_are_written(spark, awkward, tmp_path):
     folder = shutil.copytree(awkward, tmp_path / "input")
     # Deliberately corrupted for the test.
     (folder / "buses.parquet").write_text("not Parquet")
     out_dir = write_tree(tmp_path / "output", {"case_id=1/bus_list.dat": "old\n"})
-    files = export_selected(spark, str(folder), out_dir, ["bus_list"])
-    assert set(rows_of(files, "file_name", "status")) == {("bus_list.dat", "failed"), ("hour_index.csv", "written")}
+    with pytest.raises(ExceptionGroup, match="bus_list.dat"):
+        export_selected(spark, str(folder), out_dir, ["bus_list", "line_config"])
+    assert {Path(name).name for name in tree_of(Path(out_dir))} == {"bus_list.dat", "hour_index.csv", "line_config.dat"}
     assert [path.read_text() for path in Path(out_dir).glob("*/bus_list.dat")] == ["old\n"]
     assert "buses.parquet" in spark.read.parquet(f"{out_dir}/_reports/failed_or_stale_files").first().error
 
@@ -149,7 +145,8 @@ def test_a_poisoned_case_fails_alone(spark, awkward, exported, tmp_path):
         table = pq.read_table(folder / f"{name}.parquet")
         pq.write_table(pa.concat_tables([table, pa.Table.from_pylist([row], table.schema)]), folder / f"{name}.parquet")
         request = ["line_outage_blocks"] if name == "block_ranges" else ["stage_calendar"]
-        export_selected(spark, str(folder), str(tmp_path), request)
+        guard = ExportOptions(most_periods=10**6 if name == "block_ranges" else None)
+        export_selected(spark, str(folder), str(tmp_path), request, guard)
 
     report = spark.read.parquet(str(tmp_path / "_reports" / "failed_or_stale_files"))
     assert rows_of(report, "case_id", "file_name") == [
@@ -183,11 +180,11 @@ def test_a_random_index_has_rows_even_with_more_simulations_than_scenarios(spark
 
 def test_over_a_thousand_simulations_get_all_their_openings(spark, tmp_path):
     stages, cells = [], []
-    for case_id, n_sims in ((1, 1001), (2, ExportOptions().most_periods + 1)):
+    for case_id, n_sims in ((1, 1001), (2, 1002)):
         stages += stage_rows(date(2024, 1, 1), 7, case_id=case_id)
         cells += cell_rows("Hidrología", 1, 3, [n_sims], [""], [n_sims], case_id=case_id)
     folder, out_dir = write_study(tmp_path, stages=stages, sheet_cells=cells), tmp_path / "output"
-    files = export_selected(spark, folder, str(out_dir), ["simulation_openings"])
+    files = export_selected(spark, folder, str(out_dir), ["simulation_openings"], ExportOptions(most_periods=1001))
     statuses = rows_of(files.where("file_name = 'simulation_openings.dat'"), "case_id", "status")
     assert statuses == [(1, "written"), (2, "failed")]
     lines = (out_dir / "case_id=1" / "simulation_openings.dat").read_text().splitlines()
@@ -203,6 +200,39 @@ def test_runs_that_nobody_edits_give_the_same_files(awkward, exported, tmp_path)
     assert tree_of(tmp_path) == expected
 
 
+def test_edited_runs_reach_the_files(spark, tmp_path):
+    folder = write_study(
+        tmp_path / "input",
+        stages=stage_rows(date(2024, 4, 24), 7, 7, 7),
+        plants=in_case({"plant_id": 1, "plant": "Lago", "plant_type": "E"}),
+        grid_lines=[(1, 1, "N->S", 90.0, 50.0, 7, 8, 220.0, 1.0, 2.0, True, 3, True)],
+        block_ranges=[(1, "line", 1, "N->S", 2, 2, None, None, 90.0, 50.0, True)],
+    )
+    edited = {
+        "reservoir_bound_runs": [(1, "Lago", 1, 0, 9, 0.1, 1.0), (1, "Lago", 2, 2, 2, None, 0.5)],
+        "line_outage_runs": [(1, "N->S", 1, 1, 3, 45.25, 20.0, True), (1, "N->S", 2, 3, 4, 10.0, 10.0, False)],
+    }
+    runs = {name: frame(spark, rows, RUN_SCHEMAS[name]) for name, rows in edited.items()}
+    export_runs(spark, folder, runs, str(tmp_path))
+    assert data_lines(tmp_path / "case_id=1" / "reservoir_bounds.dat") == [
+        *(" 1 ", "'Lago'", "     3"),
+        "     01     001  0.1000000  1.0000000",
+        "     02     002        nan  0.5000000",
+        "     02     003  0.1000000  1.0000000",
+    ]
+    assert data_lines(tmp_path / "case_id=1" / "line_outage_blocks.dat") == [
+        *(" 1 ", "'N->S'", "    04"),
+        "   001              45.3       20.0         T",
+        "   002              90.0       50.0         T",
+        "   003               0.0        0.0         F",
+        "   004               0.0        0.0         F",
+    ]
+
+    endless = write_study(tmp_path / "endless", stages=[stage_rows(date(2024, 4, 1), 7)[0] | {"n_days": 10**8}])
+    with pytest.raises(ValueError, match="Case 1 got no"):
+        export_runs(spark, endless, runs)
+
+
 def test_options_choose_the_variants(spark, awkward, tmp_path):
     options = ExportOptions(monthly_programme=True, pinned=True, corrected_demand=True, omit_water_rules=True)
     request = ["block_inflows", "block_demand", "scenario_index", "shared_openings", "spill_rules"]

@@ -1,4 +1,4 @@
-"""The layouts that no SQL statement covers, against lines written by hand."""
+"""The layouts, against lines written by hand."""
 
 from datetime import date
 
@@ -25,19 +25,19 @@ EXPECTED = {
     "soft_minimums": [" 1 ", "'Lago'", "    01", "     001  0.0200000    12.5000"],
     "scenario_index": ["      02      01", "   001   001   02   03"],
     "shared_openings": ["      01", "   001   001    02   02   03"],
-    "extraction_limits": ["1", "'Lago'", "25.5", "'Gas'"],
+    "extraction_limits": ["1", "'Lago'" + " " * 25, "25.5", "'Gas'"],
     "spill_rules": ["1", "'Lago'", "1500", "nan"],
     "efficiency_segments": [
         *("1", "'Lago'", "'Lago'", "1.5", "1"),
         "     1    0.000000    0.00025000   1.25000000  1.0E06",
     ],
     "seepage_curves": [
-        *("1", "'Lago'", "6.5", "2"),
+        *("1", "'Lago'     ", "6.5         ", "2"),
         "     1     0.0          0.010000000    0.000000000",
         "     2     400.0        0.005000000    2.000000000",
         "'Gas'",
     ],
-    "power_curves": ["1", "'Lago'", "'Lago'", "1", "0.0          0.100000000  300.000000000"],
+    "power_curves": ["1", "'Lago'     ", "'Lago'         ", "1", "0.0          0.100000000  300.000000000"],
 }
 
 

@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 from gridprep.operators.ordering import in_sorted_ranges
 from gridprep.sources import case_folders
 from gridprep.sources.case_folders import list_case_files, raise_on_error, write_case_files
+from gridprep.sources.case_index import CaseIndex
 from gridprep.sources.output import Output
 from gridprep.sources.stored_table import Folders, StoredTable
 from gridprep.sources.tables import read_table
-from gridprep.sources.workspace import new_folder, shared_folder
+from gridprep.sources.workspace import new_folder, remove_own_folder, shared_folder
 from tests.support import frame, rows_of, session_settings, tree_of, write_study
 
 ROWS = "case_id bigint, v int"
@@ -114,7 +115,7 @@ def test_files_survive_the_loss_of_a_finished_task(lines, tmp_path, monkeypatch,
         yield from results
 
     monkeypatch.setattr(case_folders, step, lost_on_first_attempt)
-    raise_on_error(write_case_files(lines, str(tmp_path)))
+    assert set(rows_of(write_case_files(lines, str(tmp_path)), "error", "differs")) == {(None, True)}
     assert tree_of(tmp_path) == WRITTEN
 
 
@@ -129,6 +130,31 @@ def test_a_file_that_cannot_be_written_is_reported_and_stops_no_other(spark, tmp
         raise_on_error(outcome)
 
 
+def test_cases_are_found_in_the_index_until_someone_else_adds_a_folder(spark, lines, tmp_path):
+    def found() -> tuple[bool, set]:
+        cases = CaseIndex(f"file://{tmp_path}").case_ids(spark)
+        return bool(cases.inputFiles()), {f"case_id={case_id}" for (case_id,) in cases.collect()}
+
+    own = {name.split("/")[0] for name in WRITTEN}
+    (tmp_path / "case_id=70").mkdir()
+    write_case_files(lines, str(tmp_path))
+    assert found() == (True, own | {"case_id=70"})
+    (tmp_path / "case_id=80").mkdir()
+    assert found() == (False, own | {"case_id=70", "case_id=80"})
+    assert set(rows_of(write_case_files(lines, str(tmp_path)), "differs")) == {(False,)}
+    assert found() == (True, own | {"case_id=70", "case_id=80"})
+
+
+def test_only_a_folder_made_by_this_run_can_be_removed(spark, tmp_path):
+    own = new_folder(spark)
+    spark.range(1).write.parquet(own)
+    for other in (str(tmp_path), f"{own}/.."):
+        with pytest.raises(ValueError, match="Not a folder of this run"):
+            remove_own_folder(spark, other)
+    remove_own_folder(spark, own)
+    assert tmp_path.is_dir() and not Path(own).exists()
+
+
 def test_reports_are_saved_and_warned_about(spark, tmp_path, caplog):
     Output(spark, str(tmp_path)).report("problems", frame(spark, [], ROWS))
     assert not caplog.records
