@@ -1,4 +1,4 @@
-"""The command line: import workbooks and curves, export case folders, reconcile exports, or run one job."""
+"""The command line: import workbooks and curves, export case folders, compare exports, or run one job."""
 
 import argparse
 import importlib
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 
 import gridprep.plans
 from gridprep.plans.curves.loading import curve_table, load_knots, load_segments, quarantine_table
-from gridprep.plans.export.case_files import ALL_FILES
 from gridprep.plans.export.editable_runs import read_runs, write_runs
-from gridprep.plans.export.jobs import export_selected
+from gridprep.plans.export.inflow_comparison import INFLOW_FILE, compare_inflow_files
+from gridprep.plans.export.jobs import export_selected, refresh_folders
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.export.reconcile import reconcile_folders
 from gridprep.plans.scenarios.assignment import DRAW_MODES
 from gridprep.plans.sheets.jobs import import_workbooks
 from gridprep.plans.sheets.workbook import WorkbookNames
 from gridprep.session import build_session
+from gridprep.sources.case_folders import case_folder
 from gridprep.sources.tables import FORMAT_OPTIONS
 from gridprep.streaming.costs import stream_daily_costs
 from gridprep.streaming.inflows import stream_inflow_ingest
@@ -79,21 +80,21 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser(
         "export",
-        help="write a folder of simulator files per case",
+        help="write a folder of simulator files per case, or whatever has changed in one",
         epilog=inspect.getdoc(ExportOptions),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     export.set_defaults(command=_export)
     export.add_argument("folder", help="folder of input tables")
     export.add_argument("out_dir", help="folder that holds the case folders")
-    export.add_argument("--files", nargs="+", default=ALL_FILES, help="refresh only these files")
+    export.add_argument("--files", nargs="+", help="build only these files, changed or not")
     export.add_argument("--names", nargs="+", default=[], type=_pair, metavar="DEFAULT=OWN", help="own file names")
     export.add_argument("--curves", help="folder of stored curves, instead of the input's own")
     export.add_argument("--runs", help="folder of edited runs")
     for option in fields(ExportOptions):
         if option.type is bool:
             export.add_argument(f"--{option.name.replace('_', '-')}", action="store_true")
-        elif option.type is int:
+        elif option.type in (int, int | None):
             export.add_argument(f"--{option.name.replace('_', '-')}", type=int, default=option.default)
     export.add_argument("--random-openings", choices=DRAW_MODES)
 
@@ -101,6 +102,15 @@ def _parser() -> argparse.ArgumentParser:
     reconcile.set_defaults(command=_reconcile)
     reconcile.add_argument("actual")
     reconcile.add_argument("expected")
+    reconcile.add_argument("--relist", action="store_true", help="list the case folders instead of reading their index")
+
+    flows = commands.add_parser("compare-inflows", help="compare the flows in two exports' inflow files")
+    flows.set_defaults(command=_compare_inflows)
+    flows.add_argument("actual")
+    flows.add_argument("expected")
+    flows.add_argument("out_dir", help="folder for the flows that were read, the differing pairs and the report")
+    flows.add_argument("--hundredths", type=int, default=1, help="the difference that still counts as rounding")
+    flows.add_argument("--name", default=INFLOW_FILE, help="the inflow file's name")
 
     run = commands.add_parser("run", help="run one job and save its result as Parquet")
     run.set_defaults(command=_run)
@@ -151,17 +161,28 @@ def _export(arguments: argparse.Namespace) -> int:
     spark = build_session()
     options = ExportOptions(**{f.name: getattr(arguments, f.name) for f in fields(ExportOptions)})
     given = _stored_curves(arguments) | (read_runs(spark, arguments.runs) if arguments.runs else {})
-    files = export_selected(
-        spark, arguments.folder, arguments.out_dir, arguments.files, options, dict(arguments.names), given
-    )
-    return _summarise(files, acceptable={"written", "kept"})
+    how = {"options": options, "file_names": dict(arguments.names), "given": given}
+    if arguments.files:
+        files = export_selected(spark, arguments.folder, arguments.out_dir, arguments.files, **how)
+    else:
+        files = refresh_folders(spark, arguments.folder, arguments.out_dir, **how)
+    for file in files.where("status IN ('failed', 'stale')").toLocalIterator():
+        print(f"{file.status}\t{case_folder(arguments.out_dir, file.case_id)}/{file.file_name}")
+    return _summarise(files, acceptable={"written", "kept", "added", "changed", "same"})
 
 
 def _reconcile(arguments: argparse.Namespace) -> int:
-    files = reconcile_folders(build_session(), arguments.actual, arguments.expected)
+    files = reconcile_folders(build_session(), arguments.actual, arguments.expected, arguments.relist)
     return _summarise(files, acceptable={"equal"})
 
 
+def _compare_inflows(arguments: argparse.Namespace) -> int:
+    plants = compare_inflow_files(
+        build_session(), arguments.actual, arguments.expected, arguments.hundredths, arguments.out_dir, arguments.name
+    )
+    return _summarise(plants, acceptable={"agrees"})
+
+
 def _summarise(files: DataFrame, acceptable: set[str]) -> int:
     counts = dict(files.groupBy("status").count().collect())
     for status, count in sorted(counts.items()):
