@@ -13,14 +13,24 @@ import xxhash
 
 from gridprep.llm.batches import flat_bytes
 
-FRAGMENT = "struct<start: int, length: int, lead: int, anchor: long, digest: long>"
+FRAGMENT = """struct<start: int, length: int, lead: int, anchor: long, digest: long,
+    has_copy: boolean, is_copy: boolean, busy: boolean, aside: boolean>"""
+
+# An anchor is busy if a batch has more distinct fragments for it than this many, plus this share of all.
+BUSY_FRAGMENTS = 12
+BUSY_SHARE = 0.001
 
 # The windows whose anchors are chosen at once; their arrays fit a processor's cache.
 _SLAB = 1 << 15
 
 
 def cut_fragments(texts: pa.BinaryArray, window: int, anchor_bytes: int) -> pa.ListArray:
-    """The fragments of each text, with the ``lead`` before their anchor and hashes of anchor and whole."""
+    """The fragments of each text, with the ``lead`` before their anchor and hashes of anchor and whole.
+
+    Within these texts, a fragment ``has_copy`` if another equals it, ``is_copy`` if an earlier one does, and is
+    ``busy`` if its anchor is. An anchor as long as the window is never busy. Copies, and the fragments of a
+    busy anchor after its first, are set ``aside``.
+    """
     data, offsets = flat_bytes(texts)
     raw = data.tobytes() + bytes(8)
     changes, anchors = _anchor_changes(raw, len(data) - window + 1, window, anchor_bytes)
@@ -37,6 +47,12 @@ def cut_fragments(texts: pa.BinaryArray, window: int, anchor_bytes: int) -> pa.L
         "anchor": _hashes(raw, anchors, anchors + anchor_bytes),
         "digest": _hashes(raw, starts, ends),
     }
+    _, firsts, kinds, copies = np.unique_all(fields["digest"])
+    _, openers, places, _ = np.unique_all(fields["anchor"])
+    busy = np.bincount(places[firsts], minlength=len(places)) > BUSY_FRAGMENTS + BUSY_SHARE * len(places)
+    fields["has_copy"], fields["is_copy"] = copies[kinds] > 1, firsts[kinds] < np.arange(len(kinds))
+    fields["busy"] = busy[places] & (anchor_bytes < window)
+    fields["aside"] = fields["is_copy"] | fields["busy"] & (openers[places] < np.arange(len(places)))
     rows = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(rows, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 

@@ -13,17 +13,19 @@ from pyspark.sql.types import StructType
 
 from gridprep.functions.sql import exprs, let
 from gridprep.llm.batches import map_texts
-from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, stored
+from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, stored
 from gridprep.llm.fragments import FRAGMENT, cut_fragments
 from gridprep.llm.shard_search import Fragment, repeated_parts
 from gridprep.llm.spilling_queue import SpillingQueue
-from gridprep.operators.joins import parallelism
+from gridprep.operators.joins import parallelism, spread
 from gridprep.sources.filesystem import qualified
 from gridprep.sources.workspace import new_folder
 
 # The ranges that a shard hands back to Spark at once.
 OUTPUT_ROWS = 10_000
 
+_PLACE = (*DOCUMENT_KEY, "base")
+
 
 @dataclass(frozen=True)
 class ShardLimits:
@@ -35,6 +37,8 @@ class ShardLimits:
     anchor_fragments: int = 5_000
     # The tuples that each of a shard's queues holds in memory.
     queue_items: int = 50_000
+    # Whether equal fragments go through the suffix sort too, instead of being recognised by their digests.
+    sort_copies: bool = False
 
 
 def remove_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits()) -> DataFrame:
@@ -45,10 +49,11 @@ def remove_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = Sha
     are maximal and in order. They may cut a character, so ``kept`` need not be valid UTF-8.
 
     A null text is empty, and a text shorter than the window stays whole. Repeated rows are copies of
-    each other. Null and shared ids are carried through, and an empty table gives no rows.
+    each other. Null and shared ids are carried through, other columns are ignored, and an empty table
+    gives no rows.
     """
-    return _with_spans(keyed_texts(docs), window, limits).selectExpr(
-        "doc_id", "bigint(octet_length(text)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept"
+    return _with_spans(keyed_texts(docs).select("doc_id", "text"), window, limits).selectExpr(
+        "whole.doc_id", "bigint(octet_length(text)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept"
     )
 
 
@@ -75,7 +80,7 @@ def strip_repeats(
     cuts = f"filter(transform(spans, s -> {narrowed}), s -> s.start < s.stop)"
     stripped = F.expr(f"IF(size(spans) = 0, whole.text, {_without(cuts)})")
     shortest = window if most_words is None else min(window, 2 * most_words + 1)
-    rows = _with_spans(keyed_texts(docs, F.struct("*").alias("whole")), shortest, limits)
+    rows = _with_spans(docs, shortest, limits)
     if shortest < window:
         rows = rows.withColumn("spans", F.expr(_long_spans(window, most_words)))
     left = rows.where("NOT exists(spans, s -> s.stop - s.start = octet_length(text))")
@@ -96,72 +101,109 @@ def _without(spans: str) -> str:
     return let("bytes", "binary(text)", let("cuts", spans, f"array_join({parts}, '')"))
 
 
-def _with_spans(texts: DataFrame, window: int, limits: ShardLimits) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, limits: ShardLimits) -> DataFrame:
+    """Each row of ``docs`` as the struct ``whole``, with its non-null ``text`` and its repeated ``spans``.
+
+    The documents are shuffled once, to meet first the fragments that are wanted of them and then their spans.
+    """
     if window < 1:
         raise ValueError("window must be positive")
     anchor_sizes = sorted({(window + 3) // 4, window - window // 16, window})
-    covered = _covered(texts.selectExpr(*DOCUMENT_KEY, "0 AS base", "text"), window, anchor_sizes, limits)
+    # Boxed in an array, a row is not pruned differently for the two joins, so they share one shuffle.
+    keyed = keyed_texts(docs, F.array(F.struct("*")).alias("box")).fillna(0, "doc_id")
+    texts = (
+        spread(keyed.drop("text"), *DOCUMENT_KEY)
+        .selectExpr(*DOCUMENT_KEY, "element_at(box, 1) AS whole")
+        .selectExpr("*", "nvl(string(whole.text), '') AS text")
+    )
+    covered = _covered(keyed.selectExpr(*DOCUMENT_KEY, "0 AS base", "text"), texts, window, anchor_sizes, limits)
     in_order = "OVER (PARTITION BY doc_id, text_key ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
-    spans = stored(
-        covered.distinct()
-        .selectExpr("*", f"start > max(stop) {in_order.format('1 PRECEDING')} AS opens")
+    spans = (
+        covered.selectExpr("*", f"start > max(stop) {in_order.format('1 PRECEDING')} AS opens")
         .selectExpr("*", f"count_if(opens) {in_order.format('CURRENT ROW')} AS span")
         .groupBy(*DOCUMENT_KEY, "span")
         .agg(*exprs("min(start) AS start", "max(stop) AS stop"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
     )
-    joined = _join_texts(texts, spans, DOCUMENT_KEY, "left")
+    joined = texts.join(spans.hint("merge"), list(DOCUMENT_KEY), "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _covered(texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits: ShardLimits) -> DataFrame:
-    """Ranges (start, stop) of documents that together cover all repeated windows of ``texts``.
+def _covered(
+    parts: DataFrame, texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits: ShardLimits
+) -> DataFrame:
+    """Ranges (start, stop) of documents that together cover all repeated windows of ``parts``.
 
-    Each text lies at ``base`` in its document. Fragments are first counted by their hashes alone.
-    Equal ones repeat whole and go on as one, and only those with a rival, a different fragment of the
-    same anchor, have their bytes sent to a shard. Crowded anchors go round again with longer anchors;
-    once an anchor is the whole window, it has no rivals.
+    Each part lies at ``base`` in its document, and ``texts`` holds the same parts for fetching bytes from.
+    Only fragments with a rival, a different fragment of the same anchor, have their bytes sent to a shard.
+    Crowded anchors go round again with longer anchors; once an anchor is the whole window, it has no rivals.
     """
     anchor_bytes, *longer = anchor_sizes
-    place = [*DOCUMENT_KEY, "base"]
-    cut = map_texts(texts, lambda: lambda batch: [cut_fragments(batch, window, anchor_bytes)], f"cut array<{FRAGMENT}>")
-    fragments = stored(cut.selectExpr(*place, "inline(cut)"))
-    recurring = stored(fragments.groupBy("anchor").count().where("count > 1").select("anchor"))
-    distinct = stored(
-        look_up(fragments, recurring, ["anchor"], "left_semi")
-        .groupBy("anchor", "digest")
-        .agg(
-            *exprs("count(*) AS copies", *(f"first({name}) AS {name}" for name in (*place, "start", "length", "lead")))
-        )
+    fragments = stored(_judged_fragments(parts, window, anchor_bytes, limits))
+    covered = fragments.where("repeats_whole").selectExpr(
+        *DOCUMENT_KEY, "base + start AS start", "base + start + length AS stop"
     )
-    whole = look_up(
-        fragments, distinct.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi"
-    )
-    covered = whole.selectExpr(*DOCUMENT_KEY, "base + start AS start", "base + start + length AS stop")
-
-    counts = distinct.groupBy("anchor").agg(*exprs("count(*) AS n", "min(copies) AS fewest"))
-    crowded = f"n > {limits.anchor_fragments} AND {bool(longer)} AS crowded"
-    contested = stored(counts.where("n > 1 AND fewest = 1").selectExpr("anchor", "n", crowded))
-    n_calm, n_crowded = contested.selectExpr("sum(IF(crowded, 0, n))", "sum(IF(crowded, n, 0))").first()
-    wanted = look_up(distinct, contested, ["anchor"]).groupBy(*place)
-    wanted = stored(wanted.agg(F.expr("collect_list(struct(anchor, start, length, lead, crowded)) AS wanted")))
-    rivals = (
-        _join_texts(texts, wanted, place, "inner")
-        .selectExpr(*place, "binary(text) AS text", "inline(wanted)")
-        .withColumns({"base": F.expr("base + start"), "text": F.expr("substring(text, start + 1, length)")})
-        .drop("start", "length")
-    )
-    if n_calm:
-        n_shards = max(parallelism(texts), n_calm // limits.shard_fragments)
-        shards = rivals.where("NOT crowded").drop("crowded").repartition(n_shards, "anchor")
+    keys = [name for name in _PLACE if name in texts.columns]
+
+    def listed(wanted: DataFrame) -> DataFrame:
+        fields = "anchor, lead, start, length, base + start AS place"
+        return wanted.groupBy(*keys).agg(F.expr(f"collect_list(struct({fields})) AS wanted"))
+
+    def with_bytes(source: DataFrame, lists: DataFrame) -> DataFrame:
+        rows = source.join(lists, keys).selectExpr(*DOCUMENT_KEY, "binary(text) AS bytes", "inline(wanted)")
+        own = ("place AS base", "substring(bytes, start + 1, length) AS text")
+        return rows.selectExpr(*DOCUMENT_KEY, "anchor", "lead", *own)
+
+    counts = dict(fragments.where("wanted").groupBy("crowded").count().collect())
+    if n_calm := counts.get(False):
+        rivals = with_bytes(texts, listed(fragments.where("wanted AND NOT crowded")).hint("merge"))
+        shards = rivals.repartition(max(parallelism(texts), n_calm // limits.shard_fragments), "anchor")
         covered = covered.unionByName(_search_shards(shards, window, limits.queue_items))
-    if n_crowded:
-        crowd = stored(rivals.where("crowded").select(*place, "text"))
-        covered = covered.unionByName(_covered(crowd, window, longer, limits))
+    if counts.get(True):
+        lists = broadcast_if_small(stored(listed(fragments.where("wanted AND crowded"))))
+        crowd = stored(with_bytes(parts, lists).select(*_PLACE, "text"))
+        covered = covered.unionByName(_covered(crowd, crowd, window, longer, limits))
     return covered
 
 
+def _judged_fragments(parts: DataFrame, window: int, anchor_bytes: int, limits: ShardLimits) -> DataFrame:
+    """The fragments that repeat whole or are ``wanted`` as rivals, from one shuffle of their hashes by anchor.
+
+    Equal fragments repeat whole, and only one of them is wanted. What a batch of texts can tell by itself need
+    not meet the rest of its anchor: a copy, or all but one fragment of a busy anchor. Those go aside in a lane of
+    their document, so an anchor gathers a few rows per batch however many documents share it.
+    """
+    cut = map_texts(parts, lambda: lambda batch: [cut_fragments(batch, window, anchor_bytes)], f"cut array<{FRAGMENT}>")
+    fragments = cut.selectExpr(*_PLACE, "inline(cut)")
+    if limits.sort_copies:
+        return fragments.selectExpr("*", "false AS repeats_whole", "true AS wanted", "false AS crowded")
+    laned = fragments.selectExpr("* EXCEPT (aside)", "IF(aside, hash(doc_id, text_key) | 1, 0) AS lane")
+    per_anchor = "PARTITION BY anchor, lane"
+    by_digest = f"OVER ({per_anchor} ORDER BY digest)"
+    return (
+        spread(laned, "anchor", "lane")
+        .selectExpr(
+            "*",
+            f"has_copy OR digest <=> lag(digest) {by_digest} OR digest <=> lead(digest) {by_digest} AS repeats_whole",
+            f"NOT is_copy AND NOT digest <=> lag(digest) {by_digest} AS is_first",
+        )
+        .selectExpr(
+            "*",
+            f"count_if(is_first) OVER ({per_anchor}) AS n_distinct",
+            f"bool_and(repeats_whole) OVER ({per_anchor}) AS settled",
+            f"bool_or(busy) OVER ({per_anchor}) AS busy_somewhere",
+        )
+        .selectExpr(
+            *_PLACE,
+            *("start", "length", "lead", "anchor", "repeats_whole"),
+            "is_first AND (busy_somewhere OR n_distinct > 1 AND NOT settled) AS wanted",
+            f"busy_somewhere OR n_distinct > {limits.anchor_fragments:d} AND {anchor_bytes < window} AS crowded",
+        )
+        .where("repeats_whole OR wanted")
+    )
+
+
 def _search_shards(shards: DataFrame, window: int, queue_items: int) -> DataFrame:
     """Stream each partition through a suffix sort whose queues spill into the shared folder."""
     spark = shards.sparkSession
@@ -183,9 +225,3 @@ def _search_shards(shards: DataFrame, window: int, queue_items: int) -> DataFram
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_ranges)
 
     return shards.select("anchor", "text", "lead", *DOCUMENT_KEY, "base").mapInArrow(search, ranges)
-
-
-def _join_texts(texts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a stored table on keys that may be null, keeping those of ``texts``."""
-    joined = texts.join(broadcast_if_small(table), [texts[key].eqNullSafe(table[key]) for key in keys], how)
-    return joined.drop(*(table[key] for key in keys))

@@ -9,9 +9,11 @@ import re
 import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gridprep.llm import shard_search, spilling_queue
+from gridprep.llm.fragments import cut_fragments
 from gridprep.llm.induced_sort import sort_suffixes
 from gridprep.llm.repeated_passages import ShardLimits, remove_repeats, strip_repeats
 from gridprep.llm.shard_search import Fragment, repeated_parts
@@ -90,7 +92,8 @@ def test_memory_does_not_grow_with_a_shard(tmp_path, monkeypatch):
     assert not os.listdir(tmp_path)
 
 
-def test_long_repeats_among_odd_rows(spark):
+@pytest.mark.parametrize("sort_copies", [False, True], ids=["copies by digest", "all through the suffix sort"])
+def test_long_repeats_among_odd_rows(spark, sort_copies):
     rng = random.Random(3)
     base, passage, letters = prose(rng, 900), prose(rng, 90), "".join(rng.choices("abcdefghij", k=799))
     texts = [
@@ -102,7 +105,18 @@ def test_long_repeats_among_odd_rows(spark):
         *((halves := prose(rng, 90))[:300], halves[300:600], halves),
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    assert rows_of(remove_repeats(documents(spark, rows))) == plain_removal(rows, 400)
+    removed = remove_repeats(documents(spark, rows), limits=ShardLimits(sort_copies=sort_copies))
+    assert rows_of(removed) == plain_removal(rows, 400)
+
+
+def test_a_line_that_every_document_has_is_split_by_longer_anchors(spark):
+    rng = random.Random(6)
+    line = prose(rng, 12)
+    rows = [(i, "".join([*rng.choices("ab", k=40), line, *rng.choices("ab", k=40)])) for i in range(400)]
+    assert any(cut_fragments(pa.array([text.encode() for _, text in rows[:100]]), 96, 24).values.field("busy").tolist())
+    assert rows_of(remove_repeats(documents(spark, rows), len(line.encode()) + 14)) == plain_removal(
+        rows, len(line.encode()) + 14
+    )
 
 
 def test_crowded_anchors_and_spilling_queues_change_nothing(spark, nothing_is_small):
@@ -120,6 +134,9 @@ def test_stripped_texts_stay_valid_and_keep_their_columns(spark):
     docs = documents(spark, rows)
     stripped = strip_repeats(docs, window=12)
     assert stripped.columns == docs.columns
+    stripped.collect()
+    plan = stripped._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text_key#\d+L, box", plan)
     assert rows_of(stripped, "doc_id", "text", "spans") == [
         (None, "", "other"),
         (1, "aéé1", "other"),
