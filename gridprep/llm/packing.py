@@ -1,11 +1,9 @@
 """Packing tokenized documents into sequences of a fixed length, cutting as few as possible."""
 
-import bisect
-import itertools
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,14 +12,19 @@ from pyspark.sql import functions as F
 from gridprep.llm.batches import TextFunction, WordCache, map_texts
 from gridprep.llm.corpus import keyed_texts, stored
 from gridprep.llm.word_encoder import WordEncoder
+from gridprep.operators.ordering import in_sorted_ranges
 
-# The pieces and gaps that one sweep holds.
-SWEEP_ROWS = 50_000
+# However roomy the gaps are, they offer only about this many seats for each waiting piece.
+SEATS_PER_PIECE = 4
 
-# Each superstep places the pieces down to this many times shorter than its longest.
-BAND_RATIO = 8
 
-_PLACED = "item long, sequence_id long, offset long, gap long"
+class _Run(NamedTuple):
+    """``n_rows`` pieces or gaps of one size that lie side by side in one sorted range, from position ``first``."""
+
+    first: int
+    size: int
+    is_gap: bool
+    n_rows: int
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -50,86 +53,105 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     )
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int, sweep_rows: int = SWEEP_ROWS) -> DataFrame:
+def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add or replace the ``sequence_id`` and ``offset`` at which each piece of ``length`` tokens lies.
 
-    This is best-fit decreasing in supersteps, one per band of lengths, longest first. A superstep
-    range-sorts the band's pieces and all open gaps by size. Neighbours in that order want the same
-    gaps, so their rank settles who may have which: rank r goes to sweep r mod n. Every sweep thus
-    has the corpus's mix of sizes, in at most ``sweep_rows`` rows, and no gap is given twice. A sweep
-    puts each piece in its successor, the smallest gap that holds it, or else opens a sequence. The
-    updated gaps go to the next superstep.
+    This is best-fit decreasing in supersteps. Each one:
+
+    1. range-sorts the waiting pieces and the open gaps by falling size, and opens as many new
+       sequences as the waiting pieces are certain to need;
+    2. lets each gap offer one seat, or as many as the longest waiting piece would fill;
+    3. sweeps all ranges at once. A piece proposes its successor, the nearest seat before it and so the
+       smallest gap that holds it. Of several proposers the first in rank wins, and the others move on
+       to the next larger seats;
+    4. shrinks the gaps by what they took. Pieces that found no seat wait for the next superstep.
 
-    Offsets leave no holes. Pieces of equal length are ordered by a hash of their row, and repeated
-    rows each get a place. A piece whose length is null, below 1 or above ``capacity`` gets nulls.
-    An empty table gives no rows.
+    The placement depends neither on partitions nor on the order of rows. Offsets leave no holes. Pieces
+    of equal length rank by a hash of their row, and repeated rows each get a place. A piece whose length
+    is null, below 1 or above ``capacity`` gets nulls. Other columns, whatever their names, are carried
+    through, and an empty table gives no rows.
     """
-    if capacity < 1 or sweep_rows < 1:
-        raise ValueError("capacity and sweep_rows must be positive")
+    if capacity < 1:
+        raise ValueError("capacity must be positive")
     described = ("monotonically_increasing_id() AS item", "bigint(length) AS size", "xxhash64(*) AS tie")
     items = stored(pieces.drop("sequence_id", "offset").selectExpr(*described, "struct(*) AS piece"))
-    gaps = pieces.sparkSession.range(0).selectExpr("id AS item", "id AS size", "id AS tie")
-    placements, n_ranks = [], 0
-    for shortest, longest in _bands(capacity):
-        band = items.drop("piece").where(F.col("size").between(shortest, longest))
-        usable = F.col("size") >= shortest
-        both = band.withColumn("is_gap", F.lit(False)).unionByName(gaps.where(usable).withColumn("is_gap", F.lit(True)))
-        ranked, n_rows = _ranked(both, first_rank=n_ranks)
-        sweeps = ranked.groupBy(F.pmod("rank", F.lit(n_rows // sweep_rows + 1)))
-        outcome = stored(sweeps.applyInArrow(lambda rows: _sweep(rows, capacity), _PLACED))
-        placements.append(outcome.where("item IS NOT NULL").drop("gap"))
-        left_open = outcome.where("gap > 0").selectExpr("sequence_id AS item", "gap AS size", "sequence_id AS tie")
-        gaps, n_ranks = gaps.where(~usable).unionByName(left_open), n_ranks + n_rows
-    placed = reduce(DataFrame.unionByName, placements)
+    rows = items.where(F.col("size").between(1, capacity)).selectExpr("item", "size", "tie", "false AS is_gap")
+    placements, n_sequences, is_done = [], 0, False
+    while not is_done:
+        outcome, n_sequences, is_done = _superstep(rows, capacity, n_sequences)
+        placements.append(outcome.where("offset IS NOT NULL").select("item", "sequence_id", "offset"))
+        rows = outcome.where("offset IS NULL AND size > 0").select(*rows.columns)
+    placed = reduce(DataFrame.union, placements).hint("merge")
     return items.join(placed, "item", "left").select("piece.*", "sequence_id", "offset")
 
 
-def _bands(capacity: int) -> Iterator[tuple[int, int]]:
-    """The shortest and longest length of each superstep; the last takes all that remain."""
-    longest = capacity
-    while longest > BAND_RATIO**2:
-        yield longest // BAND_RATIO + 1, longest
-        longest //= BAND_RATIO
-    yield 1, longest
-
-
-def _ranked(rows: DataFrame, first_rank: int) -> tuple[DataFrame, int]:
-    """Number the rows by falling size, and count them. Only a count per partition is collected."""
-    order = [F.desc("is_gap"), F.desc("size"), "tie", "item"]
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    # These positions hold the partition above bit 33 and the row's number within it below.
-    numbered = stored(ranges.select("item", "size", "is_gap", F.monotonically_increasing_id().alias("position")))
-    part = F.shiftright("position", 33).cast("int")
-    counts = dict(numbered.groupBy(part).count().collect())
-    firsts = itertools.accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=first_rank)
-    rank = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[part] + F.col("position") % (1 << 33)
-    return numbered.select("item", "size", "is_gap", rank.alias("rank")), sum(counts.values())
+def _superstep(rows: DataFrame, capacity: int, n_sequences: int) -> tuple[DataFrame, int, bool]:
+    """The rows after one superstep, the sequences opened so far, and whether every piece is placed.
 
+    The item of a gap is its sequence. A sweep stacks the seats that it passes, and each piece takes the
+    top one. All that a range needs of those before it is the stack's height. That follows from the counts of
+    runs, which are all that is collected: two per size at most, and one more per range.
+    """
+    spark = rows.sparkSession
+    ranges = in_sorted_ranges(rows, [F.desc("size"), F.desc("is_gap"), "tie", "item"])
+    ranked = stored(ranges.selectExpr("*", "spark_partition_id() AS part", "monotonically_increasing_id() AS position"))
+    counted = ranked.groupBy("part", "size", "is_gap").agg(F.min("position"), F.count("*")).collect()
+    runs = sorted((_Run(first, size, is_gap, n_rows), part) for part, size, is_gap, first, n_rows in counted)
+    waiting, gaps = ([run for run, _ in runs if run.is_gap is is_gap] for is_gap in (False, True))
+    if not waiting:
+        return rows.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset"), n_sequences, True
+
+    opened = _Run(n_sequences, capacity, True, _n_needed(waiting, gaps, capacity))
+    new_gaps = spark.range(opened.first, opened.first + opened.n_rows).selectExpr(
+        "id AS item", f"{capacity}L AS size", "id AS tie", "true AS is_gap", "-1 AS part", "id AS position"
+    )
+    longest, n_waiting = waiting[0].size, sum(run.n_rows for run in waiting)
+    most_seats = SEATS_PER_PIECE * -(n_waiting // -sum(run.n_rows for run in (opened, *gaps) if run.size >= longest))
+    starts, height, lowest = [], 0, 0
+    for run, part in [(opened, -1), *runs]:
+        rise = min(max(run.size // longest, 1), most_seats) if run.is_gap else -1
+        starts.append({**run._asdict(), "part": part, "height": height, "rise": rise})
+        height += rise * run.n_rows
+        lowest = min(lowest, height)
+    heights = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(starts)))
+    seated = _seated(ranked.unionByName(new_gaps).join(heights, ["part", "size", "is_gap"]))
+    return stored(_with_gaps_updated(seated, capacity)), n_sequences + opened.n_rows, lowest == 0
+
+
+def _n_needed(waiting: Sequence[_Run], gaps: Sequence[_Run], capacity: int) -> int:
+    """A lower bound on the new sequences: by all tokens, and by the tokens and number of pieces that fit no gap."""
+    usable = sum(run.size * run.n_rows for run in gaps if run.size >= waiting[-1].size)
+    bounds = [0, -((sum(run.size * run.n_rows for run in waiting) - usable) // -capacity)]
+    n_pieces = n_tokens = 0
+    for run in waiting:
+        if not gaps or run.size > gaps[0].size:
+            n_pieces, n_tokens = n_pieces + run.n_rows, n_tokens + run.size * run.n_rows
+            bounds += [-(n_tokens // -capacity), -(n_pieces // -(capacity // run.size))]
+    return max(bounds)
+
+
+def _seated(rows: DataFrame) -> DataFrame:
+    """Give each piece the ``sequence_id`` of the seat that was last stacked at the level from which it takes one."""
+    below = "height + (position - first) * rise"
+    levels = f"explode(IF(is_gap, sequence({below} + 1, {below} + rise), array({below}))) AS level"
+    seat = "lag(IF(is_gap, item, NULL)) OVER (PARTITION BY level ORDER BY part, position)"
+    return (
+        rows.selectExpr("*", levels)
+        .selectExpr("item", "size", "tie", "is_gap", "part", "position", "level", f"level > {below} + 1 AS is_spare")
+        .selectExpr("*", f"IF(is_gap, item, {seat}) AS sequence_id")
+        .where("NOT is_spare")
+    )
 
-def _sweep(rows: pa.Table, capacity: int) -> pa.Table:
-    """The place of every piece, and a row without an item for every gap that is left.
 
-    The item of a gap is its sequence. A new sequence is named by the rank of its first piece.
-    """
-    sizes: list[int] = []
-    sequences: dict[int, list[int]] = defaultdict(list)
-    outcome = []
-    in_order = rows.sort_by("rank").select(["item", "size", "is_gap", "rank"])
-    for item, size, is_gap, rank in zip(*in_order.to_pydict().values(), strict=True):
-        sequence, gap = item, size
-        if not is_gap:
-            sequence, gap = rank, capacity
-            if (successor := bisect.bisect_left(sizes, size)) < len(sizes):
-                gap = sizes[successor]
-                sequence = sequences[gap].pop()
-                if not sequences[gap]:
-                    del sizes[successor]
-            outcome.append((item, sequence, capacity - gap, None))
-            gap -= size
-        if gap:
-            if not sequences[gap]:
-                bisect.insort(sizes, gap)
-            sequences[gap].append(sequence)
-    outcome += [(None, sequence, None, gap) for gap in sizes for sequence in sequences[gap]]
-    columns = (pa.array(column, pa.int64()) for column in zip(*outcome, strict=True))
-    return pa.table(list(columns), ["item", "sequence_id", "offset", "gap"])
+def _with_gaps_updated(seated: DataFrame, capacity: int) -> DataFrame:
+    """Lay the seated pieces end to end in their gap, and shrink it. Waiting pieces each stay on their own."""
+    owner = "PARTITION BY sequence_id, nvl2(sequence_id, NULL, item) ORDER BY part, position"
+    left_after = f"sum(IF(is_gap, size, -size)) OVER ({owner} ROWS BETWEEN UNBOUNDED PRECEDING AND {{}})"
+    return seated.selectExpr(
+        "item",
+        f"IF(is_gap, {left_after.format('UNBOUNDED FOLLOWING')}, size) AS size",
+        "tie",
+        "is_gap",
+        "sequence_id",
+        f"IF(is_gap OR sequence_id IS NULL, NULL, {capacity} - size - {left_after.format('CURRENT ROW')}) AS offset",
+    )

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from gridprep.llm import packing
 from gridprep.llm.batches import WordCache
 from gridprep.llm.packing import cut_into_pieces, pack_best_fit
 from gridprep.llm.queries import tokenizer_path
 from gridprep.llm.word_encoder import WordEncoder
 from tests.llm.corpora import documents, in_order, odd_rows
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 PIECES = "item string, length long, offset string"
 
@@ -65,19 +66,34 @@ def lengths():
     return [min(1 + int(rng.lognormvariate(5, 1.2)), 1024) for _ in range(3000)]
 
 
-def test_a_single_sweep_is_best_fit_decreasing(spark, lengths):
-    pieces = frame(spark, [("same", length, "old") for length in lengths], PIECES)
-    assert gaps_of(pack_best_fit(pieces, 1024), 1024) == sequential_best_fit(lengths, 1024)
+def test_rank_settles_conflicts_and_losers_repeat(spark, monkeypatch):
+    steps, superstep = [], packing._superstep
+    monkeypatch.setattr(packing, "_superstep", lambda *arguments: steps.append(1) or superstep(*arguments))
+    # The first superstep leaves gaps of 5, 6 and 9. Then 5 and both 4s propose the gap of 5, and 3 finds no seat.
+    pieces = frame(spark, [("piece", length, "old") for length in (15, 14, 11, 5, 4, 4, 3)], PIECES)
+    assert rows_of(pack_best_fit(pieces, 20), "sequence_id", "offset", "length") == [
+        *((0, 0, 11), (0, 11, 4), (0, 15, 3)),
+        *((1, 0, 14), (1, 14, 4)),
+        *((2, 0, 15), (2, 15, 5)),
+    ]
+    assert len(steps) == 3
 
 
-def test_many_sweeps_lose_little_and_ignore_the_partitioning(spark, lengths):
+def test_packing_is_as_tight_as_sequential_best_fit_and_ignores_the_partitioning(spark, lengths):
     pieces = frame(spark, [(f"p{i}", length, None) for i, length in enumerate(lengths)], PIECES)
-    one, other = (pack_best_fit(pieces.repartition(n), 1024, sweep_rows=400) for n in (2, 7))
-    assert rows_of(one) == rows_of(other)
+    one = pack_best_fit(pieces.repartition(2), 1024)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(pack_best_fit(pieces.repartition(7), 1024)) == rows_of(one)
     assert rows_of(one, "item", "length") == rows_of(pieces, "item", "length")
     assert len(gaps_of(one, 1024)) <= 1.01 * len(sequential_best_fit(lengths, 1024))
 
 
+def test_repeated_rows_of_awkward_lengths_waste_nothing(spark):
+    lengths = [33] * 200 + [22] * 201 + [1] * 900
+    packed = pack_best_fit(frame(spark, [("same", length, None) for length in lengths], PIECES), 64)
+    assert len(gaps_of(packed, 64)) == len(sequential_best_fit(lengths, 64))
+
+
 def test_pieces_that_cannot_be_placed(spark):
     pieces = frame(spark, [("a", None, None), ("b", 0, None), ("c", 9, None), (None, 8, None)], PIECES)
     assert rows_of(pack_best_fit(pieces, 8), "item", "offset") == [(None, 0), ("a", None), ("b", None), ("c", None)]
