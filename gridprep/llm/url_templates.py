@@ -55,23 +55,23 @@ def judge_urls(
 
     A null URL, or one without '://', has an empty host and path. Null labels are ignored, and a page
     with several is bad if any says so. Repeated rows each count and each get a row, a null id is
-    carried through, and an empty table gives no rows.
+    carried through, other columns are ignored, and an empty table gives no rows. A URL of any length is
+    judged whole, in time and memory in proportion to it.
     """
-    urls = _with_rules(_parsed(pages), rules).selectExpr(
-        "*", f"regexp_replace(path, {literal(_VARIABLE)}, '*') AS shape"
-    )
+    shaped = _with_rules(_parsed(pages), rules).withColumn("shape", F.regexp_replace("path", _VARIABLE, "*"))
+    urls = shaped.withColumn("leaf", F.unhex(F.md5(F.concat("host", "shape"))))
     evidence = urls.selectExpr("*", "ruling.verdict = 'block' AS bad")
     if labels is not None:
         given = stored(labels.groupBy("page_id").agg(F.bool_or("bad").alias("given")))
         evidence = look_up(evidence, given, ["page_id"], "left").withColumn("bad", F.coalesce("given", "bad"))
     counts = exprs("count(*) AS n_pages", "count(bad) AS n_labels", "count_if(bad) AS n_bad")
-    leaves = stored(evidence.groupBy("host", "shape").agg(*counts).withColumn("segments", F.split("shape", "/")))
-    leaves = _merge_similar(_generalise_rare(leaves, least_support), merge_below_z)
-
-    leaves = leaves.withColumn("template", F.array_join("segments", "/"))
-    templates = _purities(leaves, smoothing)
-    judged = stored(look_up(leaves, templates, ["host", "template"]).select("host", "shape", "template", "purity"))
-    return look_up(urls, judged, ["host", "shape"], "left").selectExpr(
+    leaves = stored(evidence.groupBy("leaf", "host", "shape").agg(*counts))
+    # A step of a path knows its host and its leaf only by their hashes, so a long URL is never copied onto its steps.
+    steps = leaves.withColumn("site", F.xxhash64("host")).selectExpr(
+        "* EXCEPT (host, shape)", "posexplode(split(shape, '/')) AS (depth, segment)"
+    )
+    judged = stored(_purities(_merge_similar(_generalise_rare(steps, least_support), merge_below_z), smoothing))
+    return look_up(urls, judged, ["leaf"], "left").selectExpr(
         "page_id",
         "host",
         "path",
@@ -99,54 +99,53 @@ def _with_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return urls.withColumn("ruling", F.expr(f"CASE {' '.join(cases)} END" if rules else none))
 
 
-def _generalise_rare(leaves: DataFrame, least_support: int) -> DataFrame:
-    steps = leaves.selectExpr("*", "posexplode(segments) AS (depth, segment)").drop("segments")
-    support = steps.groupBy("host", "depth", "segment").agg(F.sum("n_pages").alias("support"))
+def _generalise_rare(steps: DataFrame, least_support: int) -> DataFrame:
+    place = ["site", "depth", "segment"]
+    support = steps.groupBy(*place).agg(F.sum("n_pages").alias("support"))
     common = stored(support.where(F.col("support") >= least_support))
-    return _reassembled(
-        look_up(steps, common, ["host", "depth", "segment"], "left"), "IF(support > 0 OR segment = '', segment, '*')"
-    )
+    return _as_tree(look_up(steps, common, place, "left"), "IF(support > 0 OR segment = '', segment, '*')")
 
 
-def _merge_similar(leaves: DataFrame, merge_below_z: float) -> DataFrame:
-    nodes = (
-        "transform(segments, (segment, depth) -> struct(depth, segment, xxhash64(slice(segments, 1, depth), depth)))"
-    )
-    steps = leaves.selectExpr("*", f"inline({nodes}) AS (depth, segment, parent)").drop("segments")
-    labelled = steps.where("n_labels > 0").groupBy("host", "parent", "segment")
+def _merge_similar(steps: DataFrame, merge_below_z: float) -> DataFrame:
+    branch = ["parent", "segment"]
+    labelled = steps.where("n_labels > 0").groupBy(*branch)
     branches = stored(labelled.agg(*exprs("sum(n_labels) AS n", "sum(n_bad) AS bad")))
-    families = branches.groupBy("host", "parent").agg(
-        *exprs("max(struct(n, bad, segment)) AS main", "count(*) AS size")
-    )
+    families = branches.groupBy("parent").agg(*exprs("max(struct(n, bad, segment)) AS main", "count(*) AS size"))
     mains = families.where("size > 1").selectExpr(
-        "host", "parent", "main.n AS main_n", "main.bad AS main_bad", "main.segment AS main"
+        "parent", "main.n AS main_n", "main.bad AS main_bad", "main.segment AS main"
     )
     pooled = "((bad + main_bad) / (n + main_n))"
     variance = f"{pooled} * (1 - {pooled}) * (1 / n + 1 / main_n)"
     similar = f"pow(bad / n - main_bad / main_n, 2) <= {literal(float(merge_below_z) ** 2)} * {variance}"
-    merged = look_up(branches, stored(mains), ["host", "parent"]).where(similar)
-    branch = ["host", "parent", "segment"]
+    merged = look_up(branches, stored(mains), ["parent"]).where(similar)
     joined = look_up(steps, stored(merged.select(*branch, "main")), branch, "left")
-    return _reassembled(joined, "nvl('{' || main || '}', segment)")
-
-
-def _purities(leaves: DataFrame, smoothing: float) -> DataFrame:
-    """The ``purity`` of each host's templates, by their own labels or else by their nearest labelled branch."""
-    sums = exprs("sum(n_labels) AS n_labels", "sum(n_bad) AS n_bad")
-    purity = f"(n_bad + {literal(smoothing / 2)}) / (n_labels + {smoothing}) AS purity"
-    templates = stored(leaves.groupBy("host", "template", "segments").agg(*sums))
-    nodes = "transform(segments, (segment, depth) -> xxhash64(slice(segments, 1, depth + 1), depth))"
-    steps = templates.selectExpr("host", "template", "n_labels", "n_bad", f"posexplode({nodes}) AS (depth, node)")
-    branches = steps.where("n_labels > 0").groupBy("host", "node").agg(*sums).selectExpr("host", "node", purity)
-    inherited = (
-        look_up(steps.where("n_labels = 0"), stored(branches), ["host", "node"], "left")
-        .groupBy("host", "template")
-        .agg(F.expr("nvl(max_by(purity, depth) FILTER (WHERE purity IS NOT NULL), 0.5D) AS purity"))
+    return _as_tree(joined, "nvl('{' || main || '}', segment)")
+
+
+def _purities(steps: DataFrame, smoothing: float) -> DataFrame:
+    """Each leaf's ``template`` and its ``purity``, by the template's labels or else by its nearest labelled branch."""
+
+    def purity(among: str) -> str:
+        bad, labels = (f"sum({count}) FILTER (WHERE {among})" for count in ("n_bad", "n_labels"))
+        return f"({bad} + {literal(smoothing / 2)}) / ({labels} + {smoothing})"
+
+    purities = exprs(f"{purity('true')} AS of_branch", f"{purity('is_last')} AS of_template")
+    nodes = stored(steps.where("n_labels > 0").groupBy("node").agg(*purities))
+    own, nearest = "max(of_template) FILTER (WHERE is_last)", "max_by(of_branch, nvl2(of_branch, depth, NULL))"
+    template = "array_join(sort_array(collect_list(struct(depth, segment))).segment, '/')"
+    return (
+        look_up(steps, nodes, ["node"], "left")
+        .groupBy("leaf")
+        .agg(*exprs(f"{template} AS template", f"coalesce({own}, {nearest}, 0.5D) AS purity"))
     )
-    return stored(templates.where("n_labels > 0").selectExpr("host", "template", purity).unionByName(inherited))
 
 
-def _reassembled(steps: DataFrame, segment: str) -> DataFrame:
-    """The leaves again, with a new value for each of their segments."""
-    segments = F.expr(f"sort_array(collect_list(struct(depth, {segment} AS segment))).segment AS segments")
-    return stored(steps.groupBy("host", "shape", "n_pages", "n_labels", "n_bad").agg(segments))
+def _as_tree(steps: DataFrame, segment: str) -> DataFrame:
+    """The steps with a new ``segment``, each with running hashes that name its ``parent`` and its own ``node``."""
+    along_path = "OVER (PARTITION BY leaf ORDER BY depth)"
+    return stored(
+        steps.selectExpr("site", "leaf", "n_labels", "n_bad", "depth", f"{segment} AS segment")
+        .selectExpr("*", "xxhash64(site, depth, segment) AS mark")
+        .selectExpr("*", f"site ^ bit_xor(mark) {along_path} AS node", f"lead(depth) {along_path} IS NULL AS is_last")
+        .selectExpr("* EXCEPT (mark)", "node ^ mark AS parent")
+    )

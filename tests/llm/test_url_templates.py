@@ -1,5 +1,9 @@
 """Hand-worked rules and template trees."""
 
+import random
+import re
+from collections import Counter
+
 import pytest
 
 from gridprep.llm.queries import URL_RULES
@@ -80,6 +84,60 @@ def test_unlabelled_templates_follow_their_nearest_labelled_branch(spark, nothin
     assert [row[1:] for row in found] == [pytest.approx(row) for row in unruled.values()]
 
 
+def plain_tree(host: str, paths: list[str], labels: list[bool | None]) -> list[tuple]:
+    """The verdict, template and purity of each path of one host, under the usual rules and settings."""
+
+    def ruled(path: str) -> str | None:
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        return max(fitting, key=lambda rule: len(rule.host + rule.path)).verdict if fitting else None
+
+    def tallies(routes: list[tuple]) -> dict[tuple, list[bool]]:
+        nodes = {}
+        for route, bad in zip(routes, evidence, strict=True):
+            for depth in range(len(route) * (bad is not None)):
+                nodes.setdefault(route[: depth + 1], []).append(bad)
+        return nodes
+
+    def merged(node: tuple) -> str:
+        family = [(len(bads), sum(bads), own[-1]) for own, bads in branches.items() if own[:-1] == node[:-1]]
+        if node not in branches or len(family) < 2:
+            return node[-1]
+        (n, bad), (main_n, main_bad, main) = (len(branches[node]), sum(branches[node])), max(family)
+        pooled = (bad + main_bad) / (n + main_n)
+        is_similar = (bad / n - main_bad / main_n) ** 2 <= 4 * pooled * (1 - pooled) * (1 / n + 1 / main_n)
+        return f"{{{main}}}" if is_similar else node[-1]
+
+    evidence = [ruled(p) and ruled(p) == "block" if bad is None else bad for p, bad in zip(paths, labels, strict=True)]
+    routes = [re.sub("[0-9]+", "*", path).split("/") for path in paths]
+    support = Counter(step for route in routes for step in enumerate(route))
+    routes = [tuple(s if support[depth, s] >= 3 or not s else "*" for depth, s in enumerate(own)) for own in routes]
+    branches = tallies(routes)
+    # A last step of None tells a template from the branch of the same path.
+    routes = [(*(merged(route[: depth + 1]) for depth in range(len(route))), None) for route in routes]
+    nodes, judged = tallies(routes), []
+    for path, route in zip(paths, routes, strict=True):
+        bads = next((nodes[route[:depth]] for depth in range(len(route), 0, -1) if route[:depth] in nodes), [])
+        purity = (sum(bads) + 2) / (len(bads) + 4)
+        judged.append((ruled(path) or ("block" if purity >= 0.8 else "allow"), "/".join(route[:-1]), purity))
+    return judged
+
+
+def test_random_hosts_and_a_very_deep_path_match_a_plain_tree(spark):
+    rng, rows, marks, expected = random.Random(1), [], [], []
+    segments = ["en", "es", "de", "fr", "ads", "ads", "news", "", "p1", "p22", "17", "zq", "zx"]
+    for host in ("example.org", "a.example.org", "x.com", "y.net", "z.net", "quiet.net"):
+        paths = ["/".join(["", *rng.choices(segments, k=rng.randrange(4))]) for _ in range(rng.randrange(40, 300))]
+        labels = [rng.choice([None, rng.random() < (0.95 if "ads" in path else 0.1)]) for path in paths]
+        labels = [None] * len(paths) if host == "quiet.net" else labels
+        expected += plain_tree(host, paths, labels)
+        marks += enumerate(labels, len(rows))
+        rows += enumerate((f"https://{host}{path}" for path in paths), len(rows))
+    rows.append((len(rows), "https://deep.net" + "/x" * 100_000))
+    expected.append(("allow", "/*" * 100_000, 0.5))
+    judged = judge_urls(pages(spark, rows), URL_RULES, frame(spark, marks, "page_id long, bad boolean"))
+    assert [row[1:] for row in rows_of(judged, "page_id", "verdict", "template", "purity")] == expected
+
+
 def test_an_empty_table_and_no_rules(spark):
     assert rows_of(judge_urls(pages(spark, []), [])) == []
 
