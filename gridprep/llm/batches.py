@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Regex, pre_tokenizers
 
 # The bytes of text handled at once. A longer text is handled alone, and whole.
 BATCH_BYTES = 2 << 20
@@ -96,9 +97,20 @@ def split_words(texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def pre_tokenizer() -> Callable[[str], list[str]]:
-    """A function that cuts a word by ``PRE_TOKEN_PATTERN``. Most words are one pre-token and need no search."""
+    """A function that cuts a word by ``PRE_TOKEN_PATTERN``. Most words are one pre-token and need no search.
+
+    Pattern engines disagree on the letters that Unicode has added lately. Python calls none of those
+    printable, so such words are left to the engine of the ``tokenizers`` library.
+    """
     find_all = regex.compile(PRE_TOKEN_PATTERN).findall
-    return lambda word: [word] if word.removeprefix(" ").isalpha() else find_all(word)
+    split = pre_tokenizers.Split(Regex(PRE_TOKEN_PATTERN), "isolated").pre_tokenize_str
+
+    def cut(word: str) -> list[str]:
+        if word.removeprefix(" ").isalpha():
+            return [word]
+        return find_all(word) if word.strip().isprintable() else [piece for piece, _ in split(word)]
+
+    return cut
 
 
 def byte_spellings() -> list[str]:

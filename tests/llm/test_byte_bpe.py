@@ -1,11 +1,13 @@
 """Encoding against the tiktoken library, and decoding by a round trip."""
 
+import itertools
 import random
 
 import pytest
 import tiktoken
+from tokenizers import pre_tokenizers
 
-from gridprep.llm.batches import PRE_TOKEN_PATTERN
+from gridprep.llm.batches import PRE_TOKEN_PATTERN, pre_tokenizer
 from gridprep.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from gridprep.llm.perfect_hash import build_displacements, slots_of
 from gridprep.llm.queries import tokenizer_path
@@ -28,6 +30,18 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, file):
     assert rows_of(decode_ids(encode_texts(documents(spark, rows), file), file)) == in_order(expected)
 
 
+def test_every_code_point_is_cut_as_both_libraries_cut_it():
+    # With these ranks the contraction is one token only if the character before it is a letter, number or space.
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
+    encode = tiktoken.Encoding("test", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    split, cut = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str, pre_tokenizer()
+    for points in itertools.batched(itertools.chain(range(0xD800), range(0xE000, 0x110000)), 4096):
+        words = [f"a{chr(point)}'s0" for point in points]
+        pieces, text = [piece for word in words for piece in cut(word)], "".join(words)
+        assert list(map(len, pieces)) == [stop - start for _, (start, stop) in split(text)]
+        assert pieces.count("'s") == encode(text).count(256)
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark, file):
     ranks = read_ranks(file)
     rows = [(1, None), (2, []), (3, [ranks[b"a"], None]), (4, [-1]), (5, [10**6]), (6, [ranks[b"a"], ranks[b"\xc3"]])]
