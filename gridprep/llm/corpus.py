@@ -1,13 +1,14 @@
 """Reading a corpus, telling its rows apart, and keeping the tables derived from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from gridprep.operators.joins import salted_join, spread
-from gridprep.sources.workspace import new_folder
+from gridprep.sources.workspace import OwnFolder, new_folder, remove_own_folder
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_key")
@@ -18,6 +19,9 @@ BROADCAST_BYTES = 32 << 20
 # A file up to this size costs little to shuffle.
 SMALL_FILE_BYTES = 24 << 20
 
+# The folders of the tables stored so far by the innermost running ``distilled``.
+_scratch: ContextVar[list[OwnFolder]] = ContextVar("scratch")
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``folder/name.parquet``, a file or a folder of files.
@@ -54,11 +58,26 @@ def stored(df: DataFrame, path: str | None = None) -> DataFrame:
 
     Like a checkpoint it outlives any executor, and later steps read only the columns they need.
     """
-    path = path or new_folder(df.sparkSession)
+    if path is None:
+        _scratch.get([]).append(path := new_folder(df.sparkSession))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def distilled(spark: SparkSession, build: Callable[[], DataFrame], path: str | None = None) -> DataFrame:
+    """Store the result of ``build``, then free the tables that were stored in new folders on the way to it."""
+    token = _scratch.set(folders := [])
+    try:
+        try:
+            result = build()
+        finally:
+            _scratch.reset(token)
+        return stored(result, path)
+    finally:
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures small; otherwise its joins shuffle."""
     return F.broadcast(table) if _is_small(table) else table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs
 from gridprep.llm.batches import BATCH_BYTES, cut_by_weight, map_texts
-from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, look_up, same_document, stored
+from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, distilled, keyed_texts, look_up, same_document, stored
 from gridprep.llm.jaccard_tiles import LINKS, Tile
 from gridprep.llm.shingles import count_own_shingles, set_digests, shingle_sets
 from gridprep.operators.components import connected_components
@@ -83,8 +83,12 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
 
     Of rows that are equal in doc_id and text, one stays.
     """
-    groups = near_duplicate_groups(docs, n_words, percent).groupBy(*DOCUMENT_KEY, "leads").count()
-    surplus = stored(groups.where("NOT leads OR count > 1"))
+
+    def find_surplus() -> DataFrame:
+        groups = near_duplicate_groups(docs, n_words, percent).groupBy(*DOCUMENT_KEY, "leads").count()
+        return groups.where("NOT leads OR count > 1")
+
+    surplus = distilled(docs.sparkSession, find_surplus)
     kept = docs.join(broadcast_if_small(surplus), same_document(docs, surplus), "left_anti")
     repeated = surplus.where("leads")
     if repeated.isEmpty():

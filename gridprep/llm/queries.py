@@ -89,25 +89,30 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell how much of every document lies in repeated passages, with a digest of the rest."""
+    """Cut the repeated passages out of every document: how much goes, a digest of the rest, and the rest as text.
+
+    In the text, what is left of a character that was cut through becomes U+FFFD.
+    """
     return remove_repeats(read_corpus_table(spark, folder, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS kept_text",
     )
 
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return packing_plan(read_corpus_table(spark, folder, "documents"), tokenizers)
+    """The place of every piece of every document in a training sequence, with a checksum of its ids."""
+    pieces = token_pieces(read_corpus_table(spark, folder, "documents"), tokenizers)
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """The place of every piece of ``docs`` in a training sequence, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """``docs`` as pieces that fit a training sequence, with their ``ids`` and a checksum of those."""
     pieces = cut_into_pieces(docs, tokenizer_path("word_bpe_49k.json", tokenizers), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def vector_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import random
 import string
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridprep.llm.corpus import stored
+from gridprep.llm.queries import tokenizer_path
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import arrow_table, rows_of
 
@@ -43,9 +46,13 @@ def corpus(tmp_path_factory):
     return rows, str(folder)
 
 
-def test_each_stage_removes_its_own_cases(spark, corpus, tmp_path):
+def test_each_stage_removes_its_own_cases_and_frees_only_its_own_tables(spark, corpus, tmp_path):
     rows, folder = corpus
+    stored(spark.range(1))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    other_tables = set(shared.glob("output-*/_SUCCESS"))
     packed = corpus_pipeline.run(spark, folder, str(tmp_path))
+    assert set(shared.glob("output-*/_SUCCESS")) == other_tables
     results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
 
     left = {doc_id for own in rows.values() for doc_id, _ in own}
@@ -56,7 +63,10 @@ def test_each_stage_removes_its_own_cases(spark, corpus, tmp_path):
     passage = rows["repeated_passages"][0][1]
     texts = [(doc_id, text.replace(passage, "")) for doc_id, text in rows["clean"] + rows["quoting"]]
     assert rows_of(results[3], "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in texts]
-    assert [row[0] for row in rows_of(packed, "doc_id")] == sorted(left)
+    encode = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")).encode
+    assert [(doc_id, list(memoryview(ids).cast("I"))) for doc_id, ids in rows_of(packed, "doc_id", "ids")] == [
+        (doc_id, [*encode(text, add_special_tokens=False).ids, 1]) for doc_id, text in texts
+    ]
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.apply_quality_rules, corpus_pipeline.apply_quality_classifier])

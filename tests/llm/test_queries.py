@@ -32,7 +32,8 @@ def test_near_duplicates(spark):
 
 def test_repeated_bytes(spark, sample, texts):
     expected = [
-        (doc_id, n, n - len(kept), len(spans), sha256(kept)) for doc_id, n, spans, kept in plain_removal(texts, 400)
+        (doc_id, n, n - len(kept), len(spans), sha256(kept), kept.decode(errors="replace"))
+        for doc_id, n, spans, kept in plain_removal(texts, 400)
     ]
     assert any(row[2] for row in expected)
     assert rows_of(queries.repeated_bytes(spark, sample)) == expected
