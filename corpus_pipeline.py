@@ -8,11 +8,12 @@ stage also accepts them, null ids, further columns and empty tables, as its oper
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridprep.llm.corpus import read_corpus_table, stored, without_documents
+from gridprep.llm.corpus import distilled, read_corpus_table, without_documents
 from gridprep.llm.jaccard_join import drop_near_duplicates
 from gridprep.llm.neighbour_votes import keep_by_neighbours
+from gridprep.llm.packing import pack_best_fit
 from gridprep.llm.quality_rules import quality_verdicts
-from gridprep.llm.queries import LEAST_QUALITY_SCORE, MOST_REPEATED_WORDS, packing_plan, quality_model
+from gridprep.llm.queries import LEAST_QUALITY_SCORE, MOST_REPEATED_WORDS, SEQUENCE_TOKENS, quality_model, token_pieces
 from gridprep.llm.repeated_passages import strip_repeats
 
 
@@ -43,8 +44,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every document in training sequences; a null text is just the end token."""
-    return packing_plan(docs)
+    """Place the tokens of every document in training sequences; a null text is just the end token.
+
+    A sequence is the ``ids`` of the rows with its ``sequence_id``, in the order of their ``offset``.
+    """
+    return pack_best_fit(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -60,8 +64,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each result is stored as Parquet: under the stage's name in ``out_dir``, or else in the shared folder.
+    Once a stage's result is stored, the tables that it made on the way are freed, and so is its
+    predecessor's result in the shared folder.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), out_dir and f"{out_dir}/{name}")
-    return docs
+
+    def apply(stages: list, docs: DataFrame) -> DataFrame:
+        """The stored result of the last of the ``stages``, to which the earlier ones' results are scratch."""
+        if not stages:
+            return docs
+        *earlier, (name, stage) = stages
+        return distilled(spark, lambda: stage(spark, apply(earlier, docs), sf_dir), out_dir and f"{out_dir}/{name}")
+
+    return apply(STAGES, read_corpus_table(spark, sf_dir, "documents"))
