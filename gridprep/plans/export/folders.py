@@ -26,7 +26,7 @@ from gridprep.plans.export.pages import PageTable, write_pages
 from gridprep.plans.sheets.registry import OUTAGE_SHEETS
 from gridprep.plans.study import Study
 from gridprep.plans.water import agreements, rules
-from gridprep.session import running_together
+from gridprep.session import BRIEF_PLANS, running_together, unless_set
 from gridprep.sources.case_folders import FILE, Batches, case_folder, list_files_of
 from gridprep.sources.filesystem import open_filesystem
 from gridprep.sources.output import Output
@@ -72,7 +72,8 @@ def export_files(
     Bad input and failed, stale and removed files are reported. Any error that is no case's own, such as an
     unreadable table, a lost cluster or a full disk, is raised once everything else is done.
     """
-    return _Export(study, output, names, options, _names_on_disk(file_names or {})).run(on_stale)
+    with unless_set(study.spark, BRIEF_PLANS):
+        return _Export(study, output, names, options, _names_on_disk(file_names or {})).run(on_stale)
 
 
 class _Export:

@@ -18,8 +18,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# How many outputs are computed at a time; the small ones would leave the cluster idle in turn.
-CONCURRENT_OUTPUTS = 8
+# How many outputs are computed at a time. Small ones would leave the cluster idle in turn, but each
+# running plan takes memory on the driver.
+CONCURRENT_OUTPUTS = 3
+
+# Adaptive execution describes a whole plan again after each of its stages, and the driver keeps the texts.
+BRIEF_PLANS = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxPlanStringLength": "2000"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +32,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("gridprep").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply for a while those of the ``settings`` that the session's owner has not chosen."""
+    applied = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in applied.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def running_together(
     spark: SparkSession, work: Callable[[str], object], names: Iterable[str]
