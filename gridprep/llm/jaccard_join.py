@@ -41,7 +41,7 @@ def near_duplicate_groups(
     A null, empty or blank text has no shingles and leads a component of its own. A null id takes
     part, but names and leads a component only where there is no other id. Rows that share an id are
     judged by their own texts, and the lesser text hash leads. Repeated rows each get the same result.
-    An empty table gives no rows.
+    Other columns, whatever their names, are ignored, and an empty table gives no rows.
     """
     described, sets = _prepared(docs, n_words, percent, n_orders)
 
