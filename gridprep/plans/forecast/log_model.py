@@ -101,7 +101,7 @@ def conditioned_flows(early: DataFrame, plants: DataFrame) -> DataFrame:
     Each scenario keeps its standard score under the conditional normal distribution, and the
     result is held within the range of the scenarios.
     """
-    observations = plants_by_name(plants, "stochastic").select(
+    observations = plants_by_name(spread(plants, *PLANT), "stochastic").select(
         *PLANT, "observed_1", "first_week_inflow", "weekly_stats", "week2_forecast"
     )
     score = f"""max(IF(stage = 1, ({_log("observed_1")} - mu) / sigma, NULL))
@@ -114,7 +114,7 @@ def conditioned_flows(early: DataFrame, plants: DataFrame) -> DataFrame:
         WHEN {applies} THEN least(greatest({conditioned}, q_min), q_max) ELSE q END"""
     return (
         _with_model(early)
-        .join(spread(observations, *PLANT), PLANT)
+        .join(observations, PLANT)
         .withColumn("observed_score", F.expr(score))
         .selectExpr(*early.drop("q").columns, "first_week_inflow", "q AS early_q", f"{flow} AS q")
     )
