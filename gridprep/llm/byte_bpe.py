@@ -33,6 +33,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, round_trip: bool = False) ->
     ``ranks_file`` has a base64 token and its rank on each line. Every pre-token is encoded by itself,
     and there are no special tokens. Of equal merges the leftmost comes first. Null and empty texts
     give no ids. Each row, repeated or with a null id, gives one row, and an empty table none.
+    Other columns, whatever their names, are ignored.
     """
     ranks = read_ranks(ranks_file)
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, build_displacements(list(ranks))))

@@ -75,7 +75,7 @@ def score_by_neighbours(docs: DataFrame, model: NeighbourModel, n_neighbours: in
 
     A text that resembles no example, as null and empty ones do, gets the examples' mean label; with
     an empty model every text gets 0.5. Repeated rows each get a row, a null id is carried through,
-    and an empty table gives no rows.
+    and an empty table gives no rows. Other columns, whatever their names, are ignored.
     """
     start_task = _scorer(docs, model, n_neighbours)
     return map_texts(keyed_texts(docs), start_task, "score double").select(*DOCUMENT_KEY, "score")

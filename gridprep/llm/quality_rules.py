@@ -48,7 +48,7 @@ def quality_verdicts(
     A null language or source is a group like any other. Null and empty texts have no words and fail the
     base rules. Repeated rows each count and each get a row; equal points share their weight in the
     fit. A null id is carried through. The distance is null if no document passes the base rules,
-    and an empty table gives no rows.
+    and an empty table gives no rows. Other columns, whatever their names, are ignored.
     """
     statistics = stored(text_statistics(docs, "lang", "source"))
     rows = statistics.selectExpr(

@@ -41,7 +41,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer. No tokens are added, and the
     string of a special token counts as one token. Store the result to answer any later question
     with ``longest_prefix``. Null and empty texts give [0]. Each row, repeated or with a null id,
-    gives one row, and an empty table none.
+    gives one row, and an empty table none. Other columns, whatever their names, are ignored.
     """
     return _from_tables(docs, tokenizer_file, lambda tables: [tables], "prefix_tokens array<int>")
 

@@ -33,13 +33,13 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, file):
 def test_every_code_point_is_cut_as_both_libraries_cut_it():
     # With these ranks the contraction is one token only if the character before it is a letter, number or space.
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"'s": 256}
-    encode = tiktoken.Encoding("test", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    library = tiktoken.Encoding("test", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={})
     split, cut = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str, pre_tokenizer()
     for points in itertools.batched(itertools.chain(range(0xD800), range(0xE000, 0x110000)), 4096):
         words = [f"a{chr(point)}'s0" for point in points]
         pieces, text = [piece for word in words for piece in cut(word)], "".join(words)
         assert list(map(len, pieces)) == [stop - start for _, (start, stop) in split(text)]
-        assert pieces.count("'s") == encode(text).count(256)
+        assert pieces.count("'s") == library.encode_ordinary(text).count(256)
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, file):

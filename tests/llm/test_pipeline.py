@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridprep.llm.corpus import stored
 from gridprep.llm.queries import tokenizer_path
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import documents, edited, in_order, odd_rows, prose
 from tests.support import arrow_table, rows_of
 
 
@@ -79,6 +79,18 @@ def test_filters_keep_odd_but_clean_rows_with_their_columns(spark, corpus, stage
     assert all(found.count(row) == rows.count(row) for row in rows[-7:])
 
 
+def test_the_later_stages_take_odd_rows(spark, corpus):
+    rows = odd_rows()
+    docs = documents(spark, rows)
+    unique = stored(corpus_pipeline.keep_one_per_group(spark, docs, corpus[1]))
+    assert rows_of(unique, "doc_id", "text") == in_order(set(rows))
+    cut = stored(corpus_pipeline.cut_repeated_passages(spark, unique, corpus[1]))
+    assert cut.columns == [*docs.columns, "n_chars"]
+    # The run of one letter repeats itself from end to end.
+    left = in_order((doc_id,) for doc_id, text in set(rows) if text != "a" * 3000)
+    assert rows_of(corpus_pipeline.pack_sequences(spark, cut, corpus[1]).where("piece = 0"), "doc_id") == left
+
+
 def test_passages_of_over_fifty_words_go_however_few_their_bytes(spark, corpus):
     rng = random.Random(2)
 
