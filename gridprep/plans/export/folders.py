@@ -144,7 +144,8 @@ class _Export:
 
     def _build_and_write(self, survey: DataFrame) -> list[DataFrame]:
         """Do what is pending and save the reports on the input. Returns tables of what became of the files."""
-        by_case = survey.where("due").groupBy("case_id").agg(F.expr("collect_list(IF(pending, file_name, NULL)) AS own"))
+        own_files = F.expr("collect_list(IF(pending, file_name, NULL)) AS own")
+        by_case = survey.where("due").groupBy("case_id").agg(own_files)
         # A null stands for the cases with nothing pending.
         pending = {name for (name,) in by_case.selectExpr("explode_outer(own)").distinct().collect()}
         rounds = [[name for name in names if self.on_disk[name] in pending] for names in FILE_ROUNDS]

@@ -28,8 +28,8 @@ def read_inflow_files(
 ) -> DataFrame:
     """A row for each line of flows, each plant's name and each unreadable line of every case's inflow file.
 
-    Rows have ``case_id``, ``line_no``, ``plant``, ``block``, ``hydro_month`` and exact decimal ``flows``, in which nan is
-    null. A name has no block and no flows. An unreadable line has none either, and its text in ``unreadable``.
+    Rows have ``case_id``, ``line_no``, ``plant``, ``block``, ``hydro_month`` and exact decimal ``flows``, in which
+    nan is null. A name has no block and no flows. An unreadable line has none either, and its text in ``unreadable``.
     """
     quote = literal("'")
     plant = f"IF(endswith(substring(heading, 2), {quote}), substring(heading, 2, length(heading) - 2), NULL)"
@@ -108,6 +108,7 @@ def _paired(lines: DataFrame, allowed_hundredths: int) -> DataFrame:
     counts = (f"sum(size(flows)) FILTER (WHERE tree = '{tree}') AS n_{tree}" for tree in TREES)
     pairs = """transform(slice(actual, 1, size(expected)),
         (flow, i) -> struct(i + 1 AS position, flow AS actual, expected[i] AS expected))"""
+    n_in_pairs = "IF(size(actual) = size(expected), 2 * size(actual), 0)"
     differs = f"""pair.actual IS DISTINCT FROM pair.expected
         AND nvl(100 * abs(pair.actual - pair.expected) > {allowed_hundredths:d}, true)"""
     return (
@@ -115,7 +116,7 @@ def _paired(lines: DataFrame, allowed_hundredths: int) -> DataFrame:
         .agg(*exprs(*firsts, *counts))
         .selectExpr(
             "* EXCEPT (actual, expected)",
-            "nvl(n_actual, 0) + nvl(n_expected, 0) = IF(size(actual) = size(expected), 2 * size(actual), 0) AS is_paired",
+            f"nvl(n_actual, 0) + nvl(n_expected, 0) = {n_in_pairs} AS is_paired",
             f"IF(actual = expected, NULL, filter({pairs}, pair -> {differs})) AS differing",
             "bigint(100 * array_max(zip_with(actual, expected, (a, e) -> abs(a - e)))) AS max_hundredths",
         )

@@ -29,7 +29,7 @@ _ANY_DAY = "DATE '2000-01-01'"
 
 
 class Rule(NamedTuple):
-    """Rows of a ``table``, or of one ``sheet`` of it, that are ``faulty``, and the values that make them ``harmless``."""
+    """The ``faulty`` rows of a ``table``, or of one ``sheet`` of it, and the values that make them ``harmless``."""
 
     table: str
     sheet: str | None
@@ -74,7 +74,8 @@ def _rules(options: ExportOptions) -> Iterator[Rule]:
     for table, counts, row in (("stages", _IS_STAGE, "A stage"), ("energy_targets", _IS_PERIOD, "A period")):
         outside = f"{counts} AND year(start_date) NOT BETWEEN 1 AND 9999"
         yield Rule(table, None, outside, {"start_date": _ANY_DAY}, f"{row} starts outside the years 1 to 9999")
-        yield Rule(table, None, f"{counts} AND n_days > {most_days}", {"n_days": "1"}, f"{row} has over {most_days} days")
+        endless = f"{counts} AND n_days > {most_days}"
+        yield Rule(table, None, endless, {"n_days": "1"}, f"{row} has over {most_days} days")
     if most is None:
         return
     for sheet in ("line", "plant"):

@@ -124,9 +124,13 @@ def export_from_workbooks(
 
 
 def _lines_of(
-    study: Study, names: Collection[str], cases: DataFrame, out_dir: str | None, options: ExportOptions = DEFAULT_OPTIONS
+    study: Study,
+    names: Collection[str],
+    cases: DataFrame,
+    out_dir: str | None,
+    options: ExportOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Write the files for the ``cases``, and return their numbered data lines, by ``file_name`` if there are several."""
+    """Write the files for the ``cases``, and return their numbered data lines, by ``file_name`` if several."""
     files = {name: CaseFiles(study, options).text_file(name) for name in names}
     lines = write_and_number(files, cases, Output(study.spark, out_dir))
     return lines if len(names) > 1 else lines.drop("file_name")

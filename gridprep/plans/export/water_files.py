@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import literal, one_of, translated
-from gridprep.functions.text import MISSING, each, finely_fixed, gap, joined, left_aligned, plain, quoted, shortest, whole
+from gridprep.functions.text import (
+    MISSING,
+    each,
+    finely_fixed,
+    gap,
+    joined,
+    left_aligned,
+    plain,
+    quoted,
+    shortest,
+    whole,
+)
 from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 from gridprep.plans.water.agreements import FIRST, SECOND
 

@@ -58,7 +58,8 @@ def _read_through(chosen: DataFrame, maps: DataFrame) -> DataFrame:
     by_kind = "map_from_entries(collect_list(struct(kind, sort_array(map_entries(targets))))) AS by_kind"
     source = f"nvl({item_with('targets', 'key', 'own.scenario')}.value, own.scenario)"
     flow = let("source", source, f"{item_with('scenarios', 'scenario', 'source')}.q")
-    read = let("targets", "by_kind[kind]", f"transform(scenarios, own -> struct(own.scenario AS scenario, {flow} AS q))")
+    flows = f"transform(scenarios, own -> struct(own.scenario AS scenario, {flow} AS q))"
+    read = let("targets", "by_kind[kind]", flows)
     return (
         chosen.groupBy(*PLANT, "lane", "stage", "kind")
         .agg(*exprs("sort_array(collect_list(struct(scenario, q))) AS scenarios"))

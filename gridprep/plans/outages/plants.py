@@ -50,7 +50,8 @@ def outage_ranges(block_ranges: DataFrame, plants: DataFrame) -> DataFrame:
 
 def outage_lanes(block_ranges: DataFrame) -> Lanes:
     """Lanes in proportion to the blocks that each case's plant ranges cover."""
-    return lanes_by_work(block_ranges.where("sheet = 'plant'"), "sum(greatest(double(last_block) - first_block + 1, 0))")
+    n_blocks = "sum(greatest(double(last_block) - first_block + 1, 0))"
+    return lanes_by_work(block_ranges.where("sheet = 'plant'"), n_blocks)
 
 
 def outage_blocks(ranges: DataFrame, calendar: DataFrame, lanes: Lanes) -> DataFrame:

@@ -63,7 +63,8 @@ def write_case_files(lines: DataFrame, root: str, only: DataFrame | None = None)
         if only is not None:
             by_file = by_file.join(only.hint("merge"), FILE)
         outcome = StructType([*by_file.drop("pieces").schema, *StructType.fromDDL(_PUBLISHED)])
-        return materialize(by_file.mapInArrow(partial(_publish_files, root, staging, to_arrow_schema(outcome)), outcome))
+        publish = partial(_publish_files, root, staging, to_arrow_schema(outcome))
+        return materialize(by_file.mapInArrow(publish, outcome))
     finally:
         files.delete_dir(staging)
         index.seal()

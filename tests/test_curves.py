@@ -9,7 +9,8 @@ from gridprep.plans.curves import evaluation, jobs
 from gridprep.plans.study import Study
 from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_study
 
-PLAIN = {"reservoir": "lago", "form": "poly", "lo_closed": True, "hi_closed": True, "x_shift": 0, "x_scale": 1, "x_power": 1}
+UNSCALED = {"x_shift": 0, "x_scale": 1, "x_power": 1}
+PLAIN = {"reservoir": "lago", "form": "poly", "lo_closed": True, "hi_closed": True, **UNSCALED}
 
 
 class ScalarCurves:
@@ -106,8 +107,8 @@ def surveyed(n_knots: int) -> list[dict]:
     """Straight lines along volume = level^2 from level 1 to 101, and a poor first guess of the inverse."""
     levels = [1 + 100 * knot / (n_knots - 1) for knot in range(n_knots)]
     lines = [
-        {**PLAIN, "segment_id": number, "curve": "volume", "lo": lo, "hi": hi, "x_shift": lo, "coef": [lo * lo, lo + hi]}
-        for number, (lo, hi) in enumerate(zip(levels, levels[1:]))
+        {**PLAIN, "segment_id": n, "curve": "volume", "lo": lo, "hi": hi, "x_shift": lo, "coef": [lo * lo, lo + hi]}
+        for n, (lo, hi) in enumerate(zip(levels, levels[1:]))
     ]
     guess = {**PLAIN, "segment_id": -1, "curve": "level", "form": "newton", "coef": [101], "tol": 1e-9, "max_steps": 30}
     return [*lines, guess]
@@ -154,15 +155,18 @@ def test_a_curve_of_ten_thousand_knots_matches_the_scalar_solver(spark, tmp_path
     curves, ddl = ScalarCurves(folder), "reading_id bigint, {} double"
     volumes = [(n, defined(curves.value, name, "volume", level)) for n, name, level in readings(folder, "level_m")]
     levels = [(n, defined(curves.level, name, volume)) for n, name, volume in readings(folder, "volume_hm3")]
-    for job, column, expected in ((jobs.level_to_volume, "volume_hm3", volumes), (jobs.volume_to_level, "level_m", levels)):
-        assert_same_rows(job(spark, folder).select("reading_id", column).toArrow(), arrow_table(expected, ddl.format(column)))
+    checks = ((jobs.level_to_volume, "volume_hm3", volumes), (jobs.volume_to_level, "level_m", levels))
+    for job, column, expected in checks:
+        found = job(spark, folder).select("reading_id", column).toArrow()
+        assert_same_rows(found, arrow_table(expected, ddl.format(column)))
 
 
 def test_ten_thousand_knots_cost_about_what_ten_do(spark, tmp_path):
     gauges = spark.range(500_000).selectExpr("id AS reading_id", "'lago' AS reservoir", "1 + id / 5000 AS level_m")
 
     def seconds(n_knots: int) -> float:
-        curves = Study(spark, write_study(tmp_path / str(n_knots), curve_segments=surveyed(n_knots)), shared=True).curves
+        folder = write_study(tmp_path / str(n_knots), curve_segments=surveyed(n_knots))
+        curves = Study(spark, folder, shared=True).curves
         start = time.perf_counter()
         assert evaluation.level_to_volume(gauges, curves).where("volume_hm3 > 0").count() == 500_000
         return time.perf_counter() - start

@@ -77,7 +77,8 @@ def test_five_thousand_simulations_are_exported_evenly_in_small_pages(spark, tmp
     assert largest_share(simulation_openings(spark, folder)) < 1 / 4
 
     def measuring(lines, *arguments, **options):
-        measured.append((largest_share(lines, "length(line_text)"), *lines.selectExpr("max(length(line_text))").first()))
+        (longest,) = lines.selectExpr("max(length(line_text))").first()
+        measured.append((largest_share(lines, "length(line_text)"), longest))
         return write(lines, *arguments, **options)
 
     monkeypatch.setattr(pages, "write_case_files", measuring)

@@ -87,7 +87,8 @@ def test_only_what_changed_is_built(spark, exported, tables, out_dir, built, mon
         (2, "bus_list.dat", False, "added"),
         (2, "stage_calendar.dat", False, "changed"),
     ]
-    assert set(built) == {"stage_costs.dat", "soft_minimums.dat", "spill_rules.dat", "bus_list.dat", "stage_calendar.dat"}
+    revised = {"stage_costs.dat", "soft_minimums.dat", "spill_rules.dat"}
+    assert set(built) == revised | {"bus_list.dat", "stage_calendar.dat"}
     assert rows_of(built["stage_calendar.dat"], "case_id") == [(1,), (2,)]
     rewritten = {name for name, time in times_of(out_dir).items() if time != before.get(name)}
     assert rewritten == {"case_id=1/stage_costs.dat", "case_id=2/bus_list.dat", "case_id=2/stage_calendar.dat"}
@@ -191,7 +192,8 @@ def test_extreme_values_fail_no_case_but_their_own(spark, exported, tables, tmp_
     def spoil(row: dict, choices: dict, case_id: int, share: float) -> dict:
         """A row deliberately corrupted for the test. Rows delivered twice stay alike."""
         rng = random.Random(f"{case_id} {row}")
-        return row | {"case_id": case_id} | {c: rng.choice(values) for c, values in choices.items() if rng.random() < share}
+        spoilt = {column: rng.choice(values) for column, values in choices.items() if rng.random() < share}
+        return row | spoilt | {"case_id": case_id}
 
     for path in tables.iterdir():
         table = pq.read_table(path)
