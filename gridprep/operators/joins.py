@@ -17,6 +17,9 @@ MOST_TRACKED_KEYS = 1_000_000
 # The most cases that a filter names one by one.
 MOST_LISTED_CASES = 1000
 
+# The most bytes of keys that are sent to every executor.
+MOST_BROADCAST_KEY_BYTES = 16 << 20
+
 LANE = ["case_id", "lane"]
 
 
@@ -77,6 +80,17 @@ def keeping_cases(cases: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda table: look_up(table, cases, ["case_id"], "left_semi")
 
 
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``keys`` in all its columns.
+
+    The keys are measured first. Left to itself, Spark would shuffle all rows before it finds the keys to be few.
+    """
+    (n_bytes,) = keys.selectExpr("nvl(sum(16L + octet_length(to_json(struct(*)))), 0)").first()
+    if n_bytes <= MOST_BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return look_up(rows, keys, keys.columns, "left_semi")
+
+
 @dataclass(frozen=True)
 class Lanes:
     """How to split large cases whose entities (buses, plants, overrides) meet their timeline.

@@ -1,21 +1,22 @@
 """Parquet tables whose rows can be replaced by key, all at once or not at all."""
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridprep.functions.sql import one_of
-from gridprep.operators.joins import look_up
-from gridprep.sources.filesystem import children, open_filesystem, qualified
+from gridprep.operators.joins import keep_matching, look_up
+from gridprep.sources.filesystem import open_filesystem, qualified
+from gridprep.sources.version_claims import VersionClaims
+from gridprep.sources.workspace import materialize
 
 # The fewest versions that ``merge_recent`` finds worth merging.
 LEAST_MERGED = 4
 
-_VERSION_FOLDER = re.compile(r"version=(\d+)")
 _COMMITTED = "_SUCCESS"
 # Marks a version that stands for earlier ones too, and holds the number of the first of them.
 _SNAPSHOT = "_SNAPSHOT"
@@ -43,6 +44,15 @@ class Folders:
         """The folder number of a value of the column."""
         return self.rule.format(value)
 
+    def around(self, rows: DataFrame) -> Column:
+        """A condition for the folders to which ``rows`` belong, and for the range of their values."""
+        spans = rows.groupBy(F.expr(self.of(self.column))).agg(F.min(self.column), F.max(self.column))
+        touched = spans.dropna().collect()
+        if not touched:
+            return F.lit(False)
+        numbers, least, most = zip(*touched, strict=True)
+        return F.expr(one_of(self.name, numbers)) & F.col(self.column).between(min(least), max(most))
+
 
 class StoredTable:
     """A Parquet folder with a ``version=N`` subfolder per write.
@@ -51,8 +61,11 @@ class StoredTable:
     partitions would delete before it renames, and could not empty a key. Here a write only adds
     files and counts once Spark has marked it successful, so a stop leaves the table as it was.
 
+    Several jobs may write, merge and compact at once, and no finished write is lost. Of simultaneous
+    writes to one key, one wins whole; a job that reads a key in order to change it must be its only writer.
+
     With ``folders``, each version is divided and sorted by one key column, so that ``read_case`` and
-    ``read_around`` open only the folders concerned.
+    ``read_matching`` open only the folders concerned.
     """
 
     def __init__(
@@ -68,6 +81,7 @@ class StoredTable:
         self.schema = schema
         self.key = list(key)
         self.folders = folders
+        self._claims = VersionClaims(self.path)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return them as written.
@@ -78,7 +92,12 @@ class StoredTable:
         if keys is not None and not self.is_new():
             emptied = keys.selectExpr(*self.key, "true AS emptied").distinct()
             change = change.unionByName(emptied, allowMissingColumns=True)
-        return self._rows(self._scan([self._write(change)]))
+        self._write(change, version := self._claims.claim())
+        # A snapshot that began meanwhile may have missed this version, and would hide it.
+        while self._claims.has_snapshot_after(version):
+            written = self._scan([version]).select(*change.columns)
+            self._write(written, version := self._claims.claim())
+        return self._rows(self._scan([version]))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Store the rows whose key has none yet."""
@@ -86,10 +105,7 @@ class StoredTable:
 
     def read(self, key_filter: str = "true") -> DataFrame:
         """The current rows, optionally only those whose key passes a SQL condition."""
-        versions = list(self.live_versions())
-        if not versions:
-            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
-        return self._rows(self._newest(versions, key_filter))
+        return self._current(list(self.live_versions()), key_filter)
 
     def read_case(self, case_id: int) -> DataFrame:
         """The current rows of one case, without reading the others."""
@@ -98,14 +114,24 @@ class StoredTable:
             condition += f" AND {self.folders.name} = {self.folders.of(f'{case_id:d}L')}"
         return self.read(condition)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of just those folders to which any of ``rows`` belong."""
-        touched = rows.selectExpr(self.folders.of(self.folders.column)).distinct().collect()
-        return self.read(one_of(self.folders.name, (number for (number,) in touched)))
+    def read_matching(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The current rows that agree with any of ``rows`` in the key columns ``on``.
+
+        The others are dropped before versions are compared, so the work follows the size of ``rows``. If the
+        table is divided by one of ``on``, only its folders and row groups within their range are opened.
+        """
+        if not on or not set(on) <= set(self.key):
+            raise ValueError(f"Rows are matched on some of the key columns {self.key}, not on {list(on)}")
+        wanted, key_filter = materialize(rows.select(*on).distinct()), "true"
+        if self.folders and self.folders.column in on:
+            key_filter = self.folders.around(wanted)
+        return self._current(list(self.live_versions()), key_filter, wanted)
 
     def compact(self) -> list[str]:
         """Rewrite the current rows as one version, and return the ``obsolete_folders``."""
-        self._write_snapshot(self.read().selectExpr("*", "false AS emptied"), first=0)
+        version = self._claims.claim(for_snapshot=True)
+        rows = self._current(list(self.live_versions(below=version)))
+        self._write_snapshot(rows.selectExpr("*", "false AS emptied"), version, first=0)
         return self.obsolete_folders()
 
     def merge_recent(self) -> None:
@@ -114,25 +140,25 @@ class StoredTable:
         Called after every write, this leaves a number of live versions, and rewrites each row a number
         of times, that grow only with the logarithm of the number of writes.
         """
-        live = self.live_versions()
-        versions = list(live)
-        for start, oldest in enumerate(versions[: max(len(versions) - LEAST_MERGED + 1, 0)]):
-            if oldest - live[oldest] < versions[-1] - oldest:
-                merged = self._newest(versions[start:]).select(*self.schema.names, "emptied")
-                return self._write_snapshot(merged, first=live[oldest])
+        if not _due_for_merging(self.live_versions()):
+            return
+        version = self._claims.claim(for_snapshot=True)
+        live = self.live_versions(below=version)
+        if due := _due_for_merging(live):
+            self._write_snapshot(self._newest(due).select(*self.schema.names, "emptied"), version, first=live[due[0]])
 
     def obsolete_folders(self) -> list[str]:
-        """The folders no longer read. They are the owner's to remove, once no query is using them."""
+        """The folders no longer read. They are the owner's to remove, once no job is using them."""
         live = self.live_versions()
         newest = max(live, default=0)
-        return [self._folder(version) for version in self._versions() if version < newest and version not in live]
+        return [self._folder(number) for number in self._claims.versions() if number < newest and number not in live]
 
-    def live_versions(self) -> dict[int, int]:
+    def live_versions(self, below: float = math.inf) -> dict[int, int]:
         """The versions that a read opens, oldest first, each with the first version that it stands for."""
         files, root = open_filesystem(self.path)
         live = {}
-        for version in reversed(self._versions()):
-            if live and version >= min(live.values()):
+        for version in reversed(self._claims.versions()):
+            if version >= min(live.values(), default=below):
                 continue
             committed, snapshot = files.get_file_info(
                 [f"{root}/version={version}/{name}" for name in (_COMMITTED, _SNAPSHOT)]
@@ -148,16 +174,26 @@ class StoredTable:
         """Whether no write has finished yet."""
         return not self.live_versions()
 
-    def _newest(self, versions: Sequence[int], key_filter: str = "true") -> DataFrame:
+    def _current(
+        self, versions: Sequence[int], key_filter: str | Column = "true", wanted: DataFrame | None = None
+    ) -> DataFrame:
+        if not versions:
+            return self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema))
+        return self._rows(self._newest(versions, key_filter, wanted))
+
+    def _newest(
+        self, versions: Sequence[int], key_filter: str | Column = "true", wanted: DataFrame | None = None
+    ) -> DataFrame:
         """Of each key, what the newest of the ``versions`` that mentions it holds."""
         log = self._scan(versions).where(key_filter)
+        if wanted is not None:
+            log = keep_matching(log, wanted)
         if len(versions) == 1:
             return log
         newest = log.where(f"version > {versions[0]}").groupBy(*self.key).agg(F.max("version").alias("newest"))
         return look_up(log, newest, self.key, "left").where("version = nvl(newest, version)")
 
-    def _write(self, change: DataFrame) -> int:
-        version = max(self._versions(), default=0) + 1
+    def _write(self, change: DataFrame, version: int) -> None:
         writer = change.write
         if folders := self.folders:
             divided = change.selectExpr(
@@ -165,12 +201,12 @@ class StoredTable:
             ).hint("rebalance", folders.name)
             writer = divided.sortWithinPartitions(folders.name, folders.column).write.partitionBy(folders.name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version))
-        return version
+        writer.mode("append").parquet(self._folder(version))
 
-    def _write_snapshot(self, rows: DataFrame, first: int) -> None:
+    def _write_snapshot(self, rows: DataFrame, version: int, first: int) -> None:
         """Until its marker is written, a snapshot is an ordinary version that changes nothing."""
-        files, folder = open_filesystem(self._folder(self._write(rows)))
+        self._write(rows, version)
+        files, folder = open_filesystem(self._folder(version))
         with files.open_output_stream(f"{folder}/{_SNAPSHOT}") as marker:
             marker.write(b"%d" % first)
 
@@ -187,6 +223,11 @@ class StoredTable:
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _versions(self) -> list[int]:
-        names = (entry.base_name for entry in children(*open_filesystem(self.path)))
-        return sorted(int(match[1]) for match in map(_VERSION_FOLDER.fullmatch, names) if match)
+
+def _due_for_merging(live: dict[int, int]) -> list[int]:
+    """The longest run of newest versions whose oldest stands for no more writes than the rest of the run."""
+    versions = list(live)
+    for start, oldest in enumerate(versions[: max(len(versions) - LEAST_MERGED + 1, 0)]):
+        if oldest - live[oldest] < versions[-1] - oldest:
+            return versions[start:]
+    return []

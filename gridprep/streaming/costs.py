@@ -29,7 +29,8 @@ def stream_daily_costs(
 ) -> DataFrame:
     """Upsert each plant's cost per stage day into the table ``daily_costs``, and return it.
 
-    The override that stands last in its sheet wins a day, not the one that arrives last.
+    The override that stands last in its sheet wins a day, not the one that arrives last. A batch is
+    held against the stored days of its own plants only.
     """
     output = Output(spark, out_dir)
     table = output.table("daily_costs", StructType.fromDDL(DAILY_COSTS), _DAY, COST_FOLDERS)
@@ -40,7 +41,8 @@ def stream_daily_costs(
             "case_id", "entity AS plant", "cal_date", "seq AS override_seq", "unit_cost"
         )
         if not table.is_new():
-            stored = table.read_around(overrides).selectExpr(*_DAY, "override_seq AS held")
+            plants = overrides.selectExpr("case_id", "entity AS plant")
+            stored = table.read_matching(plants, plants.columns).selectExpr(*_DAY, "override_seq AS held")
             winners = winners.join(stored, _DAY, "left").where("held IS NULL OR override_seq > held")
         table.replace(winners)
 

@@ -45,7 +45,8 @@ def stream_daily_storage(
         is_first = volumes.is_new()
         touched = volumes.replace(gauge_volumes(readings, curves))
         if not is_first:
-            touched = look_up(volumes.read_around(touched), touched.select(*_DAY).distinct(), _DAY, "left_semi")
+            same_dates = volumes.read_matching(touched, ["cal_date"])
+            touched = look_up(same_dates, touched.select(*_DAY).distinct(), _DAY, "left_semi")
         daily.replace(daily_storage(touched))
 
     arriving = stream_table(spark, folder, "reservoir_readings", files_per_batch)

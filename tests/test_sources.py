@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from gridprep.operators import joins
 from gridprep.operators.ordering import in_sorted_ranges
 from gridprep.sources import case_folders
 from gridprep.sources.case_folders import list_case_files, raise_on_error, write_case_files
@@ -60,6 +61,25 @@ def test_one_case_is_read_from_one_bucket(table, capsys):
     assert "EqualTo(case_id,2)" in plan
 
 
+@pytest.mark.parametrize("most_bytes", [0, joins.MOST_BROADCAST_KEY_BYTES], ids=["shuffled", "broadcast"])
+def test_matching_rows_are_those_of_a_full_read(spark, table, monkeypatch, most_bytes):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEY_BYTES", most_bytes)
+    table.replace(frame(spark, [(1, 12), (4, 40)], ROWS), frame(spark, [(2, 0)], ROWS))
+    wanted = frame(spark, [(1, 0), (1, 1), (2, 0), (4, 0), (9, 0), (None, 0)], ROWS)
+    assert rows_of(table.read_matching(wanted, ["case_id"])) == [(1, 12), (4, 40)]
+    assert table.read_matching(wanted.where("case_id IS NULL"), ["case_id"]).isEmpty()
+    with pytest.raises(ValueError, match="key columns"):
+        table.read_matching(wanted, ["v"])
+
+
+def test_other_keys_are_dropped_before_any_shuffle(spark, table):
+    table.replace(frame(spark, [(1, 12)], ROWS))
+    plan = table.read_matching(frame(spark, [(1, 0)], ROWS), ["case_id"])._jdf.queryExecution().executedPlan()
+    above_scans = plan.toString().split("FileScan")[:-1]
+    assert len(above_scans) == 2
+    assert all("LeftSemi" in steps.rsplit("Exchange", 1)[-1] for steps in above_scans)
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, table):
     table.replace(frame(spark, [], ROWS), frame(spark, [(1, 0)], ROWS))
     obsolete = table.compact()
