@@ -1,10 +1,10 @@
 """Fingerprints from which the paragraphs that differ between two texts can be recovered.
 
 A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 2011) of a text's set
-of paragraphs, its lines that are not blank. A paragraph's 64-bit digest goes into three cells, each
-of which keeps a count, the XOR of its digests and the XOR of their checksums. Subtracting two tables
-cancels the common paragraphs. A cell that is left with one digest gives it away; taking that digest
-out of its other cells exposes more, until the table is empty or the peeling is stuck.
+of ``paragraphs``. A paragraph's 64-bit digest goes into three cells, each of which keeps a count,
+the XOR of its digests and the XOR of their checksums. Subtracting two tables cancels the common
+paragraphs. A cell that is left with one digest gives it away; taking that digest out of its other
+cells exposes more, until the table is empty or the peeling is stuck.
 
 Everything here is a Spark SQL expression. Tables list only their non-empty cells.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridprep.functions.sql import let
+from gridprep.functions.sql import let, literal
 
 N_HASHES = 3
 
@@ -23,9 +23,35 @@ GROWTH = 4
 # Enough to reach more cells than a text can have bytes.
 _MOST_RETRIES = 20
 
+# A line is cut after at least the first and at most the second of these numbers of code points.
+EARLIEST_CUT = 64
+LATEST_CUT = 256
+
+_REACH = rf"[^\n]{{{EARLIEST_CUT},{LATEST_CUT}}}?"
+# The ways in which a paragraph may end, the preferred one first.
+_PARAGRAPH = "|".join(
+    (
+        rf"{_REACH}(?:[.!?] |[。！？])",
+        rf"[^\n]{{1,{LATEST_CUT}}}+(?![^\n])",
+        rf"{_REACH}(\S) (?=\1)",
+        rf"[^\n]{{{LATEST_CUT}}}",
+    )
+)
+
 _NO_DIGESTS = "CAST(array() AS array<bigint>)"
 
 
+def paragraphs(text: str) -> Column:
+    """The paragraphs of the column named ``text``, in order. Their ``xxhash64`` are the digests that peeling recovers.
+
+    They are its lines, with long ones cut at points that their content defines, so that an edit changes
+    only the paragraphs around it. A cut follows the first end of a sentence between ``EARLIEST_CUT`` and
+    ``LATEST_CUT``. A line that runs on without one is cut at the first space there between two equal
+    characters, or else at ``LATEST_CUT``. Blank paragraphs are left out, and a null text has none.
+    """
+    return F.expr(_paragraphs(_quoted(text))).alias("paragraphs")
+
+
 def fingerprint(text: str, n_cells: int = 48) -> Column:
     """The fingerprint of the column named ``text``: a string of at most ``n_cells`` cells.
 
@@ -55,7 +81,8 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str], n_cell
     built again with ``GROWTH`` times the cells until they are not, so every change is complete.
 
     Null, empty and blank texts have no paragraphs, and two such texts a likeness of 1. A repeated
-    paragraph counts once. Each row is treated by itself, whatever its other columns hold.
+    paragraph counts once, and a text of any length is read whole. Each row is treated by itself, also a
+    repeated one. Other columns are carried through whatever their names, and an empty table gives no rows.
     """
     size = _part_size(n_cells)
     first_try = _peeled(_subtracted("sketches[0].cells", "version.cells"), f"{size}L")
@@ -80,9 +107,12 @@ def _part_size(n_cells: int) -> int:
     return n_cells // N_HASHES
 
 
+def _paragraphs(text: str) -> str:
+    return rf"filter(regexp_extract_all(nvl({text}, ''), {literal(_PARAGRAPH)}, 0), piece -> piece RLIKE r'\S')"
+
+
 def _sketch(text: str, n_cells: int) -> str:
-    paragraphs = rf"filter(split(nvl({text}, ''), '\n'), line -> line RLIKE r'\S')"
-    digests = f"array_distinct(transform({paragraphs}, line -> xxhash64(line)))"
+    digests = f"array_distinct(transform({_paragraphs(text)}, piece -> xxhash64(piece)))"
     return let("own", digests, f"named_struct('digests', own, 'cells', {_table('own', str(_part_size(n_cells)))})")
 
 

@@ -6,10 +6,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridprep.llm.fingerprints import compare_versions, fingerprint, fingerprint_difference
+from gridprep.llm import fingerprints
+from gridprep.llm.fingerprints import EARLIEST_CUT, LATEST_CUT, compare_versions, fingerprint, fingerprint_difference
+from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import frame, rows_of
 
 VERSIONS = "doc_id long, old string, `new text` string, changes string, sorted string"
+BLANKS = " \t\x0b\x0c\r"
 
 
 def lines(numbers) -> str:
@@ -55,5 +58,47 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     assert max(len(row[1]) for row in rows_of(together)) < 48 * 40
 
 
+def plain_cut(line: str) -> int:
+    reach = range(EARLIEST_CUT, min(LATEST_CUT + 1, len(line)))
+    for at in reach:
+        for ending in (". ", "! ", "? ", "。", "！", "？"):
+            if line.startswith(ending, at):
+                return at + len(ending)
+    if len(line) <= LATEST_CUT:
+        return len(line)
+    echoes = (at for at in reach if line[at] not in BLANKS and line.startswith(" " + line[at], at + 1))
+    return next(echoes, LATEST_CUT - 2) + 2
+
+
+def plain_paragraphs(text: str | None) -> list[str]:
+    pieces = []
+    for line in (text or "").split("\n"):
+        while line:
+            pieces.append(line[: plain_cut(line)])
+            line = line[len(pieces[-1]) :]
+    return [piece for piece in pieces if piece.strip(BLANKS)]
+
+
+def test_lines_are_cut_as_by_a_plain_scan(spark):
+    rng = random.Random(2)
+    texts = [*ODD_TEXTS, prose(rng, 20_000).replace("\n", " "), prose(rng, 3000, line_words=3000)]
+    for rarity in (1, 10, 100):
+        weights = [30 * rarity] * 4 + [rarity] + [1] * 5
+        texts += ["".join(rng.choices("abé😀 .?。\r\n", weights, k=rng.randrange(1500))) for _ in range(40)]
+    cut = frame(spark, list(enumerate(texts)), "id long, text string").select("id", fingerprints.paragraphs("text"))
+    assert [pieces for _, pieces in rows_of(cut)] == list(map(plain_paragraphs, texts))
+
+
+@pytest.mark.parametrize("sentence_words", [12, 1000], ids=["sentences", "no punctuation"])
+def test_an_edit_inside_one_long_line_changes_only_its_surroundings(spark, sentence_words):
+    rng = random.Random(3)
+    text, other = (prose(rng, 1000, sentence_words).replace("\n", " ") for _ in "ab")
+    half = len(text) // 2
+    edits = ["An added start " + text, text[:half] + other[:half], other]
+    compared = compare_versions(versions(spark, [(text, edit) for edit in edits]), "old", ["new text"])
+    shifted, halved, unrelated = (changes[0].likeness for _, changes in rows_of(compared, "doc_id", "changes"))
+    assert shifted > 0.85 and 0.25 < halved < 0.4 and unrelated == 0
+
+
 def test_an_empty_table(spark):
     assert compare_versions(versions(spark, []), "old", ["new text"]).collect() == []
