@@ -1,11 +1,13 @@
 """Neighbour voting against a plain version, and its accuracy on held-out documents."""
 
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from gridprep.llm import neighbour_votes
 from gridprep.llm.corpus import read_corpus_table, stored
 from gridprep.llm.neighbour_votes import fit_neighbours, keep_by_neighbours, score_by_neighbours, term_weights
 from gridprep.llm.queries import quality_scores
@@ -41,6 +43,56 @@ def test_scores_match_plain_voting(spark):
     assert [score for _, score in scores] == pytest.approx([plain_score(text) for _, text in rows], abs=1e-3)
 
 
+def unit(vector: np.ndarray) -> np.ndarray:
+    return vector / (np.linalg.norm(vector) or 1)
+
+
+def plain_class(byte: int) -> int:
+    one = bytes([byte])
+    holds = (one.islower() or byte > 127, one.isupper(), one.isdigit(), one == b" ", one.isspace())
+    return holds.index(True) + 1 if any(holds) else 0
+
+
+def plain_terms(text: str | None) -> np.ndarray:
+    sizes = (neighbour_votes.PAIR_TERMS, neighbour_votes.SHAPE_TERMS, neighbour_votes.RECURRENCE_TERMS)
+    pairs, shapes, recurrences = map(np.zeros, sizes)
+    data, last_seen = (text or "").encode(), {}
+    for first, second in itertools.pairwise(data):
+        pairs[(256 * first + second) * 0x9E3779B1 % 2**32 // 2**16 * len(pairs) // 2**16] += 1
+        shapes[6 * plain_class(first) + plain_class(second)] += 1
+    for place, word in enumerate(data.split()):
+        recurrences[(place - last_seen.get(word, place)).bit_length()] += 1
+        last_seen[word] = place
+    return unit(np.concatenate([unit(np.sqrt(counts)) for counts in (pairs, shapes, recurrences)]))
+
+
+def test_terms_match_plain_counting():
+    texts = [*ODD_TEXTS, prose(random.Random(3), 2000)]
+    together = term_weights(pa.array([(text or "").encode() for text in texts]))
+    assert together == pytest.approx(np.array(list(map(plain_terms, texts))), abs=1e-6)
+
+
+def test_fit_and_scores_match_a_plain_decomposition(spark):
+    rng = random.Random(4)
+    styles = (str, str.upper, lambda text: text.replace(" ", " | "), lambda text: text[:40] * 8)
+    texts = [rng.choice(styles)(prose(rng, rng.randint(20, 80))) for _ in range(150)]
+    labels = np.array([rng.randrange(2) for _ in range(60)])
+    terms = np.array(list(map(plain_terms, texts)))
+    rarity = 1 + np.log(61 / (1 + (terms[:60] > 0).sum(axis=0)))
+    directions = np.linalg.svd([unit(row * rarity) for row in terms[:60]], full_matrices=False).Vh[:12]
+    vectors = np.array([unit(directions @ (row * rarity)) for row in terms])
+
+    docs = documents(spark, enumerate(texts))
+    model = fit_neighbours(docs, frame(spark, list(enumerate(labels.tolist())), LABELS), n_dimensions=12)
+    scores = rows_of(score_by_neighbours(docs, model, n_neighbours=5), "doc_id", "score")
+    for (_, score), cosines in zip(scores, vectors @ vectors[:60].T, strict=True):
+        # The examples' terms are stored in half precision, which may swap neighbours that all but tie.
+        contenders = np.flatnonzero(cosines > np.sort(cosines)[-5] - 2e-5)
+        odds = 1 / (1 - np.minimum(cosines, 0.999)) - 1
+        panels = map(list, itertools.combinations(contenders, 5))
+        assert min(abs(score - np.average(labels[voters], weights=odds[voters])) for voters in panels) < 0.005
+
+
 def test_terms_depend_on_the_whole_text_and_on_no_other():
     texts = [(text or "").encode() for text in (*ODD_TEXTS, "one one", "x y x")]
     together = term_weights(pa.array(texts))

@@ -65,6 +65,53 @@ def test_documents_are_judged_within_their_language_and_source(spark):
     assert not re.search("Python|Arrow|Pandas", verdicts._jdf.queryExecution().executedPlan().toString())
 
 
+def plain_point(text: str) -> list[float]:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = plain_statistics(text)
+    words, letters, lines = n_words + 20, word_chars + 100, sum(bool(line.strip()) for line in text.split("\n")) + 5
+    shares = [n_symbols / words, sum(map(str.isupper, text)) / letters, n_dup_lines / lines, n_repeat_words / words]
+    return [np.log(letters / words), *np.log1p(shares)]
+
+
+def plain_distances(points: np.ndarray, mean: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.sqrt(((points - mean) @ np.linalg.inv(covariance) * (points - mean)).sum(axis=1))
+
+
+def plain_estimate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the three quarters of the points that exact steps reach from 50 random starts, the tightest."""
+    rng = np.random.default_rng(0)
+    squares = np.sort(rng.chisquare(5, 400_000))
+    widening, estimates = squares.mean() / squares[:300_000].mean(), []
+    for _ in range(50):
+        chosen = rng.choice(points, 6, replace=False)
+        for _ in range(15):
+            estimate = chosen.mean(axis=0), widening * np.cov(chosen.T, bias=True) + 0.05**2 * np.eye(5)
+            chosen = points[np.argsort(plain_distances(points, *estimate))[: round(0.75 * len(points))]]
+        estimates.append(estimate)
+    return min(estimates, key=lambda estimate: np.linalg.det(estimate[1]))
+
+
+def test_distances_and_verdicts_match_a_plain_search(spark):
+    rng = random.Random(6)
+    styles = (str, str.upper, lambda text: text.replace(" ", " | "))
+    mixes = {"web": (108, 6, 6), "sheets": (8, 0, 72), "rare": (7, 1, 0)}
+    styled = [(source, styles[kind]) for source, mix in mixes.items() for kind, n in enumerate(mix) for _ in range(n)]
+    rows = [(i, style(prose(rng, rng.randint(100, 200))), "en", source) for i, (source, style) in enumerate(styled)]
+    points, expected = np.array([plain_point(row[1]) for row in rows]), np.zeros(len(rows))
+    overall_mean, overall_covariance = plain_estimate(points)
+    for source in mixes:
+        own = np.array([row[3] == source for row in rows])
+        mean, covariance = plain_estimate(points[own])
+        weight, gap = 1 / (1 + (own.sum() / 10) ** 2), overall_mean - mean
+        mixed = (1 - weight) * (covariance + weight * np.outer(gap, gap)) + weight * overall_covariance
+        expected[own] = plain_distances(points[own], mean + weight * gap, mixed)
+
+    verdicts = quality_verdicts(documents(spark, rows), least_group=10)
+    _, distances, kept = zip(*rows_of(verdicts, "doc_id", "distance", "kept"), strict=True)
+    assert distances == pytest.approx(expected, rel=0.05, abs=0.1)
+    # Normal data in five dimensions exceed a squared distance of 35.888 once in a million.
+    assert list(kept) == list(expected**2 <= 35.888) and kept.count(False) == 21
+
+
 def test_a_group_counts_gradually_more_as_it_grows(spark):
     rng = random.Random(5)
     table, sizes = prose(rng, 150).replace(" ", " | "), (1, 40, 99, 100)
