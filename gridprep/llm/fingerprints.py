@@ -18,23 +18,25 @@ from gridprep.functions.sql import let, literal
 
 N_HASHES = 3
 
-# A failed peeling is repeated with this many times the cells.
+# A failed peeling is repeated with at least this many times the cells.
 GROWTH = 4
-# Enough to reach more cells than a text can have bytes.
-_MOST_RETRIES = 20
+# Its parts then have at least this many cells for each paragraph, so that one pass nearly always exposes all.
+ROOM = 16
+# Enough to reach parts so large that no two digests share all their cells.
+_MOST_RETRIES = 14
 
 # A line is cut after at least the first and at most the second of these numbers of code points.
 EARLIEST_CUT = 64
 LATEST_CUT = 256
 
-_REACH = rf"[^\n]{{{EARLIEST_CUT},{LATEST_CUT}}}?"
-# The ways in which a paragraph may end, the preferred one first.
-_PARAGRAPH = "|".join(
+_REACH = f".{{{EARLIEST_CUT},{LATEST_CUT}}}?"
+# The ways in which a paragraph may end, the preferred one first. A dot is any character but a line feed.
+_PARAGRAPH = "(?d)" + "|".join(
     (
         rf"{_REACH}(?:[.!?] |[。！？])",
-        rf"[^\n]{{1,{LATEST_CUT}}}+(?![^\n])",
+        rf".{{1,{LATEST_CUT}}}+(?!.)",
         rf"{_REACH}(\S) (?=\1)",
-        rf"[^\n]{{{LATEST_CUT}}}",
+        rf".{{{LATEST_CUT}}}",
     )
 )
 
@@ -77,8 +79,9 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str], n_cell
 
     A change has the version's ``fingerprint``, the sorted digests (``xxhash64``) of the paragraphs
     ``removed`` and ``added``, the ``likeness`` (the Jaccard similarity of the two sets of paragraphs)
-    and the ``n_cells`` that it took. Where the fingerprints are too small to peel, both tables are
-    built again with ``GROWTH`` times the cells until they are not, so every change is complete.
+    and the ``n_cells`` that it took. Where the fingerprints are too small to peel, the difference is built
+    again with at least ``GROWTH`` times the cells until it is not, so every change is complete. Empty cells
+    cost nothing and a roomy table peels in few passes, so a retry makes room for all the paragraphs at once.
 
     Null, empty and blank texts have no paragraphs, and two such texts a likeness of 1. A repeated
     paragraph counts once, and a text of any length is read whole. Each row is treated by itself, also a
@@ -86,8 +89,10 @@ def compare_versions(rows: DataFrame, text: str, versions: Sequence[str], n_cell
     """
     size = _part_size(n_cells)
     first_try = _peeled(_subtracted("sketches[0].cells", "version.cells"), f"{size}L")
-    larger = f"{GROWTH} * attempt.size"
-    retry = _peeled(_subtracted(_table("sketches[0].digests", larger), _table("version.digests", larger)), larger)
+    n_paragraphs = "size(sketches[0].digests) + size(version.digests)"
+    larger = f"greatest({GROWTH} * attempt.size, {ROOM}L * ({n_paragraphs}))"
+    signed = f"concat({_entries('sketches[0].digests', 1, 'larger')}, {_entries('version.digests', -1, 'larger')})"
+    retry = let("larger", larger, _peeled(_summed(signed), "larger"))
     until_done = f"(attempt, _) -> IF(attempt.done, attempt, {retry})"
     outcome = f"aggregate(sequence(1, {_MOST_RETRIES}), {first_try}, {until_done})"
     fields = f"'fingerprint', {_printed('version')}, {_change('outcome', 'size(sketches[0].digests)')}"
@@ -128,20 +133,35 @@ def _checksum(digest: str) -> str:
     return f"shiftrightunsigned(xxhash64({digest}), 16)"
 
 
+def _is_pure(cell: str) -> str:
+    """Whether the cell holds one digest alone."""
+    return f"abs({cell}.n) = 1 AND {cell}.checks = {_checksum(f'{cell}.digests')}"
+
+
 def _entries(digests: str, count: int, size: str) -> str:
-    """What adding (1) or taking out (-1) the digests does to the cells, unsummed."""
-    places = (f"{part} * {size} + pmod(xxhash64(digest, {part}), {size})" for part in range(N_HASHES))
-    cells = (_cell(place, f"{count}L", "digest", _checksum("digest")) for place in places)
-    return f"flatten(transform({digests}, digest -> array({', '.join(cells)})))"
+    """What adding (1) or taking out (-1) the digests does to the cells, unsummed.
+
+    A digest is a hash already, so each part takes its place from another third of the bits.
+    """
+    bits = 64 // N_HASHES
+    places = (f"{part} * {size} + pmod(shiftright(digest, {bits * part}), {size})" for part in range(N_HASHES))
+    cells = (_cell(place, f"{count}L", "digest", "checks") for place in places)
+    checksums = f"transform({digests}, digest -> {_checksum('digest')})"
+    return f"flatten(zip_with({digests}, {checksums}, (digest, checks) -> array({', '.join(cells)})))"
 
 
-def _summed(entries: str) -> str:
-    """The non-empty cells that the entries add up to. Sorting groups them in O(n log n)."""
-    starts = "filter(transform(sorted, (entry, i) -> IF(entry.place = get(sorted, i - 1).place, -1, i)), i -> i >= 0)"
-    rest = "slice(sorted, start + 2, nvl(get(starts, k + 1), size(sorted)) - start - 1)"
+def _summed(entries: str, lone: str = "sorted[start]") -> str:
+    """The non-empty cells that the entries add up to. Sorting groups them in O(n log n).
+
+    A place with the one entry ``sorted[start]`` gets the cell ``lone``, or none if that is null.
+    """
+    firsts = "transform(places, (place, i) -> IF(place = get(places, i - 1), -1, i))"
+    starts = let("places", "sorted.place", f"array_remove({firsts}, -1)")
+    n_more = "nvl(get(starts, k + 1), size(sorted)) - start - 1"
     added = _cell("total.place", "total.n + entry.n", "total.digests ^ entry.digests", "total.checks ^ entry.checks")
-    cells = f"transform(starts, (start, k) -> aggregate({rest}, sorted[start], (total, entry) -> {added}))"
-    non_empty = f"filter({cells}, cell -> cell.n <> 0 OR cell.digests <> 0)"
+    total = f"aggregate(slice(sorted, start + 2, {n_more}), sorted[start], (total, entry) -> {added})"
+    cell = f"IF({n_more} = 0, {lone}, {total})"
+    non_empty = f"filter(transform(starts, (start, k) -> {cell}), cell -> cell.digests <> 0 OR cell.n <> 0)"
     return let("sorted", f"sort_array({entries})", let("starts", starts, non_empty))
 
 
@@ -153,16 +173,18 @@ def _subtracted(old: str, new: str) -> str:
 def _peeled(cells: str, size: str) -> str:
     """A struct of the digests ``removed`` and ``added``, the part ``size``, and whether all is ``done``.
 
-    Each pass takes out all exposed digests and so empties at least one cell.
+    Each pass takes out all exposed digests and so empties at least one cell. The pure cells are simply
+    dropped, each with the lone entry that would have cancelled it. A digest is in an odd number of cells, so
+    the XOR of all cells is that of all digests. Where the exposed ones give the same, nothing is left to sum.
     """
-
-    def exposed(count: int) -> str:
-        pure = f"filter(state.cells, cell -> cell.n = {count} AND cell.checks = {_checksum('cell.digests')})"
-        return f"array_distinct({pure}.digests)"
-
-    left = _summed(f"concat(state.cells, {_entries('gone', -1, size)}, {_entries('come', 1, size)})")
+    pure = f"filter(state.cells, cell -> {_is_pure('cell')})"
+    mixed = f"filter(state.cells, cell -> NOT ({_is_pure('cell')}))"
+    gone, come = (f"array_distinct(filter(pure, cell -> cell.n = {count}).digests)" for count in (1, -1))
+    entries = f"concat({mixed}, {_entries('gone', -1, size)}, {_entries('come', 1, size)})"
+    rest = _summed(entries, lone=f"IF({_is_pure('sorted[start]')}, NULL, sorted[start])")
+    left = f"IF(aggregate(concat(state.cells.digests, gone, come), 0L, (a, b) -> a ^ b) = 0, array(), {rest})"
     advanced = f"named_struct('cells', {left}, 'removed', state.removed || gone, 'added', state.added || come)"
-    one_pass = let("gone", exposed(1), let("come", exposed(-1), f"IF(size(gone) + size(come) > 0, {advanced}, NULL)"))
+    one_pass = let("pure", pure, f"IF(size(pure) > 0, {let('gone', gone, let('come', come, advanced))}, NULL)")
     start = f"named_struct('cells', difference, 'removed', {_NO_DIGESTS}, 'added', {_NO_DIGESTS})"
     finish = f"""named_struct(
         'done', size(state.cells) <=> 0, 'size', {size}, 'removed', state.removed, 'added', state.added)"""

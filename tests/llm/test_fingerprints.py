@@ -58,6 +58,16 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     assert max(len(row[1]) for row in rows_of(together)) < 48 * 40
 
 
+def test_crowded_fingerprints_peel_completely_or_not_at_all(spark):
+    sizes = [20 + number % 25 for number in range(300)]
+    pairs = [(lines(range(i * 99, i * 99 + 9)), lines(range(i * 99 + 9, i * 99 + n))) for i, n in enumerate(sizes)]
+    prints = versions(spark, pairs).select("doc_id", fingerprint("old").alias("a"), fingerprint("new text").alias("b"))
+    found = {i: change for i, change in prints.select("doc_id", fingerprint_difference("a", "b")).collect() if change}
+    assert 100 < len(found) < 250
+    for i, change in found.items():
+        assert (len(change.removed), len(change.added)) == (9, sizes[i] - 9)
+
+
 def plain_cut(line: str) -> int:
     reach = range(EARLIEST_CUT, min(LATEST_CUT + 1, len(line)))
     for at in reach:
