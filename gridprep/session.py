@@ -16,6 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # An export has hundreds of stages. By default the driver starts a thread for each, and remembers a thousand.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "32",
+    "spark.sql.broadcastExchange.maxThreadThreshold": "32",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "16",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
 }
 
 # How many outputs are computed at a time. Small ones would leave the cluster idle in turn, but each
