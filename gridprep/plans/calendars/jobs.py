@@ -6,7 +6,6 @@ from gridprep.plans.calendars import stages
 from gridprep.plans.export.calendar_files import HOUR_INDEX, hour_file
 from gridprep.plans.export.pages import write_files
 from gridprep.plans.study import Study
-from gridprep.sources.case_folders import raise_on_error
 from gridprep.sources.output import Output
 
 
@@ -26,8 +25,7 @@ def block_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def hour_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The block of every calendar hour with demand, also written as one CSV per case."""
     study = Study(spark, folder)
-    pages = hour_file(study.calendar, study.energy_targets, study.cases)
-    raise_on_error(write_files({HOUR_INDEX: pages}, Output(spark, out_dir)))
+    write_files({HOUR_INDEX: hour_file(study.calendar, study.energy_targets)}, study.cases, Output(spark, out_dir))
     return stages.hour_index(stages.covered_days(study.calendar, study.energy_targets))
 
 

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from gridprep.cli import all_jobs
+from gridprep.plans.calendars.jobs import hour_index
 from gridprep.plans.inflows.jobs import block_inflows
 from gridprep.plans.outages.jobs import validate_outages
 from gridprep.plans.sheets import jobs as sheets
@@ -92,3 +93,16 @@ def test_outages_are_split_between_two_tables(spark, awkward, tmp_path):
     key = ("case_id", "sheet", "seq")
     assert rows_of(valid, *key) == rows_of(verdicts.where("valid"), *key)
     assert rows_of(quarantined, *key, "reasons") == rows_of(verdicts.where("NOT valid"), *key, "reasons")
+
+
+def test_the_hour_index_is_written_per_case_by_stage_and_time(spark, tmp_path):
+    first, second = stage_rows(date(2024, 4, 30), 1, 1)
+    stages = [first | {"start_date": date(2024, 5, 2)}, second, *stage_rows(date(2024, 4, 1), 1, case_id=2)]
+    targets = in_case({"month_label": second["month_label"], "start_date": date(2024, 5, 1), "n_days": 7})
+    index = hour_index(spark, write_study(tmp_path / "input", stages=stages, energy_targets=targets), str(tmp_path))
+
+    hours = rows_of(index, "block", "cal_day", "hour_no")
+    assert [row[1:] for row in hours] == [(day, hour) for day in (2, 1) for hour in range(1, 25)]
+    header, records = "Año,Mes,Dia,Hora,Bloque", [f"2024,5,{day},{hour},{block}" for block, day, hour in hours]
+    written = [(tmp_path / f"case_id={case_id}" / "hour_index.csv").read_text("utf-8") for case_id in (1, 2)]
+    assert [text.splitlines() for text in written] == [[header, *records], [header]]
