@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridprep.functions.sql import exprs, literal
+from gridprep.plans.export.flow_lines import FLOW_LINES
 from gridprep.sources.case_folders import case_folder
 from gridprep.sources.case_index import CaseIndex
 from gridprep.sources.case_lines import RANGE_BYTES, read_case_lines
@@ -17,9 +18,6 @@ from gridprep.sources.workspace import materialize
 INFLOW_FILE = "block_inflows.dat"
 TREES = ("actual", "expected")
 
-# Every flow has two decimals, which tells where it ends even if the next one touches it.
-_FLOW = r"r'(-?\d{1,16}\.\d\d|nan)'"
-_MONTH_AND_BLOCK = r"r'^ *(\d{1,9}) +(\d+)'"
 _PLANT = ["case_id", "plant"]
 
 
@@ -31,35 +29,18 @@ def read_inflow_files(
     Rows have ``case_id``, ``line_no``, ``plant``, ``block``, ``hydro_month`` and exact decimal ``flows``, in which
     nan is null. A name has no block and no flows. An unreadable line has none either, and its text in ``unreadable``.
     """
-    quote = literal("'")
-    plant = f"IF(endswith(substring(heading, 2), {quote}), substring(heading, 2, length(heading) - 2), NULL)"
-    # A wide first flow touches the block's number. Blocks count up from 1, which gives that number's length.
-    block_digits = "IF(startswith(rest, '.'), greatest(length(string(line_in_section - 1)), 3), length(digits))"
-    only_flows = f"rtrim(regexp_replace(fields, ' *' || {_FLOW}, '')) = ''"
-    counts = r"line_in_section = 1 AND line_text RLIKE IF(heading IS NULL, r'^ *\d+ +-?\d+ *$', r'^ *\d+ *$')"
+    counts = r"IF(has_heading, line_text RLIKE r'^ *\d+ *$', line_text RLIKE r'^ *\d+ +-?\d+ *$')"
     return (
-        read_case_lines(spark, root, file_name, "'", range_bytes)
-        .where(f"NOT ({counts})")
-        .selectExpr(
-            "*",
-            f"{plant} AS plant",
-            f"regexp_extract(line_text, {_MONTH_AND_BLOCK}, 2) AS digits",
-            f"substring(line_text, length(regexp_extract(line_text, {_MONTH_AND_BLOCK}, 0)) + 1) AS rest",
-        )
-        .selectExpr(
-            "*",
-            f"try_cast(left(digits, {block_digits}) AS int) AS block",
-            f"substring(digits, {block_digits} + 1) || rest AS fields",
-        )
-        .selectExpr("*", f"plant IS NOT NULL AND block IS NOT NULL AND {only_flows} AS has_flows")
+        read_case_lines(spark, root, file_name, "'", range_bytes, FLOW_LINES)
+        .where(f"(line_in_section = 1 AND {counts}) IS NOT TRUE")
         .selectExpr(
             "case_id",
             "line_no",
             "plant",
-            "IF(has_flows, block, NULL) AS block",
-            f"IF(has_flows, int(regexp_extract(line_text, {_MONTH_AND_BLOCK}, 1)), NULL) AS hydro_month",
-            f"try_cast(regexp_extract_all(IF(has_flows, fields, ''), {_FLOW}) AS array<decimal(18, 2)>) AS flows",
-            "IF(has_flows OR line_in_section = 0 AND plant IS NOT NULL, NULL, line_text) AS unreadable",
+            "block",
+            "hydro_month",
+            "flows",
+            "IF(line_in_section = 0 AND plant IS NOT NULL, NULL, line_text) AS unreadable",
         )
     )
 
@@ -111,14 +92,19 @@ def _paired(lines: DataFrame, allowed_hundredths: int) -> DataFrame:
     n_in_pairs = "IF(size(actual) = size(expected), 2 * size(actual), 0)"
     differs = f"""pair.actual IS DISTINCT FROM pair.expected
         AND nvl(100 * abs(pair.actual - pair.expected) > {allowed_hundredths:d}, true)"""
+    # No gap is negative, so the search for one gives false, or null if some pair has no gap.
+    all_close = f"max_hundredths <= {allowed_hundredths:d} AND NOT array_contains(gaps, -1)"
     return (
-        lines.groupBy(*_PLANT, "block")
+        # A block's lines come from different trees, so there is nothing to combine before the shuffle.
+        lines.repartition(*_PLANT, "block")
+        .groupBy(*_PLANT, "block")
         .agg(*exprs(*firsts, *counts))
+        .selectExpr("*", "zip_with(actual, expected, (a, e) -> abs(a - e)) AS gaps")
+        .selectExpr("*", "bigint(100 * array_max(gaps)) AS max_hundredths")
         .selectExpr(
-            "* EXCEPT (actual, expected)",
+            "* EXCEPT (actual, expected, gaps)",
             f"nvl(n_actual, 0) + nvl(n_expected, 0) = {n_in_pairs} AS is_paired",
-            f"IF(actual = expected, NULL, filter({pairs}, pair -> {differs})) AS differing",
-            "bigint(100 * array_max(zip_with(actual, expected, (a, e) -> abs(a - e)))) AS max_hundredths",
+            f"IF({all_close} OR actual = expected, NULL, filter({pairs}, pair -> {differs})) AS differing",
         )
     )
 

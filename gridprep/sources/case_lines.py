@@ -5,8 +5,9 @@ it needs a summary of the ranges before its own, which a first pass makes. No li
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,27 +26,46 @@ _SUMMARY = """case_id bigint, offset bigint,
 _LINES = "case_id bigint, line_no bigint, line_text string, heading string, line_in_section bigint"
 
 
+class LineFormat(NamedTuple):
+    """How to ``convert`` a batch of numbered lines into rows of a ``schema``."""
+
+    convert: Callable[[pa.RecordBatch], pa.RecordBatch]
+    schema: str
+
+
+PLAIN_LINES = LineFormat(lambda lines: lines, _LINES)
+
+
 def read_case_lines(
-    spark: SparkSession, root: str, file_name: str, heading_mark: str, range_bytes: int = RANGE_BYTES
+    spark: SparkSession,
+    root: str,
+    file_name: str,
+    heading_mark: str,
+    range_bytes: int = RANGE_BYTES,
+    line_format: LineFormat = PLAIN_LINES,
 ) -> DataFrame:
     """The lines, other than '#' comments, of one file in every case folder under ``root``.
 
     A row has ``case_id``, ``line_no`` from 1 as an editor shows it, ``line_text``, the latest ``heading``, which is
     a line that starts with ``heading_mark``, and its ``line_in_section``. That is 0 for the heading itself, and
     counts from 1 before the first. Bytes that are not UTF-8 become U+FFFD, and line ends may be CR LF.
+
+    A ``line_format`` converts these rows in the task that reads them, so that their text need not leave it.
     """
     lines_of = partial(_lines_of, qualified(spark, root), file_name, range_bytes)
     files = list_case_files(spark, root).where(f"{one_of('file_name', [file_name])} AND size > 0")
     ranges = files.selectExpr("*", f"explode(sequence(0, size - 1, {range_bytes:d})) AS offset")
     ranges = ranges.selectExpr("case_id", "offset", f"size - offset <= {range_bytes:d} AS is_last")
 
-    def mapped(rows: DataFrame, step: partial, ddl: str) -> DataFrame:
-        schema = StructType.fromDDL(ddl)
-        return spread(rows, "case_id", "offset").mapInArrow(partial(step, to_arrow_schema(schema)), schema)
+    summarised, numbered = (
+        partial(step, lines_of, heading_mark, to_arrow_schema(StructType.fromDDL(ddl)))
+        for step, ddl in ((_summarise, _SUMMARY), (_number, _LINES))
+    )
 
     earlier = "OVER (PARTITION BY case_id ORDER BY offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = (
-        mapped(ranges, partial(_summarise, lines_of, heading_mark), _SUMMARY)
+        spread(ranges, "case_id", "offset")
+        .mapInArrow(summarised, _SUMMARY)
         .selectExpr("*", *(f"nvl(sum({count}) {earlier}, 0) AS {count}_before" for count in ("n_lines", "n_data")))
         .selectExpr(
             "case_id",
@@ -55,7 +75,9 @@ def read_case_lines(
             f"n_data_before - nvl(last(n_data_before + heading_data_no, true) {earlier}, 0) AS line_in_section",
         )
     )
-    return mapped(carried, partial(_number, lines_of, heading_mark), _LINES)
+    return spread(carried, "case_id", "offset").mapInArrow(
+        lambda batches: map(line_format.convert, numbered(batches)), line_format.schema
+    )
 
 
 def _lines_of(root: str, file_name: str, range_bytes: int, case_id: int, offset: int) -> list[str]:

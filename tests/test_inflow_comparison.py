@@ -100,3 +100,9 @@ def test_plants_agree_up_to_rounding_whatever_their_order(spark, tmp_path, capsy
     assert capsys.readouterr().out == "actual_only: 1\nagrees: 1\ndiffers: 4\nexpected_only: 1\n"
     with pytest.raises(NotADirectoryError):
         compare_inflow_files(spark, actual, str(tmp_path / "nowhere"))
+
+
+def test_a_lone_nan_differs_on_a_line_whose_other_flows_are_close(spark, tmp_path):
+    lines = {"actual": "    1.00     nan     nan", "expected": "    1.01    2.00     nan"}
+    trees = (write_tree(tmp_path / tree, {1: HEADER + section("Gap", line)}) for tree, line in lines.items())
+    assert rows_of(compare_inflow_files(spark, *trees)) == [(1, "Gap", "differs", 3, 3, 1, 1, 1)]
