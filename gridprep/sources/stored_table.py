@@ -1,7 +1,7 @@
 """Parquet tables whose rows can be replaced by key, all at once or not at all."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from gridprep.sources.workspace import materialize
 # The fewest versions that ``merge_recent`` finds worth merging.
 LEAST_MERGED = 4
 
+# The rows that an average task unpacks, sorts and writes.
+TASK_ROWS = 500_000
+
 _COMMITTED = "_SUCCESS"
 # Marks a version that stands for earlier ones too, and holds the number of the first of them.
 _SNAPSHOT = "_SNAPSHOT"
@@ -83,22 +86,34 @@ class StoredTable:
         self.folders = folders
         self._claims = VersionClaims(self.path)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, is_dealt: bool = False) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return them as written.
 
-        Any further ``keys`` are left without rows.
+        Any further ``keys`` are left without rows. With ``is_dealt``, the rows are written by the tasks that hold them.
         """
         change = rows.selectExpr(*self.schema.names, "false AS emptied")
         if keys is not None and not self.is_new():
             emptied = keys.selectExpr(*self.key, "true AS emptied").distinct()
             change = change.unionByName(emptied, allowMissingColumns=True)
-        self._write(change, version := self._claims.claim())
+        self._write(change, version := self._claims.claim(), is_dealt)
         # A snapshot that began meanwhile may have missed this version, and would hide it.
         while self._claims.has_snapshot_after(version):
             written = self._scan([version]).select(*change.columns)
             self._write(written, version := self._claims.claim())
         return self._rows(self._scan([version]))
 
+    def replace_packed(self, packed: DataFrame, unpack: Callable[[DataFrame], DataFrame], n_rows: str) -> DataFrame:
+        """``replace`` with the rows that ``unpack`` makes of ``packed``, ``n_rows`` of each.
+
+        Such rows compress so well that tasks sized by shuffled bytes would each sort many millions. So the
+        packed rows are dealt, by folder and then by their columns, to as many tasks as the unpacked ones need.
+        """
+        packed = materialize(packed)
+        (total,) = packed.selectExpr(f"nvl(sum({n_rows}), 0)").first()
+        folder = [F.expr(self.folders.of(self.folders.column))] if self.folders else []
+        dealt = packed.repartitionByRange(total // TASK_ROWS + 1, *folder, *packed.columns)
+        return self.replace(unpack(dealt), None, True)
+
     def insert_new(self, rows: DataFrame) -> None:
         """Store the rows whose key has none yet."""
         self.replace(rows if self.is_new() else rows.join(self.read(), self.key, "left_anti"))
@@ -193,12 +208,12 @@ class StoredTable:
         newest = log.where(f"version > {versions[0]}").groupBy(*self.key).agg(F.max("version").alias("newest"))
         return look_up(log, newest, self.key, "left").where("version = nvl(newest, version)")
 
-    def _write(self, change: DataFrame, version: int) -> None:
+    def _write(self, change: DataFrame, version: int, is_dealt: bool = False) -> None:
         writer = change.write
         if folders := self.folders:
-            divided = change.selectExpr(
-                "*", f"{folders.of(folders.column)} AS {folders.name}"
-            ).hint("rebalance", folders.name)
+            divided = change.selectExpr("*", f"{folders.of(folders.column)} AS {folders.name}")
+            if not is_dealt:
+                divided = divided.hint("rebalance", folders.name)
             writer = divided.sortWithinPartitions(folders.name, folders.column).write.partitionBy(folders.name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(self._folder(version))

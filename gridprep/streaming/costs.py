@@ -1,10 +1,11 @@
 """Keep daily costs current while cost overrides arrive out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridprep.operators.joins import plan_lanes
-from gridprep.operators.overlay import days_in_force, distinct_day_sets, each_day
+from gridprep.operators.overlay import day_sets, days_in_force, distinct_day_sets, each_day
 from gridprep.plans.outages.overrides import overrides_on
 from gridprep.plans.study import Study
 from gridprep.sources.output import Output
@@ -19,6 +20,7 @@ DAILY_COSTS = "case_id bigint, plant string, cal_date date, override_seq bigint,
 COST_FOLDERS = Folders.by_case(64)
 
 _DAY = ["case_id", "plant", "cal_date"]
+_WINDOW = ["case_id", "plant", "origin"]
 
 
 def stream_daily_costs(
@@ -30,22 +32,35 @@ def stream_daily_costs(
     """Upsert each plant's cost per stage day into the table ``daily_costs``, and return it.
 
     The override that stands last in its sheet wins a day, not the one that arrives last. A batch is
-    held against the stored days of its own plants only.
+    held against the stored days of its own plants only. Its days stay sets until they reach the task that
+    writes them.
     """
     output = Output(spark, out_dir)
     table = output.table("daily_costs", StructType.fromDDL(DAILY_COSTS), _DAY, COST_FOLDERS)
     horizon = materialize(distinct_day_sets(Study(spark, folder).calendar, "start_date", "last_date"))
 
     def upsert(overrides: DataFrame) -> None:
-        winners = each_day(days_in_force(overrides, horizon, plan_lanes(overrides, horizon))).selectExpr(
-            "case_id", "entity AS plant", "cal_date", "seq AS override_seq", "unit_cost"
+        winners = days_in_force(overrides, horizon, plan_lanes(overrides, horizon)).selectExpr(
+            "case_id", "entity AS plant", "origin", "days", "seq AS override_seq", "unit_cost"
         )
         if not table.is_new():
             plants = overrides.selectExpr("case_id", "entity AS plant")
-            stored = table.read_matching(plants, plants.columns).selectExpr(*_DAY, "override_seq AS held")
-            winners = winners.join(stored, _DAY, "left").where("held IS NULL OR override_seq > held")
-        table.replace(winners)
+            winners = _beating(winners, table.read_matching(plants, plants.columns))
+        table.replace_packed(winners.where("days <> 0"), each_day, "bit_count(days)")
 
     arriving = stream_table(spark, folder, "date_overrides", files_per_batch)
     process_arrivals(overrides_on(arriving, "cost"), upsert, [table], output, "daily_costs")
     return table.read()
+
+
+def _beating(sets: DataFrame, stored: DataFrame) -> DataFrame:
+    """The day ``sets`` less the days that are ``stored`` from the same override or a later one."""
+    held = (
+        day_sets(stored, "cal_date", "cal_date", ["plant", "override_seq"])
+        .groupBy(*_WINDOW, "override_seq")
+        .agg(F.bit_or("days").alias("days"))
+        .groupBy(*_WINDOW)
+        .agg(F.expr("collect_list(struct(override_seq AS seq, days)) AS held"))
+    )
+    taken = "aggregate(held, 0L, (taken, one) -> taken | IF(one.seq >= override_seq, one.days, 0L))"
+    return sets.join(held, _WINDOW, "left").withColumn("days", F.expr(f"days & ~nvl({taken}, 0L)")).drop("held")

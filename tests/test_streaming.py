@@ -1,7 +1,7 @@
 """Streams give the batch answer for any arrival order, any batching, and any stop and restart."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +14,7 @@ from gridprep.statements import statement
 from gridprep.streaming.costs import stream_daily_costs
 from gridprep.streaming.inflows import stream_inflow_ingest
 from gridprep.streaming.storage import stream_daily_storage
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, write_study
+from tests.support import arrow_table, assert_same_rows, in_case, rows_of, run_sql, stage_rows, write_study
 
 STREAMS = {
     "inflows": stream_inflow_ingest,
@@ -91,3 +91,13 @@ def test_a_late_reading_opens_only_the_folder_of_its_day(spark, tmp_path):
         stream_daily_storage(spark, str(arrivals.parent), str(out_dir)), "cal_date", "n_readings", "last_hm3"
     )
     assert [row[1:] for row in days] == [(7, 2007), *((1, year) for year in range(2001, 2008))]
+
+
+def test_the_daily_costs_of_one_large_case_are_written_by_several_tasks(spark, tmp_path):
+    always = {"sheet": "cost", "start_date": date(2000, 1, 1), "end_date": date(2099, 1, 1), "unit_cost": 5.0}
+    overrides = in_case(*(always | {"entity": f"P{n}"} for n in range(500)))
+    folder = write_study(tmp_path / "input", stages=stage_rows(date(2024, 4, 1), 3000), date_overrides=overrides)
+    stream_daily_costs(spark, folder, str(tmp_path))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("daily_costs/*/*/*.parquet")]
+    assert sum(sizes) == 500 * 3000
+    assert max(sizes) < sum(sizes) / 2
