@@ -15,7 +15,10 @@ def long_load_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_bus_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Every bus's MW in every hour, with the shapes scaled to each period's energy target."""
-    return model.hourly_bus_demand(Study(spark, folder).load_model)
+    study = Study(spark, folder)
+    lanes = study.lanes(study.load_shapes)
+    dealt = shapes.bus_shapes(shapes.shape_rows(study.load_shapes, lanes))
+    return model.hourly_bus_demand(model.load_model(dealt, study.energy_targets, lanes))
 
 
 def block_demand(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridprep.functions import dates
 from gridprep.functions.sql import array_of, exprs
-from gridprep.operators.joins import Lanes
+from gridprep.operators.joins import LANE, Lanes
 from gridprep.plans.calendars.stages import by_day, periods, within_stages
 from gridprep.plans.demand.shapes import SECTORS, by_slot
 
@@ -61,8 +61,15 @@ def load_model(shapes: DataFrame, energy_targets: DataFrame, lanes: Lanes) -> Lo
 
 
 def hourly_bus_demand(model: LoadModel) -> DataFrame:
-    """MW per period, bus, day and hour, by sector and in total."""
-    return model.per_shape(model.rates).selectExpr(
+    """MW per period, bus, day and hour, by sector and in total.
+
+    A bus's hours come out day by day. A period's days of one type are then long equal runs, which compress well.
+    """
+    dealt = model.shapes if "lane" in model.shapes.columns else model.lanes.deal(model.shapes, "bus")
+    weights = ", ".join(f"weights_{sector}" for sector in SECTORS)
+    buses = dealt.groupBy(*LANE, "bus").agg(F.expr(f"sort_array(collect_list(struct(hour_no, {weights}))) AS hours"))
+    hours = model.lanes.join(buses, model.rates).selectExpr("* EXCEPT (hours)", "inline(hours)")
+    return hours.selectExpr(
         "case_id",
         "period_seq",
         "bus",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from gridprep.functions.dates import DAY_TYPES
 from gridprep.functions.sql import array_of, exprs, literal
+from gridprep.operators.joins import LANE, Lanes
 from gridprep.operators.ordering import forward_fill, number_rows
 from gridprep.sources.schemas import SHAPE_COLUMNS
 
@@ -15,11 +16,13 @@ from gridprep.sources.schemas import SHAPE_COLUMNS
 SECTORS = ("r", "l", "ld")
 
 
-def shape_rows(load_shapes: DataFrame) -> DataFrame:
+def shape_rows(load_shapes: DataFrame, lanes: Lanes | None = None) -> DataFrame:
     """One row per bus and hour of the residential sheet, with each sector's last weights.
 
     A bus name holds for the blank cells below it. Rows without a valid hour count only towards
     ``seq``, the bus's first appearance, and are gathered under a null hour.
+
+    With ``lanes``, the shuffle that brings a bus's sectors together also deals it into its ``lane``.
     """
     rows = load_shapes.selectExpr(
         "case_id",
@@ -33,10 +36,12 @@ def shape_rows(load_shapes: DataFrame) -> DataFrame:
         f"max_by(weights, seq) FILTER (WHERE sector = '{sector.upper()}') AS weights_{sector}"
         for sector in SECTORS
     )
+    named = forward_fill(rows, ["case_id", "sector"], "bus").where("bus IS NOT NULL")
+    if lanes:
+        # A join on the lane infers this filter. Stating it lets all readers of these rows share the shuffle.
+        named = lanes.deal(named, "bus").where("lane IS NOT NULL")
     return (
-        forward_fill(rows, ["case_id", "sector"], "bus")
-        .where("bus IS NOT NULL")
-        .groupBy("case_id", "bus", "hour_no")
+        named.groupBy(*(LANE if lanes else ["case_id"]), "bus", "hour_no")
         .agg(*exprs("min(seq) FILTER (WHERE sector = 'R') AS seq", *latest))
         .where("seq IS NOT NULL")
     )
