@@ -23,16 +23,19 @@ def rounded_as_displayed(x: str, decimals: int) -> str:
     return _round_decimal(x, displayed, decimals)
 
 
+def clear_of_tie(x: str, decimals: int) -> str:
+    """Whether doubles alone can round ``x`` to ``decimals``, even if it is first moved by 1e-8."""
+    scaled = f"({x}) * 1e{decimals}"
+    return f"abs({x}) < 1e7 AND abs({scaled} - rint({scaled})) < {0.49 - 10.0 ** (decimals - 8)}D"
+
+
 def _round_decimal(x: str, adjusted: str, decimals: int) -> str:
     """Round the decimal ``adjusted``, which lies within about 1e-8 of the double ``x``.
 
     Decimal arithmetic is slow and only matters near a tie, so other values stay in doubles.
     """
-    scaled = f"({x}) * 1e{decimals}"
-    clear_of_tie = 0.49 - 10.0 ** (decimals - 8)
     return f"""CASE
-        WHEN abs({x}) < 1e7 AND abs({scaled} - rint({scaled})) < {clear_of_tie}D
-            THEN rint({scaled}) / 1e{decimals} + 0D
+        WHEN {clear_of_tie(x, decimals)} THEN rint(({x}) * 1e{decimals}) / 1e{decimals} + 0D
         WHEN abs({x}) < 1e15 THEN CAST(round({adjusted}, {decimals}) AS double)
         ELSE {x} END"""
 

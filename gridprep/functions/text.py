@@ -1,6 +1,6 @@
 """Fields of fixed-width text. A value wider than its field makes the field grow; none is cut."""
 
-from gridprep.functions.numeric import MAX_DECIMALS, rounded
+from gridprep.functions.numeric import MAX_DECIMALS, clear_of_tie, rounded
 from gridprep.functions.sql import let, literal
 
 MISSING = "nan"
@@ -53,8 +53,11 @@ def fixed(x: str, width: int, decimals: int, zero_fill: int = 0) -> str:
     else:
         # A decimal cast is much faster than a format, but padding would cut what does not fit.
         nudged = f"{x} + signum({x}) * 1e-8"
+        # Casting a double spells out all its digits, which only a value near a tie needs.
+        from_integer = f"CAST(bigint(rint(({x}) * 1e{decimals})) AS decimal(14, 0)) * 1e-{decimals}BD"
+        from_double = f"CAST({nudged} AS decimal(18, {decimals}))"
         text = f"""IF(abs({x}) < {10**room - 1},
-            lpad(string(CAST({nudged} AS decimal(18, {decimals}))), {width}),
+            lpad(IF({clear_of_tie(x, decimals)}, string({from_integer}), string({from_double})), {width}),
             format_string('%{width}.{decimals}f', {nudged}))"""
     return f"IF({x} IS NULL, '{MISSING:>{width}}', {text})"
 

@@ -118,7 +118,7 @@ def shortage_limits(
     lanes: Lanes,
     shares: Mapping[str, float] = SHORTAGE_SHARES,
 ) -> DataFrame:
-    """Power limits of every unserved-energy unit in every block, with the unit's ``seq``."""
+    """Power limits of every unserved-energy unit in every block, with the unit's ``seq`` and ``lane``."""
     by_ending = " ".join(
         f"WHEN endswith(plant, {literal(ending)}) THEN {literal(share)}"
         for ending, share in shares.items()
@@ -137,6 +137,7 @@ def shortage_limits(
             "case_id",
             "plant",
             "seq",
+            "lane",
             "block",
             "label_month AS hydro_month",
             "0D AS p_min",

@@ -47,7 +47,7 @@ def system_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 def shortage_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The power of each unserved-energy unit per block, as a share of its bus's demand."""
-    return Study(spark, folder).shortage_limits.drop("seq")
+    return Study(spark, folder).shortage_limits.drop("seq", "lane")
 
 
 def load_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,10 +104,15 @@ def text_file(
     which ``n_rows`` by default counts the rows. Header and headings may use the ``facts``, further integers
     per case, which are 0 where missing. They never meet the rows.
     """
-    counts = {"n_rows": "1", "n_printed": "int(run.starts[0] IS NOT NULL)", **(counts or {})}
+    # Rows are sorted and copied on their way into a page, so each holds its text in the flattest form that fits.
     in_order = f"sort_array(collect_list(struct({', '.join(order)}, run))).run"
-    run = _run(detail, ending) if ending else _run(array_of(detail))
-    runs = in_order if ending else _one_run(f"flatten({in_order}.starts)")
+    if ending:
+        run, first_line, runs = _run(detail, ending), "run.starts[0]", in_order
+    elif len(detail) == 1:
+        run, first_line, runs = detail[0], "run", _one_run(in_order)
+    else:
+        run, first_line, runs = array_of(detail), "run[0]", _one_run(f"flatten({in_order})")
+    counts = {"n_rows": "1", "n_printed": f"int({first_line} IS NOT NULL)", **(counts or {})}
     page_keys = f"greatest(least({PAGE_BYTES} div greatest({line_bytes}, 1), {PAGE_KEYS}), 1)"
     places = (sections.part, sections.rank, sections.name, f"{order[0]} - pmod({order[0]}, {page_keys})")
     place = (f"CAST({value} AS {kind}) AS {name}" for value, (name, kind) in zip(places, _PLACE.items(), strict=True))

@@ -18,7 +18,7 @@ from gridprep.functions.text import (
     spreadsheet_sort_key,
     whole,
 )
-from gridprep.operators.joins import look_up, spread
+from gridprep.operators.joins import look_up
 from gridprep.plans.catalogs.entities import IS_RESERVOIR, plants_by_name
 from gridprep.plans.export.pages import Sections, TextFile, comment, text_file
 
@@ -163,8 +163,8 @@ def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame) -> TextFile
         f"{line(7, fixed('p_min', 9, 2), fixed('p_max', 9, 2))} AS text",
     )
     unit_max = f"IF(total > 0, {fixed('p_max', 9, 2)}, {fixed('p_max', 9, 1)})"
-    units = spread(shortage, "case_id", "plant").selectExpr(
-        "*", "sum(rint(100 * p_max)) OVER (PARTITION BY case_id, plant) AS total"
+    units = shortage.selectExpr(
+        "*", "sum(rint(100 * p_max)) OVER (PARTITION BY case_id, lane, plant) AS total"
     ).selectExpr(
         "case_id",
         "plant",

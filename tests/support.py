@@ -129,6 +129,22 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Compute ``df``, and count the rows that the shuffles of its final plan wrote."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def tree_of(root: Path) -> dict[str, str]:
     """The text of every file in the case folders under ``root``, by relative path."""
     files = (path for path in sorted(root.glob("case_id=*/*")) if path.is_file())

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridprep.plans.export import pages
+from gridprep.plans.export.case_files import CaseFiles
 from gridprep.plans.export.jobs import export_selected
 from gridprep.plans.outages.jobs import line_outage_blocks, plant_outage_blocks
 from gridprep.plans.scenarios import assignment
 from gridprep.plans.scenarios.jobs import simulation_openings
 from gridprep.plans.study import Study
-from tests.support import cell_rows, in_case, rows_of, session_settings, stage_rows, write_study
+from tests.support import cell_rows, in_case, rows_of, session_settings, shuffled_rows, stage_rows, write_study
 from tests.test_large_case import NO_BROADCASTS
 
 N_BLOCKS = 5_000_000
@@ -99,3 +100,16 @@ def test_runs_of_simulations_follow_the_random_index(spark, tmp_path):
     assert rows_of(own.toDF("simulation", "scenario")) == rows_of(
         assignment.scenario_index(stages, rules), "simulation", "scenario"
     )
+
+
+def test_the_lines_of_shortage_units_become_pages_before_any_shuffle(spark, tmp_path):
+    folder = write_study(
+        tmp_path,
+        stages=stage_rows(date(2024, 4, 1), *[7] * 20),
+        buses=in_case({"bus_id": 1, "bus": "Norte"}),
+        plants=in_case(*({"plant_id": n, "plant": f"F{n}", "plant_type": "F", "bus_id": 1} for n in range(1, 1001))),
+    )
+    body = CaseFiles(Study(spark, folder)).text_file("plant_outage_blocks.dat").body
+    n_lines = sum(page.n_rows for page in body.collect())
+    assert n_lines == 1000 * 20 * 3
+    assert shuffled_rows(body) < n_lines / 4
