@@ -45,16 +45,20 @@ def whole(n: str, width: int = 1, digits: int = 1) -> str:
 def fixed(x: str, width: int, decimals: int, zero_fill: int = 0) -> str:
     """A number rounded to ``decimals``, zero-filled to ``zero_fill`` characters, right-aligned."""
     room = width - decimals - 2
+    # Casting a double spells out all its digits, which only a value near a tie needs.
+    scaled = f"rint(({x}) * 1e{decimals})"
+    from_integer = f"CAST(bigint({scaled}) AS decimal(14, 0)) * 1e-{decimals}BD"
     if decimals > MAX_DECIMALS:
         text = f"format_string('%{width}.{decimals}f', {x})"
     elif zero_fill or room < 1:
         digits = f"format_string('%0{max(zero_fill, 1)}.{decimals}f', {rounded(x, decimals)})"
         text = f"format_string('%{width}s', {digits})"
+        if decimals + 2 <= zero_fill <= width:
+            fits = f"{x} >= 0 AND {scaled} < {10 ** (zero_fill - 1)} AND {clear_of_tie(x, decimals)}"
+            text = f"IF({fits}, lpad(lpad(string({from_integer}), {zero_fill}, '0'), {width}), {text})"
     else:
         # A decimal cast is much faster than a format, but padding would cut what does not fit.
         nudged = f"{x} + signum({x}) * 1e-8"
-        # Casting a double spells out all its digits, which only a value near a tie needs.
-        from_integer = f"CAST(bigint(rint(({x}) * 1e{decimals})) AS decimal(14, 0)) * 1e-{decimals}BD"
         from_double = f"CAST({nudged} AS decimal(18, {decimals}))"
         text = f"""IF(abs({x}) < {10**room - 1},
             lpad(IF({clear_of_tie(x, decimals)}, string({from_integer}), string({from_double})), {width}),

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridprep.functions.sql import literal, one_of, translated
-from gridprep.plans.export.case_files import CURVES, FILE_INPUTS
+from gridprep.operators.joins import keep_matching
+from gridprep.plans.export.case_files import CURVES, FILE_INPUTS, INFLOWS
 from gridprep.plans.export.options import ExportOptions
 from gridprep.plans.study import Study
 from gridprep.sources.case_folders import FILE
 from gridprep.sources.case_index import MANIFEST
 from gridprep.sources.output import Output
 from gridprep.sources.schemas import RUN_SCHEMAS
+from gridprep.sources.workspace import materialize
 
 # Part of every digest. Raise it when a change to this library gives the same input other bytes.
 LAYOUT_VERSION = 1
@@ -73,7 +75,7 @@ def input_digests(study: Study, names: Collection[str], whole_cases: bool) -> Da
         audience = f"nvl({translated('sheet', numbers)}, {len(audiences)})" if by_sheet else len(audiences)
         audiences += [everywhere, *([*everywhere, *own] for own in by_sheet.values())]
         rows = study.table(table) if everywhere else study.table(table).where(one_of("sheet", by_sheet))
-        hashes.append(rows.selectExpr("case_id", f"{audience} AS audience", f"{_row_hash(table, rows)} AS digest"))
+        hashes.append(_hashes(table, rows, f"{audience} AS audience"))
     combined = F.bit_xor("digest").alias("digest")
     return (
         reduce(DataFrame.union, hashes)
@@ -97,6 +99,29 @@ def common_inputs(study: Study, names: Collection[str], options: ExportOptions)
     return common
 
 
+def _hashes(table: str, rows: DataFrame, audience: str) -> DataFrame:
+    """Values of ``digest`` per ``case_id`` and ``audience``, whose distinct ones make up the digest of the rows.
+
+    Inflows outnumber all other rows by far, so their hashes are combined before the shuffle, in bundles of
+    64 weeks of one series. A bundle with as many weeks as rows holds no row twice. Only the other bundles'
+    hashes are given one by one.
+    """
+    hashed = ["case_id", audience, f"{_row_hash(table, rows)} AS digest"]
+    if table != INFLOWS.table:
+        return rows.selectExpr(*hashed)
+    bundle = "xxhash64(case_id, plant, scenario, source_no, shiftright(week_no, 6)) AS bundle"
+    bundled = rows.selectExpr(*hashed, bundle, "shiftleft(1L, nvl(week_no, 0) & 63) AS week_bit")
+    combined = F.bit_xor("digest").alias("digest")
+    folded = materialize(
+        bundled.groupBy("case_id", "audience", "bundle")
+        .agg(combined, F.expr("count(*) > bit_count(bit_or(week_bit)) AS repeats"))
+        .groupBy("case_id", "audience", F.expr("IF(repeats, bundle, NULL) AS bundle"))
+        .agg(combined)
+    )
+    one_by_one = keep_matching(bundled, folded.select("bundle").dropna())
+    return folded.where("bundle IS NULL").drop("bundle").unionByName(one_by_one.drop("bundle", "week_bit"))
+
+
 def _row_hash(table: str, rows: DataFrame) -> str:
     """Spark's hash skips nulls, so their places are hashed too."""
     nulls = " | ".join(f"IF(`{column}` IS NULL, {1 << place}L, 0L)" for place, column in enumerate(rows.columns))

@@ -180,9 +180,11 @@ def plant_outage_file(outage_blocks: DataFrame, shortage: DataFrame) -> TextFile
         shown=["plant"],
         part="int(is_unit)",
         rank="IF(is_unit, seq, 0)",
-        name=f"IF(is_unit, '', {spreadsheet_sort_key('plant')})",
     )
     header = _header("Plant outages", "Plants")
     # Pass and block form one key, so that a page never holds more than one pass.
     order = ["shiftleft(bigint(pass_no), 33) + block", "seq"]
-    return text_file(plants.unionByName(units), header, ["text"], order, sections)
+    file = text_file(plants.unionByName(units), header, ["text"], order, sections)
+    # The sort key is slow to work out, so pages get it instead of lines.
+    name = F.expr(f"IF(part = 0, {spreadsheet_sort_key('plant')}, name)")
+    return TextFile(file.body.withColumn("name", name), file.frame)

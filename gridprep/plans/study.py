@@ -180,7 +180,8 @@ class Study:
 
     def unknown_names(self, sheets: Collection[tuple[str, str]]) -> DataFrame:
         """The unknown ``checked_names`` of some (table, sheet) pairs, reading only what they need."""
-        uses = (names.uses_in(getattr(self, table).where(one_of("sheet", [sheet])), table) for table, sheet in sheets)
+        by_table = {table: [sheet for own, sheet in sheets if own == table] for table, _ in sheets}
+        uses = (names.uses_in(self.table(table).where(one_of("sheet", own)), table) for table, own in by_table.items())
         entries = (
             names.line_entries(self.grid_lines) if of_lines else names.plant_entries(self.plants)
             for of_lines in {sheet == "line" for _, sheet in sheets}

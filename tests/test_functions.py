@@ -105,6 +105,12 @@ def test_fields_grow_instead_of_being_cut(evaluate):
     assert evaluate(text.shortest("x"), [12.0, 0.31, None]) == ["12", "0.31", "nan"]
 
 
+def test_zero_filled_numbers_round_and_grow_like_all_others(evaluate):
+    values = [0.0, -0.0, 0.04, 0.25, 7.0, 99.96, 999.94, 999.95, 999.96, 12345.6, -0.04, -7.0, None]
+    expected = ["000.0"] * 3 + "000.3 007.0 100.0 999.9 1000.0 1000.0 12345.6 000.0 -07.0 nan".split()
+    assert evaluate(text.fixed("x", 6, 1, zero_fill=5), values) == [field.rjust(6) for field in expected]
+
+
 def test_plain_numbers_have_their_fewest_digits_and_no_exponent(evaluate):
     values = [5.0, 0.25, 1e7, -1.5e7, 12345678.5, 1.25e-5, -1e-4, 1.0000001e7, 1e21, 100.0, 0.001, 1.05e10]
     expected = [format(Decimal(repr(value)).normalize(), "f") for value in values]

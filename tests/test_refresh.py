@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from gridprep.plans.export.pages import PageTable
 from gridprep.plans.study import Study
 from gridprep.session import run_together
 from gridprep.sources.schemas import SCHEMAS
-from tests.support import frame, rows_of, run_sql, tree_of
+from tests.support import frame, rows_of, run_sql, shuffled_rows, tree_of, write_study
 
 
 @pytest.fixture
@@ -164,6 +165,48 @@ def test_a_value_that_moves_to_an_empty_column_changes_the_digest(spark, awkward
     assert digest(limit_ab=5.0) != digest(limit_ba=5.0)
 
 
+def inflow_digests(spark, folder, flows):
+    study = Study(spark, write_study(folder), given={"inflows": frame(spark, flows, SCHEMAS["inflows"])})
+    return input_digests(study, ["block_inflows.dat"], False)
+
+
+def weekly_flows(scenarios, weeks):
+    return [
+        {"case_id": case_id, "source_no": 1, "seq": 1, "plant": plant, "scenario": scenario, "week_no": week, "q": 2.5}
+        for case_id, plant, scenario, week in product((1, 2), ("A", None), scenarios, weeks)
+    ]
+
+
+def test_digests_shuffle_far_fewer_rows_than_there_are_inflows(spark, monkeypatch, tmp_path):
+    # Without checkpoints, every shuffle is part of the plan that is counted.
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: df)
+    flows = weekly_flows(range(50), range(1, 49))
+    assert shuffled_rows(inflow_digests(spark, tmp_path, flows + flows[:60])) < len(flows) / 10
+
+
+def test_inflow_digests_ignore_order_and_copies_but_no_distinct_row(spark, tmp_path):
+    def digests(rows):
+        return {case_id: digest for case_id, _, digest in rows_of(inflow_digests(spark, tmp_path, rows))}
+
+    flows = weekly_flows((1, None), (1, 2, 63, 64, 65, -1)) + weekly_flows((2,), (None, 0))
+    usual = digests(flows)
+    assert digests([*reversed(flows), *flows[::7], flows[0]]) == usual
+
+    rivals = [flows[0] | {"q": q} for q in (1.0, 2.0)]
+    with_one, with_both = digests(flows + rivals[:1]), digests(flows + 2 * rivals)
+    assert len({usual[1], with_one[1], with_both[1]}) == 3
+    assert usual[2] == with_one[2] == with_both[2]
+
+
+def test_unknown_names_of_many_sheets_take_one_scan_of_each_table(spark, awkward):
+    study = Study(spark, awkward)
+    sheets = [*product(["date_overrides"], ("cost", "line", "soft")), *product(["block_ranges"], ("line", "plant"))]
+    unknown = study.unknown_names(sheets)
+    expected = [row for row in rows_of(study.checked_names) if row[1:3] in sheets and row[-1] == "unknown"]
+    assert expected and rows_of(unknown) == expected
+    assert unknown._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+
+
 def test_no_file_depends_on_more_than_its_declared_inputs(spark, awkward):
     options, whole = ExportOptions(conditioned=True, corrected_demand=True), Study(spark, awkward, shared=True)
 
