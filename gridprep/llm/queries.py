@@ -91,15 +91,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the repeated passages out of every document: how much goes, a digest of the rest, and the rest as text.
 
-    In the text, what is left of a character that was cut through becomes U+FFFD.
+    Up to ``kept_text``, a passage is 400 bytes or more; what is left of a character that was cut through becomes
+    U+FFFD there. The last two columns judge the input by passages of over 50 words instead, which are often
+    shorter: how many words lie in one that repeats, and the ``text`` without them.
     """
-    return remove_repeats(read_corpus_table(spark, folder, "documents")).selectExpr(
+    docs = read_corpus_table(spark, folder, "documents")
+    return remove_repeats(docs, word_window=MOST_REPEATED_WORDS + 1).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
         "make_valid_utf8(string(kept)) AS kept_text",
+        "aggregate(word_spans, 0L, (n, s) -> n + s.stop - s.start) AS n_repeated_words",
+        "text",
     )
 
 

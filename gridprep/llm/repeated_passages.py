@@ -2,7 +2,7 @@
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from gridprep.llm.corpus import DOCUMENT_KEY, broadcast_if_small, keyed_texts, s
 from gridprep.llm.fragments import FRAGMENT, cut_fragments
 from gridprep.llm.shard_search import Fragment, repeated_parts
 from gridprep.llm.spilling_queue import SpillingQueue
+from gridprep.llm.word_codes import CODE_BYTES, with_coded_words
 from gridprep.operators.joins import parallelism, spread
 from gridprep.sources.filesystem import qualified
 from gridprep.sources.workspace import new_folder
@@ -41,20 +42,28 @@ class ShardLimits:
     sort_copies: bool = False
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 400, limits: ShardLimits = ShardLimits(), word_window: int | None = None
+) -> DataFrame:
     """For each row: doc_id, ``n_bytes``, the removed ``spans`` (start, stop) and the ``kept`` bytes.
 
     A byte of a UTF-8 text is removed if it lies in a string of ``window`` bytes that also starts
     anywhere else, in the same document or another. All occurrences go, overlapping ones too. Spans
     are maximal and in order. They may cut a character, so ``kept`` need not be valid UTF-8.
 
+    With ``word_window``, the input is also judged by words, the runs between ASCII white space. A word
+    goes, with the white space before it, if it lies among that many consecutive words that also start
+    anywhere else, however few their bytes and however they are spaced. Two more columns follow: the
+    maximal ``word_spans`` (start, stop), counted in words, and the ``text`` without them.
+
     A null text is empty, and a text shorter than the window stays whole. Repeated rows are copies of
     each other. Null and shared ids are carried through, other columns are ignored, and an empty table
     gives no rows.
     """
-    return _with_spans(keyed_texts(docs).select("doc_id", "text"), window, limits).selectExpr(
-        "whole.doc_id", "bigint(octet_length(text)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept"
-    )
+    by_bytes = ("bigint(octet_length(text)) AS n_bytes", "spans", f"binary({_without('spans')}) AS kept")
+    by_words = () if word_window is None else ("word_spans", f"{_without_words('word_spans')} AS text")
+    rows = _with_spans(keyed_texts(docs).select("doc_id", "text"), window, limits, word_window)
+    return rows.selectExpr("whole.doc_id", *by_bytes, *by_words)
 
 
 def strip_repeats(
@@ -101,14 +110,25 @@ def _without(spans: str) -> str:
     return let("bytes", "binary(text)", let("cuts", spans, f"array_join({parts}, '')"))
 
 
-def _with_spans(docs: DataFrame, window: int, limits: ShardLimits) -> DataFrame:
+def _without_words(spans: str) -> str:
+    """The row's text less the sorted ``spans`` of words, each word with the white space before it."""
+    words = r"regexp_extract_all(text, r'[\x20\x09-\x0D]*+[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+', 0)"
+    start, stop = f"nvl(get({spans}, i - 1).stop, 0)", f"nvl(get({spans}, i).start, size(words))"
+    parts = f"transform(sequence(0, size({spans})), i -> array_join(slice(words, {start} + 1, {stop} - {start}), ''))"
+    rest = let("words", words, f"array_join({parts}, '')")
+    return f"IF(size({spans}) = 0, text, {rest})"
+
+
+def _with_spans(docs: DataFrame, window: int, limits: ShardLimits, word_window: int | None = None) -> DataFrame:
     """Each row of ``docs`` as the struct ``whole``, with its non-null ``text`` and its repeated ``spans``.
 
+    With ``word_window``, the same search over the codes of the words gives the ``word_spans``.
     The documents are shuffled once, to meet first the fragments that are wanted of them and then their spans.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    anchor_sizes = sorted({(window + 3) // 4, window - window // 16, window})
+    if word_window is not None and word_window < 1:
+        raise ValueError("word_window must be positive")
     # Boxed in an array, a row is not pruned differently for the two joins, so they share one shuffle.
     keyed = keyed_texts(docs, F.array(F.struct("*")).alias("box")).fillna(0, "doc_id")
     texts = (
@@ -116,7 +136,24 @@ def _with_spans(docs: DataFrame, window: int, limits: ShardLimits) -> DataFrame:
         .selectExpr(*DOCUMENT_KEY, "element_at(box, 1) AS whole")
         .selectExpr("*", "nvl(string(whole.text), '') AS text")
     )
-    covered = _covered(keyed.selectExpr(*DOCUMENT_KEY, "0 AS base", "text"), texts, window, anchor_sizes, limits)
+    parts = keyed.selectExpr(*DOCUMENT_KEY, "0 AS base", "text")
+    rows = _join_spans(texts, _covered(parts, texts, window, _anchor_sizes(window), limits), "spans")
+    if word_window is None:
+        return rows
+    code_window = CODE_BYTES * word_window
+    codes = _covered(parts, texts, code_window, _anchor_sizes(code_window), limits, with_coded_words)
+    # A range may reach into the code of a differing word, where some bytes agree by chance.
+    whole_words = (f"int((start + {CODE_BYTES - 1}) div {CODE_BYTES}) AS start", f"int(stop div {CODE_BYTES}) AS stop")
+    words = codes.selectExpr(*DOCUMENT_KEY, *whole_words).where(f"stop - start >= {word_window:d}")
+    return _join_spans(rows, words, "word_spans")
+
+
+def _anchor_sizes(window: int) -> list[int]:
+    return sorted({(window + 3) // 4, window - window // 16, window})
+
+
+def _join_spans(texts: DataFrame, covered: DataFrame, name: str) -> DataFrame:
+    """``texts`` with the column ``name``: the maximal spans, in order, of the ranges that are ``covered``."""
     in_order = "OVER (PARTITION BY doc_id, text_key ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
     spans = (
         covered.selectExpr("*", f"start > max(stop) {in_order.format('1 PRECEDING')} AS opens")
@@ -124,23 +161,29 @@ def _with_spans(docs: DataFrame, window: int, limits: ShardLimits) -> DataFrame:
         .groupBy(*DOCUMENT_KEY, "span")
         .agg(*exprs("min(start) AS start", "max(stop) AS stop"))
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("sort_array(collect_list(struct(start, stop))) AS spans"))
+        .agg(F.expr(f"sort_array(collect_list(struct(start, stop))) AS {name}"))
     )
     joined = texts.join(spans.hint("merge"), list(DOCUMENT_KEY), "left")
-    return joined.withColumn("spans", F.coalesce("spans", F.array()))
+    return joined.withColumn(name, F.coalesce(name, F.array()))
 
 
 def _covered(
-    parts: DataFrame, texts: DataFrame, window: int, anchor_sizes: Sequence[int], limits: ShardLimits
+    parts: DataFrame,
+    texts: DataFrame,
+    window: int,
+    anchor_sizes: Sequence[int],
+    limits: ShardLimits,
+    coded: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Ranges (start, stop) of documents that together cover all repeated windows of ``parts``.
 
     Each part lies at ``base`` in its document, and ``texts`` holds the same parts for fetching bytes from.
+    Both are searched, and places counted, in the ``text`` that ``coded`` gives them.
     Only fragments with a rival, a different fragment of the same anchor, have their bytes sent to a shard.
     Crowded anchors go round again with longer anchors; once an anchor is the whole window, it has no rivals.
     """
     anchor_bytes, *longer = anchor_sizes
-    fragments = stored(_judged_fragments(parts, window, anchor_bytes, limits))
+    fragments = stored(_judged_fragments(coded(parts), window, anchor_bytes, limits))
     covered = fragments.where("repeats_whole").selectExpr(
         *DOCUMENT_KEY, "base + start AS start", "base + start + length AS stop"
     )
@@ -151,7 +194,7 @@ def _covered(
         return wanted.groupBy(*keys).agg(F.expr(f"collect_list(struct({fields})) AS wanted"))
 
     def with_bytes(source: DataFrame, lists: DataFrame) -> DataFrame:
-        rows = source.join(lists, keys).selectExpr(*DOCUMENT_KEY, "binary(text) AS bytes", "inline(wanted)")
+        rows = coded(source.join(lists, keys)).selectExpr(*DOCUMENT_KEY, "binary(text) AS bytes", "inline(wanted)")
         own = ("place AS base", "substring(bytes, start + 1, length) AS text")
         return rows.selectExpr(*DOCUMENT_KEY, "anchor", "lead", *own)
 

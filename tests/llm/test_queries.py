@@ -12,7 +12,8 @@ from gridprep.llm import queries
 from gridprep.llm.batches import PRE_TOKEN_PATTERN
 from gridprep.llm.byte_bpe import read_ranks
 from gridprep.statements import statement
-from tests.llm.test_repeated_passages import plain_removal
+from tests.llm.corpora import documents
+from tests.llm.test_repeated_passages import plain_removal, plain_word_removal
 from tests.support import assert_same_rows, rows_of, run_sql, sample_folder
 
 
@@ -31,14 +32,30 @@ def test_near_duplicates(spark):
 
 
 def test_repeated_bytes(spark, sample, texts):
+    by_words = {
+        doc_id: (sum(stop - start for start, stop in spans), text)
+        for doc_id, spans, text in plain_word_removal(texts, 51)
+    }
     expected = [
-        (doc_id, n, n - len(kept), len(spans), sha256(kept), kept.decode(errors="replace"))
+        (doc_id, n, n - len(kept), len(spans), sha256(kept), kept.decode(errors="replace"), *by_words[doc_id])
         for doc_id, n, spans, kept in plain_removal(texts, 400)
     ]
     assert any(row[2] for row in expected)
     assert rows_of(queries.repeated_bytes(spark, sample)) == expected
 
 
+def test_a_passage_of_over_fifty_words_is_caught_however_few_its_bytes(spark, tmp_path):
+    going, staying = (" ".join(f"{letter}{k}" for k in range(n)) for letter, n in (("a", 51), ("b", 50)))
+    texts = [f"one {going} two", f"three {going} four", f"five {staying} six", f"seven {staying} eight"]
+    documents(spark, enumerate(texts)).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.repeated_bytes(spark, str(tmp_path)), "doc_id", "n_removed", "n_repeated_words", "text") == [
+        (0, 0, 51, "one two"),
+        (1, 0, 51, "three four"),
+        (2, 0, 0, texts[2]),
+        (3, 0, 0, texts[3]),
+    ]
+
+
 def test_token_counts(spark, sample, texts):
     encode = Tokenizer.from_file(queries.tokenizer_path("byte_bpe_50k.json")).encode
     expected = [(doc_id, len(text.encode()), n := len(encode(text)), n > 512) for doc_id, text in texts]

@@ -36,6 +36,21 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
     return in_order(results)
 
 
+def plain_word_removal(rows: list[tuple], window: int) -> list[tuple]:
+    pieces = [re.findall(r"\s*+\S+|\s+", text or "", re.ASCII) for _, text in rows]
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    seen = Counter(words[at : at + window] for words in texts for at in range(len(words) - window + 1))
+    results = []
+    for (doc_id, _), words, own in zip(rows, texts, pieces, strict=True):
+        marks = bytearray(len(own))
+        for at in range(len(words) - window + 1):
+            if seen[words[at : at + window]] > 1:
+                marks[at : at + window] = b"x" * window
+        kept = "".join(piece for piece, mark in zip(own, marks, strict=True) if not mark)
+        results.append((doc_id, [found.span() for found in re.finditer(b"x+", marks)], kept))
+    return in_order(results)
+
+
 def test_the_queue_spills_merges_and_cleans_up(tmp_path):
     rng, queue, plain = random.Random(1), SpillingQueue(f"file://{tmp_path}", capacity=8), []
 
@@ -128,6 +143,28 @@ def test_crowded_anchors_and_spilling_queues_change_nothing(spark, nothing_is_sm
     assert rows_of(remove_repeats(documents(spark, rows), 32, limits)) == plain_removal(rows, 32)
 
 
+@pytest.mark.parametrize(
+    ("word_window", "limits"),
+    [(51, ShardLimits()), (6, ShardLimits(anchor_fragments=3))],
+    ids=["long passages", "crowded anchors"],
+)
+def test_repeated_words_among_odd_rows(spark, word_window, limits):
+    rng = random.Random(7)
+    base, passage = prose(rng, 400), prose(rng, word_window + 9).split()
+    excerpts = (rng.choice([" ", "\n", " \t "]).join(passage[rng.randrange(12) :]) for _ in range(300))
+    texts = [
+        *(edited(rng, base, rng.randint(0, 12)) for _ in range(6)),
+        *(f" {prose(rng, 8)} {excerpt} {prose(rng, 8)}\n" for excerpt in excerpts),
+        " ".join([twice := prose(rng, word_window), prose(rng, 30), twice]),
+        *("z " * word_window, "y " * (word_window + 1)),
+    ]
+    rows = [*enumerate(texts), *odd_rows()]
+    removed = remove_repeats(documents(spark, rows).coalesce(1), limits=limits, word_window=word_window).cache()
+    assert rows_of(removed, "doc_id", "word_spans", "text") == plain_word_removal(rows, word_window)
+    assert rows_of(removed, "doc_id", "n_bytes", "spans", "kept") == plain_removal(rows, 400)
+    removed.unpersist()
+
+
 def test_stripped_texts_stay_valid_and_keep_their_columns(spark):
     # é and è share their first byte, and é and ũ their last.
     rows = [(1, "aé repeated here é1"), (2, "bũ repeated here è2"), (3, " repeated here "), (4, None), (None, "")]
@@ -147,3 +184,4 @@ def test_stripped_texts_stay_valid_and_keep_their_columns(spark):
 
 def test_an_empty_table(spark):
     assert rows_of(remove_repeats(documents(spark, []))) == []
+    assert rows_of(remove_repeats(documents(spark, []), word_window=51)) == []
